@@ -71,6 +71,11 @@ def findings_without_evidence(findings: DataFrame, facts: DataFrame) -> DataFram
     return findings.join(stated, ["encounter_id", "evidence"], "left_anti")
 
 
+def _term_signature() -> Column:
+    """``signature`` for a term, whose words are already separated and lower-cased."""
+    return F.array_join(F.sort_array(F.array_distinct(F.split("term", " "))), " ")
+
+
 def _with_term_key(drafts: DataFrame) -> DataFrame:
     return drafts.withColumns({"kind": category_kind(), "words": signature("description")})
 
@@ -81,7 +86,7 @@ def verify_findings(drafts: DataFrame, mentions: DataFrame) -> DataFrame:
     The corrected category is null for a finding that has to be removed.
     """
     key = ["encounter_id", "kind", "words"]
-    evidence = mentions.groupBy("encounter_id", "kind", signature("term").alias("words")).agg(
+    evidence = mentions.groupBy("encounter_id", "kind", _term_signature().alias("words")).agg(
         F.count("*").alias("mentions"),
         *(
             F.min(F.when(F.col("assertion") == name, F.col("place"))).alias(name)
@@ -122,7 +127,7 @@ def missed_findings(drafts: DataFrame, findings: DataFrame) -> DataFrame:
     named = _with_term_key(drafts).select(*key).distinct()
     return (
         filter_encounters(findings, encounter_ids(drafts))
-        .withColumns({"kind": category_kind(), "words": signature("term")})
+        .withColumns({"kind": category_kind(), "words": _term_signature()})
         .join(named, key, "left_anti")
         .select(*findings.columns)
     )

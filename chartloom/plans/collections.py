@@ -13,7 +13,7 @@ from chartloom.operators import corpus
 from chartloom.operators.documents import encounter_ids, filter_encounters
 from chartloom.plans.batches import Batches, apply_in_order
 from chartloom.session import concurrently
-from chartloom.sources.schemas import SUMMARY_KEY
+from chartloom.sources.schemas import SUMMARY_KEY, require_columns
 from chartloom.sources.store import Store, Transaction
 
 log = logging.getLogger(__name__)
@@ -66,8 +66,6 @@ def index_summaries(
     """Add a record per encounter, or per text cell, to the collection and return all it holds."""
     columns = corpus.text_columns(summaries, key) if columns is None else columns
     cells = corpus.text_cells(summaries, columns, key)
-    if summaries.isEmpty():
-        raise ValueError("summaries: the table is empty")
     if by_cell:
         added = collection.add(corpus.cell_records(cells))
     else:
@@ -76,6 +74,13 @@ def index_summaries(
     return collection.records()
 
 
+def build_index(summaries: DataFrame, collection: Collection, key: str = SUMMARY_KEY) -> DataFrame:
+    """``index_summaries`` as a job of its own, for which an empty table is an error."""
+    if require_columns(summaries, [key], "summaries").isEmpty():
+        raise ValueError("summaries: the table is empty")
+    return index_summaries(summaries, collection, key=key)
+
+
 def refresh_index(collection: Collection, batches: Batches) -> DataFrame:
     """Take in the batches of summary rows not seen yet, embedding only the texts that change.
 

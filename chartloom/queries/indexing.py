@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartloom.models.embedders import DEFAULT_EMBEDDER, Embedder
 from chartloom.operators import clusters, corpus, neighbours
 from chartloom.operators.requests import clean_requests
+from chartloom.plans import collections
 from chartloom.plans.collections import Collection, index_summaries, load_passages
 from chartloom.queries import destination, open_store
 from chartloom.sources.schemas import SUMMARY_KEY
@@ -66,7 +67,7 @@ def build_vector_index(
 ) -> DataFrame:
     """Add each encounter's summary text to a stored collection, unless its id is there."""
     collection = Collection(spark, destination(spark, output), embedder)
-    return index_summaries(Tables(spark, source).summaries, collection).drop("origin")
+    return collections.build_index(Tables(spark, source).summaries, collection).drop("origin")
 
 
 def build_cell_index(
