@@ -9,6 +9,7 @@ from chartloom.functions import markdown
 from chartloom.functions.arrays import collect_ordered
 from chartloom.functions.text import is_blank
 from chartloom.models.generators import Generator
+from chartloom.operators.documents import encounter_ids
 from chartloom.operators.findings import CATEGORIES, category_order
 from chartloom.operators.skew import lookup
 from chartloom.operators.summary import FACT_SECTIONS, PROBLEM_LISTS, summary_markdown
@@ -46,6 +47,10 @@ def _pieces(rows: DataFrame, kind: str, piece_no: Column, *blocks: Column) -> Da
     )
 
 
+def _title() -> Column:
+    return markdown.document(markdown.title("Medical timeline"))
+
+
 def model_timelines(
     timeline: DataFrame,
     replies_path: str,
@@ -79,7 +84,7 @@ def model_timelines(
         lookup(written, day_starts, ["encounter_id", "day"]),
         "timeline",
         first_fact,
-        F.when(first_fact == 1, markdown.document(markdown.title("Medical timeline"))),
+        F.when(first_fact == 1, _title()),
         F.when(first_fact == F.col("day_start"), heading),
         markdown.document(markdown.bullets(F.array_join("result.bullets.text", "\n"))),
     )
@@ -178,4 +183,6 @@ def model_case_reports(
         lambda: model_timelines(timeline, f"{replies_path}/timelines", generator),
         findings_then_summaries,
     )
-    return days.union(cases)
+    silent = encounter_ids(summaries).join(encounter_ids(days), "encounter_id", "left_anti")
+    titles = _pieces(silent.withColumn("outcome", F.lit("not_asked")), "timeline", F.lit(1), _title())
+    return days.union(titles).union(cases)

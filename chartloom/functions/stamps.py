@@ -4,6 +4,8 @@ A document's stamps stay in arrays on the document's own row. The work is theref
 length of the text, needs no shuffle, and applies unchanged to a streaming DataFrame.
 """
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,7 +57,7 @@ def _any_stamp() -> str:
 
 
 _STAMP = _any_stamp()
-_TEXT_BETWEEN_STAMPS = rf"(?s)(.*?)(?:{_STAMP}|\z)"
+_MARK = "\x1f"
 _FIELDS = (
     "(?is)^(?:Date of visit[^:]*+)?[^0-9]*+"
     "(?:([0-9]++)[-/]([0-9]++)[-/]([0-9]++))?[^0-9]*+"
@@ -164,40 +166,51 @@ def at_time(date: Column, seconds_of_day: Column) -> Column:
     return F.timestamp_add("SECOND", seconds, date.cast("timestamp_ntz"))
 
 
-def _mention(raw: Column, index: Column, gaps: Column, reading: Column, years: Years) -> Column:
-    date, seconds = reading["date"], reading["seconds"]
+def _tokens(text: Column) -> Column:
+    """The whole text in order: its stamps at the odd indexes, what lies between at the even ones.
+
+    Marking the stamps takes one scan. The rare text that holds the mark itself takes two.
+    """
+    marked = F.split(F.regexp_replace(text, _STAMP, f"{_MARK}$0{_MARK}"), _MARK)
+    pairs = F.zip_with(F.split(text, _STAMP), find_all(text, _STAMP), lambda a, b: F.array(a, b))
+    return F.when(text.contains(_MARK), F.array_compact(F.flatten(pairs))).otherwise(marked)
+
+
+def _mention(tokens: Column, index: Column, reading: Column, years: Years) -> Column:
+    raw, date = tokens[index], reading["date"]
     valid = is_possible(reading)
-    birth = ~reading["has_time"] & raw.rlike("^[0-9]") & gaps[index + 1].rlike(_AGE_FOLLOWS)
+    birth = ~reading["has_time"] & raw.rlike("^[0-9]") & tokens[index + 1].rlike(_AGE_FOLLOWS)
     verdict = F.when(~valid, "invalid").when(birth, "birth_date")
     if years is not None:
         verdict = verdict.when(reading["has_date"] & ~F.year(date).isin(*years), "other_year")
     return F.struct(
-        (index + 1).alias("mention_no"),
+        F.shiftright(index + 1, 1).alias("mention_no"),
         raw.alias("raw"),
-        gaps[index].alias("text_before"),
-        gaps[index + 1].alias("text_after"),
+        tokens[index - 1].alias("text_before"),
         F.when(valid, date).alias("stated_date"),
-        F.when(valid, seconds).alias("seconds_of_day"),
+        F.when(valid, reading["seconds"]).alias("seconds_of_day"),
         verdict.otherwise("event").alias("verdict"),
     )
 
 
+def _mentions(tokens: Column, years: Years) -> Column:
+    odd_indexes = F.array_remove(F.sequence(F.lit(-1), F.size(tokens) - 1, F.lit(2)), -1)
+    return F.transform(
+        odd_indexes,
+        lambda index: bind(
+            read_stamp(tokens[index]), lambda reading: _mention(tokens, index, reading, years)
+        ),
+    )
+
+
 def mentions(text: Column, years: Years = DEFAULT_YEARS) -> Column:
     """Every stamp in the text, from left to right.
 
-    Each element has ``mention_no``, ``raw``, the text up to the neighbouring stamps as
-    ``text_before`` and ``text_after``, ``stated_date``, ``seconds_of_day`` and a ``verdict``:
-    invalid, birth_date (a bare date before the word "Age"), other_year or event.
+    Each element has ``mention_no``, ``raw``, the ``text_before`` it since the previous stamp,
+    ``stated_date``, ``seconds_of_day`` and a ``verdict``: invalid, birth_date (a bare date before
+    the word "Age"), other_year or event.
     """
-    return bind(
-        find_all(text, _TEXT_BETWEEN_STAMPS, 1),
-        lambda gaps: F.transform(
-            find_all(text, _STAMP),
-            lambda raw, index: bind(
-                read_stamp(raw), lambda reading: _mention(raw, index, gaps, reading, years)
-            ),
-        ),
-    )
+    return bind(_tokens(text), lambda tokens: _mentions(tokens, years))
 
 
 def _lend_dates(events: Column) -> Column:
@@ -259,24 +272,19 @@ def segments(text: Column, years: Years = DEFAULT_YEARS) -> Column:
     There is always at least one segment, and the contents concatenate to the text.
     """
 
-    def stretch(mention: Column) -> Column:
-        opening = F.when(mention["mention_no"] == 1, mention["text_before"])
-        return F.concat_ws("", opening, mention["raw"], mention["text_after"])
-
-    def cut(found: Column, events: Column) -> Column:
-        starts = F.transform(events, lambda event: event["mention_no"] - 1)
+    def cut(tokens: Column, events: Column) -> Column:
+        starts = F.transform(events, lambda event: event["mention_no"] * 2 - 1)
         pieces = F.zip_with(
             events,
-            bind(starts, lambda indexes: runs(indexes, F.size(found))),
+            bind(starts, lambda indexes: runs(indexes, F.size(tokens))),
             lambda event, run: _segment(
-                event["timestamp"],
-                F.concat_ws("", F.transform(run, lambda index: stretch(found[index]))),
+                event["timestamp"], F.array_join(F.transform(run, lambda index: tokens[index]), "")
             ),
         )
         undated = F.get(events, 0)["timestamp"].isNull()
         return F.when(undated, undated_segment(text)).otherwise(pieces)
 
     return bind(
-        mentions(text, years),
-        lambda found: bind(timed_events(found), lambda events: cut(found, events)),
+        _tokens(text),
+        lambda tokens: bind(timed_events(_mentions(tokens, years)), partial(cut, tokens)),
     )

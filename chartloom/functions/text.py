@@ -16,8 +16,8 @@ WHITE_SPACE = "".join(
 )
 SPACE = r"\p{IsWhite_Space}"
 
-_WORD = r"[\p{L}\p{N}]++"
-_SENTENCE = rf"(?=[^{SPACE}])(?:[^.!?\r\n]++|[.!?](?!{SPACE}))*+[.!?]?"
+_WORD = r"[\p{L}\p{N}]+"
+_SENTENCE = rf"(?=[^{SPACE}])(?:[^.!?\r\n]+|[.!?](?!{SPACE}))*+[.!?]?"
 
 
 def find_all(text: Column | str, pattern: str, group: int = 0) -> Column:
@@ -42,7 +42,7 @@ def is_blank(text: Column | str) -> Column:
 
 def fold(text: Column | str) -> Column:
     """The text in lower case, with every run of white space as one space and none at the ends."""
-    return F.lower(F.array_join(find_all(text, f"[^{SPACE}]++"), " "))
+    return F.lower(F.array_join(find_all(text, f"[^{SPACE}]+"), " "))
 
 
 def join_chunks(chunks: Column | str) -> Column:
@@ -67,7 +67,7 @@ def words(text: Column | str) -> Column:
 
 def letter_words(text: Column | str) -> Column:
     """The text's lower-cased runs of letters; for learning, where figures are only noise."""
-    return find_all(F.lower(or_empty(text)), r"\p{L}++")
+    return find_all(F.lower(or_empty(text)), r"\p{L}+")
 
 
 def word_set(text: Column | str) -> Column:
@@ -81,5 +81,5 @@ def signature(text: Column | str) -> Column:
 
 
 def jaccard(shared: Column, left_size: Column, right_size: Column) -> Column:
-    """The members of both sets divided by the members of either."""
-    return shared / (left_size + right_size - shared)
+    """The members of both sets divided by the members of either; null if both are empty."""
+    return F.try_divide(shared, left_size + right_size - shared)

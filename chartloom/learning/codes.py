@@ -20,9 +20,8 @@ from chartloom.operators.documents import (
     with_encounter,
     with_text,
 )
-from chartloom.operators.skew import lookup, top_per_group
-from chartloom.session import concurrently
-from chartloom.sources.scratch import materialize
+from chartloom.operators.skew import top_per_group
+from chartloom.sources.scratch import materialize_all
 from chartloom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -125,11 +124,8 @@ def _train_and_score(
         .where(F.col("last_coded_at") < moment(cutoff))
     )
     labels = filter_encounters(labels.select("encounter_id", "code"), encounter_ids(current))
-    phrases, labels, training = concurrently(
-        store.spark,
-        lambda: materialize(encounter_phrases(current)),
-        lambda: materialize(labels.distinct()),
-        lambda: materialize(training),
+    phrases, labels, training = materialize_all(
+        encounter_phrases(current), labels.distinct(), training
     )
     known = filter_encounters(labels, training)
     choices = (known if choices is None else choices).select("code").distinct()

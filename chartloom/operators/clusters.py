@@ -31,16 +31,23 @@ def mean_directions(rows: DataFrame, key: str, dimension: int = PASSAGE_DIMENSIO
     return totals.select(key, mean.alias("embedding"), "members")
 
 
-def _label_directions(directions: DataFrame, count: int) -> DataFrame:
-    """Give each distinct direction a cluster ``label``, seeding again if a cluster ends empty."""
-    if directions.limit(count + 1).count() <= count:
-        return directions.withColumn("label", F.xxhash64("first_id"))
+def _with_labels(pointed: DataFrame, count: int) -> DataFrame:
+    """Add a cluster ``label`` that depends on the row's ``direction`` alone."""
+    key = F.xxhash64("direction")
+    directions = materialize(
+        pointed.groupBy(key.alias("key")).agg(
+            F.count("*").alias("copies"), F.first("direction").alias("direction")
+        )
+    )
     if count == 1:
-        return directions.withColumn("label", F.lit(0))
+        return pointed.withColumn("label", F.lit(0))
+    if directions.count() <= count:
+        return pointed.withColumn("label", key)
+
     # Seeding samples each partition in order, so both are pinned to make runs repeatable.
-    partitions = int(directions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    points = directions.withColumn("features", array_to_vector("direction"))
-    pinned = points.repartition(partitions, "first_id").sortWithinPartitions("first_id")
+    partitions = int(pointed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    features = array_to_vector("direction").alias("features")
+    points = directions.repartition(partitions, "key").sortWithinPartitions("key")
     for seed, seeding in enumerate(_SEEDINGS):
         model = KMeans(
             k=count,
@@ -51,10 +58,10 @@ def _label_directions(directions: DataFrame, count: int) -> DataFrame:
             maxIter=200,
             weightCol="copies",
             predictionCol="label",
-        ).fit(pinned)
+        ).fit(points.select(features, "copies"))
         if all(model.summary.clusterSizes):
             break
-    return model.transform(points)
+    return model.transform(pointed.select("*", features)).drop("features")
 
 
 def cluster_records(
@@ -62,18 +69,12 @@ def cluster_records(
 ) -> tuple[DataFrame, DataFrame]:
     """Return the records with ``cluster_no`` and ``distance`` to their centre, and the centres.
 
-    Copies of a direction are clustered as one weighted point. Clusters are numbered in the order
-    of their least ``record_id``.
+    Copies of a direction are clustered as one weighted point, and the search starts afresh if a
+    cluster ends up empty. Clusters are numbered in the order of their least ``record_id``.
     """
-    direction = F.transform(unit(F.col("embedding")), lambda x: F.rint(x * 1e6) / 1e6)
+    direction = F.transform(unit(F.col("embedding")), lambda x: F.rint(x * 1e6).cast("int"))
     pointed = materialize(records.withColumn("direction", direction))
-    directions = materialize(
-        pointed.groupBy("direction").agg(
-            F.count("*").alias("copies"), F.min("record_id").alias("first_id")
-        )
-    )
-    labels = _label_directions(directions, count).select("direction", "label")
-    labelled = materialize(pointed.join(labels, "direction").drop("direction"))
+    labelled = materialize(_with_labels(pointed, count).drop("direction"))
     in_order = (
         labelled.groupBy("label")
         .agg(F.min("record_id").alias("first_id"))

@@ -40,7 +40,7 @@ def find_mentions(texts: DataFrame, years: Years = DEFAULT_YEARS) -> DataFrame:
         texts.select("*", F.inline(text_mentions(years)))
         .withColumns({"form": stamps.stamp_form(F.col("raw")), "end_offset": end})
         .withColumn("start_offset", F.col("end_offset") - F.length("raw"))
-        .drop("text", "text_before", "text_after")
+        .drop("text", "text_before")
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.vectors import PASSAGE_DIMENSION, unit, vector_fault
 from chartloom.operators.clusters import mean_directions
 from chartloom.operators.skew import top_per_group
-from chartloom.operators.vector_search import nearest_columns, tile_shortlists, unit_rows
+from chartloom.operators.vector_search import nearest_rows, shortlists, unit_rows
 from chartloom.sources.scratch import materialize
 
 TARGET_RECALL = 0.97
@@ -43,13 +43,12 @@ def _with_cells(rows: DataFrame, centroids: np.ndarray, cells: np.ndarray, count
 
     @F.arrow_udf("array<long>")
     def nearest_cells(vectors: pa.Array) -> pa.Array:
-        pieces = np.array_split(unit_rows(vectors), math.ceil(len(vectors) / 256))
-        chosen = [nearest_columns(1.0 - piece @ centroids.T, count)[1] for piece in pieces]
+        _, chosen, _ = nearest_rows(unit_rows(vectors), centroids, count)
         offsets = np.arange(len(vectors) + 1, dtype=np.int32) * count
-        return pa.ListArray.from_arrays(offsets, cells[np.concatenate(chosen)])
+        return pa.ListArray.from_arrays(offsets, cells[chosen])
 
     assigned = materialize(rows.withColumn("cells", nearest_cells("embedding")))
-    return assigned.select(*rows.columns, F.explode("cells").alias("cell"))
+    return assigned.select(F.explode("cells").alias("cell"), *rows.columns)
 
 
 def _cells_to_probe(
@@ -63,9 +62,8 @@ def _cells_to_probe(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distances = 1.0 - sample @ unit_rows(batch["embedding"]).T
-            rows, columns = nearest_columns(distances, count)
-            found = [rows, batch["cell"].take(columns), distances[rows, columns]]
+            rows, columns, distances = nearest_rows(sample, unit_rows(batch["embedding"]), count)
+            found = [rows, batch["cell"].take(columns), distances]
             yield pa.record_batch(found, ["query", "cell", "distance"])
 
     close = filed.select("cell", "embedding").mapInArrow(
@@ -77,14 +75,14 @@ def _cells_to_probe(
     return int(np.quantile(needed, recall, method="higher"))
 
 
-def _shortlists(queries: DataFrame, records: DataFrame, count: int, recall: float) -> DataFrame:
+def _candidates(queries: DataFrame, records: DataFrame, count: int, recall: float) -> DataFrame:
     queries = materialize(queries.select("query_id", "embedding"))
     # No centroid can split copies of one vector, and only their least ids can ever be returned.
     contenders = top_per_group(records, ["embedding"], ["record_id"], count)
     records = materialize(contenders.select("record_id", "embedding"))
     total = records.count()
     if total == 0:
-        probes, filed = (rows.withColumn("cell", F.lit(0)) for rows in (queries, records))
+        probes, filed = (rows.select(F.lit(0), "*") for rows in (queries, records))
     else:
         centroids = _centroids(records, total)
         filed = _with_cells(records, centroids, np.arange(len(centroids)), 1)
@@ -92,7 +90,7 @@ def _shortlists(queries: DataFrame, records: DataFrame, count: int, recall: floa
         occupied = np.sort(filed.select("cell").distinct().toArrow()["cell"].to_numpy())
         width = max(count, _cells_to_probe(queries, filed, centroids, count, recall))
         probes = _with_cells(queries, centroids, occupied, width)
-    return tile_shortlists(probes, filed, "cell", count)
+    return shortlists(probes, filed, count)
 
 
 def _ranked(pairs: DataFrame, count: int) -> DataFrame:
@@ -106,7 +104,7 @@ def nearest_records(
 
     About ``recall`` of the neighbours returned are among the true nearest.
     """
-    return _ranked(_shortlists(queries, records, count, recall), count)
+    return _ranked(_candidates(queries, records, count, recall), count)
 
 
 def similar_encounters(
@@ -121,7 +119,7 @@ def similar_encounters(
     queries, records = (
         means.withColumnRenamed("encounter_id", name) for name in ("query_id", "record_id")
     )
-    pairs = _shortlists(queries, records, count + 1, recall)
+    pairs = _candidates(queries, records, count + 1, recall)
     return _ranked(pairs.where(F.col("query_id") != F.col("record_id")), count).select(
         F.col("query_id").alias("encounter_id"),
         "rank",

@@ -47,7 +47,8 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle over all cores, for steps whose cost Spark cannot tell from the size of the input."""
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    # On the bare keys, Spark would reuse an earlier shuffle that it has since coalesced.
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), F.hash(*keys))
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:

@@ -22,18 +22,11 @@ def vocabulary(terms: DataFrame) -> DataFrame:
 
 
 def lexicon(terms: DataFrame, cues: DataFrame) -> DataFrame:
-    """One row per ``phrase``, with its ``kinds`` as a term and its ``meanings`` as a cue."""
+    """What to look for: each ``phrase`` with its ``kind`` as a term or its ``meaning`` as a cue."""
     entries = terms.select(phrase("term").alias("phrase"), "kind").unionByName(
         cues.select(phrase("cue").alias("phrase"), "meaning"), allowMissingColumns=True
     )
-    return (
-        entries.where(F.col("phrase") != "")
-        .groupBy("phrase")
-        .agg(
-            F.sort_array(F.collect_set("kind")).alias("kinds"),
-            F.sort_array(F.collect_set("meaning")).alias("meanings"),
-        )
-    )
+    return entries.where(F.col("phrase") != "")
 
 
 def _phrase_hits(facts: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -60,65 +53,55 @@ def _phrase_hits(facts: DataFrame, phrases: DataFrame) -> DataFrame:
 
 
 def _longest_matches(hits: Column) -> Column:
-    """Walk the hits from left to right, taking the longest term at a word and skipping past it."""
-    terms = F.filter(hits, lambda hit: F.size(hit["kinds"]) > 0)
+    """Walk the hits from left to right, taking the longest term at a word and skipping past it.
+
+    A term of several kinds has a hit for each, and all of them are taken.
+    """
 
     def take_if_free(taken: Column, hit: Column) -> Column:
-        overlaps = hit["word_no"] < F.try_element_at(taken, F.lit(-1))["end"]
-        return F.when(overlaps, taken).otherwise(F.array_append(taken, hit))
+        last = F.try_element_at(taken, F.lit(-1))
+        same_term = (hit["word_no"] == last["word_no"]) & (hit["end"] == last["end"])
+        blocked = (hit["word_no"] < last["end"]) & ~same_term
+        return F.when(blocked, taken).otherwise(F.concat(taken, F.array(hit)))
 
-    return F.aggregate(terms, F.slice(F.array(hits[0]), 1, 0), take_if_free)
+    return F.aggregate(hits, F.slice(F.array(F.get(hits, 0)), 1, 0), take_if_free)
 
 
 def annotate_facts(facts: DataFrame, phrases: DataFrame, by: Sequence[str] = FACT_KEY) -> DataFrame:
     """The facts that hold a phrase of the ``lexicon``, once per value of ``by``.
 
-    Each has the ``place`` and ``timestamp`` of its first copy, its term ``matches``, its
-    ``cues`` and their ``meanings``. Matching comes before the shuffle, so facts without a phrase
-    are never shuffled, and copies of a fact yield equal hits that collapse within each task.
+    Each has the ``place`` and ``timestamp`` of its first copy, the ``hits`` of terms, the
+    ``meanings`` of its cues, and the word from which each qualifier ``applies``. Matching comes
+    before the shuffle, so facts without a phrase are never shuffled, and the copies of a fact
+    yield equal hits that collapse within each task.
     """
-    hit = F.struct(
-        "word_no",
-        (-F.col("length")).alias("longest_first"),
-        (F.col("word_no") + F.col("length")).alias("end"),
-        "phrase",
-        "kinds",
-        "meanings",
-    )
-    grouped = (
+    end = F.col("word_no") + F.col("length")
+    longest_first = (-F.col("length")).alias("longest_first")
+    hit = F.struct("word_no", longest_first, end.alias("end"), "phrase", "kind")
+    starts = (F.min(F.when(F.col("meaning") == name, end)).alias(name) for name in QUALIFIERS)
+    return (
         _phrase_hits(facts.select(*by, "place", "timestamp"), phrases)
         .groupBy(*by)
         .agg(
-            F.min(F.struct("place", "timestamp")).alias("first"),
-            F.sort_array(F.collect_set(hit)).alias("hits"),
+            F.min("place").alias("place"),
+            F.min("timestamp").alias("timestamp"),
+            F.sort_array(F.collect_set(F.when(F.col("kind").isNotNull(), hit))).alias("hits"),
+            F.collect_set("meaning").alias("meanings"),
+            F.struct(*starts).alias("applies"),
         )
     )
-    return grouped.select(
-        *by,
-        "first.*",
-        _longest_matches(F.col("hits")).alias("matches"),
-        F.filter("hits", lambda found: F.size(found["meanings"]) > 0).alias("cues"),
-        F.array_distinct(F.flatten("hits.meanings")).alias("meanings"),
-    )
 
 
 def term_mentions(annotated: DataFrame) -> DataFrame:
     """One row per term match and kind, with the ``assertion`` that the cues before it make."""
-
-    def preceded_by(meaning: str) -> Column:
-        return F.exists(
-            "cues",
-            lambda cue: (cue["end"] <= F.col("match.word_no"))
-            & F.array_contains(cue["meanings"], meaning),
-        )
-
-    qualified = (F.when(preceded_by(meaning), meaning) for meaning in QUALIFIERS)
-    return annotated.withColumn("match", F.explode_outer("matches")).select(
-        *annotated.drop("matches", "cues", "meanings").columns,
-        "match.word_no",
+    word_no = F.col("match.word_no")
+    qualified = (F.when(word_no >= F.col("applies")[name], name) for name in QUALIFIERS)
+    return annotated.withColumn("match", F.explode(_longest_matches(F.col("hits")))).select(
+        *annotated.drop("hits", "meanings", "applies").columns,
+        word_no,
+        "match.kind",
         F.col("match.phrase").alias("term"),
         F.coalesce(*qualified, F.lit("affirmed")).alias("assertion"),
-        F.explode("match.kinds").alias("kind"),
     )
 
 

@@ -98,6 +98,15 @@ def _run_stages(
     return sheet, reduce(DataFrame.union, in_order)
 
 
+def _pin_years(store: Store, years: Years) -> None:
+    """Refuse to build on stages that were cut with other years."""
+    accepted = None if years is None else sorted(years)
+    if "years" not in store.properties:
+        store.record(years=accepted)
+    if store.properties["years"] != accepted:
+        raise ValueError(f"{store.path} was started with the years {store.properties['years']}")
+
+
 def write_case_reports(
     documents: DataFrame, knowledge: Knowledge, output: str, years: Years = DEFAULT_YEARS
 ) -> DataFrame:
@@ -107,6 +116,7 @@ def write_case_reports(
     rest. For changed documents take a new folder, or use ``refresh_case_reports``.
     """
     schemas.require_columns(documents, schemas.DOCUMENT_COLUMNS, "documents")
+    _pin_years(Store(documents.sparkSession, output), years)
     stage = partial(_stage, documents.sparkSession, output)
     current = current_documents(documents)
 

@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 MIN_SHARED_FOLDERS = 8
 REJECTS_FOLDER = "rejects"
+# Shares go to tasks by hash, which only evens out if every task gets several.
+_SHARES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,8 @@ def _by_folder(documents: DataFrame) -> DataFrame:
         .when(F.col("group_rows").isNotNull(), F.concat(F.lit("own-"), F.md5(encounter)))
         .otherwise(F.format_string("shared-%d", F.pmod(F.xxhash64(encounter), F.lit(shared))))
     )
-    writer = F.pmod(F.xxhash64("document_id"), F.ceil(F.col("group_rows") / rows_per_task))
+    shares = F.ceil(F.col("group_rows") * _SHARES_PER_TASK / rows_per_task)
+    writer = F.pmod(F.xxhash64("document_id"), shares)
     return sized.withColumn("folder", folder).repartition("folder", writer).drop("group_rows")
 
 

@@ -172,6 +172,11 @@ class Store(Snapshot):
         with self.transaction() as change:
             return change.replace(name, rows)
 
+    def record(self, **properties) -> None:
+        """Set properties in a commit of their own."""
+        with self.transaction() as change:
+            change.properties.update(properties)
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, for a retention policy to clear."""
         parts = [part for table in self._state["tables"].values() for part in table["parts"]]

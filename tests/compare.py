@@ -2,6 +2,8 @@
 
 import math
 
+from pyspark.sql import functions as F
+
 
 def rows_of(frame):
     """The rows as dictionaries. Arrow leaves zoneless timestamps alone, whatever the zone."""
@@ -34,3 +36,8 @@ def assert_rows(frame, expected, ignore=()):
     for one, other in zip(got, want):
         assert all(map(_same, one, other)), f"{columns}\n got {one!r:.900}\nwant {other!r:.900}"
     assert len(got) == len(want), f"got {len(got)} rows, want {len(want)}"
+
+
+def without_open_answers(outcomes):
+    """The outcomes with null for the answers whose wording is up to the generator."""
+    return outcomes.withColumn("answer", F.when(F.col("status") != "ok", F.col("answer")))
