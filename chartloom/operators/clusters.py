@@ -54,6 +54,7 @@ def _with_labels(pointed: DataFrame, count: int) -> DataFrame:
             distanceMeasure="cosine",
             initMode=seeding,
             seed=seed,
+            solver="row",
             tol=1e-7,
             maxIter=200,
             weightCol="copies",

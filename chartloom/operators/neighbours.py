@@ -33,7 +33,8 @@ def _centroids(records: DataFrame, total: int) -> np.ndarray:
     cells = min(max(2, math.isqrt(total)), MAX_CELLS)
     training = records.sample(min(1.0, cells * _TRAINING_POINTS_PER_CELL / total), seed=0)
     points = training.select(array_to_vector(unit(F.col("embedding"))).alias("features"))
-    model = KMeans(k=cells, initMode="random", maxIter=4, seed=0).fit(points)
+    # The block solver fails when there are fewer distinct points than cells.
+    model = KMeans(k=cells, initMode="random", maxIter=4, seed=0, solver="row").fit(points)
     return unit_rows(pa.array(model.clusterCenters()))
 
 
