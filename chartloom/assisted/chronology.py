@@ -90,5 +90,7 @@ def model_chronology(
     return (
         lookup(rows.drop("content"), _join_passages(parts), ["text_id"])
         .fillna({"segment_no": 1, "content": "", "outcome": "not_asked"})
-        .select("document_id", "mrn", "encounter_id", "segment_no", "timestamp", "content", "outcome")
+        .select(
+            "document_id", "mrn", "encounter_id", "segment_no", "timestamp", "content", "outcome"
+        )
     )

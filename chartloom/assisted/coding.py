@@ -19,7 +19,7 @@ INSTRUCTIONS = (
 
 
 def well_categorised(entries: Column) -> Column:
-    """Whether an array of structs has only known values of ``category``, and one principal at most."""
+    """Whether every entry has a known ``category``, and at most one is principal."""
     known = F.forall(entries, lambda entry: entry["category"].isin(*CATEGORIES))
     return known & (F.size(F.filter(entries, lambda entry: entry["category"] == "principal")) <= 1)
 

@@ -160,7 +160,9 @@ def model_summaries(
         F.struct(*_NARRATIVE).alias("draft"),
     )
     written = consult(tasks, SUMMARY_INSTRUCTIONS, complete, generator, replies_path)
-    return _pieces(written.select("*", "result.*"), "discharge_summary", F.lit(1), summary_markdown())
+    return _pieces(
+        written.select("*", "result.*"), "discharge_summary", F.lit(1), summary_markdown()
+    )
 
 
 def model_case_reports(
@@ -171,7 +173,7 @@ def model_case_reports(
     replies_path: str,
     generator: Generator = keep_draft,
 ) -> DataFrame:
-    """All three reports, as pieces of Markdown in ``piece_no`` order, from the rule-based stages."""
+    """All three reports from the rule-based stages, as Markdown in ``piece_no`` order."""
 
     def findings_then_summaries() -> DataFrame:
         listed = model_findings(mentions, findings, f"{replies_path}/findings", generator)
@@ -184,5 +186,7 @@ def model_case_reports(
         findings_then_summaries,
     )
     silent = encounter_ids(summaries).join(encounter_ids(days), "encounter_id", "left_anti")
-    titles = _pieces(silent.withColumn("outcome", F.lit("not_asked")), "timeline", F.lit(1), _title())
+    titles = _pieces(
+        silent.withColumn("outcome", F.lit("not_asked")), "timeline", F.lit(1), _title()
+    )
     return days.union(titles).union(cases)

@@ -65,7 +65,9 @@ def _resolve(token: Column) -> Column:
     name = F.btrim(digits, F.lit("{}"))
     named = F.conv(F.try_reflect(F.lit("java.lang.Character"), F.lit("codePointOf"), name), 10, 16)
     code_point = (
-        F.when(token.rlike(r"^\\[xU]"), digits).when(token.startswith("\\N"), named).otherwise(octal)
+        F.when(token.rlike(r"^\\[xU]"), digits)
+        .when(token.startswith("\\N"), named)
+        .otherwise(octal)
     )
     return (
         resolved.when(token.startswith("\\u"), _from_hex(F.replace(token, F.lit("\\u")), 16))

@@ -1,4 +1,4 @@
-"""Figures for reports."""
+"""Rounding for reports and rankings."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +11,8 @@ def percentage(part: Column, whole: Column) -> Column:
     """
     tenths = F.call_function("div", part * 2000 + whole, whole * 2)
     return F.when(whole > 0, tenths / 10.0)
+
+
+def in_steps(value: Column, decimals: int) -> Column:
+    """A sort key that ties values which agree to ``decimals``; far cheaper than rounding them."""
+    return F.floor(value * 10**decimals + 0.5)

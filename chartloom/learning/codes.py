@@ -59,8 +59,8 @@ def fit(phrases: DataFrame, labels: DataFrame, choices: DataFrame, count: int) -
     ``choices`` lists the codes that may fill up a case's ``count`` suggestions.
     """
     cases = encounter_ids(labels)
-    shares = labels.groupBy("code").count()
-    shares = shares.select("code", (F.col("count") / cases.agg(F.count("*")).scalar()).alias("share"))
+    share = F.col("count") / cases.agg(F.count("*")).scalar()
+    shares = labels.groupBy("code").count().select("code", share.alias("share"))
     seen = filter_encounters(phrases, cases).groupBy("phrase").agg(F.count("*").alias("seen"))
     together = phrases.join(labels, "encounter_id").groupBy("phrase", "code").count()
     lift = (F.col("count") - F.col("share") * F.col("seen")) / (F.col("seen") + _SHRINKAGE)
@@ -84,7 +84,9 @@ def fit(phrases: DataFrame, labels: DataFrame, choices: DataFrame, count: int) -
 def suggest(phrases: DataFrame, model: DataFrame, count: int) -> DataFrame:
     """Each encounter's best codes, with ``score``, its share as ``confidence``, and ``rank``."""
     scores = (
-        phrases.join(model, "phrase").groupBy("encounter_id", "code").agg(F.sum("weight").alias("sum"))
+        phrases.join(model, "phrase")
+        .groupBy("encounter_id", "code")
+        .agg(F.sum("weight").alias("sum"))
     )
     total = F.sum("sum").over(Window.partitionBy("encounter_id"))
     confidence = F.coalesce(F.try_divide("sum", total).cast("double"), F.lit(0.0))
@@ -99,8 +101,8 @@ def suggest(phrases: DataFrame, model: DataFrame, count: int) -> DataFrame:
 def _held_out_figures(suggested: DataFrame, labels: DataFrame, model: DataFrame) -> dict:
     """The share of labels among the suggestions, and among the commonest training codes."""
     commonest = model.where(F.col("phrase") == _ALWAYS).select("code", "weight")
-    checked = labels.join(suggested, ["encounter_id", "code"], "left").join(commonest, "code", "left")
-    figures = checked.agg(
+    checked = labels.join(suggested, ["encounter_id", "code"], "left")
+    figures = checked.join(commonest, "code", "left").agg(
         F.count("*").alias("labels"),
         F.try_divide(F.count("rank"), F.count("*")).alias("model"),
         F.try_divide(F.count("weight"), F.count("*")).alias("baseline"),
@@ -117,7 +119,7 @@ def _train_and_score(
     count: int,
     cutoff: str,
 ) -> DataFrame:
-    """One row per suggestion for every encounter outside training, or one without if there is none."""
+    """The suggestions for every encounter outside training; a null row where there are none."""
     training = (
         assignments.groupBy("encounter_id")
         .agg(F.max("coded_at").alias("last_coded_at"))

@@ -22,7 +22,9 @@ _SMOOTHING = 0.1
 
 
 def _with_features(texts: DataFrame) -> DataFrame:
-    hashing = HashingTF(numFeatures=_WORD_SLOTS, binary=True, inputCol="words", outputCol="features")
+    hashing = HashingTF(
+        numFeatures=_WORD_SLOTS, binary=True, inputCol="words", outputCol="features"
+    )
     return hashing.transform(texts.withColumn("words", letter_words("text")))
 
 
@@ -50,7 +52,9 @@ def predict(store: Store, texts: DataFrame) -> DataFrame:
     )
 
 
-def learn_document_type(store: Store, current: DataFrame, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
+def learn_document_type(
+    store: Store, current: DataFrame, cutoff: str = TRAINING_CUTOFF
+) -> DataFrame:
     """Train on the typed documents filed before the cutoff, and predict the type of all others."""
     texts = with_text(current)
     is_training = F.col("doc_type").isNotNull() & (F.col("filed_at") < moment(cutoff))

@@ -36,7 +36,8 @@ _MIN_RECURRENCE = 0.01
 
 def _random_signs(word: str) -> Column:
     bits = F.xxhash64(word)
-    return F.transform(F.sequence(F.lit(0), F.lit(DIMENSION - 1)), lambda i: F.getbit(bits, i) - 0.5)
+    axes = F.sequence(F.lit(0), F.lit(DIMENSION - 1))
+    return F.transform(axes, lambda axis: F.getbit(bits, axis) - 0.5)
 
 
 def _word_weights(usage: DataFrame, cells: int) -> DataFrame:
@@ -60,7 +61,9 @@ def fit(store: Store, cells: DataFrame) -> None:
         cells.groupBy("row_id")
         .agg(F.collect_list(F.array_distinct(letter_words("text"))).alias("cells"))
         .select(
-            "row_id", F.size("cells").alias("row_cells"), F.explode(F.flatten("cells")).alias("word")
+            "row_id",
+            F.size("cells").alias("row_cells"),
+            F.explode(F.flatten("cells")).alias("word"),
         )
         .groupBy("row_id", "row_cells", "word")
         .agg(F.count("*").alias("holders"))
@@ -75,7 +78,9 @@ def fit(store: Store, cells: DataFrame) -> None:
     )
     total, count = rows.agg(vector_sum("direction", DIMENSION), F.count("*")).first()
     mean = F.lit([value / count if count else 0.0 for value in total])
-    centred = rows.select("row_id", F.zip_with("direction", mean, lambda x, m: x - m).alias("offset"))
+    centred = rows.select(
+        "row_id", F.zip_with("direction", mean, lambda x, m: x - m).alias("offset")
+    )
     vector = F.transform(unit(F.col("sum")), lambda x: (x * F.col("weight")).cast("float"))
     store.save(
         "model",

@@ -115,10 +115,11 @@ def _parts(signatures: DataFrame, max_edits: int, slack: int) -> DataFrame:
     def boundary(number: Column) -> Column:
         return F.floor(length * number / (max_edits + 1)).cast("int")
 
+    nearby_lengths = F.sequence(own_length - slack, own_length + slack)
     start = boundary(part_no) + shift
     affordable = F.abs(shift) + F.abs(own_length - length - shift) <= slack
     return (
-        signatures.withColumn("length", F.explode(F.sequence(own_length - slack, own_length + slack)))
+        signatures.withColumn("length", F.explode(nearby_lengths))
         .withColumn("part_no", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
         .withColumn("shift", F.explode(F.sequence(F.lit(-slack), F.lit(slack))))
         .where((length > 0) & (start >= 0) & affordable)

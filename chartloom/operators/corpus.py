@@ -14,6 +14,8 @@ from chartloom.sources.schemas import SUMMARY_KEY, require_columns
 
 # A column whose name contains one of these holds bookkeeping, not text to search.
 BOOKKEEPING_NAMES = ("id", "encounter", "filename", "date", "time", "created", "updated")
+# Passage rows that agree in these columns are copies.
+PASSAGE_VERSION = ["record_id", "added_at"]
 
 
 def text_columns(summaries: DataFrame, key: str = SUMMARY_KEY) -> list[str]:
@@ -30,13 +32,17 @@ def text_columns(summaries: DataFrame, key: str = SUMMARY_KEY) -> list[str]:
     ]
 
 
+def _encounter_id(key: str) -> Column:
+    return F.col(key).cast("string").alias("encounter_id")
+
+
 def text_cells(
     summaries: DataFrame,
     columns: Sequence[str] | None = None,
     key: str = SUMMARY_KEY,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """The stripped, non-blank text cells of the rows that have a key; a repeated row counts once."""
+    """The stripped, non-blank text cells of the rows with a key; a repeated row counts once."""
     columns = text_columns(summaries, key) if columns is None else columns
     require_columns(summaries, [key, "row_id", *columns], "summaries")
     if not columns:
@@ -50,7 +56,7 @@ def text_cells(
         for number, name in enumerate(columns, start=1)
     ]
     return (
-        summaries.select(F.col(key).cast("string").alias("encounter_id"), "row_id", *carry, *columns)
+        summaries.select(_encounter_id(key), "row_id", *carry, *columns)
         .dropna(subset="encounter_id")
         .distinct()
         .select("encounter_id", "row_id", *carry, F.inline(F.array(*cells)))
@@ -89,7 +95,7 @@ def cell_records(cells: DataFrame) -> DataFrame:
 def summary_encounters(summaries: DataFrame, key: str = SUMMARY_KEY) -> DataFrame:
     """The distinct keys of the summary table as ``encounter_id``; null counts as one."""
     require_columns(summaries, [key], "summaries")
-    return summaries.select(F.col(key).cast("string").alias("encounter_id")).distinct()
+    return summaries.select(_encounter_id(key)).distinct()
 
 
 def first_encounters(encounters: DataFrame, count: int = 10) -> DataFrame:

@@ -10,7 +10,8 @@ from chartloom.functions.list_literals import decode_list
 from chartloom.functions.text import join_chunks, or_empty
 from chartloom.operators.skew import first_per_group, lookup
 
-VERSION_KEY = ("document_id", "filed_at")
+# Document rows that agree in these columns are copies.
+VERSION_KEY = ["document_id", "filed_at"]
 
 
 def current_documents(documents: DataFrame) -> DataFrame:
@@ -18,14 +19,17 @@ def current_documents(documents: DataFrame) -> DataFrame:
     return first_per_group(documents, ["document_id"], [F.desc("filed_at")])
 
 
+def same_documents(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows whose ``document_id`` occurs in the batch."""
+    return rows.join(batch.select("document_id").distinct(), "document_id", "left_semi")
+
+
 def newer_documents(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The batch's current documents that are new, or newer than their row in ``stored``.
 
     The stored row comes along as the struct ``stored``, which is null for a new document.
     """
-    known = stored.join(batch, "document_id", "left_semi").select(
-        "document_id", F.struct(*stored.columns).alias("stored")
-    )
+    known = same_documents(stored, batch).select("document_id", F.struct("*").alias("stored"))
     return (
         current_documents(batch)
         .join(known, "document_id", "left")

@@ -109,6 +109,10 @@ def audit_forms(mentions: DataFrame) -> DataFrame:
     )
 
 
+def _first_stamp(form: str) -> Column:
+    return F.min_by("timestamp", F.when(F.col("form") == form, F.col("mention_no"))).alias(form)
+
+
 def lab_turnaround(events: DataFrame) -> DataFrame:
     """Exact median, 90th percentile and maximum duration of each laboratory stage by month.
 
@@ -116,16 +120,8 @@ def lab_turnaround(events: DataFrame) -> DataFrame:
     of the durations and not on the number of reports.
     """
     forms = sorted({form for ends in LAB_STAGES.values() for form in ends})
-    first_stamps = (
-        events.where(F.col("form").isin(forms))
-        .groupBy("document_id")
-        .agg(
-            *(
-                F.min_by("timestamp", F.when(F.col("form") == form, F.col("mention_no"))).alias(form)
-                for form in forms
-            )
-        )
-    )
+    reports = events.where(F.col("form").isin(forms)).groupBy("document_id")
+    first_stamps = reports.agg(*map(_first_stamp, forms))
     stages = [
         F.struct(
             F.trunc(F.col(start).cast("date"), "month").alias("month"),

@@ -24,7 +24,7 @@ from chartloom.sources.scratch import materialize
 TARGET_RECALL = 0.97
 # These two bound what is sent to every task: 16 MB of centroids at 64 dimensions, and the sample.
 MAX_CELLS = 32_768
-SAMPLE_QUERIES = 1000
+SAMPLE_QUERIES = 400
 
 _TRAINING_POINTS_PER_CELL = 100
 

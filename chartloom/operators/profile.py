@@ -13,7 +13,7 @@ def _preview(text: Column) -> Column:
 
 
 def profile_columns(table: DataFrame, name: str, key: str) -> DataFrame:
-    """One row per column with its nulls and, for strings, blanks, length and a preview; one scan."""
+    """One row per column with its nulls and, for strings, blanks, length and a preview."""
 
     def describe(number: int, field: StructField) -> Column:
         values = table[field.name]

@@ -34,7 +34,9 @@ def timeline_reports(
     """A heading per day and a bullet per fact, in pieces of a bounded number of facts."""
 
     def lines(rows: DataFrame, level: int, text: Column) -> DataFrame:
-        return rows.select("encounter_id", "fact_no", F.lit(level).alias("level"), text.alias("line"))
+        return rows.select(
+            "encounter_id", "fact_no", F.lit(level).alias("level"), text.alias("line")
+        )
 
     starts = encounters.withColumn("fact_no", F.lit(1).cast("long"))
     days = timeline.groupBy("encounter_id", "day").agg(F.min("fact_no").alias("fact_no"))

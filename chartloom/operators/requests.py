@@ -39,9 +39,14 @@ def validate_requests(cleaned: DataFrame, encounters: DataFrame) -> DataFrame:
     return flagged.withColumn("status", _status(F.col("known"))).drop("known")
 
 
+def with_usable_vector(requests: DataFrame, dimension: int = PASSAGE_DIMENSION) -> DataFrame:
+    """The request rows that bring a searchable ``embedding`` of their own."""
+    return requests.where(vector_fault(F.col("embedding"), dimension).isNull())
+
+
 def embedded_requests(requests: DataFrame, dimension: int = PASSAGE_DIMENSION) -> DataFrame:
-    """The clean requests that bring a searchable ``embedding`` of their own."""
-    usable = requests.where(vector_fault(F.col("embedding"), dimension).isNull())
+    """The clean requests that name an encounter and bring a searchable ``embedding``."""
+    usable = with_usable_vector(with_encounter(requests), dimension)
     return clean_requests(usable, "embedding").drop("status")
 
 

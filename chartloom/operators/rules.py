@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.functions.numbers import in_steps
 from chartloom.functions.text import word_set
 from chartloom.operators.graphs import reachable
 from chartloom.operators.skew import top_per_group
 
 RULES_PER_CASE = 5
 
+_TIE_DECIMALS = 6
+
 
 def relevant_rules(findings: DataFrame, rules: DataFrame, count: int = RULES_PER_CASE) -> DataFrame:
     """Each encounter's best rules, scored by the rarity of the words they share with its terms.
@@ -34,7 +37,8 @@ def relevant_rules(findings: DataFrame, rules: DataFrame, count: int = RULES_PER
         .agg(F.sum("weight").alias("score"))
         .where(F.col("score") > 0)
     )
-    best = top_per_group(scores, ["encounter_id"], [F.round("score", 6).desc(), "rule_id"], count)
+    order = [in_steps(F.col("score"), _TIE_DECIMALS).desc(), "rule_id"]
+    best = top_per_group(scores, ["encounter_id"], order, count)
     shared = F.array_intersect("rule_words", "case_words")
     return (
         best.join(cases, "encounter_id")

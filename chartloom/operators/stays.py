@@ -11,7 +11,7 @@ READMISSION_DAYS = 30
 
 
 def usable_stays(header: DataFrame, max_days: int = MAX_STAY_DAYS) -> DataFrame:
-    """The case headers whose discharge is 0 to ``max_days`` after admission, with their ``days``."""
+    """The headers whose discharge is 0 to ``max_days`` after admission, with their ``days``."""
     with_days = header.withColumn("days", F.datediff("discharge_date", "admission_date"))
     return with_days.where(F.col("days").between(0, max_days))
 
@@ -68,7 +68,9 @@ def _returns(stays: DataFrame, within_days: int) -> DataFrame:
     )
     soon = Window.partitionBy("mrn").orderBy(F.unix_date("day")).rangeBetween(1, within_days)
     return days.select(
-        "mrn", F.col("day").alias("discharge_date"), F.bool_or("admitted").over(soon).alias("returns")
+        "mrn",
+        F.col("day").alias("discharge_date"),
+        F.bool_or("admitted").over(soon).alias("returns"),
     )
 
 

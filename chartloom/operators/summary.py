@@ -60,7 +60,8 @@ def summary_sections(annotated: DataFrame, count: int = FACTS_PER_SECTION) -> Da
         facts = routed.where(F.col("section").isin(*sections))
         return top_per_group(facts, ["encounter_id", "section"], order, count)
 
-    shown = pick(OPENING_SECTIONS, "place").union(pick(CLOSING_SECTIONS, "undated", F.desc("place")))
+    latest = pick(CLOSING_SECTIONS, "undated", F.desc("place"))
+    shown = pick(OPENING_SECTIONS, "place").union(latest)
     return shown.groupBy("encounter_id").agg(
         *(
             _joined(F.when(F.col("section") == name, F.col("fact")), "\n", "place").alias(name)

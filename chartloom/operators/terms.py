@@ -47,7 +47,9 @@ def _phrase_hits(facts: DataFrame, phrases: DataFrame) -> DataFrame:
         facts.withColumn("words", F.split(phrase("fact"), " "))
         .select("*", F.posexplode_outer("words").alias("index", "word"))
         .join(F.broadcast(openings.distinct()), slot("word") == F.col("slot"))
-        .select(*facts.columns, (F.col("index") + 1).alias("word_no"), "length", gram.alias("phrase"))
+        .select(
+            *facts.columns, (F.col("index") + 1).alias("word_no"), "length", gram.alias("phrase")
+        )
         .join(phrases, "phrase")
     )
 
@@ -137,7 +139,7 @@ def conflicting_assertions(mentions: DataFrame) -> DataFrame:
 
 
 def monthly_sketches(mentions: DataFrame) -> DataFrame:
-    """Per kind, term and month, the affirmed mentions and a mergeable sketch of their encounters."""
+    """Per kind, term and month, the affirmed mentions and a mergeable sketch of encounters."""
     dated = affirmed(mentions).where(F.col("day").isNotNull())
     month = F.substring(F.col("day").cast("string"), 1, 7)
     # Hashing first makes the empty id count, which the sketch would skip as a string.

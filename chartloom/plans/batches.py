@@ -17,7 +17,9 @@ def by_quarter(rows: DataFrame, column: str) -> Batches:
     quarters = rows.select(F.trunc(F.col(column).cast("date"), "quarter").alias("start")).distinct()
     spans = quarters.select("start", F.add_months("start", 3)).collect()
     return {
-        start: rows.where((F.col(column) >= moment(str(start))) & (F.col(column) < moment(str(end))))
+        start: rows.where(
+            (F.col(column) >= moment(str(start))) & (F.col(column) < moment(str(end)))
+        )
         for start, end in sorted(spans)
     }
 

@@ -14,6 +14,7 @@ from chartloom.operators.documents import (
     encounter_ids,
     filter_encounters,
     newer_documents,
+    same_documents,
 )
 from chartloom.operators.findings import encounter_findings
 from chartloom.operators.header import case_header
@@ -142,7 +143,7 @@ def refresh_case_reports(
     with store.transaction() as change:
         newer = newer_documents(batch, documents.select("document_id", "filed_at"))
         arrived = change.upsert("documents", newer.drop("stored"), ["document_id"])
-        replaced = documents.join(batch, "document_id", "left_semi")
+        replaced = same_documents(documents, batch)
         affected = materialize(encounter_ids(arrived.unionByName(replaced)))
         current = materialize(filter_encounters(change.read("documents"), affected))
 
@@ -176,7 +177,9 @@ def _changes(before: DataFrame, after: DataFrame, affected: DataFrame) -> DataFr
         before.join(after, "encounter_id", "full")
         .join(affected.withColumn("affected", F.lit(True)), "encounter_id", "left")
         .withColumn("change", change)
-        .select("encounter_id", "change", "code_before", "code_after", "facts_before", "facts_after")
+        .select(
+            "encounter_id", "change", "code_before", "code_after", "facts_before", "facts_after"
+        )
         .fillna(0)
     )
 

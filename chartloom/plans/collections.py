@@ -97,7 +97,9 @@ def refresh_index(collection: Collection, batches: Batches) -> DataFrame:
         )
         records = corpus.encounter_records(corpus.combine_cells(changed))
         revised = records.join(revisions, "encounter_id")
-        collection.upsert(change, revised.select("id", "encounter_id", "text", "revision", "last_batch"))
+        collection.upsert(
+            change, revised.select("id", "encounter_id", "text", "revision", "last_batch")
+        )
 
     apply_in_order(collection.store, batches, apply)
     return collection.store.read("records", _REVISED_RECORDS)
@@ -116,11 +118,11 @@ def load_passages(
         change.append(name, new.select(*rows.columns))
 
     accepted = corpus.earliest_passages(passages, dimension)
-    rejected = corpus.rejected_passages(passages, dimension).dropDuplicates(["record_id", "added_at"])
+    rejected = corpus.rejected_passages(passages, dimension).dropDuplicates(corpus.PASSAGE_VERSION)
     with store.transaction() as change:
         concurrently(
             store.spark,
             lambda: add_new("records", accepted, ["record_id"]),
-            lambda: add_new("rejects", rejected, ["record_id", "added_at"]),
+            lambda: add_new("rejects", rejected, corpus.PASSAGE_VERSION),
         )
     return store.read("records")

@@ -39,7 +39,8 @@ def export_encounter(documents: DataFrame, encounter_id: str, output: str) -> Ex
     encounter once it is complete. Nothing is written if no row matches.
     """
     spark = documents.sparkSession
-    rows = filter_encounters(require_columns(documents, EXPORT_COLUMNS, "documents"), [encounter_id])
+    require_columns(documents, EXPORT_COLUMNS, "documents")
+    rows = filter_encounters(documents, [encounter_id])
     row_count = rows.count()
     if row_count == 0:
         log.warning("No rows for encounter %r; nothing was exported", encounter_id)
@@ -88,7 +89,7 @@ def _manifest(exported: DataFrame, root: str) -> DataFrame:
         per_document.groupBy("encounter_id", "folder")
         .agg(
             F.sum("row_count").alias("row_count"),
-            F.count("document_id").alias("documents"),
+            F.count("*").alias("documents"),
             F.sum("chunks").alias("chunks"),
             F.sum("chars").alias("chars"),
         )

@@ -24,7 +24,7 @@ class Stages(Tables):
         self.years = years
 
     def keep(self, stage: str) -> "Stages":
-        """Compute a stage now, once, because several of the stages after it are going to be used."""
+        """Compute a stage now, once, because several stages after it are going to be used."""
         setattr(self, stage, materialize(getattr(self, stage)))
         return self
 

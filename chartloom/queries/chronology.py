@@ -14,7 +14,9 @@ def build_chronology(
     spark: SparkSession, source: str, output: str | None = None, *, years: Years = DEFAULT_YEARS
 ) -> DataFrame:
     """Split every current document at its timestamps and store each encounter's pieces in order."""
-    return plans.build_chronology(Stages(spark, source).documents, destination(spark, output), years)
+    return plans.build_chronology(
+        Stages(spark, source).documents, destination(spark, output), years
+    )
 
 
 def segment_documents(
@@ -53,7 +55,9 @@ def write_chronology(
     return plans.read_chronology_csv(spark, store.folder("chronology.csv"))
 
 
-def keep_failed_rows(spark: SparkSession, source: str, *, years: Years = DEFAULT_YEARS) -> DataFrame:
+def keep_failed_rows(
+    spark: SparkSession, source: str, *, years: Years = DEFAULT_YEARS
+) -> DataFrame:
     """The records of the exported rows, where a row that cannot be decoded survives whole."""
     return chronology.cut_exported_records(Stages(spark, source).exports, years)
 

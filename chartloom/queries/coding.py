@@ -96,7 +96,9 @@ def code_draft_findings(
     return coding.nearest_codes(tables.draft_findings, tables.codes, max_edits)
 
 
-def coding_agreement(spark: SparkSession, source: str, *, years: Years = DEFAULT_YEARS) -> DataFrame:
+def coding_agreement(
+    spark: SparkSession, source: str, *, years: Years = DEFAULT_YEARS
+) -> DataFrame:
     """How well the proposed codes agree with human coders', per category and code."""
     stages = Stages(spark, source, years)
     final = coding.final_codes(stages.assignments, stages.codes)
@@ -106,7 +108,9 @@ def coding_agreement(spark: SparkSession, source: str, *, years: Years = DEFAULT
 def code_hierarchy_rollup(spark: SparkSession, source: str) -> DataFrame:
     """The number of coded encounters at every level of the code hierarchies."""
     tables = Stages(spark, source)
-    return coding.hierarchy_rollup(coding.final_codes(tables.assignments, tables.codes), tables.codes)
+    return coding.hierarchy_rollup(
+        coding.final_codes(tables.assignments, tables.codes), tables.codes
+    )
 
 
 def case_mix(
@@ -116,6 +120,6 @@ def case_mix(
     years: Years = DEFAULT_YEARS,
     max_days: int = stays.MAX_STAY_DAYS,
 ) -> DataFrame:
-    """Stays, their length, procedures and returns within thirty days, by unit and principal code."""
+    """Stays, their length, procedures and thirty-day returns, by unit and principal code."""
     stages = Stages(spark, source, years).keep("header")
     return stays.case_mix(stays.usable_stays(stages.header, max_days), stages.coded)

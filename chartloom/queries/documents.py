@@ -24,7 +24,9 @@ PROFILED_KEYS = {
 }
 
 
-def scan_table(spark: SparkSession, source: str, *, table: str = "encounter_documents") -> DataFrame:
+def scan_table(
+    spark: SparkSession, source: str, *, table: str = "encounter_documents"
+) -> DataFrame:
     """Every row and column of one input table."""
     return read_table(spark, source, table)
 
@@ -78,7 +80,9 @@ def export_encounter(
 
 def export_all_encounters(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export all document rows as CSV that can be fetched by encounter; return the manifest."""
-    return exports.export_all_encounters(Tables(spark, source).documents, destination(spark, output))
+    return exports.export_all_encounters(
+        Tables(spark, source).documents, destination(spark, output)
+    )
 
 
 def export_encounters(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

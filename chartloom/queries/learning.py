@@ -12,7 +12,9 @@ def learn_principal_code(
 ) -> DataFrame:
     """Propose each case's principal diagnosis code, having learned from coded cases."""
     stages, store = Stages(spark, source), open_store(spark, output)
-    return codes.learn_principal_code(store, stages.current, stages.assignments, stages.codes, cutoff)
+    return codes.learn_principal_code(
+        store, stages.current, stages.assignments, stages.codes, cutoff
+    )
 
 
 def learn_secondary_codes(

@@ -11,7 +11,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def _child(self, name: str):
         return self._new_path(self._path, name)

@@ -54,7 +54,9 @@ class Snapshot:
 
     def read(self, name: str, empty: StructType | str | None = None) -> DataFrame:
         """A table's current rows. A missing table is an error unless ``empty`` gives a schema."""
-        if name not in self and empty is not None:
+        if name not in self:
+            if empty is None:
+                raise KeyError(f"{self.path} has no table {name}")
             return self.spark.createDataFrame([], empty).limit(0)
         table = self._state["tables"][name]
         rows = self._newest_rows(table, table["parts"])

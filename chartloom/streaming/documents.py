@@ -102,7 +102,7 @@ def maintain_first_findings(
         new = materialize(summed(affirming.distinct()))
         change.upsert("findings", summed(with_stored(change, "findings", new, key)), key)
 
-    versions = with_encounter(documents).dropDuplicates(list(VERSION_KEY))
+    versions = with_encounter(documents).dropDuplicates(VERSION_KEY)
     return maintain(versions, output, apply, every)
 
 
@@ -117,7 +117,7 @@ def maintain_daily_coverage(
         F.col("segments")[0]["timestamp"].isNull().alias("undated"),
     )
     figures = (
-        versions.dropDuplicates(list(VERSION_KEY))
+        versions.dropDuplicates(VERSION_KEY)
         .groupBy(F.col("filed_at").cast("date").alias("filing_day"), "doc_type")
         .agg(
             F.count("*").alias("versions"),
@@ -144,7 +144,7 @@ def maintain_filing_bursts(
         change.upsert("bursts", filing_bursts(versions, gap_hours), ["encounter_id"])
 
     arrivals = with_encounter(documents).select("encounter_id", *VERSION_KEY)
-    return maintain(arrivals.dropDuplicates(list(VERSION_KEY)), output, apply, every)
+    return maintain(arrivals.dropDuplicates(VERSION_KEY), output, apply, every)
 
 
 def maintain_exported_chronology(

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chartloom.functions.vectors import PASSAGE_DIMENSION
 from chartloom.models.generators import DEFAULT_GENERATOR, Generator
 from chartloom.operators.answers import answer_requests
-from chartloom.operators.corpus import accepted_passages, rejected_passages
+from chartloom.operators.corpus import PASSAGE_VERSION, accepted_passages, rejected_passages
 from chartloom.operators.requests import clean_requests, validate_requests
 from chartloom.plans.collections import Collection
 from chartloom.sources.scratch import materialize
@@ -34,7 +34,7 @@ def maintain_passages(
         )
         change.upsert("records", merged.select("record_id", "newest.*", "versions"), ["record_id"])
 
-    return maintain(passages.dropDuplicates(["record_id", "added_at"]), output, apply, every)
+    return maintain(passages.dropDuplicates(PASSAGE_VERSION), output, apply, every)
 
 
 def answer_arriving_questions(
@@ -54,7 +54,9 @@ def answer_arriving_questions(
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         validated = validate_requests(clean_requests(batch, "asked_at"), known)
-        change.append("answers", answer_requests(validated, records, collection.embedder, generator))
+        change.append(
+            "answers", answer_requests(validated, records, collection.embedder, generator)
+        )
 
     typed = requests.select("request_id", "encounter_id", "question", "asked_at")
     return maintain(typed.dropDuplicates(["request_id"]), output, apply, every)

@@ -12,7 +12,8 @@ from chartloom.sources.store import Store, Transaction
 
 def watch_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with one of ``sources.schemas``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def maintain(

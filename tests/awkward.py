@@ -37,11 +37,13 @@ SCHEMAS = {
 }
 
 LONG_STAY = "4000017"
-ENCOUNTERS = [None, "", "7", "07", "7 ", "10", "9/2", 'a,"b"\r\nc', "%41", "\xe9\U0001f642", "\uff21"]
+ENCOUNTERS = [
+    None, "", "7", "07", "7 ", "10", "9/2", 'a,"b"\r\nc', "%41", "\xe9\U0001f642", "\uff21"
+]
 PATIENTS = [None, "", "7", "P1", "P2", "P3", "p3", "P4"]
 
 STAMPS = """
-Date: 2024-03-05 Time: 14:30;date\xa0:2024-3-6;Date: 2024-03-10\nTIME : 2:30:00;Date: 2024-02-30
+Date: 2024-03-05 Time: 14:30;date\xa0:2024-3-6;Date: 2024-03-10\rTIME : 2:30:00;Date: 2024-02-30
 Date: 2024-03-05 Age;Time: 10:30;time:7:5:3 pm;Time: 24:00;Time: 9:15 PMs;Time: 9:15 AM\xe9;9:15PM
 12:00 AM;12:00 pm;0:10 AM;0:10 PM;14:30 PM;13:00 AM;123:45 pm;7:60 AM;2024/03/05 08:15:30.250
 2024/3/7 8:15;2024/03/06 23:59:60;12024/03/051;2024/03/15 Age 0;2024/03/15 agent;0000/01/01
@@ -65,14 +67,16 @@ NA = 150.5 mmol/L (135-145);Na = 4,2 mmol/L;Na = 130 mmol/L;K = 3 % (4-2);a = b
 SENTENCES = """
 Acute heart failure.;No heart failure!;Possible failure to thrive?;History of heart-failure
 heart failure to thrive;No signs of flu but heart block.;Flu, no biopsy.;Influenza.;FLU flu Flu.
-Previous stent, possible no flu;Brought in with S\xd6R syndrome.;\u0130x pain.;\u039f\u0394\u039f\u03a3.
+Previous stent, possible no flu;Brought in with S\xd6R syndrome.
+\u0130x pain.;\u039f\u0394\u039f\u03a3.
 Biopsy done.;Stent placed.;H/O heart block.;H/O biopsy.;Block heart.;No no-reflow.;Level was 4.2.
 Discharged home.;Follow-up in 2 weeks;Culture sent.\u2028;Said "it's 50% {ok}" \\n;# Heading;\u200b
 e\u0301 \U0001f642;...;?
 """
 TERMS = {
-    "diagnosis": "heart failure;Acute heart failure;HEART-FAILURE;failure to thrive;heart;flu;stent;"
-    "heart block;block heart;S\xf6r syndrome;no reflow;\u0130x pain;\u03bf\u03b4\u03bf\u03c2;--;flu flu",
+    "diagnosis": "heart failure;Acute heart failure;HEART-FAILURE;failure to thrive;heart;flu;"
+    "stent;heart block;block heart;S\xf6r syndrome;no reflow;"
+    "\u0130x pain;\u03bf\u03b4\u03bf\u03c2;--;flu flu",
     "procedure": "biopsy;stent;biopsy ",
 }
 CUES = {
@@ -117,7 +121,7 @@ DAMAGED_CELLS = r"""
 
 
 def _pool(listing):
-    return listing.replace("\nTIME", "\0TIME").strip("\n").replace("\n", ";").replace("\0", "\n").split(";")
+    return listing.strip("\n").replace("\n", ";").split(";")
 
 
 class _Site:
@@ -132,7 +136,9 @@ class _Site:
 
     def moment(self):
         """Often exactly a day apart, and at times in an hour that daylight saving skips."""
-        start = self.pick([(2023, 12, 31), (2024, 3, 9, 2, 30), (2024, 7, 1), (2024, 9, 29), (2024, 11, 2)])
+        start = self.pick(
+            [(2023, 12, 31), (2024, 3, 9, 2, 30), (2024, 7, 1), (2024, 9, 29), (2024, 11, 2)]
+        )
         step = datetime.timedelta(days=self.random.randrange(4), microseconds=self.pick([0, 0, 1]))
         return datetime.datetime(*start) + step
 
@@ -190,10 +196,14 @@ class _Site:
     def tables(self):
         documents = self.documents()
         categories = ["principal", "additional", "supplemental", "procedure"]
-        wordings = [*";".join(TERMS.values()).split(";"), "Failure, HEART", "hart failur", "b", None]
+        wordings = [
+            *";".join(TERMS.values()).split(";"), "Failure, HEART", "hart failur", "b", None
+        ]
         codes = [*(code for code, *_ in CODES), "h1", None]
         passages = {
-            (f"p{self.random.randrange(400)}", self.moment()): (self.encounter(), self.prose(), self.vector())
+            (f"p{self.random.randrange(400)}", self.moment()): (
+                self.encounter(), self.prose(), self.vector()
+            )
             for _ in range(600)
         }
         return {
@@ -201,17 +211,30 @@ class _Site:
             "exported_documents": self.repeated([self.export(row) for row in documents[:200]]),
             "discharge_summaries": self.repeated(
                 [
-                    (n - 3, self.encounter(), self.prose(), self.prose(), "note", None, 1, self.moment())
+                    (
+                        n - 3,
+                        self.encounter(),
+                        self.prose(),
+                        self.prose(),
+                        "note",
+                        None,
+                        1,
+                        self.moment(),
+                    )
                     for n in range(40)
                 ]
                 + [(99, "blank", " ", None, "note", "x", None, self.moment())]
             ),
-            "passage_vectors": self.repeated([(key, *row, at) for (key, at), row in passages.items()]),
+            "passage_vectors": self.repeated(
+                [(key, *row, at) for (key, at), row in passages.items()]
+            ),
             "question_requests": self.repeated(
                 [
                     (
                         n,
-                        self.pick([self.encounter(), self.encounter(), f"\u2003{LONG_STAY}\n", "blank"]),
+                        self.pick(
+                            [self.encounter(), self.encounter(), f"\u2003{LONG_STAY}\n", "blank"]
+                        ),
                         self.pick([self.prose(), self.text(), "Any flu?", "why " * 200]),
                         self.vector(),
                         self.moment(),
@@ -219,16 +242,29 @@ class _Site:
                     for n in range(150)
                 ]
             ),
-            "draft_statements": self.repeated([self.statement(n, self.pick(documents)) for n in range(1500)]),
+            "draft_statements": self.repeated(
+                [self.statement(n, self.pick(documents)) for n in range(1500)]
+            ),
             "draft_findings": self.repeated(
                 [
-                    (n, self.encounter(), self.pick([*categories, "Other", None]), self.pick(wordings))
+                    (
+                        n,
+                        self.encounter(),
+                        self.pick([*categories, "Other", None]),
+                        self.pick(wordings),
+                    )
                     for n in range(150)
                 ]
             ),
             "coder_assignments": self.repeated(
                 [
-                    (n, self.encounter() or "gone", self.pick(categories), self.pick(codes), self.moment())
+                    (
+                        n,
+                        self.encounter() or "gone",
+                        self.pick(categories),
+                        self.pick(codes),
+                        self.moment(),
+                    )
                     for n in range(80)
                 ]
             ),

@@ -130,7 +130,9 @@ class Cases(Documents):
                 test, value, unit, low, high = found.groups()
                 outside = low is not None and not float(low) <= float(value) <= float(high)
                 results.append(
-                    fact | {"test": test.lower(), "unit": unit, "value": float(value), "out": outside}
+                    fact | {
+                        "test": test.lower(), "unit": unit, "value": float(value), "out": outside
+                    }
                 )
         return [
             series[0]
@@ -231,12 +233,16 @@ class Cases(Documents):
                 before = self.meanings_in(words[:at]) | {"affirmed"}
                 ranked = ("negated", "uncertain", "historical", "affirmed")
                 assertion = next(meaning for meaning in ranked if meaning in before)
-                yield {"word_no": at + 1, "kind": kind, "term": " ".join(term), "assertion": assertion}
+                yield {
+                    "word_no": at + 1, "kind": kind, "term": " ".join(term), "assertion": assertion
+                }
             at += len(term) or 1
 
     @cached_property
     def term_mentions(self):
-        return [fact | found for fact in self.daily_timeline for found in self.terms_in(fact["fact"])]
+        return [
+            fact | found for fact in self.daily_timeline for found in self.terms_in(fact["fact"])
+        ]
 
     @cached_property
     def stream_new_findings(self):
@@ -293,7 +299,10 @@ class Cases(Documents):
             done = grouped(said.get(("procedure", "affirmed"), ()), "term")
             principal = max(affirmed.values(), key=len, default=None)
             listed = [
-                *(("principal" if one is principal else "additional", one) for one in affirmed.values()),
+                *(
+                    ("principal" if one is principal else "additional", one)
+                    for one in affirmed.values()
+                ),
                 *(("supplemental", recalled[term]) for term in recalled if term not in affirmed),
                 *(("procedure", one) for one in done.values()),
             ]

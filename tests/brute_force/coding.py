@@ -29,7 +29,9 @@ class Coding(Cases):
                 if (score := sum(math.log(len(rules) / holders[word]) for word in shared)) > 0:
                     scored.append({"rule_id": rule_id, "score": score, "shared_words": shared})
             scored.sort(key=lambda rule: (-round(rule["score"], 6), rule["rule_id"]))
-            chosen += [r | {"encounter_id": encounter, "rank": n} for n, r in enumerate(scored[:5], 1)]
+            chosen += [
+                r | {"encounter_id": encounter, "rank": n} for n, r in enumerate(scored[:5], 1)
+            ]
         return chosen
 
     @cached_property
@@ -44,7 +46,12 @@ class Coding(Cases):
                     seen.add(rule)
                     queue += [(cited, depth + 1, via) for cited in cites[rule]]
                     closure.append(
-                        {"encounter_id": encounter, "rule_id": rule, "depth": depth, "via_rule_id": via}
+                        {
+                            "encounter_id": encounter,
+                            "rule_id": rule,
+                            "depth": depth,
+                            "via_rule_id": via,
+                        }
                     )
         return closure
 
@@ -64,12 +71,16 @@ class Coding(Cases):
                 if entry["code_system"] == system
             ]
             best = [self.codes[code] | {"score": -s} for s, code in sorted(scored)[:3] if s <= -0.5]
-            return best or [{"code_system": system, "code": None, "description": None, "score": None}]
+            return best or [
+                {"code_system": system, "code": None, "description": None, "score": None}
+            ]
 
         return [
             finding | code | {"rank": rank}
             for finding in self.encounter_representation
-            for rank, code in enumerate(candidates(system_of(finding["category"]), finding["term"]), 1)
+            for rank, code in enumerate(
+                candidates(system_of(finding["category"]), finding["term"]), 1
+            )
         ]
 
     @cached_property
@@ -82,7 +93,9 @@ class Coding(Cases):
 
     @cached_property
     def principal_codes(self):
-        return {c["encounter_id"]: c["code"] for c in self.code_sheet if c["category"] == "principal"}
+        return {
+            c["encounter_id"]: c["code"] for c in self.code_sheet if c["category"] == "principal"
+        }
 
     @cached_property
     def section_facts(self):
@@ -100,7 +113,11 @@ class Coding(Cases):
         for header in self.case_header:
             encounter, summary = header["encounter_id"], dict(header)
             for name, places in lists.items():
-                lines = [c for c in sheets.get(encounter, ()) if CATEGORIES.index(c["category"]) in places]
+                lines = [
+                    c
+                    for c in sheets.get(encounter, ())
+                    if CATEGORIES.index(c["category"]) in places
+                ]
                 written = (c["term"] + (f" ({c['code']})" if c["code"] else "") for c in lines)
                 summary[name] = "; ".join(written) or None
             for name in SECTIONS:
@@ -126,7 +143,9 @@ class Coding(Cases):
                     (day, len(own), own[0]["fact_no"], own[-1]["fact_no"])
                     for day, own in grouped(facts.get(encounter, ()), "day").items()
                 ],
-                "findings": [(c["category"], c["term"], c["code"]) for c in sheets.get(encounter, ())],
+                "findings": [
+                    (c["category"], c["term"], c["code"]) for c in sheets.get(encounter, ())
+                ],
             }
             for encounter, records in grouped(self.build_chronology, "encounter_id").items()
             if encounter is not None
@@ -159,11 +178,15 @@ class Coding(Cases):
         batch = {row["document_id"] for row in rows if row["filed_at"] >= cutoff}
         before = Coding(self.folder)
         before.table = lambda name: early if name == "encounter_documents" else self.table(name)
-        affected = {d["encounter_id"] for d in before.current + self.current if d["document_id"] in batch}
+        affected = {
+            d["encounter_id"] for d in before.current + self.current if d["document_id"] in batch
+        }
         had, has = (set(values(point.current, "encounter_id")) for point in (before, self))
         changes = {"added": has - had, "removed": had - has}
         changes |= {"rebuilt": had & has & affected, "untouched": had & has - affected}
-        report = [{"encounter_id": e, "change": change} for change in changes for e in changes[change]]
+        report = [
+            {"encounter_id": e, "change": change} for change in changes for e in changes[change]
+        ]
         for when, point in (("before", before), ("after", self)):
             facts = Counter(values(point.daily_timeline, "encounter_id"))
             for row in report:
@@ -173,7 +196,11 @@ class Coding(Cases):
 
     @cached_property
     def code_draft_findings(self):
-        listed = [c | {"key": " ".join(sorted(c["words"]))} for c in self.codes.values() if c["words"]]
+        def signature(description):
+            return " ".join(sorted(set(text.words(description))))
+
+        worded = (code for code in self.codes.values() if code["words"])
+        listed = [code | {"key": signature(code["description"])} for code in worded]
         letters = {code["code"]: set(code["key"]) for code in listed}
 
         @cache
@@ -184,7 +211,9 @@ class Coding(Cases):
                 if key and code["code_system"] == system and abs(len(code["key"]) - len(key)) <= 2
                 if len(letters[code["code"]] ^ set(key)) <= 4
             ]
-            close = sorted((text.edit_distance(key, code["key"]), code["code"]) for code in plausible)
+            close = sorted(
+                (text.edit_distance(key, code["key"]), code["code"]) for code in plausible
+            )
             if not close or close[0][0] > 2:
                 return {"code": None, "code_description": None, "edits": None, "tied": 0}
             edits, code = close[0]
@@ -194,9 +223,7 @@ class Coding(Cases):
         return [
             draft
             | {"code_system": system_of(draft["category"])}
-            | nearest(
-                system_of(draft["category"]), " ".join(sorted(set(text.words(draft["description"]))))
-            )
+            | nearest(system_of(draft["category"]), signature(draft["description"]))
             for draft in once(self.table("draft_findings"), "finding_id")
         ]
 
@@ -212,7 +239,8 @@ class Coding(Cases):
 
     @cached_property
     def coding_agreement(self):
-        compared = {one[0] for one in self.final_codes} & set(values(self.case_header, "encounter_id"))
+        coded = {encounter for encounter, _, _ in self.final_codes}
+        compared = coded & set(values(self.case_header, "encounter_id"))
         proposed = set(grouped(self.code_sheet, "encounter_id", "category", "code"))
         tallies = defaultdict(Counter)
         for triple in proposed | self.final_codes:

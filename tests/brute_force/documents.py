@@ -101,7 +101,9 @@ class Documents:
         for row in self.table("exported_documents"):
             chunks = text.decode(row["content"] or "")
             if chunks is None:
-                decoded.append(row | {"status": "decode_error", "chunks": None, "text": row["content"]})
+                decoded.append(
+                    row | {"status": "decode_error", "chunks": None, "text": row["content"]}
+                )
             else:
                 decoded.append(row | {"status": "ok", "chunks": chunks, "text": " ".join(chunks)})
         return decoded
@@ -110,7 +112,7 @@ class Documents:
     def reconcile_exports(self):
         rows = [r for r in self.decode_content if None not in (r["encounter_id"], r["document_id"])]
         pairs = grouped(rows, "encounter_id", "document_id")
-        exported = set(values(self.decode_content, "encounter_id"))
+        exported = set(values(rows, "encounter_id"))
         now = {document["document_id"]: document for document in self.current}
         for document in self.current:
             if document["encounter_id"] in exported:
@@ -124,7 +126,9 @@ class Documents:
                 return "withdrawn"
             if document["encounter_id"] != encounter:
                 return "moved"
-            return "same" if document["text"] in readable else "changed" if readable else "unreadable"
+            if document["text"] in readable:
+                return "same"
+            return "changed" if readable else "unreadable"
 
         return [
             {
@@ -190,7 +194,9 @@ class Documents:
                     "birth_dates": verdicts.count("birth_date"),
                     "other_years": verdicts.count("other_year"),
                     "month_first": sum(one is None for one, _ in readings),
-                    "ambiguous": sum(bool(one and other and one != other) for one, other in readings),
+                    "ambiguous": sum(
+                        bool(one and other and one != other) for one, other in readings
+                    ),
                 }
             )
         return audit
@@ -218,7 +224,7 @@ class Documents:
                 {"month": month, "stage": stage, "reports": len(seconds)}
                 | {"reversed": len(seconds) - len(forward)}
                 | {
-                    f"{name}_seconds": forward[math.ceil(len(forward) * at) - 1] if forward else None
+                    f"{name}_seconds": [None, *forward][math.ceil(len(forward) * at)]
                     for name, at in places.items()
                 }
             )
@@ -234,7 +240,9 @@ class Documents:
         records = []
         for row in self.decode_content:
             whole = [{"segment_no": 1, "timestamp": None, "content": row["text"]}]
-            records += [row | p for p in (text.segments(row["text"]) if row["status"] == "ok" else whole)]
+            records += [
+                row | p for p in (text.segments(row["text"]) if row["status"] == "ok" else whole)
+            ]
         return records
 
     @cached_property
@@ -252,8 +260,10 @@ class Documents:
         records = [d | p for d in self.current if d["mrn"] for p in text.segments(d["text"], None)]
         history = numbered(records, "mrn", time_order, "position")
         for before, record in zip([None, *history], history):
-            gap = record["position"] > 1 and record["timestamp"]
-            record["gap_seconds"] = int((gap - before["timestamp"]).total_seconds()) if gap else None
+            record["gap_seconds"] = None
+            if record["position"] > 1 and record["timestamp"]:
+                gap = record["timestamp"] - before["timestamp"]
+                record["gap_seconds"] = int(gap.total_seconds())
         return history
 
     @cached_property
@@ -288,7 +298,9 @@ class Documents:
             }
 
         encounters = grouped(self.build_chronology, "encounter_id").items()
-        return [row("all", None, self.build_chronology), *(row("encounter", *e) for e in encounters)]
+        return [
+            row("all", None, self.build_chronology), *(row("encounter", *e) for e in encounters)
+        ]
 
     @cached_property
     def filing_lags(self):
@@ -327,7 +339,10 @@ class Documents:
             for document, versions in grouped(self.versions, "document_id").items()
         }
         return [
-            r | {"first_batch": min(batches[r["document_id"]]), "writes": len(batches[r["document_id"]])}
+            r | {
+                "first_batch": min(batches[r["document_id"]]),
+                "writes": len(batches[r["document_id"]]),
+            }
             for r in self.build_chronology
         ]
 

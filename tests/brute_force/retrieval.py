@@ -57,7 +57,12 @@ class Retrieval(Cases):
         ids = [row["encounter_id"] for row in self.distinct_encounters]
         shown = sorted(ids, key=lambda one: (one is None, one))[:10]
         return [
-            {"position": n, "encounter_id": one, "total": len(ids), "remaining": len(ids) - len(shown)}
+            {
+                "position": n,
+                "encounter_id": one,
+                "total": len(ids),
+                "remaining": len(ids) - len(shown),
+            }
             for n, one in enumerate(shown, 1)
         ]
 
@@ -74,6 +79,7 @@ class Retrieval(Cases):
             requests.append(
                 row
                 | {"encounter_id": encounter, "question": question, "known": encounter in known}
+                | {"has_id": row["encounter_id"] is not None}
                 | {"status": next(status for status, applies in checks.items() if applies)}
             )
         return requests
@@ -99,7 +105,9 @@ class Retrieval(Cases):
     @cached_property
     def written(self):
         return {
-            r["encounter_id"]: {"origin": "written", "text": r["text"], "context_chars": len(r["text"])}
+            r["encounter_id"]: {
+                "origin": "written", "text": r["text"], "context_chars": len(r["text"])
+            }
             for r in self.build_vector_index
         }
 
@@ -171,8 +179,11 @@ class Retrieval(Cases):
         hits = []
         for request in self.embedded_requests:
             scored = [
-                request | record | {"distance": cosine_distance(request["embedding"], record["embedding"])}
+                request | record | {
+                    "distance": cosine_distance(request["embedding"], record["embedding"])
+                }
                 for record in records.get(request["encounter_id"], ())
+                if request["has_id"]
             ]
             scored.sort(key=lambda hit: (round(hit["distance"], 6), hit["record_id"]))
             hits += [hit | {"rank": rank} for rank, hit in enumerate(scored[:3], 1)]

@@ -89,7 +89,9 @@ def calendar_date(year, month, day):
 
 
 def read_date(a, b, c):
-    return calendar_date(a, b, c) if len(a) == 4 else calendar_date(c, b, a) or calendar_date(c, a, b)
+    if len(a) == 4:
+        return calendar_date(a, b, c)
+    return calendar_date(c, b, a) or calendar_date(c, a, b)
 
 
 def read_clock(hour, minute, second, half):
@@ -153,7 +155,9 @@ def events(text, years=(2024,)):
         if source != "none":
             midnight = datetime.datetime.combine(lenders[source], datetime.time())
             stamp = midnight + datetime.timedelta(seconds=event["seconds_of_day"] or 0)
-        event.update(timestamp=stamp, date_source=source, steps_back=bool(previous and stamp < previous))
+        event.update(
+            timestamp=stamp, date_source=source, steps_back=bool(previous and stamp < previous)
+        )
         earlier, previous = event["stated_date"] or earlier, stamp
     return found
 

@@ -43,7 +43,9 @@ def test_text_columns_come_from_the_schema(spark, site):
 
 def test_stored_ids_are_neither_embedded_nor_changed_again(spark, table, output):
     embedder, seen = counting_embedder(spark)
-    rows = [summary(2, "A", None, "rest"), summary(1, "A", " cough ", "clear"), summary(3, "B", " ")]
+    rows = [
+        summary(2, "A", None, "rest"), summary(1, "A", " cough ", "clear"), summary(3, "B", " ")
+    ]
     for more in ([], [summary(4, "A", "later"), summary(5, "C", "new"), summary(6, None, "lost")]):
         summaries = table("discharge_summaries", rows + more)
         records = collections.build_index(summaries, Collection(spark, output, embedder))
@@ -125,7 +127,9 @@ def test_cells_are_ranked_by_their_embeddings(spark, site, expected):
     for request in expected.validate_requests:
         own = cells.get(request["encounter_id"], ()) if request["status"] == "valid" else ()
         asked = vectors[request["request_id"]]
-        hits = [c | {"record_id": c["id"], "distance": distance(asked, c["embedding"])} for c in own]
+        hits = [
+            c | {"record_id": c["id"], "distance": distance(asked, c["embedding"])} for c in own
+        ]
         hits.sort(key=lambda hit: (round(hit["distance"], 6), hit["id"]))
         want += [request | hit | {"rank": rank} for rank, hit in enumerate(hits[:3], 1)]
     assert_rows(questions.top_k_hits(spark, site), want)

@@ -55,7 +55,9 @@ def test_hostile_characters_survive_an_export(spark, table, output):
         (value(), value(), value(), [value(), None, ""], value(), NOON.replace(microsecond=n))
         for n in range(2000)
     ]
-    documents = table("encounter_documents", rows).withColumn("extra", F.struct(F.lit(1).alias("a")))
+    documents = table("encounter_documents", rows).withColumn(
+        "extra", F.struct(F.lit(1).alias("a"))
+    )
     csv_files.write_documents_csv(documents, output)
     assert_rows(csv_files.read_documents_csv(spark, output, documents.schema), rows_of(documents))
 
@@ -95,12 +97,16 @@ def test_one_encounter_is_fetched_without_reading_all(spark, site, expected, sma
         assert len(fetched.inputFiles()) < len(every_file)
 
 
-def test_csv_files_become_a_chronology_in_order(spark, site, expected, small_tasks, tmp_path, output):
+def test_csv_files_become_a_chronology_in_order(
+    spark, site, expected, small_tasks, tmp_path, output
+):
     csv_files.write_csv(Tables(spark, site).exports.repartition(3), str(tmp_path / "landed"))
     chronology = chronology_from_csv(spark, str(tmp_path / "landed"), output)
     assert_rows(chronology, expected.chronology_from_csv)
 
-    in_order = sorted(expected.chronology_from_csv, key=lambda r: (r["encounter_id"], r["position"]))
+    in_order = sorted(
+        expected.chronology_from_csv, key=lambda r: (r["encounter_id"], r["position"])
+    )
     columns = ("document_id", "mrn", "encounter_id", "timestamp", "content")
     assert csv_rows(Store(spark, output).folder("chronology.csv")) == [
         {column: str(record[column] or "") for column in columns} for record in in_order
@@ -125,5 +131,7 @@ def test_csv_headers_are_checked(spark, tmp_path, output):
 
 def test_a_written_chronology_reads_back(spark, site, expected):
     records = expected.build_chronology
-    blank_as_null = [r | {name: r[name] or None for name in ("mrn", "encounter_id")} for r in records]
+    blank_as_null = [
+        r | {name: r[name] or None for name in ("mrn", "encounter_id")} for r in records
+    ]
     assert_rows(write_chronology(spark, site), blank_as_null)

@@ -63,7 +63,8 @@ def test_reports_show_every_finding_code_and_rule(markdown, expected):
     for candidate in expected.candidate_codes:
         assert (candidate["code"] or "no code") in markdown[candidate["encounter_id"], "code_facts"]
     for rule in expected.relevant_rules:
-        assert f"{rule['rank']}. Rule {rule['rule_id']}\n" in markdown[rule["encounter_id"], "rules"]
+        digest = markdown[rule["encounter_id"], "rules"]
+        assert f"{rule['rank']}. Rule {rule['rule_id']}\n" in digest
 
 
 def test_a_summary_shows_its_eighteen_fields_in_order(markdown, expected):
@@ -71,7 +72,9 @@ def test_a_summary_shows_its_eighteen_fields_in_order(markdown, expected):
         sections = markdown[summary["encounter_id"], "discharge_summary"].split("\n## ")[1:]
         for (field, heading), section in zip(SUMMARY_HEADINGS.items(), sections, strict=True):
             value = "_Unclear_" if summary[field] is None else str(summary[field])
-            assert section.startswith(heading) and all(line in section for line in value.split("\n"))
+            assert section.startswith(heading) and all(
+                line in section for line in value.split("\n")
+            )
 
 
 def test_an_encounter_without_any_text_still_gets_six_reports(markdown):

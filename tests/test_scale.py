@@ -31,16 +31,22 @@ def test_a_large_group_is_numbered_exactly_by_several_tasks(spark, configure):
     )
     numbered = skew.number_within(rows, ["key"], ["value"], "n", previous="value")
     in_one_task = "(PARTITION BY key ORDER BY value)"
-    plain = rows.selectExpr("*", f"row_number() OVER {in_one_task}", f"lag(value) OVER {in_one_task}")
+    plain = rows.selectExpr(
+        "*", f"row_number() OVER {in_one_task}", f"lag(value) OVER {in_one_task}"
+    )
     assert set(numbered.collect()) == set(plain.collect())
     shares = numbered.where("key IS NULL").groupBy(F.spark_partition_id()).count()
     assert shares.agg(F.max("count")).first()[0] < 9000
 
 
 def test_a_lookup_in_an_aggregate_is_split_when_skewed(spark, configure, capsys):
-    small = {"advisoryPartitionSizeInBytes": "10k", "skewJoin.skewedPartitionThresholdInBytes": "10k"}
+    small = {
+        "advisoryPartitionSizeInBytes": "10k", "skewJoin.skewedPartitionThresholdInBytes": "10k"
+    }
     configure(NO_BROADCASTS | {f"spark.sql.adaptive.{name}": size for name, size in small.items()})
-    rows = spark.range(0, 100_000, 1, 8).withColumn("key", F.greatest(F.col("id") - 99_000, F.lit(0)))
+    rows = spark.range(0, 100_000, 1, 8).withColumn(
+        "key", F.greatest(F.col("id") - 99_000, F.lit(0))
+    )
     joined = skew.lookup(rows, rows.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 100_000
     assert "skew=true" in plan_of(joined, capsys)

@@ -61,7 +61,9 @@ CUTS = {
 
 
 def texts(spark, values):
-    return spark.createDataFrame([(text, text) for text in values], "document_id string, text string")
+    return spark.createDataFrame(
+        [(text, text) for text in values], "document_id string, text string"
+    )
 
 
 def cut(spark, values, years=(2024,)):
