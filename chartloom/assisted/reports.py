@@ -106,12 +106,13 @@ def model_findings(
         )
 
     entry = ["kind", "term", "assertion"]
+    quoted_at = F.when(F.col("quote").isNotNull(), F.col("place"))
     digests = (
         mentions.groupBy("encounter_id", *entry)
         .agg(
             F.count("*").alias("mentions"),
-            F.min_by("fact", "place").alias("first"),
-            F.max_by("fact", "place").alias("last"),
+            F.min_by("quote", quoted_at).alias("first"),
+            F.max_by("quote", quoted_at).alias("last"),
         )
         .groupBy("encounter_id")
         .agg(collect_ordered(F.struct(*entry, "mentions", "first", "last")).alias("material"))

@@ -17,7 +17,9 @@ WHITE_SPACE = "".join(
 SPACE = r"\p{IsWhite_Space}"
 
 _WORD = r"[\p{L}\p{N}]+"
-_SENTENCE = rf"(?=[^{SPACE}])(?:[^.!?\r\n]+|[.!?](?!{SPACE}))*+[.!?]?"
+# Text up to a sentence mark, or else up to the last character of the line that is no white space.
+_STRETCH = rf"[^.!?\r\n]+(?:(?=[.!?])|(?<!{SPACE}))"
+_SENTENCE = rf"(?=[^{SPACE}])(?:{_STRETCH}|[.!?](?!{SPACE}))*+[.!?]?"
 
 
 def find_all(text: Column | str, pattern: str, group: int = 0) -> Column:
@@ -51,7 +53,7 @@ def join_chunks(chunks: Column | str) -> Column:
 
 
 def sentences(text: Column | str) -> Column:
-    """The non-blank pieces between line breaks and sentence ends; they may end in white space."""
+    """The stripped, non-blank pieces between line breaks and sentence ends."""
     return find_all(text, _SENTENCE)
 
 
@@ -62,7 +64,12 @@ def phrase(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The text's lower-cased words in order; empty for null."""
-    return F.array_remove(F.split(phrase(or_empty(text)), " "), "")
+    text = or_empty(text)
+    # Beyond ASCII, lower-casing can turn a letter into marks, so the words are found first.
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, find_all(F.lower(text), _WORD)).otherwise(
+        F.array_remove(F.split(phrase(text), " "), "")
+    )
 
 
 def letter_words(text: Column | str) -> Column:

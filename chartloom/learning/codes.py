@@ -19,8 +19,9 @@ from chartloom.operators.documents import (
     filter_encounters,
     with_encounter,
     with_text,
+    without_encounters,
 )
-from chartloom.operators.skew import top_per_group
+from chartloom.operators.skew import lookup, top_per_group
 from chartloom.sources.scratch import materialize_all
 from chartloom.sources.store import Store
 
@@ -62,11 +63,11 @@ def fit(phrases: DataFrame, labels: DataFrame, choices: DataFrame, count: int) -
     share = F.col("count") / cases.agg(F.count("*")).scalar()
     shares = labels.groupBy("code").count().select("code", share.alias("share"))
     seen = filter_encounters(phrases, cases).groupBy("phrase").agg(F.count("*").alias("seen"))
-    together = phrases.join(labels, "encounter_id").groupBy("phrase", "code").count()
+    together = lookup(phrases, labels, ["encounter_id"], "inner").groupBy("phrase", "code").count()
     lift = (F.col("count") - F.col("share") * F.col("seen")) / (F.col("seen") + _SHRINKAGE)
     telling = (
         together.join(seen, "phrase")
-        .join(shares, "code")
+        .transform(lookup, shares, ["code"], "inner")
         .where(lift > _MIN_LIFT)
         .withColumn("weight", (lift * lift).cast(_WEIGHT))
         .transform(top_per_group, ["phrase"], [F.desc("weight"), "code"], _CODES_PER_PHRASE)
@@ -133,10 +134,10 @@ def _train_and_score(
     choices = (known if choices is None else choices).select("code").distinct()
     model = store.save("model", fit(phrases, known, choices, count))
 
-    unseen = phrases.join(training, "encounter_id", "left_anti")
+    unseen = without_encounters(phrases, training)
     with store.transaction() as change:
         suggested = change.replace("suggestions", suggest(unseen, model, count))
-        held_out = labels.join(training, "encounter_id", "left_anti")
+        held_out = without_encounters(labels, training)
         change.properties["held_out"] = _held_out_figures(suggested, held_out, model)
     log.info("Held-out labels among the best %d codes: %s", count, store.properties["held_out"])
     scored = unseen.where(F.col("phrase") == _ALWAYS).select("encounter_id")

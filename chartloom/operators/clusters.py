@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import collect_ordered
 from chartloom.functions.vectors import PASSAGE_DIMENSION, dot, unit, vector_sum
-from chartloom.operators.skew import lookup
 from chartloom.sources.scratch import materialize
 
 CLUSTERS = 16
@@ -94,7 +93,8 @@ def cluster_records(
     )
     distance = 1 - dot(unit(F.col("embedding")), F.col("axis"))
     axes = centres.withColumn("axis", unit(F.col("centre")))
-    members = lookup(labelled, axes, ["label"], "inner").select(
+    # There are ``count`` centres at most.
+    members = labelled.join(F.broadcast(axes), "label").select(
         *records.columns, "cluster_no", distance.alias("distance")
     )
     return members, centres.drop("label")

@@ -55,11 +55,16 @@ def encounter_ids(rows: DataFrame) -> DataFrame:
 def filter_encounters(rows: DataFrame, wanted: Iterable[str] | DataFrame) -> DataFrame:
     """The rows of some encounters. A list of ids is pushed into the scan; a table is joined."""
     if isinstance(wanted, DataFrame):
-        return rows.join(wanted, "encounter_id", "left_semi").select(*rows.columns)
+        return lookup(rows, with_encounter(wanted), ["encounter_id"], "left_semi")
     id_type = rows.schema["encounter_id"].dataType
     return rows.where(F.col("encounter_id").isin([F.lit(one).try_cast(id_type) for one in wanted]))
 
 
+def without_encounters(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that ``filter_encounters`` leaves out."""
+    return lookup(rows, with_encounter(unwanted), ["encounter_id"], "left_anti")
+
+
 @cache
 def _decoded_chunks() -> Column:
     cell = or_empty("content")

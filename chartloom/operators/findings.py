@@ -39,7 +39,7 @@ def encounter_findings(mentions: DataFrame) -> DataFrame:
             is_affirmed & (F.col("kind") == "procedure")
         )
     )
-    first = F.struct((~is_affirmed).alias("recalled"), "place", "word_no", "timestamp", "fact")
+    first = F.struct((~is_affirmed).alias("recalled"), "place", "word_no", "timestamp", "quote")
     terms = supporting.groupBy("encounter_id", "kind", "term").agg(
         F.count_if(is_affirmed).alias("affirmed"),
         F.count("*").alias("supporting"),
@@ -61,7 +61,7 @@ def encounter_findings(mentions: DataFrame) -> DataFrame:
         "term",
         F.when(only_recalled, F.col("supporting")).otherwise(F.col("affirmed")).alias("mentions"),
         F.col("first.timestamp").alias("first_seen"),
-        F.col("first.fact").alias("evidence"),
+        F.col("first.quote").alias("evidence"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.numbers import in_steps
 from chartloom.functions.text import word_set
 from chartloom.operators.graphs import reachable
-from chartloom.operators.skew import top_per_group
+from chartloom.operators.skew import lookup, top_per_group
 
 RULES_PER_CASE = 5
 
@@ -31,7 +31,7 @@ def relevant_rules(findings: DataFrame, rules: DataFrame, count: int = RULES_PER
     cases = findings.groupBy("encounter_id").agg(case_words.alias("case_words"))
     scores = (
         cases.select("encounter_id", F.explode_outer("case_words").alias("word"))
-        .join(index, "word")
+        .transform(lookup, index, ["word"], "inner")
         .select("encounter_id", "weight", F.explode("rule_ids").alias("rule_id"))
         .groupBy("encounter_id", "rule_id")
         .agg(F.sum("weight").alias("score"))

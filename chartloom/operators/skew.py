@@ -9,7 +9,7 @@ from chartloom.sources.scratch import materialize
 
 # A group with more rows than this setting is spread over several tasks.
 LARGE_GROUP_SETTING = "spark.chartloom.largeGroupRows"
-LARGE_GROUP_ROWS = 100_000
+LARGE_GROUP_ROWS = 50_000
 
 Order = Sequence[Column | str]
 

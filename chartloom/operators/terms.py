@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.text import phrase
+from chartloom.functions.text import phrase, words
 from chartloom.operators.timeline import FACT_KEY
 
 # What a cue can make of a term that follows it, the strongest first.
 QUALIFIERS = ("negated", "uncertain", "historical")
 
+_LONG_FACT_BYTES = 500
+_CARRIER = "#"
 _OPENING_SLOTS = 1 << 18
 _SKETCH_PRECISION = 14
 
@@ -29,6 +31,28 @@ def lexicon(terms: DataFrame, cues: DataFrame) -> DataFrame:
     return entries.where(F.col("phrase") != "")
 
 
+def _fact_words(facts: DataFrame) -> DataFrame:
+    """One row per word of each fact, with its ``index`` among the fact's ``words``.
+
+    Text without punctuation can make one huge fact with thousands of hits, and must not be copied
+    to each. Such a fact goes by its digest, and only an added last word carries its ``long_text``.
+    """
+    is_long = F.octet_length("fact") > _LONG_FACT_BYTES
+    spelled = F.when(is_long, F.concat(words("fact"), F.lit([_CARRIER]))).otherwise(words("fact"))
+    digest = F.concat(F.lit("\n"), F.sha2("fact", 256))
+    return (
+        facts.withColumns(
+            {
+                "words": spelled,
+                "long_text": F.when(is_long, F.col("fact")),
+                "fact": F.when(is_long, digest).otherwise(F.col("fact")),
+            }
+        )
+        .select("*", F.posexplode_outer("words").alias("index", "word"))
+        .withColumn("long_text", F.when(F.col("word") == _CARRIER, F.col("long_text")))
+    )
+
+
 def _phrase_hits(facts: DataFrame, phrases: DataFrame) -> DataFrame:
     """One row for every place in a fact where the words of a phrase stand in a row.
 
@@ -40,16 +64,16 @@ def _phrase_hits(facts: DataFrame, phrases: DataFrame) -> DataFrame:
     def slot(word: Column | str) -> Column:
         return F.pmod(F.hash(word), F.lit(_OPENING_SLOTS))
 
+    carrier = phrases.sparkSession.range(0, 1, 1, 1).select(F.lit(_CARRIER).alias("phrase"))
+    phrases = phrases.unionByName(carrier, allowMissingColumns=True)
     parts = F.split("phrase", " ")
     openings = phrases.select(slot(parts[0]).alias("slot"), F.size(parts).alias("length"))
-    gram = F.array_join(F.slice("words", F.col("index") + 1, F.col("length")), " ")
+    word_no = (F.col("index") + 1).alias("word_no")
+    gram = F.array_join(F.slice("words", word_no, F.col("length")), " ")
     return (
-        facts.withColumn("words", F.split(phrase("fact"), " "))
-        .select("*", F.posexplode_outer("words").alias("index", "word"))
+        _fact_words(facts)
         .join(F.broadcast(openings.distinct()), slot("word") == F.col("slot"))
-        .select(
-            *facts.columns, (F.col("index") + 1).alias("word_no"), "length", gram.alias("phrase")
-        )
+        .select(*facts.columns, "long_text", word_no, "length", gram.alias("phrase"))
         .join(phrases, "phrase")
     )
 
@@ -90,20 +114,39 @@ def annotate_facts(facts: DataFrame, phrases: DataFrame, by: Sequence[str] = FAC
             F.sort_array(F.collect_set(F.when(F.col("kind").isNotNull(), hit))).alias("hits"),
             F.collect_set("meaning").alias("meanings"),
             F.struct(*starts).alias("applies"),
+            F.max("long_text").alias("long_text"),
         )
+        .withColumn("fact", F.coalesce("long_text", "fact"))
+        .drop("long_text")
     )
 
 
 def term_mentions(annotated: DataFrame) -> DataFrame:
-    """One row per term match and kind, with the ``assertion`` that the cues before it make."""
-    word_no = F.col("match.word_no")
-    qualified = (F.when(word_no >= F.col("applies")[name], name) for name in QUALIFIERS)
-    return annotated.withColumn("match", F.explode(_longest_matches(F.col("hits")))).select(
-        *annotated.drop("hits", "meanings", "applies").columns,
-        word_no,
-        "match.kind",
-        F.col("match.phrase").alias("term"),
-        F.coalesce(*qualified, F.lit("affirmed")).alias("assertion"),
+    """One row per term match and kind, with the ``assertion`` that the cues before it make.
+
+    ``quote`` is the fact's text, or null where the same fact has said the same thing before.
+    """
+
+    def saying(match: Column) -> Column:
+        cued = (F.when(match["word_no"] >= F.col("applies")[name], name) for name in QUALIFIERS)
+        return F.struct(
+            match["kind"].alias("kind"),
+            match["phrase"].alias("term"),
+            F.coalesce(*cued, F.lit("affirmed")).alias("assertion"),
+        )
+
+    is_news = F.array_position("sayings", F.col("saying")) == F.col("index") + 1
+    return (
+        annotated.where(F.size("hits") > 0)
+        .withColumn("matches", _longest_matches(F.col("hits")))
+        .withColumn("sayings", F.transform("matches", saying))
+        .select("*", F.posexplode_outer("sayings").alias("index", "saying"))
+        .select(
+            *annotated.drop("fact", "hits", "meanings", "applies").columns,
+            F.col("matches")[F.col("index")]["word_no"].alias("word_no"),
+            "saying.*",
+            F.when(is_news, F.col("fact")).alias("quote"),
+        )
     )
 
 

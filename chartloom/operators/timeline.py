@@ -7,7 +7,7 @@ order, so they skip the sort and shuffle that it takes to turn it into ``fact_no
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.text import SPACE, sentences, strip
+from chartloom.functions.text import SPACE, sentences
 from chartloom.operators.documents import with_encounter
 from chartloom.operators.skew import number_within
 
@@ -37,11 +37,9 @@ def fact_copies(records: DataFrame) -> DataFrame:
     )
     return (
         with_encounter(records)
-        .select("*", F.posexplode(sentences("content")).alias("sentence_no", "sentence"))
-        .withColumns(
-            {"day": F.col("timestamp").cast("date"), "fact": strip("sentence"), "place": place}
-        )
-        .drop("content", "sentence", "sentence_no")
+        .select("*", F.posexplode(sentences("content")).alias("sentence_no", "fact"))
+        .withColumns({"day": F.col("timestamp").cast("date"), "place": place})
+        .drop("content", "sentence_no")
     )
 
 
@@ -71,15 +69,9 @@ def facts_per_day(copies: DataFrame) -> DataFrame:
 
 def unsupported_facts(timeline: DataFrame, records: DataFrame) -> DataFrame:
     """The facts that the record they cite does not state for their encounter and day."""
-    cited = [
-        F.col(f"bullet.{key}") == F.col(f"record.{key}")
-        for key in ("document_id", "segment_no", "encounter_id")
-    ]
-    same_day = F.col("bullet.day").eqNullSafe(F.col("record.timestamp").cast("date"))
-    stated = F.col("record.content").contains(F.col("bullet.fact"))
-    return timeline.alias("bullet").join(
-        records.alias("record"), [*cited, same_day, stated], "left_anti"
-    )
+    citation = F.xxhash64(*FACT_KEY, "document_id", "segment_no")
+    stated = fact_copies(records).select(citation.alias("stated"))
+    return timeline.join(stated, citation == F.col("stated"), "left_anti")
 
 
 def lab_results(copies: DataFrame) -> DataFrame:

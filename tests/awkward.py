@@ -174,6 +174,8 @@ class _Site:
         early, late = datetime.datetime(2024, 3, 5), datetime.datetime(2024, 10, 1)
         rows.append(("moved", "P9", "emptied", ["5/3/2024 Flu."], "note", early))
         rows.append(("moved", "P9", "filled", ["5/3/2024 Flu."], "note", late))
+        endless = "brought in with flu and heart block then " * 20 + "no stent"
+        rows += [(name, None, "E1", [endless], None, early) for name in ("endless", "again")]
         rows.append(("quiet", None, "silent", None, None, early))
         return self.repeated(rows)
 

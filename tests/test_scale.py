@@ -79,6 +79,15 @@ def test_coding_needs_no_broadcast_of_the_vocabulary(spark, site, expected, conf
     assert_rows(Stages(spark, site).coded, expected.code_sheet)
 
 
+def test_one_huge_sentence_is_not_copied_for_each_of_its_terms(spark, site, table):
+    # Made up for the test: a scan without any punctuation.
+    text = "acute heart failure and flu " * 3000 + "so no biopsy"
+    stages = Stages(spark, site)
+    stages.documents = table("encounter_documents", [("1", "P", "E", [text], None, 0)])
+    found = stages.findings.select("term", "mentions", F.col("evidence") == text).collect()
+    assert sorted(found) == [("acute heart failure", 3000, True), ("flu", 3000, True)]
+
+
 def test_a_long_chain_and_a_hub_are_connected_in_few_passes(spark, monkeypatch):
     passes, materialize = [], graphs.materialize
     monkeypatch.setattr(graphs, "materialize", lambda rows: passes.append(1) or materialize(rows))

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chartloom.functions import stamps
+from chartloom.functions.text import fold, sentences, words
 from chartloom.operators.chronology import with_segments
 from chartloom.operators.mentions import find_mentions, normalize_timestamps
 from chartloom.queries import timestamps
@@ -107,6 +108,16 @@ def test_any_text_is_cut_as_by_hand_and_loses_nothing(spark, random):
         assert [s | {"segment_no": n} for n, s in enumerate(segments, 1)] == by_hand.segments(text)
 
 
+@settings(max_examples=3, deadline=None)
+@given(st.randoms(use_true_random=True))
+def test_sentences_and_words_are_found_as_by_hand(spark, random):
+    characters = "aB1 .!?_\r\n\t\xa0\x85\x1f\xc9\u0130\u03a3\u200b\U0001f642"
+    values = {"".join(random.choices(characters, k=random.randrange(12))) for _ in range(3000)}
+    split = texts(spark, values).select("text", sentences("text"), words("text"), fold("text"))
+    for text, *found in split.collect():
+        assert found == [by_hand.sentences(text), by_hand.words(text), by_hand.fold(text)]
+
+
 def test_a_document_with_very_many_stamps_takes_linear_time(spark):
     text = F.concat(F.lit("5/3/2024 a "), F.repeat(F.lit("9:15 PM pulse taken. "), F.col("n")))
     huge = spark.createDataFrame([(200_000,)], "n int").select(text.alias("text"))
