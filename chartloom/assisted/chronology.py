@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartloom.assisted.consult import consult, keep_draft
 from chartloom.functions.arrays import collect_ordered, join_ordered
-from chartloom.functions.stamps import DEFAULT_YEARS, Years
+from chartloom.functions.segments import DEFAULT_YEARS, Years
 from chartloom.functions.text import find_all, or_empty
 from chartloom.models.generators import Generator
 from chartloom.operators.chronology import cut_texts

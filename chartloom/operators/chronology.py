@@ -1,19 +1,23 @@
 """The chronology: documents cut at the timestamps in their text, in time order."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions import stamps
 from chartloom.functions.arrays import bind
 from chartloom.functions.dates import seconds_between
 from chartloom.functions.numbers import percentage
-from chartloom.functions.stamps import DEFAULT_YEARS, Years
+from chartloom.functions.segments import (
+    DEFAULT_YEARS,
+    Years,
+    mentions,
+    of_text,
+    segments,
+    undated_segment,
+)
 from chartloom.functions.text import is_blank
 from chartloom.operators.documents import decode_content, with_text
-from chartloom.operators.mentions import text_mentions
 from chartloom.operators.skew import number_within
 
 RECORD_COLUMNS = ("document_id", "segment_no", "mrn", "encounter_id", "timestamp", "content")
@@ -25,14 +29,9 @@ def time_order() -> list[Column]:
     return [F.asc_nulls_last("timestamp"), F.asc("document_id"), F.asc("segment_no")]
 
 
-@cache
-def _text_segments(years: Years) -> Column:
-    return stamps.segments(F.col("text"), years)
-
-
 def with_segments(texts: DataFrame, years: Years = DEFAULT_YEARS) -> DataFrame:
     """Replace ``text`` by ``segments``, its pieces as an array of timestamp and content."""
-    return texts.withColumn("segments", _text_segments(years)).drop("text")
+    return texts.withColumn("segments", of_text(segments, years)).drop("text")
 
 
 def _one_row_per_segment(segmented: DataFrame) -> DataFrame:
@@ -55,11 +54,11 @@ def cut_records(documents: DataFrame, years: Years = DEFAULT_YEARS) -> DataFrame
 
 def cut_exported_records(exports: DataFrame, years: Years = DEFAULT_YEARS) -> DataFrame:
     """``cut_records`` for CSV rows. An undecodable cell stays whole and undated; see ``status``."""
-    segments = F.when(F.col("status") == "ok", _text_segments(years)).otherwise(
-        stamps.undated_segment(F.col("text"))
+    pieces = F.when(F.col("status") == "ok", of_text(segments, years)).otherwise(
+        undated_segment(F.col("text"))
     )
     decoded = decode_content(exports)
-    return _one_row_per_segment(decoded.withColumn("segments", segments).drop("text", "chunks"))
+    return _one_row_per_segment(decoded.withColumn("segments", pieces).drop("text", "chunks"))
 
 
 def with_positions(records: DataFrame, *tie_breaks: str) -> DataFrame:
@@ -113,7 +112,7 @@ def undated_documents(current: DataFrame, years: Years = DEFAULT_YEARS) -> DataF
 
     return (
         with_text(current)
-        .withColumn("reason", F.explode(bind(text_mentions(years), reasons)))
+        .withColumn("reason", F.explode(bind(of_text(mentions, years), reasons)))
         .withColumn("preview", F.substring("text", 1, PREVIEW_LENGTH))
         .drop("text")
     )

@@ -11,6 +11,8 @@ from chartloom.sources.scratch import materialize
 
 CLUSTERS = 16
 
+# The search ends once no centre moves by more than this cosine distance.
+_SETTLED = 2e-6
 _FIXED_POINT = 2**26
 _SEEDINGS = ("k-means||", "k-means||", "random", "random", "random")
 
@@ -54,7 +56,7 @@ def _with_labels(pointed: DataFrame, count: int) -> DataFrame:
             initMode=seeding,
             seed=seed,
             solver="row",
-            tol=1e-7,
+            tol=_SETTLED,
             maxIter=200,
             weightCol="copies",
             predictionCol="label",

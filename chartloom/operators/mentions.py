@@ -4,14 +4,12 @@ The input is one row per ``document_id`` with its ``text``; other columns are ca
 Windows run within a document, so they reuse the shuffle that picked its current version.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chartloom.functions import stamps
+from chartloom.functions import segments, stamps
 from chartloom.functions.dates import seconds_between
-from chartloom.functions.stamps import DEFAULT_YEARS, Years
+from chartloom.functions.segments import DEFAULT_YEARS, Years
 
 # Stage of a laboratory report -> the forms of the stamps that start and end it.
 LAB_STAGES = {
@@ -22,12 +20,6 @@ LAB_STAGES = {
 }
 
 
-@cache
-def text_mentions(years: Years) -> Column:
-    """The stamps of the column ``text``. The expression is large, so it is built only once."""
-    return stamps.mentions(F.col("text"), years)
-
-
 def _in_text_order() -> WindowSpec:
     return Window.partitionBy("document_id").orderBy("mention_no")
 
@@ -37,7 +29,7 @@ def find_mentions(texts: DataFrame, years: Years = DEFAULT_YEARS) -> DataFrame:
     up_to_here = _in_text_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.sum(F.length("text_before") + F.length("raw")).over(up_to_here).cast("int")
     return (
-        texts.select("*", F.inline(text_mentions(years)))
+        texts.select("*", F.inline(segments.of_text(segments.mentions, years)))
         .withColumns({"form": stamps.stamp_form(F.col("raw")), "end_offset": end})
         .withColumn("start_offset", F.col("end_offset") - F.length("raw"))
         .drop("text", "text_before")
@@ -51,9 +43,10 @@ def with_next_offset(mentions: DataFrame) -> DataFrame:
 
 def event_times(texts: DataFrame, years: Years = DEFAULT_YEARS) -> DataFrame:
     """Every event with its full ``timestamp``, and whether that ``steps_back`` in time."""
+    found = segments.of_text(segments.mentions, years)
     earlier_than_last = F.col("timestamp") < F.lag("timestamp").over(_in_text_order())
     return (
-        texts.select("*", F.inline(stamps.timed_events(text_mentions(years))))
+        texts.select("*", F.inline(segments.timed_events(found)))
         .drop("text")
         .withColumn("form", stamps.stamp_form(F.col("raw")))
         .withColumn("steps_back", F.coalesce(earlier_than_last, F.lit(False)))

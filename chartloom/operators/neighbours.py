@@ -19,7 +19,7 @@ from chartloom.functions.vectors import PASSAGE_DIMENSION, unit, vector_fault
 from chartloom.operators.clusters import mean_directions
 from chartloom.operators.skew import top_per_group
 from chartloom.operators.vector_search import nearest_rows, shortlists, unit_rows
-from chartloom.sources.scratch import materialize
+from chartloom.sources.scratch import materialize, materialize_all
 
 TARGET_RECALL = 0.97
 # These two bound what is sent to every task: 16 MB of centroids at 64 dimensions, and the sample.
@@ -77,10 +77,11 @@ def _cells_to_probe(
 
 
 def _candidates(queries: DataFrame, records: DataFrame, count: int, recall: float) -> DataFrame:
-    queries = materialize(queries.select("query_id", "embedding"))
     # No centroid can split copies of one vector, and only their least ids can ever be returned.
     contenders = top_per_group(records, ["embedding"], ["record_id"], count)
-    records = materialize(contenders.select("record_id", "embedding"))
+    queries, records = materialize_all(
+        queries.select("query_id", "embedding"), contenders.select("record_id", "embedding")
+    )
     total = records.count()
     if total == 0:
         probes, filed = (rows.select(F.lit(0), "*") for rows in (queries, records))

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.functions.stamps import DEFAULT_YEARS, Years
+from chartloom.functions.segments import DEFAULT_YEARS, Years
 from chartloom.operators import chronology, coding, documents, findings, header, terms, timeline
 from chartloom.operators.summary import FACTS_PER_SECTION, discharge_summary, summary_sections
 from chartloom.sources.schemas import DOCUMENT_COLUMNS, require_columns

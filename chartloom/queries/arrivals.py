@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from chartloom.functions.stamps import DEFAULT_YEARS, Years
+from chartloom.functions.segments import DEFAULT_YEARS, Years
 from chartloom.models.embedders import DEFAULT_EMBEDDER, Embedder
 from chartloom.models.generators import DEFAULT_GENERATOR, Generator
 from chartloom.operators.bursts import BURST_GAP_HOURS

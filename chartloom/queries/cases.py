@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.functions.stamps import DEFAULT_YEARS, Years
+from chartloom.functions.segments import DEFAULT_YEARS, Years
 from chartloom.operators import findings, header, reports, stays, summary, terms, timeline
 from chartloom.plans import case_reports
 from chartloom.plans.stages import Stages

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.functions.stamps import DEFAULT_YEARS, Years
+from chartloom.functions.segments import DEFAULT_YEARS, Years
 from chartloom.operators import chronology, patients
 from chartloom.operators.chronology import RECORD_COLUMNS
 from chartloom.plans import chronology as plans

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.functions.stamps import DEFAULT_YEARS, Years
+from chartloom.functions.segments import DEFAULT_YEARS, Years
 from chartloom.operators import coding, reports, rules, stays
 from chartloom.plans.stages import Stages
 from chartloom.queries import open_store

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartloom.functions.numbers import percentage
-from chartloom.functions.stamps import DEFAULT_YEARS, Years
+from chartloom.functions.segments import DEFAULT_YEARS, Years
 from chartloom.operators import chronology, terms
 from chartloom.operators.bursts import BURST_GAP_HOURS, filing_bursts
 from chartloom.operators.documents import (

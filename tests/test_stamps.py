@@ -7,7 +7,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from chartloom.functions import stamps
 from chartloom.functions.text import fold, sentences, words
 from chartloom.operators.chronology import with_segments
 from chartloom.operators.mentions import find_mentions, normalize_timestamps
@@ -89,7 +88,7 @@ def test_text_is_cut_at_events_only(spark):
     } == CUTS
 
 
-@pytest.mark.parametrize("years, pieces", [((2024,), 1), ((2023, 2024), 2), (None, 3)])
+@pytest.mark.parametrize("years, pieces", [((2024,), 1), ([2023, 2024], 2), (None, 3)])
 def test_accepted_years_are_a_parameter(spark, years, pieces):
     text = "5/3/2024 a 5/3/2023 b 5/3/1999 c"
     assert len(cut(spark, [text], years)[text]) == pieces
@@ -121,7 +120,7 @@ def test_sentences_and_words_are_found_as_by_hand(spark, random):
 def test_a_document_with_very_many_stamps_takes_linear_time(spark):
     text = F.concat(F.lit("5/3/2024 a "), F.repeat(F.lit("9:15 PM pulse taken. "), F.col("n")))
     huge = spark.createDataFrame([(200_000,)], "n int").select(text.alias("text"))
-    assert huge.select(F.size(stamps.segments(F.col("text")))).first()[0] == 200_001
+    assert with_segments(huge).select(F.size("segments")).first()[0] == 200_001
 
 
 def test_single_stamps_are_read_leniently(spark):
