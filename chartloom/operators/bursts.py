@@ -7,6 +7,10 @@ from chartloom.functions.dates import moment, seconds_between
 from chartloom.operators.skew import lookup
 
 BURST_GAP_HOURS = 24
+BURSTS = (
+    "encounter_id string, first_filed_at timestamp_ntz, last_filed_at timestamp_ntz, "
+    "versions bigint, documents bigint"
+)
 
 
 def filing_bursts(versions: DataFrame, gap_hours: int = BURST_GAP_HOURS) -> DataFrame:

@@ -13,7 +13,7 @@ CLUSTERS = 16
 
 # The search ends once no centre moves by more than this cosine distance.
 _SETTLED = 2e-6
-_FIXED_POINT = 2**26
+_FIXED_POINT = 2**24
 _SEEDINGS = ("k-means||", "k-means||", "random", "random", "random")
 
 

@@ -49,9 +49,12 @@ def term_codes(
     must_share = F.ceil(F.round(size * min_score, 9)).cast("int")
     telling = F.slice("term_words", 1, size - must_share + 1)
     shared = F.array_intersect("term_words", "code_words")
+    # A pair is scored under the rarest word that it shares, so the rarer ones cannot count.
+    most_shared = F.least(size - F.col("rarer"), F.size("code_words"))
     scored = (
-        rarest_first.withColumn("word", F.explode(telling))
+        rarest_first.select("*", F.posexplode(telling).alias("rarer", "word"))
         .join(postings, word)
+        .where(jaccard(most_shared, size, F.size("code_words")) >= min_score)
         .where(F.col("word") == shared[0])
         .withColumn("score", jaccard(F.size(shared), size, F.size("code_words")))
         .where(F.col("score") >= min_score)

@@ -17,6 +17,9 @@ BOOKKEEPING_NAMES = ("id", "encounter", "filename", "date", "time", "created", "
 # Passage rows that agree in these columns are copies.
 PASSAGE_VERSION = ["record_id", "added_at"]
 
+# A run holds up to 2**14 consecutive row ids.
+_RUN_BITS = 14
+
 
 def text_columns(summaries: DataFrame, key: str = SUMMARY_KEY) -> list[str]:
     """The string columns whose names do not suggest bookkeeping.
@@ -36,13 +39,10 @@ def _encounter_id(key: str) -> Column:
     return F.col(key).cast("string").alias("encounter_id")
 
 
-def text_cells(
-    summaries: DataFrame,
-    columns: Sequence[str] | None = None,
-    key: str = SUMMARY_KEY,
-    carry: Sequence[str] = (),
+def _text_rows(
+    summaries: DataFrame, columns: Sequence[str] | None, key: str, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """The stripped, non-blank text cells of the rows with a key; a repeated row counts once."""
+    """The rows that have a key, each with its text columns as the array ``cells``."""
     columns = text_columns(summaries, key) if columns is None else columns
     require_columns(summaries, [key, "row_id", *columns], "summaries")
     if not columns:
@@ -55,23 +55,45 @@ def text_cells(
         )
         for number, name in enumerate(columns, start=1)
     ]
-    return (
-        summaries.select(_encounter_id(key), "row_id", *carry, *columns)
-        .dropna(subset="encounter_id")
-        .distinct()
-        .select("encounter_id", "row_id", *carry, F.inline(F.array(*cells)))
-        .where(F.col("text") != "")
-    )
+    rows = summaries.select(_encounter_id(key), "row_id", *carry, F.array(*cells).alias("cells"))
+    return rows.dropna(subset="encounter_id")
+
+
+def _nonblank_cells(rows: DataFrame) -> DataFrame:
+    return rows.select("*", F.inline_outer("cells")).drop("cells").where(F.col("text") != "")
+
+
+def text_cells(
+    summaries: DataFrame,
+    columns: Sequence[str] | None = None,
+    key: str = SUMMARY_KEY,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """The stripped, non-blank text cells of the rows with a key; a repeated row counts once."""
+    return _nonblank_cells(_text_rows(summaries, columns, key, carry).distinct())
 
 
 def combine_cells(cells: DataFrame) -> DataFrame:
-    """One ``text`` per encounter: its cells by row and column, joined by spaces.
+    """One ``text`` per encounter: its distinct cells by row and column, joined by spaces.
 
-    The result holds an encounter's text in a single value by definition. Where that can outgrow
+    Runs of neighbouring row ids are sorted and joined first, by many tasks, so that only finished
+    strings meet. The result is still one value per encounter by definition. Where that can outgrow
     a row, index ``cell_records`` instead, which never gathers an encounter.
     """
-    text = join_ordered("text", " ", "row_id", "column_no")
-    return cells.groupBy("encounter_id").agg(text.alias("text"))
+    in_order = F.sort_array(F.collect_set(F.struct("row_id", "column_no", "text")))
+    return (
+        cells.groupBy("encounter_id", F.shiftright("row_id", _RUN_BITS).alias("run"))
+        .agg(F.array_join(in_order["text"], " ").alias("text"))
+        .groupBy("encounter_id")
+        .agg(join_ordered("text", " ", "run").alias("text"))
+    )
+
+
+def encounter_texts(
+    summaries: DataFrame, columns: Sequence[str] | None = None, key: str = SUMMARY_KEY
+) -> DataFrame:
+    """``combine_cells`` of the summaries' text cells, without a separate shuffle for repeats."""
+    return combine_cells(_nonblank_cells(_text_rows(summaries, columns, key)))
 
 
 def _record_id(*parts: str) -> Column:

@@ -8,17 +8,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartloom.functions import segments, stamps
-from chartloom.functions.dates import seconds_between
 from chartloom.functions.segments import DEFAULT_YEARS, Years
 
-# Stage of a laboratory report -> the forms of the stamps that start and end it.
-LAB_STAGES = {
-    "to_collection": ("order", "collection"),
-    "transport": ("collection", "receiving"),
-    "analysis": ("receiving", "validation"),
-    "overall": ("order", "validation"),
-}
-
 
 def _in_text_order() -> WindowSpec:
     return Window.partitionBy("document_id").orderBy("mention_no")
@@ -100,46 +91,3 @@ def audit_forms(mentions: DataFrame) -> DataFrame:
         F.count("*").alias("documents"),
         *(F.sum(name).alias(name) for name in counts),
     )
-
-
-def _first_stamp(form: str) -> Column:
-    return F.min_by("timestamp", F.when(F.col("form") == form, F.col("mention_no"))).alias(form)
-
-
-def lab_turnaround(events: DataFrame) -> DataFrame:
-    """Exact median, 90th percentile and maximum duration of each laboratory stage by month.
-
-    The percentiles are read from a histogram of whole seconds, whose size depends on the range
-    of the durations and not on the number of reports.
-    """
-    forms = sorted({form for ends in LAB_STAGES.values() for form in ends})
-    reports = events.where(F.col("form").isin(forms)).groupBy("document_id")
-    first_stamps = reports.agg(*map(_first_stamp, forms))
-    stages = [
-        F.struct(
-            F.trunc(F.col(start).cast("date"), "month").alias("month"),
-            F.lit(stage).alias("stage"),
-            seconds_between(F.col(start), F.col(end)).alias("seconds"),
-        )
-        for stage, (start, end) in LAB_STAGES.items()
-    ]
-    durations = first_stamps.select(F.inline(F.array(*stages))).dropna(subset="seconds")
-    histogram = durations.groupBy("month", "stage", "seconds").count()
-
-    seconds = F.when(F.col("seconds") >= 0, F.col("seconds"))
-    forward = F.sum(F.when(seconds.isNotNull(), F.col("count")).otherwise(0))
-    group = Window.partitionBy("month", "stage")
-    placed = histogram.withColumns(
-        {"place": forward.over(group.orderBy("seconds")), "places": forward.over(group)}
-    )
-
-    def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("place") * 100 >= F.col("places") * percent, seconds))
-
-    return placed.groupBy("month", "stage").agg(
-        F.sum("count").alias("reports"),
-        (F.sum("count") - forward).alias("reversed"),
-        percentile(50).alias("median_seconds"),
-        percentile(90).alias("p90_seconds"),
-        F.max(seconds).alias("max_seconds"),
-    )

@@ -7,7 +7,7 @@ order, so they skip the sort and shuffle that it takes to turn it into ``fact_no
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.text import SPACE, sentences
+from chartloom.functions.text import sentences
 from chartloom.operators.documents import with_encounter
 from chartloom.operators.skew import number_within
 
@@ -22,9 +22,6 @@ TIMELINE_COLUMNS = (
     "segment_no",
 )
 
-_NUMBER = r"[0-9]++(?:\.[0-9]++)?"
-_RESULT = rf"^([^=]+) = ({_NUMBER}) ([^{SPACE}]++)(?: \(({_NUMBER})-({_NUMBER})\))?\z"
-
 
 def fact_copies(records: DataFrame) -> DataFrame:
     """Every sentence of the records that have an encounter, repeats included. No shuffle."""
@@ -72,29 +69,3 @@ def unsupported_facts(timeline: DataFrame, records: DataFrame) -> DataFrame:
     citation = F.xxhash64(*FACT_KEY, "document_id", "segment_no")
     stated = fact_copies(records).select(citation.alias("stated"))
     return timeline.join(stated, citation == F.col("stated"), "left_anti")
-
-
-def lab_results(copies: DataFrame) -> DataFrame:
-    """Per encounter, test and unit, a digest of the facts ``TEST = VALUE UNIT (LOW-HIGH)``."""
-    test, value, unit, low, high = (F.regexp_extract("fact", _RESULT, n) for n in range(1, 6))
-    results = distinct_facts(copies.where(F.col("fact").rlike(_RESULT))).select(
-        "encounter_id",
-        "place",
-        "timestamp",
-        F.lower(test).alias("test"),
-        unit.alias("unit"),
-        *(
-            F.nullif(number, F.lit("")).cast("double").alias(name)
-            for name, number in {"value": value, "low": low, "high": high}.items()
-        ),
-    )
-    outside = (F.col("value") < F.col("low")) | (F.col("value") > F.col("high"))
-    return results.groupBy("encounter_id", "test", "unit").agg(
-        F.count("*").alias("results"),
-        F.count_if(outside).alias("out_of_range"),
-        F.min_by("value", "place").alias("first_result"),
-        F.max_by("value", "place").alias("last_result"),
-        F.max_by("timestamp", "place").alias("last_at"),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
-    )

@@ -1,6 +1,6 @@
 """The whole chain from documents to six Markdown reports per encounter."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -185,6 +185,15 @@ def _changes(before: DataFrame, after: DataFrame, affected: DataFrame) -> DataFr
 
 
 def report_pieces(stored: DataFrame, encounter_id: str, kind: str) -> Iterator[str]:
-    """The Markdown of one stored report, piece by piece, for showing or saving as a file."""
+    """The Markdown of one stored report, piece by piece, for showing it."""
     pieces = filter_encounters(stored, [encounter_id]).where(F.col("kind") == kind)
     return (piece.markdown for piece in pieces.orderBy("piece_no").toLocalIterator())
+
+
+def export_reports(stored: DataFrame, encounters: Iterable[str] | DataFrame, path: str) -> None:
+    """Write some encounters' stored reports as text, in a new folder per encounter and kind."""
+    folders = ["encounter_id", "kind"]
+    # The writer ends every piece with a line feed of its own.
+    text = F.regexp_replace("markdown", r"\n\z", "")
+    pieces = filter_encounters(stored, encounters).orderBy(*folders, "piece_no")
+    pieces.select(*folders, text).write.partitionBy(*folders).text(path)

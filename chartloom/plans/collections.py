@@ -65,11 +65,11 @@ def index_summaries(
 ) -> DataFrame:
     """Add a record per encounter, or per text cell, to the collection and return all it holds."""
     columns = corpus.text_columns(summaries, key) if columns is None else columns
-    cells = corpus.text_cells(summaries, columns, key)
     if by_cell:
-        added = collection.add(corpus.cell_records(cells))
+        records = corpus.cell_records(corpus.text_cells(summaries, columns, key))
     else:
-        added = collection.add(corpus.encounter_records(corpus.combine_cells(cells)))
+        records = corpus.encounter_records(corpus.encounter_texts(summaries, columns, key))
+    added = collection.add(records)
     log.info("Added %d records from columns %s to %s", added, columns, collection.store.path)
     return collection.records()
 

@@ -18,6 +18,7 @@ from chartloom.sources.store import Store
 log = logging.getLogger(__name__)
 
 MIN_SHARED_FOLDERS = 8
+MAX_SHARED_FOLDERS = 65_536
 REJECTS_FOLDER = "rejects"
 # Shares go to tasks by hash, which only evens out if every task gets several.
 _SHARES_PER_TASK = 8
@@ -62,7 +63,8 @@ def _by_folder(documents: DataFrame) -> DataFrame:
     """
     encounter = F.col("encounter_id")
     rows_per_task = large_group_rows(documents)
-    shared = max(MIN_SHARED_FOLDERS, math.ceil(documents.count() / rows_per_task))
+    tasks = math.ceil(documents.count() / rows_per_task)
+    shared = min(max(tasks, MIN_SHARED_FOLDERS), MAX_SHARED_FOLDERS)
     large = large_groups(documents, ["encounter_id"], rows_per_task)
     if large is None:
         sized = documents.withColumn("group_rows", F.lit(None).cast("long"))

@@ -16,13 +16,19 @@ class Stages(Tables):
     """Each stage as a DataFrame built on the ones before, so that Spark plans them as a whole.
 
     Nothing is computed or stored until it is used, except that numbering the timeline runs at
-    once. Stages that only need the order of facts therefore do not go through it.
+    once. Stages that only need the order of facts therefore do not go through it. ``only`` and
+    ``keep`` affect the stages that have not been asked for yet, so call them first.
     """
 
     def __init__(self, spark: SparkSession, source: str, years: Years = DEFAULT_YEARS):
         super().__init__(spark, source)
         self.years = years
 
+    def only(self, wanted: DataFrame) -> "Stages":
+        """Narrow all stages to the encounters that occur in ``wanted``, before any text is cut."""
+        self.current = documents.filter_encounters(self.current, documents.encounter_ids(wanted))
+        return self
+
     def keep(self, stage: str) -> "Stages":
         """Compute a stage now, once, because several stages after it are going to be used."""
         setattr(self, stage, materialize(getattr(self, stage)))

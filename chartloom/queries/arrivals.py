@@ -42,14 +42,6 @@ def backfill_chronology(
     return chronology.refresh_chronology(Store(spark, output), batches, years)
 
 
-def backfill_index(
-    spark: SparkSession, source: str, output: str, *, embedder: Embedder = DEFAULT_EMBEDDER
-) -> DataFrame:
-    """Index the summaries a quarter at a time, going on after the last committed quarter."""
-    batches = by_quarter(Tables(spark, source).summaries, "updated_at")
-    return collections.refresh_index(collections.Collection(spark, output, embedder), batches)
-
-
 def update_case_reports(
     spark: SparkSession, source: str, output: str, *, years: Years = DEFAULT_YEARS
 ) -> DataFrame:

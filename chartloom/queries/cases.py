@@ -3,9 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chartloom.functions.dates import moment
 from chartloom.functions.segments import DEFAULT_YEARS, Years
-from chartloom.operators import findings, header, reports, stays, summary, terms, timeline
+from chartloom.operators import findings, header, labs, reports, stays, summary, terms, timeline
 from chartloom.plans import case_reports
 from chartloom.plans.stages import Stages
 from chartloom.queries import destination, open_store
@@ -74,11 +76,11 @@ def encounter_representation(
     spark: SparkSession, source: str, output: str | None = None, *, years: Years = DEFAULT_YEARS
 ) -> DataFrame:
     """Each encounter's findings; stores them, the Markdown, and any that fail a check."""
-    stages = Stages(spark, source, years).keep("records")
+    stages = Stages(spark, source, years).keep("annotated")
     with open_store(spark, output).transaction() as change:
         found = change.replace("findings", stages.findings)
         lists = reports.representation_reports(found, stages.encounters)
-        doubtful = findings.findings_without_evidence(found, stages.copies)
+        doubtful = findings.findings_without_evidence(found, stages.annotated)
         unsupported, _ = concurrently(
             spark,
             lambda: change.replace("unsupported", doubtful).count(),
@@ -92,7 +94,7 @@ def lab_result_summary(
     spark: SparkSession, source: str, *, years: Years = DEFAULT_YEARS
 ) -> DataFrame:
     """Each encounter's laboratory results as first, last, extremes and out-of-range counts."""
-    return timeline.lab_results(Stages(spark, source, years).copies)
+    return labs.lab_results(Stages(spark, source).texts, years)
 
 
 def discharge_medications(spark: SparkSession, source: str) -> DataFrame:
@@ -162,3 +164,21 @@ def write_case_reports(
 ) -> DataFrame:
     """Run the whole chain, and return the size of each encounter's six stored reports."""
     return reports.report_sizes(write_reports(spark, source, output, years=years))
+
+
+def refresh_case_reports(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    years: Years = DEFAULT_YEARS,
+    since: str = "2024-10-01",
+) -> DataFrame:
+    """Store the reports as of a date, take in all filed since, and show whose code changed."""
+    tables, store = Stages(spark, source), open_store(spark, output)
+    knowledge = case_reports.Knowledge.of(tables)
+    recent = F.col("filed_at") >= moment(since)
+    case_reports.refresh_case_reports(store, tables.documents.where(~recent), knowledge, years)
+    return case_reports.refresh_case_reports(
+        store, tables.documents.where(recent), knowledge, years
+    )

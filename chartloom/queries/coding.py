@@ -101,8 +101,8 @@ def coding_agreement(
 ) -> DataFrame:
     """How well the proposed codes agree with human coders', per category and code."""
     stages = Stages(spark, source, years)
-    final = coding.final_codes(stages.assignments, stages.codes)
-    return coding.coding_agreement(stages.coded, final, stages.encounters)
+    final = materialize(coding.final_codes(stages.assignments, stages.codes))
+    return coding.coding_agreement(stages.only(final).coded, final, stages.encounters)
 
 
 def code_hierarchy_rollup(spark: SparkSession, source: str) -> DataFrame:

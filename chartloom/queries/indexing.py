@@ -6,7 +6,8 @@ from chartloom.models.embedders import DEFAULT_EMBEDDER, Embedder
 from chartloom.operators import clusters, corpus, neighbours
 from chartloom.operators.requests import clean_requests
 from chartloom.plans import collections
-from chartloom.plans.collections import Collection, index_summaries, load_passages
+from chartloom.plans.batches import by_quarter
+from chartloom.plans.collections import Collection
 from chartloom.queries import destination, open_store
 from chartloom.sources.schemas import SUMMARY_KEY
 from chartloom.sources.tables import Tables
@@ -25,7 +26,7 @@ def nonblank_cells(spark: SparkSession, source: str) -> DataFrame:
 
 def combine_encounter_text(spark: SparkSession, source: str) -> DataFrame:
     """Each encounter's summary cells joined into one text."""
-    return corpus.combine_cells(nonblank_cells(spark, source))
+    return corpus.encounter_texts(Tables(spark, source).summaries)
 
 
 def index_records(spark: SparkSession, source: str) -> DataFrame:
@@ -79,12 +80,25 @@ def build_cell_index(
 ) -> DataFrame:
     """Store every summary cell as a record of its own, so that a search has several to rank."""
     collection = Collection(spark, destination(spark, output), embedder)
-    return index_summaries(Tables(spark, source).summaries, collection, by_cell=True)
+    return collections.index_summaries(Tables(spark, source).summaries, collection, by_cell=True)
+
+
+def refresh_vector_index(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    embedder: Embedder = DEFAULT_EMBEDDER,
+) -> DataFrame:
+    """Index the summaries a quarter at a time, going on after the last committed quarter."""
+    collection = Collection(spark, destination(spark, output), embedder)
+    batches = by_quarter(Tables(spark, source).summaries, "updated_at")
+    return collections.refresh_index(collection, batches)
 
 
 def write_vector_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Add the externally embedded passages to a stored collection, setting unusable ones aside."""
-    return load_passages(open_store(spark, output), Tables(spark, source).passages)
+    return collections.load_passages(open_store(spark, output), Tables(spark, source).passages)
 
 
 def cluster_passages(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.functions.segments import DEFAULT_YEARS, Years
-from chartloom.operators import mentions
+from chartloom.operators import labs, mentions
 from chartloom.plans.stages import Stages
 
 _KEY = ("document_id", "mention_no")
@@ -68,4 +68,4 @@ def timestamp_form_audit(
 
 def lab_turnaround(spark: SparkSession, source: str, *, years: Years = DEFAULT_YEARS) -> DataFrame:
     """By month, the time between the order, collection, receiving and validation of lab work."""
-    return mentions.lab_turnaround(mentions.event_times(Stages(spark, source).texts, years))
+    return labs.lab_turnaround(Stages(spark, source).texts, years)

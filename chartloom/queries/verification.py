@@ -26,6 +26,7 @@ def verify_timeline(
 ) -> DataFrame:
     """A verdict on every drafted statement, with the record that supports it."""
     stages = Stages(spark, source, years)
+    stages.only(stages.draft_statements)
     judged = verify_statements(stages.draft_statements, stages.records)
     stored = _sort_out(open_store(spark, output), judged, F.col("verdict") == "supported")
     return stored.select("statement_id", "encounter_id", "verdict", "document_id", "segment_no")
@@ -36,6 +37,7 @@ def verify_findings(
 ) -> DataFrame:
     """A verdict on every drafted diagnosis and procedure, and where it belongs in the list."""
     stages = Stages(spark, source, years)
+    stages.only(stages.draft_findings)
     judged = findings.verify_findings(stages.draft_findings, stages.numbered_mentions)
     stored = _sort_out(
         open_store(spark, output),
@@ -48,4 +50,5 @@ def verify_findings(
 def missed_findings(spark: SparkSession, source: str, *, years: Years = DEFAULT_YEARS) -> DataFrame:
     """The findings that the timeline supports but a drafted list leaves out."""
     stages = Stages(spark, source, years)
+    stages.only(stages.draft_findings)
     return findings.missed_findings(stages.draft_findings, stages.findings).drop("first_seen")

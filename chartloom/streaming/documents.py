@@ -11,15 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from chartloom.functions.numbers import percentage
 from chartloom.functions.segments import DEFAULT_YEARS, Years
 from chartloom.operators import chronology, terms
-from chartloom.operators.bursts import BURST_GAP_HOURS, filing_bursts
-from chartloom.operators.documents import (
-    VERSION_KEY,
-    encounter_ids,
-    filter_encounters,
-    newer_documents,
-    with_encounter,
-    with_text,
-)
+from chartloom.operators.bursts import BURST_GAP_HOURS, BURSTS, filing_bursts
+from chartloom.operators.documents import VERSION_KEY, newer_documents, with_encounter, with_text
 from chartloom.operators.skew import lookup
 from chartloom.operators.timeline import FACT_KEY, fact_copies
 from chartloom.plans.chronology import RECORDS, stored_versions
@@ -136,12 +129,28 @@ def maintain_daily_coverage(
 def maintain_filing_bursts(
     documents: DataFrame, output: str, gap_hours: int = BURST_GAP_HOURS, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``bursts``. A late version can join two, so its encounter's are redone."""
+    """Keep the table ``bursts``.
+
+    A late version can extend a burst or join two, so an encounter's bursts are redone from the
+    earliest that its new versions could touch.
+    """
+    encounter = ["encounter_id"]
 
     def apply(change: Transaction, batch: DataFrame) -> None:
+        reach = F.timestamp_add("HOUR", F.lit(-gap_hours), F.min("filed_at")).alias("reach")
+        reaches = batch.groupBy(*encounter).agg(reach)
+        reopened = lookup(change.read("bursts", BURSTS), reaches, encounter, "inner").where(
+            F.col("last_filed_at") >= F.col("reach")
+        )
+        starts = (
+            reaches.union(reopened.select(*encounter, "first_filed_at"))
+            .groupBy(*encounter)
+            .agg(F.min("reach").alias("start"))
+        )
         change.append("versions", batch)
-        versions = filter_encounters(change.read("versions"), encounter_ids(batch))
-        change.upsert("bursts", filing_bursts(versions, gap_hours), ["encounter_id"])
+        versions = lookup(change.read("versions"), starts, encounter, "inner")
+        redone = filing_bursts(versions.where(F.col("filed_at") >= F.col("start")), gap_hours)
+        change.upsert("bursts", redone, [*encounter, "first_filed_at"], delete=reopened)
 
     arrivals = with_encounter(documents).select("encounter_id", *VERSION_KEY)
     return maintain(arrivals.dropDuplicates(VERSION_KEY), output, apply, every)

@@ -174,6 +174,10 @@ class _Site:
         early, late = datetime.datetime(2024, 3, 5), datetime.datetime(2024, 10, 1)
         rows.append(("moved", "P9", "emptied", ["5/3/2024 Flu."], "note", early))
         rows.append(("moved", "P9", "filled", ["5/3/2024 Flu."], "note", late))
+        for number in range(12):
+            report = f"Order Date 9-3-2024-{number}:00 Collection: 9/3/2024 3:00 "
+            report += f"Receiving: 10/3/2024 {number}:30 Validation: 11/3/2024 0:{number}"
+            rows.append((f"lab{number}", "P1", "E2", [report], "lab", early))
         endless = "brought in with flu and heart block then " * 20 + "no stent"
         rows += [(name, None, "E1", [endless], None, early) for name in ("endless", "again")]
         rows.append(("quiet", None, "silent", None, None, early))
@@ -214,7 +218,7 @@ class _Site:
             "discharge_summaries": self.repeated(
                 [
                     (
-                        n - 3,
+                        (n - 3) * 5000,
                         self.encounter(),
                         self.prose(),
                         self.prose(),

@@ -6,14 +6,13 @@ import pathlib
 import pytest
 from pyspark.sql import functions as F
 
-from chartloom.functions.dates import moment
 from chartloom.operators import reports, timeline
 from chartloom.operators.findings import CATEGORIES, findings_without_evidence
 from chartloom.operators.summary import SUMMARY_HEADINGS
 from chartloom.plans import case_reports
-from chartloom.plans.case_reports import Knowledge, report_pieces
+from chartloom.plans.case_reports import Knowledge, export_reports, report_pieces
 from chartloom.plans.stages import Stages
-from chartloom.queries.cases import write_reports
+from chartloom.queries.cases import refresh_case_reports, write_reports
 from chartloom.sources.store import Store
 from tests.brute_force.documents import grouped
 from tests.compare import assert_rows, rows_of
@@ -46,12 +45,16 @@ def test_a_timeline_has_a_heading_per_day_and_a_bullet_per_fact(markdown, expect
         assert markdown[encounter, "timeline"] == title + "".join(days)
 
 
-def test_the_pieces_of_a_long_timeline_join_up(spark, folder, markdown):
+def test_the_pieces_of_a_long_timeline_join_up(spark, folder, markdown, output):
     encounters = stage(spark, folder, "header").select("encounter_id")
     stored = reports.timeline_reports(stage(spark, folder, "timeline"), encounters, 7)
     pieces = list(report_pieces(stored, "4000017", "timeline"))
     assert len(pieces) > 10 and "".join(pieces) == markdown["4000017", "timeline"]
 
+    export_reports(stored, ["4000017", "7"], output)
+    files = sorted(pathlib.Path(output).glob("encounter_id=4000017/kind=timeline/part-*"))
+    assert b"".join(file.read_bytes() for file in files).decode() == "".join(pieces)
+
 
 def test_reports_show_every_finding_code_and_rule(markdown, expected):
     for line in expected.code_sheet:
@@ -117,12 +120,7 @@ def test_missing_columns_stop_the_chain_before_it_starts(spark, site):
 
 
 def test_a_refresh_ends_with_the_reports_of_a_full_run(spark, site, expected, folder, output):
-    tables, store = Stages(spark, site), Store(spark, output)
-    early = F.col("filed_at") < moment("2024-10-01")
-    for batch in (early, ~early):
-        documents = tables.documents.where(batch)
-        changes = case_reports.refresh_case_reports(store, documents, Knowledge.of(tables))
-
+    changes = refresh_case_reports(spark, site, output)
     want = expected.report_changes(datetime.datetime(2024, 10, 1))
     assert {row["change"] for row in want} == {"added", "removed", "rebuilt", "untouched"}
     assert_rows(changes, want)
