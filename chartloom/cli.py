@@ -8,7 +8,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 
 from chartloom import queries
-from chartloom.functions.stamps import Years
+from chartloom.functions.segments import Years
 from chartloom.session import build_session
 
 

@@ -4,7 +4,7 @@ The input is one row per ``document_id`` with its ``text``; other columns are ca
 Windows run within a document, so they reuse the shuffle that picked its current version.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartloom.functions import segments, stamps
