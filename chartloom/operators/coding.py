@@ -48,19 +48,19 @@ def term_codes(
     size = F.size("term_words")
     must_share = F.ceil(F.round(size * min_score, 9)).cast("int")
     telling = F.slice("term_words", 1, size - must_share + 1)
-    shared = F.array_intersect("term_words", "code_words")
-    # A pair is scored under the rarest word that it shares, so the rarer ones cannot count.
+    # Under the rarest word that a pair shares, none of the rarer ones can count.
     most_shared = F.least(size - F.col("rarer"), F.size("code_words"))
+    shared = F.size(F.array_intersect("term_words", "code_words"))
     scored = (
         rarest_first.select("*", F.posexplode(telling).alias("rarer", "word"))
         .join(postings, word)
         .where(jaccard(most_shared, size, F.size("code_words")) >= min_score)
-        .where(F.col("word") == shared[0])
-        .withColumn("score", jaccard(F.size(shared), size, F.size("code_words")))
-        .where(F.col("score") >= min_score)
+        .withColumn("score", jaccard(shared, size, F.size("code_words")))
+        .select(*term, "code", "description", "score")
+        .distinct()
     )
     best = top_per_group(scored, term, [F.desc("score"), "code"], count)
-    return best.select(*term, "rank", "code", "description", "score")
+    return best.where(F.col("score") >= min_score)
 
 
 def candidate_codes(findings: DataFrame, coded_terms: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """The stages from a site's tables to coded cases, wired together."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.functions.segments import DEFAULT_YEARS, Years
 from chartloom.operators import chronology, coding, documents, findings, header, terms, timeline
 from chartloom.operators.summary import FACTS_PER_SECTION, discharge_summary, summary_sections
+from chartloom.session import concurrently
 from chartloom.sources.schemas import DOCUMENT_COLUMNS, require_columns
 from chartloom.sources.scratch import materialize
 from chartloom.sources.tables import Tables
@@ -29,9 +30,13 @@ class Stages(Tables):
         self.current = documents.filter_encounters(self.current, documents.encounter_ids(wanted))
         return self
 
-    def keep(self, stage: str) -> "Stages":
-        """Compute a stage now, once, because several stages after it are going to be used."""
-        setattr(self, stage, materialize(getattr(self, stage)))
+    def keep(self, *stages: str) -> "Stages":
+        """Compute stages now, once and side by side, for the sake of several that follow them."""
+
+        def compute(stage: str) -> None:
+            setattr(self, stage, materialize(getattr(self, stage)))
+
+        concurrently(self.spark, *(partial(compute, stage) for stage in stages))
         return self
 
     @cached_property
@@ -108,5 +113,6 @@ class Stages(Tables):
 
     def discharge_summaries(self, facts_per_section: int = FACTS_PER_SECTION) -> DataFrame:
         """The discharge summary of every encounter."""
-        sections = summary_sections(self.keep("annotated").annotated, facts_per_section)
+        self.keep("annotated", "header", "coded_terms")
+        sections = summary_sections(self.annotated, facts_per_section)
         return discharge_summary(self.header, sections, self.coded)

@@ -19,7 +19,7 @@ def relevant_rules(
     count: int = rules.RULES_PER_CASE,
 ) -> DataFrame:
     """The coding rules that bear on each case; stores them and a Markdown digest."""
-    stages = Stages(spark, source, years)
+    stages = Stages(spark, source, years).keep("findings", "encounters")
     with open_store(spark, output).transaction() as change:
         chosen = change.replace("rules", rules.relevant_rules(stages.findings, stages.rules, count))
         change.replace("reports", reports.rule_reports(chosen, stages.rules, stages.encounters))
@@ -81,7 +81,7 @@ def code_sheet(
     spark: SparkSession, source: str, output: str | None = None, *, years: Years = DEFAULT_YEARS
 ) -> DataFrame:
     """Each finding with its code and a justification; stores the lines and the Markdown sheets."""
-    stages = Stages(spark, source, years).keep("header")
+    stages = Stages(spark, source, years).keep("header", "findings", "coded_terms")
     with open_store(spark, output).transaction() as change:
         lines = change.replace("code_sheet", coding.code_sheet(stages.coded, stages.header))
         change.replace("reports", reports.code_sheet_reports(lines, stages.header))
@@ -121,5 +121,5 @@ def case_mix(
     max_days: int = stays.MAX_STAY_DAYS,
 ) -> DataFrame:
     """Stays, their length, procedures and thirty-day returns, by unit and principal code."""
-    stages = Stages(spark, source, years).keep("header")
+    stages = Stages(spark, source, years).keep("header", "findings", "coded_terms")
     return stays.case_mix(stays.usable_stays(stages.header, max_days), stages.coded)
