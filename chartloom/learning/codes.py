@@ -1,24 +1,20 @@
-"""Suggesting codes from the phrases that went with them in coded cases.
-
-There are thousands of codes with a handful of examples each, so a dense classifier would be huge
-and starved. The model here is a sparse table of ``phrase``, ``code`` and ``weight`` that a coder
-can read. Training is counting and scoring is a join, so neither has a size limit.
-"""
+"""Suggesting codes for the cases that were not completely coded before a cutoff."""
 
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.dates import moment
-from chartloom.functions.text import find_all, letter_words, sentences
-from chartloom.learning import TRAINING_CUTOFF
+from chartloom.functions.text import join_chunks, sentences
+from chartloom.learning import TRAINING_CUTOFF, context_votes, phrase_votes
 from chartloom.operators.coding import final_codes
 from chartloom.operators.documents import (
     encounter_ids,
     filter_encounters,
     with_encounter,
-    with_text,
     without_encounters,
 )
 from chartloom.operators.skew import lookup, top_per_group
@@ -29,119 +25,103 @@ log = logging.getLogger(__name__)
 
 SUGGESTIONS = 5
 
-# Every encounter has this phrase; the model lists the commonest codes under it as a last resort.
-_ALWAYS = ""
-_CODES_PER_PHRASE = 3
-# A phrase counts as seen in this many more cases without the code, which tempers rare phrases.
-_SHRINKAGE = 2
-_MIN_LIFT = 0.1
+# The commonest codes get a small vote in every case, so that no case is short of suggestions.
 _FALLBACK_SCALE = 0.01
-# Weights are decimals so that their sums do not depend on the order of the rows.
-_WEIGHT = "decimal(8,7)"
-
-
-def encounter_phrases(current: DataFrame) -> DataFrame:
-    """The distinct runs of two and three words within the sentences of each encounter."""
-    spelled = F.array_join(letter_words("sentence"), " ")
-    runs = (find_all("spelled", f"(?<![^ ])(?=([^ ]++(?: [^ ]++){{{n}}})).", 1) for n in (1, 2))
-    return (
-        with_text(with_encounter(current))
-        .select("encounter_id", F.explode_outer(sentences("text")).alias("sentence"))
-        .select("encounter_id", spelled.alias("spelled"))
-        .distinct()
-        .select("encounter_id", F.explode(F.concat(F.lit([_ALWAYS]), *runs)).alias("phrase"))
-        .distinct()
-    )
 
 
-def fit(phrases: DataFrame, labels: DataFrame, choices: DataFrame, count: int) -> DataFrame:
-    """Weigh how much each phrase raises the chance of a code above that code's overall share.
-
-    ``choices`` lists the codes that may fill up a case's ``count`` suggestions.
-    """
-    cases = encounter_ids(labels)
-    share = F.col("count") / cases.agg(F.count("*")).scalar()
-    shares = labels.groupBy("code").count().select("code", share.alias("share"))
-    seen = filter_encounters(phrases, cases).groupBy("phrase").agg(F.count("*").alias("seen"))
-    together = lookup(phrases, labels, ["encounter_id"], "inner").groupBy("phrase", "code").count()
-    lift = (F.col("count") - F.col("share") * F.col("seen")) / (F.col("seen") + _SHRINKAGE)
-    telling = (
-        together.join(seen, "phrase")
-        .transform(lookup, shares, ["code"], "inner")
-        .where(lift > _MIN_LIFT)
-        .withColumn("weight", (lift * lift).cast(_WEIGHT))
-        .transform(top_per_group, ["phrase"], [F.desc("weight"), "code"], _CODES_PER_PHRASE)
-    )
-    fallback = (
-        choices.join(shares, "code", "left")
-        .fillna({"share": 0.0})
-        .orderBy(F.desc("share"), "code")
-        .limit(count)
-        .select(F.lit(_ALWAYS), "code", (F.col("share") * _FALLBACK_SCALE).cast(_WEIGHT))
-    )
-    return telling.select("phrase", "code", "weight").union(fallback)
+@dataclass(frozen=True)
+class _Split:
+    """The labels to learn from, each with its code's ``share`` of cases, and what is held out."""
+
+    evidence: DataFrame
+    known: DataFrame
+    scored: DataFrame
+    held_out: DataFrame
 
 
-def suggest(phrases: DataFrame, model: DataFrame, count: int) -> DataFrame:
-    """Each encounter's best codes, with ``score``, its share as ``confidence``, and ``rank``."""
+def _sentences(current: DataFrame) -> DataFrame:
+    fact = F.explode(sentences(join_chunks("content"))).alias("fact")
+    return with_encounter(current).select("encounter_id", fact)
+
+
+def _split(
+    evidence: DataFrame, labels: DataFrame, current: DataFrame, assignments: DataFrame, cutoff: str
+) -> _Split:
+    training = (
+        assignments.groupBy("encounter_id")
+        .agg(F.max("coded_at").alias("last_coded_at"))
+        .where(F.col("last_coded_at") < moment(cutoff))
+    )
+    documented = encounter_ids(current)
+    evidence, labels, scored = materialize_all(
+        evidence,
+        filter_encounters(labels.select("encounter_id", "code").distinct(), documented),
+        without_encounters(documented, training),
+    )
+    known = without_encounters(labels, scored)
+    share = F.col("count") / encounter_ids(known).agg(F.count("*")).scalar()
+    shares = known.groupBy("code").count().select("code", share.alias("share"))
+    known = lookup(known, shares, ["code"], "inner")
+    return _Split(evidence, known, scored, filter_encounters(labels, scored))
+
+
+def suggest(store: Store, evidence: DataFrame, encounters: DataFrame, count: int) -> DataFrame:
+    """Apply a stored model: each encounter's best codes, with rank, score and confidence."""
+    model = store.read("model")
+    feature = [column for column in model.columns if column in evidence.columns]
+    votes = lookup(filter_encounters(evidence, encounters), model, feature, "inner")
+    fallback = F.struct("code", (F.col("share") * _FALLBACK_SCALE).alias("weight"))
+    fallbacks = encounters.withColumn(
+        "votes", store.read("commonest").agg(F.collect_list(fallback)).scalar()
+    )
+    # Summed as decimals, the scores do not depend on the order of the rows.
     scores = (
-        phrases.join(model, "phrase")
+        votes.select("encounter_id", "code", "weight")
+        .union(fallbacks.select("encounter_id", F.inline("votes")))
         .groupBy("encounter_id", "code")
-        .agg(F.sum("weight").alias("sum"))
+        .agg(F.sum(F.col("weight").cast("decimal(8,7)")).alias("score"))
     )
-    total = F.sum("sum").over(Window.partitionBy("encounter_id"))
-    confidence = F.coalesce(F.try_divide("sum", total).cast("double"), F.lit(0.0))
-    return top_per_group(
-        scores.withColumns({"score": F.col("sum").cast("double"), "confidence": confidence}),
-        ["encounter_id"],
-        [F.desc("score"), "code"],
-        count,
-    ).drop("sum")
+    share = F.try_divide("score", F.sum("score").over(Window.partitionBy("encounter_id")))
+    shared_out = scores.withColumns(
+        {"score": F.col("score").cast("double"), "confidence": F.zeroifnull(share).cast("double")}
+    )
+    return top_per_group(shared_out, ["encounter_id"], [F.desc("score"), "code"], count)
 
 
-def _held_out_figures(suggested: DataFrame, labels: DataFrame, model: DataFrame) -> dict:
+def _held_out_figures(suggested: DataFrame, labels: DataFrame, commonest: DataFrame) -> dict:
     """The share of labels among the suggestions, and among the commonest training codes."""
-    commonest = model.where(F.col("phrase") == _ALWAYS).select("code", "weight")
     checked = labels.join(suggested, ["encounter_id", "code"], "left")
     figures = checked.join(commonest, "code", "left").agg(
         F.count("*").alias("labels"),
         F.try_divide(F.count("rank"), F.count("*")).alias("model"),
-        F.try_divide(F.count("weight"), F.count("*")).alias("baseline"),
+        F.try_divide(F.count("share"), F.count("*")).alias("baseline"),
     )
     return figures.first().asDict()
 
 
 def _train_and_score(
     store: Store,
-    current: DataFrame,
-    assignments: DataFrame,
-    labels: DataFrame,
-    choices: DataFrame | None,
+    split: _Split,
+    fit: Callable[[DataFrame, DataFrame], DataFrame],
+    choices: DataFrame,
     count: int,
-    cutoff: str,
 ) -> DataFrame:
-    """The suggestions for every encounter outside training; a null row where there are none."""
-    training = (
-        assignments.groupBy("encounter_id")
-        .agg(F.max("coded_at").alias("last_coded_at"))
-        .where(F.col("last_coded_at") < moment(cutoff))
-    )
-    labels = filter_encounters(labels.select("encounter_id", "code"), encounter_ids(current))
-    phrases, labels, training = materialize_all(
-        encounter_phrases(current), labels.distinct(), training
+    """Store a model and its suggestions. ``choices`` are the codes that may fill up a list."""
+    commonest = (
+        choices.select("code")
+        .unionByName(split.known, allowMissingColumns=True)
+        .groupBy("code")
+        .agg(F.zeroifnull(F.max("share")).alias("share"))
+        .orderBy(F.desc("share"), "code")
+        .limit(count)
     )
-    known = filter_encounters(labels, training)
-    choices = (known if choices is None else choices).select("code").distinct()
-    model = store.save("model", fit(phrases, known, choices, count))
-
-    unseen = without_encounters(phrases, training)
     with store.transaction() as change:
-        suggested = change.replace("suggestions", suggest(unseen, model, count))
-        held_out = without_encounters(labels, training)
-        change.properties["held_out"] = _held_out_figures(suggested, held_out, model)
+        change.replace("model", fit(split.evidence, split.known))
+        commonest = change.replace("commonest", commonest)
+    suggested = store.save("suggestions", suggest(store, split.evidence, split.scored, count))
+    store.record(held_out=_held_out_figures(suggested, split.held_out, commonest))
     log.info("Held-out labels among the best %d codes: %s", count, store.properties["held_out"])
-    scored = unseen.where(F.col("phrase") == _ALWAYS).select("encounter_id")
-    return scored.join(suggested, "encounter_id", "left")
+    return suggested
 
 
 def learn_principal_code(
@@ -151,10 +131,12 @@ def learn_principal_code(
     codes: DataFrame,
     cutoff: str = TRAINING_CUTOFF,
 ) -> DataFrame:
-    """A principal code for every encounter that was not completely coded before the cutoff."""
+    """A principal code for each case, from its text alone; null if nothing could be learned."""
     labels = final_codes(assignments, codes).where(F.col("category") == "principal")
-    scored = _train_and_score(store, current, assignments, labels, None, 1, cutoff)
-    return scored.select("encounter_id", "code", "confidence")
+    evidence = phrase_votes.evidence(_sentences(current))
+    split = _split(evidence, labels, current, assignments, cutoff)
+    suggested = _train_and_score(store, split, phrase_votes.fit, split.known, 1)
+    return split.scored.join(suggested, "encounter_id", "left").drop("rank", "score")
 
 
 def learn_secondary_codes(
@@ -165,7 +147,9 @@ def learn_secondary_codes(
     cutoff: str = TRAINING_CUTOFF,
     count: int = SUGGESTIONS,
 ) -> DataFrame:
-    """Further codes for every encounter that was not completely coded before the cutoff."""
+    """Further diagnosis and procedure codes for each case, from its text and their descriptions."""
     labels = final_codes(assignments, codes).where(F.col("category") != "principal")
-    scored = _train_and_score(store, current, assignments, labels, codes, count, cutoff)
-    return scored.dropna(subset="code").select("encounter_id", "rank", "code", "score")
+    evidence = context_votes.evidence(_sentences(current), codes)
+    split = _split(evidence, labels, current, assignments, cutoff)
+    suggested = _train_and_score(store, split, context_votes.fit, codes, count)
+    return suggested.select("encounter_id", "rank", "code", "score")

@@ -19,7 +19,7 @@ from chartloom.functions.vectors import dot, unit, vector_sum
 from chartloom.learning import TRAINING_CUTOFF
 from chartloom.models.embedders import ModelEmbedder
 from chartloom.operators.corpus import text_cells
-from chartloom.operators.skew import number_within
+from chartloom.operators.skew import lookup, number_within
 from chartloom.sources.scratch import materialize
 from chartloom.sources.store import Store
 
@@ -113,25 +113,31 @@ def load_embedder(store: Store) -> ModelEmbedder:
 
 
 def held_out_share(embedded: DataFrame) -> dict:
-    """How often a row's first cell is nearer to its own second cell than to the next row's.
+    """How often a row's first cell is nearer to its own second cell than to a stranger's.
 
-    Only neighbouring rows of different encounters are compared.
+    The stranger is the next row, by ``row_id``, of another encounter.
     """
     first, second = (
         F.any_value(F.when(F.col("column_no") == number, F.col("embedding")), True).alias(name)
         for number, name in ((1, "first"), (2, "second"))
     )
-    rows = embedded.groupBy("row_id", "encounter_id").agg(first, second).dropna()
-    chained = number_within(
-        rows.withColumns({"all": F.lit(0), "row": F.struct("encounter_id", "first", "second")}),
-        ["all"],
-        ["row_id"],
-        "position",
-        previous="row",
+    rows = (
+        embedded.groupBy("row_id", "encounter_id")
+        .agg(first, second)
+        .dropna()
+        .transform(number_within, ["encounter_id"], ["row_id"], "own_no")
+        .withColumns({"all": F.lit(0), "row": F.struct("encounter_id", "own_no")})
+        .transform(number_within, ["all"], ["row_id"], "position", previous="row")
     )
-    anchor, own = F.col("previous_row.first"), F.col("previous_row.second")
-    nearer = dot(anchor, own) > dot(anchor, F.col("second"))
-    pairs = chained.where(F.col("previous_row.encounter_id") != F.col("encounter_id"))
+    # The two numbers keep their distance for as long as an encounter's rows follow each other.
+    runs = rows.withColumn("run", F.col("position") - F.col("own_no"))
+    strangers = rows.where(F.col("previous_row.encounter_id") != F.col("encounter_id")).select(
+        "previous_row.encounter_id",
+        (F.col("position") - 1 - F.col("previous_row.own_no")).alias("run"),
+        F.col("second").alias("other"),
+    )
+    nearer = dot(F.col("first"), F.col("second")) > dot(F.col("first"), F.col("other"))
+    pairs = lookup(runs, strangers, ["encounter_id", "run"], "inner")
     figures = pairs.agg(F.count("*").alias("pairs"), F.avg(nearer.cast("int")).alias("model"))
     return figures.first().asDict()
 

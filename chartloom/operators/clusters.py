@@ -14,6 +14,8 @@ CLUSTERS = 16
 # The search ends once no centre moves by more than this cosine distance.
 _SETTLED = 2e-6
 _FIXED_POINT = 2**24
+_MIN_PARTITIONS = 8
+_POINTS_PER_PARTITION = 250_000
 _SEEDINGS = ("k-means||", "k-means||", "random", "random", "random")
 
 
@@ -42,11 +44,12 @@ def _with_labels(pointed: DataFrame, count: int) -> DataFrame:
     )
     if count == 1:
         return pointed.withColumn("label", F.lit(0))
-    if directions.count() <= count:
+    total = directions.count()
+    if total <= count:
         return pointed.withColumn("label", key)
 
     # Seeding samples each partition in order, so both are pinned to make runs repeatable.
-    partitions = int(pointed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(_MIN_PARTITIONS, total // _POINTS_PER_PARTITION)
     features = array_to_vector("direction").alias("features")
     points = directions.repartition(partitions, "key").sortWithinPartitions("key")
     for seed, seeding in enumerate(_SEEDINGS):

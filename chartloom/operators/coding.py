@@ -87,7 +87,7 @@ def justification() -> Column:
             F.round(F.col("score") * 100).cast("int"),
         )
     )
-    return F.format_string('The record states "%s". %s', "evidence", why)
+    return F.format_string('The finding rests on "%s" in the record. %s', "evidence", why)
 
 
 def code_sheet(coded: DataFrame, header: DataFrame) -> DataFrame:

@@ -93,10 +93,15 @@ def _longest_matches(hits: Column) -> Column:
     return F.aggregate(hits, F.slice(F.array(F.get(hits, 0)), 1, 0), take_if_free)
 
 
-def annotate_facts(facts: DataFrame, phrases: DataFrame, by: Sequence[str] = FACT_KEY) -> DataFrame:
+def annotate_facts(
+    facts: DataFrame,
+    phrases: DataFrame,
+    by: Sequence[str] = FACT_KEY,
+    least: Sequence[str] = ("place", "timestamp"),
+) -> DataFrame:
     """The facts that hold a phrase of the ``lexicon``, once per value of ``by``.
 
-    Each has the ``place`` and ``timestamp`` of its first copy, the ``hits`` of terms, the
+    Each has the ``least`` columns at their minimum over its copies, the ``hits`` of terms, the
     ``meanings`` of its cues, and the word from which each qualifier ``applies``. Matching comes
     before the shuffle, so facts without a phrase are never shuffled, and the copies of a fact
     yield equal hits that collapse within each task.
@@ -106,11 +111,10 @@ def annotate_facts(facts: DataFrame, phrases: DataFrame, by: Sequence[str] = FAC
     hit = F.struct("word_no", longest_first, end.alias("end"), "phrase", "kind")
     starts = (F.min(F.when(F.col("meaning") == name, end)).alias(name) for name in QUALIFIERS)
     return (
-        _phrase_hits(facts.select(*by, "place", "timestamp"), phrases)
+        _phrase_hits(facts.select(*by, *least), phrases)
         .groupBy(*by)
         .agg(
-            F.min("place").alias("place"),
-            F.min("timestamp").alias("timestamp"),
+            *(F.min(column).alias(column) for column in least),
             F.sort_array(F.collect_set(F.when(F.col("kind").isNotNull(), hit))).alias("hits"),
             F.collect_set("meaning").alias("meanings"),
             F.struct(*starts).alias("applies"),
