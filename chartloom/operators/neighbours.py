@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 from chartloom.functions.vectors import PASSAGE_DIMENSION, unit, vector_fault
 from chartloom.operators.clusters import mean_directions
 from chartloom.operators.skew import top_per_group
-from chartloom.operators.vector_search import nearest_rows, shortlists, unit_rows
+from chartloom.operators.vector_search import (
+    nearest_rows,
+    shortlists,
+    unit_rows,
+    without_surplus_copies,
+)
 from chartloom.sources.scratch import materialize, materialize_all
 
 TARGET_RECALL = 0.97
@@ -77,8 +82,8 @@ def _cells_to_probe(
 
 
 def _candidates(queries: DataFrame, records: DataFrame, count: int, recall: float) -> DataFrame:
-    # No centroid can split copies of one vector, and only their least ids can ever be returned.
-    contenders = top_per_group(records, ["embedding"], ["record_id"], count)
+    # No centroid could split the copies of one vector.
+    contenders = without_surplus_copies(records, count)
     queries, records = materialize_all(
         queries.select("query_id", "embedding"), contenders.select("record_id", "embedding")
     )

@@ -58,16 +58,16 @@ def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame
     return None if large.isEmpty() else materialize(large)
 
 
-def with_blocks(rows: DataFrame, keys: Sequence[str], identity: str, size: int) -> DataFrame:
-    """Add ``block``, which cuts each group into parts of about ``size`` rows, and ``blocks``.
+def with_blocks(rows: DataFrame, keys: Sequence[str], identity: str, size: Column) -> DataFrame:
+    """Add ``block``, which cuts each group into parts of about ``size`` rows.
 
-    The block follows from a hash of the ``identity`` column, so a retried task repeats it.
+    ``size`` may depend on the keys. The block follows from a hash of the ``identity`` column, so
+    a retried task repeats it.
     """
-    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    return lookup(rows, counts.where(F.col("blocks") > 1), keys).withColumns(
-        {"block": F.pmod(F.xxhash64(identity), blocks).cast("int"), "blocks": blocks}
-    )
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).alias("blocks"))
+    block = F.pmod(F.xxhash64(identity), F.coalesce("blocks", F.lit(1)))
+    sized = lookup(rows, counts.where(F.col("blocks") > 1), keys)
+    return sized.withColumn("block", block).drop("blocks")
 
 
 def number_within(
