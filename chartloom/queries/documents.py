@@ -5,8 +5,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartloom.functions.segments import DEFAULT_YEARS, Years
 from chartloom.functions.text import join_chunks
-from chartloom.operators import documents, profile
+from chartloom.operators import corrections, documents, profile
 from chartloom.operators.requests import clean_requests
 from chartloom.plans import exports
 from chartloom.plans.stages import Stages
@@ -96,3 +97,21 @@ def reconcile_exports(spark: SparkSession, source: str) -> DataFrame:
     """Which documents of earlier exports are unchanged, stale, damaged, moved or missing."""
     stages = Stages(spark, source)
     return documents.reconcile_exports(stages.exports, stages.current)
+
+
+def amendment_changes(
+    spark: SparkSession, source: str, *, years: Years = DEFAULT_YEARS
+) -> DataFrame:
+    """The facts that each amendment added or withdrew, so that coders revisit only those."""
+    return corrections.amendment_changes(Tables(spark, source).documents, years)
+
+
+def suggest_encounter_ids(spark: SparkSession, source: str) -> DataFrame:
+    """Mistyped encounter ids, which would get reports of their own, and the id likely meant."""
+    stages = Stages(spark, source)
+    pages = stages.summaries.select("row_id", SUMMARY_KEY).distinct()
+    return corrections.suggest_encounter_ids(
+        stages.current,
+        summary_rows=pages.withColumnRenamed(SUMMARY_KEY, "encounter_id"),
+        requests=clean_requests(stages.requests),
+    )
