@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.dates import moment
 from chartloom.functions.segments import DEFAULT_YEARS, Years
-from chartloom.operators import findings, header, labs, reports, stays, summary, terms, timeline
+from chartloom.operators import (
+    findings,
+    header,
+    labs,
+    prevalence,
+    reports,
+    stays,
+    summary,
+    terms,
+    timeline,
+)
 from chartloom.plans import case_reports
 from chartloom.plans.stages import Stages
 from chartloom.queries import destination, open_store
@@ -61,8 +71,8 @@ def approx_term_prevalence(
     spark: SparkSession, source: str, output: str | None = None, *, years: Years = DEFAULT_YEARS
 ) -> DataFrame:
     """About how many encounters affirm each term, by month and overall; stores the sketches."""
-    sketches = terms.monthly_sketches(Stages(spark, source, years).mentions)
-    return terms.term_prevalence(open_store(spark, output).save("sketches", sketches))
+    sketches = prevalence.monthly_sketches(Stages(spark, source, years).mentions)
+    return prevalence.term_prevalence(open_store(spark, output).save("sketches", sketches))
 
 
 def encounter_findings(
