@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from chartloom.operators.skew import LARGE_GROUP_SETTING
@@ -71,9 +72,15 @@ def sample():
 
 
 @pytest.fixture
-def table(spark):
+def table(spark, tmp_path_factory):
     """Tuples as a DataFrame with the schema of the named input table."""
-    return lambda name, rows: spark.createDataFrame(awkward.arrow_table(name, rows))
+
+    def build(name, rows):
+        path = str(tmp_path_factory.mktemp(name) / "rows.parquet")
+        pq.write_table(awkward.arrow_table(name, rows), path)
+        return spark.read.parquet(path)
+
+    return build
 
 
 @pytest.fixture

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from chartloom.operators import clusters, neighbours, terms
+from chartloom.operators import clusters, neighbours, prevalence
 from chartloom.queries import cases, indexing, questions
 from chartloom.sources.store import Store
 from tests.brute_force import Expected
@@ -118,5 +118,5 @@ def test_prevalence_is_close_and_any_span_comes_from_the_sketches(spark, truth,
         assert row.mentions == mentions
         assert row.encounters == pytest.approx(encounters, rel=0.05, abs=1)
     sketches = Store(spark, output).read("sketches")
-    march = terms.span_prevalence(sketches, "2024-03", first="2024-03", last="2024-03")
+    march = prevalence.span_prevalence(sketches, "2024-03", first="2024-03", last="2024-03")
     assert sorted(march.collect()) == sorted(row for row in rows if row.period == "2024-03")

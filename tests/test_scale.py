@@ -116,6 +116,13 @@ def test_records_take_a_single_shuffle(spark, site, capsys):
     assert plan_of(chronology.chronology_records(spark, site), capsys).count("Exchange") == 1
 
 
+def test_a_table_bucketed_by_document_takes_no_shuffle(spark, site, output, capsys):
+    writer = Stages(spark, site).documents.write.bucketBy(4, "document_id")
+    writer.saveAsTable("encounter_documents", path=output)
+    records = chronology.chronology_records(spark, "catalog:default")
+    assert "Exchange" not in plan_of(records, capsys)
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, site, capsys):
     stages = Stages(spark, site)
     assert "EqualTo(encounter_id,7)" in plan_of(filter_encounters(stages.documents, ["7"]), capsys)
