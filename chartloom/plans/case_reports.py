@@ -94,7 +94,7 @@ def _run_stages(
         reports.code_sheet_reports(sheet, header),
         reports.summary_reports(summaries),
     ]
-    # Each file then holds one kind in id order, so that a reader can skip nearly all of them.
+    # Stored by kind and in id order, most row groups can be skipped when fetching one report.
     in_order = (kind.sortWithinPartitions("encounter_id", "piece_no") for kind in kinds)
     return sheet, reduce(DataFrame.union, in_order)
 
