@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.numbers import in_steps
 from chartloom.functions.text import word_set
 from chartloom.operators.graphs import reachable
-from chartloom.operators.skew import lookup, top_per_group
+from chartloom.operators.skew import full_width, lookup, top_per_group
 
 RULES_PER_CASE = 5
 
@@ -28,7 +28,11 @@ def relevant_rules(findings: DataFrame, rules: DataFrame, count: int = RULES_PER
         .withColumn("weight", F.ln(all_rules / F.size("rule_ids")))
     )
     case_words = F.array_distinct(F.flatten(F.collect_list(F.split("term", " "))))
-    cases = findings.groupBy("encounter_id").agg(case_words.alias("case_words"))
+    cases = (
+        findings.repartition(full_width(findings), "encounter_id")
+        .groupBy("encounter_id")
+        .agg(case_words.alias("case_words"))
+    )
     scores = (
         cases.select("encounter_id", F.explode_outer("case_words").alias("word"))
         .transform(lookup, index, ["word"], "inner")

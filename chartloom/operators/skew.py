@@ -43,12 +43,17 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle over all cores, for steps whose cost Spark cannot tell from the size of the input."""
+def full_width(rows: DataFrame) -> int:
+    """A number of partitions that keeps all cores busy; Spark does not coalesce a stated one."""
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle over all cores, for steps whose cost Spark cannot tell from the size of the input."""
     # On the bare keys, Spark would reuse an earlier shuffle that it has since coalesced.
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), F.hash(*keys))
+    return rows.repartition(full_width(rows), F.hash(*keys))
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:

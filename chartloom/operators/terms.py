@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.functions.arrays import bind
 from chartloom.functions.text import phrase, words
 from chartloom.operators.timeline import FACT_KEY
 
@@ -81,16 +82,24 @@ def _phrase_hits(facts: DataFrame, phrases: DataFrame) -> DataFrame:
 def _longest_matches(hits: Column) -> Column:
     """Walk the hits from left to right, taking the longest term at a word and skipping past it.
 
-    A term of several kinds has a hit for each, and all of them are taken.
+    A term of several kinds has a hit for each, and all of them are taken. The walk notes one
+    character per hit, since growing an array of the hits themselves would copy it at every step.
     """
 
-    def take_if_free(taken: Column, hit: Column) -> Column:
-        last = F.try_element_at(taken, F.lit(-1))
-        same_term = (hit["word_no"] == last["word_no"]) & (hit["end"] == last["end"])
-        blocked = (hit["word_no"] < last["end"]) & ~same_term
-        return F.when(blocked, taken).otherwise(F.concat(taken, F.array(hit)))
+    def walk(start: Column, end: Column, notes: Column) -> Column:
+        return F.struct(start.alias("word_no"), end.alias("end"), notes.alias("notes"))
 
-    return F.aggregate(hits, F.slice(F.array(F.get(hits, 0)), 1, 0), take_if_free)
+    def step(last: Column, hit: Column) -> Column:
+        same_term = (hit["word_no"] == last["word_no"]) & (hit["end"] == last["end"])
+        take = walk(hit["word_no"], hit["end"], F.concat(last["notes"], F.lit("+")))
+        skip = walk(last["word_no"], last["end"], F.concat(last["notes"], F.lit("-")))
+        return F.when(same_term | (hit["word_no"] >= last["end"]), take).otherwise(skip)
+
+    walked = F.aggregate(hits, walk(F.lit(0), F.lit(0), F.lit("")), step)
+    return bind(
+        F.split(walked["notes"], ""),
+        lambda notes: F.filter(hits, lambda _, index: notes[index] == "+"),
+    )
 
 
 def annotate_facts(

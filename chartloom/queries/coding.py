@@ -37,7 +37,7 @@ def case_rule_closure(
     stages = Stages(spark, source, years)
     relevant, citations = concurrently(
         spark,
-        lambda: materialize(rules.relevant_rules(stages.findings, stages.rules, count)),
+        lambda: rules.relevant_rules(stages.keep("findings").findings, stages.rules, count),
         lambda: rules.rule_citations(stages.rules),
     )
     return rules.rule_closure(relevant, citations)
