@@ -1,5 +1,6 @@
 """Joins, rankings and numberings that hold up when one key has a large share of all rows."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,8 @@ LARGE_GROUP_ROWS = 50_000
 
 Order = Sequence[Column | str]
 
+_lookup_numbers = itertools.count()
+
 
 def large_group_rows(rows: DataFrame) -> int:
     """The most rows of one group that a single task is given to sort or write."""
@@ -22,11 +25,20 @@ def large_group_rows(rows: DataFrame) -> int:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key; null is a key like any other.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle,
-    which an aggregate on the same key does not. Null-safe keys give the table its own shuffle.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
+    no later step relies on their partitioning. Every lookup therefore also joins on a hash of
+    the keys that no other step uses, for which the keys must have the same types on both sides.
     """
+    for key in keys:
+        ours, theirs = (side.schema[key].dataType.simpleString() for side in (rows, table))
+        if ours != theirs:
+            raise TypeError(f"{key} is {ours} on one side of a lookup and {theirs} on the other")
     other_keys = {key: f"_other_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in other_keys.items()]
+    seed = F.lit(next(_lookup_numbers))
+    matches = [
+        F.hash(seed, *other_keys) == F.hash(seed, *other_keys.values()),
+        *(F.col(key).eqNullSafe(F.col(other)) for key, other in other_keys.items()),
+    ]
     return rows.join(table.withColumnsRenamed(other_keys), matches, how).drop(*other_keys.values())
 
 

@@ -39,7 +39,7 @@ def test_a_large_group_is_numbered_exactly_by_several_tasks(spark, configure):
     assert shares.agg(F.max("count")).first()[0] < 9000
 
 
-def test_a_lookup_in_an_aggregate_is_split_when_skewed(spark, configure, capsys):
+def test_chained_lookups_in_aggregates_are_split_when_skewed(spark, configure, capsys):
     small = {
         "advisoryPartitionSizeInBytes": "10k", "skewJoin.skewedPartitionThresholdInBytes": "10k"
     }
@@ -47,9 +47,15 @@ def test_a_lookup_in_an_aggregate_is_split_when_skewed(spark, configure, capsys)
     rows = spark.range(0, 100_000, 1, 8).withColumn(
         "key", F.greatest(F.col("id") - 99_000, F.lit(0))
     )
-    joined = skew.lookup(rows, rows.groupBy("key").count(), ["key"])
+    counted = skew.lookup(rows, rows.groupBy("key").count(), ["key"])
+    joined = skew.lookup(counted, rows.groupBy("key").max("id"), ["key"])
     assert len(joined.collect()) == 100_000
-    assert "skew=true" in plan_of(joined, capsys)
+    assert plan_of(joined, capsys).count("skew=true") == 2
+
+
+def test_a_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="bigint"):
+        skew.lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
 
 
 @pytest.mark.parametrize("direct", [0, 10_000])
