@@ -25,7 +25,8 @@ _AGE_FOLLOWS = rf"(?i)^{SPACE}*+Age(?!\p{{L}})"
 def _mention(tokens: Column, index: Column, reading: Column, years: Years) -> Column:
     raw, date = tokens[index], reading["date"]
     valid = is_possible(reading)
-    birth = ~reading["has_time"] & raw.rlike("^[0-9]") & tokens[index + 1].rlike(_AGE_FOLLOWS)
+    following = F.concat_ws("", tokens[index + 1], F.get(tokens, index + 2))
+    birth = ~reading["has_time"] & raw.rlike("^[0-9]") & following.rlike(_AGE_FOLLOWS)
     verdict = F.when(~valid, "invalid").when(birth, "birth_date")
     if years is not None:
         verdict = verdict.when(reading["has_date"] & ~F.year(date).isin(*years), "other_year")

@@ -54,6 +54,10 @@ CUTS = {
     ],
     "10/3/2024 2:30 AM": [("2024-03-10 02:30", "10/3/2024 2:30 AM")],
     "2024/03/15 agent": [("2024-03-15 00:00", "2024/03/15 agent")],
+    "5/3/2024 AgeTime: 9:15": [
+        ("2024-03-05 00:00", "5/3/2024 Age"),
+        ("2024-03-05 09:15", "Time: 9:15"),
+    ],
     "DOB 2024/03/15 Age 0": [(None, "DOB 2024/03/15 Age 0")],
     "Woke at 6:00 AM": [(None, "Woke at 6:00 AM")],
     "Seen 2024-03-05 at 14:30": [(None, "Seen 2024-03-05 at 14:30")],
