@@ -13,6 +13,11 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def address(self) -> str:
+        """The folder's absolute path, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def _child(self, name: str):
         return self._new_path(self._path, name)
 
