@@ -16,8 +16,8 @@ class Template(NamedTuple):
 
 # Licenses and the names by which people refer to them.
 _NAMES = {
-    ("MIT", "permissive"): ["MIT License"],
-    ("ISC", "permissive"): ["ISC License"],
+    ("MIT", "permissive"): ["MIT License", "MIT"],
+    ("ISC", "permissive"): ["ISC License", "ISC"],
     ("Apache-2.0", "permissive"): ["Apache License, Version 2.0", "Apache 2.0"],
     ("BSD", "permissive"): ["BSD License"],
     ("BSD-2-Clause", "permissive"): ["BSD 2-Clause", "2-Clause BSD License"],

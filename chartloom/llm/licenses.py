@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,17 +30,20 @@ _CUES = (
     r"|(?:released|distributed|published|available)\W+under"
 )
 _REACH = 320
+_LEVEL = 5
 _WINNERS = 8
 _MIN_REDUCTION = 0.3
 
-_WORD = re.compile(r"(?i)spdx-license-identifier|[al]?gpl|[^\W\d_]+|\d+(?:\.\d+)*")
+_WORD = re.compile(
+    r"(?i)(?:v(?:ersion)?\W{0,4}(?=\d))?(spdx-license-identifier|[al]?gpl|[^\W\d_]+|\d+(?:\.\d+)*)"
+)
 # Words that say the same in a notice, and words that say nothing.
 _SPELLINGS = {
     "spdx-license-identifier": "licensed under",
     "licence": "license",
     "noderivs": "noderivatives",
     **dict.fromkeys(["licenced", "released", "distributed", "published", "available"], "licensed"),
-    **dict.fromkeys(["a", "an", "the", "of", "terms", "v", "version"], ""),
+    **dict.fromkeys(["a", "an", "the", "of", "terms"], ""),
 }
 # Words that make another license of a notice when they are added or left out.
 _NEGATIONS = {"not", "never", "longer"}
@@ -69,7 +73,7 @@ def _words(text: str, start: int, end: int) -> list[tuple[str, int, int]]:
     return [
         (word, *match.span())
         for match in _WORD.finditer(text, start, end)
-        for word in _SPELLINGS.get(match[0].lower(), match[0].lower().removesuffix(".0")).split()
+        for word in _SPELLINGS.get(match[1].lower(), match[1].lower().removesuffix(".0")).split()
     ]
 
 
@@ -95,20 +99,21 @@ class _Scanner:
     def __init__(self, templates: Sequence[Template], min_similarity: float):
         self._templates = templates
         self._wordings = [[w for w, *_ in _words(t.text, 0, len(t.text))] for t in templates]
+        self._pairs = {pair for words in self._wordings for pair in pairwise(words)}
         self._overlap = 2 * max(map(len, self._wordings))
         self._min_similarity = min_similarity
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
-        """One without a dictionary, then one for each template."""
-        raw = zstandard.DICT_TYPE_RAWCONTENT
-        dictionaries = (
-            zstandard.ZstdCompressionDict(" ".join(words).encode(), raw) for words in self._wordings
-        )
-        return [zstandard.ZstdCompressor(5, dict_data=each) for each in (None, *dictionaries)]
+        """One with a dictionary that is of no help, then one for each template."""
+        contents = [bytes(64), *(" ".join(words).encode() for words in self._wordings)]
+        raw = (zstandard.ZstdCompressionDict(c, zstandard.DICT_TYPE_RAWCONTENT) for c in contents)
+        return [zstandard.ZstdCompressor(_LEVEL, dict_data=dictionary) for dictionary in raw]
 
     def _savings(self, words: Sequence[str]) -> list[int]:
-        data = " ".join(words).encode()
+        # Word pairs of no template save next to nothing, and add noise from entropy coding.
+        paired = [k for k, pair in enumerate(pairwise(words)) if pair in self._pairs]
+        data = " ".join(words[k] for k in sorted({*paired, *(k + 1 for k in paired)})).encode()
         alone, *helped = (len(compressor.compress(data)) for compressor in self._compressors)
         return [alone - size for size in helped]
 
@@ -130,12 +135,15 @@ class _Scanner:
 
     def _best(self, words: Sequence[str]) -> tuple[Template, float, _Wording] | None:
         """Among the templates that compress the words best, the confirmed one that covers most."""
-        reductions = [saved / own for saved, own in zip(self._savings(words), self._own_savings)]
-        ranking = sorted(enumerate(reductions), key=lambda entry: -entry[1])
+        savings = self._savings(words)
+        reductions = [saved / own for saved, own in zip(savings, self._own_savings)]
+        # Bytes alone would favour long templates that fit in part, and shares alone short ones.
+        ranking = sorted(
+            (entry for entry in enumerate(reductions) if entry[1] >= _MIN_REDUCTION),
+            key=lambda entry: -savings[entry[0]] * entry[1],
+        )
         confirmed = []
         for number, reduction in ranking[:_WINNERS]:
-            if reduction < _MIN_REDUCTION:
-                break
             wording = _compare(self._wordings[number], words)
             lost, new = (any(w[0].isdigit() for w in ws) for ws in (wording.missing, wording.added))
             other_version = lost and (new or wording.missing[-1] == self._wordings[number][-1])

@@ -172,6 +172,7 @@ def _features(text: str, span: Span) -> list[float]:
         *(mark in value for mark in " .-:["),
         words_since(CUES[kind]),
         words_since(COUNTER_CUES),
+        words_since(CUES[kind]) < words_since(COUNTER_CUES),
         before.rstrip("\"' ").endswith((":", "=")),
         bool(regex.search(r"\d\W{0,2}$", before)),
         bool(regex.match(r"\W{0,2}\d", after)),

@@ -83,11 +83,12 @@ def _statement(chance: random.Random) -> tuple[str, str, str | None]:
     form = chance.choice(_PERSONAL.get(kind, ()) + 2 * _AMBIGUOUS.get(kind, ()))
     link = chance.choice([" ", ": ", " = ", ' = "', " is ", " number ", " no. ", " me on "])
     value = _fill(form, kind, chance)
+    cue, counter_cue = chance.choice(CUES[kind]), chance.choice(COUNTER_CUES)
     if chance.random() < 0.5:
-        return chance.choice(CUES[kind]) + link, value, kind
+        return chance.choice(["", "", f"{counter_cue}, "]) + cue + link, value, kind
     if form in _PERSONAL.get(kind, ()):
         return "", value, kind
-    return chance.choice(["", chance.choice(COUNTER_CUES) + link]), value, None
+    return chance.choice(["", "", counter_cue + link, f"{cue}, {counter_cue}{link}"]), value, None
 
 
 def _passage(seed: int) -> dict:

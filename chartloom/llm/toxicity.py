@@ -43,20 +43,27 @@ _VERDICT = "score double, evidence array<struct<doc_id: long, label: int, cosine
 
 
 def _term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and hash of every word, and of the stem of every longer word."""
+    """The row and even hash of every word, and of the stem of every longer word."""
     words = Words(plain_lower(texts), _IS_WORD_BYTE)
     is_long = words.end - words.start > _STEM_BYTES
     present = np.column_stack([np.ones_like(is_long), is_long])
     hashes = np.column_stack([words.hashes(), words.hashes(_STEM_BYTES)])
-    return np.repeat(words.row, 1 + is_long), hashes[present].view(np.int64)
+    return np.repeat(words.row, 1 + is_long), hashes[present].view(np.int64) & ~1
 
 
 def _known_terms(vocabulary: np.ndarray, texts: pa.Array) -> TermCounts:
+    """Each term has two slots: one for its first use in a text, and one for all further uses.
+
+    A cosine ignores magnitude, and could otherwise not tell a passing mention from insistence.
+    """
     rows, hashes = _term_hashes(texts)
     slots = np.searchsorted(vocabulary, hashes)
     known = np.flatnonzero(slots < len(vocabulary))
     known = known[vocabulary[slots[known]] == hashes[known]]
-    return count_terms(rows[known], slots[known], len(vocabulary))
+    rows, slots = rows[known], 2 * slots[known] + 1
+    width = 2 * len(vocabulary)
+    slots[np.unique(rows * width + slots, return_index=True)[1]] -= 1
+    return count_terms(rows, slots, width)
 
 
 def _unit_weights(terms: TermCounts, idf: np.ndarray) -> np.ndarray:
@@ -65,12 +72,13 @@ def _unit_weights(terms: TermCounts, idf: np.ndarray) -> np.ndarray:
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """The sorted hashes of the terms that are far commoner in toxic examples, by a G-test."""
+    """The sorted hashes of the terms that toxic examples use or repeat far more, by a G-test."""
     examples, all_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
 
     def distinct_terms(texts: pa.Array) -> list[np.ndarray]:
         rows, hashes = _term_hashes(texts)
-        return [np.unique(each) for each in by_row(hashes, rows, len(texts))]
+        counted = (np.unique_counts(each) for each in by_row(hashes, rows, len(texts)))
+        return [np.concatenate([used, used[counts > 1] | 1]) for used, counts in counted]
 
     def likelihood(toxic: Column, clean: Column) -> Column:
         parts = (F.when(n > 0, n * F.log(n / (toxic + clean))).otherwise(0) for n in (toxic, clean))
@@ -91,7 +99,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
     significant = gain > 2 * log(examples + 1) + 6
     strong = toxic * other_clean > _MIN_ODDS_RATIO * clean * other_toxic
     best = counts.where(significant & strong).orderBy(gain.desc(), "term").limit(max_terms)
-    return np.sort(np.array([row.term for row in best.collect()], np.int64))
+    return np.unique(np.array([row.term & ~1 for row in best.collect()], np.int64))
 
 
 def _vote(labels: np.ndarray, cosines: np.ndarray) -> float:
@@ -144,10 +152,10 @@ def fit_toxicity_model(
     sample = materialize(labelled_sample(docs, labels, max_examples))
     vocabulary = _telling_terms(sample, max_terms)
     counter = partial(_known_terms, vocabulary)
-    idf = inverse_document_frequencies(docs, counter, len(vocabulary))
+    idf = inverse_document_frequencies(docs, counter, 2 * len(vocabulary))
     doc_ids, known, terms = collect_examples(sample, counter)
     weights = _unit_weights(terms, idf)
-    index = BlockMaxIndex(terms.row, terms.slot, weights, len(vocabulary))
+    index = BlockMaxIndex(terms.row, terms.slot, weights, len(idf))
 
     votes = np.zeros(len(known))
     vectors = zip(*(by_row(part, terms.row, len(known)) for part in (terms.slot, weights)))
