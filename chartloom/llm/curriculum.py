@@ -35,7 +35,7 @@ def rotating_schedules(
 
 
 def _integrated(schedules: DataFrame) -> DataFrame:
-    """Per ``group``: clean ``weights``, the ``areas`` up to each of them, and the whole ``area``."""
+    """Per ``group``: clean ``weights``, the ``areas`` up to each, and the whole ``area``."""
     clean = F.transform(
         F.col("weights").cast("array<double>"),
         lambda weight: F.when((weight > 0) & (weight < float("inf")), weight).otherwise(0.0),

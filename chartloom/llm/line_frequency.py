@@ -17,9 +17,9 @@ MAX_REMOVED_SHARE = 0.5
 def _line_digests(text: Column | str) -> Column:
     """Each non-blank line's ``number``, and the hash and length of its normal form."""
     spaced = F.regexp_replace(F.lower(or_empty(text)), r"[ \t\x0B\f\r]{2,}+|[\t\x0B\f\r]", " ")
-    lines = F.transform(F.split(F.regexp_replace(spaced, "[0-9]++", "0"), "\n"), lambda x: F.trim(x))
+    lines = F.split(F.regexp_replace(spaced, "[0-9]++", "0"), "\n")
     digests = F.transform(
-        lines,
+        F.transform(lines, lambda line: F.trim(line)),
         lambda line, number: F.struct(
             number.alias("number"), F.xxhash64(line).alias("line"), F.length(line).alias("length")
         ),

@@ -85,7 +85,7 @@ def fit_span_model(
     Three quarters of the passages grow the trees. The others calibrate them, and set each kind's
     threshold so that it reaches ``min_precision``. Spans with a null part are ignored.
     """
-    complete = F.filter("spans", lambda span: span["kind"].isNotNull() & (span["start"] < span["end"]))
+    complete = F.filter("spans", lambda s: s["kind"].isNotNull() & (s["start"] < s["end"]))
     texts = passages.select(or_empty("text").alias("text"), complete.alias("spans"))
     proposed = texts.withColumn("passage", F.xxhash64("text")).mapInArrow(
         _labelled_candidates, "passage long, kind string, label boolean, features array<double>"

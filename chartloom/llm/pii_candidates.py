@@ -113,18 +113,24 @@ _LOOSE = (
     ),
     _Generator("ip", r"(?:\d\[?\.\]?\d*){3}", r"(?<![\d.])\d{1,3}(?:(?:\.|\[\.\])\d{1,3}){3}\b"),
     _Generator("ip", r"(?i):[\da-f]*:", r"(?i)(?<![\w:])(?:[\da-f]{1,4}::?){2,7}[\da-f]{1,4}\b"),
-    _Generator("card", r"(?:\d[ .-]?){13}", r"(?<!\d)\d{4}([ .-]?)\d{4,6}\1\d{4,5}(?:\1\d{1,4})?\b"),
+    _Generator(
+        "card", r"(?:\d[ .-]?){13}", r"(?<!\d)\d{4}([ .-]?)\d{4,6}\1\d{4,5}(?:\1\d{1,4})?\b"
+    ),
     _Generator(
         "phone",
         r"(?:\d[ ()./-]*){7}",
         r"(?<![\w+])(?=(?:[ ()./+-]{0,2}\d){7})\+?\(?\d{1,12}(?:[ ()./-]{1,2}\d{2,8}){0,5}\b",
     ),
-    _Generator("iban", r"[A-Z]{2}\d\d", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
+    _Generator(
+        "iban", r"[A-Z]{2}\d\d", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"
+    ),
     _Generator("id_number", r"\d{4}", r"\b(?:\d{3}[ -]\d\d[ -]\d{4}|[A-Z]{0,2}\d{6,11}[A-Z]?)\b"),
     _Generator("birth_date", _DATE, _DATE),
     _Generator("secret", _SECRET_LABEL, rf"{_SECRET_LABEL}\K[^\s\"',;]{{6,}}+"),
     _Generator("secret", r"\d[\w-]{10}|[\w-]{10}\d", r"(?<![\w-])(?=[\w-]*?\d)[\w-]{20,}+"),
-    _Generator("address", rf"\d .{{1,64}} {_STREET}", rf"\b\d{{1,5}} (?:\p{{Lu}}\w+ ){{1,3}}{_STREET}"),
+    _Generator(
+        "address", rf"\d .{{1,64}} {_STREET}", rf"\b\d{{1,5}} (?:\p{{Lu}}\w+ ){{1,3}}{_STREET}"
+    ),
     _Generator("name", _NAME_LABEL, rf"{_NAME_LABEL}\K\p{{Lu}}[\w'-]+(?: \p{{Lu}}[\w'-]+){{0,2}}"),
 )
 

@@ -132,8 +132,8 @@ class QualityModel:
             return np.ones(len(vectors))
         last = -min(neighbours, len(self.labels))
         prior = _PRIOR_WEIGHT * self.labels.mean()
-        shares = []
-        for block in np.array_split(vectors, 1 + len(vectors) * len(self.labels) // _BLOCK_PRODUCTS):
+        blocks, shares = 1 + len(vectors) * len(self.labels) // _BLOCK_PRODUCTS, []
+        for block in np.array_split(vectors, blocks):
             cosines = block @ self.examples.T
             least = np.partition(cosines, last, axis=1)[:, [last]]
             row, example = np.divmod(np.flatnonzero(cosines >= least - _TIE), len(self.labels))

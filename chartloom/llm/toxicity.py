@@ -84,7 +84,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
         parts = (F.when(n > 0, n * F.log(n / (toxic + clean))).otherwise(0) for n in (toxic, clean))
         return sum(parts)
 
-    terms = sample.select("label", F.explode(map_texts(distinct_terms, "array<long>")).alias("term"))
+    terms = sample.withColumn("term", F.explode(map_texts(distinct_terms, "array<long>")))
     counts = terms.groupBy("term").agg(
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
     )

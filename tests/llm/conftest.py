@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tests.llm import corpus
 
 # Names that the operators use for their results and on the way to them.
-CLASHING_NAMES = """row_key document salt salts row digest kept score evidence size position positions
+CLASHING_NAMES = """row_key document salt salts row digest kept score evidence size position
     fingerprint n_words base_failed clean_text depleted notices usage spans strict_spans label host
-    lines ids shard group content target _rank""".split()
+    lines ids shard group content target positions _rank""".split()
 
 
 @pytest.fixture(scope="session")

@@ -76,6 +76,7 @@ def test_the_prior_is_smoothed_level_by_level(stored, model):
 def test_no_pages_no_languages_and_too_many(stored, model):
     assert identify_languages(stored([], PAGES, files=1), model).isEmpty()
     blank = fit_text_model(stored([], LABELLED, files=1))
-    assert tuples(identify_languages(stored([(1, "a.de", "hi")], PAGES), blank), "lang") == [("und",)]
+    unknown = identify_languages(stored([(1, "a.de", "hi")], PAGES), blank)
+    assert tuples(unknown, "lang") == [("und",)]
     with pytest.raises(ValueError, match="more than 1 languages"):
         fit_text_model(stored([("a", "de"), ("b", "en")], LABELLED), max_languages=1)

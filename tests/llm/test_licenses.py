@@ -45,10 +45,8 @@ def test_statements_in_other_words(stored):
 
 def test_differences_are_reported_and_restrictions_refused(stored):
     grant = next(each.text for each in TEMPLATES if each.text.startswith("Permission is"))
-    edited, restricted = scanned(
-        stored,
-        [grant.replace("any person", "anybody"), grant.replace("to deal", "to deal non-commercial")],
-    )
+    changes = ("any person", "anybody"), ("to deal", "to deal non-commercial")
+    edited, restricted = scanned(stored, [grant.replace(*change) for change in changes])
     (notice,) = edited["notices"]
     assert (notice["missing"], notice["added"]) == (["any", "person"], ["anybody"])
     assert restricted["notices"] == []

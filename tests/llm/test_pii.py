@@ -51,7 +51,7 @@ PLAIN_RULES = {
     "card": (r"[0-9]([ -]?[0-9])+", lambda v: 13 <= len(digits(v)) <= 19 and luhn(v)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15),
 }
-FRAGMENTS = [*"a@.+- (_é0٣", "a@b.c", "1.2.", "255", "256", "0007", "4222222222222", "+49 301234567"]
+FRAGMENTS = [*"a@.+- (_é0٣", "a@b.c", "1.2.", "255", "256", "0007", "4222222222222", "+4 9301234"]
 
 
 @settings(deadline=None, max_examples=1000)

@@ -57,7 +57,9 @@ def test_odd_rows_and_near_copies(stored):
     assert len(kept) == len(set(group.values())) and all(row[0] == row[2] for row in kept)
 
 
-@pytest.mark.parametrize("distance, segment_bits, cell_points", [(3, 2, 1024), (3, 4, 16), (5, 8, 64)])
+@pytest.mark.parametrize(
+    "distance, segment_bits, cell_points", [(3, 2, 1024), (3, 4, 16), (5, 8, 64)]
+)
 def test_links_connect_exactly_the_close_fingerprints(stored, distance, segment_bits, cell_points):
     chance = random.Random(distance)
     prints = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(6))]
