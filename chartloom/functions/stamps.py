@@ -48,6 +48,13 @@ def _any_stamp() -> str:
 _STAMP = _any_stamp()
 # Set around the stamps of a text in order to split it.
 _MARK = "\x1f"
+_BREAK = _MARK * 3
+# A visit label without a stamp after its colon, the further ones before that colon, or a sound one.
+_VISIT_LABELS = (
+    rf"(?i)(\G(?<=visit)[^:]*?Date of visi|Date of visi(?=t(?!{LABELLED_FORMS['visit'][1]})))(t)"
+    f"|({''.join(LABELLED_FORMS['visit'])})"
+)
+_LONG_TEXT_BYTES = 8192
 # The numbers of a stamp that is already known to have one of the forms.
 _FIELDS = (
     "(?is)^(?:Date of visit[^:]*+)?[^0-9]*+"
@@ -140,9 +147,19 @@ def repair(raw: Column, date: Column) -> Column:
     )
 
 
+def _without_idle_labels(text: Column) -> Column:
+    """The text with a ``_BREAK`` inside each visit label that starts no stamp.
+
+    That form reads on to the next colon, so a long run of such labels would take quadratic time.
+    Here only the first of a run looks ahead. The stamps of the text stay the same.
+    """
+    broken = F.regexp_replace(text, _VISIT_LABELS, f"$1$3{_BREAK}$2")
+    return F.when(F.octet_length(text) > _LONG_TEXT_BYTES, broken).otherwise(text)
+
+
 def has_form(text: Column, form: str) -> Column:
     """Whether the text holds a stamp of the named form."""
-    return F.exists(find_all(text, _STAMP), lambda raw: stamp_form(raw) == form)
+    return F.exists(find_all(_without_idle_labels(text), _STAMP), lambda s: stamp_form(s) == form)
 
 
 def leading_date(text: Column) -> Column:
@@ -162,6 +179,7 @@ def tokenize(text: Column) -> Column:
 
     Marking the stamps takes one scan. The rare text that holds the mark itself takes two.
     """
-    marked = F.split(F.regexp_replace(text, _STAMP, f"{_MARK}$0{_MARK}"), _MARK)
+    around = F.regexp_replace(_without_idle_labels(text), _STAMP, f"{_MARK}$0{_MARK}")
+    marked = F.split(F.replace(around, F.lit(_BREAK)), _MARK)
     pairs = F.zip_with(F.split(text, _STAMP), find_all(text, _STAMP), lambda a, b: F.array(a, b))
     return F.when(text.contains(_MARK), F.array_compact(F.flatten(pairs))).otherwise(marked)

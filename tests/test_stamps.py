@@ -1,12 +1,14 @@
 """Finding and reading stamps, and cutting text at them. All notes are made up for the tests."""
 
 import datetime
+import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from chartloom.functions import stamps
 from chartloom.functions.text import fold, sentences, words
 from chartloom.operators.chronology import with_segments
 from chartloom.operators.mentions import find_mentions, normalize_timestamps
@@ -127,6 +129,26 @@ def test_a_document_with_very_many_stamps_takes_linear_time(spark):
     assert with_segments(huge).select(F.size("segments")).first()[0] == 200_001
 
 
+@pytest.mark.parametrize("ending, found", [("", 0), (": soon", 0), (": 7/9/2024", 1), ("1:3PM", 1)])
+def test_very_many_visit_labels_take_linear_time(spark, ending, found):
+    text = F.concat(F.repeat(F.lit("Date of visit "), F.col("n")), F.lit(ending))
+    huge = spark.createDataFrame([(300_000,)], "n int").select(text.alias("text"))
+    tokens = stamps.tokenize(F.col("text"))
+    is_whole = F.array_join(tokens, "") == F.col("text")
+    assert huge.select(F.size(tokens), is_whole).first() == (2 * found + 1, True)
+
+
+def test_a_long_text_has_the_stamps_of_a_short_one(spark):
+    parts = ["Date of visit", "DATE OF VISIT 2", ":", " ", "5/3/2024", "2:30 PM", "Time", "Order "]
+    chance = random.Random(0)
+    short = texts(spark, {"".join(chance.choices(parts, k=9)) for _ in range(2000)})
+    plain, padded = (
+        F.filter(stamps.tokenize(F.concat("text", F.lit(padding))), lambda _, k: k % 2 == 1)
+        for padding in ("", "." * 9000)
+    )
+    assert short.where(plain != padded).isEmpty()
+
+
 def test_single_stamps_are_read_leniently(spark):
     cases = {
         "2024-03-05 14:30": (True, "2024-03-05 14:30:00", None),
