@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, DataType, StringType
 
 from chartloom.functions.arrays import collect_ordered, join_ordered
 from chartloom.functions.text import strip
@@ -19,17 +19,27 @@ PASSAGE_VERSION = ["record_id", "added_at"]
 
 # A run holds up to 2**14 consecutive row ids.
 _RUN_BITS = 14
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
 
 
-def text_columns(summaries: DataFrame, key: str = SUMMARY_KEY) -> list[str]:
-    """The string columns whose names do not suggest bookkeeping.
+def text_columns(summaries: DataFrame, key: str = SUMMARY_KEY, lists: bool = False) -> list[str]:
+    """The string columns, and with ``lists`` those of lists, whose names suggest no bookkeeping.
 
     The test is by substring, so it also drops ``provider_notes``; name the columns to keep it.
     """
+
+    def is_text(data_type: DataType) -> bool:
+        is_list = lists and isinstance(data_type, ArrayType)
+        return isinstance(data_type.elementType if is_list else data_type, StringType)
+
     return [
         field.name
         for field in summaries.schema
-        if isinstance(field.dataType, StringType)
+        if is_text(field.dataType)
         and field.name != key
         and not any(part in field.name.lower() for part in BOOKKEEPING_NAMES)
     ]
@@ -39,14 +49,65 @@ def _encounter_id(key: str) -> Column:
     return F.col(key).cast("string").alias("encounter_id")
 
 
+def _row_digest() -> Column:
+    return F.md5(F.to_json(F.struct("*"), _EXACT_JSON))
+
+
+def _require_text(table: DataFrame, key: str, columns: Sequence[str], *others: str) -> None:
+    require_columns(table, [key, *columns, *others], "summaries")
+    if not columns:
+        raise ValueError(f"summaries: no text column among {table.columns}")
+
+
+def with_row_ids(table: DataFrame, key: str = SUMMARY_KEY, order: Sequence[str] = ()) -> DataFrame:
+    """The table with a ``row_id`` that gives the reading order within each key.
+
+    That is its own, unless it has none or an ``order`` is named. Then the distinct rows are
+    numbered by those columns, and further by their content, so that every run agrees.
+    """
+    if "row_id" in table.columns and not order:
+        return table
+    require_columns(table, [key, *order], "summaries")
+    distinct = table.withColumn("_digest", _row_digest()).dropDuplicates(["_digest"])
+    return number_within(distinct, [key], [*order, "_digest"], "row_id").drop("_digest")
+
+
+def row_records(
+    table: DataFrame, key: str, columns: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
+    """A collection record for every distinct row that has a key and some text.
+
+    A string is one cell and a list has one per item; ``text`` joins the stripped, non-blank ones.
+    The id follows from the row's content, and ``place`` holds its ``order`` columns.
+    """
+    _require_text(table, key, columns, *order)
+    lists = (
+        F.col(name) if isinstance(table.schema[name].dataType, ArrayType) else F.array(name)
+        for name in columns
+    )
+    cells = F.transform(F.flatten(F.array_compact(F.array(*lists))), strip)
+    rows = table.select(
+        _encounter_id(key),
+        _row_digest().alias("digest"),
+        F.struct(F.lit(0).alias("_first"), *order).alias("place"),
+        F.array_join(F.array_remove(cells, ""), " ").alias("text"),
+    )
+    usable = rows.where(F.col("encounter_id").isNotNull() & (F.col("text") != ""))
+    return usable.distinct().select(_record_id("encounter_id", "digest"), "*").drop("digest")
+
+
+def numbered_records(records: DataFrame) -> DataFrame:
+    """Add ``record_no``, which counts ``row_records`` within their encounter by place and text."""
+    return number_within(records, ["encounter_id"], ["place", "text", "id"], "record_no")
+
+
 def _text_rows(
     summaries: DataFrame, columns: Sequence[str] | None, key: str, carry: Sequence[str] = ()
 ) -> DataFrame:
     """The rows that have a key, each with its text columns as the array ``cells``."""
     columns = text_columns(summaries, key) if columns is None else columns
-    require_columns(summaries, [key, "row_id", *columns], "summaries")
-    if not columns:
-        raise ValueError(f"summaries: no text column among {summaries.columns}")
+    _require_text(summaries, key, columns)
+    summaries = with_row_ids(summaries, key)
     cells = [
         F.struct(
             F.lit(number).alias("column_no"),

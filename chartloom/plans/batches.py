@@ -1,12 +1,13 @@
 """Feeding dated batches into a store, one commit each."""
 
 import datetime
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.dates import moment
+from chartloom.sources.fingerprints import fingerprints
 from chartloom.sources.store import Store, Transaction
 
 Batches = Mapping[datetime.date, DataFrame]
@@ -25,10 +26,19 @@ def by_quarter(rows: DataFrame, column: str) -> Batches:
 
 
 def apply_in_order(
-    store: Store, batches: Batches, apply: Callable[[Transaction, DataFrame, datetime.date], object]
+    store: Store,
+    batches: Batches,
+    identity: Sequence[str],
+    apply: Callable[[Transaction, DataFrame, datetime.date], object],
 ) -> None:
-    """Commit the batches by date, leaving out those up to the last one that the store has."""
-    for name in sorted(batches):
-        if name.isoformat() > store.properties.get("last_batch", ""):
-            with store.transaction(last_batch=name.isoformat()) as change:
+    """Commit the batches by date, leaving out those that the store has with the very same rows.
+
+    Rows are told apart by their ``identity`` columns. A batch that has gained late rows is applied
+    again as a whole, so ``apply`` must ignore the rows that it has seen.
+    """
+    names = sorted(batches)
+    for name, rows in zip(names, fingerprints(*(batches[n].select(*identity) for n in names))):
+        applied = store.properties.get("batches", {})
+        if applied.get(str(name)) != rows:
+            with store.transaction(batches=applied | {str(name): rows}) as change:
                 apply(change, batches[name], name)

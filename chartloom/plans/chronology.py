@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.segments import DEFAULT_YEARS, Years
 from chartloom.operators import chronology
 from chartloom.operators.chronology import RECORD_COLUMNS
-from chartloom.operators.documents import current_documents, newer_documents
+from chartloom.operators.documents import VERSION_KEY, current_documents, newer_documents
 from chartloom.plans.batches import Batches, apply_in_order
 from chartloom.sources.csv_files import read_csv, read_exports, write_csv
 from chartloom.sources.schemas import DOCUMENT_COLUMNS, require_columns
@@ -71,20 +71,22 @@ def merge_documents(
 ) -> None:
     """Replace the stored records of the documents that the batch has a newer version of.
 
-    Only those documents are cut. Older and repeated versions change nothing.
+    Only those documents are cut. Older and repeated versions change nothing. ``name`` is the
+    batch's first day, and a batch that comes again counts once among a document's ``writes``.
     """
     require_columns(batch, DOCUMENT_COLUMNS, "documents")
-    stored = change.read("chronology", MERGED_RECORDS)
+    stored = change.read("chronology", MERGED_RECORDS, near=batch.select("document_id"))
+    further = (F.col("stored.filed_at").cast("date") < name).cast("int")
     newer = newer_documents(batch, stored_versions(stored, "first_batch", "writes")).select(
         *DOCUMENT_COLUMNS,
         F.coalesce("stored.first_batch", F.lit(name)).alias("first_batch"),
-        (F.coalesce("stored.writes", F.lit(0)) + 1).alias("writes"),
+        F.coalesce(F.col("stored.writes") + further, F.lit(1)).alias("writes"),
     )
     records = chronology.cut_records(newer, years).select(*stored.columns)
     change.upsert("chronology", records, ["document_id"])
 
 
 def refresh_chronology(store: Store, batches: Batches, years: Years = DEFAULT_YEARS) -> DataFrame:
-    """Merge the batches that the store has not seen yet, and return its chronology."""
-    apply_in_order(store, batches, partial(merge_documents, years=years))
+    """Merge the batches that are new or have gained rows, and return its chronology."""
+    apply_in_order(store, batches, VERSION_KEY, partial(merge_documents, years=years))
     return store.read("chronology", MERGED_RECORDS)

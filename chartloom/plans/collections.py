@@ -13,11 +13,16 @@ from chartloom.operators import corpus
 from chartloom.operators.documents import encounter_ids, filter_encounters
 from chartloom.plans.batches import Batches, apply_in_order
 from chartloom.session import concurrently
-from chartloom.sources.schemas import SUMMARY_KEY, require_columns
+from chartloom.sources.schemas import SUMMARY_KEY, require_rows
+from chartloom.sources.scratch import materialize
 from chartloom.sources.store import Store, Transaction
 
 log = logging.getLogger(__name__)
 
+# The table of records that hold only until one with the same id is added.
+STAND_INS = "stand_ins"
+
+_BY_ENCOUNTER = ["encounter_id"]
 _REVISED_RECORDS = (
     "id string, encounter_id string, text string, revision int, last_batch date, "
     "embedding array<float>"
@@ -40,15 +45,29 @@ class Collection:
             raise ValueError(f"{path} was embedded with {stored}, not with {self._identity}")
 
     def records(self) -> DataFrame:
-        """The stored records."""
-        return self.store.read("records")
+        """The stored records, and the stand-ins for ids that have none."""
+        records = self.store.read("records")
+        if STAND_INS not in self.store:
+            return records
+        return records.unionByName(self.store.read(STAND_INS).join(records, "id", "left_anti"))
 
     def add(self, records: DataFrame) -> int:
         """Embed and store the records whose id is new, and return their number."""
         stored = self.store.read("records", "id string")
         new = records.join(stored, "id", "left_anti").select(*records.columns)
         with self.store.transaction(embedder=self._identity) as change:
-            return change.append("records", self.embedder.embed(new, "text")).count()
+            return change.append("records", self.embedder.embed(new, "text"), _BY_ENCOUNTER).count()
+
+    def mirror(self, records: DataFrame, table: str = "records") -> int:
+        """Make a table hold just these records; embed the new or reworded ones and count them."""
+        key, wording = [*_BY_ENCOUNTER, "id"], F.xxhash64("text").alias("wording")
+        records = materialize(records)
+        stored = self.store.read(table, records.schema).select(*key, wording)
+        new = records.select("*", wording).join(stored, stored.columns, "left_anti")
+        embedded = self.embedder.embed(new.select(*records.columns), "text")
+        with self.store.transaction(embedder=self._identity) as change:
+            gone = stored.join(records, key, "left_anti")
+            return change.upsert(table, embedded, key, delete=gone).count()
 
     def upsert(self, change: Transaction, records: DataFrame) -> None:
         """Embed the records and let them replace those with the same id when ``change`` commits."""
@@ -62,9 +81,18 @@ def index_summaries(
     by_cell: bool = False,
     columns: Sequence[str] | None = None,
     key: str = SUMMARY_KEY,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Add a record per encounter, or per text cell, to the collection and return all it holds."""
     columns = corpus.text_columns(summaries, key) if columns is None else columns
+    summaries = corpus.with_row_ids(summaries, key, order)
+    if "records" in collection.store:
+        # The keys alone tell which encounters have something new; the others' text stays put.
+        unit = [*_BY_ENCOUNTER, "row_id"] if by_cell else _BY_ENCOUNTER
+        summaries = summaries.withColumn("encounter_id", F.col(key).cast("string"))
+        stored = collection.store.read("records").select(*unit)
+        new = summaries.select(*unit).distinct().join(stored, unit, "left_anti")
+        summaries = filter_encounters(summaries, materialize(encounter_ids(new)))
     if by_cell:
         records = corpus.cell_records(corpus.text_cells(summaries, columns, key))
     else:
@@ -74,24 +102,48 @@ def index_summaries(
     return collection.records()
 
 
-def build_index(summaries: DataFrame, collection: Collection, key: str = SUMMARY_KEY) -> DataFrame:
+def build_index(
+    summaries: DataFrame,
+    collection: Collection,
+    key: str = SUMMARY_KEY,
+    columns: Sequence[str] | None = None,
+    order: Sequence[str] = (),
+) -> DataFrame:
     """``index_summaries`` as a job of its own, for which an empty table is an error."""
-    if require_columns(summaries, [key], "summaries").isEmpty():
-        raise ValueError("summaries: the table is empty")
-    return index_summaries(summaries, collection, key=key)
+    require_rows(summaries, [key], "summaries")
+    return index_summaries(summaries, collection, columns=columns, key=key, order=order)
+
+
+def index_rows(
+    table: DataFrame,
+    collection: Collection,
+    key: str,
+    columns: Sequence[str] | None = None,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Make the collection hold one record per row of any table, and return them numbered.
+
+    Run again, it embeds only new rows and drops the records of rows that have gone.
+    """
+    columns = corpus.text_columns(table, key, lists=True) if columns is None else columns
+    require_rows(table, [key, *columns, *order], "the table to index")
+    added = collection.mirror(corpus.row_records(table, key, columns, order))
+    log.info("Added %d records from columns %s to %s", added, columns, collection.store.path)
+    numbered = corpus.numbered_records(collection.records())
+    return numbered.select("encounter_id", "record_no", "text", "embedding")
 
 
 def refresh_index(collection: Collection, batches: Batches) -> DataFrame:
-    """Take in the batches of summary rows not seen yet, embedding only the texts that change.
+    """Take in the summary rows not seen yet, batch by batch, embedding only the texts that change.
 
     Cells are stored beside the records, because a late row may belong before earlier text.
     """
 
     def apply(change: Transaction, batch: DataFrame, name: datetime.date) -> None:
         cells = corpus.text_cells(batch).withColumn("batch", F.lit(name))
-        unseen = cells.join(change.read("cells", cells.schema), "row_id", "left_anti")
-        added = change.append("cells", unseen)
-        changed = filter_encounters(change.read("cells"), encounter_ids(added))
+        seen = change.read("cells", cells.schema, near=corpus.summary_encounters(batch))
+        added = change.append("cells", cells.join(seen, "row_id", "left_anti"), _BY_ENCOUNTER)
+        changed = added.unionByName(filter_encounters(seen, encounter_ids(added)))
         revisions = changed.groupBy("encounter_id").agg(
             F.size(F.collect_set("batch")).alias("revision"), F.max("batch").alias("last_batch")
         )
@@ -101,7 +153,7 @@ def refresh_index(collection: Collection, batches: Batches) -> DataFrame:
             change, revised.select("id", "encounter_id", "text", "revision", "last_batch")
         )
 
-    apply_in_order(collection.store, batches, apply)
+    apply_in_order(collection.store, batches, ["row_id"], apply)
     return collection.store.read("records", _REVISED_RECORDS)
 
 

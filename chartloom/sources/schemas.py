@@ -35,3 +35,10 @@ def require_columns(table: DataFrame, columns: Iterable[str], what: str) -> Data
     if missing:
         raise ValueError(f"{what}: missing columns {missing}; found {table.columns}")
     return table
+
+
+def require_rows(table: DataFrame, columns: Iterable[str], what: str) -> DataFrame:
+    """``require_columns`` for a table that must not be empty either."""
+    if require_columns(table, columns, what).isEmpty():
+        raise ValueError(f"{what}: the table is empty")
+    return table

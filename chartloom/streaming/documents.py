@@ -12,7 +12,13 @@ from chartloom.functions.numbers import percentage
 from chartloom.functions.segments import DEFAULT_YEARS, Years
 from chartloom.operators import chronology, terms
 from chartloom.operators.bursts import BURST_GAP_HOURS, BURSTS, filing_bursts
-from chartloom.operators.documents import VERSION_KEY, newer_documents, with_encounter, with_text
+from chartloom.operators.documents import (
+    VERSION_KEY,
+    newer_documents,
+    same_documents,
+    with_encounter,
+    with_text,
+)
 from chartloom.operators.skew import lookup
 from chartloom.operators.timeline import FACT_KEY, fact_copies
 from chartloom.plans.chronology import RECORDS, stored_versions
@@ -27,7 +33,8 @@ def maintain_chronology(
     """Keep the table ``chronology``: the records of each document's newest version."""
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        stored = change.read("chronology", f"{RECORDS}, filed_at timestamp_ntz")
+        columns = f"{RECORDS}, filed_at timestamp_ntz"
+        stored = change.read("chronology", columns, near=batch.select("document_id"))
         records = chronology.cut_records(newer_documents(batch, stored_versions(stored)), years)
         change.upsert("chronology", records.select(*stored.columns), ["document_id"])
 
@@ -40,25 +47,28 @@ def maintain_daily_facts(
     """Keep the table ``facts``: each day's distinct facts and how many documents state them.
 
     Facts are also stored per document, so that an amendment can withdraw what it no longer says.
-    Only the facts of the documents that change are counted again.
+    Only the facts of the documents that change are counted again, within their own encounters.
     """
+    placing = ["encounter_id", "document_id"]
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        known = change.read("versions", batch.select(*VERSION_KEY).schema)
+        versions = batch.select(*VERSION_KEY, "encounter_id")
+        known = change.read("versions", versions.schema, near=batch.select("document_id"))
         newer = newer_documents(batch, known)
         stated = (
             fact_copies(chronology.cut_records(newer, years))
             .groupBy("document_id", *FACT_KEY)
             .agg(F.min("timestamp").alias("first_seen"))
         )
-        replaced = change.upsert("versions", newer.select(*VERSION_KEY), ["document_id"])
-        withdrawn = change.read("statements", stated.schema).join(
-            replaced, "document_id", "left_semi"
-        )
-        stated = change.upsert("statements", stated, ["document_id"], delete=replaced)
-        touched = stated.unionByName(withdrawn).select(*FACT_KEY).distinct()
+        arrived = change.upsert("versions", newer.select(*versions.columns), ["document_id"])
+        replaced = materialize(same_documents(known, arrived).select(*placing))
+        before = change.read("statements", stated.schema, near=replaced.select("encounter_id"))
+        withdrawn = before.join(replaced, placing, "left_semi")
+        stated = change.upsert("statements", stated, placing, delete=replaced)
+        touched = materialize(stated.unionByName(withdrawn).select(*FACT_KEY).distinct())
+        after = change.read("statements", near=touched.select("encounter_id"))
         counted = (
-            lookup(change.read("statements"), touched, FACT_KEY, "left_semi")
+            lookup(after, touched, FACT_KEY, "left_semi")
             .groupBy(*FACT_KEY)
             .agg(F.count("*").alias("documents"), F.min("first_seen").alias("first_seen"))
         )
@@ -139,7 +149,8 @@ def maintain_filing_bursts(
     def apply(change: Transaction, batch: DataFrame) -> None:
         reach = F.timestamp_add("HOUR", F.lit(-gap_hours), F.min("filed_at")).alias("reach")
         reaches = batch.groupBy(*encounter).agg(reach)
-        reopened = lookup(change.read("bursts", BURSTS), reaches, encounter, "inner").where(
+        stored = change.read("bursts", BURSTS, near=batch.select(*encounter))
+        reopened = lookup(stored, reaches, encounter, "inner").where(
             F.col("last_filed_at") >= F.col("reach")
         )
         starts = (
@@ -147,8 +158,9 @@ def maintain_filing_bursts(
             .groupBy(*encounter)
             .agg(F.min("reach").alias("start"))
         )
-        change.append("versions", batch)
-        versions = lookup(change.read("versions"), starts, encounter, "inner")
+        change.append("versions", batch, sort_by=encounter)
+        filed = change.read("versions", near=batch.select(*encounter))
+        versions = lookup(filed, starts, encounter, "inner")
         redone = filing_bursts(versions.where(F.col("filed_at") >= F.col("start")), gap_hours)
         change.upsert("bursts", redone, [*encounter, "first_filed_at"], delete=reopened)
 

@@ -51,5 +51,5 @@ def maintain(
 
 def with_stored(change: Transaction, name: str, new: DataFrame, key: list[str]) -> DataFrame:
     """New rows together with the stored rows of the same keys, ready to be aggregated again."""
-    stored = lookup(change.read(name, new.schema), new.select(*key), key, "left_semi")
-    return new.unionByName(stored)
+    stored = change.read(name, new.schema, near=new.select(key[0]))
+    return new.unionByName(lookup(stored, new.select(*key), key, "left_semi"))

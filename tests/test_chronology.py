@@ -3,7 +3,9 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from chartloom.functions.dates import moment
 from chartloom.plans import chronology as plans
 from chartloom.plans.batches import by_quarter
 from chartloom.queries import chronology
@@ -41,7 +43,7 @@ def test_batches_resume_after_a_stop_and_replays_change_nothing(spark, site, exp
         plans.refresh_chronology(Store(spark, output), broken)
 
     store = Store(spark, output)
-    assert store.properties["last_batch"] == str(second)
+    assert list(store.properties["batches"]) == [str(first), str(second)]
     assert_rows(plans.refresh_chronology(store, batches), expected.refresh_chronology)
     assert store.version == len(batches)
 
@@ -50,6 +52,17 @@ def test_batches_resume_after_a_stop_and_replays_change_nothing(spark, site, exp
     assert_rows(store.read("chronology"), expected.refresh_chronology)
 
 
+def test_rows_that_reach_a_committed_quarter_later_are_taken_in(spark, site, expected, output):
+    documents, store = Tables(spark, site).documents, Store(spark, output)
+    early = (F.col("filed_at") < moment("2024-08-01")) & (F.crc32("document_id") % 5 > 0)
+    for rows in (documents.where(early), documents):
+        records = plans.refresh_chronology(store, by_quarter(rows, "filed_at"))
+    assert_rows(records, expected.refresh_chronology)
+    commits = store.version
+    plans.refresh_chronology(store, by_quarter(documents, "filed_at"))
+    assert store.version == commits
+
+
 def test_filing_lags_lie_at_about_the_right_place(spark, site, expected):
     rows = rows_of(chronology.approx_filing_lag(spark, site))
     assert len(rows) == 3 * len(expected.filing_lags)

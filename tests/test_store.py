@@ -1,11 +1,13 @@
 """Stored results and scratch space."""
 
+import datetime
 import os
 import pathlib
 from types import SimpleNamespace
 
 import pytest
 
+from chartloom.plans.chronology import MERGED_RECORDS, merge_documents
 from chartloom.sources import scratch
 from chartloom.sources import store as storage
 from chartloom.sources.store import Store
@@ -81,6 +83,37 @@ def test_merging_parts_keeps_updates_and_deletions(spark, output, monkeypatch):
     assert len({os.path.dirname(file) for file in store.read("t").inputFiles()}) <= 3
 
 
+def test_a_batch_of_one_document_reads_little_of_a_large_table(spark, table, configure, output):
+    # Hadoop's statistics leave out vectored reads.
+    configure({"parquet.hadoop.vectored.io.enabled": "false"})
+
+    def bytes_read():
+        systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(system.getBytesRead() for system in systems)
+
+    def merge(rows):
+        with store.transaction() as change:
+            merge_documents(change, rows, datetime.date(2024, 1, 1))
+
+    store = Store(spark, output)
+    columns = "'P' AS mrn", "'E' AS encounter_id", "TIMESTAMP_NTZ '2024-01-01' AS filed_at"
+    ids = spark.range(0, 600_000, 1, 1)
+    many = ids.selectExpr("sha2(string(id), 256) AS document_id", *columns)
+    records = many.selectExpr("*", "1 AS segment_no", "'text' AS content", "1 AS writes")
+    with store.transaction() as change:
+        empty = change.read("chronology", MERGED_RECORDS)
+        change.upsert("chronology", empty.unionByName(records, True), ["document_id"])
+
+    amended = (many.first().document_id, "P", "E", ["new"], None, datetime.datetime(2024, 2, 1))
+    start = bytes_read()
+    merge(table("encounter_documents", [amended]))
+    for_the_batch = bytes_read() - start
+    assert store.read("chronology").where("content = 'new'").count() == 1
+    start = bytes_read()
+    store.read("chronology").agg({"document_id": "max"}).collect()
+    assert for_the_batch < (bytes_read() - start) / 5
+
+
 def test_scratch_lies_in_the_shared_folder_and_only_its_own_is_removed(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
