@@ -16,10 +16,17 @@ def _years(text: str) -> Years:
     return None if text == "any" else tuple(int(year) for year in text.split(","))
 
 
+def _names(text: str) -> list[str]:
+    return text.split(",")
+
+
 # Parameters that are not read by the type of their default: how to read each, and its help.
 _PARAMETERS = {
     "source": (str, "folder of Parquet tables, or catalog:<database>"),
     "output": (str, "folder for what the job stores"),
+    "encounter_id": (str, "the encounter, exactly as the documents spell it"),
+    "columns": (_names, "text columns, such as history,findings; by default chosen by name"),
+    "order": (_names, "columns that give the reading order, such as updated_at"),
     "every": (str, "keep running, with a batch at this interval, such as '5 minutes'"),
     "years": (_years, "years whose dates are events, such as 2023,2024, or any"),
     "embedder": (pkgutil.resolve_name, "an embedder, as module:name"),

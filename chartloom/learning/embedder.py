@@ -6,38 +6,35 @@ same cases end up close. A word weighs as much as it is rare and recurs between
 """
 
 import logging
-import re
-import zlib
+from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.functions.arrays import bind
 from chartloom.functions.dates import moment
-from chartloom.functions.text import letter_words
+from chartloom.functions.text import letter_words, or_empty
 from chartloom.functions.vectors import dot, unit, vector_sum
 from chartloom.learning import TRAINING_CUTOFF
-from chartloom.models.embedders import ModelEmbedder
 from chartloom.operators.corpus import text_cells
 from chartloom.operators.skew import lookup, number_within
+from chartloom.sources.fingerprints import fingerprints
 from chartloom.sources.scratch import materialize
 from chartloom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 DIMENSION = 64
-# Bounds the stored model, which is sent to every executor, at 25 MB of vectors.
-MAX_WORDS = 100_000
 
+_FIXED_POINT = 2.0**32
 _SHRINKAGE = 3
 # Keeps words that never recur from vanishing altogether.
 _MIN_RECURRENCE = 0.01
 
 
 def _random_signs(word: str) -> Column:
-    bits = F.xxhash64(word)
     axes = F.sequence(F.lit(0), F.lit(DIMENSION - 1))
-    return F.transform(axes, lambda axis: F.getbit(bits, axis) - 0.5)
+    return bind(F.xxhash64(word), lambda bits: F.transform(axes, lambda k: F.getbit(bits, k) - 0.5))
 
 
 def _word_weights(usage: DataFrame, cells: int) -> DataFrame:
@@ -51,8 +48,7 @@ def _word_weights(usage: DataFrame, cells: int) -> DataFrame:
     luck = F.col("chances") * F.col("cells") / cells
     recurrence = (F.col("recurrences") - luck) / (F.col("chances") + _SHRINKAGE)
     weight = F.greatest(recurrence, F.lit(_MIN_RECURRENCE)) * F.ln((cells + 1) / F.col("cells"))
-    commonest = counted.orderBy(F.desc("cells"), "word").limit(MAX_WORDS)
-    return commonest.select("word", weight.alias("weight"), _random_signs("word").alias("signs"))
+    return counted.select("word", weight.alias("weight"))
 
 
 def fit(store: Store, cells: DataFrame) -> None:
@@ -69,9 +65,10 @@ def fit(store: Store, cells: DataFrame) -> None:
         .agg(F.count("*").alias("holders"))
     )
     weights = materialize(_word_weights(usage, max(1, cells.count())))
-    weighted = F.transform("signs", lambda sign: sign * F.col("weight"))
+    weighted = F.transform(_random_signs("word"), lambda sign: sign * F.col("weight"))
     rows = materialize(
-        usage.join(weights.select("word", weighted.alias("seed")), "word")
+        lookup(usage, weights.select("word", "weight"), ["word"], "inner")
+        .withColumn("seed", weighted)
         .groupBy("row_id")
         .agg(vector_sum("seed", DIMENSION).alias("sum"))
         .select("row_id", unit(F.col("sum")).alias("direction"))
@@ -84,32 +81,47 @@ def fit(store: Store, cells: DataFrame) -> None:
     vector = F.transform(unit(F.col("sum")), lambda x: (x * F.col("weight")).cast("float"))
     store.save(
         "model",
-        usage.join(weights, "word")
-        .join(centred, "row_id")
-        .groupBy("word", "weight")
+        usage.join(centred, "row_id")
+        .groupBy("word")
         .agg(vector_sum("offset", DIMENSION).alias("sum"))
+        .join(weights, "word")
         .select("word", vector.alias("vector")),
     )
 
 
-def load_embedder(store: Store) -> ModelEmbedder:
-    """The stored model as an embedder, for indexing summaries and answering questions."""
-    model = store.read("model").limit(MAX_WORDS).toArrow().sort_by("word")
-    vectors = model["vector"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSION)
-    shipped = store.spark.sparkContext.broadcast((model["word"].to_pylist(), vectors))
+@dataclass(frozen=True)
+class WordVectors:
+    """An embedder that joins a text's words to a table of vectors, however large, and adds them."""
 
-    def load():
-        known, table = shipped.value
-        place = {word: index for index, word in enumerate(known)}
+    model: DataFrame
+    name: str
+    dimension: int = DIMENSION
 
-        def encode(text: str) -> np.ndarray:
-            found = {place.get(word) for word in re.findall(r"[^\W\d_]+", text.lower())} - {None}
-            summed = table[sorted(found)].sum(axis=0, dtype=np.float64)
-            return summed / (np.linalg.norm(summed) or 1.0)
+    def embed(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add the ``embedding`` of ``column``: of unit length, or zero without a known word.
 
-        return lambda texts: [encode(text) for text in texts]
+        Equal texts are embedded once, and sums in fixed point do not depend on the order of words.
+        """
+        rows = materialize(rows.withColumn("_text", F.unhex(F.sha2(or_empty(column), 256))))
+        words = rows.dropDuplicates(["_text"]).select(
+            "_text", F.explode(F.array_distinct(letter_words(column))).alias("word")
+        )
+        steps = F.transform("vector", lambda x: F.rint(x * _FIXED_POINT).cast("long"))
+        embeddings = (
+            lookup(words, self.model.select("word", steps.alias("steps")), ["word"], "inner")
+            .groupBy("_text")
+            .agg(vector_sum("steps", DIMENSION).alias("sum"))
+            .select("_text", unit(F.col("sum")).alias("embedding"))
+        )
+        known = F.coalesce("embedding", F.lit([0.0] * DIMENSION)).cast("array<float>")
+        embedded = lookup(rows.drop("embedding"), embeddings, ["_text"])
+        return embedded.withColumn("embedding", known).drop("_text")
 
-    return ModelEmbedder(f"learned-{zlib.crc32(vectors.tobytes()):08x}", DIMENSION, load)
+
+def load_embedder(store: Store) -> WordVectors:
+    """The stored model as an embedder, for indexing summaries and answering questions."""
+    model = store.read("model")
+    return WordVectors(model, f"learned-{fingerprints(model)[0]}")
 
 
 def held_out_share(embedded: DataFrame) -> dict:

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.text import find_all, letter_words
-from chartloom.operators.skew import lookup, top_per_group
+from chartloom.operators.skew import lookup
 
-_CODES_PER_PHRASE = 3
 # A phrase counts as seen in this many more cases without the code, which tempers rare phrases.
 _SHRINKAGE = 2
 _MIN_LIFT = 0.1
@@ -37,6 +36,5 @@ def fit(phrases: DataFrame, labels: DataFrame) -> DataFrame:
     )
     seen = together.groupBy("phrase").agg(F.sum("count").alias("seen"))
     lift = (F.col("count") - F.col("share") * F.col("seen")) / (F.col("seen") + _SHRINKAGE)
-    telling = together.join(seen, "phrase").where(lift > _MIN_LIFT).withColumn("weight", lift**2)
-    best = top_per_group(telling, ["phrase"], [F.desc("weight"), "code"], _CODES_PER_PHRASE)
-    return best.select("phrase", "code", "weight")
+    telling = together.join(seen, "phrase").where(lift > _MIN_LIFT)
+    return telling.select("phrase", "code", (lift**2).alias("weight"))

@@ -64,9 +64,19 @@ def _with_labels(pointed: DataFrame, count: int) -> DataFrame:
             weightCol="copies",
             predictionCol="label",
         ).fit(points.select(features, "copies"))
-        if all(model.summary.clusterSizes):
+        empty = count - sum(map(bool, model.summary.clusterSizes))
+        if not empty:
             break
-    return model.transform(pointed.select("*", features)).drop("features")
+    labelled = model.transform(pointed.select("*", features)).drop("features")
+    if not empty:
+        return labelled
+
+    # Each cluster that stays empty gets a direction that its own cluster can spare.
+    clustered = model.transform(directions.select("key", features))
+    firsts = clustered.groupBy("label").agg(F.min("key").alias("key"))
+    spare = clustered.join(firsts, "key", "left_anti").select("key").orderBy("key").limit(empty)
+    moved = key.isin([row.key for row in spare.collect()])
+    return labelled.withColumn("label", F.when(moved, key).otherwise(F.col("label")))
 
 
 def cluster_records(

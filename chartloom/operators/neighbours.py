@@ -1,12 +1,17 @@
-"""Approximate nearest neighbours over a whole collection, through an inverted file of cells.
+"""Approximate nearest neighbours over a whole collection, through two levels of k-means.
 
-Records are assigned to the nearest of about sqrt(n) k-means centroids, and a query is compared
-only with the records of its closest few cells. How many cells that takes depends on the data, so
-it is measured on a small sample of queries whose true neighbours are found by one scan.
+All records are clustered into regions, and each region's records into cells. A query is compared
+with the centroids of its nearest regions' cells, and then with the records of its nearest cells.
+Regions grow with the fourth root of the collection, to a megabyte for a trillion vectors, and go to
+every task. Cells are a table like any other, so there is no limit to their number.
+
+How widely to probe depends on the data, so it is measured on a sample of queries whose true
+neighbours are found by one scan.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +22,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.vectors import PASSAGE_DIMENSION, unit, vector_fault
 from chartloom.operators.clusters import mean_directions
-from chartloom.operators.skew import top_per_group
+from chartloom.operators.skew import first_per_group, top_per_group
 from chartloom.operators.vector_search import (
     nearest_rows,
     shortlists,
@@ -27,44 +32,73 @@ from chartloom.operators.vector_search import (
 from chartloom.sources.scratch import materialize, materialize_all
 
 TARGET_RECALL = 0.97
-# These two bound what is sent to every task: 16 MB of centroids at 64 dimensions, and the sample.
-MAX_CELLS = 32_768
 SAMPLE_QUERIES = 400
+PASSES = 2
 
-_TRAINING_POINTS_PER_CELL = 100
+_REGION_PASSES = 8
+_STRIP_ROWS = 1024
 
 
-def _centroids(records: DataFrame, total: int) -> np.ndarray:
-    cells = min(max(2, math.isqrt(total)), MAX_CELLS)
-    training = records.sample(min(1.0, cells * _TRAINING_POINTS_PER_CELL / total), seed=0)
-    points = training.select(array_to_vector(unit(F.col("embedding"))).alias("features"))
-    # The block solver fails when there are fewer distinct points than cells.
-    model = KMeans(k=cells, initMode="random", maxIter=4, seed=0, solver="row").fit(points)
-    return unit_rows(pa.array(model.clusterCenters()))
+class Effort(NamedTuple):
+    """The share of true neighbours to find, the queries to measure it on, and k-means passes."""
 
+    recall: float = TARGET_RECALL
+    sample_queries: int = SAMPLE_QUERIES
+    passes: int = PASSES
 
-def _with_cells(rows: DataFrame, centroids: np.ndarray, cells: np.ndarray, count: int) -> DataFrame:
-    """One row for each of the ``count`` among ``cells`` that are nearest to the row's embedding."""
-    count, centroids = min(count, len(cells)), centroids[cells]
 
-    @F.arrow_udf("array<long>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        _, chosen, _ = nearest_rows(unit_rows(vectors), centroids, count)
-        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * count
-        return pa.ListArray.from_arrays(offsets, cells[chosen])
+def _regions(records: DataFrame, count: int) -> np.ndarray:
+    points = records.select(array_to_vector(unit(F.col("embedding"))).alias("features"))
+    # The block solver fails when there are fewer distinct points than clusters.
+    search = KMeans(k=count, initMode="random", maxIter=_REGION_PASSES, seed=0, solver="row")
+    return unit_rows(pa.array(search.fit(points).clusterCenters()))
 
-    assigned = materialize(rows.withColumn("cells", nearest_cells("embedding")))
-    return assigned.select(F.explode("cells").alias("cell"), *rows.columns)
 
+def _with_regions(rows: DataFrame, regions: np.ndarray, among: np.ndarray, count: int) -> DataFrame:
+    """One row for each of the ``count`` regions, ``among`` some, nearest to the row's embedding."""
+    count, regions = min(count, len(among)), regions[among]
 
-def _cells_to_probe(
-    queries: DataFrame, filed: DataFrame, centroids: np.ndarray, count: int, recall: float
-) -> int:
-    """The number of nearest cells that holds ``recall`` of a sample's true neighbours."""
-    sampled = queries.orderBy(F.xxhash64("query_id")).limit(SAMPLE_QUERIES).toArrow()
-    if not sampled.num_rows:
-        return 1
-    sample = unit_rows(sampled["embedding"].combine_chunks())
+    @F.arrow_udf("array<long>")
+    def nearest_regions(vectors: pa.Array) -> pa.Array:
+        _, chosen, _ = nearest_rows(unit_rows(vectors), regions, count)
+        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * count
+        return pa.ListArray.from_arrays(offsets, among[chosen])
+
+    assigned = materialize(rows.withColumn("regions", nearest_regions("embedding")))
+    return assigned.select(F.explode("regions").alias("region"), *rows.columns)
+
+
+def _nearest_cells(rows: DataFrame, centroids: DataFrame, count: int) -> DataFrame:
+    """For rows of a region, an id and an embedding, each id with its nearest ``cell`` values."""
+    nearest = _ranked(shortlists(rows, centroids, count), count)
+    return nearest.select("query_id", "record_id").toDF(rows.columns[1], "cell")
+
+
+def _cells(
+    regional: DataFrame, cell_rows: int, dimension: int, passes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The records with their ``cell``, and each cell's ``region`` and mean ``embedding``."""
+    draw = F.xxhash64("record_id")
+    seeds = regional.where(F.pmod(draw, F.lit(cell_rows)) == 0)
+    seeds = seeds.union(first_per_group(regional, ["region"], [draw]))
+    centroids = materialize(seeds.select("region", draw.alias("cell"), "embedding").distinct())
+    for _ in range(max(1, passes)):
+        filed = materialize(regional.join(_nearest_cells(regional, centroids, 1), "record_id"))
+        keyed = filed.withColumn("key", F.struct("region", "cell"))
+        means = mean_directions(keyed, "key", dimension)
+        centroids = materialize(means.select("key.*", "embedding"))
+    return filed, centroids
+
+
+def _probe_widths(
+    sample: np.ndarray,
+    filed: DataFrame,
+    centroids: DataFrame,
+    regions: np.ndarray,
+    count: int,
+    recall: float,
+) -> list[int]:
+    """How many regions and cells hold ``recall`` of the sample's true neighbours between them."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,29 +109,51 @@ def _cells_to_probe(
     close = filed.select("cell", "embedding").mapInArrow(
         scan, "query long, cell long, distance double"
     )
-    truth = top_per_group(close, ["query"], ["distance", "cell"], count).collect()
-    closeness = (sample @ centroids.T).astype(np.float32)
-    needed = [(closeness[hit.query] >= closeness[hit.query, hit.cell]).sum() for hit in truth]
-    return int(np.quantile(needed, recall, method="higher"))
+    best = top_per_group(close, ["query"], ["distance", "cell"], count)
+    truth = best.join(centroids, "cell").toArrow()
+    asking = sample[truth["query"]]
+    to_region = np.vecdot(asking, regions[truth["region"]])[:, None] - 1e-9
+    to_cell = np.vecdot(asking, unit_rows(truth["embedding"].combine_chunks()))[:, None] - 1e-9
+
+    def rivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nearer = np.zeros(len(asking), np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, _STRIP_ROWS):
+                strip = unit_rows(batch["embedding"][start : start + _STRIP_ROWS])
+                nearer += (asking @ strip.T >= to_cell).sum(axis=1)
+        yield pa.record_batch({"hit": np.arange(len(asking)), "cells": nearer})
+
+    counted = centroids.select("embedding").mapInArrow(rivals, "hit long, cells long")
+    cell_ranks = counted.groupBy("hit").agg(F.sum("cells").alias("rank")).toArrow()["rank"]
+    ranks = (asking @ regions.T >= to_region).sum(axis=1), cell_ranks
+    return [int(np.quantile(needed, (1 + recall) / 2, method="higher")) for needed in ranks]
 
 
-def _candidates(queries: DataFrame, records: DataFrame, count: int, recall: float) -> DataFrame:
+def _candidates(queries: DataFrame, records: DataFrame, count: int, effort: Effort) -> DataFrame:
     # No centroid could split the copies of one vector.
     contenders = without_surplus_copies(records, count)
     queries, records = materialize_all(
         queries.select("query_id", "embedding"), contenders.select("record_id", "embedding")
     )
     total = records.count()
-    if total == 0:
-        probes, filed = (rows.select(F.lit(0), "*") for rows in (queries, records))
-    else:
-        centroids = _centroids(records, total)
-        filed = _with_cells(records, centroids, np.arange(len(centroids)), 1)
-        # Probing at least ``count`` occupied cells gives every query its full number of hits.
-        occupied = np.sort(filed.select("cell").distinct().toArrow()["cell"].to_numpy())
-        width = max(count, _cells_to_probe(queries, filed, centroids, count, recall))
-        probes = _with_cells(queries, centroids, occupied, width)
-    return shortlists(probes, filed, count)
+    sampled = queries.orderBy(F.xxhash64("query_id")).limit(effort.sample_queries).toArrow()
+    if not total or not sampled.num_rows:
+        return shortlists(*(rows.select(F.lit(0), "*") for rows in (queries, records)), count)
+
+    regions = _regions(records, math.ceil(2 * total ** (1 / 4)))
+    regional = _with_regions(records, regions, np.arange(len(regions)), 1)
+    cell_rows = math.ceil(4 * total ** (1 / 3))
+    filed, centroids = _cells(regional, cell_rows, regions.shape[1], effort.passes)
+    sample = unit_rows(sampled["embedding"].combine_chunks())
+    widths = _probe_widths(sample, filed, centroids, regions, count, effort.recall)
+    # Probing at least ``count`` occupied regions and cells gives every query all its hits.
+    region_width, cell_width = (max(count, width) for width in widths)
+    occupied = np.sort(centroids.select("region").distinct().toArrow()["region"].to_numpy())
+    nearby = _with_regions(queries, regions, occupied, region_width)
+    probes = materialize(_nearest_cells(nearby, centroids, cell_width)).join(queries, "query_id")
+    return shortlists(
+        probes.select("cell", *queries.columns), filed.select("cell", *records.columns), count
+    )
 
 
 def _ranked(pairs: DataFrame, count: int) -> DataFrame:
@@ -105,19 +161,19 @@ def _ranked(pairs: DataFrame, count: int) -> DataFrame:
 
 
 def nearest_records(
-    queries: DataFrame, records: DataFrame, count: int = 3, recall: float = TARGET_RECALL
+    queries: DataFrame, records: DataFrame, count: int = 3, effort: Effort = Effort()
 ) -> DataFrame:
     """For each ``query_id``, the ``record_id``, true ``distance`` and ``rank`` of its neighbours.
 
-    About ``recall`` of the neighbours returned are among the true nearest.
+    About ``effort.recall`` of the neighbours returned are among the true nearest.
     """
-    return _ranked(_candidates(queries, records, count, recall), count)
+    return _ranked(_candidates(queries, records, count, effort), count)
 
 
 def similar_encounters(
     passages: DataFrame,
     count: int = 5,
-    recall: float = TARGET_RECALL,
+    effort: Effort = Effort(),
     dimension: int = PASSAGE_DIMENSION,
 ) -> DataFrame:
     """For each encounter, the others whose passages point in the most similar mean direction."""
@@ -126,7 +182,7 @@ def similar_encounters(
     queries, records = (
         means.withColumnRenamed("encounter_id", name) for name in ("query_id", "record_id")
     )
-    pairs = _candidates(queries, records, count + 1, recall)
+    pairs = _candidates(queries, records, count + 1, effort)
     return _ranked(pairs.where(F.col("query_id") != F.col("record_id")), count).select(
         F.col("query_id").alias("encounter_id"),
         "rank",

@@ -1,6 +1,10 @@
 """From written summaries and embedded passages to searchable collections."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartloom.models.embedders import DEFAULT_EMBEDDER, Embedder
 from chartloom.operators import clusters, corpus, neighbours
@@ -8,9 +12,11 @@ from chartloom.operators.requests import clean_requests
 from chartloom.plans import collections
 from chartloom.plans.batches import by_quarter
 from chartloom.plans.collections import Collection
+from chartloom.plans.stages import Stages
 from chartloom.queries import destination, open_store
-from chartloom.sources.schemas import SUMMARY_KEY
-from chartloom.sources.tables import Tables
+from chartloom.session import concurrently
+from chartloom.sources.schemas import SUMMARY_KEY, require_rows
+from chartloom.sources.tables import Tables, read_table
 
 
 def select_text_columns(spark: SparkSession, source: str) -> DataFrame:
@@ -55,7 +61,8 @@ def embed_texts(
 def build_index(
     spark: SparkSession, source: str, *, embedder: Embedder = DEFAULT_EMBEDDER
 ) -> DataFrame:
-    """One embedded record per encounter, without storing anything."""
+    """One embedded record per encounter, without storing anything; an empty table is an error."""
+    require_rows(Tables(spark, source).summaries, [SUMMARY_KEY], "summaries")
     return embedder.embed(index_records(spark, source), "text")
 
 
@@ -65,10 +72,56 @@ def build_vector_index(
     output: str | None = None,
     *,
     embedder: Embedder = DEFAULT_EMBEDDER,
+    table: str = "discharge_summaries",
+    key: str = SUMMARY_KEY,
+    columns: Sequence[str] | None = None,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Add each encounter's summary text to a stored collection, unless its id is there."""
     collection = Collection(spark, destination(spark, output), embedder)
-    return collections.build_index(Tables(spark, source).summaries, collection).drop("origin")
+    summaries = read_table(spark, source, table)
+    return collections.build_index(summaries, collection, key, columns, order).drop("origin")
+
+
+def index_table(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    embedder: Embedder = DEFAULT_EMBEDDER,
+    table: str = "discharge_summaries",
+    key: str = SUMMARY_KEY,
+    columns: Sequence[str] | None = None,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Store every row of a table of any shape as a record that can be searched by encounter."""
+    collection = Collection(spark, destination(spark, output), embedder)
+    return collections.index_rows(read_table(spark, source, table), collection, key, columns, order)
+
+
+def index_any_table(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    embedder: Embedder = DEFAULT_EMBEDDER,
+) -> DataFrame:
+    """Index summary pages with their provider notes, and current documents, as two collections."""
+    stages, folder = Stages(spark, source), destination(spark, output)
+
+    def index(name: str, table: DataFrame, *layout) -> DataFrame:
+        collection = Collection(spark, f"{folder}/{name}", embedder)
+        records = collections.index_rows(table, collection, *layout)
+        return records.select(F.lit(name).alias("collection"), "*")
+
+    notes = SUMMARY_KEY, ["history", "findings", "provider_notes"], ["updated_at"]
+    documents = "encounter_id", ["content"], ["filed_at", "document_id"]
+    first, second = concurrently(
+        spark,
+        partial(index, "notes", stages.summaries.drop("row_id"), *notes),
+        partial(index, "documents", stages.current, *documents),
+    )
+    return first.union(second)
 
 
 def build_cell_index(
@@ -90,7 +143,7 @@ def refresh_vector_index(
     *,
     embedder: Embedder = DEFAULT_EMBEDDER,
 ) -> DataFrame:
-    """Index the summaries a quarter at a time, going on after the last committed quarter."""
+    """Index the summaries a quarter at a time, leaving out quarters that have not changed."""
     collection = Collection(spark, destination(spark, output), embedder)
     batches = by_quarter(Tables(spark, source).summaries, "updated_at")
     return collections.refresh_index(collection, batches)
@@ -111,7 +164,16 @@ def cluster_passages(
     return members.select("record_id", "encounter_id", "cluster_no", "distance")
 
 
-def approx_similar_encounters(spark: SparkSession, source: str, *, count: int = 5) -> DataFrame:
+def approx_similar_encounters(
+    spark: SparkSession,
+    source: str,
+    *,
+    count: int = 5,
+    recall: float = neighbours.TARGET_RECALL,
+    sample_queries: int = neighbours.SAMPLE_QUERIES,
+    passes: int = neighbours.PASSES,
+) -> DataFrame:
     """For each case the most similar other cases, so that coders can compare them."""
     passages = corpus.earliest_passages(Tables(spark, source).passages)
-    return neighbours.similar_encounters(passages, count)
+    effort = neighbours.Effort(recall, sample_queries, passes)
+    return neighbours.similar_encounters(passages, count, effort)

@@ -67,8 +67,9 @@ def test_named_columns_override_the_choice(spark, table, output):
 
 
 def test_an_empty_table_or_a_missing_key_is_an_error(spark, site, empty_site, output):
-    with pytest.raises(ValueError, match="empty"):
-        indexing.build_vector_index(spark, empty_site)
+    for job in (indexing.build_index, indexing.build_vector_index, indexing.index_table):
+        with pytest.raises(ValueError, match="empty"):
+            job(spark, empty_site)
     keyless = Tables(spark, site).summaries.drop("filename_encounter_id")
     with pytest.raises(ValueError, match="filename_encounter_id"):
         collections.build_index(keyless, Collection(spark, output))
@@ -97,6 +98,45 @@ def test_a_refresh_embeds_only_what_changed(spark, site, expected, output):
     assert seen.value == sum(record["revision"] for record in want)
 
 
+def test_rows_that_reach_a_committed_quarter_later_are_indexed(spark, site, expected, output):
+    summaries = Tables(spark, site).summaries
+    early = (F.col("updated_at") < moment("2024-08-01")) & (F.col("row_id") % 4 > 0)
+    for rows in (summaries.where(early), summaries):
+        batches = by_quarter(rows, "updated_at")
+        records = collections.refresh_index(Collection(spark, output), batches)
+    assert_rows(records, expected.build_vector_index, ignore=["embedding"])
+
+
+def test_a_table_without_row_ids_is_indexed_by_the_named_key_and_order(spark, tmp_path):
+    rows = [(7, 2, "second"), (7, 1, "first"), (7, 1, "first"), (7, 3, "x"), (7, 3, "y")]
+    texts = set()
+    for name, given in (("forwards", rows), ("backwards", rows[::-1])):
+        spark.createDataFrame(given, "stay int, page int, video string").write.parquet(
+            f"{tmp_path}/{name}.parquet"
+        )
+        layout = {"table": name, "key": "stay", "columns": ["video"], "order": ["page"]}
+        texts.add(indexing.build_vector_index(spark, str(tmp_path), **layout).first().text)
+    assert texts in ({"first second x y"}, {"first second y x"})
+
+
+def test_an_index_of_rows_follows_its_table_and_embeds_only_new_rows(spark, output):
+    embedder, seen = counting_embedder(spark)
+    rows = [("A", 2, [" b ", None, "c"], "d"), ("A", 1, None, "a"), (None, 1, ["lost"], None)]
+
+    def index(given, key="stay"):
+        schema = "stay string, page int, lines array<string>, note string"
+        table, kept = spark.createDataFrame(given, schema), Collection(spark, output, embedder)
+        records = collections.index_rows(table, kept, key, order=["page"])
+        return sorted(records.select("encounter_id", "record_no", "text").collect())
+
+    assert index(rows * 2) == index(rows) == [("A", 1, "a"), ("A", 2, "b c d")]
+    assert index([rows[0], ("A", 3, [], "a")]) == [("A", 1, "b c d"), ("A", 2, "a")]
+    assert seen.value == 3
+    for arguments, message in ((([],), "empty"), ((rows, "ward"), "ward")):
+        with pytest.raises(ValueError, match=message):
+            index(*arguments)
+
+
 def test_passages_are_loaded_once_and_rejects_keep_their_reason(spark, site, expected, output):
     passages, store = Tables(spark, site).passages, Store(spark, output)
     for rows in (passages.where(F.col("added_at") < moment("2024-07-01")), passages, passages):
