@@ -76,11 +76,13 @@ def decode_content(exports: DataFrame) -> DataFrame:
     """Replace an export's ``content`` cell by ``status``, ``chunks`` and ``text``.
 
     A bracketed cell must be a list of strings and any other cell is a single chunk. A cell that
-    cannot be read keeps its row, with status ``decode_error`` and the raw cell as text.
+    cannot be read keeps its row, with status ``decode_error`` and the raw cell as text, and so
+    does a row that the CSV reader marked as ``damaged``.
     """
     readable = F.col("chunks").isNotNull()
-    return exports.withColumn("chunks", _decoded_chunks()).select(
-        *(column for column in exports.columns if column != "content"),
+    sound = ~F.col("damaged") if "damaged" in exports.columns else F.lit(True)
+    return exports.withColumn("chunks", F.when(sound, _decoded_chunks())).select(
+        *(column for column in exports.columns if column not in ("content", "damaged")),
         F.when(readable, "ok").otherwise("decode_error").alias("status"),
         "chunks",
         F.when(readable, join_chunks("chunks")).otherwise(F.col("content")).alias("text"),

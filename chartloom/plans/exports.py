@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from chartloom.operators.documents import filter_encounters
 from chartloom.operators.skew import large_group_rows, large_groups, lookup
 from chartloom.sources.csv_files import read_documents_csv, write_documents_csv
+from chartloom.sources.files import Folder
 from chartloom.sources.schemas import EXPORT_COLUMNS, require_columns
 from chartloom.sources.store import Store
 
@@ -36,8 +37,8 @@ class Export:
 def export_encounter(documents: DataFrame, encounter_id: str, output: str) -> Export:
     """Write every row of one encounter, old versions too, to ``encounter_<id>_data.csv``.
 
-    That folder lies in a store under ``output``, where it supersedes any earlier export of the
-    encounter once it is complete. Nothing is written if no row matches.
+    That folder appears in ``output`` once it is complete, in place of any earlier export of the
+    encounter. Nothing is written if no row matches.
     """
     spark = documents.sparkSession
     require_columns(documents, EXPORT_COLUMNS, "documents")
@@ -47,10 +48,10 @@ def export_encounter(documents: DataFrame, encounter_id: str, output: str) -> Ex
         log.warning("No rows for encounter %r; nothing was exported", encounter_id)
         return Export(None, 0, rows)
 
-    name = f"encounter_{quote(encounter_id, safe='')}"
-    with Store(spark, f"{output}/{name}").transaction() as change:
-        location = change.new_folder(f"{name}_data.csv")
-        write_documents_csv(rows.hint("rebalance"), location)
+    name = f"encounter_{quote(encounter_id, safe='')}_data.csv"
+    with Folder(spark, output).superseding(name) as draft:
+        write_documents_csv(rows.hint("rebalance"), draft)
+    location = f"{output}/{name}"
     log.info("Exported %d rows with columns %s to %s", row_count, rows.columns, location)
     return Export(location, row_count, read_documents_csv(spark, location, rows.schema))
 

@@ -17,7 +17,6 @@ from chartloom.sources.tables import Tables, read_table
 
 log = logging.getLogger(__name__)
 
-DEFAULT_ENCOUNTER = "4000017"
 PROFILED_KEYS = {
     "encounter_documents": "encounter_id",
     "exported_documents": "encounter_id",
@@ -68,11 +67,7 @@ def profile_sources(spark: SparkSession, source: str) -> DataFrame:
 
 
 def export_encounter(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    *,
-    encounter_id: str = DEFAULT_ENCOUNTER,
+    spark: SparkSession, source: str, output: str | None = None, *, encounter_id: str
 ) -> DataFrame:
     """Export all document rows of one encounter as CSV, and return them as read back."""
     table = Tables(spark, source).documents

@@ -1,5 +1,7 @@
 """Documents and chronologies as UTF-8 CSV with a header and quoted line breaks."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, DataType, StringType, StructField, StructType
@@ -19,6 +21,7 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 _READING = {**_DIALECT, "multiLine": "true", "enforceSchema": "false"}
+_RAW_ROW = "_raw_row"
 
 # A file with quoted line breaks can only be read by a single task, so files are kept small.
 ROWS_PER_FILE = 250_000
@@ -67,23 +70,40 @@ def read_documents_csv(spark: SparkSession, path: str, schema: StructType) -> Da
     )
 
 
+def _with_raw_row(columns: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in (*columns, _RAW_ROW)])
+
+
+def _exports(rows: DataFrame, path: str) -> DataFrame:
+    *ids, content = schemas.EXPORT_COLUMNS
+    raw = F.regexp_replace(_RAW_ROW, r"\r?\n\z", "")
+    return (
+        schemas.require_columns(rows, schemas.EXPORT_COLUMNS, path)
+        .select(*ids, F.coalesce(raw, content).alias(content), raw.isNotNull().alias("damaged"))
+        .fillna("")
+    )
+
+
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """Read exported documents as four strings, with the empty string for a missing value.
 
-    The header may hold further columns in any order, but all files must have the same one. In a
+    The header may hold further columns in any order, but all files must have the same one. A row
+    with more or fewer fields is marked as ``damaged``, and its content is the row as written. In a
     file whose lines end in CRLF, a quoted CRLF reads as a line feed.
     """
-    header = spark.read.options(**_READING).csv(path)
-    schemas.require_columns(header, schemas.EXPORT_COLUMNS, path)
-    strings = StructType([StructField(name, StringType()) for name in header.columns])
-    rows = spark.read.options(**_READING).csv(path, strings)
-    return rows.select(*schemas.EXPORT_COLUMNS).fillna("")
+    reader = spark.read.options(**_READING, columnNameOfCorruptRecord=_RAW_ROW)
+    header = schemas.require_columns(reader.csv(path), schemas.EXPORT_COLUMNS, path)
+    return _exports(reader.csv(path, _with_raw_row(header.columns)), path)
 
 
 def watch_exports(
-    spark: SparkSession, path: str, files_per_batch: int, schema: str = schemas.EXPORTS
+    spark: SparkSession,
+    path: str,
+    files_per_batch: int,
+    columns: Iterable[str] = schemas.EXPORT_COLUMNS,
 ) -> DataFrame:
-    """``read_exports`` as a stream of the files that arrive in a folder."""
-    reader = spark.readStream.options(**_READING, maxFilesPerTrigger=files_per_batch)
-    rows = schemas.require_columns(reader.csv(path, schema), schemas.EXPORT_COLUMNS, path)
-    return rows.select(*schemas.EXPORT_COLUMNS).fillna("")
+    """``read_exports`` as a stream of the files with these ``columns`` that arrive in a folder."""
+    reader = spark.readStream.options(
+        **_READING, columnNameOfCorruptRecord=_RAW_ROW, maxFilesPerTrigger=files_per_batch
+    )
+    return _exports(reader.csv(path, _with_raw_row(columns)), path)

@@ -1,9 +1,13 @@
 """Small files and folders on whatever file system Spark itself can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SUPERSEDED = "_superseded"
+
 
 class Folder:
     """A folder behind Hadoop's file system interface: local disk, HDFS or an object store."""
@@ -50,6 +54,21 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    @contextmanager
+    def superseding(self, name: str) -> Iterator[str]:
+        """A hidden path to write to, which takes the place of the entry ``name`` when complete.
+
+        The earlier entry is kept in the hidden folder ``_superseded``, which readers pass over.
+        """
+        version = uuid.uuid4().hex
+        draft, target = self._child(f"_draft-{version}"), self._child(name)
+        yield draft.toString()
+        if self._files.exists(target):
+            self._files.mkdirs(self._child(SUPERSEDED))
+            self._files.rename(target, self._child(f"{SUPERSEDED}/{name}.before-{version}"))
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(target.toString())
+
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder that lasts until it is discarded or the application ends.

@@ -69,9 +69,10 @@ def test_an_export_is_named_after_its_encounter_and_supersedes_the_last(spark, t
 
     export("old")
     latest = export("new", None)
-    (folder,) = pathlib.Path(output).iterdir()
-    assert Store(spark, folder).folder("encounter_..%2F9%2F2_data.csv") == latest.location
-    assert latest.row_count == 1
+    (folder,) = pathlib.Path(output).rglob("*_data.csv")
+    assert str(folder) == f"{output}/encounter_..%2F9%2F2_data.csv" == latest.location
+    everything = spark.read.csv(output, header=True, recursiveFileLookup=True)
+    assert latest.row_count == everything.count() == 1
     assert [row["content"] for row in csv_rows(latest.location)] == ["['new', None]"]
 
 
@@ -129,6 +130,20 @@ def test_csv_headers_are_checked(spark, tmp_path, output):
         chronology_from_csv(spark, str(source), output)
 
 
+def test_a_row_with_too_many_or_too_few_fields_is_flagged_and_kept_whole(spark, tmp_path, output):
+    lines = ["1,P,E,Seen 5/3/2024, then fever, then sepsis", "2,P,E", '3,P,E,"Seen 6/3/2024, well"']
+    lines.append(f"4,P,E,{'x' * 300_000},surplus")
+    source = tmp_path / "export.csv"
+    source.write_text("\n".join(["document_id,mrn,encounter_id,content", *lines, ""]))
+    records = chronology_from_csv(spark, str(source), output).orderBy("document_id").collect()
+    assert [(record.status, record.content) for record in records] == [
+        ("decode_error", lines[0]),
+        ("decode_error", lines[1]),
+        ("ok", "Seen 6/3/2024, well"),
+        ("decode_error", lines[3]),
+    ]
+
+
 def test_a_written_chronology_reads_back(spark, site, expected):
     records = expected.build_chronology
     blank_as_null = [
