@@ -1,16 +1,67 @@
-"""Answering questions in bulk."""
+"""Answering questions in bulk. Model calls are committed slice by slice and never paid twice."""
+
+import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.models.embedders import DEFAULT_EMBEDDER, Embedder
-from chartloom.models.generators import DEFAULT_GENERATOR, Generator
+from chartloom.models.generators import DEFAULT_GENERATOR, Generator, identity
 from chartloom.operators import answers, corpus
 from chartloom.operators.requests import clean_requests, validate_requests
-from chartloom.operators.skew import lookup
-from chartloom.plans.collections import Collection, index_summaries
+from chartloom.operators.skew import full_width, lookup
+from chartloom.plans.collections import STAND_INS, Collection, index_summaries
+from chartloom.sources.fingerprints import checksum
+from chartloom.sources.scratch import materialize
 from chartloom.sources.store import Store
 
+# A stopped job loses about this many model calls for each task that was running.
+CALLS_SETTING = "spark.chartloom.callsPerTask"
+CALLS_PER_TASK = 2000
+
+_DRAWS = 1 << 32
+
+
+def _commit_in_slices(
+    store: Store, pending: DataFrame, key: str, work: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Upsert what ``work`` makes of the rows into ``answers``, by ranges of their keys' hashes."""
+    per_task = int(store.spark.conf.get(CALLS_SETTING, str(CALLS_PER_TASK)))
+    drawn = pending.withColumn("_draw", F.pmod(F.xxhash64(key), F.lit(_DRAWS)))
+    pending = materialize(drawn.sortWithinPartitions("_draw"))
+    slices = max(1, math.ceil(pending.count() / (per_task * full_width(pending))))
+    width = math.ceil(_DRAWS / slices)
+    for start in range(0, _DRAWS, width):
+        rows = pending.where(F.col("_draw").between(start, start + width - 1)).drop("_draw")
+        with store.transaction() as change:
+            change.upsert("answers", work(rows), [key])
+
+
+def _answer(
+    store: Store, validated: DataFrame, collection: Collection, generator: Generator
+) -> DataFrame:
+    """Store and return the requests' outcomes.
+
+    An earlier outcome stands unless it was an error, or its ``basis`` has changed: the generator,
+    the request, or the records of its encounter.
+    """
+    records = collection.records()
+    held = checksum(F.xxhash64("id", "text")).alias("held")
+    basis = F.xxhash64(F.lit(identity(generator)), *validated.columns, "held").alias("basis")
+    asked = lookup(validated, records.groupBy("encounter_id").agg(held), ["encounter_id"])
+    pending = asked.select(*validated.columns, basis)
+    if resumed := "answers" in store:
+        settled = store.read("answers").where(F.col("status") != "error")
+        pending = lookup(pending, settled, ["request_id", "basis"], "left_anti")
+
+    def work(rows: DataFrame) -> DataFrame:
+        return answers.answer_requests(rows, records, collection.embedder, generator)
+
+    _commit_in_slices(store, pending, "request_id", work)
+    outcomes = store.read("answers").drop("basis")
+    return outcomes.join(validated, "request_id", "left_semi") if resumed else outcomes
+
 
 def answer_questions(
     summaries: DataFrame,
@@ -23,10 +74,9 @@ def answer_questions(
     """Index the summaries in ``<output>/collection`` and store one outcome per request."""
     spark = summaries.sparkSession
     collection = Collection(spark, f"{output}/collection", embedder)
-    records = index_summaries(summaries, collection, by_cell)
+    index_summaries(summaries, collection, by_cell)
     validated = validate_requests(clean_requests(requests), corpus.summary_encounters(summaries))
-    outcomes = answers.answer_requests(validated, records, embedder, generator)
-    return Store(spark, output).save("answers", outcomes)
+    return _answer(Store(spark, output), validated, collection, generator)
 
 
 def answer_with_generated_summaries(
@@ -37,7 +87,7 @@ def answer_with_generated_summaries(
     embedder: Embedder = DEFAULT_EMBEDDER,
     generator: Generator = DEFAULT_GENERATOR,
 ) -> DataFrame:
-    """``answer_questions``, with a ``generated`` summary wherever no written one has any text.
+    """``answer_questions``, with a ``generated`` summary for as long as no written one has text.
 
     Each outcome tells the ``origin`` of its source: written or generated.
     """
@@ -45,24 +95,29 @@ def answer_with_generated_summaries(
     store, collection = Store(spark, output), Collection(spark, f"{output}/collection", embedder)
     texts = store.save("generated_summaries", generated).withColumnRenamed("markdown", "text")
     index_summaries(summaries, collection)
-    collection.add(corpus.encounter_records(texts, origin="generated"))
+    collection.mirror(corpus.encounter_records(texts, origin="generated"), STAND_INS)
 
     known = corpus.summary_encounters(summaries).union(texts.select("encounter_id")).distinct()
     validated = validate_requests(clean_requests(requests), known)
-    outcomes = answers.answer_requests(validated, collection.records(), embedder, generator)
     origins = collection.records().select(F.col("id").alias("source_id"), "origin")
-    return store.save("answers", lookup(outcomes, origins, ["source_id"]))
+    return lookup(_answer(store, validated, collection, generator), origins, ["source_id"])
 
 
 def generate_answers(
-    store: Store, prompts: DataFrame, generator: Generator, key: str = "request_id"
+    store: Store,
+    prompts: DataFrame,
+    generator: Generator,
+    key: str = "request_id",
+    again: DataFrame | None = None,
 ) -> DataFrame:
     """Send the ``messages`` that have no stored answer yet, and return all stored outcomes.
 
-    An earlier error is tried again and replaced; a success is never paid for twice.
+    An earlier error is tried again and replaced, and so is the answer for any key in ``again``.
     """
     stored = store.read("answers", prompts.select(key).schema.add("status", "string"))
-    pending = prompts.join(stored.where(F.col("status") == "ok"), key, "left_anti")
-    with store.transaction() as change:
-        change.upsert("answers", answers.generate(pending, generator, key), [key])
+    settled = stored.where(F.col("status") == "ok")
+    if again is not None:
+        settled = settled.join(again.select(key).distinct(), key, "left_anti")
+    pending = prompts.join(settled, key, "left_anti")
+    _commit_in_slices(store, pending, key, lambda rows: answers.generate(rows, generator, key))
     return store.read("answers")

@@ -53,7 +53,7 @@ def answer_arriving_questions(
     records, known = collection.records(), materialize(encounters)
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        validated = validate_requests(clean_requests(batch, "asked_at"), known)
+        validated = materialize(validate_requests(clean_requests(batch, "asked_at"), known))
         change.append(
             "answers", answer_requests(validated, records, collection.embedder, generator)
         )
