@@ -14,6 +14,8 @@ LARGE_GROUP_ROWS = 50_000
 
 Order = Sequence[Column | str]
 
+# Up to this many large groups are held in the plan itself; more are written to scratch space.
+_LISTED_GROUPS = 10_000
 _lookup_numbers = itertools.count()
 
 
@@ -72,7 +74,10 @@ def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame
     """The keys with more than ``limit`` rows and their ``group_rows``; ``None`` without any."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
     large = sizes.where(F.col("group_rows") > limit)
-    return None if large.isEmpty() else materialize(large)
+    few = large.limit(_LISTED_GROUPS + 1).toArrow()
+    if few.num_rows > _LISTED_GROUPS:
+        return materialize(large)
+    return rows.sparkSession.createDataFrame(few, large.schema) if few.num_rows else None
 
 
 def with_blocks(rows: DataFrame, keys: Sequence[str], identity: str, size: Column) -> DataFrame:

@@ -32,6 +32,11 @@ def lexicon(terms: DataFrame, cues: DataFrame) -> DataFrame:
     return entries.where(F.col("phrase") != "")
 
 
+def qualifying(cues: DataFrame) -> DataFrame:
+    """The cues that bear on terms, without those that only route facts to a summary's sections."""
+    return cues.where(F.col("meaning").isin(*QUALIFIERS))
+
+
 def _fact_words(facts: DataFrame) -> DataFrame:
     """One row per word of each fact, with its ``index`` among the fact's ``words``.
 

@@ -21,7 +21,8 @@ from chartloom.operators.header import case_header
 from chartloom.operators.rules import relevant_rules
 from chartloom.session import concurrently
 from chartloom.sources import schemas
-from chartloom.sources.scratch import materialize, scratch_path
+from chartloom.sources.fingerprints import fingerprints
+from chartloom.sources.scratch import materialize, materialize_all, scratch_path
 from chartloom.sources.store import Store
 from chartloom.sources.tables import Tables
 
@@ -43,31 +44,53 @@ class Knowledge:
         schemas.require_columns(self.codes, schemas.CODE_COLUMNS, "codes")
         schemas.require_columns(self.rules, schemas.RULE_COLUMNS, "rules")
 
+    def used_columns(self) -> list[DataFrame]:
+        """The four tables, each reduced to the columns that reports depend on."""
+        return [
+            self.terms.select(*schemas.TERM_COLUMNS),
+            self.cues.select(*schemas.CUE_COLUMNS),
+            self.codes.select(*schemas.CODE_COLUMNS),
+            self.rules.select(*schemas.RULE_COLUMNS),
+        ]
+
     @classmethod
     def of(cls, tables: Tables) -> "Knowledge":
         """The four tables under their usual names."""
         return cls(tables.terms, tables.cues, tables.codes, tables.rules)
 
 
-def _stage(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The stage's table in the store ``<root>/<name>``, which is built unless it is committed."""
-    store = Store(spark, f"{root}/{name}")
-    return store.read(name) if name in store else store.save(name, build())
+@dataclass(frozen=True)
+class _Run:
+    """A folder with a store per stage, and the fingerprints of what the stages are built from."""
+
+    spark: SparkSession
+    root: str
+    inputs: list[str]
+
+    def has(self, name: str) -> bool:
+        """Whether the stage is committed for these very inputs."""
+        return Store(self.spark, f"{self.root}/{name}").properties.get("inputs") == self.inputs
+
+    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stage's table, which is built unless the run ``has`` it."""
+        store = Store(self.spark, f"{self.root}/{name}")
+        if not self.has(name):
+            with store.transaction(inputs=self.inputs) as change:
+                change.replace(name, build())
+        return store.read(name)
 
 
 def _run_stages(
-    root: str, current: DataFrame, records: Callable[[], DataFrame], knowledge: Knowledge
+    run: _Run, current: DataFrame, records: DataFrame, header: DataFrame, knowledge: Knowledge
 ) -> tuple[DataFrame, DataFrame]:
-    """Store the stages that follow the chronology; return the code sheet and the reports."""
-    spark = current.sparkSession
-    stage = partial(_stage, spark, root)
+    """Store the stages that follow the stored records; return the code sheet and the reports."""
+    stage = run.stage
 
     def side_by_side(**builds: Callable[[], DataFrame]) -> list[DataFrame]:
-        return concurrently(spark, *(partial(stage, *named) for named in builds.items()))
+        return concurrently(run.spark, *(partial(stage, *named) for named in builds.items()))
 
-    facts, header, coded_terms = side_by_side(
-        timeline=lambda: timeline.daily_timeline(records()),
-        header=lambda: case_header(current),
+    facts, coded_terms = side_by_side(
+        timeline=lambda: timeline.daily_timeline(records, current, stored=True),
         term_codes=lambda: coding.term_codes(knowledge.terms, knowledge.codes),
     )
     lexicon = terms.lexicon(knowledge.terms, knowledge.cues)
@@ -114,19 +137,28 @@ def write_case_reports(
     """Store every stage under ``output`` and return the reports.
 
     Started again on the same folder, the job keeps the stages that were committed and builds the
-    rest. For changed documents take a new folder, or use ``refresh_case_reports``.
+    rest. If a document or any of the knowledge has changed meanwhile, it builds them all anew;
+    ``refresh_case_reports`` is the cheaper way to follow changing documents.
     """
+    spark = documents.sparkSession
     schemas.require_columns(documents, schemas.DOCUMENT_COLUMNS, "documents")
-    _pin_years(Store(documents.sparkSession, output), years)
-    stage = partial(_stage, documents.sparkSession, output)
+    _pin_years(Store(spark, output), years)
+    documents = documents.select(*schemas.DOCUMENT_COLUMNS)
+    run = _Run(spark, output, fingerprints(documents, *knowledge.used_columns()))
     current = current_documents(documents)
+    if not (run.has("chronology") and run.has("header")):
+        current = materialize(current)
 
     def positioned() -> DataFrame:
         records = chronology.cut_records(current, years).select(*chronology.RECORD_COLUMNS)
         return chronology.with_positions(records)
 
-    records = partial(stage, "chronology", positioned)
-    return stage("reports", lambda: _run_stages(output, current, records, knowledge)[1])
+    records, header = concurrently(
+        spark,
+        partial(run.stage, "chronology", positioned),
+        partial(run.stage, "header", lambda: case_header(current)),
+    )
+    return run.stage("reports", lambda: _run_stages(run, current, records, header, knowledge)[1])
 
 
 def refresh_case_reports(
@@ -139,16 +171,22 @@ def refresh_case_reports(
     """
     schemas.require_columns(batch, schemas.DOCUMENT_COLUMNS, "documents")
     batch = batch.select(*schemas.DOCUMENT_COLUMNS)
-    documents, before = store.read("documents", batch.schema), store.read("cases", _CASES)
+    placing = ["encounter_id", "document_id"]
+    versions = batch.select(*placing, "filed_at")
+    known = store.read("versions", versions.schema, near=batch.select("document_id"))
+    before = store.read("cases", _CASES)
     with store.transaction() as change:
-        newer = newer_documents(batch, documents.select("document_id", "filed_at"))
-        arrived = change.upsert("documents", newer.drop("stored"), ["document_id"])
-        replaced = same_documents(documents, batch)
-        affected = materialize(encounter_ids(arrived.unionByName(replaced)))
-        current = materialize(filter_encounters(change.read("documents"), affected))
-
-        records = partial(chronology.cut_records, current, years)
-        sheet, rebuilt = _run_stages(scratch_path(store.spark), current, records, knowledge)
+        replaced = materialize(same_documents(known, batch))
+        newer = materialize(newer_documents(batch, replaced).drop("stored"))
+        change.upsert("versions", newer.select(*versions.columns), ["document_id"])
+        change.upsert("documents", newer, placing, delete=same_documents(replaced, newer))
+        affected = materialize(encounter_ids(newer.select(*versions.columns).unionByName(replaced)))
+        current = materialize(filter_encounters(change.read("documents", near=affected), affected))
+
+        records = chronology.cut_records(current, years).select(*chronology.RECORD_COLUMNS)
+        records, header = materialize_all(records, case_header(current))
+        run = _Run(store.spark, scratch_path(store.spark), inputs=[])
+        sheet, rebuilt = _run_stages(run, current, records, header, knowledge)
         written = change.upsert("reports", rebuilt, ["encounter_id"], delete=affected)
         change.upsert("cases", _case_facts(written, sheet), ["encounter_id"], delete=affected)
     return _changes(before, store.read("cases"), affected)

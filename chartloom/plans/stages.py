@@ -5,18 +5,29 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.functions.segments import DEFAULT_YEARS, Years
-from chartloom.operators import chronology, coding, documents, findings, header, terms, timeline
+from chartloom.operators import (
+    chronology,
+    coding,
+    documents,
+    findings,
+    header,
+    labs,
+    terms,
+    timeline,
+)
 from chartloom.operators.summary import FACTS_PER_SECTION, discharge_summary, summary_sections
 from chartloom.session import concurrently
 from chartloom.sources.schemas import DOCUMENT_COLUMNS, require_columns
-from chartloom.sources.scratch import materialize
+from chartloom.sources.scratch import materialize_together
 from chartloom.sources.tables import Tables
 
+_WITHOUT_TEXT = ("encounters", "coded_terms")
+
 
 class Stages(Tables):
     """Each stage as a DataFrame built on the ones before, so that Spark plans them as a whole.
 
-    Nothing is computed or stored until it is used, except that numbering the timeline runs at
+    Nothing is computed or stored until it is used, except that numbering the timeline starts at
     once. Stages that only need the order of facts therefore do not go through it. ``only`` and
     ``keep`` affect the stages that have not been asked for yet, so call them first.
     """
@@ -24,6 +35,7 @@ class Stages(Tables):
     def __init__(self, spark: SparkSession, source: str, years: Years = DEFAULT_YEARS):
         super().__init__(spark, source)
         self.years = years
+        self._kept: set[str] = set()
 
     def only(self, wanted: DataFrame) -> "Stages":
         """Narrow all stages to the encounters that occur in ``wanted``, before any text is cut."""
@@ -31,12 +43,25 @@ class Stages(Tables):
         return self
 
     def keep(self, *stages: str) -> "Stages":
-        """Compute stages now, once and side by side, for the sake of several that follow them."""
+        """Compute stages now, once and side by side, for the sake of several that follow them.
+
+        Those that read the documents' text share a single shuffle of it.
+        """
 
-        def compute(stage: str) -> None:
-            setattr(self, stage, materialize(getattr(self, stage)))
+        def compute(names: list[str]) -> None:
+            tables = materialize_together(*(getattr(self, name) for name in names))
+            vars(self).update(zip(names, tables))
+
+        new = [stage for stage in stages if stage not in self._kept]
+        textual = [stage for stage in new if stage not in _WITHOUT_TEXT]
+        groups = [textual, *([stage] for stage in new if stage in _WITHOUT_TEXT)]
+        concurrently(self.spark, *(partial(compute, group) for group in groups if group))
+        self._kept.update(new)
+        return self
 
-        concurrently(self.spark, *(partial(compute, stage) for stage in stages))
+    def numbered(self) -> "Stages":
+        """Keep the timeline and build the later stages on it, so that a place is a ``fact_no``."""
+        self.copies = timeline.placed(self.keep("timeline").timeline)
         return self
 
     @cached_property
@@ -60,6 +85,16 @@ class Stages(Tables):
         """Patient and stay details per encounter."""
         return header.case_header(self.current)
 
+    @cached_property
+    def labs(self) -> DataFrame:
+        """Each encounter's laboratory results, condensed per test and unit."""
+        return labs.lab_results(self.texts, self.years)
+
+    @cached_property
+    def medications(self) -> DataFrame:
+        """The medications of each encounter's latest discharge document."""
+        return header.discharge_medications(self.current)
+
     @cached_property
     def records(self) -> DataFrame:
         """The current documents cut at their timestamps."""
@@ -73,22 +108,24 @@ class Stages(Tables):
     @cached_property
     def timeline(self) -> DataFrame:
         """The distinct facts of each day, numbered."""
-        return timeline.daily_timeline(self.records)
+        return timeline.daily_timeline(self.records, self.current, "records" in self._kept)
 
     @cached_property
     def lexicon(self) -> DataFrame:
-        """The terms and cues to look for."""
-        return terms.lexicon(self.terms, self.cues)
+        """The terms to look for, and the cues that qualify them."""
+        return terms.lexicon(self.terms, terms.qualifying(self.cues))
 
     @cached_property
     def annotated(self) -> DataFrame:
-        """The distinct facts that hold a term or cue."""
-        return terms.annotate_facts(self.copies, self.lexicon)
+        """The distinct facts that hold a term or any cue, those of summary sections included."""
+        return terms.annotate_facts(self.copies, terms.lexicon(self.terms, self.cues))
 
     @cached_property
     def mentions(self) -> DataFrame:
         """The terms in the facts, with what is asserted of them."""
-        return terms.term_mentions(self.annotated)
+        if "annotated" in self._kept:
+            return terms.term_mentions(self.annotated)
+        return terms.term_mentions(terms.annotate_facts(self.copies, self.lexicon))
 
     @cached_property
     def numbered_mentions(self) -> DataFrame:

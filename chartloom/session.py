@@ -41,7 +41,7 @@ def build_session(
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one's tail does not idle the cluster."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions

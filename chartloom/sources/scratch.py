@@ -5,9 +5,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache, partial
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartloom.session import concurrently
 from chartloom.sources.files import TemporaryFolder
@@ -63,3 +64,16 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """``materialize`` independent tables side by side."""
     return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
+def materialize_together(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` tables as one plan, in which Spark runs a shuffle that they share once."""
+    if len(tables) == 1:
+        return [materialize(*tables)]
+    names = [f"table_{number}" for number in range(len(tables))]
+    tagged = (
+        rows.select(F.lit(name).alias("table"), F.struct("*").alias(name))
+        for name, rows in zip(names, tables)
+    )
+    stored = materialize(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged))
+    return [stored.where(F.col("table") == name).select(f"{name}.*") for name in names]
