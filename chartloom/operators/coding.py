@@ -90,7 +90,7 @@ def justification() -> Column:
     return F.format_string('The finding rests on "%s" in the record. %s', "evidence", why)
 
 
-def code_sheet(coded: DataFrame, header: DataFrame) -> DataFrame:
+def code_sheet(coded: DataFrame, header: DataFrame, *carry: str) -> DataFrame:
     """The lines of each code sheet, from ``best_codes``, each with a two-sentence justification."""
     line = Window.partitionBy("encounter_id").orderBy(category_order(), "term")
     case = header.select("encounter_id", "mrn", "admission_date", "discharge_date")
@@ -104,6 +104,7 @@ def code_sheet(coded: DataFrame, header: DataFrame) -> DataFrame:
         "code",
         "description",
         justification().alias("justification"),
+        *carry,
     )
 
 
@@ -205,12 +206,17 @@ def coding_agreement(coded: DataFrame, final: DataFrame, encounters: DataFrame)
     )
 
 
-def hierarchy_rollup(final: DataFrame, codes: DataFrame) -> DataFrame:
-    """Every listed code with its place in the hierarchy and the encounters coded at or below it."""
-    ancestry = reachable(
+def code_ancestry(codes: DataFrame) -> DataFrame:
+    """Each listed code as ``source``, with itself and every broader code as ``target``."""
+    return reachable(
         codes.select(F.col("code").alias("node")),
         codes.select(F.col("code").alias("source"), F.col("parent_code").alias("target")),
     )
+
+
+def hierarchy_rollup(final: DataFrame, codes: DataFrame) -> DataFrame:
+    """Every listed code with its place in the hierarchy and the encounters coded at or below it."""
+    ancestry = code_ancestry(codes)
     places = ancestry.groupBy(F.col("source").alias("code")).agg(
         F.max("depth").alias("depth"), F.max_by("target", "depth").alias("top_code")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.text import signature
 from chartloom.operators.documents import encounter_ids, filter_encounters
-from chartloom.operators.skew import lookup
+from chartloom.operators.skew import first_per_group, lookup
 
 # The categories of findings in the order of every report, with their headings.
 CATEGORIES = {
@@ -66,9 +66,10 @@ def encounter_findings(mentions: DataFrame) -> DataFrame:
 
 
 def findings_without_evidence(findings: DataFrame, facts: DataFrame) -> DataFrame:
-    """The findings whose evidence is not among their encounter's facts."""
-    stated = facts.select("encounter_id", F.col("fact").alias("evidence")).distinct()
-    return findings.join(stated, ["encounter_id", "evidence"], "left_anti")
+    """The findings whose evidence is not among their encounter's facts, compared by hash."""
+    stated = facts.select(F.xxhash64("encounter_id", "fact").alias("stated")).distinct()
+    cited = F.xxhash64("encounter_id", "evidence")
+    return findings.join(stated, cited == F.col("stated"), "left_anti")
 
 
 def _term_signature() -> Column:
@@ -81,15 +82,17 @@ def _with_term_key(drafts: DataFrame) -> DataFrame:
 
 
 def verify_findings(drafts: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Give each drafted finding a ``verdict``, a ``corrected_category`` and a supporting ``place``.
+    """Give each drafted finding a ``verdict`` and a ``corrected_category``.
 
-    The corrected category is null for a finding that has to be removed.
+    That category is null for a finding that has to be removed. The others also get the ``place``,
+    ``term`` and ``evidence`` of the first mention that supports them.
     """
     key = ["encounter_id", "kind", "words"]
+    mention = F.struct("place", "word_no", "term", F.col("quote").alias("evidence"))
     evidence = mentions.groupBy("encounter_id", "kind", _term_signature().alias("words")).agg(
         F.count("*").alias("mentions"),
         *(
-            F.min(F.when(F.col("assertion") == name, F.col("place"))).alias(name)
+            F.min(F.when(F.col("assertion") == name, mention)).alias(name)
             for name in ("affirmed", "historical")
         ),
     )
@@ -113,14 +116,36 @@ def verify_findings(drafts: DataFrame, mentions: DataFrame) -> DataFrame:
             F.col("verdict") == "history_only", history_only
         )
 
+    first = if_kept(support, F.col("historical"))
     return judged.select(
         *drafts.columns,
         "verdict",
         if_kept(category, F.lit("supplemental")).alias("corrected_category"),
-        if_kept(support, F.col("historical")).alias("place"),
+        *(first[name].alias(name) for name in ("place", "term", "evidence")),
     )
 
 
+def corrected_list(verified: DataFrame) -> DataFrame:
+    """The findings that ``verify_findings`` keeps, each term once, with one principal at most.
+
+    Of several principal diagnoses the first drafted stays so, and the others become additional.
+    """
+    kept = (
+        verified.withColumn("category", F.col("corrected_category"))
+        .dropna(subset="category")
+        .select("encounter_id", "finding_id", "category", "term", "evidence")
+    )
+    is_principal = F.col("category") == "principal"
+    leads = kept.where(is_principal).groupBy("encounter_id").agg(F.min("finding_id").alias("lead"))
+    demoted = is_principal & (F.col("finding_id") != F.col("lead"))
+    category = F.when(demoted, "additional").otherwise(F.col("category"))
+    sorted_out = lookup(kept, leads, ["encounter_id"]).withColumns(
+        {"category": category, "kind": category_kind()}
+    )
+    term = ["encounter_id", "kind", "term"]
+    return first_per_group(sorted_out, term, [category_order(), "finding_id"]).select(kept.columns)
+
+
 def missed_findings(drafts: DataFrame, findings: DataFrame) -> DataFrame:
     """The findings of drafted encounters that no drafted row names, under any heading."""
     key = ["encounter_id", "kind", "words"]

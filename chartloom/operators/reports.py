@@ -5,12 +5,14 @@ so only it has more than one; the others are bounded by the vocabulary or by a f
 Every row of ``encounters`` gets a report, also if there is nothing to list.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions import markdown
 from chartloom.functions.arrays import join_ordered
+from chartloom.functions.text import find_all
 from chartloom.operators.findings import CATEGORIES
+from chartloom.operators.skew import lookup, number_within
 from chartloom.operators.summary import SUMMARY_HEADINGS
 
 FACTS_PER_PIECE = 1000
@@ -54,6 +56,38 @@ def timeline_reports(
     return _report(pieces, "timeline", markdown.document(F.col("text")), F.col("piece_no"))
 
 
+def timeline_statements(pieces: DataFrame) -> DataFrame:
+    """The bullets of Markdown timelines as drafted statements, numbered within their encounter.
+
+    ``pieces`` has ``encounter_id``, ``markdown`` and, if a timeline has several, ``piece_no``. A
+    bullet's day is the first date, as YYYY-MM-DD, in the last heading before it.
+    """
+    piece = ["encounter_id", "piece_no"]
+    if "piece_no" not in pieces.columns:
+        pieces = pieces.withColumn("piece_no", F.lit(1))
+    day = F.regexp_extract("section", r"^[^\n]*?([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date")
+    sections = pieces.select(
+        *piece, F.posexplode(F.split("markdown", r"\n(?=#)")).alias("section_no", "section")
+    ).withColumn("heading", F.when(F.col("section").startswith("#"), F.struct(day.alias("day"))))
+    earlier = Window.partitionBy("encounter_id").orderBy("piece_no")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    headed = F.when(F.col("heading").isNotNull(), F.col("section_no"))
+    inherited = (
+        sections.groupBy(*piece)
+        .agg(F.max_by("heading", headed).alias("last"))
+        .select(*piece, F.last("last", ignorenulls=True).over(earlier).alias("inherited"))
+    )
+    bullets = lookup(sections, inherited, piece).select(
+        *piece,
+        "section_no",
+        F.coalesce("heading", "inherited")["day"].alias("stated_day"),
+        F.posexplode(find_all("section", r"(?dm)^ *+[-*] (.*)", 1)).alias("line", "statement_text"),
+    )
+    order = ["piece_no", "section_no", "line", "statement_text"]
+    numbered = number_within(bullets, ["encounter_id"], order, "statement_id")
+    return numbered.select("statement_id", "encounter_id", "stated_day", "statement_text")
+
+
 def _lists_by_category(
     rows: DataFrame, encounters: DataFrame, entry: Column, entries: Column, *order: str
 ) -> DataFrame:
@@ -109,6 +143,21 @@ def rule_reports(relevant: DataFrame, rules: DataFrame, encounters: DataFrame) -
     return _report(encounters.join(digests, "encounter_id", "left"), "rules", text)
 
 
+def cited_sentence(sentence: Column, rule_ids: Column) -> Column:
+    """A sentence of the rule book, followed by the rules that hold it."""
+    return F.format_string("%s (%s)", sentence, F.array_join(rule_ids, ", "))
+
+
+def rule_digests(bearing: DataFrame) -> DataFrame:
+    """Nothing but the rule sentences that bear on a case, for each case that has some."""
+    entry = cited_sentence(F.col("sentence"), F.col("rule_ids"))
+    digests = bearing.groupBy("encounter_id").agg(
+        F.count("*").alias("entries"), join_ordered(entry, "\n", "line_no").alias("text")
+    )
+    text = markdown.document(markdown.title("Coding rules in brief"), markdown.bullets("text"))
+    return _report(digests, "rule_digest", text)
+
+
 def _code_and_description() -> Column:
     coded = F.concat_ws(" ", F.upper("code_system"), "code", "description")
     return F.when(F.col("code").isNull(), "no code found").otherwise(coded)

@@ -1,12 +1,14 @@
 """The coding rules that bear on a case."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.numbers import in_steps
-from chartloom.functions.text import word_set
+from chartloom.functions.text import sentences, word_set
 from chartloom.operators.graphs import reachable
 from chartloom.operators.skew import full_width, lookup, top_per_group
+from chartloom.operators.terms import annotate_facts, term_mentions
+from chartloom.sources.scratch import materialize_all
 
 RULES_PER_CASE = 5
 
@@ -64,3 +66,33 @@ def rule_closure(relevant: DataFrame, citations: DataFrame) -> DataFrame:
         F.min("depth").alias("depth"),
         F.min_by("source", F.struct("depth", "rank")).alias("via_rule_id"),
     )
+
+
+def bearing_sentences(findings: DataFrame, rules: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per encounter, the distinct sentences of all rules that name one of its findings' terms.
+
+    Each has its ``rule_ids`` and those ``terms``, and a ``line_no`` in the order of the rule book,
+    which bounds their number. The book is searched once, and only places in it are shuffled.
+    """
+    copies = rules.select("rule_id", F.posexplode(sentences("rule_text")).alias("number", "fact"))
+    copies = copies.withColumn("place", F.struct("rule_id", "number"))
+    book, named = materialize_all(
+        copies.groupBy(F.col("fact").alias("sentence")).agg(
+            F.min("place").alias("place"), F.sort_array(F.collect_set("rule_id")).alias("rule_ids")
+        ),
+        term_mentions(annotate_facts(copies, lexicon, by=["fact"], least=["place"]))
+        .groupBy("term")
+        .agg(F.collect_set("place").alias("places")),
+    )
+    line_no = F.row_number().over(Window.partitionBy("encounter_id").orderBy("place"))
+    return (
+        findings.select("encounter_id", "term")
+        .repartition(full_width(findings), "encounter_id")
+        .transform(lookup, named, ["term"], "inner")
+        .select("encounter_id", "term", F.explode("places").alias("place"))
+        .groupBy("encounter_id", "place")
+        .agg(F.sort_array(F.collect_set("term")).alias("terms"))
+        .withColumn("line_no", line_no)
+        .transform(lookup, book, ["place"], "inner")
+        .select("encounter_id", "line_no", "sentence", "rule_ids", "terms")
+    )

@@ -83,16 +83,17 @@ def problem_lists(coded: DataFrame) -> DataFrame:
     )
 
 
-def summary_markdown() -> Column:
-    """The eighteen fields of the row under their headings."""
+def summary_markdown(title: str = "Discharge summary", *appendices: Column) -> Column:
+    """The eighteen fields of the row under their headings, and any further sections."""
     return markdown.document(
-        markdown.title("Discharge summary"),
+        markdown.title(title),
         *(
             markdown.section(
                 heading, markdown.shown(markdown.bullets(name) if name in FACT_SECTIONS else name)
             )
             for name, heading in SUMMARY_HEADINGS.items()
         ),
+        *appendices,
     )
 
 

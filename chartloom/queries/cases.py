@@ -10,9 +10,10 @@ from chartloom.functions.segments import DEFAULT_YEARS, Years
 from chartloom.operators import (
     findings,
     header,
-    labs,
+    packets,
     prevalence,
     reports,
+    rules,
     stays,
     summary,
     terms,
@@ -86,11 +87,11 @@ def encounter_representation(
     spark: SparkSession, source: str, output: str | None = None, *, years: Years = DEFAULT_YEARS
 ) -> DataFrame:
     """Each encounter's findings; stores them, the Markdown, and any that fail a check."""
-    stages = Stages(spark, source, years).keep("annotated")
+    stages = Stages(spark, source, years).keep("records")
     with open_store(spark, output).transaction() as change:
         found = change.replace("findings", stages.findings)
         lists = reports.representation_reports(found, stages.encounters)
-        doubtful = findings.findings_without_evidence(found, stages.annotated)
+        doubtful = findings.findings_without_evidence(found, stages.copies)
         unsupported, _ = concurrently(
             spark,
             lambda: change.replace("unsupported", doubtful).count(),
@@ -104,12 +105,12 @@ def lab_result_summary(
     spark: SparkSession, source: str, *, years: Years = DEFAULT_YEARS
 ) -> DataFrame:
     """Each encounter's laboratory results as first, last, extremes and out-of-range counts."""
-    return labs.lab_results(Stages(spark, source).texts, years)
+    return Stages(spark, source, years).labs
 
 
 def discharge_medications(spark: SparkSession, source: str) -> DataFrame:
     """The medications in each encounter's latest discharge document."""
-    return header.discharge_medications(Stages(spark, source).current)
+    return Stages(spark, source).medications
 
 
 def stay_day_calendar(
@@ -150,6 +151,20 @@ def discharge_summary(
     return open_store(spark, output).save("discharge_summaries", summaries)
 
 
+def discharge_packet(
+    spark: SparkSession, source: str, output: str | None = None, *, years: Years = DEFAULT_YEARS
+) -> DataFrame:
+    """Store each encounter's summary with its laboratory results, medications, codes and rules."""
+    stages = Stages(spark, source, years)
+    knowledge = case_reports.Knowledge.of(stages)
+    stages.keep("annotated", "header", "labs", "medications", "coded_terms").keep("coded")
+    bearing = rules.bearing_sentences(stages.coded, knowledge.rules, stages.lexicon)
+    assembled = packets.discharge_packets(
+        stages.discharge_summaries(), stages.labs, stages.medications, stages.coded, bearing
+    )
+    return open_store(spark, output).save("packets", assembled)
+
+
 def case_bundle(
     spark: SparkSession, source: str, output: str | None = None, *, years: Years = DEFAULT_YEARS
 ) -> DataFrame:

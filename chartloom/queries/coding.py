@@ -1,9 +1,10 @@
 """Rules and codes for each case, and figures over coded cases."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartloom.functions.segments import DEFAULT_YEARS, Years
-from chartloom.operators import coding, reports, rules, stays
+from chartloom.operators import coding, findings, reports, rules, stays
 from chartloom.plans.stages import Stages
 from chartloom.queries import open_store
 from chartloom.session import concurrently
@@ -43,6 +44,18 @@ def case_rule_closure(
     return rules.rule_closure(relevant, citations)
 
 
+def condense_case_rules(
+    spark: SparkSession, source: str, output: str | None = None, *, years: Years = DEFAULT_YEARS
+) -> DataFrame:
+    """The sentences of the rule book that bear on each case; stores them and a Markdown digest."""
+    stages = Stages(spark, source, years)
+    bearing = rules.bearing_sentences(stages.findings, stages.rules, stages.lexicon)
+    with open_store(spark, output).transaction() as change:
+        stored = change.replace("sentences", bearing)
+        change.replace("reports", reports.rule_digests(stored))
+    return stored
+
+
 def match_codes(
     spark: SparkSession,
     source: str,
@@ -88,6 +101,27 @@ def code_sheet(
     return lines
 
 
+def code_verified_findings(
+    spark: SparkSession, source: str, output: str | None = None, *, years: Years = DEFAULT_YEARS
+) -> DataFrame:
+    """Check and correct the drafted findings, and store code sheets of those that are left."""
+    stages = Stages(spark, source, years)
+    stages.only(stages.draft_findings).keep("records", "header", "coded_terms")
+    judged = materialize(findings.verify_findings(stages.draft_findings, stages.numbered_mentions))
+    removed = judged.where(F.col("corrected_category").isNull())
+    with open_store(spark, output).transaction() as change:
+        change.replace("set_aside", removed.select(*stages.draft_findings.columns, "verdict"))
+        corrected = change.replace("corrected", findings.corrected_list(judged))
+        coded = coding.best_codes(corrected, stages.coded_terms)
+        sheet = coding.code_sheet(coded, stages.header, "finding_id", "evidence")
+        lines = change.replace("code_sheet", sheet)
+        change.replace("reports", reports.code_sheet_reports(lines, stages.header))
+    return lines.select(
+        *("encounter_id", "line_no", "finding_id", "category", "term", "evidence"),
+        *("code_system", "code", "description", "justification"),
+    )
+
+
 def code_draft_findings(
     spark: SparkSession, source: str, *, max_edits: int = coding.MAX_EDITS
 ) -> DataFrame:

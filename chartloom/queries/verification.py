@@ -1,15 +1,21 @@
-"""Checking drafted timelines and lists of findings against the record."""
+"""Checking drafts, written reports and given codes against the record."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.functions.segments import DEFAULT_YEARS, Years
-from chartloom.operators import findings
+from chartloom.operators import audits, coding, corpus, findings
+from chartloom.operators.reports import timeline_statements
 from chartloom.operators.statements import verify_statements
 from chartloom.plans.stages import Stages
 from chartloom.queries import open_store
+from chartloom.session import concurrently
+from chartloom.sources.schemas import SUMMARY_KEY
 from chartloom.sources.scratch import materialize
 from chartloom.sources.store import Store
+from chartloom.sources.tables import read_table
 
 
 def _sort_out(store: Store, judged: DataFrame, passed: Column) -> DataFrame:
@@ -52,3 +58,60 @@ def missed_findings(spark: SparkSession, source: str, *, years: Years = DEFAULT_
     stages = Stages(spark, source, years)
     stages.only(stages.draft_findings)
     return findings.missed_findings(stages.draft_findings, stages.findings).drop("first_seen")
+
+
+def audit_written_timelines(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    years: Years = DEFAULT_YEARS,
+    table: str | DataFrame = "draft_statements",
+) -> DataFrame:
+    """Store what timelines, given as statements or as Markdown, omit, misdate or make up."""
+    written = read_table(spark, source, table) if isinstance(table, str) else table
+    statements = timeline_statements(written) if "markdown" in written.columns else written
+    stages = Stages(spark, source, years).only(statements).keep("records")
+    problems = audits.timeline_problems(statements, stages.records, stages.timeline)
+    return open_store(spark, output).save("problems", problems)
+
+
+def audit_written_summaries(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    years: Years = DEFAULT_YEARS,
+    table: str | DataFrame = "discharge_summaries",
+    key: str = SUMMARY_KEY,
+    columns: Sequence[str] | None = None,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Store which findings written reports state rightly, differently, baselessly or not at all."""
+    written = read_table(spark, source, table) if isinstance(table, str) else table
+    cells = materialize(corpus.text_cells(corpus.with_row_ids(written, key, order), columns, key))
+    stages = Stages(spark, source, years).only(cells).numbered().keep("mentions")
+    audited = audits.summary_claims(
+        cells, stages.lexicon, stages.timeline, stages.mentions, stages.findings
+    )
+    return open_store(spark, output).save("claims", audited)
+
+
+def audit_final_codes(
+    spark: SparkSession, source: str, output: str | None = None, *, years: Years = DEFAULT_YEARS
+) -> DataFrame:
+    """A verdict on every code that coders gave; stores those in doubt as a list to review."""
+    stages = Stages(spark, source, years)
+    final = materialize(coding.final_codes(stages.assignments, stages.codes))
+    _, ancestry = concurrently(
+        spark,
+        lambda: stages.only(final).keep("numbered_mentions", "coded_terms"),
+        lambda: coding.code_ancestry(stages.codes),
+    )
+    audited = materialize(
+        audits.code_verdicts(
+            final, stages.numbered_mentions, stages.coded_terms, ancestry, stages.encounters
+        )
+    )
+    open_store(spark, output).save("review", audited.where(F.col("verdict") != "documented"))
+    return audited

@@ -4,9 +4,9 @@ Nothing here imports the library, and nothing is done for speed: loops over all
 whole groups are the point. ``Expected(folder)`` has an attribute for each job, holding its rows.
 """
 
-from tests.brute_force.coding import Coding
+from tests.brute_force.audits import Audits
 from tests.brute_force.retrieval import Retrieval
 
 
-class Expected(Coding, Retrieval):
+class Expected(Audits, Retrieval):
     """All expected results for the tables in one folder."""

@@ -60,26 +60,32 @@ class Coding(Cases):
         listed = [c | {"words": set(text.words(c["description"]))} for c in self.table("code_list")]
         return {code["code"]: code for code in listed}
 
+    @cache
+    def candidates(self, system, term):
+        words = set(term.split(" "))
+        scored = [
+            (-len(words & entry["words"]) / len(words | entry["words"]), code)
+            for code, entry in self.codes.items()
+            if entry["code_system"] == system
+        ]
+        best = [self.codes[code] | {"score": -s} for s, code in sorted(scored)[:3] if s <= -0.5]
+        return best or [{"code_system": system, "code": None, "description": None, "score": None}]
+
+    @cache
+    def lineage(self, code):
+        path = []
+        while code in self.codes and code not in path:
+            path.append(code)
+            code = self.codes[code]["parent_code"]
+        return path
+
     @cached_property
     def candidate_codes(self):
-        @cache
-        def candidates(system, term):
-            words = set(term.split(" "))
-            scored = [
-                (-len(words & entry["words"]) / len(words | entry["words"]), code)
-                for code, entry in self.codes.items()
-                if entry["code_system"] == system
-            ]
-            best = [self.codes[code] | {"score": -s} for s, code in sorted(scored)[:3] if s <= -0.5]
-            return best or [
-                {"code_system": system, "code": None, "description": None, "score": None}
-            ]
-
         return [
             finding | code | {"rank": rank}
             for finding in self.encounter_representation
             for rank, code in enumerate(
-                candidates(system_of(finding["category"]), finding["term"]), 1
+                self.candidates(system_of(finding["category"]), finding["term"]), 1
             )
         ]
 
@@ -259,23 +265,16 @@ class Coding(Cases):
 
     @cached_property
     def code_hierarchy_rollup(self):
-        def walk(code):
-            path = []
-            while code in self.codes and code not in path:
-                path.append(code)
-                code = self.codes[code]["parent_code"]
-            return path
-
         direct, below, principal = defaultdict(set), defaultdict(set), defaultdict(set)
         for encounter, category, code in self.final_codes:
             direct[code].add(encounter)
-            for ancestor in walk(code):
+            for ancestor in self.lineage(code):
                 below[ancestor].add(encounter)
                 if category == "principal":
                     principal[ancestor].add(encounter)
         return [
             entry
-            | {"depth": len(walk(code)) - 1, "top_code": walk(code)[-1]}
+            | {"depth": len(self.lineage(code)) - 1, "top_code": self.lineage(code)[-1]}
             | {"direct_encounters": len(direct[code]), "encounters": len(below[code])}
             | {"principal_encounters": len(principal[code])}
             for code, entry in self.codes.items()

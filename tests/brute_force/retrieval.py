@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from functools import cached_property
+from operator import itemgetter
 
 from tests.brute_force import text
 from tests.brute_force.cases import Cases
@@ -48,6 +49,27 @@ class Retrieval(Cases):
             )
         return records
 
+    @cached_property
+    def index_any_table(self):
+        pages = [row | {"row_id": None} for row in self.summaries]
+        notes = [
+            (row, [row["history"], row["findings"], row["provider_notes"]], row["updated_at"])
+            for row in {repr(row): row for row in pages}.values()
+        ]
+        documents = [
+            (d, d["content"] or (), (d["filed_at"], d["document_id"])) for d in self.current
+        ]
+        records = []
+        for collection, rows in (("notes", notes), ("documents", documents)):
+            texts = [
+                {"collection": collection, "encounter_id": row["encounter_id"], "place": place}
+                | {"text": " ".join(filter(None, map(text.strip, cells)))}
+                for row, cells, place in rows
+            ]
+            usable = [each for each in texts if each["text"] and each["encounter_id"] is not None]
+            records += numbered(usable, "encounter_id", itemgetter("place", "text"), "record_no")
+        return records
+
     @cached_property
     def distinct_encounters(self):
         return once(self.summaries, "encounter_id")

@@ -1,6 +1,7 @@
 """Comparing a DataFrame with expected rows, in any order."""
 
 import math
+import pathlib
 
 from pyspark.sql import functions as F
 
@@ -38,6 +39,13 @@ def assert_rows(frame, expected, ignore=()):
     assert len(got) == len(want), f"got {len(got)} rows, want {len(want)}"
 
 
+def assert_columns(frame, job):
+    """The frame has the columns and types that ``result_columns.txt`` lists for the job."""
+    lines = pathlib.Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    listed = dict(line.split(": ", 1) for line in lines)
+    assert ", ".join(" ".join(column) for column in frame.dtypes) == listed[job]
+
+
 def without_open_answers(outcomes):
     """The outcomes with null for the answers whose wording is up to the generator."""
     return outcomes.withColumn("answer", F.when(F.col("status") != "ok", F.col("answer")))

@@ -12,7 +12,7 @@ from chartloom.operators.summary import SUMMARY_HEADINGS
 from chartloom.plans import case_reports
 from chartloom.plans.case_reports import Knowledge, export_reports, report_pieces
 from chartloom.plans.stages import Stages
-from chartloom.queries.cases import refresh_case_reports, write_reports
+from chartloom.queries.cases import discharge_packet, refresh_case_reports, write_reports
 from chartloom.sources.store import Store
 from tests.brute_force.documents import grouped
 from tests.compare import assert_rows, rows_of
@@ -113,6 +113,32 @@ def test_a_stopped_run_resumes_after_its_last_stage(spark, site, folder, output,
         write_reports(spark, site, output, years=(2023,))
 
 
+def test_a_folder_that_was_used_for_other_documents_is_rebuilt(spark, site, folder, output):
+    tables = Stages(spark, site)
+    case_reports.write_case_reports(tables.documents.limit(9), Knowledge.of(tables), output)
+    assert_rows(write_reports(spark, site, output), rows_of(stage(spark, folder, "reports")))
+
+
+def test_a_packet_shows_its_summary_and_every_entry_of_its_lists(spark, site, expected):
+    summaries = {row["encounter_id"]: row for row in expected.discharge_summary}
+    for packet in rows_of(discharge_packet(spark, site)):
+        *fields, codes, rules = packet["markdown"].split("\n## ")[1:]
+        added = {
+            "results": [f"{lab['test']} ({lab['unit']})" for lab in packet["labs"]],
+            "recommendations": packet["medications"],
+        }
+        for (field, heading), section in zip(SUMMARY_HEADINGS.items(), fields, strict=True):
+            value = summaries[packet["encounter_id"]][field]
+            lines = [*([] if value is None else str(value).split("\n")), *added.get(field, ())]
+            assert section.startswith(heading) and all(line in section for line in lines)
+            assert ("_Unclear_" in section) == (not lines)
+        marked = sum(lab["out_of_range"] > 0 for lab in packet["labs"])
+        assert packet["markdown"].count("**out of range") == marked
+        assert all((entry["code"] or "no code") in codes for entry in packet["codes"])
+        for rule in packet["rules"]:
+            assert f"{rule['sentence']} ({', '.join(rule['rule_ids'])})" in rules
+
+
 def test_missing_columns_stop_the_chain_before_it_starts(spark, site):
     tables = Stages(spark, site)
     with pytest.raises(ValueError, match="rule_text"):

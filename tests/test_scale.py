@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from chartloom.cli import jobs
 from chartloom.operators import corpus, graphs, requests, skew
 from chartloom.operators.documents import filter_encounters
 from chartloom.operators.fact_search import search_facts
@@ -122,6 +123,27 @@ def test_records_take_a_single_shuffle(spark, site, capsys):
     assert plan_of(chronology.chronology_records(spark, site), capsys).count("Exchange") == 1
 
 
+def shuffled_texts(spark, run):
+    """How often the plans that ``run`` executes shuffle the documents with their content."""
+    history = spark._jsparkSession.sharedState().statusStore()
+    bus = spark.sparkContext._jsc.sc().listenerBus()
+    spark.range(1).collect()
+    bus.waitUntilEmpty()
+    before = history.executionsList().last().executionId()
+    run()
+    bus.waitUntilEmpty()
+    numbers = range(before + 1, history.executionsList().last().executionId() + 1)
+    plans = (history.execution(n).get().physicalPlanDescription() for n in numbers)
+    shuffle = r"\+- Exchange hashpartitioning\(document_id.*\n(?:(?!.*Exchange).*\n)*?.*content#"
+    return sum(len(re.findall(shuffle, plan.split("== Initial Plan ==")[0])) for plan in plans)
+
+
+@pytest.mark.parametrize("name", ["code_sheet", "discharge_packet", "case_mix", "write_reports"])
+def test_the_text_is_shuffled_once(spark, site, configure, name):
+    configure({"spark.sql.ui.explainMode": "simple"})
+    assert shuffled_texts(spark, lambda: jobs()[name](spark, site).collect()) == 1
+
+
 def test_a_table_bucketed_by_document_takes_no_shuffle(spark, site, output, capsys):
     writer = Stages(spark, site).documents.write.bucketBy(4, "document_id")
     writer.saveAsTable("encounter_documents", path=output)

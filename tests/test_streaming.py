@@ -11,7 +11,7 @@ from chartloom.sources import csv_files
 from chartloom.sources.files import Folder
 from chartloom.sources.store import Store
 from chartloom.sources.tables import Tables
-from tests.compare import assert_rows, without_open_answers
+from tests.compare import assert_columns, assert_rows, without_open_answers
 
 FILES = 3
 STREAMS = {
@@ -63,6 +63,7 @@ def drain(spark, output, monkeypatch):
 def test_a_replayed_batch_is_not_applied_twice(drain, site, expected, tmp_path, job):
     name, result = STREAMS[job]
     stored = drain(getattr(arrivals, job), dealt_out(site, name, tmp_path))
+    assert_columns(stored, job)
     assert_rows(stored, getattr(expected, result))
 
 
