@@ -1,6 +1,6 @@
 """Stages in which a language model corrects the work of the rules.
 
 Spark cuts the material into prompts of bounded size, each with a rule-based draft of the reply.
-Replies are stored, parsed and checked against the source, and the draft stands where a call fails
-or a reply does not pass. Every result row tells which of these happened in ``outcome``.
+Replies are stored, parsed and checked against the source, and the draft stands where there is no
+model, a call fails or a reply does not pass. Every result row tells which happened in ``outcome``.
 """

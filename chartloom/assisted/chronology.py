@@ -1,9 +1,12 @@
 """A chronology in which a model decides what time each passage is about."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chartloom.assisted.consult import consult, keep_draft
+from chartloom.assisted.consult import NOT_ASKED, consult
 from chartloom.functions.arrays import collect_ordered, join_ordered
 from chartloom.functions.segments import DEFAULT_YEARS, Years
 from chartloom.functions.text import find_all, or_empty
@@ -11,6 +14,7 @@ from chartloom.models.generators import Generator
 from chartloom.operators.chronology import cut_texts
 from chartloom.operators.documents import decode_content
 from chartloom.operators.skew import lookup
+from chartloom.sources.scratch import materialize
 
 PROMPT_CHARS = 8000
 
@@ -18,9 +22,11 @@ INSTRUCTIONS = (
     "You read one hospital document, or a part of a long one, as a list of passages. Give each "
     "passage the time that it is about, as YYYY-MM-DD HH:MM:SS, in the same order. A time at the "
     "top often holds for all that follows, birth dates are never the time of a passage, and a "
-    "night shift runs on into the next day. Use null only if the document gives no time at all."
+    "night shift runs on into the next day. Use null only if the document gives no time at all. "
+    "A later part comes with the head of its document and the last time before it."
 )
 
+_HEAD_CHARS = 1000
 # A line or sentence with the white space after it, or 1,000 characters of one that never ends.
 _PASSAGE = r"(?s).{1,1000}?(?:(?<=[\r\n])|(?<=[.!?])(?=\s)|\z)\s{0,1000}+|.{1000}"
 
@@ -29,10 +35,16 @@ def _as_timestamp(text: Column) -> Column:
     return text.try_cast("timestamp_ntz")
 
 
-def _prompts(texts: DataFrame, years: Years, prompt_chars: int) -> DataFrame:
-    """Each text as consecutive parts, with the rule-based time of every passage as the draft."""
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("text_id").orderBy("part_no")
+
+
+def _parts(texts: DataFrame, years: Years, prompt_chars: int) -> DataFrame:
+    """Each text as consecutive parts, with the rule-based time of every passage as ``by_rule``."""
     order = ["segment_no", "passage_no"]
     chars_so_far = F.sum(F.length("passage")).over(Window.partitionBy("text_id").orderBy(*order))
+    opening = F.left(F.concat_ws("", "passages.passage"), F.lit(_HEAD_CHARS))
+    head = F.first(opening).over(_in_order())
     passage = F.struct("passage", F.col("timestamp").cast("string").alias("time"))
     return (
         cut_texts(texts, years)
@@ -43,15 +55,44 @@ def _prompts(texts: DataFrame, years: Years, prompt_chars: int) -> DataFrame:
         .select(
             "text_id",
             "part_no",
-            F.col("passages.passage").alias("material"),
-            F.struct(F.col("passages.time").alias("times")).alias("draft"),
+            F.when(F.row_number().over(_in_order()) > 1, head).alias("head"),
+            F.col("passages.passage").alias("passages"),
+            F.struct(F.col("passages.time").alias("times")).alias("by_rule"),
         )
     )
 
 
+def _timed_parts(parts: DataFrame, ask: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Ask about all parts at once, and again wherever the model has moved the time before a part.
+
+    In the end every part was read with the model's own earlier time, as if one after the other.
+    Each round settles at least one more part of every text, and most texts need a single round.
+    """
+    last_time = F.try_element_at(F.array_compact("result.times"), F.lit(-1))
+    earlier = _in_order().rowsBetween(Window.unboundedPreceding, -1)
+    unread = {"result": F.col("by_rule"), "outcome": F.lit(None).cast("string")}
+    state, settled = parts.withColumns(unread | {"told": F.lit(None).cast("string")}), []
+    stale = F.col("outcome").isNull() | ~F.col("time_before").eqNullSafe(F.col("told"))
+    question = {
+        "told": F.col("time_before"),
+        "material": F.struct("head", "time_before", "passages"),
+        "draft": F.col("by_rule"),
+    }
+    while True:
+        known = state.withColumn("time_before", F.last(last_time, ignorenulls=True).over(earlier))
+        known = known.withColumn("open", F.bool_or(stale).over(Window.partitionBy("text_id")))
+        known = materialize(known)
+        settled.append(known.where("NOT open"))
+        if known.where("open").isEmpty():
+            return reduce(DataFrame.union, settled)
+        answered = ask(known.where(stale).drop("result", "outcome").withColumns(question))
+        waiting = known.where(F.col("open") & ~stale)
+        state = answered.select(state.columns).union(waiting.select(state.columns))
+
+
 def _one_time_per_passage(reply: Column) -> Column:
     readable = F.forall(reply["times"], lambda t: t.isNull() | _as_timestamp(t).isNotNull())
-    return (F.size(reply["times"]) == F.size("material")) & readable
+    return (F.size(reply["times"]) == F.size("material.passages")) & readable
 
 
 def _join_passages(parts: DataFrame) -> DataFrame:
@@ -59,7 +100,7 @@ def _join_passages(parts: DataFrame) -> DataFrame:
     order = ["part_no", "index"]
     in_text = Window.partitionBy("text_id").orderBy(*order)
     label = F.struct("timestamp", "outcome")
-    timed = F.arrays_zip("material", "times")
+    timed = F.arrays_zip("passages", "times")
     return (
         parts.withColumn("times", F.transform("result.times", _as_timestamp))
         .select("text_id", "part_no", "outcome", F.posexplode(timed).alias("index", "passage"))
@@ -67,14 +108,14 @@ def _join_passages(parts: DataFrame) -> DataFrame:
         .withColumn("starts", ~label.eqNullSafe(F.lag(label).over(in_text)))
         .withColumn("segment_no", F.count_if("starts").over(in_text).cast("int"))
         .groupBy("text_id", "segment_no", "timestamp", "outcome")
-        .agg(join_ordered("passage.material", "", *order).alias("content"))
+        .agg(join_ordered("passage.passages", "", *order).alias("content"))
     )
 
 
 def model_chronology(
     exports: DataFrame,
     replies_path: str,
-    generator: Generator = keep_draft,
+    generator: Generator | None = None,
     years: Years = DEFAULT_YEARS,
     prompt_chars: int = PROMPT_CHARS,
 ) -> DataFrame:
@@ -85,11 +126,13 @@ def model_chronology(
     """
     rows = exports.withColumn("text_id", F.sha2(or_empty("content"), 256))
     cells = rows.select("text_id", or_empty("content").alias("content")).distinct()
-    prompts = _prompts(decode_content(cells).select("text_id", "text"), years, prompt_chars)
-    parts = consult(prompts, INSTRUCTIONS, _one_time_per_passage, generator, replies_path)
+    parts = _timed_parts(
+        _parts(decode_content(cells).select("text_id", "text"), years, prompt_chars),
+        lambda tasks: consult(tasks, INSTRUCTIONS, _one_time_per_passage, generator, replies_path),
+    )
     return (
         lookup(rows.drop("content"), _join_passages(parts), ["text_id"])
-        .fillna({"segment_no": 1, "content": "", "outcome": "not_asked"})
+        .fillna({"segment_no": 1, "content": "", "outcome": NOT_ASKED})
         .select(
             "document_id", "mrn", "encounter_id", "segment_no", "timestamp", "content", "outcome"
         )

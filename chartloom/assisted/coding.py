@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.assisted.consult import consult, keep_draft
+from chartloom.assisted.consult import consult
 from chartloom.functions.arrays import collect_ordered
 from chartloom.models.generators import Generator
 from chartloom.operators.coding import justification
@@ -11,10 +11,10 @@ from chartloom.operators.findings import CATEGORIES, category_order
 
 INSTRUCTIONS = (
     "You are a clinical coder. Apply the rules to the findings of one hospital stay and list its "
-    "final codes in the order in which they are to be reported. Take each code from the "
-    "candidates of its term, leave out findings that a rule forbids, and name at most one "
-    f"principal diagnosis. The categories are {', '.join(CATEGORIES)}. Give the rule_id that "
-    "decided a line, or null, and justify the line in two sentences."
+    "final codes in the order in which they are to be reported. Every finding gets a line. Take "
+    "its code from the candidates of its term, or give null if none fits or a rule forbids it. "
+    f"Name at most one principal diagnosis. The categories are {', '.join(CATEGORIES)}. Give the "
+    "rule_id that decided a line, or null, and justify the line in two sentences."
 )
 
 
@@ -25,29 +25,37 @@ def well_categorised(entries: Column) -> Column:
 
 
 def _keeps_to_the_material(reply: Column) -> Column:
+    def same_finding(one: Column, other: Column) -> Column:
+        same_kind = (one["category"] == "procedure") == (other["category"] == "procedure")
+        return same_kind & (one["term"] == other["term"])
+
     def offered(line: Column) -> Column:
         candidate = F.exists(
             "material.candidates",
-            lambda one: (one["term"] == line["term"])
-            & (one["code"] == line["code"])
-            & ((one["category"] == "procedure") == (line["category"] == "procedure")),
+            lambda one: same_finding(one, line)
+            & (line["code"].isNull() | (one["code"] == line["code"])),
         )
         known_rule = F.array_contains("material.rules.rule_id", line["rule_id"])
         return candidate & (line["rule_id"].isNull() | known_rule)
 
-    return well_categorised(reply["codes"]) & F.forall(reply["codes"], offered)
+    def listed(finding: Column) -> Column:
+        return F.exists(reply["codes"], lambda line: same_finding(finding, line))
+
+    complete = F.forall("material.candidates", listed)
+    return well_categorised(reply["codes"]) & F.forall(reply["codes"], offered) & complete
 
 
 def model_apply_coding_rules(
     candidates: DataFrame,
-    relevant: DataFrame,
+    closure: DataFrame,
     rules: DataFrame,
     replies_path: str,
-    generator: Generator = keep_draft,
+    generator: Generator | None = None,
 ) -> DataFrame:
-    """Each encounter's final codes in ``line_no`` order. The model cannot invent a code or a rule.
+    """Each encounter's final codes in ``line_no`` order, with a null code for an uncoded finding.
 
-    A prompt holds one case's candidates, which the vocabulary bounds, and its relevant rules.
+    The model can neither lose a finding nor invent a code or a rule. A prompt holds one case's
+    candidates, which the vocabulary bounds, and the ``closure`` of its relevant rules.
     """
     order = [category_order(), "term", "rank"]
     candidate = F.struct("term", "category", "mentions", "evidence", "code", "description")
@@ -58,18 +66,14 @@ def model_apply_coding_rules(
         F.lit(None).cast("string").alias("rule_id"),
         justification().alias("justification"),
     )
-    cases = (
-        candidates.dropna(subset="code")
-        .groupBy("encounter_id")
-        .agg(
-            collect_ordered(candidate, *order).alias("candidates"),
-            collect_ordered(F.when(F.col("rank") == 1, line), *order).alias("codes"),
-        )
+    cases = candidates.groupBy("encounter_id").agg(
+        collect_ordered(candidate, *order).alias("candidates"),
+        collect_ordered(F.when(F.col("rank") == 1, line), *order).alias("codes"),
     )
     prose = (
-        relevant.join(rules, "rule_id")
+        closure.join(rules, "rule_id")
         .groupBy("encounter_id")
-        .agg(collect_ordered(F.struct("rule_id", "rule_text"), "rank").alias("rules"))
+        .agg(collect_ordered(F.struct("rule_id", "rule_text"), "depth", "rule_id").alias("rules"))
     )
     tasks = cases.join(prose, "encounter_id", "left").select(
         "encounter_id",

@@ -1,26 +1,47 @@
-"""A timeline, a list of diagnoses and a discharge summary per case, in a model's own words."""
+"""A timeline, a list of diagnoses and a discharge summary per case, in a model's own words.
+
+The model reads every fact of a stay, a piece at a time. What it notes in the pieces is merged, and
+condensed where there is too much of it, before it writes the list and the summary.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.assisted.coding import well_categorised
-from chartloom.assisted.consult import consult, keep_draft
+from chartloom.assisted.consult import FACTS_PER_PROMPT, NOT_ASKED, consult
 from chartloom.functions import markdown
 from chartloom.functions.arrays import collect_ordered
-from chartloom.functions.text import is_blank
+from chartloom.functions.text import find_all, is_blank, words
 from chartloom.models.generators import Generator
 from chartloom.operators.documents import encounter_ids
 from chartloom.operators.findings import CATEGORIES, category_order
-from chartloom.operators.skew import lookup
-from chartloom.operators.summary import FACT_SECTIONS, PROBLEM_LISTS, summary_markdown
+from chartloom.operators.skew import large_groups, lookup, number_within
+from chartloom.operators.summary import (
+    FACT_SECTIONS,
+    FACTS_PER_SECTION,
+    OPENING_SECTIONS,
+    PROBLEM_LISTS,
+    summary_markdown,
+)
+from chartloom.operators.terms import QUALIFIERS, term_mentions
 from chartloom.session import concurrently
-
-FACTS_PER_PROMPT = 150
+from chartloom.sources.scratch import materialize
 
 TIMELINE_INSTRUCTIONS = (
     "You write one day of a hospital stay as bullets, from the numbered facts of its record. "
     "Keep every medical fact, merge repetitions and drop mere form text. Infer nothing, and say "
-    "so where something is unclear. Each bullet lists the fact_nos that it rests on."
+    "so where something is unclear. Each bullet lists the fact_nos that it rests on, and keeps "
+    "their key words and figures. List the facts that you drop as omitted."
+)
+READING_INSTRUCTIONS = (
+    "You read numbered facts of a hospital stay. Note under mentions every diagnosis and procedure "
+    "that a fact names, in any words, with its kind and its assertion: affirmed, "
+    f"{', '.join(QUALIFIERS)}. Note under sections the facts that belong in these parts of a "
+    f"discharge summary: {', '.join(FACT_SECTIONS)}."
+)
+CONDENSING_INSTRUCTIONS = (
+    "You condense consecutive notes for one section of a discharge summary into no more notes "
+    "than the draft has. Keep what a physician or a coder would miss, and add nothing."
 )
 FINDINGS_INSTRUCTIONS = (
     "You list the diagnoses and procedures of a hospital stay in medical language, without codes. "
@@ -30,8 +51,8 @@ FINDINGS_INSTRUCTIONS = (
 )
 SUMMARY_INSTRUCTIONS = (
     "You write the narrative fields of a discharge summary, so that a physician can take them in "
-    "at a glance and a coder misses nothing. Agree with the findings in the material, keep every "
-    "code, add no fact, and leave a field null if nothing is known."
+    "at a glance and a coder misses nothing. Agree with the findings and notes in the material, "
+    "keep every code, add no fact, and leave a field null if nothing is known."
 )
 
 _NARRATIVE = (*FACT_SECTIONS, *PROBLEM_LISTS)
@@ -44,9 +65,19 @@ def _pieces(rows: DataFrame, kind: str, piece_no: Column, *blocks: Column) -> Da
         piece_no.cast("long").alias("piece_no"),
         F.concat_ws("", *blocks).alias("markdown"),
         "outcome",
+        "omitted" if "omitted" in rows.columns else F.array().cast("array<long>").alias("omitted"),
     )
 
 
+def _facts_cited(fact_nos: Column) -> Column:
+    return F.filter("material", lambda fact: F.array_contains(fact_nos, fact["fact_no"]))["fact"]
+
+
+def _adds_no_figure(text: Column, sources: Column) -> Column:
+    figures = (find_all(F.concat_ws(" ", each), "[0-9]++") for each in (text, sources))
+    return F.size(F.array_except(*figures)) == 0
+
+
 def _title() -> Column:
     return markdown.document(markdown.title("Medical timeline"))
 
@@ -54,34 +85,45 @@ def _title() -> Column:
 def model_timelines(
     timeline: DataFrame,
     replies_path: str,
-    generator: Generator = keep_draft,
+    generator: Generator | None = None,
     facts_per_prompt: int = FACTS_PER_PROMPT,
 ) -> DataFrame:
-    """A piece of Markdown per day or part of a busy day, numbered by its first fact."""
+    """A piece of Markdown per day or part of a busy day, numbered by its first fact.
+
+    A reply must account for every fact, in a bullet or among those that the piece lists as
+    ``omitted``. A bullet must share a word with each fact that it cites, and add no figure.
+    """
 
     def grounded(reply: Column) -> Column:
-        def cites(bullet: Column) -> Column:
-            foreign = F.array_except(bullet["fact_nos"], "material.fact_no")
-            return (F.size(bullet["fact_nos"]) > 0) & (F.size(foreign) == 0)
+        def faithful(bullet: Column) -> Column:
+            def echoed(fact: Column) -> Column:
+                key_words = F.filter(words(fact), lambda word: F.length(word) > 2)
+                return (F.size(key_words) == 0) | F.arrays_overlap(key_words, words(bullet["text"]))
 
-        written = F.forall(reply["bullets"], lambda b: cites(b) & ~is_blank(b["text"]))
-        return (F.size(reply["bullets"]) > 0) & written
+            cited = _facts_cited(bullet["fact_nos"])
+            written = (F.size(cited) > 0) & ~is_blank(bullet["text"])
+            return written & F.forall(cited, echoed) & _adds_no_figure(bullet["text"], cited)
+
+        accounted = F.array_union(F.flatten(reply["bullets"]["fact_nos"]), reply["omitted"])
+        complete = F.sort_array(accounted) == F.col("material.fact_no")
+        return (F.size(reply["bullets"]) > 0) & complete & F.forall(reply["bullets"], faithful)
 
     def verbatim(fact: Column) -> Column:
         return F.struct(fact["fact"].alias("text"), F.array(fact["fact_no"]).alias("fact_nos"))
 
+    nothing = F.array().cast("array<long>").alias("omitted")
     tasks = (
         timeline.groupBy("encounter_id", "day", F.ceil(F.col("fact_no") / facts_per_prompt))
         .agg(collect_ordered(F.struct("fact_no", "fact"), "fact_no").alias("material"))
         .select("encounter_id", "day", "material")
-        .withColumn("draft", F.struct(F.transform("material", verbatim).alias("bullets")))
+        .withColumn("draft", F.struct(F.transform("material", verbatim).alias("bullets"), nothing))
     )
     first_fact = F.col("material")[0]["fact_no"]
     day_starts = timeline.groupBy("encounter_id", "day").agg(F.min("fact_no").alias("day_start"))
     heading = F.concat(F.lit("\n## "), markdown.shown("day", "Day unclear"), F.lit("\n\n"))
     written = consult(tasks, TIMELINE_INSTRUCTIONS, grounded, generator, replies_path)
     return _pieces(
-        lookup(written, day_starts, ["encounter_id", "day"]),
+        lookup(written.select("*", "result.omitted"), day_starts, ["encounter_id", "day"]),
         "timeline",
         first_fact,
         F.when(first_fact == 1, _title()),
@@ -90,8 +132,95 @@ def model_timelines(
     )
 
 
+def read_facts(
+    timeline: DataFrame,
+    annotated: DataFrame,
+    replies_path: str,
+    generator: Generator | None = None,
+    facts_per_prompt: int = FACTS_PER_PROMPT,
+) -> tuple[DataFrame, DataFrame]:
+    """The mentions that the model finds in all the facts, and its notes for the summary's sections.
+
+    The draft comes from the ``annotated`` facts, whose place must be their ``fact_no``. The model
+    is not bound to the vocabulary.
+    """
+
+    def per_piece(rows: DataFrame, name: str, *fields: str) -> DataFrame:
+        rows = rows.withColumnRenamed("place", "fact_no")
+        piece_no = F.ceil(F.col("fact_no") / facts_per_prompt).alias("piece_no")
+        entries = F.sort_array(F.collect_set(F.struct("fact_no", *fields)))
+        return rows.groupBy("encounter_id", piece_no).agg(entries.alias(name))
+
+    def source(entry: Column) -> Column:
+        return F.get(_facts_cited(F.array(entry["fact_no"])), 0)
+
+    def grounded(reply: Column) -> Column:
+        def mention(one: Column) -> Column:
+            named = one["kind"].isin("diagnosis", "procedure") & ~is_blank(one["term"])
+            return named & one["assertion"].isin("affirmed", *QUALIFIERS) & source(one).isNotNull()
+
+        def note(one: Column) -> Column:
+            return one["section"].isin(*FACT_SECTIONS) & source(one).isNotNull()
+
+        return F.forall(reply["mentions"], mention) & F.forall(reply["sections"], note)
+
+    piece, lists = ["encounter_id", "piece_no"], ("mentions", "sections")
+    mentions = term_mentions(annotated).where(F.col("kind").isin("diagnosis", "procedure"))
+    sections = F.array_intersect("meanings", F.lit(list(FACT_SECTIONS)))
+    routed = annotated.withColumn("section", F.explode(sections))
+    tasks = (
+        per_piece(timeline, "material", "fact")
+        .join(per_piece(mentions, "mentions", "kind", "term", "assertion"), piece, "left")
+        .join(per_piece(routed, "sections", "section"), piece, "left")
+        .withColumn("draft", F.struct(*(F.coalesce(name, F.array()).alias(name) for name in lists)))
+        .drop(*lists)
+    )
+    read = consult(tasks, READING_INSTRUCTIONS, grounded, generator, replies_path)
+
+    def noted(name: str, text: str) -> DataFrame:
+        entries = read.withColumn("entry", F.explode(f"result.{name}"))
+        quoted = entries.select("encounter_id", "entry.*", source(F.col("entry")).alias(text))
+        return quoted.withColumnRenamed("fact_no", "place")
+
+    return noted("mentions", "quote"), noted("sections", "note")
+
+
+def condense_notes(
+    notes: DataFrame,
+    replies_path: str,
+    generator: Generator | None = None,
+    notes_per_prompt: int = FACTS_PER_PROMPT,
+) -> DataFrame:
+    """Have the model condense each section's notes, level by level, until they fit one prompt."""
+    if notes_per_prompt < 2:
+        raise ValueError("a prompt must hold at least two notes")
+    section, few = ["encounter_id", "section"], min(FACTS_PER_SECTION, notes_per_prompt // 2)
+    start = F.when(F.col("section").isin(*OPENING_SECTIONS), 1).otherwise(F.size("notes") - few + 1)
+    draft = F.struct(F.slice("notes", F.greatest(start, F.lit(1)), few).alias("notes"))
+
+    def brief(reply: Column) -> Column:
+        grounded = _adds_no_figure(reply["notes"], F.col("material.notes"))
+        return F.size(reply["notes"]).between(1, few) & grounded
+
+    notes = materialize(notes.select(*section, "place", "note"))
+    while (long := large_groups(notes, section, notes_per_prompt)) is not None:
+        tasks = (
+            number_within(lookup(notes, long, section, "left_semi"), section, ["place"], "note_no")
+            .groupBy(*section, F.ceil(F.col("note_no") / notes_per_prompt).alias("run"))
+            .agg(collect_ordered("note", "note_no").alias("notes"))
+            .withColumns({"material": F.struct("section", "notes"), "draft": draft})
+        )
+        condensed = (
+            consult(tasks.drop("notes"), CONDENSING_INSTRUCTIONS, brief, generator, replies_path)
+            .select(*section, "run", F.posexplode("result.notes").alias("index", "note"))
+            .select(*section, F.col("run") * few + F.col("index"), "note")
+        )
+        notes = materialize(lookup(notes, long, section, "left_anti").union(condensed))
+    return notes
+
+
 def model_findings(
-    mentions: DataFrame, findings: DataFrame, replies_path: str, generator: Generator = keep_draft
+    mentions: DataFrame, findings: DataFrame, replies_path: str, generator: Generator | None = None
 ) -> DataFrame:
     """Per encounter that mentions a term, the model's ``findings`` and the ``outcome``.
 
@@ -106,13 +235,12 @@ def model_findings(
         )
 
     entry = ["kind", "term", "assertion"]
-    quoted_at = F.when(F.col("quote").isNotNull(), F.col("place"))
     digests = (
         mentions.groupBy("encounter_id", *entry)
         .agg(
             F.count("*").alias("mentions"),
-            F.min_by("quote", quoted_at).alias("first"),
-            F.max_by("quote", quoted_at).alias("last"),
+            F.min_by("quote", "place").alias("first"),
+            F.max_by("quote", "place").alias("last"),
         )
         .groupBy("encounter_id")
         .agg(collect_ordered(F.struct(*entry, "mentions", "first", "last")).alias("material"))
@@ -142,12 +270,16 @@ def finding_reports(listed: DataFrame, encounters: DataFrame) -> DataFrame:
 
     sections = (markdown.section(heading, lines(name)) for name, heading in CATEGORIES.items())
     text = markdown.document(markdown.title("Diagnoses and procedures"), *sections)
-    cases = encounters.join(listed, "encounter_id", "left").fillna({"outcome": "not_asked"})
+    cases = encounters.join(listed, "encounter_id", "left").fillna({"outcome": NOT_ASKED})
     return _pieces(cases, "representation", F.lit(1), text)
 
 
 def model_summaries(
-    summaries: DataFrame, listed: DataFrame, replies_path: str, generator: Generator = keep_draft
+    summaries: DataFrame,
+    listed: DataFrame,
+    notes: DataFrame,
+    replies_path: str,
+    generator: Generator | None = None,
 ) -> DataFrame:
     """The discharge summaries with their narrative rewritten; the header fields are not sent."""
 
@@ -155,9 +287,13 @@ def model_summaries(
         kept = (F.col("draft")[name].isNull() | ~is_blank(reply[name]) for name in _NARRATIVE)
         return reply.isNotNull() & F.forall(F.array(*kept), lambda field: field)
 
-    tasks = summaries.join(listed, "encounter_id", "left").select(
+    noted = notes.groupBy("encounter_id").agg(
+        collect_ordered(F.struct("section", "note"), "section", "place").alias("notes")
+    )
+    cases = summaries.join(listed, "encounter_id", "left").join(noted, "encounter_id", "left")
+    tasks = cases.select(
         *summaries.drop(*_NARRATIVE, "markdown").columns,
-        F.struct("findings").alias("material"),
+        F.struct("findings", "notes").alias("material"),
         F.struct(*_NARRATIVE).alias("draft"),
     )
     written = consult(tasks, SUMMARY_INSTRUCTIONS, complete, generator, replies_path)
@@ -168,26 +304,31 @@ def model_summaries(
 
 def model_case_reports(
     timeline: DataFrame,
-    mentions: DataFrame,
+    annotated: DataFrame,
     findings: DataFrame,
     summaries: DataFrame,
     replies_path: str,
-    generator: Generator = keep_draft,
+    generator: Generator | None = None,
+    facts_per_prompt: int = FACTS_PER_PROMPT,
 ) -> DataFrame:
     """All three reports from the rule-based stages, as Markdown in ``piece_no`` order."""
 
     def findings_then_summaries() -> DataFrame:
+        mentions, notes = read_facts(
+            timeline, annotated, f"{replies_path}/readings", generator, facts_per_prompt
+        )
         listed = model_findings(mentions, findings, f"{replies_path}/findings", generator)
-        written = model_summaries(summaries, listed, f"{replies_path}/summaries", generator)
+        notes = condense_notes(notes, f"{replies_path}/notes", generator, facts_per_prompt)
+        written = model_summaries(summaries, listed, notes, f"{replies_path}/summaries", generator)
         return written.union(finding_reports(listed, written.select("encounter_id")))
 
     days, cases = concurrently(
         timeline.sparkSession,
-        lambda: model_timelines(timeline, f"{replies_path}/timelines", generator),
+        lambda: model_timelines(timeline, f"{replies_path}/timelines", generator, facts_per_prompt),
         findings_then_summaries,
     )
     silent = encounter_ids(summaries).join(encounter_ids(days), "encounter_id", "left_anti")
     titles = _pieces(
-        silent.withColumn("outcome", F.lit("not_asked")), "timeline", F.lit(1), _title()
+        silent.withColumn("outcome", F.lit(NOT_ASKED)), "timeline", F.lit(1), _title()
     )
     return days.union(titles).union(cases)
