@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.operators.skew import lookup
+from chartloom.operators.skew import salted_join, salts, with_salt
 from chartloom.sources.scratch import materialize
 
 
@@ -39,15 +39,16 @@ def _links(first: str, second: str, rows: DataFrame) -> DataFrame:
     return rows.where(F.col(first) != F.col(second)).select(*ends).distinct()
 
 
-def _least_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node has one root at most, and no root has a root of its own."""
-    roles = links.select(F.stack(F.lit(2), "node", F.lit(1), "root", F.lit(0)).alias("id", "roots"))
-    counts = roles.groupBy("id").agg(F.sum("roots").alias("roots"), F.count("*").alias("links"))
-    return counts.where((F.col("roots") > 0) & (F.col("links") > 1)).isEmpty()
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    """Per ``node`` with a root: the ``least``, their number, and the salts of the links to it."""
+    upward = links.select("node", "root")
+    downward = links.select(F.col("root").alias("node"), "salt")
+    return (
+        upward.unionByName(downward, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.min("root").alias("least"), F.count("root").alias("roots"), salts())
+        .where(F.col("roots") > 0)
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -55,15 +56,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots have no row. This alternates the large-star and small-star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014). Neighbourhoods are only ever reduced
-    to their minimum, so a node of very high degree is no burden to any task.
+    to their minimum and joined with salts, so a node of very high degree burdens no task.
     """
     links = materialize(_links("source", "target", edges))
-    while not _are_stars(links):
-        above = _least_roots(links).withColumnRenamed("node", "root")
-        lifted = lookup(links, above, ["root"]).select(
-            "node", F.coalesce("least", "root").alias("root")
+    while True:
+        salted = with_salt(links, "node")
+        # The links are stars once no node has two roots, or a root and a link to it.
+        unsettled = (F.col("roots") > 1) | (F.size("salts") > 0)
+        above = _neighbourhoods(salted).where(unsettled)
+        if above.isEmpty():
+            return links
+        lifted = salted_join(salted, above.withColumnRenamed("node", "root"), ["root"], "left")
+        lifted = with_salt(lifted, "root").select(
+            "node", "salt", F.coalesce("least", "root").alias("root")
         )
+        least = lifted.groupBy("node").agg(F.min("root").alias("least"), salts())
         member = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-        merged = lookup(lifted, _least_roots(lifted), ["node"]).withColumn("member", member)
+        merged = salted_join(lifted, least, ["node"]).withColumn("member", member)
         links = materialize(_links("member", "least", merged))
-    return links

@@ -42,7 +42,10 @@ def test_a_large_group_is_numbered_exactly_by_several_tasks(spark, configure):
 
 def test_chained_lookups_in_aggregates_are_split_when_skewed(spark, configure, capsys):
     small = {
-        "advisoryPartitionSizeInBytes": "10k", "skewJoin.skewedPartitionThresholdInBytes": "10k"
+        "advisoryPartitionSizeInBytes": "10k",
+        "skewJoin.skewedPartitionThresholdInBytes": "10k",
+        # As in a session without the recommended settings.
+        "forceOptimizeSkewedJoin": "false",
     }
     configure(NO_BROADCASTS | {f"spark.sql.adaptive.{name}": size for name, size in small.items()})
     rows = spark.range(0, 100_000, 1, 8).withColumn(
@@ -54,6 +57,15 @@ def test_chained_lookups_in_aggregates_are_split_when_skewed(spark, configure, c
     assert plan_of(joined, capsys).count("skew=true") == 2
 
 
+def test_a_salted_join_spreads_one_key_over_tasks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.shuffle.partitions": "32"})
+    rows = skew.with_salt(spark.range(6000).withColumn("key", F.greatest("id", F.lit(5990))), "id")
+    joined = skew.salted_join(rows, rows.groupBy("key").agg(skew.salts()), ["key"])
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 6000 and max(per_task) < 1200
+
+
 def test_a_lookup_refuses_keys_of_different_types(spark):
     with pytest.raises(TypeError, match="bigint"):
         skew.lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
