@@ -1,12 +1,20 @@
 """A Spark session with the settings that suit these jobs. Results do not depend on them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# The streams remember every key they have seen, which must not live on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Adaptive execution splits the join partitions of very large encounters.
@@ -17,11 +25,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Large enough for a national vocabulary or code list; anything larger is shuffled.
     "spark.sql.autoBroadcastJoinThreshold": "32m",
-    # The streams remember every key they have seen, which must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A chain of stages generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression makes large plans slow to build.
@@ -39,6 +42,19 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use those of the settings on which the session has made no choice."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor(len(actions) or 1) as pool:

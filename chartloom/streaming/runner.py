@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chartloom.operators.skew import lookup
+from chartloom.session import STATE_SETTINGS, unless_set
 from chartloom.sources.scratch import materialize, short_lived_scratch
 from chartloom.sources.store import Store, Transaction
 
@@ -40,13 +41,9 @@ def maintain(
                     apply(change, rows)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{output}/_checkpoint")
-        .trigger(**trigger)
-        .foreachBatch(commit)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(commit)
+    with unless_set(spark, STATE_SETTINGS):
+        return writer.option("checkpointLocation", f"{output}/_checkpoint").start()
 
 
 def with_stored(change: Transaction, name: str, new: DataFrame, key: list[str]) -> DataFrame:

@@ -67,10 +67,11 @@ def test_a_replayed_batch_is_not_applied_twice(drain, site, expected, tmp_path,
     assert_rows(stored, getattr(expected, result))
 
 
-def test_a_batch_that_was_not_committed_is_not_lost(drain, site, expected, tmp_path):
+def test_a_batch_that_was_not_committed_is_not_lost(drain, site, expected, tmp_path, output):
     source = dealt_out(site, "passage_vectors", tmp_path)
     stored = drain(arrivals.follow_passages, source, after_commit=False)
     assert_rows(stored, expected.stream_vector_collection)
+    assert any(pathlib.Path(output).rglob("*.changelog")), "the state should be kept off the heap"
 
 
 def test_no_csv_file_is_taken_twice(spark, drain, site, expected, tmp_path, output):
