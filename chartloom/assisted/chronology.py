@@ -66,7 +66,7 @@ def _timed_parts(parts: DataFrame, ask: Callable[[DataFrame], DataFrame]) -> Dat
     """Ask about all parts at once, and again wherever the model has moved the time before a part.
 
     In the end every part was read with the model's own earlier time, as if one after the other.
-    Each round settles at least one more part of every text, and most texts need a single round.
+    Each pass settles at least one more part of every text, and most texts need a single pass.
     """
     last_time = F.try_element_at(F.array_compact("result.times"), F.lit(-1))
     earlier = _in_order().rowsBetween(Window.unboundedPreceding, -1)

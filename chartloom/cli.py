@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from chartloom import queries
 from chartloom.functions.segments import Years
@@ -34,12 +35,17 @@ _PARAMETERS = {
 }
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable]:
+    """The public functions that a module defines, by name."""
+    members = inspect.getmembers(module, inspect.isfunction)
+    return {n: job for n, job in members if job.__module__ == module.__name__ and n[0] != "_"}
+
+
 def jobs() -> dict[str, Callable]:
-    """The public functions of the modules in ``chartloom.queries``, by name."""
+    """The jobs of all modules in ``chartloom.queries``."""
     found = {}
     for listed in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        members = inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction)
-        found |= {n: job for n, job in members if job.__module__ == listed.name and n[0] != "_"}
+        found |= jobs_of(importlib.import_module(listed.name))
     return dict(sorted(found.items()))
 
 
@@ -53,10 +59,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=read, default=default, required=required, help=meaning)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: dict[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chartloom", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
@@ -66,9 +72,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a job, and save its result or show the first rows."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, module: ModuleType | None = None) -> None:
+    """Run one of the ``jobs``, or of a module's, and save its result or show the first rows."""
+    options = vars(_parser(jobs_of(module) if module else jobs()).parse_args(arguments))
     job, save, master = (options.pop(name) for name in ("job", "save", "master"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chartloom").setLevel(logging.INFO)

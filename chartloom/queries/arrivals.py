@@ -37,7 +37,7 @@ def convert_exports(
 def backfill_chronology(
     spark: SparkSession, source: str, output: str, *, years: Years = DEFAULT_YEARS
 ) -> DataFrame:
-    """Build the chronology a quarter at a time, going on after the last committed quarter."""
+    """Build the chronology a quarter at a time, leaving out quarters that have not changed."""
     batches = by_quarter(Tables(spark, source).documents, "filed_at")
     return chronology.refresh_chronology(Store(spark, output), batches, years)
 
