@@ -112,7 +112,9 @@ def plan_curriculum(
 
     A source's documents are drawn in an order fixed by ``seed`` and their content, and each is
     taken if its middle falls within the target, so the target is missed by half a document at
-    most. Documents without a word are not taken. Repeated rows are separate documents.
+    most. Documents without a word, as null ones, are not taken, and long ones are never cut.
+    Repeated rows are separate documents, null is a source like any other, further columns are
+    ignored, and an empty table gives no rows.
 
     Returns ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (all in words), ``source``,
     ``positions`` (a moment for each time that the document is taken) and ``row_key``.

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.functions.text import or_empty
-from chartloom.llm.rows import row_key, salted_join, salts, with_salt
+from chartloom.llm.rows import row_key
+from chartloom.operators.skew import salted_join, salts, with_salt
 from chartloom.sources.files import Folder
+from chartloom.sources.fingerprints import fingerprints
 from chartloom.sources.scratch import materialize
 
 _IGNORED = " \t\n\v\f\r"
@@ -68,18 +70,18 @@ class DigestIndex:
         bucketed = rows.repartition(self.buckets, "digest")
         return bucketed.join(self.entries().hint("merge"), "digest", "left_anti")
 
-    def deduplicate(self, docs: DataFrame, delivery: str | None = None) -> DataFrame:
+    def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Enter the documents' new texts, and say of every row whether it stays.
 
         Texts are equal if they are so without ASCII white space; null and blank ones form one
         group. A text from an earlier delivery stays there. Otherwise the row with the most
-        characters stays, then that with the least id; of repeated rows exactly one is kept.
+        characters stays, then that with the least id, null last; of repeated rows just one is kept.
+        Long texts are hashed whole, other columns are ignored, and an empty table adds nothing.
 
         Returns ``doc_id``, ``keep_id``, ``group_size`` (within this delivery), ``kept``, ``digest``
-        and ``row_key``. Running a named ``delivery`` again, as after a crash, adds only what is
-        missing and gives the same result.
+        and ``row_key``. A delivery is known by the checksum of its rows, so running it again, as
+        after a crash, adds only what is missing and gives the same result.
         """
-        delivery = delivery or uuid.uuid4().hex
         digests = docs.select(
             F.col("doc_id").cast("long"),
             row_key(),
@@ -88,6 +90,7 @@ class DigestIndex:
             F.monotonically_increasing_id().alias("row"),
         )
         rows = with_salt(materialize(digests), "row")
+        (delivery,) = fingerprints(rows.select("row_key"))
         merit = F.struct(-F.col("characters"), F.isnull("doc_id"), "doc_id", "row_key", "row")
         best = F.min(merit)
         groups = materialize(

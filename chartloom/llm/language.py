@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import bind
 from chartloom.functions.text import or_empty
-from chartloom.llm.rows import salted_join, salts, with_salt
 from chartloom.llm.tasks import as_bytes, map_texts, share, slices
 from chartloom.llm.terms import plain_lower
+from chartloom.operators.skew import salted_join, salts, with_salt
 from chartloom.sources.scratch import materialize
 
 MAX_LANGUAGES = 256
@@ -184,7 +184,8 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
 
     A page without text, as with null markup, is judged by its declaration and address. Pages
     without an address share the empty host. Repeated rows each count and each get a result. Ties
-    go to the language that sorts first, and a model without languages knows only "und".
+    go to the language that sorts first, and a model without languages knows only "und". Long
+    pages are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if not model.languages:
         model = TextModel(["und"], np.zeros((1, 1 << _SLOT_BITS), np.float32))

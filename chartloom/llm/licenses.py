@@ -184,7 +184,9 @@ def scan_licenses(
     restriction. Equally good templates go by their order.
 
     ``usage`` is the most restrictive among the licenses granted, "reserved" if rights are only
-    reserved, and null, with empty lists, for a text without a notice, such as an empty one.
+    reserved, and null, with empty lists, for a text without a notice, such as an empty or null one.
+    Every row is handled alike, however long, repeated or lacking in id, and an empty table stays
+    empty. Input columns with the names of the results are replaced.
     """
     for template in templates:
         if template.usage not in USAGES or not re.search(_CUES, template.text):

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import bind
 from chartloom.functions.text import or_empty
-from chartloom.llm.rows import keyed_documents, row_key, salted_join, salts, with_salt
-from chartloom.operators.skew import lookup
+from chartloom.llm.rows import keyed_documents, row_key
+from chartloom.operators.skew import lookup, salted_join, salts, with_salt
 from chartloom.sources.scratch import materialize
 
 MAX_DOCUMENTS = 3
@@ -79,7 +79,9 @@ def remove_frequent_lines(
     being copied or delivered twice does not turn a document into boilerplate.
 
     A document is depleted if it loses over ``max_removed_share`` of its characters. Blank lines
-    always stay, so an empty text loses nothing.
+    always stay, so an empty or null text loses nothing. A null host is a host like any other.
+    Every row is handled alike, however long, repeated or lacking in id, and an empty table stays
+    empty. Input columns with the names of the results are replaced.
     """
     digests = docs.select(
         row_key(host),

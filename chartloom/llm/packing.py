@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,6 +26,8 @@ END_OF_DOCUMENT = 0
 MAX_PADDING = 0.005
 POOL_SEQUENCES = 1024
 
+# The fewest tokens that a document counts for, which bounds a pool of very short ones.
+_DOCUMENT_WEIGHT = 16
 _ID = np.dtype("<u4")
 _SEQUENCES = """
     shard string, tokens long, ids binary,
@@ -67,14 +70,16 @@ def difference(lengths: Sequence[int], count: int) -> list[tuple[int, tuple[int,
     return heap[0][2] if heap else []
 
 
-def fit_windows(lengths: Sequence[int], capacity: int) -> list[tuple[int, ...]]:
+def fit_windows(lengths: Sequence[int], capacity: int, most: int) -> list[tuple[int, ...]] | None:
     """Difference into the fewest windows conceivable, and into more while one is over capacity.
 
-    No item may be longer than the capacity. The count rises in proportion to the excess.
+    The count rises by ever longer steps. The result is ``None`` if ``most`` windows do not suffice.
     """
-    count = -(-sum(lengths) // capacity)
-    while (windows := difference(lengths, count)) and (excess := windows[-1][0] - capacity) > 0:
-        count += max(1, count * excess // (2 * capacity))
+    count = fewest = -(-sum(lengths) // capacity)
+    while (windows := difference(lengths, count)) and windows[-1][0] > capacity:
+        if count >= most:
+            return None
+        count = min(most, count + 1 + (count - fewest) // 4)
     return [items for _, items in windows]
 
 
@@ -86,6 +91,7 @@ def _arrange(sizes: Sequence[int], capacity: int, max_padding: float) -> list[li
         for start in range(0, size - capacity + 1, capacity)
     ]
     fewest = -(-sum(sizes) // capacity)
+    most = max(fewest + 1, int(fewest * (1 + max_padding))) - len(full)
     grain = capacity
     while True:
         rests = [
@@ -93,8 +99,8 @@ def _arrange(sizes: Sequence[int], capacity: int, max_padding: float) -> list[li
             for document, size in enumerate(sizes)
             for start in range(size - size % capacity, size, grain)
         ]
-        windows = fit_windows([piece.length for piece in rests], capacity)
-        if len(full) + len(windows) <= max(fewest + 1, fewest * (1 + max_padding)):
+        windows = fit_windows([piece.length for piece in rests], capacity, most)
+        if windows is not None:
             return sorted(full + [sorted(rests[item] for item in items) for items in windows])
         grain = -(-grain // 2)
 
@@ -107,7 +113,7 @@ def _pools(documents: Iterable[_Document], tokens: int) -> Iterator[list[_Docume
             yield pool
             pool, held = [], 0
         pool.append(document)
-        held += len(document.ids)
+        held += max(len(document.ids), _DOCUMENT_WEIGHT)
     if pool:
         yield pool
 
@@ -138,7 +144,8 @@ def pack_documents(
     tokens and ``end_id``; an empty or null text is that id alone, and a repeated row is packed
     as often as it comes. A long document first fills whole sequences. What remains of documents is
     cut further only where a pool of about ``pool_sequences`` sequences would otherwise need over
-    ``max_padding`` more sequences than its tokens fill. Ties go by input order.
+    ``max_padding`` more sequences than its tokens fill. Ties go by input order. A null id stays
+    null, other columns are ignored, and an empty table gives no sequence.
 
     No sequence mixes values of ``shard``, and within a task ``sequence_id`` rises with the input.
     The result is repeatable as long as the input's partitions and their order are, as they are for
@@ -167,6 +174,19 @@ def pack_documents(
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
+def file_shard(docs: DataFrame) -> Column | None:
+    """A ``shard`` that sorts as the part files of a stored table do; ``None`` for other input.
+
+    Spark deals files to tasks by size, so the order of a sorted table would otherwise be lost.
+    """
+    try:
+        file = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return None
+    part = F.lpad(F.regexp_extract(file["file_name"], r"part-(\d+)", 1), 9, "0")
+    return F.format_string("%s-%015d", part, file["file_block_start"])
+
+
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
     """One row per piece of the sequences, with its own ``ids`` and their checksum."""
     pieces = sequences.select("sequence_id", "shard", "ids", F.inline("pieces"))

@@ -12,7 +12,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.text import or_empty
@@ -120,39 +120,33 @@ def _combine(strict: Sequence[Span], accepted: Sequence[Span]) -> list[Span]:
     return sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start, span.end))
 
 
-def redact(text: Column, spans: Column) -> Column:
-    """The text with a tag such as ``[EMAIL]`` in place of each of the spans, which may overlap."""
-    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    ordered = ordered.cast("array<struct<start: long, end: long, kind: string>>")
-
-    def progress(written: Column, reach: Column) -> Column:
-        return F.struct(written.alias("written"), reach.alias("reach"))
-
-    def step(so_far: Column, span: Column) -> Column:
-        between = F.substring(text, so_far["reach"] + 1, span["start"] - so_far["reach"])
-        tagged = F.concat(so_far["written"], between, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        written = F.when(span["start"] < so_far["reach"], so_far["written"]).otherwise(tagged)
-        return progress(written, F.greatest(so_far["reach"], span["end"]))
-
-    return F.aggregate(
-        ordered,
-        progress(F.lit(""), F.lit(0).cast("long")),
-        step,
-        lambda done: F.concat(done["written"], F.substr(text, done["reach"] + 1)),
-    )
+def _redact(text: str, spans: Sequence[Span]) -> str:
+    """The text with a tag such as ``[EMAIL]`` in place of each run of overlapping spans."""
+    parts, reach = [], 0
+    for kind, start, end in sorted(spans, key=lambda span: span.start):
+        if start >= reach:
+            parts += [text[reach:start], f"[{kind.upper()}]"]
+        reach = max(reach, end)
+    return "".join([*parts, text[reach:]])
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Add ``strict_spans``, ``spans`` (those and the model's) and ``redacted_text``. No shuffle.
 
     Spans are listed by kind, then by start, and count code points. Of candidates for the same
-    stretch the likeliest is taken. An empty text has no spans and stays empty.
+    stretch the likeliest is taken. An empty or null text has no spans and comes out empty.
+    Every row is handled alike, however long, repeated or lacking in id, and an empty table stays
+    empty. Input columns with the names of the results are replaced.
     """
     shared = share(docs.sparkSession, model)
 
     def find(texts: pa.Array) -> list[tuple]:
-        both = zip(strict_spans(texts), shared.value.accepted(texts))
-        return [(strict, _combine(strict, accepted)) for strict, accepted in both]
-
-    found = annotate(docs, find, f"strict_spans {_SPANS}, spans {_SPANS}")
-    return found.withColumn("redacted_text", redact(or_empty("text"), F.col("spans")))
+        results = []
+        for text, strict, accepted in zip(texts, strict_spans(texts), shared.value.accepted(texts)):
+            spans = _combine(strict, accepted)
+            results.append((strict, spans, _redact(text.as_py(), spans) if spans else None))
+        return results
+
+    # A text without spans is not sent back from the Python worker.
+    found = annotate(docs, find, f"strict_spans {_SPANS}, spans {_SPANS}, redacted_text string")
+    return found.withColumn("redacted_text", F.coalesce("redacted_text", or_empty("text")))

@@ -165,8 +165,11 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHB
     """Add ``score``, from 0 (junk) to 1 (good), which depends on the text alone. No shuffle.
 
     Examples that tie with the last of the ``neighbours`` vote too, each with the eighth power of
-    its cosine. An empty text is placed by its length alone. A text like no example gets the
+    its cosine. An empty or null text is placed by its length alone. A text like no example gets the
     examples' share of good labels, and without any example every score is 1.
+
+    Every row is handled alike, however long, repeated or lacking in id, and an empty table stays
+    empty. Input columns with the names of the results are replaced.
     """
     shared = share(docs.sparkSession, model)
 

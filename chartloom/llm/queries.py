@@ -48,7 +48,7 @@ WINDOW by_merit AS (PARTITION BY text_sha256 ORDER BY characters DESC, doc_id NU
 def exact_duplicates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Say which document stays of those with the same text, and add new texts to an index."""
     index = DigestIndex(spark, destination(spark, output))
-    decisions = index.deduplicate(read_table(spark, source, "documents"), delivery=source)
+    decisions = index.deduplicate(read_table(spark, source, "documents"))
     text_sha256 = F.lower(F.hex("digest")).alias("text_sha256")
     return decisions.select("doc_id", "keep_id", "group_size", "kept", text_sha256)
 

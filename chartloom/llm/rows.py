@@ -1,15 +1,13 @@
-"""Telling rows apart, and joining decisions back to them without a hot task.
+"""Telling rows apart, and joining decisions back to them.
 
 Operators decide on narrow rows and leave the texts where they are. ``row_key`` leads back from a
 decision to its document, even where ids are null or repeated.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.operators.skew import first_per_group, full_width
+from chartloom.operators.skew import first_per_group
 
 
 def row_key(*further: str) -> Column:
@@ -33,25 +31,3 @@ def fetch_documents(docs: DataFrame, picks: DataFrame, *further: str) -> DataFra
 def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``decisions`` marks as ``kept``, with all their columns."""
     return fetch_documents(docs, decisions.where("kept").select("row_key")).select("document.*")
-
-
-def with_salt(rows: DataFrame, identity: str) -> DataFrame:
-    """Add ``salt``, which deals the rows of any group over as many parts as a shuffle has."""
-    return rows.withColumn("salt", F.pmod(F.hash(F.xxhash64(identity)), F.lit(full_width(rows))))
-
-
-def salts() -> Column:
-    """Aggregate the salts that occur in a group; at most one for each shuffle partition."""
-    return F.collect_set("salt").alias("salts")
-
-
-def salted_join(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join salted rows to their groups, which were aggregated with ``salts``, on non-null keys.
-
-    A group is copied only for the salts that it has, so small groups cost nothing extra and a
-    huge one is spread over all tasks, whatever the session's settings.
-    """
-    copies = groups.withColumn("salt", F.explode("salts")).drop("salts")
-    return rows.join(copies, [*keys, "salt"], how)

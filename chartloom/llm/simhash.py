@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from chartloom.llm.rows import row_key, salted_join, salts, with_salt
+from chartloom.llm.rows import row_key
 from chartloom.llm.tasks import as_bytes, map_texts
 from chartloom.operators.graphs import connected_components
-from chartloom.operators.skew import full_width
+from chartloom.operators.skew import full_width, salted_join, salts, with_salt
 from chartloom.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -174,6 +174,8 @@ def near_duplicates(
     Returns ``doc_id``, ``fingerprint``, ``component_id`` (the group's least id, null if it has
     none), ``component_size``, ``kept`` and ``row_key``. Exactly one row of each group is kept, one
     with the least id. Texts without a word have fingerprint zero and are linked like any other.
+    That includes null ones. Long texts are read whole, repeated rows each get a result, other
+    columns are ignored, and an empty table gives no rows.
     """
     printed = docs.select(
         "doc_id",

@@ -36,7 +36,9 @@ def apply_text_rules(
 
     Words lie between ASCII white space. The counts are ``n_words``, ``word_chars`` (characters in
     words), ``n_symbols``, ``n_dup_lines`` (non-blank lines equal to an earlier one) and
-    ``n_repeat_words`` (words in any run of three that occurs twice). An empty text counts zeros.
+    ``n_repeat_words`` (words in any run of three that occurs twice). Empty and null count zeros.
+    Every row is handled alike, however long, repeated or lacking in id, and an empty table stays
+    empty. Input columns with the names of the results are replaced.
     """
     counted = annotate(docs, lambda texts: [_counts(text) for text in as_bytes(texts)], _COUNTS)
     words = F.col("n_words")

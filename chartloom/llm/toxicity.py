@@ -96,7 +96,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
         - likelihood(toxic + other_toxic, clean + other_clean)
     )
     # More examples bring more terms to test, and so more that pass a fixed bar by chance.
-    significant = gain > 2 * log(examples + 1) + 6
+    significant = gain > 2 * log(examples + 1)
     strong = toxic * other_clean > _MIN_ODDS_RATIO * clean * other_toxic
     best = counts.where(significant & strong).orderBy(gain.desc(), "term").limit(max_terms)
     return np.unique(np.array([row.term & ~1 for row in best.collect()], np.int64))
@@ -172,7 +172,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Both depend on the text alone, and nothing is shuffled. Equally near examples go by id. A text
     without a telling term, such as an empty one, has no evidence and the score of a vote of zero.
-    If no example was toxic, every score is 0.
+    Null counts as empty. If no example was toxic, every score is 0.
+
+    Every row is handled alike, however long, repeated or lacking in id, and an empty table stays
+    empty. Input columns with the names of the results are replaced.
     """
     shared = share(docs.sparkSession, model)
 

@@ -34,11 +34,11 @@ def test_odd_rows(spark, odd_docs, output):
 def test_later_deliveries_yield_to_earlier_ones_and_can_be_run_again(spark, stored, output):
     first = stored([(1, "a b", "s"), (2, "c", "s")])
     second = stored([(0, "a   b", "s"), (2, "c", "s"), (3, "d", "s"), (4, "d ", "s")])
-    DigestIndex(spark, output, buckets=3).deduplicate(first, "monday")
+    DigestIndex(spark, output, buckets=3).deduplicate(first)
     expected = [(0, 1, 1, False), (2, 2, 1, False), (3, 4, 2, False), (4, 4, 2, True)]
     for _ in range(2):
         index = DigestIndex(spark, output)
-        assert tuples(index.deduplicate(second, "tuesday"), *DECISION) == expected
+        assert tuples(index.deduplicate(second), *DECISION) == expected
         assert tuples(index.entries(), "keep_id") == [(1,), (2,), (4,)]
     assert not spark.catalog.listTables(pattern="digest_index*")
     with pytest.raises(ValueError, match="3 buckets"):

@@ -5,12 +5,11 @@ import zlib
 import duckdb
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 import corpus_pipeline
+from chartloom import cli
 from chartloom.llm import queries
-from chartloom.llm.rows import salted_join, salts, with_salt
 from chartloom.sources.scratch import materialize
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_ROWS, in_any_order, prose, tuples, words_of
@@ -65,20 +64,12 @@ def test_both_classes_of_held_out_documents_are_recognised(spark, sample, job, l
     assert (unseen.predicted == unseen[label]).groupby(unseen[label]).mean().min() > least
 
 
-def test_page_texts_bear_out_their_declared_languages(spark, sample):
-    rows = rows_of(queries.page_languages(spark, sample("sf0.01")))
+def test_page_texts_bear_out_their_declared_languages(spark, sample, output):
+    cli.main(["page_languages", "--source", sample("sf0.01"), "--save", output], queries)
+    rows = rows_of(spark.read.parquet(output))
     assert sum(row["text_lang"] == row["declared_lang"] for row in rows) > 0.97 * len(rows)
 
 
-def test_a_salted_join_spreads_one_key_over_tasks(spark, configure):
-    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    configure({"spark.sql.shuffle.partitions": "32"})
-    rows = with_salt(spark.range(6000).withColumn("key", F.greatest("id", F.lit(5990))), "id")
-    joined = salted_join(rows, rows.groupBy("key").agg(salts()), ["key"])
-    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 6000 and max(per_task) < 1200
-
-
 def write_tables(stored, folder, rows, labels):
     docs = stored(rows)
     docs.write.parquet(f"{folder}/documents.parquet")

@@ -12,7 +12,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chartloom.llm.packing import difference, fit_windows, pack_documents, sequence_pieces
+from chartloom.llm.packing import (
+    difference,
+    file_shard,
+    fit_windows,
+    pack_documents,
+    sequence_pieces,
+)
 from chartloom.llm.tokens import DEFAULT_TOKENIZER, TextEncoder
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_ROWS, prose, tuples
@@ -62,13 +68,14 @@ def test_differencing_gives_the_textbook_partitions():
 
 @given(st.lists(st.integers(1, 50), max_size=60))
 def test_windows_hold_every_item_once_and_fit(lengths):
-    windows = fit_windows(lengths, 50)
+    windows = fit_windows(lengths, 50, most=len(lengths))
     assert sorted(item for window in windows for item in window) == list(range(len(lengths)))
     assert all(sum(lengths[item] for item in window) <= 50 for window in windows)
 
 
 def test_the_window_count_rises_until_all_fits():
-    assert len(fit_windows([6, 6, 6], 10)) == 3
+    assert len(fit_windows([6, 6, 6], 10, most=9)) == 3
+    assert fit_windows([6, 6, 6], 10, most=2) is None
 
 
 def test_odd_rows_come_back_token_for_token(odd_docs, plain_ids):
@@ -103,5 +110,13 @@ def test_no_sequence_mixes_shards(stored):
     assert len(set(tuples(pieces, "sequence_id", "shard", F.col("doc_id") >= 10))) == 2
 
 
+def test_shards_follow_the_part_files_of_a_stored_table(stored):
+    docs = stored([(n, prose(n, 10 + 500 * n), "s") for n in range(3)])
+    pieces = sequence_pieces(pack_documents(docs, TextEncoder(), shard=file_shard(docs)))
+    assert [doc_id for _, doc_id in sorted(set(tuples(pieces, "shard", "doc_id")))] == [0, 1, 2]
+    for derived in (docs.distinct(), docs.join(stored([]).select("doc_id"), "doc_id", "left")):
+        assert not pack_documents(derived, TextEncoder(), shard=file_shard(derived)).isEmpty()
+
+
 def test_no_documents(no_docs):
     assert sequence_pieces(pack_documents(no_docs, TextEncoder())).isEmpty()
