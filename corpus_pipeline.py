@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chartloom.llm.curriculum import plan_curriculum, rotating_schedules, training_order
 from chartloom.llm.digest_index import DigestIndex
 from chartloom.llm.examples import training_labels
-from chartloom.llm.packing import pack_documents, sequence_pieces
+from chartloom.llm.packing import file_shard, pack_documents, sequence_pieces
 from chartloom.llm.quality import MIN_SCORE, fit_quality_model, score_quality
 from chartloom.llm.rows import kept_documents
 from chartloom.llm.simhash import near_duplicates
@@ -51,9 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into pieces of sequences; ``shard`` and ``sequence_id`` give their order."""
-    part = F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1)
-    shard = F.format_string("%s-%015d", F.lpad(part, 9, "0"), F.input_file_block_start())
-    return sequence_pieces(pack_documents(docs, TextEncoder(), shard=shard))
+    return sequence_pieces(pack_documents(docs, TextEncoder(), shard=file_shard(docs)))
 
 
 STAGES = [
