@@ -105,7 +105,9 @@ def fit_text_model(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> TextM
     counted = named.select(number.alias("language"), "text").mapInArrow(
         _count_grams, "language long, slot long, grams long"
     )
-    language, slot, grams = counted.groupBy("language", "slot").sum("grams").toArrow().columns
+    totals = counted.groupBy("language", "slot").agg(F.sum("grams").alias("grams"))
+    compact = totals.selectExpr("smallint(language)", "int(slot)", "float(grams)")
+    language, slot, grams = compact.toArrow().columns
     chances = np.zeros((len(languages), 1 << _SLOT_BITS), np.float32)
     chances[language, slot] = grams
     chances /= np.maximum(chances.sum(axis=1, keepdims=True), 1)

@@ -81,20 +81,22 @@ def grid_masks(points: int, distance: int, segment_bits: int, occupancy: float)
     return np.array(list(masks), np.uint64).view(np.int64).tolist()
 
 
-def _tiles(placed: DataFrame, cell_points: int) -> DataFrame:
-    """Give a crowded cell one ``cell`` for each pair of its parts; other cells stay as they are."""
+def _tiles(placed: DataFrame, cell_points: int) -> tuple[DataFrame, int]:
+    """Give a crowded cell one ``cell`` for each pair of its parts, and count the rows this adds."""
     placed = with_salt(placed, "fingerprint")
     parts = F.ceil(F.count("*") / cell_points).alias("parts")
-    crowded = materialize(placed.groupBy("cell").agg(parts, salts()).where(F.col("parts") > 2))
-    if crowded.isEmpty():
-        return placed
+    sizes = placed.groupBy("cell").agg(F.count("*").alias("points"), parts, salts())
+    crowded = materialize(sizes.where(F.col("parts") > 2))
+    (added,) = crowded.agg(F.sum(F.col("points") * (F.col("parts") - 2))).first()
+    if not added:
+        return placed, 0
     own = F.pmod(F.xxhash64("fingerprint"), F.col("parts"))
     others = F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), own)
     paired = salted_join(placed, crowded, ["cell"], "left").withColumn(
         "other", F.explode_outer(others)
     )
     tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
-    return paired.withColumn("cell", tile)
+    return paired.withColumn("cell", tile), added
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -151,12 +153,12 @@ def close_links(
         "fingerprint", segment_counts("fingerprint", segment_bits).alias("point")
     )
     cells = [F.xxhash64(F.lit(mask), F.col("point").bitwiseAND(mask)) for mask in masks]
-    placed = _tiles(points.withColumn("cell", F.explode(F.array(*cells))), cell_points)
+    placed, added = _tiles(points.withColumn("cell", F.explode(F.array(*cells))), cell_points)
 
     def link(table: pa.Table) -> pa.Table:
         return _spanning_links(table, distance)
 
-    calls = max(count * len(masks) // _POINTS_PER_CALL, 4 * full_width(placed))
+    calls = max((count * len(masks) + added) // _POINTS_PER_CALL, 4 * full_width(placed))
     call = F.pmod("cell", F.lit(calls)).alias("call")
     batches = placed.select(call, "cell", "point", "fingerprint").groupBy("call")
     return batches.applyInArrow(link, "source long, target long")
