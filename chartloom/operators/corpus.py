@@ -9,7 +9,13 @@ from pyspark.sql.types import ArrayType, DataType, StringType
 from chartloom.functions.arrays import collect_ordered, join_ordered
 from chartloom.functions.text import strip
 from chartloom.functions.vectors import PASSAGE_DIMENSION, vector_fault
-from chartloom.operators.skew import first_per_group, number_within
+from chartloom.operators.skew import (
+    first_per_group,
+    large_group_rows,
+    large_groups,
+    number_after,
+    number_within,
+)
 from chartloom.sources.schemas import SUMMARY_KEY, require_columns
 
 # A column whose name contains one of these holds bookkeeping, not text to search.
@@ -78,7 +84,8 @@ def row_records(
     """A collection record for every distinct row that has a key and some text.
 
     A string is one cell and a list has one per item; ``text`` joins the stripped, non-blank ones.
-    The id follows from the row's content, and ``place`` holds its ``order`` columns.
+    The id follows from the row's content, and ``record_no`` counts within the encounter, by the
+    ``order`` columns and then by text. The texts are shuffled once.
     """
     _require_text(table, key, columns, *order)
     lists = (
@@ -86,19 +93,21 @@ def row_records(
         for name in columns
     )
     cells = F.transform(F.flatten(F.array_compact(F.array(*lists))), strip)
-    rows = table.select(
+    encounter, places = ["encounter_id"], [f"place_{number}" for number in range(len(order))]
+    rows = table.where(F.col(key).isNotNull()).select(
         _encounter_id(key),
         _row_digest().alias("digest"),
-        F.struct(F.lit(0).alias("_first"), *order).alias("place"),
         F.array_join(F.array_remove(cells, ""), " ").alias("text"),
+        *(F.col(name).alias(place) for name, place in zip(order, places)),
     )
-    usable = rows.where(F.col("encounter_id").isNotNull() & (F.col("text") != ""))
-    return usable.distinct().select(_record_id("encounter_id", "digest"), "*").drop("digest")
 
+    def usable(some: DataFrame) -> DataFrame:
+        return some.where(F.col("text") != "").distinct()
 
-def numbered_records(records: DataFrame) -> DataFrame:
-    """Add ``record_no``, which counts ``row_records`` within their encounter by place and text."""
-    return number_within(records, ["encounter_id"], ["place", "text", "id"], "record_no")
+    large = large_groups(rows, encounter, large_group_rows(rows))
+    in_order = [*places, "text", "digest"]
+    numbered = number_after(rows, usable, encounter, in_order, "record_no", large)
+    return numbered.select(_record_id(*encounter, "digest"), *encounter, "record_no", "text")
 
 
 def _text_rows(

@@ -1,7 +1,7 @@
 """Joins, rankings and numberings that hold up when one key has a large share of all rows."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -140,6 +140,32 @@ def number_within(
     return numbered.unionByName(ranged)
 
 
+def number_after(
+    rows: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    order: Order,
+    name: str,
+    large: DataFrame | None,
+    stored: bool = False,
+) -> DataFrame:
+    """``number_within`` on the result of a ``step`` that aggregates only within the groups.
+
+    A single shuffle serves both, except for the ``large`` groups, which are spread over tasks. Only
+    if there are any are the rows read twice, and so written first unless they are ``stored``.
+    """
+
+    def in_one_task(ordinary: DataFrame) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return step(ordinary.repartition(*keys)).withColumn(name, number.cast("long"))
+
+    if large is None:
+        return in_one_task(rows)
+    rows = rows if stored else materialize(rows)
+    ranged = number_within(step(lookup(rows, large, keys, "left_semi")), keys, order, name)
+    return ranged.unionByName(in_one_task(lookup(rows, large, keys, "left_anti")))
+
+
 def _number_by_ranges(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Sort across tasks, count within each task, and add the rows of the tasks before it.
 

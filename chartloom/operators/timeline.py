@@ -4,13 +4,12 @@ Facts carry a ``place``, a value that sorts them in timeline order. Most jobs ne
 order, so they skip the sort and shuffle that it takes to turn it into ``fact_no``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.text import sentences
-from chartloom.operators.documents import filter_encounters, with_encounter, without_encounters
-from chartloom.operators.skew import large_group_rows, large_groups, number_within
-from chartloom.sources.scratch import materialize
+from chartloom.operators.documents import with_encounter
+from chartloom.operators.skew import large_group_rows, large_groups, number_after
 
 FACT_KEY = ("encounter_id", "day", "fact")
 TIMELINE_COLUMNS = (
@@ -53,27 +52,19 @@ def daily_timeline(records: DataFrame, documents: DataFrame, stored: bool = Fals
     """The distinct facts with ``fact_no`` counting through each encounter, undated ones last.
 
     An ordinary encounter's records are shuffled once, and split, deduplicated and numbered where
-    they land. Encounters with too many ``documents`` for that are sorted across tasks, and only
-    if there are any are the records written first, unless they are ``stored`` already.
+    they land. Encounters with too many ``documents`` for that are sorted across tasks.
     """
+    encounter = ["encounter_id"]
     order = ["undated", "timestamp", "document_id", "segment_no", "sentence_no"]
 
     def facts(rows: DataFrame) -> DataFrame:
         return distinct_facts(fact_copies(rows)).select(*FACT_KEY, "place.*")
 
-    def in_one_task(rows: DataFrame) -> DataFrame:
-        fact_no = F.row_number().over(Window.partitionBy("encounter_id").orderBy(*order))
-        gathered = with_encounter(rows).repartition("encounter_id")
-        return facts(gathered).withColumn("fact_no", fact_no.cast("long"))
-
     limit = large_group_rows(documents) // _FACTS_PER_DOCUMENT
-    large = large_groups(with_encounter(documents), ["encounter_id"], limit)
-    if large is None:
-        return in_one_task(records).select(*TIMELINE_COLUMNS)
-    records = records if stored else materialize(records)
-    many = facts(filter_encounters(records, large))
-    numbered = number_within(many, ["encounter_id"], order, "fact_no")
-    return numbered.union(in_one_task(without_encounters(records, large))).select(*TIMELINE_COLUMNS)
+    large = large_groups(with_encounter(documents), encounter, limit)
+    filed = with_encounter(records)
+    numbered = number_after(filed, facts, encounter, order, "fact_no", large, stored)
+    return numbered.select(*TIMELINE_COLUMNS)
 
 
 def placed(timeline: DataFrame) -> DataFrame:

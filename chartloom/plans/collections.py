@@ -59,15 +59,27 @@ class Collection:
             return change.append("records", self.embedder.embed(new, "text"), _BY_ENCOUNTER).count()
 
     def mirror(self, records: DataFrame, table: str = "records") -> int:
-        """Make a table hold just these records; embed the new or reworded ones and count them."""
+        """Make a table hold just these records, and return how many were new or had changed.
+
+        A record is embedded only if its text is not stored under its id yet.
+        """
         key, wording = [*_BY_ENCOUNTER, "id"], F.xxhash64("text").alias("wording")
-        records = materialize(records)
-        stored = self.store.read(table, records.schema).select(*key, wording)
-        new = records.select("*", wording).join(stored, stored.columns, "left_anti")
-        embedded = self.embedder.embed(new.select(*records.columns), "text")
         with self.store.transaction(embedder=self._identity) as change:
-            gone = stored.join(records, key, "left_anti")
-            return change.upsert(table, embedded, key, delete=gone).count()
+            if table not in change:
+                return change.upsert(table, self.embedder.embed(records, "text"), key).count()
+            content = F.xxhash64(*records.columns).alias("content")
+            given = materialize(records.select("*", wording, content))
+            stored = change.read(table).select(*key, wording, content, "embedding")
+            vectors = stored.select("id", "wording", "embedding")
+            changed = materialize(
+                given.join(stored, ["id", "content"], "left_anti")
+                .join(vectors, ["id", "wording"], "left")
+                .select(*records.columns, "embedding")
+            )
+            new = changed.where(F.col("embedding").isNull()).drop("embedding")
+            written = changed.dropna(subset="embedding").union(self.embedder.embed(new, "text"))
+            gone = stored.join(given, key, "left_anti")
+            return change.upsert(table, written, key, delete=gone).count()
 
     def upsert(self, change: Transaction, records: DataFrame) -> None:
         """Embed the records and let them replace those with the same id when ``change`` commits."""
@@ -129,8 +141,7 @@ def index_rows(
     require_rows(table, [key, *columns, *order], "the table to index")
     added = collection.mirror(corpus.row_records(table, key, columns, order))
     log.info("Added %d records from columns %s to %s", added, columns, collection.store.path)
-    numbered = corpus.numbered_records(collection.records())
-    return numbered.select("encounter_id", "record_no", "text", "embedding")
+    return collection.records().select("encounter_id", "record_no", "text", "embedding")
 
 
 def refresh_index(collection: Collection, batches: Batches) -> DataFrame:

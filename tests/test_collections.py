@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.dates import moment
 from chartloom.models.embedders import DEFAULT_EMBEDDER, HashingEmbedder, ModelEmbedder
+from chartloom.operators import corpus
 from chartloom.operators.corpus import text_columns
 from chartloom.plans import collections
 from chartloom.plans.batches import by_quarter
@@ -56,6 +57,20 @@ def test_stored_ids_are_neither_embedded_nor_changed_again(spark, table, output)
     assert seen.value == 2
 
 
+@pytest.mark.parametrize("by_cell, step", [(False, "encounter_texts"), (True, "text_cells")])
+def test_a_second_run_regroups_only_new_text(spark, table, output, monkeypatch, by_cell, step):
+    def counting(summaries, *layout, gather=getattr(corpus, step)):
+        given.append(summaries.count())
+        return gather(summaries, *layout)
+
+    rows, given = [summary(1, "A", "cough"), summary(2, "B", "rash")], []
+    monkeypatch.setattr(corpus, step, counting)
+    for delivery in (rows[:1], rows, rows):
+        summaries = table("discharge_summaries", delivery)
+        collections.index_summaries(summaries, Collection(spark, output), by_cell)
+    assert given == [1, 1, 0]
+
+
 def test_named_columns_override_the_choice(spark, table, output):
     summaries = table("discharge_summaries", [summary(1, "A", "cough")])
     collection = Collection(spark, output)

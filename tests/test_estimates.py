@@ -110,6 +110,14 @@ def test_there_are_no_more_clusters_than_directions(spark):
     assert [row.distance for row in opposed.collect()] == [1, 1]
 
 
+def test_clusters_that_the_search_leaves_empty_are_filled(spark, monkeypatch):
+    search = clusters.KMeans
+    monkeypatch.setattr(clusters, "KMeans", lambda k, **options: search(k=k - 2, **options))
+    records = vectors(spark, np.random.default_rng(2).normal(size=(12, 64)), "record_id")
+    members, _ = clusters.cluster_records(records, 5)
+    assert {row.cluster_no for row in members.collect()} == {1, 2, 3, 4, 5}
+
+
 def test_prevalence_is_close_and_any_span_comes_from_the_sketches(spark, truth, output):
     rows = cases.approx_term_prevalence(spark, truth.folder, output).collect()
     assert sorted(row[:3] for row in rows) == sorted(truth.term_prevalence)
