@@ -77,10 +77,10 @@ TEMPLATES = (
         for spelling in spellings
     ),
     *(
-        Template(f"CC-{short}-{version}", usage, f"Licensed under {spelling} {version}")
+        Template("-".join(["CC", short, *version]), usage, " ".join([opening, *version]))
         for short, name, usage in _COMMONS
-        for version in ("3.0", "4.0")
-        for spelling in (f"CC {short}", f"Creative Commons {name}")
+        for version in ([], ["3.0"], ["4.0"])
+        for opening in (f"Licensed under CC {short}", f"Licensed under Creative Commons {name}")
     ),
     Template("MIT", "permissive", _MIT),
     Template("ISC", "permissive", _ISC),

@@ -47,9 +47,8 @@ _SPELLINGS = {
 }
 # Words that make another license of a notice when they are added or left out.
 _NEGATIONS = {"not", "never", "longer"}
-_DECISIVE = _NEGATIONS | set(
-    "no non only nc nd sa commercial noncommercial noderivatives sharealike lesser affero".split()
-)
+_RESTRICTIONS = {"nc", "nd", "sa", "non", "noncommercial", "noderivatives", "sharealike", "share"}
+_DECISIVE = _NEGATIONS | _RESTRICTIONS | {"no", "only", "commercial", "lesser", "affero"}
 _NOTICES = """array<struct<start: long, end: long, license: string, usage: string,
     reduction: double, similarity: double, missing: array<string>, added: array<string>>>"""
 
@@ -88,8 +87,11 @@ def _compare(template: Sequence[str], block: Sequence[str]) -> _Wording:
     theirs = {match.a + k for match in best for k in range(match.size)}
     ours = {match.b + k for match in best for k in range(match.size)}
     first, last = min(ours, default=0), max(ours, default=-1)
+    # A negation just before the stretch, or a further restriction just after it, belongs to it.
     if first and block[first - 1] in _NEGATIONS:
         first -= 1
+    if template[-1] in _RESTRICTIONS | {"by", "attribution"}:
+        last += not _RESTRICTIONS.isdisjoint(block[last + 1 : last + 2])
     missing = [word for k, word in enumerate(template) if k not in theirs]
     added = [block[k] for k in range(first, last + 1) if k not in ours]
     return _Wording(first, last, len(ours), missing, added)

@@ -12,6 +12,8 @@ STATEMENTS = {
     "Released under the MIT License.": (["MIT"], "permissive"),
     "// SPDX-License-Identifier: MIT": (["MIT"], "permissive"),
     "LICENSED!! UNDER!! CC!! BY-NC!! 4.0.!!": (["CC-BY-NC-4.0"], "non_commercial"),
+    "Photo licensed under CC BY-NC-SA 2.5": (["CC-BY-NC-SA"], "non_commercial"),
+    "Licensed under Creative Commons Attribution Non-Commercial": ([], None),
     "Distributed under the terms of the GPLv2": (["GPL-2.0"], "share_alike"),
     "All rights reserved.": (["All-Rights-Reserved"], "reserved"),
     "All rights reserved. Licensed under MIT.": (["All-Rights-Reserved", "MIT"], "permissive"),
