@@ -46,9 +46,10 @@ def _any_stamp() -> str:
 
 
 _STAMP = _any_stamp()
-# Set around the stamps of a text in order to split it.
-_MARK = "\x1f"
-_BREAK = _MARK * 3
+# Marks that are set in a text in order to split it. All start with one control character, which
+# is therefore escaped where the text itself holds it.
+_ESCAPE = "\x1f"
+_ESCAPED, _CUT, _BREAK = "\x1f\x1e", "\x1f\x1d", "\x1f\x1c"
 # A visit label without a stamp after its colon, the further ones before that colon, or a sound one.
 _VISIT_LABELS = (
     rf"(?i)(\G(?<=visit)[^:]*?Date of visi|Date of visi(?=t(?!{LABELLED_FORMS['visit'][1]})))(t)"
@@ -177,9 +178,9 @@ def at_time(date: Column, seconds_of_day: Column) -> Column:
 def tokenize(text: Column) -> Column:
     """The whole text in order: its stamps at the odd indexes, what lies between at the even ones.
 
-    Marking the stamps takes one scan. The rare text that holds the mark itself takes two.
+    The time taken is linear in the length of any text.
     """
-    around = F.regexp_replace(_without_idle_labels(text), _STAMP, f"{_MARK}$0{_MARK}")
-    marked = F.split(F.replace(around, F.lit(_BREAK)), _MARK)
-    pairs = F.zip_with(F.split(text, _STAMP), find_all(text, _STAMP), lambda a, b: F.array(a, b))
-    return F.when(text.contains(_MARK), F.array_compact(F.flatten(pairs))).otherwise(marked)
+    escaped = F.replace(text, F.lit(_ESCAPE), F.lit(_ESCAPED))
+    around = F.regexp_replace(_without_idle_labels(escaped), _STAMP, f"{_CUT}$0{_CUT}")
+    tokens = F.split(F.replace(around, F.lit(_BREAK)), _CUT)
+    return F.transform(tokens, lambda token: F.replace(token, F.lit(_ESCAPED), F.lit(_ESCAPE)))

@@ -129,7 +129,9 @@ def test_a_document_with_very_many_stamps_takes_linear_time(spark):
     assert with_segments(huge).select(F.size("segments")).first()[0] == 200_001
 
 
-@pytest.mark.parametrize("ending, found", [("", 0), (": soon", 0), (": 7/9/2024", 1), ("1:3PM", 1)])
+@pytest.mark.parametrize(
+    "ending, found", [("", 0), (": soon", 0), (": 7/9/2024", 1), ("1:3PM", 1), ("\x1f", 0)]
+)
 def test_very_many_visit_labels_take_linear_time(spark, ending, found):
     text = F.concat(F.repeat(F.lit("Date of visit "), F.col("n")), F.lit(ending))
     huge = spark.createDataFrame([(300_000,)], "n int").select(text.alias("text"))
@@ -149,6 +151,20 @@ def test_a_long_text_has_the_stamps_of_a_short_one(spark):
     assert short.where(plain != padded).isEmpty()
 
 
+@pytest.mark.parametrize("padding", ["", "." * 9000], ids=["short", "long"])
+def test_control_characters_are_kept_and_cut_nothing(spark, padding):
+    parts = ["\x1c", "\x1d", "\x1e", "\x1f", "\x1f", "Date of visit", ":", "5/3/2024"]
+    chance = random.Random(0)
+    rows = texts(spark, {"".join(chance.choices(parts, k=9)) for _ in range(2000)})
+    text = F.concat("text", F.lit(padding))
+
+    def plain(part):
+        return F.translate(part, "\x1c\x1d\x1e\x1f", "#*~^")
+
+    tokens = F.transform(stamps.tokenize(text), plain)
+    assert rows.where(tokens != stamps.tokenize(plain(text))).isEmpty()
+
+
 def test_single_stamps_are_read_leniently(spark):
     cases = {
         "2024-03-05 14:30": (True, "2024-03-05 14:30:00", None),
