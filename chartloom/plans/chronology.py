@@ -49,10 +49,10 @@ def read_chronology_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def chronology_from_csv(
-    spark: SparkSession, source: str, output: str, years: Years = DEFAULT_YEARS
+    spark: SparkSession, source: str, output: str, years: Years = DEFAULT_YEARS, crlf: bool = False
 ) -> DataFrame:
     """Turn exported CSV files into a chronology, stored as a table and as ``chronology.csv``."""
-    records = chronology.exported_chronology(read_exports(spark, source), years)
+    records = chronology.exported_chronology(read_exports(spark, source, crlf), years)
     columns = ("document_id", "mrn", "timestamp", "content", "segment_no", "status")
     with Store(spark, output).transaction() as change:
         stored = change.replace("chronology", records.select("encounter_id", "position", *columns))

@@ -28,10 +28,15 @@ FILES_PER_BATCH = 1000
 
 
 def convert_exports(
-    spark: SparkSession, source: str, output: str, *, years: Years = DEFAULT_YEARS
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    years: Years = DEFAULT_YEARS,
+    crlf: bool = False,
 ) -> DataFrame:
     """Turn the exported CSV files at ``source`` into a chronology table and CSV."""
-    return chronology.chronology_from_csv(spark, source, output, years)
+    return chronology.chronology_from_csv(spark, source, output, years, crlf)
 
 
 def backfill_chronology(
@@ -139,11 +144,12 @@ def follow_exports(
     output: str,
     *,
     years: Years = DEFAULT_YEARS,
+    crlf: bool = False,
     every: str | None = None,
 ) -> DataFrame:
     """Append the records of the CSV files that land in the folder ``source``, and sum them up."""
     job = documents.maintain_exported_chronology
-    stream = watch_exports(spark, source, FILES_PER_BATCH)
+    stream = watch_exports(spark, source, FILES_PER_BATCH, crlf=crlf)
     return _follow(job, stream, "encounters", output, years=years, every=every)
 
 

@@ -84,14 +84,21 @@ def _exports(rows: DataFrame, path: str) -> DataFrame:
     )
 
 
-def read_exports(spark: SparkSession, path: str) -> DataFrame:
+def _export_options(crlf: bool) -> dict[str, str]:
+    options = {**_READING, "columnNameOfCorruptRecord": _RAW_ROW}
+    return {**options, "lineSep": "\r\n"} if crlf else options
+
+
+def read_exports(spark: SparkSession, path: str, crlf: bool = False) -> DataFrame:
     """Read exported documents as four strings, with the empty string for a missing value.
 
     The header may hold further columns in any order, but all files must have the same one. A row
-    with more or fewer fields is marked as ``damaged``, and its content is the row as written. In a
-    file whose lines end in CRLF, a quoted CRLF reads as a line feed.
+    with more or fewer fields is marked as ``damaged``, and its content is the row as written.
+
+    Each file's line end is detected, and where it is CRLF, Spark reads a quoted CRLF as a line
+    feed. With ``crlf``, all files must end their rows so, and quoted text stays exactly as it is.
     """
-    reader = spark.read.options(**_READING, columnNameOfCorruptRecord=_RAW_ROW)
+    reader = spark.read.options(**_export_options(crlf))
     header = schemas.require_columns(reader.csv(path), schemas.EXPORT_COLUMNS, path)
     return _exports(reader.csv(path, _with_raw_row(header.columns)), path)
 
@@ -101,9 +108,8 @@ def watch_exports(
     path: str,
     files_per_batch: int,
     columns: Iterable[str] = schemas.EXPORT_COLUMNS,
+    crlf: bool = False,
 ) -> DataFrame:
     """``read_exports`` as a stream of the files with these ``columns`` that arrive in a folder."""
-    reader = spark.readStream.options(
-        **_READING, columnNameOfCorruptRecord=_RAW_ROW, maxFilesPerTrigger=files_per_batch
-    )
+    reader = spark.readStream.options(**_export_options(crlf), maxFilesPerTrigger=files_per_batch)
     return _exports(reader.csv(path, _with_raw_row(columns)), path)

@@ -144,6 +144,18 @@ def test_a_row_with_too_many_or_too_few_fields_is_flagged_and_kept_whole(spark,
     ]
 
 
+def test_quoted_line_breaks_of_a_crlf_file_are_kept_exactly(spark, tmp_path, output):
+    contents = ["one\r\ntwo\nthree\rfour", "plain", "ends in a return\r"]
+    source = tmp_path / "export.csv"
+    with source.open("w", newline="") as file:
+        writer = csv.writer(file, lineterminator="\r\n")
+        writer.writerow(["document_id", "mrn", "encounter_id", "content"])
+        writer.writerows([number, "P", "E", content] for number, content in enumerate(contents))
+        writer.writerow([3, "P"])
+    records = chronology_from_csv(spark, str(source), output, crlf=True).orderBy("document_id")
+    assert [record.content for record in records.collect()] == [*contents, "3,P"]
+
+
 def test_a_written_chronology_reads_back(spark, site, expected):
     records = expected.build_chronology
     blank_as_null = [
