@@ -70,6 +70,22 @@ class DigestIndex:
         bucketed = rows.repartition(self.buckets, "digest")
         return bucketed.join(self.entries().hint("merge"), "digest", "left_anti")
 
+    def _enter(self, entries: DataFrame) -> None:
+        additions = self.unseen(entries)
+        with self._table() as name:
+            additions.write.insertInto(name)
+
+    def copy_to(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """Enter all entries into the index at ``path``, and return that. This one stays as it is.
+
+        Every delivery adds a file to each bucket. A copy to a new folder has one file per bucket
+        again, and may have more ``buckets`` than this index if the corpus has outgrown them.
+        Entries that the target already has prevail, so a stopped copy is simply run again.
+        """
+        target = DigestIndex(self._spark, path, buckets or self.buckets)
+        target._enter(self.entries())
+        return target
+
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Enter the documents' new texts, and say of every row whether it stays.
 
@@ -101,9 +117,7 @@ class DigestIndex:
                 salts(),
             )
         )
-        additions = self.unseen(groups.select("digest", "best_id", F.lit(delivery)))
-        with self._table() as name:
-            additions.write.insertInto(name)
+        self._enter(groups.select("digest", "best_id", F.lit(delivery)))
 
         entered = groups.repartition(self.buckets, "digest").join(
             self.entries().hint("merge"), "digest"

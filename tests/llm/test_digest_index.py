@@ -45,6 +45,19 @@ def test_later_deliveries_yield_to_earlier_ones_and_can_be_run_again(spark, stor
         DigestIndex(spark, output, buckets=5)
 
 
+@pytest.mark.parametrize("buckets, files", [(None, 2), (5, 5)])
+def test_a_copy_has_one_file_per_bucket_and_knows_all_texts(spark, stored, tmp_path, buckets, files):
+    index = DigestIndex(spark, str(tmp_path / "grown"), buckets=2)
+    for first in (0, 40):
+        index.deduplicate(stored([(n, f"text {n}", "s") for n in range(first, first + 50)]))
+    for _ in range(2):
+        copy = index.copy_to(str(tmp_path / "compact"), buckets)
+        assert tuples(copy.entries(), "*") == tuples(index.entries(), "*")
+        assert [len(each.entries().inputFiles()) for each in (index, copy)] == [4, files]
+    later = copy.deduplicate(stored([(100, "text45", "s"), (101, "new", "s")]))
+    assert tuples(later, *DECISION) == [(100, 45, 1, False), (101, 101, 1, True)]
+
+
 def test_the_index_is_merged_without_being_shuffled(spark, odd_docs, output, capsys):
     index = DigestIndex(spark, output, buckets=3)
     index.unseen(odd_docs.select(text_digest("text").alias("digest"))).explain()
