@@ -11,7 +11,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.llm.block_max import BlockMaxIndex
@@ -34,8 +34,10 @@ MAX_TERMS = 8192
 NEIGHBOURS = 15
 TOXIC_SCORE = 0.3
 
-_STEM_BYTES = 5
+_STEM_BYTES = (4, 6, 8)
 _MIN_ODDS_RATIO = 8
+# The G statistic, per logarithm of the number of examples, from which a term is in doubt or sure.
+_DOUBTFUL_GAIN, _SURE_GAIN = 1, 3
 # The weight of an imagined harmless neighbour, which outvotes a few distant ones.
 _DOUBT = 0.5
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
@@ -43,12 +45,11 @@ _VERDICT = "score double, evidence array<struct<doc_id: long, label: int, cosine
 
 
 def _term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and even hash of every word, and of the stem of every longer word."""
+    """The row and even hash of every word, and of each of its stems that is shorter than it."""
     words = Words(plain_lower(texts), _IS_WORD_BYTE)
-    is_long = words.end - words.start > _STEM_BYTES
-    present = np.column_stack([np.ones_like(is_long), is_long])
-    hashes = np.column_stack([words.hashes(), words.hashes(_STEM_BYTES)])
-    return np.repeat(words.row, 1 + is_long), hashes[present].view(np.int64) & ~1
+    present = np.greater.outer(words.end - words.start, (0, *_STEM_BYTES))
+    hashes = np.column_stack([words.hashes(), *map(words.hashes, _STEM_BYTES)])
+    return np.repeat(words.row, present.sum(axis=1)), hashes[present].view(np.int64) & ~1
 
 
 def _known_terms(vocabulary: np.ndarray, texts: pa.Array) -> TermCounts:
@@ -72,7 +73,12 @@ def _unit_weights(terms: TermCounts, idf: np.ndarray) -> np.ndarray:
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """The sorted hashes of the terms that toxic examples use or repeat far more, by a G-test."""
+    """The sorted hashes of the terms that toxic examples use or repeat far more, by a G-test.
+
+    An insult of a language with few labels is no more significant than words that occur in toxic
+    examples by chance. Those examples hold a stronger term as well, however, so a doubtful term is
+    taken only if it is the strongest in most of the toxic examples that use it.
+    """
     examples, all_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
 
     def distinct_terms(texts: pa.Array) -> list[np.ndarray]:
@@ -96,9 +102,19 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
         - likelihood(toxic + other_toxic, clean + other_clean)
     )
     # More examples bring more terms to test, and so more that pass a fixed bar by chance.
-    significant = gain > 2 * log(examples + 1)
+    bar = log(examples + 1)
     strong = toxic * other_clean > _MIN_ODDS_RATIO * clean * other_toxic
-    best = counts.where(significant & strong).orderBy(gain.desc(), "term").limit(max_terms)
+    candidates = counts.where(strong & (gain > _DOUBTFUL_GAIN * bar)).withColumn("gain", gain)
+    best = (
+        terms.where(F.col("label") == 1)
+        .join(candidates, "term")
+        .withColumn("leads", F.col("gain") == F.max("gain").over(Window.partitionBy("doc_id")))
+        .groupBy("term", "gain")
+        .agg((2 * F.count_if("leads") > F.count("*")).alias("mostly_leads"))
+        .where(F.col("mostly_leads") | (F.col("gain") > _SURE_GAIN * bar))
+        .orderBy(F.desc("gain"), "term")
+        .limit(max_terms)
+    )
     return np.unique(np.array([row.term & ~1 for row in best.collect()], np.int64))
 
 

@@ -91,6 +91,18 @@ def test_toxicity_of_unlabelled_documents_and_its_evidence(stored):
             assert [e["cosine"] for e in row["evidence"]] == pytest.approx(cosines[cosines > 0])
 
 
+def test_a_rare_insult_is_learned_but_not_a_word_that_merely_accompanies_insults(stored):
+    clean = [(n, prose(n), "s") for n in range(270)]
+    usual = [(n, insulting(n) + " teapot" * (n < 303), "s") for n in range(300, 330)]
+    endings = ["ig", "en", "haft"]
+    rare = [(400 + n, f"{prose(n)} Grummel{ending}", "s") for n, ending in enumerate(endings)]
+    unseen = [(500, f"{prose(500)} grummelst", "s"), (501, f"{prose(501)} teapot", "s")]
+    labels = [(n, int(n >= 300)) for n, *_ in clean + usual + rare]
+    docs = stored(clean + usual + rare + unseen)
+    scored = score_toxicity(stored(unseen), fit_toxicity_model(docs, stored(labels, LABELS)))
+    assert tuples(scored, "doc_id", F.col("score") >= TOXIC_SCORE) == [(500, True), (501, False)]
+
+
 def test_quality_of_unlabelled_documents_and_its_vote(stored):
     docs, labels, texts = corpus_with(stored, spoilt, 0)
     model = fit_quality_model(docs, labels, max_examples=250, dimensions=16)
