@@ -46,7 +46,7 @@ def test_later_deliveries_yield_to_earlier_ones_and_can_be_run_again(spark, stor
 
 
 @pytest.mark.parametrize("buckets, files", [(None, 2), (5, 5)])
-def test_a_copy_has_one_file_per_bucket_and_knows_all_texts(spark, stored, tmp_path, buckets, files):
+def test_a_copy_has_all_entries_in_one_file_per_bucket(spark, stored, tmp_path, buckets, files):
     index = DigestIndex(spark, str(tmp_path / "grown"), buckets=2)
     for first in (0, 40):
         index.deduplicate(stored([(n, f"text {n}", "s") for n in range(first, first + 50)]))
