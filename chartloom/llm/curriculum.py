@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from chartloom.functions.arrays import bind
 from chartloom.functions.text import or_empty
 from chartloom.llm.rows import fetch_documents, row_key
-from chartloom.operators.skew import full_width, number_within
+from chartloom.operators.skew import full_width, number_within, top_per_group
 from chartloom.sources.scratch import materialize
 
 MAX_EPOCHS = 3
 # Schedules with the areas 1, 2 and 3: training starts near an even mix and sharpens it.
 SHARPENING_SCHEDULES = ((1.5, 1.0, 0.5), (1.5, 2.5, 1.5), (2.5, 2.5, 4.5))
+# How many documents on each side of the end of a source's share may change sides.
+BORDER_DOCUMENTS = 256
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -93,7 +95,48 @@ def _targets(lanes: DataFrame, schedules: DataFrame, budget: float, max_epochs:
     sources = materialize(sizes.join(_integrated(schedules), "group", "left").fillna({"area": 0}))
     cap = F.col("source_size") * float(max_epochs)
     level = _words_per_area(sources, budget, cap)
-    return sources.withColumn("target", F.least(cap, level * F.col("area")))
+    return (
+        sources.withColumn("target", F.least(cap, level * F.col("area")))
+        .withColumn("epochs", F.floor(F.try_divide("target", "source_size")))
+        .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
+    )
+
+
+def _placed(rows: DataFrame, lanes: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add where each row's ``middle`` lies in its source, and if it is ``inside`` the ``rest``."""
+    in_lane = Window.partitionBy("group", "lane").orderBy("draw", "row_key")
+    through_row = F.sum("size").over(in_lane.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        rows.join(lanes.join(sources, "group"), ["group", "lane"])
+        .withColumn("middle", F.col("before_lane") + through_row - F.col("size") / 2)
+        .withColumn("inside", F.col("middle") < F.col("rest"))
+    )
+
+
+def _swaps(placed: DataFrame) -> DataFrame:
+    """Per ``group``, the ``swaps``: documents that enter or leave its last, partial epoch.
+
+    Going outwards from the ``edge`` of that epoch, a document changes sides whenever this brings
+    the source nearer to its target. A swap has its ``middle`` and the ``change`` in words.
+    """
+    size, middle, inside = F.col("size"), F.col("middle"), F.col("inside")
+    outwards = [F.abs(middle - F.col("rest"))]
+    border = top_per_group(placed.where(size > 0), ["group", "inside"], outwards, BORDER_DOCUMENTS)
+    swap = F.struct("middle", F.when(inside, -size).otherwise(size).alias("change")).alias("swap")
+    offered = border.groupBy("group", "rest").agg(
+        F.sort_array(F.collect_list(F.struct("rank", swap)))["swap"].alias("offers"),
+        F.max(F.when(inside, middle + size / 2).otherwise(0)).alias("edge"),
+    )
+
+    def consider(so_far: Column, offer: Column) -> Column:
+        lacking = (so_far["lacking"] - offer["change"]).alias("lacking")
+        accepted = F.struct(lacking, F.array_append(so_far["swaps"], offer).alias("swaps"))
+        return F.when(F.abs(lacking) < F.abs(so_far["lacking"]), accepted).otherwise(so_far)
+
+    gap = F.col("rest") - F.col("edge")
+    start = F.struct(gap.alias("lacking"), F.slice("offers", 1, 0).alias("swaps"))
+    swaps = F.aggregate("offers", start, consider)["swaps"]
+    return offered.select("group", "edge", swaps.alias("swaps"))
 
 
 def plan_curriculum(
@@ -111,8 +154,9 @@ def plan_curriculum(
     ``max_epochs`` times its source, and the excess is shared among the others by weight.
 
     A source's documents are drawn in an order fixed by ``seed`` and their content, and each is
-    taken if its middle falls within the target, so the target is missed by half a document at
-    most. Documents without a word, as null ones, are not taken, and long ones are never cut.
+    taken if its middle falls within the target. That misses it by half a document at most; shorter
+    documents drawn near the end are then added or left out to close the gap.
+    Documents without a word, as null ones, are not taken, and long ones are never cut.
     Repeated rows are separate documents, null is a source like any other, further columns are
     ignored, and an empty table gives no rows.
 
@@ -132,20 +176,22 @@ def plan_curriculum(
         .agg(F.sum("size").alias("lane_size"))
         .withColumn("before_lane", through_lane - F.col("lane_size"))
     )
-    in_lane = Window.partitionBy("group", "lane").orderBy("draw", "row_key")
-    through_row = F.sum("size").over(in_lane.rowsBetween(Window.unboundedPreceding, 0))
-    targeted = lanes.join(_targets(lanes, schedules, budget, max_epochs), "group")
-    placed = rows.join(targeted, ["group", "lane"]).withColumn(
-        "middle", F.col("before_lane") + through_row - F.col("size") / 2
-    )
-
-    middle, target, source_size = F.col("middle"), F.col("target"), F.col("source_size")
-    is_taken = (F.col("size") > 0) & (middle < target)
-    copies = F.when(is_taken, F.ceil((target - middle) / source_size)).otherwise(0)
-    positions = F.transform(
-        F.array_repeat(middle, copies.cast("int")),
-        lambda first, epoch: _moment(F.least((first + epoch * source_size) / target, F.lit(1.0))),
-    )
+    sources = _targets(lanes, schedules, budget, max_epochs)
+    swaps = materialize(_swaps(_placed(rows, lanes, sources)))
+    placed = _placed(rows, lanes, sources.join(swaps, "group", "left"))
+
+    middle, epochs = F.col("middle"), F.col("epochs")
+    in_last_epoch = F.col("inside") != F.array_contains("swaps.middle", middle)
+    copies = F.when(F.col("size") > 0, epochs + in_last_epoch.cast("long")).otherwise(0)
+    earlier = F.filter("swaps", lambda swap: swap["middle"] < middle)
+    closed_up = F.least(middle, F.col("edge") + F.col("size") / 2)
+    last_middle = F.aggregate(earlier, closed_up, lambda moved, swap: moved + swap["change"])
+
+    def position(first: Column, epoch: Column) -> Column:
+        words = epoch * F.col("source_size") + F.when(epoch < epochs, first).otherwise(last_middle)
+        return bind(F.least(words / F.col("target"), F.lit(1.0)), _moment)
+
+    positions = F.transform(F.array_repeat(middle, copies.cast("int")), position)
     return placed.select(
         "doc_id",
         "size",
