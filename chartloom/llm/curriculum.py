@@ -102,6 +102,15 @@ def _targets(lanes: DataFrame, schedules: DataFrame, budget: float, max_epochs:
     )
 
 
+def _border_lanes(lanes: DataFrame, sources: DataFrame) -> DataFrame:
+    """The few lanes that hold the documents on both sides of the end of a source's last epoch."""
+    start, size, rest = F.col("before_lane"), F.col("lane_size"), F.col("rest")
+    side = Window.partitionBy("group", start >= rest, start + size <= rest)
+    through = F.sum("lane_documents").over(side.orderBy(F.abs(start + size / 2 - rest)))
+    counted = lanes.join(sources, "group").withColumn("nearer", through - F.col("lane_documents"))
+    return counted.where(F.col("nearer") < BORDER_DOCUMENTS).select(*lanes.columns)
+
+
 def _placed(rows: DataFrame, lanes: DataFrame, sources: DataFrame) -> DataFrame:
     """Add where each row's ``middle`` lies in its source, and if it is ``inside`` the ``rest``."""
     in_lane = Window.partitionBy("group", "lane").orderBy("draw", "row_key")
@@ -171,13 +180,14 @@ def plan_curriculum(
     lane = F.shiftright(draw, 62 - full_width(sized).bit_length())
     rows = sized.withColumns({"group": F.struct("source"), "draw": draw, "lane": lane})
     through_lane = F.sum("lane_size").over(Window.partitionBy("group").orderBy("lane"))
+    with_words = F.count_if(F.col("size") > 0)
     lanes = materialize(
         rows.groupBy("group", "lane")
-        .agg(F.sum("size").alias("lane_size"))
+        .agg(F.sum("size").alias("lane_size"), with_words.alias("lane_documents"))
         .withColumn("before_lane", through_lane - F.col("lane_size"))
     )
     sources = _targets(lanes, schedules, budget, max_epochs)
-    swaps = materialize(_swaps(_placed(rows, lanes, sources)))
+    swaps = materialize(_swaps(_placed(rows, _border_lanes(lanes, sources), sources)))
     placed = _placed(rows, lanes, sources.join(swaps, "group", "left"))
 
     middle, epochs = F.col("middle"), F.col("epochs")
