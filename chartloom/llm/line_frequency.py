@@ -12,6 +12,8 @@ from chartloom.sources.scratch import materialize
 MAX_DOCUMENTS = 3
 MAX_HOST_SHARE = 0.002
 MAX_REMOVED_SHARE = 0.5
+# Lines of up to this many characters, a word or two, also recur by chance on a large host.
+MAX_SHORT_LENGTH = 14
 
 
 def _line_digests(text: Column | str) -> Column:
@@ -35,15 +37,18 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return F.when(numbers.isNull(), text).otherwise(bind(F.split(text, "\n"), remaining))
 
 
-def _removals(digested: DataFrame, max_documents: int, max_host_share: float) -> DataFrame:
+def _removals(
+    digested: DataFrame, max_documents: int, max_host_share: float, max_short_length: int
+) -> DataFrame:
     """For each ``row_key`` that loses lines: their ``numbers`` and their ``share`` of the text."""
     total = F.aggregate("lines", F.lit(0).cast("long"), lambda sum_, line: sum_ + line["length"])
     lines = with_salt(digested, "row_key").withColumn("total", total)
     lines = lines.select("row_key", "salt", "host", "content", "total", F.inline("lines"))
 
-    per_text = lines.groupBy("host", "line", "content").agg(salts())
-    per_text = per_text.select("host", "line", F.posexplode("salts").alias("nth", "salt"))
-    counts = per_text.groupBy("host", "line").agg(
+    short = (F.col("length") <= max_short_length).alias("short")
+    per_text = lines.groupBy("host", "line", short, "content").agg(salts())
+    per_text = per_text.select("host", "line", "short", F.posexplode("salts").alias("nth", "salt"))
+    counts = per_text.groupBy("host", "line", "short").agg(
         F.count_if(F.col("nth") == 0).alias("documents"), salts().alias("line_salts")
     )
     repeated = with_salt(materialize(counts.where(F.col("documents") > max_documents)), "line")
@@ -51,7 +56,7 @@ def _removals(digested: DataFrame, max_documents: int, max_host_share: float) ->
     hosts = hosts.join(repeated.groupBy("host").agg(salts()), "host")
     frequent = (
         salted_join(repeated, hosts, ["host"])
-        .where(F.col("documents") > max_host_share * F.col("host_documents"))
+        .where(~F.col("short") | (F.col("documents") > max_host_share * F.col("host_documents")))
         .select("host", "line", F.col("line_salts").alias("salts"))
     )
     return (
@@ -70,13 +75,15 @@ def remove_frequent_lines(
     max_documents: int = MAX_DOCUMENTS,
     max_host_share: float = MAX_HOST_SHARE,
     max_removed_share: float = MAX_REMOVED_SHARE,
+    max_short_length: int = MAX_SHORT_LENGTH,
 ) -> DataFrame:
     """Add ``clean_text``, ``n_removed_lines``, ``removed_share`` and ``depleted``.
 
     Lines are compared in lower case, with numbers and runs of blanks made alike. A line goes if,
-    within the value of the ``host`` column, it occurs in more than ``max_documents`` documents
-    and in more than ``max_host_share`` of them. Documents with the same text count as one, so that
-    being copied or delivered twice does not turn a document into boilerplate.
+    within the value of the ``host`` column, it occurs in more than ``max_documents`` documents,
+    however large the host. Only a line of at most ``max_short_length`` characters, which may recur
+    by chance, must also be in more than ``max_host_share`` of them. Documents with the same text
+    count as one, so that being copied or delivered twice does not turn a document into boilerplate.
 
     A document is depleted if it loses over ``max_removed_share`` of its characters. Blank lines
     always stay, so an empty or null text loses nothing. A null host is a host like any other.
@@ -90,7 +97,7 @@ def remove_frequent_lines(
         _line_digests("text").alias("lines"),
     )
     digested = materialize(digests.distinct())
-    removals = materialize(_removals(digested, max_documents, max_host_share))
+    removals = materialize(_removals(digested, max_documents, max_host_share, max_short_length))
     joined = lookup(keyed_documents(docs, host), removals, ["row_key"])
 
     share = F.coalesce("share", F.lit(0.0))
