@@ -2,11 +2,13 @@
 
 The text around legal words is cut into blocks. A block that holds a notice shrinks a lot when that
 notice's template serves zstandard as a raw dictionary, so the templates are ranked by the bytes
-that they save. As "CC BY 4.0" and "CC BY-NC 4.0" compress almost alike, the winners are then
-compared with the block word by word.
+that they save. As "CC BY 4.0" and "CC BY-NC 4.0" compress almost alike, and look-alikes nearby can
+cancel what a template saves, the ranking rules none out: every template whose words the block holds
+is compared with it word by word.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import cached_property
@@ -31,8 +33,6 @@ _CUES = (
 )
 _REACH = 320
 _LEVEL = 5
-_WINNERS = 8
-_MIN_REDUCTION = 0.3
 
 _WORD = re.compile(
     r"(?i)(?:v(?:ersion)?\W{0,4}(?=\d))?(spdx-license-identifier|[al]?gpl|[^\W\d_]+|\d+(?:\.\d+)*)"
@@ -76,16 +76,17 @@ def _words(text: str, start: int, end: int) -> list[tuple[str, int, int]]:
     ]
 
 
-def _compare(template: Sequence[str], block: Sequence[str]) -> _Wording:
-    """Align the template with the stretch of the block in which it gains the most words."""
+def _compare(template: Sequence[str], block: Sequence[str], start: int, end: int) -> _Wording:
+    """Align the template with the stretch of ``block[start:end]`` in which it gains most words."""
     best, run, best_gain, gain = [], [], 0, 0
-    for match in SequenceMatcher(None, template, block, autojunk=False).get_matching_blocks()[:-1]:
+    matcher = SequenceMatcher(None, template, block[start:end], autojunk=False)
+    for match in matcher.get_matching_blocks()[:-1]:
         gain -= match.b - run[-1].b - run[-1].size if run else 0
         run, gain = ([*run, match], gain + match.size) if gain >= 0 else ([match], match.size)
         if gain >= best_gain:
             best, best_gain = run, gain
     theirs = {match.a + k for match in best for k in range(match.size)}
-    ours = {match.b + k for match in best for k in range(match.size)}
+    ours = {start + match.b + k for match in best for k in range(match.size)}
     first, last = min(ours, default=0), max(ours, default=-1)
     # A negation just before the stretch, or a further restriction just after it, belongs to it.
     if first and block[first - 1] in _NEGATIONS:
@@ -101,6 +102,7 @@ class _Scanner:
     def __init__(self, templates: Sequence[Template], min_similarity: float):
         self._templates = templates
         self._wordings = [[w for w, *_ in _words(t.text, 0, len(t.text))] for t in templates]
+        self._counts = [Counter(words) for words in self._wordings]
         self._pairs = {pair for words in self._wordings for pair in pairwise(words)}
         self._overlap = 2 * max(map(len, self._wordings))
         self._min_similarity = min_similarity
@@ -135,23 +137,43 @@ class _Scanner:
             for first in range(0, max(1, len(words) - self._overlap), self._overlap):
                 yield words[first : first + 2 * self._overlap]
 
+    def _may_match(self, number: int, counts: Counter[str]) -> bool:
+        """Whether the template would be similar enough if all words in common were aligned."""
+        common = (self._counts[number] & counts).total()
+        at_most = 2 * common / (common + len(self._wordings[number]))
+        return common > 0 and at_most >= self._min_similarity
+
+    def _confirmed(self, number: int, words: Sequence[str]) -> _Wording | None:
+        """A stretch that states the template's license; the search goes on around look-alikes."""
+        template, stretches = self._wordings[number], [(0, len(words))]
+        while stretches:
+            start, end = stretches.pop()
+            if not self._may_match(number, Counter(words[start:end])):
+                continue
+            wording = _compare(template, words, start, end)
+            lost, new = (any(w[0].isdigit() for w in ws) for ws in (wording.missing, wording.added))
+            other_version = lost and (new or wording.missing[-1] == template[-1])
+            altered = other_version or not _DECISIVE.isdisjoint(wording.missing + wording.added)
+            if wording.similarity >= self._min_similarity and not altered:
+                return wording
+            stretches += [(wording.last + 1, end), (start, wording.first)]
+        return None
+
     def _best(self, words: Sequence[str]) -> tuple[Template, float, _Wording] | None:
-        """Among the templates that compress the words best, the confirmed one that covers most."""
+        """The confirmed template that covers most; among equals, the one that compresses best."""
+        counts = Counter(words)
         savings = self._savings(words)
         reductions = [saved / own for saved, own in zip(savings, self._own_savings)]
         # Bytes alone would favour long templates that fit in part, and shares alone short ones.
         ranking = sorted(
-            (entry for entry in enumerate(reductions) if entry[1] >= _MIN_REDUCTION),
-            key=lambda entry: -savings[entry[0]] * entry[1],
+            (entry for entry in enumerate(reductions) if self._may_match(entry[0], counts)),
+            key=lambda entry: -savings[entry[0]] * abs(entry[1]),
         )
-        confirmed = []
-        for number, reduction in ranking[:_WINNERS]:
-            wording = _compare(self._wordings[number], words)
-            lost, new = (any(w[0].isdigit() for w in ws) for ws in (wording.missing, wording.added))
-            other_version = lost and (new or wording.missing[-1] == self._wordings[number][-1])
-            altered = other_version or not _DECISIVE.isdisjoint(wording.missing + wording.added)
-            if wording.similarity >= self._min_similarity and not altered:
-                confirmed.append((self._templates[number], reduction, wording))
+        confirmed = [
+            (self._templates[number], reduction, wording)
+            for number, reduction in ranking
+            if (wording := self._confirmed(number, words))
+        ]
         return max(confirmed, key=lambda each: each[2].matched * each[2].similarity, default=None)
 
     def notices(self, text: str) -> list[tuple]:

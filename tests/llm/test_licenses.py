@@ -54,6 +54,22 @@ def test_differences_are_reported_and_restrictions_refused(stored):
     assert restricted["notices"] == []
 
 
+def test_look_alikes_hide_no_notice_beside_them(stored):
+    # These sentences are made up for the test, and none states a license.
+    look_alikes = [
+        "Licensed under Creative Commons Attribution Non-Commercial",
+        "This is not licensed under the MIT License",
+        "It is free software: you can redistribute it and/or modify it",
+    ]
+    expected = {
+        ". ".join(sentences): [each.license]
+        for look_alike in look_alikes
+        for each in TEMPLATES
+        for sentences in ((look_alike, each.text), (each.text, look_alike))
+    }
+    assert {row["text"]: row["licenses"] for row in scanned(stored, expected)} == expected
+
+
 def test_a_long_run_of_notices_loses_none(stored):
     (row,) = scanned(stored, [prose(0, 20_000) + " Released under the MIT License. Yes." * 150])
     assert len(row["notices"]) == 150
