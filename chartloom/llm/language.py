@@ -7,6 +7,8 @@ model says about all the other pages: how often each declaration is true, and wh
 uses, smoothed towards its domain, its address suffix and finally the whole crawl.
 """
 
+import re
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -45,8 +47,12 @@ _PRIOR_PAGES = 10.0
 # Until the pages say otherwise, this share of suffixes and declarations is taken at its word.
 _TRUST = 0.7
 
-_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)"
-_MARKUP = r"<[^<>]*+>|&#?\w{1,10};"
+# The end of the name in a tag that does not close itself.
+_NAME_END = r"(?=[\s>])(?![^<>]*+(?<=/)>)"
+# As in a browser, a comment, script or style that is never closed runs to the end of the page.
+_HIDDEN = rf"(?is)<!--.*?(?:-->|\z)|<(script|style){_NAME_END}.*?(?:</\1\s*>|\z)"
+_MARGIN_TAG = re.compile(rf"(?ai)<(/?)(nav|footer|aside){_NAME_END}")
+_MARKUP = re.compile(r"(?a)<[^<>]*+>|&#?\w{1,10};")
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b(?=[^<>]*?content-language)[^<>]*?\scontent\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
@@ -143,17 +149,34 @@ def _smoothed(parent: Column) -> Column:
     return _shares(F.zip_with("others", parent, lambda seen, above: seen + _PRIOR_PAGES * above))
 
 
+def _main_text(html: str) -> str:
+    """The text outside menus, footers and asides, however nested. Those never closed stay."""
+    parts, opened, position = [], defaultdict(list), 0
+    for tag in _MARGIN_TAG.finditer(html):
+        parts.append(html[position : tag.start()])
+        position, closing, name = tag.start(), tag[1], tag[2].lower()
+        if not closing:
+            opened[name].append(len(parts))
+        elif opened[name]:
+            del parts[opened[name].pop() :]
+            # What was left open within the element ends with it.
+            for starts in opened.values():
+                del starts[bisect(starts, len(parts)) :]
+    return _MARKUP.sub(" ", "".join([*parts, html[position:]]))
+
+
 def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
     """All that is needed of a page, without its markup."""
     shared = share(pages.sparkSession, model)
 
-    def by_text(texts: pa.Array) -> list[tuple]:
+    def by_text(markup: pa.Array) -> list[tuple]:
+        texts = pa.array(map(_main_text, markup.to_pylist()), markup.type)
         scores = shared.value.log_likelihoods(texts)
         chances = np.exp(scores - scores.max(axis=1, keepdims=True))
         return list(zip(chances / chances.sum(axis=1, keepdims=True), scores.any(axis=1).tolist()))
 
     html = or_empty("html")
-    visible = F.regexp_replace(F.regexp_replace(html, _HIDDEN, " "), _MARKUP, " ")
+    visible = F.regexp_replace(html, _HIDDEN, " ")
     read = map_texts(by_text, "chances array<double>, has_text boolean", visible)
     declared = (F.nullif(F.regexp_extract(html, form, 1), F.lit("")) for form in _DECLARATIONS)
     host = F.btrim(F.regexp_extract(F.lower(or_empty("url")), _HOST, 1), F.lit("."))

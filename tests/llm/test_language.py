@@ -60,6 +60,27 @@ def test_each_kind_of_evidence_decides_in_its_turn(stored, model):
     assert found[None]["confidence"] < 0.9 < found[1]["confidence"]
 
 
+def test_hidden_elements_hide_their_own_text_only(stored, model):
+    # The markup is made up for the test, and partly broken on purpose.
+    layouts = [
+        "<nav-bar>the</nav-bar>{text}",
+        "<script-box>{text}</script-box><script>{noise}</script>",
+        "<svg><style/></svg>{text}",
+        '<svg><style id="a" /></svg>{text}<style>{noise}</style>',
+        "<nav/>{text}<nav>{noise}</nav>",
+        "<div><nav>the</div>{text}",
+        "<div><aside>the</div>{text}<aside>{noise}</aside>",
+        "<footer>" * 50_000 + "{text}",
+        "<aside>{noise}<aside>{noise}</aside>{noise}</aside>{text}",
+        "<FOOTER\nid=a><nav>{noise}</footer >{text}</nav>",
+        "<nav><!-- </nav> -->{noise}</nav>{text}<script>{noise}",
+    ]
+    parts = {"text": text_in("de", 0), "noise": text_in("en", 0, 500)}
+    pages = stored([(n, None, each.format(**parts)) for n, each in enumerate(layouts)], PAGES)
+    found = dict(tuples(identify_languages(pages, model), "page_id", "text_lang"))
+    assert found == dict.fromkeys(range(len(layouts)), "de")
+
+
 def test_the_prior_is_smoothed_level_by_level(stored, model):
     german = [(n, "http://a.site.com", page("de", n, words=200)) for n in range(6)]
     french = [(n, "http://b.site.com", page("fr", n, words=200)) for n in range(6, 9)]
