@@ -1,13 +1,19 @@
 """Each corpus operator as a job over the whole tables of a ``source``, with a short report.
 
-The tables are ``documents``, ``labels`` (``doc_id``, ``quality``, ``toxic``) and ``pages``.
+The tables are ``documents``, ``labels`` (``doc_id``, ``quality``, ``toxic``), ``pages`` and
+``conversations``.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom.llm.alignment import Alignments, align_tokens, map_alignments, written_groups
+from chartloom.llm.chat import conversation_verdicts, format_conversations
 from chartloom.llm.curriculum import in_position_order, plan_curriculum, rotating_schedules
 from chartloom.llm.digest_index import DigestIndex
+from chartloom.llm.divergence import MIN_DOCUMENTS, TOP_TERMS, audit_sources
 from chartloom.llm.examples import held_out, training_labels
 from chartloom.llm.language import fit_text_model, identify_languages
 from chartloom.llm.licenses import scan_licenses
@@ -19,9 +25,11 @@ from chartloom.llm.pii_examples import made_up_passages
 from chartloom.llm.quality import MIN_SCORE, fit_quality_model, score_quality
 from chartloom.llm.simhash import near_duplicates
 from chartloom.llm.text_rules import apply_text_rules
+from chartloom.llm.token_bytes import ByteLevelTokenizer, PieceTokenizer
+from chartloom.llm.token_pairs import pair_counts, score_links
 from chartloom.llm.tokens import TextEncoder
 from chartloom.llm.toxicity import TOXIC_SCORE, fit_toxicity_model, score_toxicity
-from chartloom.queries import destination
+from chartloom.queries import destination, open_store
 from chartloom.sources.tables import read_table
 
 
@@ -127,3 +135,89 @@ def simhash_components(spark: SparkSession, source: str) -> DataFrame:
     """Give each document its SimHash fingerprint and the least id among its near duplicates."""
     grouped = near_duplicates(read_table(spark, source, "documents")).drop("row_key")
     return grouped.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def _group_digests(part: Alignments) -> list[str]:
+    return [hashlib.sha256(text).hexdigest() if text else "" for text in written_groups(part)]
+
+
+def token_alignments(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    byte_level: str = "",
+    sentence_piece: str = "",
+) -> DataFrame:
+    """Store how two tokenizers' tokens align in each document and overall; report on the links."""
+    docs = read_table(spark, source, "documents")
+    tokenizers = ByteLevelTokenizer(byte_level), PieceTokenizer(sentence_piece)
+    with open_store(spark, output).transaction() as change:
+        aligned = change.replace("alignments", align_tokens(docs, *tokenizers))
+        counts = change.replace("pairs", pair_counts(aligned))
+    digested = aligned.withColumn("groups_sha256", map_alignments(_group_digests, "string"))
+    return score_links(digested, counts).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc_no, coalesce(lang, '') AS lang,
+           coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), words AS MATERIALIZED (
+    SELECT doc_no, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term FROM words GROUP BY ALL HAVING count(DISTINCT doc_no) >= 10
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), counts AS (
+    SELECT lang, source, term, count(doc_no)::HUGEINT AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN words USING (lang, source, term)
+    GROUP BY GROUPING SETS ((lang, source, term), (lang, term))
+), shares AS (
+    SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS p
+    FROM counts
+), compared AS (
+    SELECT lang, term, a.source, b.source AS other, a.n > 0 AND a.p > b.p AS typical,
+           (a.p - b.p) * (a.p - b.p) // (a.p + b.p) AS f
+    FROM shares a JOIN shares b USING (lang, term)
+    WHERE a.source IS NOT NULL
+), items AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(sum(f), 0) AS value
+    FROM sources a JOIN sources b ON a.lang = b.lang AND a.source <> b.source
+    LEFT JOIN compared c ON c.lang = a.lang AND c.source = a.source AND c.other = b.source
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, f FROM compared WHERE other IS NULL AND typical
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 10
+"""
+
+
+def source_divergence(
+    spark: SparkSession,
+    source: str,
+    *,
+    min_documents: int = MIN_DOCUMENTS,
+    top_terms: int = TOP_TERMS,
+) -> DataFrame:
+    """Rank how far apart the sources of each language are, and the terms that set each apart."""
+    return audit_sources(read_table(spark, source, "documents"), min_documents, top_terms)
+
+
+def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """Write out all conversations for training, as segments with loss flags."""
+    return format_conversations(read_table(spark, source, "conversations"))
+
+
+def turn_order_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Tell which conversations have turns out of order, or end without a reply."""
+    return conversation_verdicts(formatted_conversations(spark, source))

@@ -43,12 +43,25 @@ class TextEncoder:
 
     The file, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``, is read where the job is
     submitted. Plain byte-level vocabularies are run by tiktoken, which arrives at the same ids
-    about eight times as fast.
+    about eight times as fast. Without ``special_tokens``, their strings are ordinary text.
     """
 
-    def __init__(self, path: str | None = None):
+    def __init__(self, path: str | None = None, special_tokens: bool = True):
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
         self._definition = Path(path).read_text(encoding="utf-8")
+        if not special_tokens:
+            definition = json.loads(self._definition)
+            ordinary = [token for token in definition["added_tokens"] if not token["special"]]
+            self._definition = json.dumps(definition | {"added_tokens": ordinary})
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes of every id of a byte-level vocabulary."""
+        definition, alphabet = json.loads(self._definition), _byte_alphabet()
+        spelled = {
+            number: token.translate(alphabet).encode("latin-1")
+            for token, number in definition["model"]["vocab"].items()
+        } | {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+        return [spelled.get(number, b"") for number in range(max(spelled) + 1)]
 
     @cached_property
     def _general(self) -> Tokenizer:
