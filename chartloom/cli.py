@@ -28,9 +28,12 @@ _PARAMETERS = {
     "encounter_id": (str, "the encounter, exactly as the documents spell it"),
     "columns": (_names, "text columns, such as history,findings; by default chosen by name"),
     "order": (_names, "columns that give the reading order, such as updated_at"),
+    "index": (str, "the output folder of search_phrases"),
+    "phrases": (_names, "phrases to search for as a whole, such as 'chest pain,left arm'"),
     "every": (str, "keep running, with a batch at this interval, such as '5 minutes'"),
     "years": (_years, "years whose dates are events, such as 2023,2024, or any"),
     "embedder": (pkgutil.resolve_name, "an embedder, as module:name"),
+    "passage_embedder": (pkgutil.resolve_name, "an embedder for passages, if it is another"),
     "generator": (pkgutil.resolve_name, "a generator, as module:name"),
 }
 

@@ -28,6 +28,37 @@ def runs(starts: Column, total: Column) -> Column:
     )
 
 
+def running_totals(values: Column) -> Column:
+    """Each whole number of an array plus all before it.
+
+    Growing an array copies it at every step, so the totals are grown in short blocks, each of which
+    starts from the total of the blocks before it.
+    """
+
+    def grown(numbers: Column, start: Column) -> Column:
+        return F.aggregate(
+            numbers, F.array(start), lambda so_far, n: F.array_append(so_far, last(so_far) + n)
+        )
+
+    def last(numbers: Column) -> Column:
+        return F.element_at(numbers, -1)
+
+    def shifted(blocks: Column) -> Column:
+        starts = F.slice(grown(F.transform(blocks, last), F.lit(0)), 1, F.size(blocks))
+        return F.flatten(
+            F.zip_with(blocks, starts, lambda block, start: F.transform(block, lambda n: n + start))
+        )
+
+    def in_blocks(numbers: Column) -> Column:
+        width = F.cbrt(F.size(numbers)).cast("int") + 1
+        firsts = F.array_remove(F.sequence(1 - width, F.size(numbers), width), 1 - width)
+        return F.transform(
+            firsts, lambda first: F.slice(grown(F.slice(numbers, first, width), F.lit(0)), 2, width)
+        )
+
+    return bind(bind(values, in_blocks), shifted)
+
+
 def collect_ordered(value: Column | str, *order: Column | str) -> Column:
     """Aggregate a group's non-null values into an array sorted by ``order``.
 

@@ -25,6 +25,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.floor((end - start).cast("decimal(20,6)")).cast("long")
 
 
+def microseconds_between(start: Column, end: Column) -> Column:
+    """``end`` minus ``start`` in microseconds."""
+    return ((end - start).cast("decimal(20,6)") * 1_000_000).cast("long")
+
+
 def completed_years(birth: Column, on: Column) -> Column:
     """Age on a date, or null before birth. A leap-day birthday passes on 1 March."""
 

@@ -104,32 +104,34 @@ def timed_events(found: Column) -> Column:
     )
 
 
-def _segment(timestamp: Column, content: Column) -> Column:
-    return F.struct(timestamp.alias("timestamp"), content.alias("content"))
-
-
 def undated_segment(text: Column) -> Column:
     """The segments of a text that is kept whole, without a timestamp."""
-    return F.array(_segment(F.lit(None).cast("timestamp_ntz"), text))
+    timestamp = F.lit(None).cast("timestamp_ntz").alias("timestamp")
+    return F.array(F.struct(timestamp, text.alias("content")))
 
 
-def segments(text: Column, years: Years = DEFAULT_YEARS) -> Column:
+def segments(
+    text: Column, years: Years = DEFAULT_YEARS, fields: Sequence[str] = ("timestamp",)
+) -> Column:
     """Cut the text before every timed event but the first, into ``struct(timestamp, content)``.
 
     There is always at least one segment, and the contents concatenate to the text.
     """
 
+    def segment(event: Column, content: Column) -> Column:
+        return F.struct(*(event[name].alias(name) for name in fields), content.alias("content"))
+
     def cut(tokens: Column, events: Column) -> Column:
         starts = F.transform(events, lambda event: event["mention_no"] * 2 - 1)
         pieces = F.zip_with(
             events,
             bind(starts, lambda indexes: runs(indexes, F.size(tokens))),
-            lambda event, run: _segment(
-                event["timestamp"], F.array_join(F.transform(run, lambda index: tokens[index]), "")
+            lambda event, run: segment(
+                event, F.array_join(F.transform(run, lambda index: tokens[index]), "")
             ),
         )
-        undated = F.get(events, 0)["timestamp"].isNull()
-        return F.when(undated, undated_segment(text)).otherwise(pieces)
+        first = F.get(events, 0)
+        return F.when(first["timestamp"].isNull(), F.array(segment(first, text))).otherwise(pieces)
 
     return bind(
         tokenize(text),
@@ -137,11 +139,31 @@ def segments(text: Column, years: Years = DEFAULT_YEARS) -> Column:
     )
 
 
+def event_segments(text: Column, years: Years = DEFAULT_YEARS) -> Column:
+    """``segments`` that also have the other fields of the ``timed_events`` that start them."""
+    return segments(text, years, ("timestamp", "mention_no", "raw", "date_source"))
+
+
+def unstamped(text: Column, years: Years = DEFAULT_YEARS) -> Column:
+    """The ``rest`` of the text, with a line feed for every stamp, and whether any ``dated`` it."""
+
+    def dates(mention: Column) -> Column:
+        return (mention["verdict"] == "event") & mention["stated_date"].isNotNull()
+
+    return bind(
+        tokenize(text),
+        lambda tokens: F.struct(
+            F.array_join(F.filter(tokens, lambda _, index: index % 2 == 0), "\n").alias("rest"),
+            F.exists(_mentions(tokens, years), dates).alias("dated"),
+        ),
+    )
+
+
 @cache
 def _built(expression: Callable[[Column, Years], Column], years: Years) -> Column:
     return expression(F.col("text"), years)
 
 
 def of_text(expression: Callable[[Column, Years], Column], years: Years) -> Column:
-    """``mentions`` or ``segments`` of the column ``text``. Being large, each is built only once."""
+    """One of these expressions on the column ``text``. Being large, each is built only once."""
     return _built(expression, None if years is None else tuple(years))

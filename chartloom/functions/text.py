@@ -16,10 +16,10 @@ WHITE_SPACE = "".join(
 )
 SPACE = r"\p{IsWhite_Space}"
 
-_WORD = r"[\p{L}\p{N}]+"
+WORD = r"[\p{L}\p{N}]+"
 # Text up to a sentence mark, or else up to the last character of the line that is no white space.
 _STRETCH = rf"[^.!?\r\n]+(?:(?=[.!?])|(?<!{SPACE}))"
-_SENTENCE = rf"(?=[^{SPACE}])(?:{_STRETCH}|[.!?](?!{SPACE}))*+[.!?]?"
+SENTENCE = rf"(?=[^{SPACE}])(?:{_STRETCH}|[.!?](?!{SPACE}))*+[.!?]?"
 
 
 def find_all(text: Column | str, pattern: str, group: int = 0) -> Column:
@@ -54,21 +54,21 @@ def join_chunks(chunks: Column | str) -> Column:
 
 def sentences(text: Column | str) -> Column:
     """The stripped, non-blank pieces between line breaks and sentence ends."""
-    return find_all(text, _SENTENCE)
+    return find_all(text, SENTENCE)
 
 
-def phrase(text: Column | str) -> Column:
+def phrase(text: Column | str, word: str = WORD) -> Column:
     """The text's words (runs of letters and digits) in lower case, joined by single spaces."""
-    return F.lower(F.array_join(find_all(text, _WORD), " "))
+    return F.lower(F.array_join(find_all(text, word), " "))
 
 
-def words(text: Column | str) -> Column:
+def words(text: Column | str, word: str = WORD) -> Column:
     """The text's lower-cased words in order; empty for null."""
     text = or_empty(text)
     # Beyond ASCII, lower-casing can turn a letter into marks, so the words are found first.
     is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, find_all(F.lower(text), _WORD)).otherwise(
-        F.array_remove(F.split(phrase(text), " "), "")
+    return F.when(is_ascii, find_all(F.lower(text), word)).otherwise(
+        F.array_remove(F.split(phrase(text, word), " "), "")
     )
 
 

@@ -18,11 +18,13 @@ from chartloom.functions.segments import (
 )
 from chartloom.functions.text import is_blank
 from chartloom.operators.documents import decode_content, with_text
-from chartloom.operators.skew import number_within
+from chartloom.operators.skew import large_group_rows, large_groups, number_after, number_within
 
 RECORD_COLUMNS = ("document_id", "segment_no", "mrn", "encounter_id", "timestamp", "content")
 PREVIEW_LENGTH = 200
 
+_RECORDS_PER_DOCUMENT = 5
+
 
 def time_order() -> list[Column]:
     """The order of records: by time with the undated last, then by document id as text."""
@@ -66,6 +68,16 @@ def with_positions(records: DataFrame, *tie_breaks: str) -> DataFrame:
     return number_within(records, ["encounter_id"], [*time_order(), *tie_breaks], "position")
 
 
+def positioned(records: DataFrame, documents: DataFrame) -> DataFrame:
+    """``with_positions`` in one shuffle, unless an encounter has too many ``documents`` for it."""
+    encounter = ["encounter_id"]
+    limit = large_group_rows(documents) // _RECORDS_PER_DOCUMENT
+    large = large_groups(documents, encounter, limit)
+    return number_after(
+        records, lambda rows: rows, encounter, time_order(), "position", large, stored=True
+    )
+
+
 def exported_chronology(exports: DataFrame, years: Years = DEFAULT_YEARS) -> DataFrame:
     """The positioned records of CSV rows, where ids and even whole rows may repeat."""
     # The serial number lets a large run of identical records be split between tasks.

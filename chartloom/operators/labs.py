@@ -26,25 +26,28 @@ _NUMBER = r"[0-9]++(?:\.[0-9]++)?"
 _RESULT = rf"^([^=]+) = ({_NUMBER}) ([^{SPACE}]++)(?: \(({_NUMBER})-({_NUMBER})\))?\z"
 
 
-def lab_results(texts: DataFrame, years: Years = DEFAULT_YEARS) -> DataFrame:
-    """Per encounter, test and unit, a digest of the facts ``TEST = VALUE UNIT (LOW-HIGH)``."""
-    copies = fact_copies(cut_texts(texts.where(F.col("text").contains(" = ")), years))
+def result_facts(facts: DataFrame) -> DataFrame:
+    """The facts that read ``TEST = VALUE UNIT``, with or without ``(LOW-HIGH)`` behind it."""
+    return facts.where(F.col("fact").rlike(_RESULT))
+
+
+def read_results(results: DataFrame) -> DataFrame:
+    """Add the ``test``, ``unit`` and ``value`` of such facts, and if it lies ``outside`` range."""
     test, value, unit, low, high = (F.regexp_extract("fact", _RESULT, n) for n in range(1, 6))
-    results = distinct_facts(copies.where(F.col("fact").rlike(_RESULT))).select(
-        "encounter_id",
-        "place",
-        "timestamp",
-        F.lower(test).alias("test"),
-        unit.alias("unit"),
-        *(
-            F.nullif(number, F.lit("")).cast("double").alias(name)
-            for name, number in {"value": value, "low": low, "high": high}.items()
-        ),
+    value, low, high = (F.nullif(text, F.lit("")).cast("double") for text in (value, low, high))
+    outside = (value < low) | (value > high)
+    return results.withColumns(
+        {"test": F.lower(test), "unit": unit, "value": value, "outside": outside}
     )
-    outside = (F.col("value") < F.col("low")) | (F.col("value") > F.col("high"))
+
+
+def lab_results(texts: DataFrame, years: Years = DEFAULT_YEARS) -> DataFrame:
+    """Per encounter, test and unit, a digest of the ``result_facts``."""
+    copies = fact_copies(cut_texts(texts.where(F.col("text").contains(" = ")), years))
+    results = read_results(distinct_facts(result_facts(copies)))
     return results.groupBy("encounter_id", "test", "unit").agg(
         F.count("*").alias("results"),
-        F.count_if(outside).alias("out_of_range"),
+        F.count_if("outside").alias("out_of_range"),
         F.min_by("value", "place").alias("first_result"),
         F.max_by("value", "place").alias("last_result"),
         F.max_by("timestamp", "place").alias("last_at"),

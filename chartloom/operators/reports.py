@@ -172,22 +172,38 @@ def candidate_reports(candidates: DataFrame, encounters: DataFrame) -> DataFrame
     return _report(lists, "code_facts", text)
 
 
-def code_sheet_reports(sheet: DataFrame, header: DataFrame) -> DataFrame:
-    """Case information, then the codes under four headings with their justifications."""
-    entry = F.format_string("- %s: %s\n  - %s", "term", _code_and_description(), "justification")
-    lists = _lists_by_category(sheet, header, entry, F.count("*"), "line_no")
+def _case_information() -> Column:
     case = (
         F.concat(F.lit(f"- {SUMMARY_HEADINGS[field]}: "), markdown.shown(field))
         for field in _CASE_INFORMATION
     )
+    return markdown.section("Case information", F.concat_ws("\n", *case))
+
+
+def code_sheet_reports(sheet: DataFrame, header: DataFrame) -> DataFrame:
+    """Case information, then the codes under four headings with their justifications."""
+    entry = F.format_string("- %s: %s\n  - %s", "term", _code_and_description(), "justification")
+    lists = _lists_by_category(sheet, header, entry, F.count("*"), "line_no")
     text = markdown.document(
-        markdown.title("Code sheet"),
-        markdown.section("Case information", F.concat_ws("\n", *case)),
-        *_category_sections(),
+        markdown.title("Code sheet"), _case_information(), *_category_sections()
     )
     return _report(lists, "codes", text)
 
 
+def key_fact_reports(summaries: DataFrame, header: DataFrame) -> DataFrame:
+    """Case information, the chosen facts, and the key points for which there was no room."""
+    lists = {"Key facts": "summary", "Not covered above": F.array_join("uncovered", "\n")}
+    sections = (
+        markdown.section(
+            heading, markdown.shown(markdown.bullets(F.nullif(lines, F.lit(""))), "_None_")
+        )
+        for heading, lines in lists.items()
+    )
+    text = markdown.document(markdown.title("At a glance"), _case_information(), *sections)
+    cases = header.join(summaries, "encounter_id").withColumn("entries", F.size("fact_nos"))
+    return _report(cases, "key_facts", text)
+
+
 def summary_reports(summaries: DataFrame) -> DataFrame:
     """The discharge summaries as reports; ``entries`` counts the fields that are known."""
     known = sum(F.col(field).isNotNull().cast("int") for field in SUMMARY_HEADINGS)

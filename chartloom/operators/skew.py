@@ -92,9 +92,15 @@ def salted_join(
     return rows.join(copies, [*keys, "salt"], how)
 
 
-def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
-    """The keys with more than ``limit`` rows and their ``group_rows``; ``None`` without any."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
+def large_groups(
+    rows: DataFrame, keys: Sequence[str], limit: int, weight: Column | None = None
+) -> DataFrame | None:
+    """The keys with more than ``limit`` rows and their ``group_rows``; ``None`` without any.
+
+    ``weight`` is the number of rows that a row will turn into, if that is not one.
+    """
+    size = F.count("*") if weight is None else F.sum(weight)
+    sizes = rows.groupBy(*keys).agg(size.alias("group_rows"))
     large = sizes.where(F.col("group_rows") > limit)
     few = large.limit(_LISTED_GROUPS + 1).toArrow()
     if few.num_rows > _LISTED_GROUPS:
@@ -166,16 +172,21 @@ def number_after(
     return ranged.unionByName(in_one_task(lookup(rows, large, keys, "left_anti")))
 
 
-def _number_by_ranges(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Sort across tasks, count within each task, and add the rows of the tasks before it.
+def in_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Sort across tasks, adding each row's ``_range`` and a ``_row`` that counts up within it.
 
-    Range boundaries come from a sample, so the sorted rows are written before they are counted.
+    Range boundaries come from a sample, so the sorted rows are written before they are used.
     """
-    ranged = materialize(
+    return materialize(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
+
+
+def _number_by_ranges(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Sort across tasks, count within each task, and add the rows of the tasks before it."""
+    ranged = in_ranges(rows, keys, order)
     ranges = ranged.groupBy(*keys, "_range").agg(
         F.max("_row").alias("last"), F.count("*").alias("rows")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import bind
 from chartloom.functions.text import phrase, words
+from chartloom.operators.skew import lookup
 from chartloom.operators.timeline import FACT_KEY
 
 # What a cue can make of a term that follows it, the strongest first.
@@ -59,6 +60,11 @@ def _fact_words(facts: DataFrame) -> DataFrame:
     )
 
 
+def slot(word: Column | str) -> Column:
+    """One of a fixed number of slots, so that a table of slots is small for any vocabulary."""
+    return F.pmod(F.hash(word), F.lit(_OPENING_SLOTS))
+
+
 def _phrase_hits(facts: DataFrame, phrases: DataFrame) -> DataFrame:
     """One row for every place in a fact where the words of a phrase stand in a row.
 
@@ -66,10 +72,6 @@ def _phrase_hits(facts: DataFrame, phrases: DataFrame) -> DataFrame:
     words are hashed into a fixed number of slots, which bounds the size of that broadcast for
     any vocabulary; a collision merely builds an n-gram that matches nothing.
     """
-
-    def slot(word: Column | str) -> Column:
-        return F.pmod(F.hash(word), F.lit(_OPENING_SLOTS))
-
     carrier = phrases.sparkSession.range(0, 1, 1, 1).select(F.lit(_CARRIER).alias("phrase"))
     phrases = phrases.unionByName(carrier, allowMissingColumns=True)
     parts = F.split("phrase", " ")
@@ -79,12 +81,13 @@ def _phrase_hits(facts: DataFrame, phrases: DataFrame) -> DataFrame:
     return (
         _fact_words(facts)
         .join(F.broadcast(openings.distinct()), slot("word") == F.col("slot"))
+        .where(F.col("index") + F.col("length") <= F.size("words"))
         .select(*facts.columns, "long_text", word_no, "length", gram.alias("phrase"))
         .join(phrases, "phrase")
     )
 
 
-def _longest_matches(hits: Column) -> Column:
+def longest_matches(hits: Column) -> Column:
     """Walk the hits from left to right, taking the longest term at a word and skipping past it.
 
     A term of several kinds has a hit for each, and all of them are taken. The walk notes one
@@ -122,7 +125,7 @@ def annotate_facts(
     """
     end = F.col("word_no") + F.col("length")
     longest_first = (-F.col("length")).alias("longest_first")
-    hit = F.struct("word_no", longest_first, end.alias("end"), "phrase", "kind")
+    hit = F.struct("word_no", longest_first, end.alias("end"), *phrases.drop("meaning").columns)
     starts = (F.min(F.when(F.col("meaning") == name, end)).alias(name) for name in QUALIFIERS)
     return (
         _phrase_hits(facts.select(*by, *least), phrases)
@@ -139,6 +142,23 @@ def annotate_facts(
     )
 
 
+def assertion(match: Column) -> Column:
+    """What the cues of an annotated fact assert of one of its matches."""
+    cued = (F.when(match["word_no"] >= F.col("applies")[name], name) for name in QUALIFIERS)
+    return F.coalesce(*cued, F.lit("affirmed")).alias("assertion")
+
+
+def with_term_matches(rows: DataFrame, column: str, terms: DataFrame) -> DataFrame:
+    """Add the ``matches`` of terms in a column whose texts are each read as one fact, and once."""
+    texts = rows.select(F.col(column).alias("fact")).distinct()
+    no_cue = F.lit(None).cast("string").alias("meaning")
+    phrases = vocabulary(terms).select(F.col("term").alias("phrase"), "kind", no_cue)
+    matched = annotate_facts(texts, phrases, ["fact"], []).select(
+        F.col("fact").alias(column), longest_matches(F.col("hits")).alias("matches")
+    )
+    return lookup(rows, matched, [column]).withColumn("matches", F.coalesce("matches", F.array()))
+
+
 def term_mentions(annotated: DataFrame) -> DataFrame:
     """One row per term match and kind, with the ``assertion`` that the cues before it make.
 
@@ -146,17 +166,13 @@ def term_mentions(annotated: DataFrame) -> DataFrame:
     """
 
     def saying(match: Column) -> Column:
-        cued = (F.when(match["word_no"] >= F.col("applies")[name], name) for name in QUALIFIERS)
-        return F.struct(
-            match["kind"].alias("kind"),
-            match["phrase"].alias("term"),
-            F.coalesce(*cued, F.lit("affirmed")).alias("assertion"),
-        )
+        term = match["phrase"].alias("term")
+        return F.struct(match["kind"].alias("kind"), term, assertion(match))
 
     is_news = F.array_position("sayings", F.col("saying")) == F.col("index") + 1
     return (
         annotated.where(F.size("hits") > 0)
-        .withColumn("matches", _longest_matches(F.col("hits")))
+        .withColumn("matches", longest_matches(F.col("hits")))
         .withColumn("sayings", F.transform("matches", saying))
         .select("*", F.posexplode_outer("sayings").alias("index", "saying"))
         .select(

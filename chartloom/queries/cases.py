@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from chartloom.functions.dates import moment
 from chartloom.functions.segments import DEFAULT_YEARS, Years
 from chartloom.operators import (
+    consensus,
+    copied_text,
     findings,
     header,
+    key_facts,
+    misspellings,
     packets,
     prevalence,
     reports,
@@ -23,6 +27,7 @@ from chartloom.plans import case_reports
 from chartloom.plans.stages import Stages
 from chartloom.queries import destination, open_store
 from chartloom.session import concurrently
+from chartloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +50,23 @@ def daily_timeline(
     return facts
 
 
+def copied_passages(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    years: Years = DEFAULT_YEARS,
+    window_words: int = copied_text.WINDOW_WORDS,
+) -> DataFrame:
+    """Text copied forward, with its first document; stores a timeline with such facts marked."""
+    stages = Stages(spark, source, years).keep("current").keep("records")
+    with open_store(spark, output).transaction() as change:
+        found = change.replace("passages", copied_text.copied_passages(stages.texts, window_words))
+        marked = copied_text.mark_copied_facts(stages.timeline, stages.records, found)
+        change.replace("timeline", marked)
+    return found
+
+
 def case_header(spark: SparkSession, source: str) -> DataFrame:
     """Each encounter's patient and stay details, from the labelled fields of its documents."""
     return Stages(spark, source).header
@@ -55,12 +77,46 @@ def header_conflicts(spark: SparkSession, source: str) -> DataFrame:
     return header.header_conflicts(Stages(spark, source).current)
 
 
+def header_consensus(
+    spark: SparkSession, source: str, *, rounds: int = consensus.ROUNDS
+) -> DataFrame:
+    """Each header field as the more trustworthy documents state it, with its confidence."""
+    return consensus.header_consensus(Stages(spark, source).current, rounds)
+
+
 def term_mentions(spark: SparkSession, source: str, *, years: Years = DEFAULT_YEARS) -> DataFrame:
     """Every vocabulary term in a fact, marked as affirmed, negated, uncertain or historical."""
     found = Stages(spark, source, years).numbered_mentions.withColumnRenamed("place", "fact_no")
     return found.select("encounter_id", "fact_no", "word_no", "kind", "term", "assertion", "day")
 
 
+def misspelt_term_mentions(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    years: Years = DEFAULT_YEARS,
+    max_edits: int = misspellings.MAX_EDITS,
+) -> DataFrame:
+    """Misspelt terms in the facts; stores the site's misspellings and findings that count them."""
+    stages = Stages(spark, source, years).numbered()
+    with open_store(spark, output).transaction() as change:
+        spellings = change.replace(
+            "misspellings", misspellings.find_misspellings(stages.copies, stages.terms, max_edits)
+        )
+        annotated = materialize(
+            misspellings.annotate_tolerantly(stages.copies, stages.lexicon, spellings)
+        )
+        misspelt = misspellings.misspelt_mentions(annotated).withColumnRenamed("place", "fact_no")
+        found = findings.encounter_findings(misspellings.tolerant_mentions(annotated))
+        stored, _ = concurrently(
+            spark,
+            lambda: change.replace("mentions", misspelt),
+            lambda: change.replace("findings", found),
+        )
+    return stored
+
+
 def conflicting_assertions(
     spark: SparkSession, source: str, *, years: Years = DEFAULT_YEARS
 ) -> DataFrame:
@@ -151,6 +207,26 @@ def discharge_summary(
     return open_store(spark, output).save("discharge_summaries", summaries)
 
 
+def key_fact_summary(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    years: Years = DEFAULT_YEARS,
+    budget: int = key_facts.BUDGET,
+) -> DataFrame:
+    """The few facts that cover most of each case; stores Markdown that names what they miss."""
+    stages = Stages(spark, source, years).keep("timeline", "header").numbered().keep("annotated")
+    points = materialize(key_facts.key_points(stages.copies, stages.annotated, budget))
+    chosen = key_facts.choose_facts(points, budget)
+    with open_store(spark, output).transaction() as change:
+        summaries = change.replace(
+            "summaries", key_facts.key_fact_summaries(stages.header, points, chosen)
+        )
+        change.replace("reports", reports.key_fact_reports(summaries, stages.header))
+    return summaries.drop("uncovered")
+
+
 def discharge_packet(
     spark: SparkSession, source: str, output: str | None = None, *, years: Years = DEFAULT_YEARS
 ) -> DataFrame:

@@ -1,13 +1,18 @@
 """Documents split at their timestamps and put in time order, and how well that went."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.functions.segments import DEFAULT_YEARS, Years
-from chartloom.operators import chronology, patients
+from chartloom.operators import chronology, patients, placement
 from chartloom.operators.chronology import RECORD_COLUMNS
 from chartloom.plans import chronology as plans
 from chartloom.plans.stages import Stages
 from chartloom.queries import destination, open_store
+from chartloom.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 
 def build_chronology(
@@ -68,6 +73,26 @@ def undated_records(spark: SparkSession, source: str, *, years: Years = DEFAULT_
     return undated.select("document_id", "encounter_id", "doc_type", "reason", "preview")
 
 
+def place_undated_records(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    years: Years = DEFAULT_YEARS,
+    lookback_days: int = placement.LOOKBACK_DAYS,
+) -> DataFrame:
+    """A likely time and an interval for undated documents; stores how well that fits dated ones."""
+    records = Stages(spark, source, years).records
+    placed = materialize(placement.place_documents(records, lookback_days))
+    undated = placed.where("undated").select(*placement.PLACEMENT_COLUMNS)
+    with open_store(spark, output).transaction() as change:
+        stored = change.replace("placements", undated)
+        accuracy = change.replace("accuracy", placement.placement_accuracy(placed))
+    for row in accuracy.collect():
+        log.info("Dated documents, placed as if they were not: %s", row.asDict())
+    return stored
+
+
 def timestamp_coverage(
     spark: SparkSession, source: str, *, years: Years = DEFAULT_YEARS
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Plain DuckDB SQL for the jobs that are short enough to state that way.
+"""Plain DuckDB SQL for the jobs that can be stated that way.
 
 Each constant is a second definition of the job of the same name, over views named after the input
 tables. The tests compare the two.
@@ -104,7 +104,7 @@ FROM filed FULL JOIN written USING (encounter_id) LEFT JOIN asked USING (encount
 WHERE encounter_id IS NOT NULL
 """
 
-SEARCH_BY_ENCOUNTER_SQL = f"""
+_RANKED_PASSAGES = f"""
 WITH stored AS (
     SELECT * FROM passage_vectors
     WHERE encounter_id IS NOT NULL AND passage IS NOT NULL AND {_USABLE}
@@ -119,9 +119,10 @@ WITH stored AS (
 )
 SELECT request_id, (row_number() OVER nearest)::INT AS rank, * EXCLUDE (request_id) FROM scored
 WINDOW nearest AS (PARTITION BY request_id ORDER BY round(distance, 6), record_id)
-QUALIFY rank <= 3
 """
 
+SEARCH_BY_ENCOUNTER_SQL = f"{_RANKED_PASSAGES} QUALIFY rank <= 3"
+
 ASSEMBLE_CONTEXT_SQL = f"""
 SELECT request_id, encounter_id, question, count(*)::INT AS hits,
        string_agg(passage, chr(10) ORDER BY rank) AS context
@@ -165,3 +166,469 @@ SELECT code, code_system, depth, top_code,
        count(DISTINCT encounter_id) FILTER (category = 'principal') AS principal_encounters
 FROM code_list JOIN places USING (code) LEFT JOIN below ON ancestor = code GROUP BY ALL
 """
+
+# The jobs that read running text build on these named subqueries. RE2 cannot look ahead, so stamps
+# are sought in a lower-cased copy of the text, in which AM and PM are spoilt before a letter.
+_N, _YEAR, _COLON = "[0-9]{1,2}", "[0-9]{4}", f"{_SPACE}*:{_SPACE}*"
+_CLOCK = f"{_N}:{_N}(?::{_N})?(?:{_SPACE}*[ap]m)?"
+_FULL = rf"{_YEAR}/{_N}/{_N}(?:{_SPACE}+{_N}:{_N}:{_N}(?:\.[0-9]+)?)?"
+_STAMP = "|".join(
+    [
+        f"(?:date of (?:admission|discharge){_COLON})?{_FULL}",
+        f"(?:date of visit[^:]*{_COLON})?{_N}/{_N}/{_YEAR}(?:{_SPACE}+{_CLOCK})?",
+        f"date{_COLON}{_YEAR}-{_N}-{_N}(?:{_SPACE}+time{_COLON}{_CLOCK})?",
+        f"(?:time of admission{_COLON})?{_N}:{_N}{_SPACE}*[ap]m",
+        f"time{_COLON}{_CLOCK}",
+        f"order date{_SPACE}+{_N}-{_N}-{_YEAR}-{_N}:{_N}",
+        f"(?:collection|receiving|validation){_COLON}{_N}/{_N}/{_YEAR}{_SPACE}+{_CLOCK}",
+        f"{_N}-{_N}-{_YEAR}",
+    ]
+)
+_WORD = r"[\pL\pN]+"
+
+
+def _lower(word: str) -> str:
+    """Lower case with the two mappings that depend on context or add a character."""
+    return rf"lower(regexp_replace(replace({word}, 'İ', 'i̇'), '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))"
+
+
+def _words(text: str) -> str:
+    return f"[{_lower('word')} FOR word IN regexp_extract_all({text}, '{_WORD}')]"
+
+
+def _date(numbers: str) -> str:
+    """The date of a struct of three numbers ``a``, ``b`` and ``c``, as they were written."""
+    a, b, c = (f"nullif(try_cast({numbers}.{name} AS INT), 0)" for name in "abc")
+    year_last = f"coalesce(try(make_date({c}, {b}, {a})), try(make_date({c}, {a}, {b})))"
+    return f"if(length({numbers}.a) = 4, try(make_date({a}, {b}, {c})), {year_last})"
+
+
+_CHRONOLOGY = rf"""
+texts AS MATERIALIZED (
+    SELECT *, regexp_replace(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '([ap])m(\pL)', '\1_\2', 'g') AS shadow
+    FROM ({FLATTEN_CONTENT_SQL})
+), stamps AS (
+    SELECT document_id, generate_subscripts(found, 1) AS mention_no, unnest(found) AS raw,
+           unnest(gaps[:-2]) AS ahead, unnest(gaps[2:]) AS behind
+    FROM (SELECT document_id, regexp_extract_all(shadow, '{_STAMP}') AS found,
+                 regexp_split_to_array(shadow, '{_STAMP}') AS gaps FROM texts)
+), parsed AS (
+    SELECT * EXCLUDE (ahead), (sum(length(ahead || raw))
+               OVER (PARTITION BY document_id ORDER BY mention_no))::INT AS end_offset,
+           regexp_replace(raw, '^date of visit[^:]*', '') AS stated,
+           regexp_extract(stated, '(\d+)[-/](\d+)[-/](\d+)', ['a', 'b', 'c']) AS numbers,
+           regexp_extract(stated, '(\d+):(\d+):?(\d*)[^ap]*([ap]?)', ['h', 'm', 's', 'half']) AS c
+    FROM stamps
+), mentions AS MATERIALIZED (
+    SELECT *, end_offset - length(raw) AS start_offset,
+           try_cast(c.h AS INT) AS h, try_cast(c.m AS INT) AS m, ('0' || c.s)::INT AS s,
+           CASE WHEN h IS NULL THEN 0 WHEN h < 24 AND m < 60 AND s < 60 THEN s + 60 * m + 3600 *
+               CASE c.half WHEN '' THEN h WHEN 'a' THEN if(h <= 12, h % 12, NULL)
+                           ELSE if(h >= 1, h % 12 + 12, NULL) END END AS seconds,
+           {_date("numbers")} AS stated_date
+    FROM parsed
+), timed AS MATERIALIZED (
+    SELECT *, coalesce(last(stated_date IGNORE NULLS) OVER in_text,
+                       arg_min(stated_date, mention_no) OVER (PARTITION BY document_id))
+              + to_seconds(seconds) AS timestamp
+    FROM mentions
+    WHERE seconds IS NOT NULL AND (numbers.a = '' OR year(stated_date) = 2024)
+      AND NOT (h IS NULL AND regexp_matches(raw, '^\d')
+               AND regexp_matches(behind, '^{_SPACE}*age(\PL|$)'))
+    WINDOW in_text AS (PARTITION BY document_id ORDER BY mention_no)
+    QUALIFY timestamp IS NOT NULL
+), cuts AS (
+    SELECT document_id, timestamp, (row_number() OVER in_text)::INT AS segment_no,
+           if(segment_no = 1, 0, start_offset) AS cut, lead(start_offset) OVER in_text AS next_cut
+    FROM texts LEFT JOIN timed USING (document_id)
+    WINDOW in_text AS (PARTITION BY document_id ORDER BY mention_no)
+), records AS MATERIALIZED (
+    SELECT *, row_number() OVER (
+        PARTITION BY encounter_id ORDER BY timestamp, document_id, segment_no) AS position
+    FROM (SELECT document_id, segment_no, mrn, encounter_id, timestamp,
+                 text[cut + 1:coalesce(next_cut, -1)] AS content
+          FROM cuts JOIN texts USING (document_id))
+)"""
+
+_TIMELINE = rf"""{_CHRONOLOGY}, sentences AS (
+    SELECT * EXCLUDE (content, pieces), generate_subscripts(pieces, 1) AS piece_no,
+           unnest(pieces) AS piece
+    FROM (SELECT *, regexp_extract_all(content, '(?s).*?(?:[.!?]{_SPACE}|[\r\n]|$)') AS pieces
+          FROM records WHERE encounter_id IS NOT NULL)
+), copies AS (
+    SELECT *, timestamp::DATE AS day, {_strip("piece")} AS fact, sum(length(piece))
+              OVER (PARTITION BY document_id ORDER BY segment_no, piece_no) AS piece_end
+    FROM sentences
+    QUALIFY fact <> '' AND row_number() OVER (
+        PARTITION BY encounter_id, day, fact ORDER BY position, piece_no) = 1
+), facts AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY encounter_id ORDER BY position, piece_no) AS fact_no
+    FROM copies
+)"""
+
+
+def _placed_words(texts: str) -> str:
+    """The words of a query's ``text_id`` and ``text``, with their ``word_no`` and offsets."""
+    return rf"""
+    SELECT text_id, word_no::INT AS word_no, regexp_extract(piece, '{_WORD}') AS written,
+           {_lower("written")} AS word,
+           (sum(length(piece)) OVER (PARTITION BY text_id ORDER BY word_no))::INT AS end_offset,
+           (end_offset - length(written))::INT AS start_offset
+    FROM (SELECT text_id, generate_subscripts(pieces, 1) AS word_no, unnest(pieces) AS piece
+          FROM (SELECT text_id, regexp_extract_all(text, '[^\pL\pN]*{_WORD}') AS pieces
+                FROM ({texts})))"""
+
+
+def _spans(texts: str) -> str:
+    """The ``terms``, and the ``spans`` of words in a query's ``text`` that could be one."""
+    return f"""
+terms AS MATERIALIZED (
+    SELECT DISTINCT array_to_string({_words("term")}, ' ') AS term, kind FROM clinical_terms
+), spans AS MATERIALIZED (
+    SELECT text_id, word_no, size, start_offset, ends[size] AS end_offset,
+           array_to_string(run[:size], ' ') AS span
+    FROM (SELECT *, list(word) OVER ahead AS run, list(end_offset) OVER ahead AS ends
+          FROM ({_placed_words(f"SELECT DISTINCT md5(text) AS text_id, text FROM ({texts})")}),
+               (SELECT max(len(string_split(term, ' '))) AS reach FROM terms)
+          WINDOW ahead AS (PARTITION BY text_id ORDER BY word_no
+                           ROWS BETWEEN CURRENT ROW AND reach FOLLOWING)),
+         unnest(generate_series(1, len(run))) AS sizes(size)
+)"""
+
+
+# From left to right through the ``fitting`` spans, the best at a word and then on behind it.
+_MATCHES = """
+matches AS (
+    (SELECT * FROM fitting QUALIFY row_number() OVER (
+         PARTITION BY text_id ORDER BY word_no, size DESC, edits, term) = 1)
+    UNION ALL
+    (SELECT f.* FROM matches m JOIN fitting f
+         ON f.text_id = m.text_id AND f.word_no >= m.word_no + m.size
+     QUALIFY row_number() OVER (
+         PARTITION BY f.text_id ORDER BY f.word_no, f.size DESC, f.edits, f.term) = 1)
+)"""
+_EXACT = "SELECT *, span AS term, 0 AS edits FROM spans WHERE span IN (SELECT term FROM terms)"
+
+BUILD_CHRONOLOGY_SQL = f"WITH {_CHRONOLOGY} FROM records"
+
+DAILY_TIMELINE_SQL = f"""
+WITH {_TIMELINE}
+SELECT encounter_id, fact_no, day, fact, timestamp, document_id, segment_no FROM facts
+"""
+
+_ASSERTED = f"""
+WITH RECURSIVE {_MATCHES}, cued AS (
+    SELECT text_id, meaning, min(word_no + size) AS applies
+    FROM spans JOIN cue_phrases ON span = array_to_string({_words("cue")}, ' ')
+    WHERE meaning IN ('negated', 'uncertain', 'historical') GROUP BY ALL
+)
+SELECT encounter_id, fact_no, word_no, kind, term, coalesce((
+           SELECT arg_min(meaning, list_position(['negated', 'uncertain', 'historical'], meaning))
+           FROM cued WHERE cued.text_id = matches.text_id AND applies <= word_no
+       ), 'affirmed') AS assertion,
+       day, edits, start_offset, end_offset, fact[start_offset + 1:end_offset] AS written
+FROM matches JOIN terms USING (term) JOIN facts ON md5(fact) = text_id
+"""
+
+TERM_MENTIONS_SQL = f"""
+WITH {_TIMELINE}, {_spans("SELECT fact AS text FROM facts")}, fitting AS MATERIALIZED ({_EXACT})
+SELECT encounter_id, fact_no, word_no, kind, term, assertion, day FROM ({_ASSERTED})
+"""
+
+MISSPELT_TERM_MENTIONS_SQL = rf"""
+WITH {_TIMELINE}, {_spans("SELECT fact AS text FROM facts")}, alike AS (
+    -- One edit leaves the first or the last four code points of a long term as they are.
+    SELECT span, term FROM (SELECT DISTINCT span FROM spans) JOIN terms ON span[:4] = term[:4]
+    UNION
+    SELECT span, term FROM (SELECT DISTINCT span FROM spans) JOIN terms ON span[-4:] = term[-4:]
+), slips AS (
+    SELECT span, term, greatest(length(span), length(term)) AS longer FROM alike
+    WHERE span <> term AND length(term) >= 8 AND abs(length(span) - length(term)) <= 1
+      AND regexp_replace(span, '\D', '', 'g') = regexp_replace(term, '\D', '', 'g')
+      AND list_bool_or([left(span, n) = left(term, n)
+          AND right(span, longer - n - 1) = right(term, longer - n - 1) FOR n IN range(longer)])
+), strictly AS (
+    WITH fitting AS MATERIALIZED ({_EXACT})
+    SELECT DISTINCT encounter_id, kind, term, assertion, false AS is_new FROM ({_ASSERTED})
+), tolerantly AS (
+    WITH fitting AS MATERIALIZED (
+        {_EXACT} UNION ALL SELECT spans.*, term, 1 FROM spans JOIN slips USING (span))
+    SELECT * EXCLUDE (day) FROM ({_ASSERTED}) WHERE edits > 0
+)
+SELECT * REPLACE (coalesce(is_new, true) AS is_new)
+FROM tolerantly LEFT JOIN strictly USING (encounter_id, kind, term, assertion)
+"""
+
+RESOLVE_STAMP_DATES_SQL = f"""
+WITH RECURSIVE {_CHRONOLOGY}, steps AS MATERIALIZED (
+    SELECT document_id, mention_no, timestamp, filed_at, own, swap,
+           count(*) FILTER (begun) OVER in_text AS step_no, lag(timestamp) OVER in_text AS previous
+    FROM (SELECT *, stated_date IS NOT NULL AS own,
+                 bool_or(own) OVER (PARTITION BY document_id ORDER BY mention_no) AS begun,
+                 if(length(numbers.c) = 4, try(make_date(
+                     year(stated_date), day(stated_date), month(stated_date))) - stated_date,
+                    NULL) AS swap
+          FROM timed JOIN (SELECT document_id, filed_at FROM texts) USING (document_id))
+    WINDOW in_text AS (PARTITION BY document_id ORDER BY mention_no)
+), readings AS (
+    SELECT DISTINCT document_id, 0::BIGINT AS step_no, []::BIGINT[] AS shifts, 0::BIGINT AS cost
+    FROM steps
+    UNION ALL
+    (SELECT document_id, step_no, list_append(shifts, shift), total
+     FROM (SELECT s.*, shifts, moves,
+                  CASE WHEN own THEN if(moves, swap, 0) ELSE shifts[-1] + moves::INT END AS shift,
+                  timestamp + to_days(shift::INT) AS chosen,
+                  cost + if(own AND moves, 14 * 86400000000, 0) + coalesce(abs(
+                      epoch_us(chosen) - epoch_us(previous + to_days(shifts[-1]::INT))), 0) AS total
+           FROM readings r JOIN steps s
+                ON s.document_id = r.document_id AND s.step_no = r.step_no + 1,
+                (VALUES (false), (true)) AS ways(moves))
+     WHERE NOT moves OR chosen <= filed_at AND if(own, swap <> 0, timestamp < previous)
+     QUALIFY row_number() OVER (PARTITION BY document_id, shift ORDER BY total, shifts) = 1)
+), cheapest AS (
+    SELECT document_id, shifts FROM readings JOIN steps USING (document_id, step_no)
+    QUALIFY row_number() OVER (PARTITION BY document_id ORDER BY step_no DESC, cost + abs(
+        epoch_us(timestamp + to_days(shifts[-1]::INT)) - epoch_us(filed_at)), shifts) = 1
+)
+SELECT document_id, mention_no::INT AS mention_no, timestamp + to_days(days_moved) AS timestamp,
+       CASE WHEN own THEN if(days_moved = 0, 'kept', 'swapped')
+            WHEN step_no > 0 AND days_moved <> shifts[step_no - 1] THEN 'rolled'
+            ELSE 'carried' END AS choice, days_moved
+FROM (SELECT *, shifts[greatest(step_no, 1)]::INT AS days_moved
+      FROM steps JOIN cheapest USING (document_id))
+"""
+
+COPIED_PASSAGES_SQL = f"""
+WITH texts AS MATERIALIZED ({FLATTEN_CONTENT_SQL}), windows AS (
+    SELECT text_id AS document_id, word_no, start_offset, max(end_offset) OVER ten AS window_end,
+           string_agg(word, ' ') OVER ten AS wording
+    FROM ({_placed_words("SELECT document_id AS text_id, text FROM texts")})
+    WINDOW ten AS (PARTITION BY text_id ORDER BY word_no ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
+    QUALIFY count(*) OVER ten = 10
+), copied AS (
+    SELECT windows.*, encounter_id, first(document_id) OVER (
+        PARTITION BY encounter_id, wording ORDER BY filed_at, document_id) AS source_document_id
+    FROM windows JOIN texts USING (document_id) WHERE encounter_id IS NOT NULL
+    QUALIFY source_document_id <> document_id
+), passages AS (
+    SELECT document_id, min(word_no) AS word_no, encounter_id, (count(*) + 9)::INT AS words,
+           min(start_offset) AS start_offset, max(window_end) AS end_offset, source_document_id
+    FROM (SELECT *, word_no - row_number() OVER (
+              PARTITION BY document_id, source_document_id ORDER BY word_no) AS run FROM copied)
+    GROUP BY document_id, encounter_id, source_document_id, run
+)
+SELECT passages.* EXCLUDE (source_document_id), text[start_offset + 1:end_offset] AS passage,
+       source_document_id
+FROM passages JOIN texts USING (document_id)
+"""
+
+PLACE_UNDATED_RECORDS_SQL = f"""
+WITH {_CHRONOLOGY}, filings AS (
+    SELECT document_id, texts.encounter_id, filed_at, count(timestamp) = 0 AS undated,
+           max(timestamp) FILTER (timestamp <= filed_at AND texts.encounter_id <> '') AS time,
+           if(time IS NULL, NULL, document_id) AS anchor_id
+    FROM texts JOIN records USING (document_id) GROUP BY 1, 2, 3
+)
+SELECT document_id, encounter_id,
+       last(anchor_id IGNORE NULLS) OVER earlier AS previous_document_id,
+       last(anchor_id IGNORE NULLS) OVER later AS next_document_id,
+       coalesce(min(time) OVER earlier, filed_at - INTERVAL 30 DAY) AS earliest,
+       greatest(earliest, least(filed_at, coalesce(
+           last(time IGNORE NULLS) OVER earlier, last(time IGNORE NULLS) OVER later))) AS placed_at,
+       filed_at AS latest
+FROM filings
+WINDOW earlier AS (PARTITION BY encounter_id ORDER BY filed_at, document_id),
+       later AS (PARTITION BY encounter_id ORDER BY filed_at DESC, document_id DESC)
+QUALIFY undated
+"""
+
+
+def _folded(text: str) -> str:
+    return _lower(f"trim(regexp_replace({text}, '{_SPACE}+', ' ', 'g'), ' ')")
+
+
+def _tokens(text: str) -> str:
+    token = r"(?:\d(?:\.\d)+|[\pL\pN])+"
+    return f"[{_lower('token')} FOR token IN regexp_extract_all({text}, '{token}')]"
+
+
+def _shared_start(left: str, right: str) -> str:
+    same = f"[{left}[n] = {right}[n] FOR n IN generate_series(1, least(len({left}), len({right})))]"
+    return f"list_position(list_append({same}, false), false) - 1"
+
+
+# Tokens are compared as single ASCII characters, so this holds for statements of up to 95 tokens.
+CORRECT_WRITTEN_TIMELINES_SQL = f"""
+WITH {_TIMELINE}, failed AS MATERIALIZED (
+    SELECT DISTINCT statement_id, encounter_id, stated_day, {_tokens("statement_text")} AS claim
+    FROM (SELECT *, {_folded("statement_text")} AS quote FROM draft_statements) s
+    WHERE quote <> '' AND NOT EXISTS (
+        FROM (SELECT *, {_folded("content")} AS folded FROM records) r
+        WHERE r.encounter_id = s.encounter_id AND timestamp::DATE IS NOT DISTINCT FROM stated_day
+          AND contains(folded, quote))
+), spelt AS MATERIALIZED (
+    SELECT statement_id, fact_no, tokens, day IS NOT DISTINCT FROM stated_day AS same_day,
+           if(same_day, len(claim) // 3, 0) AS allowed,
+           array_to_string([chr(32 + list_position(claim, t)) FOR t IN claim], '') AS said,
+           array_to_string([chr(32 + ifnull(list_position(claim, t), 0)) FOR t IN tokens], '')
+               AS written
+    FROM failed JOIN (SELECT *, {_tokens("fact")} AS tokens FROM facts) USING (encounter_id)
+    WHERE same_day OR contains(written, said)
+), best AS (
+    SELECT statement_id, fact_no, same_day, at_token, size,
+           levenshtein(said, substr(written, at_token, size))::INT AS edits
+    FROM spelt, unnest(generate_series(length(said) - allowed, length(said) + allowed)) s(size),
+         unnest(generate_series(1, length(written) - size + 1)) AS starts(at_token)
+    WHERE edits <= allowed AND size > 0
+    QUALIFY row_number() OVER (
+        PARTITION BY statement_id ORDER BY edits, NOT same_day, fact_no, size DESC, at_token) = 1
+), compared AS (
+    SELECT *, tokens[at_token:at_token + size - 1] AS run, {_shared_start("claim", "run")} AS head,
+           list_reverse(claim[head + 1:]) AS a, list_reverse(run[head + 1:]) AS b
+    FROM best JOIN (SELECT statement_id, fact_no, tokens FROM spelt) USING (statement_id, fact_no)
+              JOIN failed USING (statement_id)
+), differing AS (
+    SELECT statement_id, fact_no, same_day, edits, {_shared_start("a", "b")} AS tail,
+           ifnull(array_to_string(list_reverse(a[tail + 1:]), ' '), '') AS stated,
+           ifnull(array_to_string(list_reverse(b[tail + 1:]), ' '), '') AS documented
+    FROM compared
+)
+SELECT statement_id, encounter_id,
+       CASE WHEN edits IS NULL THEN 'no_match' WHEN NOT same_day THEN 'wrong_day'
+            WHEN edits = 0 THEN 'punctuation'
+            WHEN regexp_replace(stated, '[0-9.]+', '#', 'g')
+                 = regexp_replace(documented, '[0-9.]+', '#', 'g') THEN 'wrong_figure'
+            ELSE 'wrong_words' END AS verdict,
+       edits, stated, documented, fact_no, day, fact
+FROM failed LEFT JOIN differing USING (statement_id) LEFT JOIN facts USING (encounter_id, fact_no)
+"""
+
+HEADER_CONSENSUS_SQL = rf"""
+WITH RECURSIVE labels(label, field) AS (
+    VALUES ('name', 'name'), ('mrn', 'mrn'), ('gender', 'gender'), ('dob', 'dob'),
+           ('id no', 'id_no'), ('nationality', 'nationality'), ('dept/unit', 'unit'),
+           ('date of admission', 'admission_date'), ('date of discharge', 'discharge_date'),
+           ('treating physician', 'physician')
+), pieces AS (
+    SELECT encounter_id, document_id, filed_at,
+           lower({_strip("split_part(piece, ':', 1)")}) AS label,
+           {_strip("regexp_extract(piece, '(?s):(.*)', 1)")} AS stated,
+           regexp_extract(regexp_extract(stated,
+               '^({_YEAR}/{_N}/{_N}|{_N}/{_N}/{_YEAR}|{_N}-{_N}-{_YEAR})'),
+               '(\d+)\D(\d+)\D(\d+)', ['a', 'b', 'c']) AS numbers
+    FROM (SELECT *, unnest(regexp_split_to_array(array_to_string(content, '|'), '[\r\n|]')) AS piece
+          FROM ({_CURRENT}) WHERE encounter_id IS NOT NULL)
+), claims AS (
+    SELECT DISTINCT encounter_id, document_id, filed_at, field,
+           if(field = 'dob' OR field LIKE '%date', ({_date("numbers")})::TEXT, stated) AS value
+    FROM pieces JOIN labels USING (label) WHERE value <> ''
+), rounds AS (
+    SELECT *, 0 AS done, 1::DOUBLE AS confidence FROM claims
+    UNION ALL
+    SELECT * EXCLUDE (done, confidence, trust), done + 1,
+           sum(trust) OVER (PARTITION BY encounter_id, field, value)
+           / sum(trust) OVER (PARTITION BY encounter_id, field)
+    FROM (SELECT *, avg(confidence) OVER (PARTITION BY document_id) AS trust FROM rounds)
+    WHERE done < 10
+), weighed AS (
+    SELECT encounter_id, field, value, max(confidence) AS share, count(*) AS documents,
+           (max(filed_at), value) AS standing,
+           max(max(confidence)) OVER (PARTITION BY encounter_id, field) - share <= 1e-6 AS leads
+    FROM rounds WHERE done = 10 GROUP BY 1, 2, 3
+)
+SELECT encounter_id, field, value, share AS confidence, documents,
+       count(*) OVER rivalry - 1 AS rivals, count(*) FILTER (leads) OVER rivalry > 1 AS unclear,
+       standing <> max(standing) OVER rivalry AS overrules
+FROM weighed WINDOW rivalry AS (PARTITION BY encounter_id, field)
+QUALIFY row_number() OVER (PARTITION BY encounter_id, field ORDER BY leads DESC, standing DESC) = 1
+"""
+
+SEARCH_PHRASES_SQL = f"""
+WITH RECURSIVE {_CHRONOLOGY}, {_spans(f"SELECT question AS text FROM ({_REQUESTS})")},
+fitting AS MATERIALIZED ({_EXACT}), {_MATCHES}, phrases AS MATERIALIZED (
+    SELECT text_id, term AS phrase FROM matches
+    UNION
+    SELECT text_id, span FROM spans s WHERE size = 1 AND NOT EXISTS (
+        FROM matches m
+        WHERE m.text_id = s.text_id AND s.word_no - m.word_no BETWEEN 0 AND m.size - 1)
+), sized AS MATERIALIZED (
+    SELECT * EXCLUDE (content), md5(content) AS text_id, len({_words("content")}) AS words,
+           count(*) OVER () AS total, avg(words) OVER () AS mean_words
+    FROM records
+), held AS (
+    WITH {_spans("SELECT content AS text FROM records")}
+    SELECT text_id, span AS phrase, count(*) AS tf FROM spans
+    WHERE span IN (SELECT phrase FROM phrases) GROUP BY ALL
+), weights AS (
+    SELECT * EXCLUDE (text_id), count(*) OVER (PARTITION BY phrase) AS n,
+           ln(1 + (total - n + 0.5) / (n + 0.5)) * 2.2 * tf
+           / (tf + 1.2 * (0.25 + 0.75 * words / mean_words)) AS weight
+    FROM held JOIN sized USING (text_id)
+), scored AS (
+    SELECT request_id, encounter_id, document_id, segment_no, timestamp, position,
+           sum(weight ORDER BY phrase) AS score, list(phrase ORDER BY phrase) AS phrases
+    FROM ({_REQUESTS}) JOIN phrases ON md5(question) = text_id
+    JOIN weights USING (encounter_id, phrase) WHERE encounter_id <> '' GROUP BY ALL
+)
+SELECT request_id, (row_number() OVER best)::INT AS rank, * EXCLUDE (request_id, position)
+FROM scored WINDOW best AS (PARTITION BY request_id ORDER BY round(score, 6) DESC, position)
+QUALIFY rank <= 3
+"""
+
+DISCOVER_STAMP_LAYOUTS_SQL = rf"""
+WITH {_CHRONOLOGY}, gaps AS (
+    SELECT document_id, lag(end_offset, 1, 0) OVER in_text AS gap_start, start_offset AS gap_end
+    FROM (SELECT document_id, mention_no, start_offset, end_offset FROM mentions
+          UNION ALL SELECT document_id, NULL, length(text), NULL FROM texts)
+    WINDOW in_text AS (PARTITION BY document_id ORDER BY mention_no)
+), lines AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS line_id
+    FROM (SELECT document_id,
+                 unnest(regexp_split_to_array(text[gap_start + 1:gap_end], '[\r\n]')) AS line
+          FROM gaps JOIN texts USING (document_id))
+), runs AS MATERIALIZED (
+    SELECT *, (sum(length(run)) OVER (PARTITION BY line_id ORDER BY run_no))::INT AS run_end,
+           run_end - length(run) AS run_start,
+           CASE WHEN run SIMILAR TO '(19|20)\d\d' THEN 'YYYY' WHEN run SIMILAR TO '\d+' THEN 'N'
+                WHEN run SIMILAR TO '[A-Za-z]+' AND lower(run) IN (
+                    SELECT lower(monthname(make_date(2000, month, 1)))[:unnest([3, 9])]
+                    FROM generate_series(1, 12) AS months(month)) THEN 'MON' END AS mask
+    FROM (SELECT line_id, generate_subscripts(found, 1) AS run_no, unnest(found) AS run
+          FROM (SELECT line_id, regexp_extract_all(line, '\d+|\pL+|[^\d\pL]+') AS found FROM lines))
+), atoms AS (
+    SELECT *, count(*) FILTER (gap > 3) OVER (PARTITION BY line_id ORDER BY run_no) AS chain_no
+    FROM (SELECT *, run_start - lag(run_end) OVER (PARTITION BY line_id ORDER BY run_no) AS gap
+          FROM runs WHERE mask IS NOT NULL)
+), chains AS (
+    SELECT line_id, min(run_start) AS chain_start, max(run_end) AS chain_end,
+           string_agg(if(gap <= 3, line[run_start - gap + 1:run_start], '') || mask, ''
+                      ORDER BY run_no) AS layout
+    FROM atoms JOIN lines USING (line_id) GROUP BY line_id, chain_no HAVING count(*) > 1
+       AND bool_or(mask <> 'N' OR gap = 1 AND line[run_start] = ':')
+)
+SELECT {_lower(rf"regexp_extract(line[:chain_start], '({_WORD})[^\pL\pN]*$', 1)")} AS lead, layout,
+       count(*) AS occurrences, count(DISTINCT document_id) AS documents,
+       count(DISTINCT document_id) FILTER (document_id NOT IN (SELECT document_id FROM timed))
+           AS undated_documents,
+       min(line[chain_start + 1:chain_end]) AS example
+FROM chains JOIN lines USING (line_id) GROUP BY 1, 2
+"""
+
+EVALUATE_RETRIEVAL_SQL = f"""
+WITH RECURSIVE ranked AS MATERIALIZED (
+    SELECT * FROM ({_RANKED_PASSAGES}) JOIN ({_REQUESTS}) USING (request_id, encounter_id)
+), {_spans("SELECT unnest([question, passage]) AS text FROM ranked")},
+fitting AS MATERIALIZED ({_EXACT}), {_MATCHES}, judged AS (
+    SELECT *, count(*) OVER (PARTITION BY request_id) AS candidates, EXISTS (
+        FROM matches asked JOIN matches named USING (term)
+        WHERE asked.text_id = md5(question) AND named.text_id = md5(passage)) AS is_relevant
+    FROM ranked
+)
+SELECT request_id, encounter_id, candidates, count(*) AS relevant, min(rank)::BIGINT AS first_rank,
+       (count(*) FILTER (rank <= 3))::INT AS found, avg(place / rank) AS average_precision
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY rank) AS place
+      FROM judged WHERE is_relevant)
+GROUP BY ALL
+"""

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.functions.segments import DEFAULT_YEARS, Years
-from chartloom.operators import labs, mentions
+from chartloom.operators import labs, layouts, mentions, resolution
+from chartloom.operators.chronology import positioned
 from chartloom.plans.stages import Stages
+from chartloom.queries import open_store
 
 _KEY = ("document_id", "mention_no")
 
@@ -59,6 +61,29 @@ def attach_date_context(
     return events.select(*_KEY, "timestamp", "date_source", "steps_back")
 
 
+def resolve_stamp_dates(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    years: Years = DEFAULT_YEARS,
+    swap_days: float = resolution.SWAP_DAYS,
+) -> DataFrame:
+    """Each event's time when its document's stamps are read together; stores that chronology."""
+    stages = Stages(spark, source)
+    texts = stages.texts.select("document_id", "mrn", "encounter_id", "filed_at", "text")
+    records = resolution.resolved_records(texts, years, swap_days).drop("filed_at")
+    stored = open_store(spark, output).save("chronology", positioned(records, stages.documents))
+    return stored.dropna(subset="mention_no").select(*_KEY, "timestamp", "choice", "days_moved")
+
+
+def discover_stamp_layouts(
+    spark: SparkSession, source: str, *, years: Years = DEFAULT_YEARS
+) -> DataFrame:
+    """Layouts of dates and times that are not recognised, and the documents they might date."""
+    return layouts.discover_layouts(Stages(spark, source).texts, years)
+
+
 def timestamp_form_audit(
     spark: SparkSession, source: str, *, years: Years = DEFAULT_YEARS
 ) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.functions.segments import DEFAULT_YEARS, Years
-from chartloom.operators import audits, coding, corpus, findings
-from chartloom.operators.reports import timeline_statements
+from chartloom.operators import audits, coding, corpus, findings, statement_sources
+from chartloom.operators.documents import encounter_ids
+from chartloom.operators.reports import timeline_reports, timeline_statements
 from chartloom.operators.statements import verify_statements
 from chartloom.plans.stages import Stages
 from chartloom.queries import open_store
@@ -38,6 +39,31 @@ def verify_timeline(
     return stored.select("statement_id", "encounter_id", "verdict", "document_id", "segment_no")
 
 
+def correct_written_timelines(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    years: Years = DEFAULT_YEARS,
+    tokens_per_edit: int = statement_sources.TOKENS_PER_EDIT,
+) -> DataFrame:
+    """The source and the fault of each statement that fails; stores the corrected timelines."""
+    stages = Stages(spark, source, years)
+    stages.only(stages.draft_statements).keep("records")
+    verified = materialize(verify_statements(stages.draft_statements, stages.records))
+    failed = verified.where(F.col("verdict").isin(*statement_sources.FAILED_VERDICTS))
+    with open_store(spark, output).transaction() as change:
+        explained = change.replace(
+            "faults", statement_sources.explain_statements(failed, stages.timeline, tokens_per_edit)
+        )
+        judged = statement_sources.corrected_statements(verified, explained)
+        change.replace("set_aside", judged.where(F.col("fact").isNull()).drop("day", "fact"))
+        corrected = change.replace("corrected", judged.dropna(subset="fact"))
+        facts = statement_sources.corrected_timeline(corrected)
+        change.replace("reports", timeline_reports(facts, encounter_ids(verified)))
+    return explained
+
+
 def verify_findings(
     spark: SparkSession, source: str, output: str | None = None, *, years: Years = DEFAULT_YEARS
 ) -> DataFrame:

@@ -179,6 +179,7 @@ class _Site:
             report += f"Receiving: 10/3/2024 {number}:30 Validation: 11/3/2024 0:{number}"
             rows.append((f"lab{number}", "P1", "E2", [report], "lab", early))
         endless = "brought in with flu and heart block then " * 20 + "no stent"
+        endless = endless.replace("heart block", "heart blick", 1)
         rows += [(name, None, "E1", [endless], None, early) for name in ("endless", "again")]
         rows.append(("quiet", None, "silent", None, None, early))
         return self.repeated(rows)
@@ -296,3 +297,11 @@ def write_site(folder, tables):
 
 def awkward_tables(seed=0):
     return _Site(seed).tables()
+
+
+def filed_in_order(texts, encounter="E", start=datetime.datetime(2024, 12, 1)):
+    """Document rows for the texts, named after the encounter and filed a minute apart."""
+    return [
+        (f"{encounter}{n}", "P", encounter, [text], None, start + datetime.timedelta(minutes=n))
+        for n, text in enumerate(texts)
+    ]

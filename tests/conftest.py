@@ -60,6 +60,12 @@ def expected(site):
     return Expected(site)
 
 
+@pytest.fixture(scope="session")
+def site_of(tmp_path_factory):
+    """The expected results for a site of the given rows; its ``folder`` holds the tables."""
+    return lambda **tables: Expected(awkward.write_site(tmp_path_factory.mktemp("site"), tables))
+
+
 @pytest.fixture(scope="session")
 def empty_site(tmp_path_factory):
     return awkward.write_site(tmp_path_factory.mktemp("empty"), {})
