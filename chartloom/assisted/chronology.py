@@ -13,6 +13,7 @@ from chartloom.functions.text import find_all, or_empty
 from chartloom.models.generators import Generator
 from chartloom.operators.chronology import cut_texts
 from chartloom.operators.documents import decode_content
+from chartloom.operators.header import header_pieces
 from chartloom.operators.skew import lookup
 from chartloom.sources.scratch import materialize
 
@@ -23,10 +24,10 @@ INSTRUCTIONS = (
     "passage the time that it is about, as YYYY-MM-DD HH:MM:SS, in the same order. A time at the "
     "top often holds for all that follows, birth dates are never the time of a passage, and a "
     "night shift runs on into the next day. Use null only if the document gives no time at all. "
-    "A later part comes with the head of its document and the last time before it."
+    "A part comes with the last time before it, and with an outline of its whole document: the "
+    "header fields, and the first and last time that is stated for each day."
 )
 
-_HEAD_CHARS = 1000
 # A line or sentence with the white space after it, or 1,000 characters of one that never ends.
 _PASSAGE = r"(?s).{1,1000}?(?:(?<=[\r\n])|(?<=[.!?])(?=\s)|\z)\s{0,1000}+|.{1000}"
 
@@ -39,26 +40,41 @@ def _in_order() -> WindowSpec:
     return Window.partitionBy("text_id").orderBy("part_no")
 
 
+def _outlines(texts: DataFrame, years: Years) -> DataFrame:
+    """Each text's distinct header ``fields`` and the span of the stamps on each of its ``days``."""
+    time = F.col("timestamp").cast("string")
+    days = (
+        cut_texts(texts.select("text_id", "text"), years)
+        .dropna(subset="timestamp")
+        .groupBy("text_id", F.col("timestamp").cast("date"))
+        .agg(F.struct(F.min(time).alias("first"), F.max(time).alias("last")).alias("span"))
+        .groupBy("text_id")
+        .agg(collect_ordered("span").alias("days"))
+    )
+    fields = texts.withColumnRenamed("chunks", "content").select(
+        "text_id", F.array_distinct(header_pieces()).alias("fields")
+    )
+    outline = F.struct("fields", F.coalesce("days", F.array()).alias("days")).alias("outline")
+    return fields.join(days, "text_id", "left").select("text_id", outline)
+
+
 def _parts(texts: DataFrame, years: Years, prompt_chars: int) -> DataFrame:
     """Each text as consecutive parts, with the rule-based time of every passage as ``by_rule``."""
     order = ["segment_no", "passage_no"]
     chars_so_far = F.sum(F.length("passage")).over(Window.partitionBy("text_id").orderBy(*order))
-    opening = F.left(F.concat_ws("", "passages.passage"), F.lit(_HEAD_CHARS))
-    head = F.first(opening).over(_in_order())
     passage = F.struct("passage", F.col("timestamp").cast("string").alias("time"))
-    return (
-        cut_texts(texts, years)
+    parts = (
+        cut_texts(texts.select("text_id", "text"), years)
         .select("*", F.posexplode(find_all("content", _PASSAGE)).alias("passage_no", "passage"))
         .withColumn("part_no", F.ceil(chars_so_far / prompt_chars))
         .groupBy("text_id", "part_no")
         .agg(collect_ordered(passage, *order).alias("passages"))
-        .select(
-            "text_id",
-            "part_no",
-            F.when(F.row_number().over(_in_order()) > 1, head).alias("head"),
-            F.col("passages.passage").alias("passages"),
-            F.struct(F.col("passages.time").alias("times")).alias("by_rule"),
-        )
+    )
+    long = texts.where(F.length("text") > prompt_chars)
+    return lookup(parts, _outlines(long, years), ["text_id"]).select(
+        *("text_id", "part_no", "outline"),
+        F.col("passages.passage").alias("passages"),
+        F.struct(F.col("passages.time").alias("times")).alias("by_rule"),
     )
 
 
@@ -75,7 +91,7 @@ def _timed_parts(parts: DataFrame, ask: Callable[[DataFrame], DataFrame]) -> Dat
     stale = F.col("outcome").isNull() | ~F.col("time_before").eqNullSafe(F.col("told"))
     question = {
         "told": F.col("time_before"),
-        "material": F.struct("head", "time_before", "passages"),
+        "material": F.struct("outline", "time_before", "passages"),
         "draft": F.col("by_rule"),
     }
     while True:
@@ -127,7 +143,7 @@ def model_chronology(
     rows = exports.withColumn("text_id", F.sha2(or_empty("content"), 256))
     cells = rows.select("text_id", or_empty("content").alias("content")).distinct()
     parts = _timed_parts(
-        _parts(decode_content(cells).select("text_id", "text"), years, prompt_chars),
+        _parts(decode_content(cells), years, prompt_chars),
         lambda tasks: consult(tasks, INSTRUCTIONS, _one_time_per_passage, generator, replies_path),
     )
     return (

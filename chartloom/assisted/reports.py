@@ -13,7 +13,7 @@ from chartloom.functions import markdown
 from chartloom.functions.arrays import collect_ordered
 from chartloom.functions.text import find_all, is_blank, words
 from chartloom.models.generators import Generator
-from chartloom.operators.documents import encounter_ids
+from chartloom.operators.documents import encounter_ids, without_encounters
 from chartloom.operators.findings import CATEGORIES, category_order
 from chartloom.operators.skew import large_groups, lookup, number_within
 from chartloom.operators.summary import (
@@ -191,7 +191,10 @@ def condense_notes(
     generator: Generator | None = None,
     notes_per_prompt: int = FACTS_PER_PROMPT,
 ) -> DataFrame:
-    """Have the model condense each section's notes, level by level, until they fit one prompt."""
+    """Have the model condense each section's notes, level by level, until they fit one prompt.
+
+    Where a call fails or its reply is rejected, a row with that ``setback`` stands for its notes.
+    """
     if notes_per_prompt < 2:
         raise ValueError("a prompt must hold at least two notes")
     section, few = ["encounter_id", "section"], min(FACTS_PER_SECTION, notes_per_prompt // 2)
@@ -202,7 +205,10 @@ def condense_notes(
         grounded = _adds_no_figure(reply["notes"], F.col("material.notes"))
         return F.size(reply["notes"]).between(1, few) & grounded
 
-    notes = materialize(notes.select(*section, "place", "note"))
+    no_setback = F.lit(None).cast("string").alias("setback")
+    notes = materialize(notes.select(*section, "place", "note", no_setback))
+    setback = F.when(F.col("outcome").isin("failed", "rejected"), F.col("outcome"))
+    setbacks = notes.limit(0)
     while (long := large_groups(notes, section, notes_per_prompt)) is not None:
         tasks = (
             number_within(lookup(notes, long, section, "left_semi"), section, ["place"], "note_no")
@@ -212,11 +218,14 @@ def condense_notes(
         )
         condensed = (
             consult(tasks.drop("notes"), CONDENSING_INSTRUCTIONS, brief, generator, replies_path)
-            .select(*section, "run", F.posexplode("result.notes").alias("index", "note"))
-            .select(*section, F.col("run") * few + F.col("index"), "note")
+            .withColumns({"setback": setback, "brief": F.when(setback.isNull(), F.col("result"))})
+            .select("*", F.posexplode_outer("brief.notes").alias("index", "note"))
+            .select(*section, F.col("run") * few + F.col("index"), "note", "setback")
         )
-        notes = materialize(lookup(notes, long, section, "left_anti").union(condensed))
-    return notes
+        setbacks = setbacks.union(condensed.dropna(subset="setback"))
+        going_on = lookup(notes, long, section, "left_anti").union(condensed)
+        notes = materialize(without_encounters(going_on, encounter_ids(setbacks)))
+    return notes.union(setbacks)
 
 
 def model_findings(
@@ -281,22 +290,33 @@ def model_summaries(
     replies_path: str,
     generator: Generator | None = None,
 ) -> DataFrame:
-    """The discharge summaries with their narrative rewritten; the header fields are not sent."""
+    """The discharge summaries with their narrative rewritten; the header fields are not sent.
+
+    A case whose notes had a setback is not written from the rest of them. It keeps its draft, with
+    the setback as its outcome, and the next run tries those notes again.
+    """
 
     def complete(reply: Column) -> Column:
         kept = (F.col("draft")[name].isNull() | ~is_blank(reply[name]) for name in _NARRATIVE)
         return reply.isNotNull() & F.forall(F.array(*kept), lambda field: field)
 
     noted = notes.groupBy("encounter_id").agg(
-        collect_ordered(F.struct("section", "note"), "section", "place").alias("notes")
+        collect_ordered(F.struct("section", "note"), "section", "place").alias("notes"),
+        F.min("setback").alias("setback"),
     )
     cases = summaries.join(listed, "encounter_id", "left").join(noted, "encounter_id", "left")
     tasks = cases.select(
         *summaries.drop(*_NARRATIVE, "markdown").columns,
         F.struct("findings", "notes").alias("material"),
         F.struct(*_NARRATIVE).alias("draft"),
+        "setback",
+    )
+    ready = tasks.where(F.col("setback").isNull()).drop("setback")
+    held_up = tasks.dropna(subset="setback").withColumnsRenamed(
+        {"draft": "result", "setback": "outcome"}
     )
-    written = consult(tasks, SUMMARY_INSTRUCTIONS, complete, generator, replies_path)
+    asked = consult(ready, SUMMARY_INSTRUCTIONS, complete, generator, replies_path)
+    written = asked.unionByName(held_up)
     return _pieces(
         written.select("*", "result.*"), "discharge_summary", F.lit(1), summary_markdown()
     )
