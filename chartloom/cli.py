@@ -26,6 +26,7 @@ _PARAMETERS = {
     "source": (str, "folder of Parquet tables, or catalog:<database>"),
     "output": (str, "folder for what the job stores"),
     "encounter_id": (str, "the encounter, exactly as the documents spell it"),
+    "encounter_ids": (_names, "encounters, such as 5001445,5001446"),
     "columns": (_names, "text columns, such as history,findings; by default chosen by name"),
     "order": (_names, "columns that give the reading order, such as updated_at"),
     "index": (str, "the output folder of search_phrases"),

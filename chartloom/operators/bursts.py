@@ -41,3 +41,14 @@ def filing_bursts(versions: DataFrame, gap_hours: int = BURST_GAP_HOURS) -> Data
         )
         .drop("burst")
     )
+
+
+def widest_bursts(bursts: DataFrame) -> DataFrame:
+    """Of bursts that were found at different times, those that no later one has swallowed.
+
+    Bursts only ever grow or join, so an outdated one lies within one that has more versions.
+    """
+    in_time = Window.partitionBy("encounter_id").orderBy("first_filed_at", F.desc("versions"))
+    reached = F.max("last_filed_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    beyond = F.col("reached").isNull() | (F.col("first_filed_at") > F.col("reached"))
+    return bursts.withColumn("reached", reached).where(beyond).drop("reached")

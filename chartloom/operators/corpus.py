@@ -178,10 +178,17 @@ def encounter_records(texts: DataFrame, origin: str = "written") -> DataFrame:
 
 
 def cell_records(cells: DataFrame) -> DataFrame:
-    """Collection records for single cells, numbered by ``cell_no`` within their encounter."""
-    numbered = number_within(cells, ["encounter_id"], ["row_id", "column_no"], "cell_no")
+    """Collection records for single cells."""
     record_id = _record_id("encounter_id", "row_id", "column_name")
-    return numbered.select("row_id", "column_name", record_id, "encounter_id", "cell_no", "text")
+    return cells.select("row_id", "column_name", record_id, "encounter_id", "column_no", "text")
+
+
+def numbered_cells(records: DataFrame) -> DataFrame:
+    """Stored cell records with their ``cell_no`` in the encounter, which a late row can shift."""
+    encounter, order = ["encounter_id"], ["row_id", "column_no"]
+    large = large_groups(records, encounter, large_group_rows(records))
+    numbered = number_after(records, lambda rows: rows, encounter, order, "cell_no", large, True)
+    return numbered.select(*("cell_no" if n == "column_no" else n for n in records.columns))
 
 
 def summary_encounters(summaries: DataFrame, key: str = SUMMARY_KEY) -> DataFrame:

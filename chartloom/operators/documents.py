@@ -25,11 +25,12 @@ def same_documents(rows: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def newer_documents(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The batch's current documents that are new, or newer than their row in ``stored``.
+    """The batch's current documents that are new, or newer than all their ``stored`` versions.
 
-    The stored row comes along as the struct ``stored``, which is null for a new document.
+    The last of those comes along as the struct ``stored``, which is null for a new document.
     """
-    known = same_documents(stored, batch).select("document_id", F.struct("*").alias("stored"))
+    last = current_documents(same_documents(stored, batch))
+    known = last.select("document_id", F.struct("*").alias("stored"))
     return (
         current_documents(batch)
         .join(known, "document_id", "left")

@@ -41,6 +41,11 @@ def _labelled_pieces(labels: Iterable[str]) -> Column:
     return find_all(F.concat_ws("\n", F.lit(""), "content"), rf"[\r\n|]{padding}({piece})", 1)
 
 
+def header_pieces() -> Column:
+    """All that the header needs of ``content``; as content in its place, it gives the same one."""
+    return _labelled_pieces(HEADER_LABELS.values())
+
+
 def _value(piece: str) -> Column:
     return strip(F.substr(piece, F.instr(piece, ":") + 1))
 
@@ -54,7 +59,7 @@ def header_values(current: DataFrame) -> DataFrame:
         "encounter_id",
         "document_id",
         "filed_at",
-        F.explode_outer(_labelled_pieces(HEADER_LABELS.values())).alias("piece"),
+        F.explode_outer(header_pieces()).alias("piece"),
     )
     field_of_label = F.create_map(
         *(F.lit(text) for field, label in HEADER_LABELS.items() for text in (label.lower(), field))

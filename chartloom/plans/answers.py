@@ -1,14 +1,20 @@
-"""Answering questions in bulk. Model calls are committed slice by slice and never paid twice."""
+"""Answering questions in bulk. Model calls are committed slice by slice and never paid twice.
 
+Outcomes are appended to the table ``attempts``, with the number of the ``run`` that made them. A
+request's last attempt is its answer, and a later run takes up only what has none that stands.
+"""
+
+import itertools
 import math
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.models.embedders import DEFAULT_EMBEDDER, Embedder
 from chartloom.models.generators import DEFAULT_GENERATOR, Generator, identity
 from chartloom.operators import answers, corpus
+from chartloom.operators.history import latest
 from chartloom.operators.requests import clean_requests, validate_requests
 from chartloom.operators.skew import full_width, lookup
 from chartloom.plans.collections import STAND_INS, Collection, index_summaries
@@ -23,19 +29,28 @@ CALLS_PER_TASK = 2000
 _DRAWS = 1 << 32
 
 
-def _commit_in_slices(
-    store: Store, pending: DataFrame, key: str, work: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Upsert what ``work`` makes of the rows into ``answers``, by ranges of their keys' hashes."""
-    per_task = int(store.spark.conf.get(CALLS_SETTING, str(CALLS_PER_TASK)))
+def stored_answers(store: Store, key: str = "request_id") -> DataFrame:
+    """The last attempt for each key."""
+    attempts = store.read("attempts")
+    return (latest(attempts, [key], "run") if store.properties["run"] > 1 else attempts).drop("run")
+
+
+def _slices(pending: DataFrame, key: str, calls: Column) -> tuple[DataFrame, Iterator[DataFrame]]:
+    """Store rows that each take so many ``calls``, and cut them by ranges of their keys' hashes."""
+    per_task = int(pending.sparkSession.conf.get(CALLS_SETTING, str(CALLS_PER_TASK)))
     drawn = pending.withColumn("_draw", F.pmod(F.xxhash64(key), F.lit(_DRAWS)))
-    pending = materialize(drawn.sortWithinPartitions("_draw"))
-    slices = max(1, math.ceil(pending.count() / (per_task * full_width(pending))))
-    width = math.ceil(_DRAWS / slices)
-    for start in range(0, _DRAWS, width):
-        rows = pending.where(F.col("_draw").between(start, start + width - 1)).drop("_draw")
-        with store.transaction() as change:
-            change.upsert("answers", work(rows), [key])
+    stored = materialize(drawn.sortWithinPartitions("_draw"))
+    total = stored.agg(F.sum(calls)).first()[0] or 1
+    width = math.ceil(_DRAWS / math.ceil(total / (per_task * full_width(stored))))
+    spans = (F.col("_draw").between(start, start + width - 1) for start in range(0, _DRAWS, width))
+    return stored, (stored.where(span).drop("_draw") for span in spans)
+
+
+def _commit_each(store: Store, outcomes: Iterable[DataFrame]) -> None:
+    run = store.properties.get("run", 0) + 1
+    for some in outcomes:
+        with store.transaction(run=run) as change:
+            change.append("attempts", some.withColumn("run", F.lit(run)))
 
 
 def _answer(
@@ -44,22 +59,25 @@ def _answer(
     """Store and return the requests' outcomes.
 
     An earlier outcome stands unless it was an error, or its ``basis`` has changed: the generator,
-    the request, or the records of its encounter.
+    the request, or the records of its encounter. The collection is searched once, for all pending
+    requests, and only the calls to the model are cut into slices.
     """
     records = collection.records()
     held = checksum(F.xxhash64("id", "text")).alias("held")
     basis = F.xxhash64(F.lit(identity(generator)), *validated.columns, "held").alias("basis")
     asked = lookup(validated, records.groupBy("encounter_id").agg(held), ["encounter_id"])
     pending = asked.select(*validated.columns, basis)
-    if resumed := "answers" in store:
-        settled = store.read("answers").where(F.col("status") != "error")
+    if resumed := "attempts" in store:
+        settled = stored_answers(store).where(F.col("status") != "error")
         pending = lookup(pending, settled, ["request_id", "basis"], "left_anti")
-
-    def work(rows: DataFrame) -> DataFrame:
-        return answers.answer_requests(rows, records, collection.embedder, generator)
-
-    _commit_in_slices(store, pending, "request_id", work)
-    outcomes = store.read("answers").drop("basis")
+    pending = materialize(pending)
+
+    retrieved = answers.retrieve_blocks(pending, records, collection.embedder)
+    blocks, slices = _slices(retrieved, "block_id", F.size("asked"))
+    unasked = answers.unasked_outcomes(pending, blocks)
+    answered = (answers.answer_blocks(some, generator).select(unasked.columns) for some in slices)
+    _commit_each(store, itertools.chain([unasked], answered))
+    outcomes = stored_answers(store).drop("basis")
     return outcomes.join(validated, "request_id", "left_semi") if resumed else outcomes
 
 
@@ -112,12 +130,13 @@ def generate_answers(
 ) -> DataFrame:
     """Send the ``messages`` that have no stored answer yet, and return all stored outcomes.
 
-    An earlier error is tried again and replaced, and so is the answer for any key in ``again``.
+    An earlier error is tried again, and so is any key in ``again``.
     """
-    stored = store.read("answers", prompts.select(key).schema.add("status", "string"))
-    settled = stored.where(F.col("status") == "ok")
-    if again is not None:
-        settled = settled.join(again.select(key).distinct(), key, "left_anti")
-    pending = prompts.join(settled, key, "left_anti")
-    _commit_in_slices(store, pending, key, lambda rows: answers.generate(rows, generator, key))
-    return store.read("answers")
+    if "attempts" in store:
+        settled = stored_answers(store, key).where(F.col("status") == "ok")
+        if again is not None:
+            settled = settled.join(again.select(key).distinct(), key, "left_anti")
+        prompts = prompts.join(settled, key, "left_anti").select(prompts.columns)
+    _, slices = _slices(prompts, key, F.lit(1))
+    _commit_each(store, (answers.generate(some, generator, key) for some in slices))
+    return stored_answers(store, key)

@@ -1,6 +1,6 @@
 """The whole chain from documents to six Markdown reports per encounter."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.segments import DEFAULT_YEARS, Years
 from chartloom.operators import chronology, coding, reports, summary, terms, timeline
 from chartloom.operators.documents import (
+    VERSION_KEY,
     current_documents,
     encounter_ids,
     filter_encounters,
@@ -17,7 +18,8 @@ from chartloom.operators.documents import (
     same_documents,
 )
 from chartloom.operators.findings import encounter_findings
-from chartloom.operators.header import case_header
+from chartloom.operators.header import case_header, header_pieces
+from chartloom.operators.history import latest, rows_about
 from chartloom.operators.rules import relevant_rules
 from chartloom.session import concurrently
 from chartloom.sources import schemas
@@ -26,8 +28,6 @@ from chartloom.sources.scratch import materialize, materialize_all, scratch_path
 from chartloom.sources.store import Store
 from chartloom.sources.tables import Tables
 
-_CASES = "encounter_id string, code string, facts bigint"
-
 
 @dataclass(frozen=True)
 class Knowledge:
@@ -145,20 +145,55 @@ def write_case_reports(
     _pin_years(Store(spark, output), years)
     documents = documents.select(*schemas.DOCUMENT_COLUMNS)
     run = _Run(spark, output, fingerprints(documents, *knowledge.used_columns()))
-    current = current_documents(documents)
-    if not (run.has("chronology") and run.has("header")):
-        current = materialize(current)
 
     def positioned() -> DataFrame:
-        records = chronology.cut_records(current, years).select(*chronology.RECORD_COLUMNS)
-        return chronology.with_positions(records)
+        current = current_documents(documents).withColumn("fields", header_pieces())
+        once = F.when(F.col("segment_no") == 1, F.col("fields")).alias("fields")
+        cut = chronology.cut_records(current, years)
+        records = cut.select(*chronology.RECORD_COLUMNS, "filed_at", once)
+        return chronology.positioned(records, documents)
+
+    # A document's first record also holds its header fields, so no stage goes back to the source.
+    records = run.stage("chronology", positioned)
+    firsts = records.where(F.col("segment_no") == 1).withColumn("content", F.col("fields"))
+    header = run.stage("header", lambda: case_header(firsts))
+    return run.stage("reports", lambda: _run_stages(run, firsts, records, header, knowledge)[1])
+
+
+def _batch_identities(batches: Sequence[DataFrame], knowledge: Knowledge) -> list[list[str]]:
+    """For each batch, the fingerprint of its rows and then those of the knowledge."""
+    for batch in batches:
+        schemas.require_columns(batch, schemas.DOCUMENT_COLUMNS, "documents")
+    tables = [batch.select(*schemas.DOCUMENT_COLUMNS) for batch in batches]
+    found = fingerprints(*tables, *knowledge.used_columns())
+    return [[rows, *found[len(tables) :]] for rows in found[: len(tables)]]
+
+
+def _apply_batch(
+    store: Store, batch: DataFrame, identity: list[str], knowledge: Knowledge, years: Years
+) -> None:
+    """Append the new ``documents``, and the ``reports`` and ``cases`` of affected encounters."""
+    applied = store.properties.get("applied", [])
+    batch, batch_no = batch.select(*schemas.DOCUMENT_COLUMNS), F.lit(len(applied) + 1)
+    placing = ["encounter_id", *VERSION_KEY]
+    with store.transaction(applied=[*applied, identity]) as change:
+        known = change.read("documents", batch.schema).select(*placing)
+        new = newer_documents(batch, known).select(batch.columns)
+        newer = change.append("documents", new, sort_by=["encounter_id"])
+        same_knowledge = not applied or applied[-1][1:] == identity[1:]
+        replaced = current_documents(same_documents(known, batch) if same_knowledge else known)
+        affected = materialize(encounter_ids(newer.select(*placing).unionByName(replaced)))
+        stored = change.read("documents")
+        current = latest(rows_about(stored, affected), ["document_id"], "filed_at", stored)
+        current = materialize(current)
 
-    records, header = concurrently(
-        spark,
-        partial(run.stage, "chronology", positioned),
-        partial(run.stage, "header", lambda: case_header(current)),
-    )
-    return run.stage("reports", lambda: _run_stages(run, current, records, header, knowledge)[1])
+        records = chronology.cut_records(current, years).select(*chronology.RECORD_COLUMNS)
+        records, header = materialize_all(records, case_header(current))
+        run = _Run(store.spark, scratch_path(store.spark), inputs=[])
+        sheet, rebuilt = _run_stages(run, current, records, header, knowledge)
+        written = change.append("reports", rebuilt.withColumn("batch_no", batch_no))
+        cases = affected.join(_case_facts(written, sheet), "encounter_id", "left")
+        change.append("cases", cases.withColumn("batch_no", batch_no))
 
 
 def refresh_case_reports(
@@ -166,30 +201,41 @@ def refresh_case_reports(
 ) -> DataFrame:
     """Take in a batch of documents and rebuild the reports of the encounters that it affects.
 
-    An encounter is affected if a document of the batch belonged to it before or does afterwards.
-    Returns each encounter's ``change``, with its principal code and facts before and after.
+    An encounter is affected if a document of the batch belonged to it before or does afterwards,
+    and all are if the knowledge has changed. Returns each encounter's ``change``, with its
+    principal code and facts before and after. The last batch, if it comes again, only reports.
     """
-    schemas.require_columns(batch, schemas.DOCUMENT_COLUMNS, "documents")
-    batch = batch.select(*schemas.DOCUMENT_COLUMNS)
-    placing = ["encounter_id", "document_id"]
-    versions = batch.select(*placing, "filed_at")
-    known = store.read("versions", versions.schema, near=batch.select("document_id"))
-    before = store.read("cases", _CASES)
-    with store.transaction() as change:
-        replaced = materialize(same_documents(known, batch))
-        newer = materialize(newer_documents(batch, replaced).drop("stored"))
-        change.upsert("versions", newer.select(*versions.columns), ["document_id"])
-        change.upsert("documents", newer, placing, delete=same_documents(replaced, newer))
-        affected = materialize(encounter_ids(newer.select(*versions.columns).unionByName(replaced)))
-        current = materialize(filter_encounters(change.read("documents", near=affected), affected))
+    (identity,) = _batch_identities([batch], knowledge)
+    _pin_years(store, years)
+    if store.properties.get("applied", [])[-1:] != [identity]:
+        _apply_batch(store, batch, identity, knowledge, years)
+    return _last_changes(store)
 
-        records = chronology.cut_records(current, years).select(*chronology.RECORD_COLUMNS)
-        records, header = materialize_all(records, case_header(current))
-        run = _Run(store.spark, scratch_path(store.spark), inputs=[])
-        sheet, rebuilt = _run_stages(run, current, records, header, knowledge)
-        written = change.upsert("reports", rebuilt, ["encounter_id"], delete=affected)
-        change.upsert("cases", _case_facts(written, sheet), ["encounter_id"], delete=affected)
-    return _changes(before, store.read("cases"), affected)
+
+def replay_batches(
+    store: Store, batches: Sequence[DataFrame], knowledge: Knowledge, years: Years = DEFAULT_YEARS
+) -> DataFrame:
+    """``refresh_case_reports`` for a whole history, which a stopped or finished run takes up again.
+
+    A store with any other history is refused, as it could not tell how things stood in between.
+    """
+    identities = _batch_identities(batches, knowledge)
+    _pin_years(store, years)
+    applied = store.properties.get("applied", [])
+    if applied != identities[: len(applied)]:
+        raise ValueError(
+            f"{store.path} was built from other documents or knowledge; "
+            "use a new folder, or update_case_reports to go on in this one"
+        )
+    for batch, identity in list(zip(batches, identities))[len(applied) :]:
+        _apply_batch(store, batch, identity, knowledge, years)
+    return _last_changes(store)
+
+
+def stored_reports(store: Store) -> DataFrame:
+    """Each encounter's reports from the last batch that affected it; none if that emptied it."""
+    current = latest(store.read("reports"), ["encounter_id"], "batch_no", store.read("cases"))
+    return current.drop("batch_no")
 
 
 def _case_facts(written: DataFrame, sheet: DataFrame) -> DataFrame:
@@ -200,11 +246,15 @@ def _case_facts(written: DataFrame, sheet: DataFrame) -> DataFrame:
     )
 
 
-def _changes(before: DataFrame, after: DataFrame, affected: DataFrame) -> DataFrame:
-    before, after = (
-        cases.withColumnsRenamed({"code": f"code_{when}", "facts": f"facts_{when}"})
-        for when, cases in (("before", before), ("after", after))
-    )
+def _last_changes(store: Store) -> DataFrame:
+    cases, is_last = store.read("cases"), F.col("batch_no") == len(store.properties["applied"])
+
+    def standing(rows: DataFrame, when: str) -> DataFrame:
+        reported = latest(rows, ["encounter_id"], "batch_no").dropna(subset="facts")
+        return reported.drop("batch_no").toDF("encounter_id", f"code_{when}", f"facts_{when}")
+
+    before, after = standing(cases.where(~is_last), "before"), standing(cases, "after")
+    affected = cases.where(is_last).select("encounter_id")
     change = (
         F.when(F.col("facts_before").isNull(), "added")
         .when(F.col("facts_after").isNull(), "removed")

@@ -11,6 +11,7 @@ from chartloom.functions.segments import DEFAULT_YEARS, Years
 from chartloom.operators import chronology
 from chartloom.operators.chronology import RECORD_COLUMNS
 from chartloom.operators.documents import VERSION_KEY, current_documents, newer_documents
+from chartloom.operators.history import latest
 from chartloom.plans.batches import Batches, apply_in_order
 from chartloom.sources.csv_files import read_csv, read_exports, write_csv
 from chartloom.sources.schemas import DOCUMENT_COLUMNS, require_columns
@@ -34,7 +35,7 @@ def build_chronology(documents: DataFrame, output: str, years: Years = DEFAULT_Y
     require_columns(documents, DOCUMENT_COLUMNS, "documents")
     records = chronology.cut_records(current_documents(documents), years).select(*RECORD_COLUMNS)
     store = Store(documents.sparkSession, output)
-    return store.save("chronology", chronology.with_positions(records))
+    return store.save("chronology", chronology.positioned(records, documents))
 
 
 def write_chronology_csv(positioned: DataFrame, path: str) -> None:
@@ -62,31 +63,36 @@ def chronology_from_csv(
 
 
 def stored_versions(records: DataFrame, *carry: str) -> DataFrame:
-    """The version of each document in a stored chronology."""
-    return records.where(F.col("segment_no") == 1).select("document_id", "filed_at", *carry)
+    """Every version of a document that the appended ``records`` were cut from. Reads no text."""
+    return records.where(F.col("segment_no") == 1).select(*VERSION_KEY, *carry)
+
+
+def stored_chronology(store: Store) -> DataFrame:
+    """Of the ``records`` that batches or a stream have appended, those of the newest versions."""
+    records = store.read("records", MERGED_RECORDS)
+    return latest(records, ["document_id"], "filed_at", stored_versions(records))
 
 
 def merge_documents(
     change: Transaction, batch: DataFrame, name: datetime.date, years: Years = DEFAULT_YEARS
 ) -> None:
-    """Replace the stored records of the documents that the batch has a newer version of.
+    """Append the records of the batch's new versions, which supersede all of the earlier ones.
 
     Only those documents are cut. Older and repeated versions change nothing. ``name`` is the
     batch's first day, and a batch that comes again counts once among a document's ``writes``.
     """
     require_columns(batch, DOCUMENT_COLUMNS, "documents")
-    stored = change.read("chronology", MERGED_RECORDS, near=batch.select("document_id"))
+    stored = change.read("records", MERGED_RECORDS)
     further = (F.col("stored.filed_at").cast("date") < name).cast("int")
     newer = newer_documents(batch, stored_versions(stored, "first_batch", "writes")).select(
         *DOCUMENT_COLUMNS,
         F.coalesce("stored.first_batch", F.lit(name)).alias("first_batch"),
         F.coalesce(F.col("stored.writes") + further, F.lit(1)).alias("writes"),
     )
-    records = chronology.cut_records(newer, years).select(*stored.columns)
-    change.upsert("chronology", records, ["document_id"])
+    change.append("records", chronology.cut_records(newer, years).select(*stored.columns))
 
 
 def refresh_chronology(store: Store, batches: Batches, years: Years = DEFAULT_YEARS) -> DataFrame:
     """Merge the batches that are new or have gained rows, and return its chronology."""
     apply_in_order(store, batches, VERSION_KEY, partial(merge_documents, years=years))
-    return store.read("chronology", MERGED_RECORDS)
+    return stored_chronology(store)

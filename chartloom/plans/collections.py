@@ -11,6 +11,7 @@ from chartloom.functions.vectors import PASSAGE_DIMENSION
 from chartloom.models.embedders import DEFAULT_EMBEDDER, Embedder
 from chartloom.operators import corpus
 from chartloom.operators.documents import encounter_ids, filter_encounters
+from chartloom.operators.history import latest, rows_about
 from chartloom.plans.batches import Batches, apply_in_order
 from chartloom.session import concurrently
 from chartloom.sources.schemas import SUMMARY_KEY, require_rows
@@ -44,47 +45,57 @@ class Collection:
         if stored != self._identity:
             raise ValueError(f"{path} was embedded with {stored}, not with {self._identity}")
 
-    def records(self) -> DataFrame:
-        """The stored records, and the stand-ins for ids that have none."""
-        records = self.store.read("records")
+    def records(self, of: DataFrame | None = None) -> DataFrame:
+        """The current records, and the stand-ins for ids that have none.
+
+        ``of`` names the encounters that are wanted; the files of the others are left unread.
+        """
+
+        def read(table: str) -> DataFrame:
+            return self.store.read(table) if of is None else rows_about(self.store.read(table), of)
+
+        records = read("records")
+        if "cells" in records.columns:
+            records = latest(records, ["id"], "cells").drop("cells")
         if STAND_INS not in self.store:
             return records
-        return records.unionByName(self.store.read(STAND_INS).join(records, "id", "left_anti"))
+        return records.unionByName(read(STAND_INS).join(records, "id", "left_anti"))
 
     def add(self, records: DataFrame) -> int:
         """Embed and store the records whose id is new, and return their number."""
         stored = self.store.read("records", "id string")
         new = records.join(stored, "id", "left_anti").select(*records.columns)
-        with self.store.transaction(embedder=self._identity) as change:
-            return change.append("records", self.embedder.embed(new, "text"), _BY_ENCOUNTER).count()
+        with self.store.transaction() as change:
+            return self.append(change, new).count()
+
+    def append(self, change: Transaction, records: DataFrame) -> DataFrame:
+        """Embed the records and add them when ``change`` commits."""
+        change.properties["embedder"] = self._identity
+        return change.append("records", self.embedder.embed(records, "text"), _BY_ENCOUNTER)
 
     def mirror(self, records: DataFrame, table: str = "records") -> int:
         """Make a table hold just these records, and return how many were new or had changed.
 
-        A record is embedded only if its text is not stored under its id yet.
+        It is written anew if anything differs, but only texts that their id did not have before
+        are embedded.
         """
-        key, wording = [*_BY_ENCOUNTER, "id"], F.xxhash64("text").alias("wording")
-        with self.store.transaction(embedder=self._identity) as change:
-            if table not in change:
-                return change.upsert(table, self.embedder.embed(records, "text"), key).count()
-            content = F.xxhash64(*records.columns).alias("content")
-            given = materialize(records.select("*", wording, content))
-            stored = change.read(table).select(*key, wording, content, "embedding")
+
+        def store(embedded: DataFrame) -> DataFrame:
+            with self.store.transaction(embedder=self._identity) as change:
+                return change.replace(table, embedded.sortWithinPartitions(*_BY_ENCOUNTER))
+
+        if table not in self.store:
+            return store(self.embedder.embed(records, "text")).count()
+        digests = {"wording": F.xxhash64("text"), "content": F.xxhash64(*records.columns)}
+        given = materialize(records.withColumns(digests))
+        stored = self.store.read(table).withColumns(digests)
+        changed = given.join(stored, ["id", "content"], "left_anti").count()
+        if changed or given.count() != stored.count():
             vectors = stored.select("id", "wording", "embedding")
-            changed = materialize(
-                given.join(stored, ["id", "content"], "left_anti")
-                .join(vectors, ["id", "wording"], "left")
-                .select(*records.columns, "embedding")
-            )
-            new = changed.where(F.col("embedding").isNull()).drop("embedding")
-            written = changed.dropna(subset="embedding").union(self.embedder.embed(new, "text"))
-            gone = stored.join(given, key, "left_anti")
-            return change.upsert(table, written, key, delete=gone).count()
-
-    def upsert(self, change: Transaction, records: DataFrame) -> None:
-        """Embed the records and let them replace those with the same id when ``change`` commits."""
-        change.properties["embedder"] = self._identity
-        change.upsert("records", self.embedder.embed(records, "text"), ["id"])
+            new = given.join(vectors, ["id", "wording"], "left_anti").select(records.columns)
+            known = given.join(vectors, ["id", "wording"]).drop(*digests)
+            store(self.embedder.embed(new, "text").unionByName(known))
+        return changed
 
 
 def index_summaries(
@@ -111,7 +122,7 @@ def index_summaries(
         records = corpus.encounter_records(corpus.encounter_texts(summaries, columns, key))
     added = collection.add(records)
     log.info("Added %d records from columns %s to %s", added, columns, collection.store.path)
-    return collection.records()
+    return corpus.numbered_cells(collection.records()) if by_cell else collection.records()
 
 
 def build_index(
@@ -147,25 +158,28 @@ def index_rows(
 def refresh_index(collection: Collection, batches: Batches) -> DataFrame:
     """Take in the summary rows not seen yet, batch by batch, embedding only the texts that change.
 
-    Cells are stored beside the records, because a late row may belong before earlier text.
+    Cells are stored beside the records, because a late row may belong before earlier text. A
+    revised record is appended, and is the current one of its id for having the most ``cells``.
     """
 
     def apply(change: Transaction, batch: DataFrame, name: datetime.date) -> None:
         cells = corpus.text_cells(batch).withColumn("batch", F.lit(name))
-        seen = change.read("cells", cells.schema, near=corpus.summary_encounters(batch))
-        added = change.append("cells", cells.join(seen, "row_id", "left_anti"), _BY_ENCOUNTER)
-        changed = added.unionByName(filter_encounters(seen, encounter_ids(added)))
+        seen = change.read("cells", cells.schema)
+        new = cells.join(seen, "row_id", "left_anti").select(cells.columns)
+        added = change.append("cells", new, _BY_ENCOUNTER)
+        changed = added.unionByName(rows_about(seen, encounter_ids(added)))
         revisions = changed.groupBy("encounter_id").agg(
-            F.size(F.collect_set("batch")).alias("revision"), F.max("batch").alias("last_batch")
+            F.size(F.collect_set("batch")).alias("revision"),
+            F.max("batch").alias("last_batch"),
+            F.count("*").alias("cells"),
         )
-        records = corpus.encounter_records(corpus.combine_cells(changed))
+        records = corpus.encounter_records(corpus.combine_cells(changed)).drop("origin")
         revised = records.join(revisions, "encounter_id")
-        collection.upsert(
-            change, revised.select("id", "encounter_id", "text", "revision", "last_batch")
-        )
+        collection.append(change, revised.select(*records.columns, *revisions.columns[1:]))
 
     apply_in_order(collection.store, batches, ["row_id"], apply)
-    return collection.store.read("records", _REVISED_RECORDS)
+    store = collection.store
+    return collection.records() if "records" in store else store.read("records", _REVISED_RECORDS)
 
 
 def load_passages(

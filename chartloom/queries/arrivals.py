@@ -66,10 +66,14 @@ def _documents(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _follow(
-    job: Callable[..., StreamingQuery], stream: DataFrame, table: str, output: str, **settings
+    job: Callable[..., StreamingQuery],
+    stream: DataFrame,
+    read: Callable[[Store], DataFrame],
+    output: str,
+    **settings,
 ) -> DataFrame:
     job(stream, output=output, **settings).awaitTermination()
-    return Store(stream.sparkSession, output).read(table)
+    return read(Store(stream.sparkSession, output))
 
 
 def follow_chronology(
@@ -82,7 +86,7 @@ def follow_chronology(
 ) -> DataFrame:
     """Keep the chronology current as documents arrive."""
     job, stream = documents.maintain_chronology, _documents(spark, source)
-    return _follow(job, stream, "chronology", output, years=years, every=every)
+    return _follow(job, stream, chronology.stored_chronology, output, years=years, every=every)
 
 
 def follow_daily_facts(
@@ -95,7 +99,7 @@ def follow_daily_facts(
 ) -> DataFrame:
     """Keep each day's distinct facts current, withdrawing those that amendments remove."""
     job, stream = documents.maintain_daily_facts, _documents(spark, source)
-    return _follow(job, stream, "facts", output, years=years, every=every)
+    return _follow(job, stream, documents.stored_daily_facts, output, years=years, every=every)
 
 
 def follow_findings(
@@ -108,8 +112,8 @@ def follow_findings(
 ) -> DataFrame:
     """Track when each diagnosis and procedure was first affirmed in any filed version."""
     job, stream = documents.maintain_first_findings, _documents(spark, source)
-    lexicon = Stages(spark, source).lexicon
-    return _follow(job, stream, "findings", output, lexicon=lexicon, years=years, every=every)
+    lexicon, read = Stages(spark, source).lexicon, documents.stored_first_findings
+    return _follow(job, stream, read, output, lexicon=lexicon, years=years, every=every)
 
 
 def follow_coverage(
@@ -122,7 +126,7 @@ def follow_coverage(
 ) -> DataFrame:
     """Count per filing day and type the arriving documents that get no timestamp."""
     job, stream = documents.maintain_daily_coverage, _documents(spark, source)
-    return _follow(job, stream, "coverage", output, years=years, every=every)
+    return _follow(job, stream, documents.stored_daily_coverage, output, years=years, every=every)
 
 
 def follow_bursts(
@@ -135,7 +139,8 @@ def follow_bursts(
 ) -> DataFrame:
     """Group each encounter's arriving documents into bursts of filing."""
     job, stream = documents.maintain_filing_bursts, _documents(spark, source)
-    return _follow(job, stream, "bursts", output, gap_hours=gap_hours, every=every)
+    read = documents.stored_filing_bursts
+    return _follow(job, stream, read, output, gap_hours=gap_hours, every=every)
 
 
 def follow_exports(
@@ -150,7 +155,7 @@ def follow_exports(
     """Append the records of the CSV files that land in the folder ``source``, and sum them up."""
     job = documents.maintain_exported_chronology
     stream = watch_exports(spark, source, FILES_PER_BATCH, crlf=crlf)
-    return _follow(job, stream, "encounters", output, years=years, every=every)
+    return _follow(job, stream, documents.stored_export_summary, output, years=years, every=every)
 
 
 def follow_passages(
@@ -158,7 +163,8 @@ def follow_passages(
 ) -> DataFrame:
     """Keep a vector collection current, the newest usable version of each id winning."""
     stream = _watch(spark, source, "passage_vectors", schemas.PASSAGES)
-    return _follow(retrieval.maintain_passages, stream, "records", output, every=every)
+    job = retrieval.maintain_passages
+    return _follow(job, stream, retrieval.stored_passages, output, every=every)
 
 
 def follow_questions(
@@ -177,7 +183,7 @@ def follow_questions(
     return _follow(
         retrieval.answer_arriving_questions,
         _watch(spark, source, "question_requests", schemas.REQUESTS),
-        "answers",
+        lambda store: store.read("answers"),
         output,
         collection=collection,
         encounters=summary_encounters(summaries),

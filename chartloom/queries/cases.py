@@ -279,7 +279,5 @@ def refresh_case_reports(
     tables, store = Stages(spark, source), open_store(spark, output)
     knowledge = case_reports.Knowledge.of(tables)
     recent = F.col("filed_at") >= moment(since)
-    case_reports.refresh_case_reports(store, tables.documents.where(~recent), knowledge, years)
-    return case_reports.refresh_case_reports(
-        store, tables.documents.where(recent), knowledge, years
-    )
+    batches = tables.documents.where(~recent), tables.documents.where(recent)
+    return case_reports.replay_batches(store, batches, knowledge, years)

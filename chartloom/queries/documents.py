@@ -1,6 +1,7 @@
 """Looking at the input tables, exporting documents and reading exports back."""
 
 import logging
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +32,13 @@ def scan_table(
     return read_table(spark, source, table)
 
 
-def filter_encounters(spark: SparkSession, source: str) -> DataFrame:
-    """The document rows of all encounters that somebody has asked a question about."""
+def filter_encounters(
+    spark: SparkSession, source: str, *, encounter_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """The document rows of the given encounters, or of all that somebody has asked about."""
     tables = Tables(spark, source)
+    if encounter_ids is not None:
+        return documents.filter_encounters(tables.documents, encounter_ids)
     asked = clean_requests(tables.requests).where("status != 'blank_id'")
     return documents.filter_encounters(tables.documents, documents.encounter_ids(asked))
 

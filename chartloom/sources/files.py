@@ -31,10 +31,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def size(self) -> int:
-        """The bytes in all files below the folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))

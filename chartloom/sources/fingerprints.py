@@ -11,12 +11,17 @@ def checksum(hashes: Column) -> Column:
     return F.concat_ws(":", F.count("*"), F.sum(hashes.cast("decimal(20)")))
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    # Spark's hash skips nulls, and could not tell in which column one stands.
+    return F.xxhash64("*", *(F.isnull(name) for name in rows.columns)).alias("hash")
+
+
 def fingerprints(*tables: DataFrame) -> list[str]:
     """A checksum of each table's rows, from a single job that shuffles one row per task."""
     if not tables:
         return []
     hashed = (
-        rows.select(F.lit(number).alias("table"), F.xxhash64("*").alias("hash"))
+        rows.select(F.lit(number).alias("table"), _row_hash(rows))
         for number, rows in enumerate(tables)
     )
     sums = reduce(DataFrame.union, hashed).groupBy("table").agg(checksum(F.col("hash")))

@@ -8,7 +8,7 @@ read, and nothing is ever overwritten or deleted::
     <store>/v00000001-3fa81c2e/<table>/part-*.parquet
     <store>/v00000002-90b7d411/<table>/part-*.parquet
 
-A store has one writer at a time.
+A table is the plain union of its folders, and a store has one writer at a time.
 """
 
 import copy
@@ -17,27 +17,11 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartloom.sources.files import Folder
 
-# Beyond this many folders, a table's newest folders are merged into one.
-MAX_PARTS = 16
-# Up to this many keys are pushed into a scan. More would leave hardly a page of a table unread.
-MAX_PUSHED_KEYS = 1000
-
-
-def _pushed_down(keys: DataFrame) -> Column:
-    """A condition that Parquet can test, and that holds for all values of the only column."""
-    column = F.col(*keys.columns)
-    values = [value for (value,) in keys.distinct().limit(MAX_PUSHED_KEYS + 1).collect()]
-    if len(values) > MAX_PUSHED_KEYS:
-        return F.lit(True)
-    listed = column.isin([value for value in values if value is not None])
-    return listed | column.isNull() if None in values else listed
-
 
 class Snapshot:
     """The tables, other folders and properties of a store at one version."""
@@ -64,48 +48,19 @@ class Snapshot:
         """The path of output that is not a table, such as CSV files or a model."""
         return f"{self.path}/{self._state['folders'][name]}"
 
-    def read(
-        self, name: str, empty: StructType | str | None = None, near: DataFrame | None = None
-    ) -> DataFrame:
-        """A table's current rows. A missing table is an error unless ``empty`` gives a schema.
-
-        ``near`` holds values of the column that the table is sorted by. Rows with other values may
-        then be left out, and their pages are not read, so that a small batch costs little.
-        """
+    def read(self, name: str, empty: StructType | str | None = None) -> DataFrame:
+        """A table's rows. A missing table is an error unless ``empty`` gives a schema."""
         if name not in self:
             if empty is None:
                 raise KeyError(f"{self.path} has no table {name}")
             return self.spark.createDataFrame([], empty).limit(0)
         table = self._state["tables"][name]
-        wanted = F.lit(True) if near is None else _pushed_down(near)
-        rows = self._newest_rows(table, table["parts"], wanted)
-        return _live(rows) if table["key"] else rows
+        return self._scan(table, table["parts"])
 
     def _scan(self, table: dict, parts: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
         return reader.parquet(*(f"{self.path}/{part}" for part in parts))
 
-    def _newest_rows(self, table: dict, parts: Sequence[str], wanted: Column) -> DataFrame:
-        """Drop rows whose key was written again; the oldest, largest part is not aggregated."""
-        rows, key = self._scan(table, parts).where(wanted), table["key"]
-        if not key or len(parts) == 1:
-            return rows
-        rewritten = (
-            self._scan(table, parts[1:])
-            .where(wanted)
-            .groupBy(*(F.col(column).alias(f"_{column}") for column in key))
-            .agg(F.max("_version").alias("_newest"))
-        )
-        return (
-            rows.join(rewritten, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key], "left")
-            .where(F.col("_version") == F.coalesce("_newest", "_version"))
-            .select(*rows.columns)
-        )
-
-
-def _live(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col("_deleted")).drop("_deleted", "_version")
-
 
 class Transaction(Snapshot):
     """Pending changes. Every write runs at once and returns the written rows, read back."""
@@ -125,53 +80,17 @@ class Transaction(Snapshot):
 
     def append(self, name: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to the table, in files that are sorted if ``sort_by`` names columns."""
-        return self._write(name, rows, [], sort_by)
-
-    def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], delete: DataFrame | None = None
-    ) -> DataFrame:
-        """Replace all stored rows of the keys in ``rows`` or ``delete`` by ``rows``.
-
-        Only the changes are written, in files that are sorted by the key's first column.
-        """
-        changes = rows.withColumn("_deleted", F.lit(False))
-        if delete is not None:
-            gone = delete.select(*key, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        versioned = changes.withColumn("_version", F.lit(self.version))
-        return _live(self._write(name, versioned, key, key[:1]))
-
-    def _write_part(self, name: str, rows: DataFrame, sort_by: Sequence[str]) -> str:
+        new_table = {"schema": rows.schema.jsonValue(), "parts": []}
+        table = self._state["tables"].setdefault(name, new_table)
+        stored_columns = StructType.fromJson(table["schema"]).simpleString()
+        if stored_columns != rows.schema.simpleString():
+            raise ValueError(f"{name} is stored as {stored_columns}")
         part = self._new_part(name)
         ordered = rows.sortWithinPartitions(*sort_by) if sort_by else rows
         ordered.write.parquet(f"{self.path}/{part}")
-        return part
-
-    def _write(
-        self, name: str, rows: DataFrame, key: Sequence[str], sort_by: Sequence[str]
-    ) -> DataFrame:
-        new_table = {"schema": rows.schema.jsonValue(), "key": list(key), "parts": []}
-        table = self._state["tables"].setdefault(name, new_table)
-        stored_columns = StructType.fromJson(table["schema"]).simpleString()
-        if (stored_columns, table["key"]) != (rows.schema.simpleString(), list(key)):
-            raise ValueError(f"{name} is stored as {stored_columns} with key {table['key']}")
-        part = self._write_part(name, rows, sort_by)
         table["parts"].append(part)
-        if len(table["parts"]) > MAX_PARTS:
-            self._merge_newest_parts(name, table, sort_by)
         return self._scan(table, [part])
 
-    def _merge_newest_parts(self, name: str, table: dict, sort_by: Sequence[str]) -> None:
-        """A part is rewritten only once the parts after it have grown as large as itself."""
-        parts = table["parts"]
-        sizes = [Folder(self.spark, f"{self.path}/{part}").size() for part in parts]
-        outgrown = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
-        start = next(outgrown, len(parts) - 2)
-        rows = self._newest_rows(table, parts[start:], F.lit(True))
-        if table["key"] and start == 0:
-            rows = rows.where(~F.col("_deleted"))
-        parts[start:] = [self._write_part(name, rows, sort_by)]
-
 
 class Store(Snapshot):
     """The store at ``path`` as last committed; empty if nothing was committed there yet."""

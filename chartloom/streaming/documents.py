@@ -1,7 +1,8 @@
-"""Tables kept current from a stream of new, repeated, late and amended documents.
+"""Results kept current from a stream of new, repeated, late and amended documents.
 
-Jobs that follow the current version compare each batch with the stored versions. Jobs that count
-every version drop repeated deliveries in the state store, which holds keys but no text.
+Each ``maintain_`` job appends what a batch brings, and a ``stored_`` function reads the result so
+far. Jobs that follow the current version compare each batch with the stored versions. Jobs that
+count every version drop repeated deliveries in the state store. Neither ever reads stored text.
 """
 
 from pyspark.sql import DataFrame
@@ -11,32 +12,35 @@ from pyspark.sql.streaming import StreamingQuery
 from chartloom.functions.numbers import percentage
 from chartloom.functions.segments import DEFAULT_YEARS, Years
 from chartloom.operators import chronology, terms
-from chartloom.operators.bursts import BURST_GAP_HOURS, BURSTS, filing_bursts
+from chartloom.operators.bursts import BURST_GAP_HOURS, BURSTS, filing_bursts, widest_bursts
 from chartloom.operators.documents import (
     VERSION_KEY,
+    filter_encounters,
     newer_documents,
-    same_documents,
     with_encounter,
     with_text,
 )
+from chartloom.operators.history import latest
 from chartloom.operators.skew import lookup
 from chartloom.operators.timeline import FACT_KEY, fact_copies
 from chartloom.plans.chronology import RECORDS, stored_versions
 from chartloom.sources.scratch import materialize
-from chartloom.sources.store import Transaction
-from chartloom.streaming.runner import maintain, with_stored
+from chartloom.sources.store import Store, Transaction
+from chartloom.streaming.runner import maintain
+
+_FINDING = ["encounter_id", "kind", "term"]
+_EXPORT_COUNTS = ("source_rows", "records", "dated", "decode_errors")
 
 
 def maintain_chronology(
     documents: DataFrame, output: str, years: Years = DEFAULT_YEARS, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``chronology``: the records of each document's newest version."""
+    """Append the ``records`` of each new version, for ``plans.chronology.stored_chronology``."""
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        columns = f"{RECORDS}, filed_at timestamp_ntz"
-        stored = change.read("chronology", columns, near=batch.select("document_id"))
+        stored = change.read("records", f"{RECORDS}, filed_at timestamp_ntz")
         records = chronology.cut_records(newer_documents(batch, stored_versions(stored)), years)
-        change.upsert("chronology", records.select(*stored.columns), ["document_id"])
+        change.append("records", records.select(*stored.columns))
 
     return maintain(documents, output, apply, every)
 
@@ -44,39 +48,38 @@ def maintain_chronology(
 def maintain_daily_facts(
     documents: DataFrame, output: str, years: Years = DEFAULT_YEARS, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``facts``: each day's distinct facts and how many documents state them.
+    """Append the new ``versions`` and their ``statements``, the distinct facts of each.
 
-    Facts are also stored per document, so that an amendment can withdraw what it no longer says.
-    Only the facts of the documents that change are counted again, within their own encounters.
+    Facts are stored per version, so that an amendment withdraws what it no longer says.
     """
-    placing = ["encounter_id", "document_id"]
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        versions = batch.select(*VERSION_KEY, "encounter_id")
-        known = change.read("versions", versions.schema, near=batch.select("document_id"))
-        newer = newer_documents(batch, known)
+        newer = newer_documents(batch, change.read("versions", batch.select(VERSION_KEY).schema))
         stated = (
             fact_copies(chronology.cut_records(newer, years))
-            .groupBy("document_id", *FACT_KEY)
+            .groupBy(*VERSION_KEY, *FACT_KEY)
             .agg(F.min("timestamp").alias("first_seen"))
         )
-        arrived = change.upsert("versions", newer.select(*versions.columns), ["document_id"])
-        replaced = materialize(same_documents(known, arrived).select(*placing))
-        before = change.read("statements", stated.schema, near=replaced.select("encounter_id"))
-        withdrawn = before.join(replaced, placing, "left_semi")
-        stated = change.upsert("statements", stated, placing, delete=replaced)
-        touched = materialize(stated.unionByName(withdrawn).select(*FACT_KEY).distinct())
-        after = change.read("statements", near=touched.select("encounter_id"))
-        counted = (
-            lookup(after, touched, FACT_KEY, "left_semi")
-            .groupBy(*FACT_KEY)
-            .agg(F.count("*").alias("documents"), F.min("first_seen").alias("first_seen"))
-        )
-        change.upsert("facts", counted, FACT_KEY, delete=withdrawn)
+        change.append("versions", newer.select(VERSION_KEY))
+        change.append("statements", stated, sort_by=["encounter_id"])
 
     return maintain(documents, output, apply, every)
 
 
+def stored_daily_facts(store: Store) -> DataFrame:
+    """Each day's distinct facts, and how many current documents state them."""
+    standing = latest(store.read("statements"), ["document_id"], "filed_at", store.read("versions"))
+    return standing.groupBy(*FACT_KEY).agg(
+        F.count("*").alias("documents"), F.min("first_seen").alias("first_seen")
+    )
+
+
+def _summed_findings(rows: DataFrame) -> DataFrame:
+    first = F.min(F.struct("first_filed_at", "first_document_id")).alias("first")
+    totals = rows.groupBy(*_FINDING).agg(first, F.sum("versions").alias("versions"))
+    return totals.select(*_FINDING, "first.*", "versions")
+
+
 def maintain_first_findings(
     documents: DataFrame,
     lexicon: DataFrame,
@@ -84,35 +87,33 @@ def maintain_first_findings(
     years: Years = DEFAULT_YEARS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table ``findings``: per encounter and term, the first version that affirms it."""
-    key = ["encounter_id", "kind", "term"]
+    """Append to ``findings`` the terms that each batch affirms, once per encounter."""
     phrases = materialize(lexicon)
 
-    def summed(rows: DataFrame) -> DataFrame:
-        first = F.min(F.struct("first_filed_at", "first_document_id")).alias("first")
-        totals = rows.groupBy(*key).agg(first, F.sum("versions").alias("versions"))
-        return totals.select(*key, "first.*", "versions")
-
     def apply(change: Transaction, batch: DataFrame) -> None:
         facts = fact_copies(chronology.cut_records(batch, years))
         annotated = terms.annotate_facts(facts, phrases, [*VERSION_KEY, "encounter_id", "fact"])
         affirming = terms.affirmed(terms.term_mentions(annotated)).select(
-            *key,
+            *_FINDING,
             F.col("filed_at").alias("first_filed_at"),
             F.col("document_id").alias("first_document_id"),
             F.lit(1).alias("versions"),
         )
-        new = materialize(summed(affirming.distinct()))
-        change.upsert("findings", summed(with_stored(change, "findings", new, key)), key)
+        change.append("findings", _summed_findings(affirming.distinct()), sort_by=_FINDING)
 
     versions = with_encounter(documents).dropDuplicates(VERSION_KEY)
     return maintain(versions, output, apply, every)
 
 
+def stored_first_findings(store: Store) -> DataFrame:
+    """Per encounter and term, the first version that affirms it, and how many do."""
+    return _summed_findings(store.read("findings"))
+
+
 def maintain_daily_coverage(
     documents: DataFrame, output: str, years: Years = DEFAULT_YEARS, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``coverage``: per filing day and type, the versions without a timestamp."""
+    """Append to ``coverage`` the new figures of each filing day and type that a batch adds to."""
     versions = chronology.with_segments(with_text(documents), years).select(
         *VERSION_KEY,
         "doc_type",
@@ -129,27 +130,27 @@ def maintain_daily_coverage(
         )
         .withColumn("undated_pct", percentage(F.col("undated"), F.col("versions")))
     )
+    return maintain(figures, output, lambda change, rows: change.append("coverage", rows), every)
 
-    def apply(change: Transaction, updated: DataFrame) -> None:
-        change.upsert("coverage", updated, ["filing_day", "doc_type"])
 
-    return maintain(figures, output, apply, every)
+def stored_daily_coverage(store: Store) -> DataFrame:
+    """Per filing day and type, how many versions got no timestamp."""
+    return latest(store.read("coverage"), ["filing_day", "doc_type"], "versions")
 
 
 def maintain_filing_bursts(
     documents: DataFrame, output: str, gap_hours: int = BURST_GAP_HOURS, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``bursts``.
+    """Append the ``versions``, and the ``bursts`` that they start, extend or join.
 
-    A late version can extend a burst or join two, so an encounter's bursts are redone from the
-    earliest that its new versions could touch.
+    An encounter's bursts are redone from the earliest that its new versions could touch.
     """
     encounter = ["encounter_id"]
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         reach = F.timestamp_add("HOUR", F.lit(-gap_hours), F.min("filed_at")).alias("reach")
         reaches = batch.groupBy(*encounter).agg(reach)
-        stored = change.read("bursts", BURSTS, near=batch.select(*encounter))
+        stored = change.read("bursts", BURSTS)
         reopened = lookup(stored, reaches, encounter, "inner").where(
             F.col("last_filed_at") >= F.col("reach")
         )
@@ -159,42 +160,47 @@ def maintain_filing_bursts(
             .agg(F.min("reach").alias("start"))
         )
         change.append("versions", batch, sort_by=encounter)
-        filed = change.read("versions", near=batch.select(*encounter))
-        versions = lookup(filed, starts, encounter, "inner")
+        versions = lookup(change.read("versions"), starts, encounter, "inner")
         redone = filing_bursts(versions.where(F.col("filed_at") >= F.col("start")), gap_hours)
-        change.upsert("bursts", redone, [*encounter, "first_filed_at"], delete=reopened)
+        unchanged = filter_encounters(stored, reaches.select(*encounter))
+        change.append("bursts", redone.join(unchanged, redone.columns, "left_anti"))
 
     arrivals = with_encounter(documents).select("encounter_id", *VERSION_KEY)
     return maintain(arrivals.dropDuplicates(VERSION_KEY), output, apply, every)
 
 
+def stored_filing_bursts(store: Store) -> DataFrame:
+    """Each encounter's bursts as they now stand."""
+    return widest_bursts(store.read("bursts"))
+
+
 def maintain_exported_chronology(
     exports: DataFrame, output: str, years: Years = DEFAULT_YEARS, every: str | None = None
 ) -> StreamingQuery:
-    """Append the records of arriving CSV rows to ``chronology``, and sum them in ``encounters``."""
-    counts = {
-        "source_rows": F.count_if(F.col("segment_no") == 1),
-        "records": F.count("*"),
-        "dated": F.count("timestamp"),
-        "decode_errors": F.count_if(F.col("status") == "decode_error"),
-    }
+    """Append the records of arriving CSV rows to ``chronology``, and their counts to ``runs``."""
+    counts = (
+        F.count_if(F.col("segment_no") == 1),
+        F.count("*"),
+        F.count("timestamp"),
+        F.count_if(F.col("status") == "decode_error"),
+    )
 
     def apply(change: Transaction, records: DataFrame) -> None:
         change.append("chronology", records)
-        new = records.groupBy("encounter_id").agg(
-            *(count.alias(name) for name, count in counts.items()),
+        run = records.groupBy("encounter_id").agg(
+            *(count.alias(name) for name, count in zip(_EXPORT_COUNTS, counts)),
             F.min("timestamp").alias("earliest"),
             F.max("timestamp").alias("latest"),
         )
-        totals = (
-            with_stored(change, "encounters", new, ["encounter_id"])
-            .groupBy("encounter_id")
-            .agg(
-                *(F.sum(name).alias(name) for name in counts),
-                F.min("earliest").alias("earliest"),
-                F.max("latest").alias("latest"),
-            )
-        )
-        change.upsert("encounters", totals, ["encounter_id"])
+        change.append("runs", run)
 
     return maintain(chronology.cut_exported_records(exports, years), output, apply, every)
+
+
+def stored_export_summary(store: Store) -> DataFrame:
+    """Per encounter, the counts and the time range of all its exported rows so far."""
+    return store.read("runs").groupBy("encounter_id").agg(
+        *(F.sum(name).alias(name) for name in _EXPORT_COUNTS),
+        F.min("earliest").alias("earliest"),
+        F.max("latest").alias("latest"),
+    )

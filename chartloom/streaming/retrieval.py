@@ -8,35 +8,40 @@ from chartloom.functions.vectors import PASSAGE_DIMENSION
 from chartloom.models.generators import DEFAULT_GENERATOR, Generator
 from chartloom.operators.answers import answer_requests
 from chartloom.operators.corpus import PASSAGE_VERSION, accepted_passages, rejected_passages
+from chartloom.operators.documents import encounter_ids
 from chartloom.operators.requests import clean_requests, validate_requests
+from chartloom.operators.skew import lookup
 from chartloom.plans.collections import Collection
 from chartloom.sources.scratch import materialize
-from chartloom.sources.store import Transaction
-from chartloom.streaming.runner import maintain, with_stored
+from chartloom.sources.store import Store, Transaction
+from chartloom.streaming.runner import maintain
 
 
 def maintain_passages(
     passages: DataFrame, output: str, dimension: int = PASSAGE_DIMENSION, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``records``: each id's newest usable passage. The rest go to ``rejects``."""
-    values = passages.drop("record_id").columns
+    """Append every usable version of a passage to ``records``, and the rest to ``rejects``."""
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         change.append("rejects", rejected_passages(batch, dimension))
-        new = accepted_passages(batch, dimension).withColumn("versions", F.lit(1).cast("long"))
-        merged = (
-            with_stored(change, "records", new, ["record_id"])
-            .groupBy("record_id")
-            .agg(
-                F.max_by(F.struct(*values), "added_at").alias("newest"),
-                F.sum("versions").alias("versions"),
-            )
-        )
-        change.upsert("records", merged.select("record_id", "newest.*", "versions"), ["record_id"])
+        change.append("records", accepted_passages(batch, dimension))
 
     return maintain(passages.dropDuplicates(PASSAGE_VERSION), output, apply, every)
 
 
+def stored_passages(store: Store) -> DataFrame:
+    """Each id's newest usable passage, and the number of its usable ``versions``."""
+    records = store.read("records")
+    resent = (
+        records.groupBy("record_id")
+        .agg(F.max("added_at").alias("newest"), F.count("*").alias("versions"))
+        .where(F.col("versions") > 1)
+    )
+    standing = F.col("added_at") == F.coalesce("newest", "added_at")
+    counted = lookup(records, resent, ["record_id"]).fillna({"versions": 1})
+    return counted.where(standing).drop("newest")
+
+
 def answer_arriving_questions(
     requests: DataFrame,
     collection: Collection,
@@ -50,10 +55,11 @@ def answer_arriving_questions(
     ``encounters`` lists the ids that may be asked about. It and the collection stay as they were
     when the stream started.
     """
-    records, known = collection.records(), materialize(encounters)
+    known = materialize(encounters)
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         validated = materialize(validate_requests(clean_requests(batch, "asked_at"), known))
+        records = collection.records(of=encounter_ids(validated))
         change.append(
             "answers", answer_requests(validated, records, collection.embedder, generator)
         )

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from chartloom.operators.skew import lookup
 from chartloom.session import STATE_SETTINGS, unless_set
 from chartloom.sources.scratch import materialize, short_lived_scratch
 from chartloom.sources.store import Store, Transaction
@@ -44,9 +43,3 @@ def maintain(
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(commit)
     with unless_set(spark, STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{output}/_checkpoint").start()
-
-
-def with_stored(change: Transaction, name: str, new: DataFrame, key: list[str]) -> DataFrame:
-    """New rows together with the stored rows of the same keys, ready to be aggregated again."""
-    stored = change.read(name, new.schema, near=new.select(key[0]))
-    return new.unionByName(lookup(stored, new.select(*key), key, "left_semi"))

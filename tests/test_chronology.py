@@ -49,7 +49,7 @@ def test_batches_resume_after_a_stop_and_replays_change_nothing(spark, site, exp
 
     with store.transaction() as change:
         plans.merge_documents(change, batches[second].union(batches[first]), second)
-    assert_rows(store.read("chronology"), expected.refresh_chronology)
+    assert_rows(plans.stored_chronology(store), expected.refresh_chronology)
 
 
 def test_rows_that_reach_a_committed_quarter_later_are_taken_in(spark, site, expected, output):

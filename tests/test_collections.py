@@ -122,6 +122,13 @@ def test_rows_that_reach_a_committed_quarter_later_are_indexed(spark, site, expe
     assert_rows(records, expected.build_vector_index, ignore=["embedding"])
 
 
+def test_cells_that_arrive_late_are_numbered_in_their_place(spark, site, expected, output):
+    summaries = Tables(spark, site).summaries
+    for rows in (summaries.where(F.col("updated_at") < moment("2024-08-01")), summaries):
+        cells = collections.index_summaries(rows, Collection(spark, output), by_cell=True)
+    assert_rows(cells, expected.build_cell_index, ignore=["embedding"])
+
+
 def test_a_table_without_row_ids_is_indexed_by_the_named_key_and_order(spark, tmp_path):
     rows = [(7, 2, "second"), (7, 1, "first"), (7, 1, "first"), (7, 3, "x"), (7, 3, "y")]
     texts = set()

@@ -1,5 +1,6 @@
 """The Markdown reports, and the chain of stages that stores them."""
 
+import dataclasses
 import datetime
 import pathlib
 
@@ -14,6 +15,7 @@ from chartloom.plans.case_reports import Knowledge, export_reports, report_piece
 from chartloom.plans.stages import Stages
 from chartloom.queries.cases import discharge_packet, refresh_case_reports, write_reports
 from chartloom.sources.store import Store
+from tests.awkward import filed_in_order
 from tests.brute_force.documents import grouped
 from tests.compare import assert_rows, rows_of
 
@@ -150,6 +152,27 @@ def test_a_refresh_ends_with_the_reports_of_a_full_run(spark, site, expected, fo
     want = expected.report_changes(datetime.datetime(2024, 10, 1))
     assert {row["change"] for row in want} == {"added", "removed", "rebuilt", "untouched"}
     assert_rows(changes, want)
-    assert_rows(Store(spark, output).read("reports"), rows_of(stage(spark, folder, "reports")))
-    rewritten = spark.read.parquet(f"{output}/v00000002-*/reports")
-    assert rewritten.where("encounter_id = 'silent'").isEmpty()
+    store = Store(spark, output)
+    assert_rows(case_reports.stored_reports(store), rows_of(stage(spark, folder, "reports")))
+    assert store.read("reports").where("batch_no = 2 AND encounter_id = 'silent'").isEmpty()
+
+    assert_rows(refresh_case_reports(spark, site, output), want)
+    assert Store(spark, output).version == store.version, "a second run should rebuild nothing"
+    for message, other in {"documents": {"since": "2024-07-02"}, "years": {"years": None}}.items():
+        with pytest.raises(ValueError, match=message):
+            refresh_case_reports(spark, site, output, **other)
+
+
+def test_changed_knowledge_rebuilds_every_encounter_or_is_refused(spark, site, table, output):
+    old = Knowledge.of(Stages(spark, site))
+    new = dataclasses.replace(old, codes=old.codes.withColumn("code", F.lower("code")))
+    first, second = (table("encounter_documents", filed_in_order(["Flu."], name)) for name in "AB")
+    store = Store(spark, output)
+    case_reports.refresh_case_reports(store, first, old)
+    with pytest.raises(ValueError, match="knowledge"):
+        case_reports.replay_batches(store, [first, second], new)
+    changes = case_reports.refresh_case_reports(store, second, new)
+    assert sorted(changes.collect()) == [
+        ("A", "rebuilt", "F", "f", 1, 1),
+        ("B", "added", None, "f", 0, 1),
+    ]

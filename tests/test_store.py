@@ -1,17 +1,19 @@
 """Stored results and scratch space."""
 
 import datetime
-import os
 import pathlib
 from types import SimpleNamespace
 
 import pytest
 
-from chartloom.plans.chronology import MERGED_RECORDS, merge_documents
+from chartloom.operators.history import latest, rows_about
+from chartloom.plans.chronology import merge_documents, stored_chronology
+from chartloom.queries.documents import filter_encounters, scan_table
 from chartloom.sources import scratch
-from chartloom.sources import store as storage
+from chartloom.sources.fingerprints import fingerprints
 from chartloom.sources.store import Store
 from chartloom.sources.tables import Tables
+from tests.compare import assert_rows
 
 
 def pairs(spark, *rows):
@@ -22,14 +24,10 @@ def stored(spark, path, name="t"):
     return sorted(map(tuple, Store(spark, path).read(name).collect()), key=repr)
 
 
-def test_an_upsert_replaces_all_rows_of_a_key_and_deletes(spark, output):
-    store = Store(spark, output)
-    with store.transaction() as change:
-        change.upsert("t", pairs(spark, ("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)), ["key"])
-    with store.transaction() as change:
-        gone = pairs(spark, ("a", 0), ("b", 0))
-        change.upsert("t", pairs(spark, ("a", 3), (None, 2)), ["key"], delete=gone)
-    assert stored(spark, output) == [("a", 3), ("c", 1), (None, 2)]
+def test_the_latest_rows_of_a_key_stand_and_none_if_a_later_version_has_none(spark):
+    rows = pairs(spark, ("a", 1), ("a", 3), ("a", 3), ("b", 1), ("c", 1), (None, 1), (None, 2))
+    current = latest(rows, ["key"], "value", versions=rows.union(pairs(spark, ("b", 2))))
+    assert sorted(map(tuple, current.collect()), key=repr) == [*[("a", 3)] * 2, ("c", 1), (None, 2)]
 
 
 def test_a_failed_transaction_leaves_no_trace_in_any_table(spark, output):
@@ -66,52 +64,66 @@ def test_rows_of_another_shape_are_refused(spark, output):
         change.append("t", spark.range(1))
 
 
-def test_merging_parts_keeps_updates_and_deletions(spark, output, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_PARTS", 3)
-    store, model = Store(spark, output), {f"k{n}": n for n in range(1000)}
-    with store.transaction() as change:
-        change.upsert("t", pairs(spark, *model.items()), ["key"])
-    for step in range(7):
-        with store.transaction() as change:
-            gone = pairs(spark, (f"k{step + 10}", 0))
-            change.upsert("t", pairs(spark, (f"k{step % 2}", -step)), ["key"], delete=gone)
-            change.append("log", pairs(spark, ("step", step)))
-        model[f"k{step % 2}"] = -step
-        del model[f"k{step + 10}"]
-    assert dict(stored(spark, output)) == model and len(stored(spark, output)) == len(model)
-    assert stored(spark, output, "log") == [("step", step) for step in range(7)]
-    assert len({os.path.dirname(file) for file in store.read("t").inputFiles()}) <= 3
+def test_a_table_is_the_plain_union_of_its_folders(spark, output):
+    for step in range(3):
+        with Store(spark, output).transaction() as change:
+            change.append("t", pairs(spark, ("step", step)))
+    assert stored(spark, output) == sorted(spark.read.parquet(f"{output}/v*/t").collect())
+    assert stored(spark, output) == [("step", step) for step in range(3)]
 
 
-def test_a_batch_of_one_document_reads_little_of_a_large_table(spark, table, configure, output):
+@pytest.fixture
+def bytes_read_by(spark, configure):
     # Hadoop's statistics leave out vectored reads.
     configure({"parquet.hadoop.vectored.io.enabled": "false"})
 
-    def bytes_read():
+    def so_far():
         systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
         return sum(system.getBytesRead() for system in systems)
 
+    def measure(action):
+        start = so_far()
+        action()
+        return so_far() - start
+
+    return measure
+
+
+def bulky_documents(spark, first, digests):
+    """5,000 documents in 50 encounters, whose text is made of hashes and does not compress."""
+    return spark.range(first, first + 5000, 1, 1).selectExpr(
+        "string(id) AS document_id",
+        "'P' AS mrn",
+        "string(id div 100) AS encounter_id",
+        f"transform(sequence(1, {digests}), n -> sha2(string(id * 1000 + n), 256)) AS content",
+        "TIMESTAMP_NTZ '2024-01-01' AS filed_at",
+    )
+
+
+def test_a_batch_of_new_documents_reads_no_stored_text(spark, bytes_read_by, output):
     def merge(rows):
         with store.transaction() as change:
             merge_documents(change, rows, datetime.date(2024, 1, 1))
 
     store = Store(spark, output)
-    columns = "'P' AS mrn", "'E' AS encounter_id", "TIMESTAMP_NTZ '2024-01-01' AS filed_at"
-    ids = spark.range(0, 600_000, 1, 1)
-    many = ids.selectExpr("sha2(string(id), 256) AS document_id", *columns)
-    records = many.selectExpr("*", "1 AS segment_no", "'text' AS content", "1 AS writes")
-    with store.transaction() as change:
-        empty = change.read("chronology", MERGED_RECORDS)
-        change.upsert("chronology", empty.unionByName(records, True), ["document_id"])
+    merge(bulky_documents(spark, 0, 30))
+    for_the_text = bytes_read_by(store.read("records").agg({"content": "max"}).collect)
+    assert bytes_read_by(lambda: merge(bulky_documents(spark, 5000, 1))) < for_the_text / 50
+    assert stored_chronology(store).count() == 10_000
+
 
-    amended = (many.first().document_id, "P", "E", ["new"], None, datetime.datetime(2024, 2, 1))
-    start = bytes_read()
-    merge(table("encounter_documents", [amended]))
-    for_the_batch = bytes_read() - start
-    assert store.read("chronology").where("content = 'new'").count() == 1
-    start = bytes_read()
-    store.read("chronology").agg({"document_id": "max"}).collect()
-    assert for_the_batch < (bytes_read() - start) / 5
+def test_text_is_fetched_only_from_the_files_that_hold_a_key(spark, bytes_read_by, output):
+    def fetch(encounter):
+        keys = spark.createDataFrame([(encounter,)], ["encounter_id"])
+        found.append(len(rows_about(store.read("documents"), keys).collect()))
+
+    store, found = Store(spark, output), []
+    with store.transaction() as change:
+        for first in range(0, 20_000, 5000):
+            change.append("documents", bulky_documents(spark, first, 30))
+    for_all = bytes_read_by(store.read("documents").agg({"content": "max"}).collect)
+    assert bytes_read_by(lambda: fetch("new")) < for_all / 50
+    assert bytes_read_by(lambda: fetch("77")) < for_all / 3 and found == [0, 100]
 
 
 def test_scratch_lies_in_the_shared_folder_and_only_its_own_is_removed(spark, tmp_path):
@@ -139,3 +151,23 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_tables_can_come_from_a_catalog(spark, site):
     Tables(spark, site).cues.createOrReplaceGlobalTempView("cue_phrases")
     assert Tables(spark, "catalog:global_temp").cues.count() == Tables(spark, site).cues.count()
+
+
+def test_a_scan_gives_every_row_and_column_from_a_folder_or_a_catalog(spark, site, expected):
+    scan_table(spark, site, table="code_list").createOrReplaceGlobalTempView("codes")
+    listed = scan_table(spark, "catalog:global_temp", table="codes")
+    assert_rows(listed, expected.table("code_list"))
+    rows = expected.table("encounter_documents")
+    assert scan_table(spark, site).columns == list(rows[0])
+    assert_rows(scan_table(spark, site), rows)
+
+
+def test_encounters_are_picked_by_their_exact_ids(spark, site, expected):
+    rows = [r for r in expected.table("encounter_documents") if r["encounter_id"] in ("7", "")]
+    assert_rows(filter_encounters(spark, site, encounter_ids=["7", "", "absent"]), rows)
+    assert rows and filter_encounters(spark, site, encounter_ids=[]).isEmpty()
+
+
+def test_a_fingerprint_tells_in_which_column_a_null_stands(spark):
+    tables = (spark.createDataFrame([r], "a string, b string") for r in ((None, "7"), ("7", None)))
+    assert len(set(fingerprints(*tables))) == 2
