@@ -3,12 +3,26 @@
 See Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011).
 """
 
+from functools import cached_property
+from typing import NamedTuple
+
 import numpy as np
 
-BLOCK_SIZE = 64
+BLOCK_SIZE = 256
+# A term's postings count as a long list from this many on.
+LONG_LIST = 256
+
+# Weights are multiples of this, so products add up without rounding, in whatever order.
+_GRAIN = 2.0**-24
+
 
-# Products are rounded, so that ties do not depend on the order of additions.
-_DIGITS = 12
+class Vectors(NamedTuple):
+    """So many sparse vectors of at most unit length: vector ``row`` has a ``weight`` in a slot."""
+
+    count: int
+    row: np.ndarray
+    slot: np.ndarray
+    weight: np.ndarray
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -18,66 +32,94 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.arange(len(owner)) + (ends - np.cumsum(sizes))[owner], owner
 
 
+def _grained(weights: np.ndarray) -> np.ndarray:
+    return np.maximum(np.rint(weights / _GRAIN), 1) * _GRAIN
+
+
 class BlockMaxIndex:
-    """Postings of non-negative weights by term, cut into runs by blocks of consecutive vectors.
+    """Postings of positive weights by term, over vectors that are cut into blocks.
 
-    The greatest weight of each run bounds what its term can add to any vector of the block. A
-    search takes blocks in the order of their bounds and never opens those that cannot compete.
+    Short lists are simply read. The long ones hold nearly all the work, and are stored by block,
+    each with its greatest weight there. That bounds what a query can gain in the block, so a search
+    opens the most promising block first, and then only those that can still compete.
     """
 
     def __init__(
-        self,
-        vectors: np.ndarray,
-        terms: np.ndarray,
-        weights: np.ndarray,
-        width: int,
-        block_size: int = BLOCK_SIZE,
+        self, vectors: Vectors, width: int, block_size: int = BLOCK_SIZE, long_list: int = LONG_LIST
     ):
-        # Vectors are renumbered by their heaviest term: blocks of like vectors have tight bounds.
-        heaviest_first = np.lexsort((-weights, vectors))
-        known, first = np.unique(vectors[heaviest_first], return_index=True)
-        by_term = np.argsort(terms[heaviest_first][first], kind="stable")
-        self._vectors = known[by_term]
-        places = np.argsort(by_term)[np.searchsorted(known, vectors)]
-
-        order = np.lexsort((places, terms))
-        self._places, self._weights = places[order], weights[order]
-        blocks = len(known) // block_size + 1
-        run_keys = terms[order].astype(np.int64) * blocks + self._places // block_size
-        runs, starts = np.unique(run_keys, return_index=True)
-        self._run_starts = np.append(starts, len(order))
-        self._run_blocks = runs % blocks
-        self._run_maxima = np.maximum.reduceat(self._weights, starts)
-        self._term_starts = np.searchsorted(runs // blocks, np.arange(width + 1))
+        count, rows, slots, _ = vectors
+        weights = _grained(vectors.weight).astype(np.float32)
+        lengths = np.bincount(slots, minlength=width)
+        # Like vectors give tight bounds, so they go by their commonest term and heaviest weight.
+        traits = np.zeros((2, count), np.float32)
+        for trait, values in zip(traits, (weights, lengths[slots].astype(np.float32))):
+            np.maximum.at(trait, rows, values)
+        self._vectors = np.lexsort(traits)
+        self._places = np.argsort(self._vectors).astype(np.int32)
+
+        is_long = lengths >= long_list
+        self._columns = np.where(is_long, np.cumsum(is_long) - 1, -1).astype(np.int32)
+        self._starts = np.cumulative_sum(lengths * ~is_long, dtype=np.int32, include_initial=True)
+        places, columns = self._places[rows], self._columns[slots]
+        short = np.flatnonzero(columns < 0)
+        short = short[np.argsort(slots[short])]
+        self._postings = places[short], weights[short]
+
+        self._spans = [slice(first, first + block_size) for first in range(0, count, block_size)]
+        self._maxima = np.zeros((is_long.sum(), len(self._spans)))
+        self._runs = []
+        for number, span in enumerate(self._spans):
+            held = (columns >= 0) & (places >= span.start) & (places < span.stop)
+            used, lines = np.unique(columns[held], return_inverse=True)
+            cells = lines * len(self._vectors[span]) + places[held] - span.start
+            self._runs.append((used, cells.astype(np.int32), weights[held]))
+            np.maximum.at(self._maxima[:, number], columns[held], weights[held].astype(float))
+
+    @cached_property
+    def _blocks(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each block, the long lists that reach into it and their runs, as a matrix."""
+        blocks = []
+        for span, (used, cells, weights) in zip(self._spans, self._runs):
+            blocks.append((used, np.zeros((len(used), len(self._vectors[span])))))
+            blocks[-1][1].flat[cells] = weights
+        return blocks
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_blocks"}
 
     def nearest(
-        self, terms: np.ndarray, weights: np.ndarray, count: int, without: int = -1
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` vectors with the greatest positive product, and the products, best first.
+        self, queries: Vectors, count: int, without: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, vector and product of each query's ``count`` greatest positive ones, in order.
 
-        Ties go to the vector with the lesser number. The vector ``without`` is passed over.
+        Ties go to the vector with the lesser number. Query ``k`` passes over ``without[k]``.
         """
-        best, products = np.empty(0, np.int64), np.empty(0)
-        runs, term = _ranges(self._term_starts[terms], self._term_starts[terms + 1])
-        blocks, asked = self._run_blocks[runs], weights[term]
-        bounds = np.bincount(blocks, asked * self._run_maxima[runs]).round(_DIGITS)
-        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        wave = 2
-        while len(waiting):
-            is_open = np.zeros(len(bounds), bool)
-            is_open[waiting[:wave]] = True
-            found, scores = self._score(runs[is_open[blocks]], asked[is_open[blocks]])
-            best = np.concatenate([best, found[found != without]])
-            products = np.concatenate([products, scores[found != without]])
-            ranking = np.lexsort((best, -products))[:count]
-            best, products = best[ranking], products[ranking]
-            waiting, wave = waiting[wave:], 2 * wave
-            if len(best) == count:
-                waiting = waiting[bounds[waiting] >= products[-1]]
-        return best, products
-
-    def _score(self, runs: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        postings, run = _ranges(self._run_starts[runs], self._run_starts[runs + 1])
-        places, place = np.unique(self._places[postings], return_inverse=True)
-        products = np.bincount(place, asked[run] * self._weights[postings])
-        return self._vectors[places], products.round(_DIGITS)
+        asked, size = queries.count, len(self._vectors)
+        rows, slots, weights = queries.row, queries.slot, _grained(queries.weight)
+        entries, term = _ranges(self._starts[slots], self._starts[slots + 1])
+        places, posted = (part[entries] for part in self._postings)
+        products = np.bincount(rows[term] * size + places, weights[term] * posted, asked * size)
+        products = products.reshape(asked, size).astype(float, copy=False)
+        if without is not None:
+            products[np.arange(asked), self._places[without]] = -np.inf
+
+        long = np.flatnonzero(self._columns[slots] >= 0)
+        dense = np.zeros((asked, len(self._maxima)))
+        dense[rows[long], self._columns[slots[long]]] = weights[long]
+        bounds = dense @ self._maxima
+        for number, span in enumerate(self._spans):
+            bounds[:, number] += products[:, span].max(axis=1)
+        promising = bounds == bounds.max(axis=1, initial=0, keepdims=True)
+        best = np.full((asked, count), _GRAIN**2)
+        for due in (promising, ~promising):
+            for number, (span, (used, runs)) in enumerate(zip(self._spans, self._blocks)):
+                opening = np.flatnonzero(due[:, number] & (bounds[:, number] >= best[:, 0]))
+                products[opening, span] += dense[opening].take(used, axis=1) @ runs
+                rivals = np.hstack([best[opening], products[opening, span]])
+                best[opening] = np.partition(rivals, -count)[:, -count:]
+
+        query, place = np.nonzero(products >= best[:, :1])
+        found = query, self._vectors[place], products[query, place]
+        order = np.lexsort((found[1], -found[2], query))
+        kept = order[np.arange(len(query)) - np.searchsorted(query, query) < count]
+        return tuple(part[kept] for part in found)

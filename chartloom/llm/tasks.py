@@ -1,6 +1,7 @@
-"""Running NumPy and Arrow code on texts inside tasks, in bounded memory."""
+"""Running NumPy and Arrow code on texts inside tasks, a slice of a batch at a time."""
 
 import pickle
+import re
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -19,6 +20,7 @@ MAX_SHARED_BYTES = 256 << 20
 # counts for some bytes of its own, which also bounds a slice of very short texts.
 _SLICE_BYTES = 1 << 19
 _ROW_BYTES = 1 << 10
+_BLANK = re.compile(rb"\s")
 
 TextFunction = Callable[[pa.Array], Sequence]
 
@@ -32,6 +34,24 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
             yield texts[start:end]
 
 
+def pieces(text: bytes) -> Iterator[bytes]:
+    """A text in pieces of about the size of a slice, cut only before ASCII white space."""
+    start = 0
+    while blank := _BLANK.search(text, start + _SLICE_BYTES):
+        yield text[start : blank.start()]
+        start = blank.start()
+    yield text[start:]
+
+
+def word_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """A slice as rows and their texts, for work on single words. Very long ones come in pieces."""
+    is_long = pc.binary_length(texts).to_numpy() > _SLICE_BYTES
+    yield np.flatnonzero(~is_long), texts.filter(~is_long)
+    for row in np.flatnonzero(is_long):
+        for piece in pieces(*as_bytes(texts[row : row + 1])):
+            yield np.array([row]), pa.array([piece], texts.type)
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The texts in UTF-8, where splitting and lower-casing touch ASCII characters only."""
     return texts.cast(pa.large_binary()).to_pylist()

@@ -85,8 +85,8 @@ def inverse_document_frequencies(docs: DataFrame, counter: Counter, width: int)
 
     tallies = docs.select("text").mapInArrow(tally, "slot long, documents long")
     totals = np.zeros(width + 1)
-    for slot, documents in tallies.groupBy("slot").agg(F.sum("documents")).collect():
-        totals[slot] = documents
+    slots, documents = tallies.groupBy("slot").agg(F.sum("documents")).toArrow().columns
+    totals[slots.to_numpy()] = documents.to_numpy()
     return 1 + np.log((1 + totals[width]) / (1 + totals[:width]))
 
 

@@ -1,201 +1,223 @@
 """Scoring toxicity by the labels of the nearest examples under TF-IDF cosine.
 
-A few words make a long text toxic, and over all words its nearest neighbours would only share its
-topic. The vectors therefore span the words and word stems that the labels tie to toxicity. Within
-that space the search is exact, and the neighbours that it finds are the evidence for a score.
+A text's vector spans all of its words and their stems. A few words make a long text toxic, though,
+and under even weights its nearest neighbours would only share its topic. The terms that the labels
+tie to toxicity therefore weigh more. The search is exact, and its neighbours are the evidence.
 """
 
 from dataclasses import dataclass
 from functools import partial
-from math import log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from chartloom.llm.block_max import BlockMaxIndex
+from chartloom.llm.block_max import BlockMaxIndex, Vectors
 from chartloom.llm.calibration import Calibration, fit_calibration
 from chartloom.llm.examples import labelled_sample
-from chartloom.llm.tasks import annotate, map_texts, share
+from chartloom.llm.tasks import annotate, share, word_slices
 from chartloom.llm.terms import (
     TermCounts,
     Words,
     by_row,
-    collect_examples,
-    count_terms,
     inverse_document_frequencies,
     plain_lower,
 )
-from chartloom.sources.scratch import materialize
 
-MAX_EXAMPLES = 20_000
-MAX_TERMS = 8192
+MAX_EXAMPLES = 4096
 NEIGHBOURS = 15
+# How many times heavier a term is if the labels tie it to toxicity.
+EMPHASIS = 30.0
 TOXIC_SCORE = 0.3
+STEM_BYTES = (4, 6, 8)
 
-_STEM_BYTES = (4, 6, 8)
 _MIN_ODDS_RATIO = 8
 # The G statistic, per logarithm of the number of examples, from which a term is in doubt or sure.
 _DOUBTFUL_GAIN, _SURE_GAIN = 1, 3
 # The weight of an imagined harmless neighbour, which outvotes a few distant ones.
 _DOUBT = 0.5
+# The low bits of a term's hash make room for its row in a slice, so that one sort counts both.
+_ROW_MASK = (1 << 10) - 1
+_QUERIES_AT_A_TIME = 256
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _VERDICT = "score double, evidence array<struct<doc_id: long, label: int, cosine: double>>"
 
 
-def _term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and even hash of every word, and of each of its stems that is shorter than it."""
-    words = Words(plain_lower(texts), _IS_WORD_BYTE)
-    present = np.greater.outer(words.end - words.start, (0, *_STEM_BYTES))
-    hashes = np.column_stack([words.hashes(), *map(words.hashes, _STEM_BYTES)])
-    return np.repeat(words.row, present.sum(axis=1)), hashes[present].view(np.int64) & ~1
+class _Terms(NamedTuple):
+    """Text ``row`` uses the ``term`` with this hash so many times."""
 
+    row: np.ndarray
+    term: np.ndarray
+    count: np.ndarray
 
-def _known_terms(vocabulary: np.ndarray, texts: pa.Array) -> TermCounts:
+
+def _hashed_terms(texts: pa.Array) -> _Terms:
+    """Count every word of a slice, and each of its stems that is shorter than it; in term order."""
+    counted = []
+    for owners, pieces in word_slices(texts):
+        words = Words(plain_lower(pieces), _IS_WORD_BYTE)
+        present = np.greater.outer(words.end - words.start, (0, *STEM_BYTES))
+        hashes = np.column_stack([words.hashes(), *map(words.hashes, STEM_BYTES)])
+        keys = hashes.view(np.int64) & ~_ROW_MASK | owners[words.row, None]
+        counted.append(np.unique_counts(keys[present]))
+    keys, counts = map(np.concatenate, zip(*counted))
+    if len(counted) > 1:
+        keys, places = np.unique_inverse(keys)
+        counts = np.bincount(places, counts).astype(int)
+    return _Terms(keys & _ROW_MASK, keys & ~_ROW_MASK, counts)
+
+
+def _slotted(vocabulary: np.ndarray, terms: _Terms) -> TermCounts:
     """Each term has two slots: one for its first use in a text, and one for all further uses.
 
-    A cosine ignores magnitude, and could otherwise not tell a passing mention from insistence.
+    A cosine ignores magnitude, and could otherwise not tell a passing mention from insistence. The
+    terms that no example uses get the last two slots, each with an entry of its own.
     """
-    rows, hashes = _term_hashes(texts)
-    slots = np.searchsorted(vocabulary, hashes)
-    known = np.flatnonzero(slots < len(vocabulary))
-    known = known[vocabulary[slots[known]] == hashes[known]]
-    rows, slots = rows[known], 2 * slots[known] + 1
-    width = 2 * len(vocabulary)
-    slots[np.unique(rows * width + slots, return_index=True)[1]] -= 1
-    return count_terms(rows, slots, width)
+    places = np.searchsorted(vocabulary, terms.term)
+    inside = np.flatnonzero(places < len(vocabulary))
+    places[inside[vocabulary[places[inside]] != terms.term[inside]]] = len(vocabulary)
+    again = terms.count > 1
+    return TermCounts(
+        np.concatenate([terms.row, terms.row[again]]),
+        np.concatenate([2 * places, 2 * places[again] + 1], dtype=np.int32),
+        np.concatenate([np.ones_like(terms.count), terms.count[again] - 1]),
+    )
+
+
+def _known_terms(vocabulary: np.ndarray, texts: pa.Array) -> TermCounts:
+    terms = _slotted(vocabulary, _hashed_terms(texts))
+    return TermCounts(*(part[terms.slot < 2 * len(vocabulary)] for part in terms))
 
 
-def _unit_weights(terms: TermCounts, idf: np.ndarray) -> np.ndarray:
-    weights = (1 + np.log(terms.count)) * idf[terms.slot]
-    return weights / np.sqrt(np.bincount(terms.row, weights**2))[terms.row]
+def _unit_vectors(terms: TermCounts, weights: np.ndarray, count: int) -> Vectors:
+    entries = (1 + np.log(terms.count)) * weights[terms.slot]
+    entries /= np.sqrt(np.bincount(terms.row, entries**2))[terms.row]
+    return Vectors(count, terms.row, terms.slot, entries)
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """The sorted hashes of the terms that toxic examples use or repeat far more, by a G-test.
+def _telling_slots(terms: TermCounts, labels: np.ndarray, width: int) -> np.ndarray:
+    """Mark both slots of the terms that toxic examples use or repeat far more, by a G-test.
 
     An insult of a language with few labels is no more significant than words that occur in toxic
     examples by chance. Those examples hold a stronger term as well, however, so a doubtful term is
     taken only if it is the strongest in most of the toxic examples that use it.
     """
-    examples, all_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
 
-    def distinct_terms(texts: pa.Array) -> list[np.ndarray]:
-        rows, hashes = _term_hashes(texts)
-        counted = (np.unique_counts(each) for each in by_row(hashes, rows, len(texts)))
-        return [np.concatenate([used, used[counts > 1] | 1]) for used, counts in counted]
+    def likelihood(*counts: np.ndarray) -> np.ndarray:
+        return sum(n * np.log(np.maximum(n, 1) / np.maximum(sum(counts), 1)) for n in counts)
 
-    def likelihood(toxic: Column, clean: Column) -> Column:
-        parts = (F.when(n > 0, n * F.log(n / (toxic + clean))).otherwise(0) for n in (toxic, clean))
-        return sum(parts)
-
-    terms = sample.withColumn("term", F.explode(map_texts(distinct_terms, "array<long>")))
-    counts = terms.groupBy("term").agg(
-        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
-    )
-    toxic, clean = F.col("toxic"), F.col("clean")
-    other_toxic, other_clean = all_toxic - toxic, examples - all_toxic - clean
-    gain = 2 * (
-        likelihood(toxic, clean)
-        + likelihood(other_toxic, other_clean)
-        - likelihood(toxic + other_toxic, clean + other_clean)
-    )
+    rows, slots = (part[labels[terms.row] == 1] for part in terms[:2])
+    toxic = np.bincount(slots, minlength=width)
+    clean = np.bincount(terms.slot, minlength=width) - toxic
+    all_toxic, all_clean = labels.sum(), len(labels) - labels.sum()
+    others = all_toxic - toxic, all_clean - clean
+    gain = 2 * (likelihood(toxic, clean) + likelihood(*others) - likelihood(all_toxic, all_clean))
     # More examples bring more terms to test, and so more that pass a fixed bar by chance.
-    bar = log(examples + 1)
-    strong = toxic * other_clean > _MIN_ODDS_RATIO * clean * other_toxic
-    candidates = counts.where(strong & (gain > _DOUBTFUL_GAIN * bar)).withColumn("gain", gain)
-    best = (
-        terms.where(F.col("label") == 1)
-        .join(candidates, "term")
-        .withColumn("leads", F.col("gain") == F.max("gain").over(Window.partitionBy("doc_id")))
-        .groupBy("term", "gain")
-        .agg((2 * F.count_if("leads") > F.count("*")).alias("mostly_leads"))
-        .where(F.col("mostly_leads") | (F.col("gain") > _SURE_GAIN * bar))
-        .orderBy(F.desc("gain"), "term")
-        .limit(max_terms)
-    )
-    return np.unique(np.array([row.term & ~1 for row in best.collect()], np.int64))
+    bar = np.log(len(labels) + 1)
+    strong = toxic * others[1] > _MIN_ODDS_RATIO * clean * others[0]
+    gain *= strong & (gain > _DOUBTFUL_GAIN * bar)
+    strongest = np.zeros(len(labels))
+    np.maximum.at(strongest, rows, gain[slots])
+    leads = np.bincount(slots[gain[slots] == strongest[rows]], minlength=width)
+    telling = (gain > _SURE_GAIN * bar) | ((gain > 0) & (2 * leads > toxic))
+    return telling.reshape(-1, 2).any(axis=1).repeat(2)
 
 
-def _vote(labels: np.ndarray, cosines: np.ndarray) -> float:
-    """The toxic share of the neighbours, whose weight falls with their cosine distance."""
-    weights = cosines**2
-    return float(weights @ labels / (weights.sum() + _DOUBT))
+def _votes(queries: int, rows: np.ndarray, labels: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    """The toxic share of each row's neighbours, whose weight falls with their cosine distance."""
+    toxic, total = (np.bincount(rows, cosines**2 * share, queries) for share in (labels, 1))
+    return toxic / (total + _DOUBT)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The vocabulary with its weights, the indexed examples, and the curve from votes to scores."""
+    """The examples' terms with their weights, their index, and the curve from votes to scores."""
 
     vocabulary: np.ndarray
-    idf: np.ndarray
+    weights: np.ndarray
     index: BlockMaxIndex
     doc_ids: np.ndarray
     labels: np.ndarray
     neighbours: int
     calibration: Calibration
 
-    def vectors(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The slots and weights of each text's unit vector."""
-        terms = _known_terms(self.vocabulary, texts)
-        parts = terms.slot, _unit_weights(terms, self.idf)
-        return list(zip(*(by_row(part, terms.row, len(texts)) for part in parts)))
-
-    def judge(self, slots: np.ndarray, weights: np.ndarray) -> tuple[float, list[tuple]]:
-        """A vector's score, and the id, label and cosine of each neighbour."""
-        if not len(slots):
-            return float(self.calibration(0.0)), []
-        found, cosines = self.index.nearest(slots, weights, self.neighbours)
-        labels = self.labels[found]
-        evidence = zip(self.doc_ids[found].tolist(), labels.tolist(), cosines.tolist())
-        return float(self.calibration(_vote(labels, cosines))), list(evidence)
+    def judge(self, texts: pa.Array) -> pa.Array:
+        """Each text's score, and the id, label and cosine of each of its neighbours."""
+        terms = _slotted(self.vocabulary, _hashed_terms(texts))
+        vectors = _unit_vectors(terms, self.weights, len(texts))
+        rows, found, cosines = self.index.nearest(vectors, self.neighbours)
+        scores = self.calibration(_votes(len(texts), rows, self.labels[found], cosines))
+        fields = self.doc_ids[found], self.labels[found], np.minimum(cosines, 1)
+        neighbours = pa.StructArray.from_arrays(fields, ["doc_id", "label", "cosine"])
+        evidence = pa.ListArray.from_arrays(rows.searchsorted(range(len(texts) + 1)), neighbours)
+        return pa.StructArray.from_arrays([scores, evidence], ["score", "evidence"])
+
+
+def _collect_examples(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, _Terms]:
+    """The ids, labels and terms of a bounded sample, in the order of the ids."""
+
+    def listed(texts: pa.Array) -> list[tuple]:
+        terms = _hashed_terms(texts)
+        rows, *parts = (part[np.argsort(terms.row, kind="stable")] for part in terms)
+        return list(zip(*(by_row(part, rows, len(texts)) for part in parts)))
+
+    counted = annotate(sample, listed, "terms array<long>, counts array<int>")
+    table = counted.drop("text").toArrow().sort_by("doc_id")
+    terms, counts = table["terms"].combine_chunks(), table["counts"].combine_chunks()
+    parts = terms.value_parent_indices().cast("int32"), terms.flatten(), counts.flatten()
+    examples = _Terms(*(part.to_numpy() for part in parts))
+    return table["doc_id"].to_numpy(), table["label"].to_numpy(), examples
+
+
+def _votes_of_the_others(
+    index: BlockMaxIndex, examples: Vectors, labels: np.ndarray, neighbours: int
+) -> np.ndarray:
+    votes = np.zeros(len(labels))
+    for first in range(0, len(labels), _QUERIES_AT_A_TIME):
+        own = np.arange(len(labels))[first : first + _QUERIES_AT_A_TIME]
+        held = (examples.row >= first) & (examples.row <= own[-1])
+        rows, slots, weights = (part[held] for part in examples[1:])
+        queries = Vectors(len(own), rows - first, slots, weights)
+        rows, found, cosines = index.nearest(queries, neighbours, without=own)
+        votes[own] = _votes(len(own), rows, labels[found], cosines)
+    return votes
 
 
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     neighbours: int = NEIGHBOURS,
+    emphasis: float = EMPHASIS,
 ) -> ToxicityModel:
-    """Fit on at most ``max_examples`` documents with a ``label``, where 1 means toxic.
+    """Index all terms of at most ``max_examples`` documents with a ``label``; 1 means toxic.
 
-    The examples choose up to ``max_terms`` terms, whose weights come from all documents. Scores
-    are calibrated on the vote that each example gets from the others. See ``labelled_sample`` for
-    odd labels.
+    Their frequencies are counted in all documents. Any other term can match no example, and only
+    lengthens a vector, as the rarest of terms. Scores are calibrated on the vote that each example
+    gets from the others. See ``labelled_sample`` for odd labels.
     """
-    sample = materialize(labelled_sample(docs, labels, max_examples))
-    vocabulary = _telling_terms(sample, max_terms)
-    counter = partial(_known_terms, vocabulary)
-    idf = inverse_document_frequencies(docs, counter, 2 * len(vocabulary))
-    doc_ids, known, terms = collect_examples(sample, counter)
-    weights = _unit_weights(terms, idf)
-    index = BlockMaxIndex(terms.row, terms.slot, weights, len(idf))
-
-    votes = np.zeros(len(known))
-    vectors = zip(*(by_row(part, terms.row, len(known)) for part in (terms.slot, weights)))
-    for example, (slots, own_weights) in enumerate(vectors):
-        if len(slots):
-            found, cosines = index.nearest(slots, own_weights, neighbours, without=example)
-            votes[example] = _vote(known[found], cosines)
+    doc_ids, known, terms = _collect_examples(labelled_sample(docs, labels, max_examples))
+    vocabulary = np.unique(terms.term)
+    terms, width = _slotted(vocabulary, terms), 2 * (len(vocabulary) + 1)
+    weights = inverse_document_frequencies(docs, partial(_known_terms, vocabulary), width)
+    weights[_telling_slots(terms, known, width)] *= emphasis
+    examples = _unit_vectors(terms, weights, len(known))
+    index = BlockMaxIndex(examples, width)
+    votes = _votes_of_the_others(index, examples, known, neighbours)
     calibration = fit_calibration(votes, known) if known.any() else Calibration(0.0, -np.inf)
-    return ToxicityModel(vocabulary, idf, index, doc_ids, known, neighbours, calibration)
+    return ToxicityModel(vocabulary, weights, index, doc_ids, known, neighbours, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the chance that the text is toxic, and ``evidence``, its nearest examples.
 
     Both depend on the text alone, and nothing is shuffled. Equally near examples go by id. A text
-    without a telling term, such as an empty one, has no evidence and the score of a vote of zero.
-    Null counts as empty. If no example was toxic, every score is 0.
+    that shares no term with any example, such as an empty one, has no evidence and the score of a
+    vote of zero. Null counts as empty. If no example was toxic, every score is 0.
 
     Every row is handled alike, however long, repeated or lacking in id, and an empty table stays
     empty. Input columns with the names of the results are replaced.
     """
     shared = share(docs.sparkSession, model)
-
-    def verdicts(texts: pa.Array) -> list[tuple]:
-        return [shared.value.judge(*vector) for vector in shared.value.vectors(texts)]
-
-    return annotate(docs, verdicts, _VERDICT)
+    return annotate(docs, lambda texts: shared.value.judge(texts), _VERDICT)

@@ -1,16 +1,20 @@
 """The nearest-neighbour classifiers. The insults and the spoilt texts are made up for the tests."""
 
+import math
 import random
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
-from chartloom.llm.block_max import BlockMaxIndex
+from chartloom.llm.block_max import BlockMaxIndex, Vectors
 from chartloom.llm.examples import labelled_sample, training_labels
 from chartloom.llm.quality import MIN_SCORE, fit_quality_model, score_quality
-from chartloom.llm.toxicity import TOXIC_SCORE, fit_toxicity_model, score_toxicity
+from chartloom.llm.toxicity import STEM_BYTES, TOXIC_SCORE, fit_toxicity_model, score_toxicity
 from tests.compare import rows_of
 from tests.llm.corpus import LABELS, ODD_ROWS, prose, tuples
 
@@ -60,35 +64,67 @@ def test_a_quarter_of_the_labels_is_held_out(spark):
     assert training_labels(labels, "toxic").count() == pytest.approx(3000, abs=60)
 
 
-@pytest.mark.parametrize("block_size", [1, 7, 64])
-def test_the_block_max_search_is_exact_also_with_ties(block_size):
+@pytest.mark.parametrize("block_size, long_list", [(1, 1), (7, 48), (64, 1), (64, 1000)])
+def test_the_block_max_search_is_exact_also_with_ties(block_size, long_list):
+    def sparse(matrix):
+        return Vectors(len(matrix), *matrix.nonzero(), matrix[matrix > 0])
+
     chance = np.random.default_rng(block_size)
-    vectors = chance.integers(1, 4, (600, 30)) * (chance.random((600, 30)) < 0.08) / 4
-    index = BlockMaxIndex(*vectors.nonzero(), vectors[vectors > 0], 30, block_size)
+    vectors = chance.integers(1, 4, (600, 30)) * (chance.random((600, 30)) < 0.08) / 16
+    index = BlockMaxIndex(sparse(vectors), 30, block_size, long_list)
+    queries, found, scores = index.nearest(sparse(vectors[:200]), 5, without=np.arange(200))
     for number, query in enumerate(vectors[:200]):
-        products = vectors @ query
+        products, own = vectors @ query, queries == number
         products[number] = 0
-        expected = [k for k in np.argsort(-products, kind="stable")[:5] if products[k] > 0]
-        found, scores = index.nearest(np.flatnonzero(query), query[query > 0], 5, without=number)
-        assert (found.tolist(), scores.tolist()) == (expected, products[expected].tolist())
+        best = [k for k in np.argsort(-products, kind="stable")[:5] if products[k] > 0]
+        assert (found[own].tolist(), scores[own].tolist()) == (best, products[best].tolist())
+
+
+def plain_terms(text):
+    """How often a text uses each word or stem for the first time, and how often again."""
+    words = [word.encode() for word in regex.findall(r"[\pL\pM\pN]+", (text or "").lower())]
+    uses = Counter(words + [word[:n] for word in words for n in STEM_BYTES if len(word) > n])
+    return {(term, 0): 1 for term in uses} | {(term, 1): n - 1 for term, n in uses.items() if n > 1}
+
+
+def test_neighbours_are_those_of_tf_idf_vectors_of_the_raw_texts(stored):
+    rows = [*ODD_ROWS, (300, prose("in pieces", 160_000), "s0"), (301, "never seen", "s0")]
+    docs, ids = stored(rows), [*range(3, 40), 103, 104]
+    labels = stored([(doc_id, doc_id % 2) for doc_id in ids], LABELS)
+    model = fit_toxicity_model(docs, labels, neighbours=5, emphasis=1)
+
+    terms = cache(plain_terms)
+    examples = {doc_id: text for doc_id, text, _ in rows if doc_id in ids}
+    indexed = {term for text in examples.values() for term, _ in terms(text)}
+    holders = Counter(use for _, text, _ in rows for use in terms(text) if use[0] in indexed)
+
+    @cache
+    def vector(text):
+        rarity = {use: 1 + math.log((1 + len(rows)) / (1 + holders[use])) for use in terms(text)}
+        weights = {use: (1 + math.log(n)) * rarity[use] for use, n in terms(text).items()}
+        length = math.hypot(*weights.values())
+        return Counter({use: weight / length for use, weight in weights.items()})
+
+    for row in rows_of(score_toxicity(docs, model)):
+        cosines = {
+            doc_id: sum(weight * vector(row["text"])[use] for use, weight in vector(text).items())
+            for doc_id, text in examples.items()
+        }
+        best = sorted(filter(cosines.get, cosines), key=lambda doc_id: -cosines[doc_id])[:5]
+        assert [(e["doc_id"], e["cosine"]) for e in row["evidence"]] == [
+            (doc_id, pytest.approx(cosines[doc_id], abs=1e-6)) for doc_id in best
+        ]
 
 
 def test_toxicity_of_unlabelled_documents_and_its_evidence(stored):
-    docs, labels, texts = corpus_with(stored, insulting, 1)
-    model = fit_toxicity_model(docs, labels, neighbours=5)
-    rows = rows_of(score_toxicity(docs, model))
+    docs, labels, _ = corpus_with(stored, insulting, 1)
+    rows = rows_of(score_toxicity(docs, fit_toxicity_model(docs, labels, neighbours=5)))
     assert_scores_follow_the_text_alone(rows)
-
-    dense = np.zeros((400, len(model.idf)))
-    for row, (slots, weights) in zip(dense, model.vectors(pa.array(texts))):
-        row[slots] = weights
-    holders = np.count_nonzero(dense, axis=0)
-    assert model.idf == pytest.approx(1 + np.log((1 + len(rows)) / (1 + holders)))
     for row in rows:
         if (row["doc_id"] or 0) >= 1300:
-            assert (row["score"] >= TOXIC_SCORE) == (row["doc_id"] % 5 == 0)
-            cosines = np.sort(dense[:300] @ dense[row["doc_id"] - 1000])[::-1][:5]
-            assert [e["cosine"] for e in row["evidence"]] == pytest.approx(cosines[cosines > 0])
+            toxic = row["doc_id"] % 5 == 0
+            assert (row["score"] >= TOXIC_SCORE) == toxic
+            assert [neighbour["label"] for neighbour in row["evidence"]] == [toxic] * 5
 
 
 def test_a_rare_insult_is_learned_but_not_a_word_that_merely_accompanies_insults(stored):
