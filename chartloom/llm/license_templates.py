@@ -3,7 +3,8 @@
 from typing import NamedTuple
 
 # What a license allows, from the least to the most restrictive.
-USAGES = ("permissive", "share_alike", "no_derivatives", "non_commercial", "reserved")
+# A conditional grant comes with limits of its own, which a person has to read.
+USAGES = "permissive share_alike conditional no_derivatives non_commercial reserved".split()
 
 
 class Template(NamedTuple):
@@ -82,6 +83,13 @@ TEMPLATES = (
         for version in ([], ["3.0"], ["4.0"])
         for opening in (f"Licensed under CC {short}", f"Licensed under Creative Commons {name}")
     ),
+    *(
+        Template("-".join(["CC", short, *version]), usage, " ".join([title, *version]))
+        for short, name, usage in _COMMONS
+        for version in ([], ["3.0"], ["4.0"])
+        for title in (f"CC {short}", f"Creative Commons {name}")
+        if version or title != "CC BY"
+    ),
     Template("MIT", "permissive", _MIT),
     Template("ISC", "permissive", _ISC),
     Template("Apache-2.0", "permissive", _APACHE),

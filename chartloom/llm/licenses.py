@@ -2,17 +2,16 @@
 
 The text around legal words is cut into blocks. A block that holds a notice shrinks a lot when that
 notice's template serves zstandard as a raw dictionary, so the templates are ranked by the bytes
-that they save. As "CC BY 4.0" and "CC BY-NC 4.0" compress almost alike, and look-alikes nearby can
-cancel what a template saves, the ranking rules none out: every template whose words the block holds
-is compared with it word by word.
+that they save. The winner is confirmed by its exact differences in wording. If it is refused, as
+for a negation or another version, the next in rank gets its turn, and so on to the last.
 """
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import cached_property
-from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,6 +19,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
 from chartloom.llm.license_templates import TEMPLATES, USAGES, Template
 from chartloom.llm.tasks import map_texts, share
@@ -29,26 +29,53 @@ MIN_SIMILARITY = 0.9
 # Every template must hold one of these, and no part of it may lie beyond their reach.
 _CUES = (
     r"(?i)licen[cs]|copyright|rights\W+reserved|permi(?:ssion|t)|redistribut|public\W+domain"
-    r"|(?:released|distributed|published|available)\W+under"
+    r"|(?:released|distributed|published|available)\W+under|\bcc\W+by\b|creative\W+commons"
 )
 _REACH = 320
+# The words on either side of a winner in which a close relative could differ from it.
+_MARGIN = 4
 _LEVEL = 5
+# zstandard stores a block as it is unless it gains enough, which would hide a small saving.
+_PADDING = bytes(1024)
 
+# Notions that are written as one word or as several, and the word that stands for each.
+_COMPOUNDS = {
+    "license_label": r"spdx-license-identifier|licen[cs]e(?= ?:)",
+    "not": r"cannot|[a-z]{2,6}n['’]t",
+    "noncommercial": r"non\W{0,3}commercial",
+    "noderivatives": r"no\W{0,3}deriv(?:ative)?s?(?:\W{1,3}works)?",
+    "sharealike": r"share\W{0,3}alike",
+}
 _WORD = re.compile(
-    r"(?i)(?:v(?:ersion)?\W{0,4}(?=\d))?(spdx-license-identifier|[al]?gpl|[^\W\d_]+|\d+(?:\.\d+)*)"
+    "".join(rf"(?P<{word}>{pattern})\b|" for word, pattern in _COMPOUNDS.items())
+    + r"(?:v(?:ersion)?\W{0,4}(?=\d))?(?P<plain>[al]?gpl|[^\W\d_]+|\d+(?:\.\d+)*)"
+    + r"(?:(?<=\d)-(?:only|or-later))?",
+    re.IGNORECASE,
 )
+# The rest of an SPDX expression, in which each operator introduces a further license.
+_EXPRESSION = re.compile(r" ?:[ (]*[\w.+-]+(?:[ )]+(?:AND|OR|WITH)[ (]+[\w.+-]+)*")
+_SENTENCE_END = re.compile(r"(?<!\bv)[.!?]\s|\n\W*\n|\n\W*(?=[A-Z][a-z])")
 # Words that say the same in a notice, and words that say nothing.
 _SPELLINGS = {
-    "spdx-license-identifier": "licensed under",
+    "license_label": "license licensed under",
+    "license_operator": "licensed under",
     "licence": "license",
-    "noderivs": "noderivatives",
     **dict.fromkeys(["licenced", "released", "distributed", "published", "available"], "licensed"),
     **dict.fromkeys(["a", "an", "the", "of", "terms"], ""),
 }
 # Words that make another license of a notice when they are added or left out.
 _NEGATIONS = {"not", "never", "longer"}
-_RESTRICTIONS = {"nc", "nd", "sa", "non", "noncommercial", "noderivatives", "sharealike", "share"}
+_RESTRICTIONS = {"nc", "nd", "sa", "noncommercial", "noderivatives", "sharealike"}
 _DECISIVE = _NEGATIONS | _RESTRICTIONS | {"no", "only", "commercial", "lesser", "affero"}
+# Words that narrow a grant if they stand beside it in its sentence, and the usage that remains.
+_LIMITS = {
+    **dict.fromkeys(["nc", "noncommercial", "nonprofit"], "non_commercial"),
+    **dict.fromkeys(["nd", "noderivatives"], "no_derivatives"),
+    **dict.fromkeys(
+        "only except unless provided prohibited forbidden commercial proprietary".split(),
+        "conditional",
+    ),
+}
 _NOTICES = """array<struct<start: long, end: long, license: string, usage: string,
     reduction: double, similarity: double, missing: array<string>, added: array<string>>>"""
 
@@ -67,13 +94,61 @@ class _Wording(NamedTuple):
         return 2 * self.matched / (2 * self.matched + len(self.missing) + len(self.added))
 
 
+_Winner = tuple[Template, float, _Wording]
+
+
+class _Notice(NamedTuple):
+    """A confirmed notice, as ``scan_licenses`` describes it."""
+
+    start: int
+    end: int
+    license: str
+    usage: str
+    reduction: float
+    similarity: float
+    missing: list[str]
+    added: list[str]
+
+
 def _words(text: str, start: int, end: int) -> list[tuple[str, int, int]]:
     """The words of a stretch in their normal spelling, each with its offsets."""
-    return [
-        (word, *match.span())
-        for match in _WORD.finditer(text, start, end)
-        for word in _SPELLINGS.get(match[1].lower(), match[1].lower().removesuffix(".0")).split()
-    ]
+    words, expression_end = [], 0
+    for match in _WORD.finditer(text, start, end):
+        word = (match["plain"] or match.lastgroup).lower()
+        if word == "license_label" and (expression := _EXPRESSION.match(text, match.end())):
+            expression_end = expression.end()
+        elif match[0] in ("AND", "OR") and match.end() < expression_end:
+            word = "license_operator"
+        spelling = _SPELLINGS.get(word, word.removesuffix(".0"))
+        words += [(part, *match.span()) for part in spelling.split()]
+    return words
+
+
+def _coded(words: Sequence[str]) -> bytes:
+    """Eight bytes for each word, so that an "NC" or a version weighs as much as any other."""
+    return b"".join(xxh64_digest(word.encode()) for word in words)
+
+
+def _in_their_sentences(text: str, notices: Sequence[_Notice]) -> Iterator[_Notice]:
+    """The notices that their sentence does not deny, with the usage that it leaves them."""
+    starts = [notice.start for notice in notices]
+
+    def other_words(start: int, end: int) -> list[str]:
+        found = ((word, at, bisect_right(starts, at)) for word, at, _ in _words(text, start, end))
+        return [word for word, at, begun in found if not begun or notices[begun - 1].end <= at]
+
+    for notice in notices:
+        first, last = max(0, notice.start - _REACH), notice.end + _REACH
+        for earlier in _SENTENCE_END.finditer(text, first, notice.start + 2):
+            first = earlier.end()
+        last = next((m.start() for m in _SENTENCE_END.finditer(text, notice.end, last)), last)
+        before, around = other_words(first, notice.start), other_words(first, last)
+        if notice.usage == "reserved" or _NEGATIONS.isdisjoint(before):
+            limits = [_LIMITS[word] for word in around if word in _LIMITS]
+            # A later denial, or a further license that no template knows, also needs reading.
+            if {"licensed", "under"} <= set(around) or _NEGATIONS.intersection(around):
+                limits.append("conditional")
+            yield notice._replace(usage=max([notice.usage, *limits], key=USAGES.index))
 
 
 def _compare(template: Sequence[str], block: Sequence[str], start: int, end: int) -> _Wording:
@@ -103,21 +178,18 @@ class _Scanner:
         self._templates = templates
         self._wordings = [[w for w, *_ in _words(t.text, 0, len(t.text))] for t in templates]
         self._counts = [Counter(words) for words in self._wordings]
-        self._pairs = {pair for words in self._wordings for pair in pairwise(words)}
         self._overlap = 2 * max(map(len, self._wordings))
         self._min_similarity = min_similarity
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
         """One with a dictionary that is of no help, then one for each template."""
-        contents = [bytes(64), *(" ".join(words).encode() for words in self._wordings)]
+        contents = [_coded(["", " "]), *map(_coded, self._wordings)]
         raw = (zstandard.ZstdCompressionDict(c, zstandard.DICT_TYPE_RAWCONTENT) for c in contents)
         return [zstandard.ZstdCompressor(_LEVEL, dict_data=dictionary) for dictionary in raw]
 
     def _savings(self, words: Sequence[str]) -> list[int]:
-        # Word pairs of no template save next to nothing, and add noise from entropy coding.
-        paired = [k for k, pair in enumerate(pairwise(words)) if pair in self._pairs]
-        data = " ".join(words[k] for k in sorted({*paired, *(k + 1 for k in paired)})).encode()
+        data = _coded(words) + _PADDING
         alone, *helped = (len(compressor.compress(data)) for compressor in self._compressors)
         return [alone - size for size in helped]
 
@@ -159,40 +231,48 @@ class _Scanner:
             stretches += [(wording.last + 1, end), (start, wording.first)]
         return None
 
-    def _best(self, words: Sequence[str]) -> tuple[Template, float, _Wording] | None:
-        """The confirmed template that covers most; among equals, the one that compresses best."""
-        counts = Counter(words)
+    def _ranking(self, words: Sequence[str]) -> list[tuple[int, float]]:
+        """All templates by number, with their reductions of the block, the most telling first."""
         savings = self._savings(words)
         reductions = [saved / own for saved, own in zip(savings, self._own_savings)]
         # Bytes alone would favour long templates that fit in part, and shares alone short ones.
-        ranking = sorted(
-            (entry for entry in enumerate(reductions) if self._may_match(entry[0], counts)),
-            key=lambda entry: -savings[entry[0]] * abs(entry[1]),
-        )
-        confirmed = [
-            (self._templates[number], reduction, wording)
-            for number, reduction in ranking
-            if (wording := self._confirmed(number, words))
-        ]
-        return max(confirmed, key=lambda each: each[2].matched * each[2].similarity, default=None)
-
-    def notices(self, text: str) -> list[tuple]:
+        return sorted(enumerate(reductions), key=lambda entry: -savings[entry[0]] * abs(entry[1]))
+
+    def _first_confirmed(self, words: Sequence[str]) -> _Winner | None:
+        """The highest in rank of the templates that the block's wording confirms."""
+        counts = Counter(words)
+        for number, reduction in self._ranking(words):
+            if self._may_match(number, counts) and (wording := self._confirmed(number, words)):
+                return self._templates[number], reduction, wording
+        return None
+
+    def _winner(self, words: Sequence[str]) -> _Winner | None:
+        """Other notices in a block blur what a word saves, so the place found is ranked again."""
+        if not (leader := self._first_confirmed(words)):
+            return None
+        start, end = max(0, leader[2].first - _MARGIN), leader[2].last + 1 + _MARGIN
+        template, reduction, wording = self._first_confirmed(words[start:end]) or leader
+        shift = 0 if wording is leader[2] else start
+        moved = wording._replace(first=wording.first + shift, last=wording.last + shift)
+        return template, reduction, moved
+
+    def notices(self, text: str) -> list[_Notice]:
         """The text's confirmed notices in order, without those that lie within another."""
         found, blocks = [], list(self._blocks(text))
         while blocks:
             block = blocks.pop()
-            if block and (best := self._best([word for word, *_ in block])):
-                (name, usage, _), reduction, wording = best
+            if block and (winner := self._winner([word for word, *_ in block])):
+                (name, usage, _), reduction, wording = winner
                 span = block[wording.first][1], block[wording.last][2]
                 differences = wording.similarity, wording.missing, wording.added
-                found.append((*span, name, usage, round(reduction, 3), *differences))
+                found.append(_Notice(*span, name, usage, round(reduction, 3), *differences))
                 rests = block[: wording.first], block[wording.last + 1 :]
-                blocks += [r for r in rests if r and re.search(_CUES, text[r[0][1] : r[-1][2]])]
+                blocks += [rest for rest in rests if re.search(_CUES, " ".join(w[0] for w in rest))]
         outermost = []
-        for notice in sorted(found, key=lambda notice: (notice[0], -notice[1])):
-            if not outermost or notice[1] > outermost[-1][1]:
+        for notice in sorted(found, key=lambda notice: (notice.start, -notice.end)):
+            if not outermost or notice.end > outermost[-1].end:
                 outermost.append(notice)
-        return outermost
+        return list(_in_their_sentences(text, outermost))
 
 
 def scan_licenses(
@@ -205,7 +285,8 @@ def scan_licenses(
     A notice has its offsets, its ``reduction`` (the bytes that its template saved, relative to
     what the template saves on itself) and the words that are ``missing`` or ``added``. It is
     confirmed if its wording is ``min_similarity`` alike and differs in no version, negation or
-    restriction. Equally good templates go by their order.
+    restriction. Templates that compress equally well go by their order. A notice counts for nothing
+    if its sentence denies it, and its ``usage`` is narrowed if the sentence adds a limit.
 
     ``usage`` is the most restrictive among the licenses granted, "reserved" if rights are only
     reserved, and null, with empty lists, for a text without a notice, such as an empty or null one.

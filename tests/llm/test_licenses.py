@@ -1,9 +1,12 @@
 """License notices are found within other text, and told from their look-alikes."""
 
+import operator
+import random
+
 import pytest
 
 from chartloom.llm.license_templates import TEMPLATES, Template
-from chartloom.llm.licenses import scan_licenses
+from chartloom.llm.licenses import MIN_SIMILARITY, _Scanner, scan_licenses
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_ROWS, prose, tuples
 
@@ -13,7 +16,28 @@ STATEMENTS = {
     "// SPDX-License-Identifier: MIT": (["MIT"], "permissive"),
     "LICENSED!! UNDER!! CC!! BY-NC!! 4.0.!!": (["CC-BY-NC-4.0"], "non_commercial"),
     "Photo licensed under CC BY-NC-SA 2.5": (["CC-BY-NC-SA"], "non_commercial"),
-    "Licensed under Creative Commons Attribution Non-Commercial": ([], None),
+    "Licensed under Creative Commons Attribution Non-Commercial": (["CC-BY-NC"], "non_commercial"),
+    "licensed under a Creative Commons Attribution-No Derivative Works 3.0 United States License": (
+        ["CC-BY-ND-3.0"],
+        "no_derivatives",
+    ),
+    "Licensed under Creative Commons Attribution-Noncommercial-Share Alike 3.0": (
+        ["CC-BY-NC-SA-3.0"],
+        "non_commercial",
+    ),
+    "Creative Commons Attribution-Share Alike 3.0 Unported": (["CC-BY-SA-3.0"], "share_alike"),
+    "A photo (CC BY-NC-SA 4.0)": (["CC-BY-NC-SA-4.0"], "non_commercial"),
+    "License: MIT": (["MIT"], "permissive"),
+    "License: CC BY-NC 4.0": (["CC-BY-NC-4.0"], "non_commercial"),
+    "Released under the BSD License: see below": (["BSD"], "permissive"),
+    "SPDX-License-Identifier: MIT AND GPL-3.0-only": (["GPL-3.0", "MIT"], "share_alike"),
+    "SPDX-License-Identifier: (MIT OR ISC) AND House-1.0": (["ISC", "MIT"], "conditional"),
+    "Licensed under the MIT License for non-commercial use only": (["MIT"], "non_commercial"),
+    "For research only, it is released under the MIT License.": (["MIT"], "conditional"),
+    "It is not much. Licensed under the MIT License. Only joking.": (["MIT"], "permissive"),
+    "This file may not be distributed under the MIT License": ([], None),
+    "It isn't at present licensed under CC BY 4.0": ([], None),
+    "Please cc by email.": ([], None),
     "Distributed under the terms of the GPLv2": (["GPL-2.0"], "share_alike"),
     "All rights reserved.": (["All-Rights-Reserved"], "reserved"),
     "All rights reserved. Licensed under MIT.": (["All-Rights-Reserved", "MIT"], "permissive"),
@@ -57,7 +81,7 @@ def test_differences_are_reported_and_restrictions_refused(stored):
 def test_look_alikes_hide_no_notice_beside_them(stored):
     # These sentences are made up for the test, and none states a license.
     look_alikes = [
-        "Licensed under Creative Commons Attribution Non-Commercial",
+        "It was never licensed under Creative Commons Attribution Non-Commercial",
         "This is not licensed under the MIT License",
         "It is free software: you can redistribute it and/or modify it",
     ]
@@ -75,9 +99,36 @@ def test_a_long_run_of_notices_loses_none(stored):
     assert len(row["notices"]) == 150
 
 
-def test_own_templates(stored):
+class Exhaustive(_Scanner):
+    """Compares every template word by word, without any compression."""
+
+    def _winner(self, words):
+        wordings = ((one, 0.0, self._confirmed(n, words)) for n, one in enumerate(self._templates))
+        confirmed = [each for each in wordings if each[2]]
+        return max(confirmed, key=lambda each: each[2].matched * each[2].similarity, default=None)
+
+
+class Reversed(_Scanner):
+    def _ranking(self, words):
+        return super()._ranking(words)[::-1]
+
+
+def test_the_ranking_finds_what_an_exhaustive_comparison_does_and_its_reverse_does_not():
+    def found(kind):
+        scanner = kind(TEMPLATES, MIN_SIMILARITY)
+        return [[notice[2:4] for notice in scanner.notices(text)] for text in texts]
+
+    chance = random.Random(0)
+    wordings = [*STATEMENTS, *(each.text for each in TEMPLATES)]
+    texts = [f". {prose(n, 30)}. ".join(chance.sample(wordings, n % 3 + 1)) for n in range(300)]
+    assert found(_Scanner) == found(Exhaustive)
+    assert sum(map(operator.ne, found(Reversed), found(_Scanner))) > len(texts) / 3
+
+
+def test_own_templates_of_which_the_first_wins_a_tie(stored):
     own = Template("House", "reserved", "Copyright of the house, for staff eyes alone")
-    assert scanned(stored, [f"x {own.text} y"], templates=[own])[0]["licenses"] == ["House"]
+    tied = [own, own._replace(license="Annex")]
+    assert scanned(stored, [f"x {own.text} y"], templates=tied)[0]["licenses"] == ["House"]
     with pytest.raises(ValueError, match="legal word"):
         scanned(stored, [], templates=[own._replace(text="for staff eyes alone")])
 
