@@ -5,6 +5,9 @@
 The text model is naive Bayes over byte n-grams. The other two factors are estimated from what that
 model says about all the other pages: how often each declaration is true, and which languages a host
 uses, smoothed towards its domain, its address suffix and finally the whole crawl.
+
+One further class, "und", stands for all languages that the text model was not taught. Where it
+wins, the page's declaration or address suffix may name the language.
 """
 
 import re
@@ -12,6 +15,7 @@ from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from html import unescape
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,7 @@ from chartloom.operators.skew import salted_join, salts, with_salt
 from chartloom.sources.scratch import materialize
 
 MAX_LANGUAGES = 256
+UNKNOWN = "und"
 
 # Country suffixes and the language that most of their sites use.
 SUFFIX_LANGUAGES = {
@@ -38,6 +43,7 @@ SUFFIX_LANGUAGES = {
 
 _GRAM_BYTES = 4
 _SLOT_BITS = 17
+_GRAMS_AT_A_TIME = 1 << 20
 _BLANK = ord(" ")
 _LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else _BLANK for b in range(256))
 # The share of each language's n-grams that is taken to come from any language.
@@ -52,7 +58,8 @@ _NAME_END = r"(?=[\s>])(?![^<>]*+(?<=/)>)"
 # As in a browser, a comment, script or style that is never closed runs to the end of the page.
 _HIDDEN = rf"(?is)<!--.*?(?:-->|\z)|<(script|style){_NAME_END}.*?(?:</\1\s*>|\z)"
 _MARGIN_TAG = re.compile(rf"(?ai)<(/?)(nav|footer|aside){_NAME_END}")
-_MARKUP = re.compile(r"(?a)<[^<>]*+>|&#?\w{1,10};")
+_MARKUP = re.compile(r"<[^<>]*+>")
+_REFERENCE = re.compile(r"(?a)&#?\w{1,32};")
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b(?=[^<>]*?content-language)[^<>]*?\scontent\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
@@ -61,28 +68,32 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*+:(?=//))?(?://)?(?:[^/?#@]*+@)?([^/?#:\s]*)"
 _DOMAIN = r"(?<![^.])[^.]++\.(?:(?:com?|org|net|ac|edu|gov)\.[a-z]{2}|[^.]++)$"
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row and hashed slot of every n-gram with a letter; all else counts as a blank."""
     parts, gap = as_bytes(plain_lower(texts)), b" " * _GRAM_BYTES
+    bounds = np.cumsum([0, *(len(part) + _GRAM_BYTES for part in parts)])
     data = gap.join([b"", *parts, b""]).translate(_LETTERS_ONLY)
-    grams = np.ndarray(len(data) - _GRAM_BYTES, "<u4", data, strides=1).copy()
-    rows = np.repeat(np.arange(len(parts)), [len(part) + _GRAM_BYTES for part in parts])
-    lettered = grams != int.from_bytes(gap)
-    return rows[lettered], (grams[lettered] * np.uint32(0x9E3779B1)) >> (32 - _SLOT_BITS)
+    for start in range(0, bounds[-1], _GRAMS_AT_A_TIME):
+        end = min(start + _GRAMS_AT_A_TIME, bounds[-1])
+        grams = np.ndarray(end - start, "<u4", data, start, strides=1).copy()
+        rows = np.repeat(np.arange(len(parts)), np.diff(bounds.clip(start, end)))
+        lettered = grams != int.from_bytes(gap)
+        yield rows[lettered], (grams[lettered] * np.uint32(0x9E3779B1)) >> (32 - _SLOT_BITS)
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """The log-probability of each n-gram slot, with one row for each of the sorted languages."""
+    """The log-probability of each n-gram slot, with a row for each language and last for "und"."""
 
     languages: Sequence[str]
     log_chances: np.ndarray
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """One row per text. As every byte lies in several n-grams, each counts for a part."""
-        rows, slots = _grams(texts)
-        sums = [np.bincount(rows, chances.take(slots), len(texts)) for chances in self.log_chances]
-        return np.column_stack(sums) / _GRAM_BYTES
+        sums = np.zeros((len(self.languages), len(texts)))
+        for rows, slots in _grams(texts):
+            sums += [np.bincount(rows, each.take(slots), len(texts)) for each in self.log_chances]
+        return sums.T / _GRAM_BYTES
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +101,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in pc.unique(batch["language"]).to_pylist():
             for texts in slices(batch["text"].filter(pc.equal(batch["language"], language))):
-                totals[language] += np.bincount(_grams(texts)[1], minlength=1 << _SLOT_BITS)
+                for _, slots in _grams(texts):
+                    totals[language] += np.bincount(slots, minlength=1 << _SLOT_BITS)
     for language, counts in totals.items():
         slots = np.flatnonzero(counts)
         columns = np.full(len(slots), language), slots, counts[slots]
@@ -100,9 +112,11 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_text_model(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> TextModel:
     """Count the n-grams of all documents by their ``lang``; those without one are left out.
 
+    Half the n-grams of "und" are taken to be those of the taught languages, and half to be any.
     The model takes half a megabyte per language, and more than ``max_languages`` are refused.
     """
-    named = docs.where(F.col("lang") != "").select(F.lower("lang").alias("lang"), "text")
+    named = docs.select(F.lower("lang").alias("lang"), "text")
+    named = named.where(~F.col("lang").isin("", UNKNOWN))
     distinct = named.select("lang").distinct().limit(max_languages + 1)
     languages = sorted(row.lang for row in distinct.collect())
     if len(languages) > max_languages:
@@ -118,7 +132,8 @@ def fit_text_model(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> TextM
     chances[language, slot] = grams
     chances /= np.maximum(chances.sum(axis=1, keepdims=True), 1)
     anywhere = chances.sum(axis=0) / max(1, len(languages)) + 2.0**-_SLOT_BITS
-    return TextModel(languages, np.log((1 - _FOREIGN_SHARE) * chances + _FOREIGN_SHARE * anywhere))
+    taught = (1 - _FOREIGN_SHARE) * chances + _FOREIGN_SHARE * anywhere
+    return TextModel([*languages, UNKNOWN], np.log([*taught, anywhere / anywhere.sum()]))
 
 
 def _shares(weights: Column) -> Column:
@@ -162,7 +177,8 @@ def _main_text(html: str) -> str:
             # What was left open within the element ends with it.
             for starts in opened.values():
                 del starts[bisect(starts, len(parts)) :]
-    return _MARKUP.sub(" ", "".join([*parts, html[position:]]))
+    text = _MARKUP.sub(" ", "".join([*parts, html[position:]]))
+    return _REFERENCE.sub(lambda reference: unescape(reference[0]), text)
 
 
 def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
@@ -209,27 +225,31 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
 
     A page without text, as with null markup, is judged by its declaration and address. Pages
     without an address share the empty host. Repeated rows each count and each get a result. Ties
-    go to the language that sorts first, and a model without languages knows only "und". Long
-    pages are read whole, other columns are ignored, and an empty table gives no rows.
+    go to the language that sorts first, and only last to "und". Long pages are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
-    if not model.languages:
-        model = TextModel(["und"], np.zeros((1, 1 << _SLOT_BITS), np.float32))
     evidence, votes = _evidence(pages, model), _votes(model.languages)
     languages = F.lit(list(model.languages))
     totals = np.array(evidence.agg(votes).first()[0]) + 1
     overall = F.lit((totals / totals.sum()).tolist())
 
+    def if_untaught(language: Column) -> Column:
+        return F.when(~language.isin("", *model.languages), language)
+
     def leaning_to(language: Column) -> Column:
+        named = F.when(if_untaught(language).isNull(), language).otherwise(UNKNOWN)
+
         def weight(each: Column, usual: Column) -> Column:
-            return (1 - _TRUST) * usual + F.when(each == language, _TRUST).otherwise(0.0)
+            return (1 - _TRUST) * usual + F.when(each == named, _TRUST).otherwise(0.0)
 
         return _shares(F.zip_with(languages, overall, weight))
 
     def likeliest(chances: str) -> Column:
         return languages[F.array_position(chances, F.array_max(chances)) - 1]
 
-    by_suffix = F.create_map(*(F.lit(part) for pair in SUFFIX_LANGUAGES.items() for part in pair))
-    rows = evidence.withColumn("prior", leaning_to(F.try_element_at(by_suffix, "suffix")))
+    suffixes = F.create_map(*(F.lit(part) for pair in SUFFIX_LANGUAGES.items() for part in pair))
+    by_suffix = F.try_element_at(suffixes, "suffix")
+    rows = evidence.withColumn("prior", leaning_to(by_suffix))
     for level in ("suffix", "domain", "host"):
         rows = _with_other_votes(rows, evidence, level, votes)
         rows = rows.withColumn("prior", _smoothed(F.col("prior")))
@@ -239,9 +259,11 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     by_markup = F.zip_with(_smoothed(leaning_to(F.col("declared"))), overall, lambda a, b: a / b)
     likelihood = F.zip_with(by_markup, "by_text", lambda a, b: a * b)
     posterior = _shares(F.zip_with("prior", likelihood, lambda a, b: a * b))
+    taught = F.nullif(likeliest("posterior"), F.lit(UNKNOWN))
+    untaught = (if_untaught(language) for language in (F.col("declared"), by_suffix))
     return rows.withColumn("posterior", posterior).select(
         "page_id",
-        likeliest("posterior").alias("lang"),
+        F.coalesce(taught, *untaught, F.lit(UNKNOWN)).alias("lang"),
         F.round(F.array_max("posterior"), 9).alias("confidence"),
         "host",
         F.when(F.col("has_text"), likeliest("by_text")).alias("text_lang"),

@@ -1,5 +1,7 @@
 """Text decides a page's language where there is enough; otherwise its markup and address do."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -85,8 +87,8 @@ def test_the_prior_is_smoothed_level_by_level(stored, model):
     german = [(n, "http://a.site.com", page("de", n, words=200)) for n in range(6)]
     french = [(n, "http://b.site.com", page("fr", n, words=200)) for n in range(6, 9)]
     pages = stored([*german, *french, (9, "http://b.site.com", None)], PAGES)
-    prior = np.array([7, 1, 4]) / 12
-    for counts in ([6, 0, 3], [6, 0, 3], [0, 0, 3]):
+    prior = np.array([7, 1, 4, 1]) / 13
+    for counts in ([6, 0, 3, 0], [6, 0, 3, 0], [0, 0, 3, 0]):
         prior = (counts + 10 * prior) / (sum(counts) + 10)
     ((lang, confidence),) = tuples(
         identify_languages(pages, model).where("page_id = 9"), "lang", "confidence"
@@ -94,10 +96,67 @@ def test_the_prior_is_smoothed_level_by_level(stored, model):
     assert (lang, confidence) == (model.languages[prior.argmax()], pytest.approx(prior.max()))
 
 
+def test_an_untaught_language_goes_by_its_declaration_or_suffix_or_stays_unknown(stored, model):
+    russian = prose(0, 40, "при вет мир сло во да".split())
+    as_references = "".join(f"&#{ord(character)};" for character in text_in("fr", 0))
+    cases = [
+        ("ru", "http://a.de", f'<html lang="ru">{russian}'),
+        ("ru", "http://b.ru", f'<html lang="en">{russian}'),
+        ("und", "http://c.com", russian),
+        ("zh", "http://d.cn", "这是一个为测试编造的句子"),
+        ("de", "http://e.ru", page("de", 0, declared="ru")),
+        ("fr", "http://f.de", as_references),
+    ]
+    pages = stored([(n, url, html) for n, (_, url, html) in enumerate(cases)], PAGES)
+    found = tuples(identify_languages(pages, model), "page_id", "lang")
+    assert found == [(n, lang) for n, (lang, _, _) in enumerate(cases)]
+
+
+def test_posteriors_equal_bayes_rule_worked_page_by_page(stored, model):
+    chance, usual = random.Random(0), {"a.x.de": "de", "b.x.de": "fr", "y.de": "de", "z.com": "en"}
+    crawl = []
+    for number in range(200):
+        host = chance.choice(list(usual))
+        lang = chance.choice([usual[host]] * 5 + list(SYLLABLES))
+        text = chance.choice(["", "en", "anen", text_in(lang, number, 3), text_in(lang, number, 9)])
+        crawl.append((host.split("."), chance.choice([lang, lang, "en", ""]), text))
+    by_text = np.exp(model.log_likelihoods(pa.array([text for *_, text in crawl])))
+    by_text /= by_text.sum(axis=1, keepdims=True)
+    votes = by_text * [[bool(text)] for *_, text in crawl]
+    overall = (votes.sum(axis=0) + 1) / (votes.sum() + 4)
+
+    def leaning(language):
+        weights = 0.3 * overall + 0.7 * (np.array(model.languages) == language)
+        return weights / weights.sum()
+
+    def smoothed(number, parent, alike):
+        seen = sum(votes[n] for n, other in enumerate(crawl) if n != number and alike(*other[:2]))
+        return (seen + 10 * parent) / (seen.sum() + 10)
+
+    want = []
+    for number, (host, declared, _) in enumerate(crawl):
+        prior = leaning(host[-1])
+        for depth in (1, 2, 3):
+            prior = smoothed(number, prior, lambda other, _: other[-depth:] == host[-depth:])
+        by_markup = smoothed(number, leaning(declared), lambda _, other: other == declared)
+        posterior = prior * by_markup / overall * by_text[number]
+        confidence = pytest.approx(posterior.max() / posterior.sum())
+        want.append((number, model.languages[posterior.argmax()], confidence))
+    rows = [(n, ".".join(h), f'<html lang="{d}">{text}') for n, (h, d, text) in enumerate(crawl)]
+    found = identify_languages(stored(rows, PAGES), model).orderBy("page_id").collect()
+    assert [row[:3] for row in found] == want
+    assert sum(row.text_lang not in (None, row.lang) for row in found) > 20
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(stored, model):
+    found = identify_languages(stored([(1, None, None)], PAGES, files=1), model)
+    assert tuples(found, "lang", "confidence") == [("de", 0.25)]
+
+
 def test_no_pages_no_languages_and_too_many(stored, model):
     assert identify_languages(stored([], PAGES, files=1), model).isEmpty()
     blank = fit_text_model(stored([], LABELLED, files=1))
-    unknown = identify_languages(stored([(1, "a.de", "hi")], PAGES), blank)
-    assert tuples(unknown, "lang") == [("und",)]
+    unknown = identify_languages(stored([(1, "a.de", "hi"), (2, "a.com", "hi")], PAGES), blank)
+    assert tuples(unknown, "lang") == [("de",), ("und",)]
     with pytest.raises(ValueError, match="more than 1 languages"):
         fit_text_model(stored([("a", "de"), ("b", "en")], LABELLED), max_languages=1)
