@@ -82,7 +82,7 @@ def remove_frequent_lines(
     Lines are compared in lower case, with numbers and runs of blanks made alike. A line goes if,
     within the value of the ``host`` column, it occurs in more than ``max_documents`` documents,
     however large the host. Only a line of at most ``max_short_length`` characters, which may recur
-    by chance, must also be in more than ``max_host_share`` of them. Documents with the same text
+    by chance, must also be in more than ``max_host_share`` of them. Documents with the same lines
     count as one, so that being copied or delivered twice does not turn a document into boilerplate.
 
     A document is depleted if it loses over ``max_removed_share`` of its characters. Blank lines
@@ -93,10 +93,9 @@ def remove_frequent_lines(
     digests = docs.select(
         row_key(host),
         F.xxhash64(host).alias("host"),
-        F.xxhash64(or_empty("text")).alias("content"),
         _line_digests("text").alias("lines"),
     )
-    digested = materialize(digests.distinct())
+    digested = materialize(digests.distinct().withColumn("content", F.xxhash64("lines.line")))
     removals = materialize(_removals(digested, max_documents, max_host_share, max_short_length))
     joined = lookup(keyed_documents(docs, host), removals, ["row_key"])
 
