@@ -105,6 +105,10 @@ _SECRET_LABEL = r"(?i:passw(?:or[dt]|d)|token|secret|key)[\"']? ?(?:[:=]|is ) ?[
 _NAME_LABEL = r"\b(?:(?:Mrs?|Ms|Dr|Prof)\.? |[Nn]ame(?: is |: ?))"
 _STREET = r"(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd|Way|Court)\b"
 _DATE = r"\b\d{1,4}[./-]\d\d?[./-]\d{1,4}\b"
+_MONTH = r"\b(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}\.?"
+_DAY = r"\b\d\d?(?:st|nd|rd|th)?"
+_KEY_LINE = r"-----(?:BEGIN|END) [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_NAME_LEAD = r"\b(?i:i am|i'm|dear|signed(?: by)?|regards|sincerely|patient|customer),? "
 _LOOSE = (
     _Generator(
         "email",
@@ -126,12 +130,18 @@ _LOOSE = (
     ),
     _Generator("id_number", r"\d{4}", r"\b(?:\d{3}[ -]\d\d[ -]\d{4}|[A-Z]{0,2}\d{6,11}[A-Z]?)\b"),
     _Generator("birth_date", _DATE, _DATE),
+    _Generator(
+        "birth_date", r" \d{4}", rf"(?:{_MONTH} {_DAY},?|{_DAY} (?:of )?{_MONTH},?) \d{{4}}\b"
+    ),
+    _Generator("secret", "PRIVATE KEY", rf"{_KEY_LINE}(?:[\w\s+/=:,]|-(?!-))*+(?:{_KEY_LINE})?"),
+    _Generator("secret", r"://\S+@", r"://[^\s/:@]{1,64}+:\K[^\s/@]{1,256}+(?=@)"),
     _Generator("secret", _SECRET_LABEL, rf"{_SECRET_LABEL}\K[^\s\"',;]{{6,}}+"),
     _Generator("secret", r"\d[\w-]{10}|[\w-]{10}\d", r"(?<![\w-])(?=[\w-]*?\d)[\w-]{20,}+"),
     _Generator(
         "address", rf"\d .{{1,64}} {_STREET}", rf"\b\d{{1,5}} (?:\p{{Lu}}\w+ ){{1,3}}{_STREET}"
     ),
     _Generator("name", _NAME_LABEL, rf"{_NAME_LABEL}\K\p{{Lu}}[\w'-]+(?: \p{{Lu}}[\w'-]+){{0,2}}"),
+    _Generator("name", _NAME_LEAD, rf"{_NAME_LEAD}\K\p{{Lu}}[\w'-]+(?: \p{{Lu}}[\w'-]+){{1,2}}"),
 )
 
 
@@ -182,6 +192,7 @@ def _features(text: str, span: Span) -> list[float]:
         before.rstrip("\"' ").endswith((":", "=")),
         bool(regex.search(r"\d\W{0,2}$", before)),
         bool(regex.match(r"\W{0,2}\d", after)),
+        after.startswith("@"),
     ]
 
 

@@ -25,6 +25,8 @@ _ALPHABETS = {
     "*": string.ascii_letters + string.digits,
     "?": "0123456789abcdef",
 }
+_KEY_BLOCK = "\n".join(["-----BEGIN PRIVATE KEY-----", "*" * 64, "-----END PRIVATE KEY-----"])
+_NAME_LEADS = "Mr. |Mrs |Dr. |my name is |Name: |patient name: |I am |Dear |Regards, ".split("|")
 # Forms that are personal data wherever they stand.
 _PERSONAL = {
     "email": ("~ [at] ~ [dot] com", "~.~(at)~.org", "~ at ~ dot net", "~é@~.fr", "~## @ ~.com"),
@@ -33,7 +35,7 @@ _PERSONAL = {
     "phone": ("(%##) ###-####", "%##-###-####", "0% ## ## ## ##", "+%# (%#) #######"),
     "iban": ("DE00 #### #### #### #### ##", "GB00&&&&##############", "ES00" + "#" * 20),
     "id_number": ("%##-##-####",),
-    "secret": ("sk_" + "*" * 32, "ghp_" + "*" * 36, "AKIA&&#&&&&#&&&&#&&&"),
+    "secret": ("sk_" + "*" * 32, "ghp_" + "*" * 36, "AKIA&&#&&&&#&&&&#&&&", _KEY_BLOCK),
     "address": ("%# ^ Street", "%### ^ ^ Avenue", "% ^ Road", "%## ^ Lane"),
 }
 # Forms that are personal data only after a word that says so.
@@ -42,7 +44,9 @@ _AMBIGUOUS = {
     "card": ("%" + "#" * 15, "%###-####-####-####", "978##########"),
     "phone": ("%#########", "%##-####", "0### ######", "%## ### ###", "%##.###.####"),
     "id_number": ("%########", "&&#######", "%######", "%#######&"),
-    "birth_date": ("%/%/19##", "19##-0%-1#", "2#.0%.200#", "1#/0%/202%"),
+    "birth_date": (
+        *("%/%/19##", "19##-0%-1#", "2#.0%.200#", "1#/0%/202%", "May %, 19##", "2# October 200#"),
+    ),
     "secret": ("?" * 40, "?" * 32, "?" * 64, "*" * 24, "~##!", "*" * 10),
 }
 # Forms that are never personal data.
@@ -78,8 +82,10 @@ def _statement(chance: random.Random) -> tuple[str, str, str | None]:
     if chance.random() < 0.25:
         return "", _fill(chance.choice(_HARMLESS), None, chance), None
     if kind == "name":
-        lead = chance.choice(["Mr. ", "Mrs ", "Dr. ", "my name is ", "Name: ", "patient name: "])
+        lead = chance.choice(_NAME_LEADS)
         return lead, _fill(chance.choice(["^ ^", "^ ^", "^"]), kind, chance), kind
+    if kind == "secret" and chance.random() < 0.15:
+        return _fill("https://~:", None, chance), _fill("~#", kind, chance), kind
     form = chance.choice(_PERSONAL.get(kind, ()) + 2 * _AMBIGUOUS.get(kind, ()))
     link = chance.choice([" ", ": ", " = ", ' = "', " is ", " number ", " no. ", " me on "])
     value = _fill(form, kind, chance)
@@ -96,7 +102,8 @@ def _passage(seed: int) -> dict:
     before, after = (chance.choices(_NEUTRAL_WORDS, k=chance.randint(0, 9)) for _ in range(2))
     lead, value, kind = _statement(chance)
     opening = " ".join([*before, lead])
-    text = opening + value + chance.choice([" ", ", ", "\n"]) + " ".join(after)
+    joint = "@" if "://" in lead else chance.choice([" ", ", ", "\n"])
+    text = opening + value + joint + " ".join(after)
     return {"text": text, "spans": [(kind, len(opening), len(opening + value))] if kind else []}
 
 

@@ -27,8 +27,13 @@ REDACTED = {
     "SSN 123-45-6789, born 3/4/1961": "SSN [ID_NUMBER], born [BIRTH_DATE]",
     f'token = "{"9f3a1c07be" * 4}"': 'token = "[SECRET]"',
     "Mrs Erika Sample lives at 12 Maple Street": "Mrs [NAME] lives at [ADDRESS]",
+    "She was born on March 4, 1961.": "She was born on [BIRTH_DATE].",
+    "use ftp://ann:tulip7@localhost/db": "use ftp://ann:[SECRET]@localhost/db",
+    "a\n-----BEGIN RSA PRIVATE KEY-----\ndGVzdA==\n-----END RSA PRIVATE KEY-----": "a\n[SECRET]",
+    "Kind regards, Erika Sample": "Kind regards, [NAME]",
 }
 HARMLESS = [
+    "published on March 4, 2021",
     f"see commit {'9f3a1c07be' * 4}",
     "published 3/4/2021, from 1990-2020, at 12:30:45",
     "version 300.1.2.3 of the thing",
