@@ -8,20 +8,20 @@ is placed at the moment at which that demand reaches it.
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import bind
 from chartloom.functions.text import or_empty
-from chartloom.llm.rows import fetch_documents, row_key
-from chartloom.operators.skew import full_width, number_within, top_per_group
+from chartloom.llm.rows import fetch_documents, keyed_documents, row_key, whole_row_key
+from chartloom.operators.skew import full_width, lookup, number_within
 from chartloom.sources.scratch import materialize
 
 MAX_EPOCHS = 3
 # Schedules with the areas 1, 2 and 3: training starts near an even mix and sharpens it.
 SHARPENING_SCHEDULES = ((1.5, 1.0, 0.5), (1.5, 2.5, 1.5), (2.5, 2.5, 4.5))
-# How many documents on each side of the end of a source's share may change sides.
-BORDER_DOCUMENTS = 256
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -102,50 +102,69 @@ def _targets(lanes: DataFrame, schedules: DataFrame, budget: float, max_epochs:
     )
 
 
-def _border_lanes(lanes: DataFrame, sources: DataFrame) -> DataFrame:
-    """The few lanes that hold the documents on both sides of the end of a source's last epoch."""
-    start, size, rest = F.col("before_lane"), F.col("lane_size"), F.col("rest")
-    side = Window.partitionBy("group", start >= rest, start + size <= rest)
-    through = F.sum("lane_documents").over(side.orderBy(F.abs(start + size / 2 - rest)))
-    counted = lanes.join(sources, "group").withColumn("nearer", through - F.col("lane_documents"))
-    return counted.where(F.col("nearer") < BORDER_DOCUMENTS).select(*lanes.columns)
+def _lanes(rows: DataFrame, size: str) -> DataFrame:
+    """Each lane's sum of a ``size``, and the sum over the lanes before it in its ``group``.
 
+    Lanes are ranges of the drawing order, so that no task adds up a whole source.
+    """
+    through_lane = F.sum("lane_size").over(Window.partitionBy("group").orderBy("lane"))
+    lanes = rows.groupBy("group", "lane").agg(F.sum(size).alias("lane_size"))
+    return materialize(lanes.withColumn("before_lane", through_lane - F.col("lane_size")))
 
-def _placed(rows: DataFrame, lanes: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add where each row's ``middle`` lies in its source, and if it is ``inside`` the ``rest``."""
-    in_lane = Window.partitionBy("group", "lane").orderBy("draw", "row_key")
-    through_row = F.sum("size").over(in_lane.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        rows.join(lanes.join(sources, "group"), ["group", "lane"])
-        .withColumn("middle", F.col("before_lane") + through_row - F.col("size") / 2)
-        .withColumn("inside", F.col("middle") < F.col("rest"))
-    )
+
+def _middle(size: str, *order: str) -> Column:
+    """Where the middle of a row lies in its source, given its lane's start."""
+    in_lane = Window.partitionBy("group", "lane").orderBy(*order)
+    through_row = F.sum(size).over(in_lane.rowsBetween(Window.unboundedPreceding, 0))
+    return F.col("before_lane") + through_row - F.col(size) / 2
 
 
-def _swaps(placed: DataFrame) -> DataFrame:
-    """Per ``group``, the ``swaps``: documents that enter or leave its last, partial epoch.
+def closing_swaps(gap: float, changes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How many to swap of the ``counts`` documents that would make each of the ``changes``.
 
-    Going outwards from the ``edge`` of that epoch, a document changes sides whenever this brings
-    the source nearer to its target. A swap has its ``middle`` and the ``change`` in words.
+    Each step is the one that leaves the least of the gap, with the fewest documents, until none
+    narrows it.
     """
-    size, middle, inside = F.col("size"), F.col("middle"), F.col("inside")
-    outwards = [F.abs(middle - F.col("rest"))]
-    border = top_per_group(placed.where(size > 0), ["group", "inside"], outwards, BORDER_DOCUMENTS)
-    swap = F.struct("middle", F.when(inside, -size).otherwise(size).alias("change")).alias("swap")
-    offered = border.groupBy("group", "rest").agg(
-        F.sort_array(F.collect_list(F.struct("rank", swap)))["swap"].alias("offers"),
-        F.max(F.when(inside, middle + size / 2).otherwise(0)).alias("edge"),
-    )
+    swapped = np.zeros_like(counts)
+    while True:
+        steps = np.clip(np.rint(gap / changes).astype(np.int64), -swapped, counts - swapped)
+        left = gap - steps * changes
+        best = np.lexsort((changes, np.abs(steps), np.abs(left)))[0]
+        if abs(left[best]) >= abs(gap):
+            return swapped
+        swapped[best] += steps[best]
+        gap = left[best]
+
+
+def _choose_swaps(kinds: pa.Table) -> pa.Table:
+    gaps, changes, counts = (kinds[name].to_numpy() for name in ("gap", "change", "count"))
+    swapped = closing_swaps(gaps[0], changes, counts)
+    return kinds.select(["group", "change"]).append_column("count", [swapped]).filter(swapped > 0)
 
-    def consider(so_far: Column, offer: Column) -> Column:
-        lacking = (so_far["lacking"] - offer["change"]).alias("lacking")
-        accepted = F.struct(lacking, F.array_append(so_far["swaps"], offer).alias("swaps"))
-        return F.when(F.abs(lacking) < F.abs(so_far["lacking"]), accepted).otherwise(so_far)
 
-    gap = F.col("rest") - F.col("edge")
-    start = F.struct(gap.alias("lacking"), F.slice("offers", 1, 0).alias("swaps"))
-    swaps = F.aggregate("offers", start, consider)["swaps"]
-    return offered.select("group", "edge", swaps.alias("swaps"))
+def _swaps(drawn: DataFrame) -> DataFrame:
+    """The documents that enter or leave their source's last, partial epoch to close its gap.
+
+    All documents are on offer, counted by the ``change`` in words that each would make. Only a
+    change of less than twice the gap can help, and the gap is half a document at most, which bounds
+    the counts of a source. Of equal documents, those drawn nearest to the end of the epoch go.
+    """
+    size, middle, rest = F.col("size"), F.col("middle"), F.col("rest")
+    offered = drawn.where(size > 0).withColumns(
+        {"change": F.when(middle < rest, -size).otherwise(size), "distance": F.abs(middle - rest)}
+    )
+    kinds = materialize(offered.groupBy("group", "rest", "change").count())
+    gap = F.max(rest) + F.sum(F.least("change", F.lit(0)) * F.col("count"))
+    chosen = materialize(
+        kinds.join(kinds.groupBy("group").agg(gap.alias("gap")), "group")
+        .where(F.abs("change") < 2 * F.abs("gap"))
+        .groupBy("group")
+        .applyInArrow(_choose_swaps, kinds.drop("rest").schema)
+    )
+    kind = ["group", "change"]
+    candidates = lookup(offered.select(*kind, "lane", "middle", "distance"), chosen, kind, "inner")
+    ranked = number_within(candidates, kind, ["distance", "middle"], "rank").where("rank <= count")
+    return materialize(ranked.select("group", "lane", "middle", F.lit(True).alias("swapped")))
 
 
 def plan_curriculum(
@@ -164,38 +183,41 @@ def plan_curriculum(
 
     A source's documents are drawn in an order fixed by ``seed`` and their content, and each is
     taken if its middle falls within the target. That misses it by half a document at most; shorter
-    documents drawn near the end are then added or left out to close the gap.
+    documents are then added or left out until none of the source's would narrow the gap.
     Documents without a word, as null ones, are not taken, and long ones are never cut.
-    Repeated rows are separate documents, null is a source like any other, further columns are
-    ignored, and an empty table gives no rows.
+    Repeated rows are separate documents, null is a source like any other, further columns only
+    break ties between rows that are otherwise equal, and an empty table gives no rows.
 
     Returns ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (all in words), ``source``,
     ``positions`` (a moment for each time that the document is taken) and ``row_key``.
     """
     size = F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("long")
-    sized = materialize(docs.select("doc_id", "source", row_key("source"), size.alias("size")))
-
-    # Lanes are ranges of the drawing order, so that no task adds up a whole source.
-    draw = F.xxhash64(F.lit(seed), "row_key")
-    lane = F.shiftright(draw, 62 - full_width(sized).bit_length())
-    rows = sized.withColumns({"group": F.struct("source"), "draw": draw, "lane": lane})
-    through_lane = F.sum("lane_size").over(Window.partitionBy("group").orderBy("lane"))
-    with_words = F.count_if(F.col("size") > 0)
-    lanes = materialize(
-        rows.groupBy("group", "lane")
-        .agg(F.sum("size").alias("lane_size"), with_words.alias("lane_documents"))
-        .withColumn("before_lane", through_lane - F.col("lane_size"))
+    draw = F.xxhash64(F.lit(seed), row_key("source"))
+    sized = materialize(
+        docs.select("doc_id", "source", whole_row_key(), size.alias("size"), draw.alias("draw"))
     )
+    lane = F.shiftright("draw", 62 - full_width(sized).bit_length())
+    rows = sized.withColumns({"group": F.struct("source"), "lane": lane})
+    lanes = _lanes(rows, "size")
     sources = _targets(lanes, schedules, budget, max_epochs)
-    swaps = materialize(_swaps(_placed(rows, _border_lanes(lanes, sources), sources)))
-    placed = _placed(rows, lanes, sources.join(swaps, "group", "left"))
+    drawn = materialize(
+        rows.join(lanes.join(sources, "group"), ["group", "lane"]).select(
+            *rows.drop("draw").columns, "rest", _middle("size", "draw", "row_key").alias("middle")
+        )
+    )
 
-    middle, epochs = F.col("middle"), F.col("epochs")
-    in_last_epoch = F.col("inside") != F.array_contains("swaps.middle", middle)
-    copies = F.when(F.col("size") > 0, epochs + in_last_epoch.cast("long")).otherwise(0)
-    earlier = F.filter("swaps", lambda swap: swap["middle"] < middle)
-    closed_up = F.least(middle, F.col("edge") + F.col("size") / 2)
-    last_middle = F.aggregate(earlier, closed_up, lambda moved, swap: moved + swap["change"])
+    middle, epochs, last_middle = F.col("middle"), F.col("epochs"), F.col("last_middle")
+    in_last_epoch = (middle < F.col("rest")) != F.col("swapped").isNotNull()
+    decided = (
+        drawn.join(_swaps(drawn), ["group", "lane", "middle"], "left")
+        .withColumn("last_size", F.when(in_last_epoch, F.col("size")).otherwise(0))
+        .drop("rest")
+    )
+    last_lanes = _lanes(decided, "last_size").join(sources, "group")
+    placed = decided.join(last_lanes, ["group", "lane"]).withColumn(
+        "last_middle", _middle("last_size", "middle")
+    )
+    copies = F.when(F.col("size") > 0, epochs + F.signum("last_size").cast("long")).otherwise(0)
 
     def position(first: Column, epoch: Column) -> Column:
         words = epoch * F.col("source_size") + F.when(epoch < epochs, first).otherwise(last_middle)
@@ -223,4 +245,5 @@ def in_position_order(rows: DataFrame) -> DataFrame:
 def training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as its ``plan`` takes it, in the order of training."""
     picks = plan.select("row_key", F.explode("positions").alias("position"))
-    return in_position_order(fetch_documents(docs, picks, "source")).select("document.*")
+    fetched = fetch_documents(keyed_documents(docs, whole_row_key()), picks)
+    return in_position_order(fetched).select("document.*")

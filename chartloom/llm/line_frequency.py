@@ -97,7 +97,7 @@ def remove_frequent_lines(
     )
     digested = materialize(digests.distinct().withColumn("content", F.xxhash64("lines.line")))
     removals = materialize(_removals(digested, max_documents, max_host_share, max_short_length))
-    joined = lookup(keyed_documents(docs, host), removals, ["row_key"])
+    joined = lookup(keyed_documents(docs, row_key(host)), removals, ["row_key"])
 
     share = F.coalesce("share", F.lit(0.0))
     results = {

@@ -9,25 +9,40 @@ from pyspark.sql import functions as F
 
 from chartloom.operators.skew import first_per_group
 
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
-def row_key(*further: str) -> Column:
+
+def row_key(*further: Column | str) -> Column:
     """A key that is never null, and equal for rows equal in id, text and ``further`` columns."""
     content = F.hex(F.xxhash64(F.isnull("text"), "text", *further))
     return F.concat_ws(":", content, F.col("doc_id").cast("string")).alias("row_key")
 
 
-def keyed_documents(docs: DataFrame, *further: str) -> DataFrame:
-    """``row_key``, and the whole row as the struct ``document``, where no name can clash."""
-    return docs.select(row_key(*further), F.struct("*").alias("document"))
+def _without_text(row: Column) -> Column:
+    """A row's other columns as one value, which can be hashed and sorted whatever their types."""
+    return F.to_json(row.dropFields("text"), _EXACT_TIMES)
+
+
+def whole_row_key() -> Column:
+    """A ``row_key`` that rows share only if they are equal in all their columns."""
+    return row_key(_without_text(F.struct("*")))
+
+
+def keyed_documents(docs: DataFrame, key: Column) -> DataFrame:
+    """A ``row_key``, and the whole row as the struct ``document``, where no name can clash."""
+    return docs.select(key, F.struct("*").alias("document"))
 
 
-def fetch_documents(docs: DataFrame, picks: DataFrame, *further: str) -> DataFrame:
+def fetch_documents(keyed: DataFrame, picks: DataFrame) -> DataFrame:
     """Add to each pick one ``document`` with its ``row_key``. The texts are shuffled once."""
-    other_columns = F.to_json(F.col("document").dropFields("text"))
-    distinct = first_per_group(keyed_documents(docs, *further), ["row_key"], [other_columns])
+    distinct = first_per_group(keyed, ["row_key"], [_without_text(F.col("document"))])
     return distinct.join(picks, "row_key")
 
 
 def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``decisions`` marks as ``kept``, with all their columns."""
-    return fetch_documents(docs, decisions.where("kept").select("row_key")).select("document.*")
+    picks = decisions.where("kept").select("row_key")
+    return fetch_documents(keyed_documents(docs, row_key()), picks).select("document.*")
