@@ -22,6 +22,8 @@ from chartloom.llm.token_bytes import SpelledTokenizer
 A_ENDS, B_ENDS, CUT = 1, 2, 3
 # A longer document is merged in several lanes, or the whole batch would wait for its steps.
 LANE_BYTES = 4096
+# Working arrays take up to a hundred bytes a link, so links are handled this many at a time.
+STRETCH_LINKS = 1 << 19
 
 _COLUMNS = (
     "a_ids binary, b_ids binary, moves binary, n_a long, n_b long, n_groups long, n_links long"
@@ -41,7 +43,7 @@ def merge_in_lockstep(
     text_starts = np.append(0, text_ends)[:-1]
     lanes = -((text_starts - text_ends) // lane_bytes)
     within = np.arange(lanes.sum()) - np.repeat(np.cumsum(lanes) - lanes, lanes)
-    starts = np.repeat(text_starts, lanes) + within * lane_bytes
+    starts = (np.repeat(text_starts, lanes) + within * lane_bytes).astype(a_ends.dtype)
     goals = np.minimum(starts + lane_bytes, np.repeat(text_ends, lanes))
     state = np.stack([*(np.searchsorted(e, starts, "right") for e in (a_ends, b_ends)), goals])
 
@@ -97,7 +99,7 @@ def _tokenize(tokenizer: SpelledTokenizer, texts: pa.Array) -> tuple[_Tokens, np
     encoded = [tokenizer.encode(text) for text in texts.to_pylist()]
     ids, counts = np.concatenate(encoded), np.array([len(one) for one in encoded])
     spelled = tokenizer.spellings.take(ids)
-    sizes = pc.binary_length(spelled).to_numpy().astype(np.int32)
+    sizes = pc.binary_length(spelled).to_numpy().astype(np.int16)
     joined = packed(np.frombuffer(spelled.buffers()[2], np.uint8), sums(sizes, counts))
     faithful = [got == b" " + text for got, text in zip(joined.to_pylist(), as_bytes(texts))]
     return _Tokens(ids, sizes, counts), np.array(faithful)
@@ -108,7 +110,7 @@ def _align(texts: pa.Array, tokenizers: Sequence[SpelledTokenizer]) -> list[Sequ
     usable = a_faithful & b_faithful & (pc.binary_length(texts).to_numpy() > 0)
     a, b = a.only(usable), b.only(usable)
     text_ends = np.cumsum(sums(a.sizes, a.counts))
-    moves = merge_in_lockstep(np.cumsum(a.sizes), np.cumsum(b.sizes), text_ends)
+    moves = merge_in_lockstep(*(side.sizes.cumsum(dtype=np.int32) for side in (a, b)), text_ends)
     links = np.diff(np.append(0, np.flatnonzero(moves != B_ENDS) + 1)[_offsets(a.counts)])
     runs = packed(a.ids, a.counts), packed(b.ids, b.counts), packed(moves, links)
     counts = a.counts, b.counts, sums(moves == CUT, links), links
@@ -158,6 +160,19 @@ class Alignments(NamedTuple):
             yield cls(*ids, steps, links)
             start += len(part)
 
+    def stretches(self, size: int = STRETCH_LINKS) -> Iterator["Alignments"]:
+        """The same documents, with about ``size`` of their links at a time, in whole groups."""
+        bounds, steps = _offsets(self.links), self.moves.tobytes()
+        a_ids, b_ids, start = self.a_ids, self.b_ids, 0
+        while True:
+            end = steps.find(CUT, start + size) + 1 or len(steps)
+            moves = self.moves[start:end]
+            a, b = (np.count_nonzero(moves & ends) for ends in (A_ENDS, B_ENDS))
+            yield Alignments(a_ids[:a], b_ids[:b], moves, np.diff(bounds.clip(start, end)))
+            if end == len(steps):
+                return
+            a_ids, b_ids, start = a_ids[a:], b_ids[b:], end
+
     def pointers(self) -> tuple[np.ndarray, np.ndarray]:
         """For each link, the indexes of its tokens in ``a_ids`` and ``b_ids``."""
         return _offsets(self.moves != B_ENDS)[:-1], _offsets(self.moves != A_ENDS)[:-1]
@@ -213,8 +228,7 @@ def token_links() -> Column:
     return map_alignments(spell_out, "array<struct<a int, b int>>")
 
 
-def written_groups(part: Alignments) -> list[bytes]:
-    """Each document's groups as text, such as ``11,12|21;13|22,23``; empty without tokens."""
+def _written(part: Alignments) -> list[bytes]:
     runs = np.stack(part.group_sizes(), axis=1).ravel()
     of_a = np.repeat(np.resize([True, False], len(runs)), runs)
     ids = np.empty(len(of_a), np.int32)
@@ -229,3 +243,9 @@ def written_groups(part: Alignments) -> list[bytes]:
     cells[np.cumsum(runs) - 1, -1] = np.resize(np.frombuffer(b"|;", np.uint8), len(runs))
     documents = packed(cells.ravel(), 8 * sums(runs, 2 * part.groups()))
     return [text.as_py().translate(None, b"\0")[:-1] for text in documents]
+
+
+def written_groups(part: Alignments, stretch_links: int = STRETCH_LINKS) -> list[bytes]:
+    """Each document's groups as text, such as ``11,12|21;13|22,23``; empty without tokens."""
+    stretches = map(_written, part.stretches(stretch_links))
+    return [b";".join(filter(None, texts)) for texts in zip(*stretches)]

@@ -8,6 +8,7 @@ of equal counts, cells are evaluated and ranked, and only the winners are spelle
 """
 
 from collections.abc import Iterator
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.text import or_empty
-from chartloom.llm.tasks import as_bytes, slices
+from chartloom.llm.tasks import as_bytes, slices, word_slices
 from chartloom.operators.skew import lookup, top_per_group
 from chartloom.sources.scratch import materialize
 
@@ -32,8 +33,8 @@ _IS_TERM_BYTE = np.array([byte > 0x7F or chr(byte).islower() for byte in range(2
 _PENDING_ROWS = 1 << 20
 
 
-def _document_terms(texts: pa.Array, groups: np.ndarray) -> pa.Table:
-    """One row for each term of each text, with the text's group and the term's ``count`` in it."""
+def _part_terms(numbers: np.ndarray, texts: pa.Array) -> pa.Table:
+    """One row for each term of each text, with the text's ``number`` and the term's ``count``."""
     parts = as_bytes(texts)
     data = np.frombuffer(b" ".join([*parts, b""]).lower(), np.uint8)
     inside = _IS_TERM_BYTE[data]
@@ -44,7 +45,16 @@ def _document_terms(texts: pa.Array, groups: np.ndarray) -> pa.Table:
     rows = np.searchsorted(np.cumsum([len(part) + 1 for part in parts]), starts, "right")
     cells, counts = np.unique(rows << 32 | encoded.indices.to_numpy(), return_counts=True)
     terms = encoded.dictionary.take(cells & 0xFFFFFFFF)
-    return pa.table({"group": groups[cells >> 32], "term": terms, "count": counts})
+    return pa.table({"number": numbers[cells >> 32], "term": terms, "count": counts})
+
+
+def _document_terms(texts: pa.Array, groups: np.ndarray) -> pa.Table:
+    """The same with each text's ``group``. A very long text is counted in pieces."""
+    terms, *further = starmap(_part_terms, word_slices(texts))
+    if further:
+        whole = pa.concat_tables([terms, *further]).group_by(["number", "term"], use_threads=False)
+        terms = whole.aggregate([("count", "sum")]).rename_columns(terms.column_names)
+    return terms.set_column(0, "group", [groups[terms["number"].to_numpy()]])
 
 
 def _summed(pending: list[pa.Table], batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -14,12 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chartloom.llm.examples import labelled_sample
-from chartloom.llm.tasks import map_texts, share
+from chartloom.llm.tasks import as_bytes, map_texts, share, word_slices
 from chartloom.llm.terms import (
     TermCounts,
     Words,
     collect_examples,
-    count_terms,
     inverse_document_frequencies,
     mix,
 )
@@ -50,24 +49,38 @@ _BYTE_CLASS[list(string.digits.encode())] = _DIGIT
 _BYTE_CLASS[~_IS_WORD_BYTE] = 0
 
 
-def _shapes(words: Words, hashes: np.ndarray) -> np.ndarray:
+class _Repeats:
+    """Tells which words repeat, in texts whose words may come in several consecutive parts."""
+
+    def __init__(self):
+        self._rows, self._words = np.full(2, -1), np.zeros(2, np.uint64)
+        self._triples = np.zeros(0, np.uint64)
+
+    def read(self, rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each word equals the one before, and whether its last three have occurred."""
+        words = np.append(self._words, mix(hashes + rows.astype(np.uint64)))
+        rows = np.append(self._rows, rows)
+        self._rows, self._words = rows[-2:], words[-2:]
+        second_last, last = (words[n : n - 2] * (rows[n : n - 2] == rows[2:]) for n in (0, 1))
+        triples, firsts = np.unique(mix(mix(second_last) + last) + words[2:], return_index=True)
+        places = np.searchsorted(self._triples, triples)
+        new = places == np.searchsorted(self._triples, triples, "right")
+        self._triples = np.insert(self._triples, places[new], triples[new])
+        seen_before = np.ones(len(hashes), bool)
+        seen_before[firsts[new]] = False
+        return last == words[2:], seen_before
+
+
+def _shapes(words: Words, *repeats: np.ndarray) -> np.ndarray:
     """A hash of each word's kinds of characters, its last mark, and whether it repeats."""
     classes = _BYTE_CLASS.take(words.data)
     last = words.end - 1
-    in_text = mix(hashes + words.row.astype(np.uint64))
-    follows = np.diff(words.row, prepend=-1) == 0
-    previous = np.roll(in_text, 1) * follows
-    triples = mix(mix(np.roll(previous, 1) * follows) + previous) + in_text
-    seen_before = np.ones(len(hashes), bool)
-    seen_before[np.unique(triples, return_index=True)[1]] = False
-
-    shape = np.zeros(len(hashes), np.uint64)
+    shape = np.zeros(len(last), np.uint64)
     for trait in (
         np.bitwise_or.reduceat(classes, words.start),
         classes[words.start],
         words.data[last] * (classes[last] == _MARK),
-        previous == in_text,
-        seen_before,
+        *repeats,
     ):
         shape = (shape << 8) | trait
     return mix(shape)
@@ -76,16 +89,17 @@ def _shapes(words: Words, hashes: np.ndarray) -> np.ndarray:
 def quality_terms(texts: pa.Array) -> TermCounts:
     """Count the hashed words and shapes of each text, and one term for its length."""
     word_slots, shape_slots, _ = _SLOTS
-    words = Words(texts, _IS_WORD_BYTE)
-    hashes = words.hashes()
-    magnitudes = np.log2(1 + np.bincount(words.row, minlength=len(texts))).astype(np.uint64)
-    slots = [
-        hashes % word_slots,
-        word_slots + _shapes(words, hashes) % shape_slots,
-        word_slots + shape_slots + magnitudes,
-    ]
-    rows = [words.row, words.row, np.arange(len(texts))]
-    return count_terms(np.concatenate(rows), np.concatenate(slots), _WIDTH)
+    counts, repeats = np.zeros((len(texts), _WIDTH), np.int64), _Repeats()
+    for part_rows, part in word_slices(texts):
+        words = Words(part, _IS_WORD_BYTE)
+        rows, hashes = part_rows[words.row], words.hashes()
+        shapes = _shapes(words, *repeats.read(rows, hashes))
+        for slots in (hashes % word_slots, word_slots + shapes % shape_slots):
+            np.add.at(counts.ravel(), rows * _WIDTH + slots.astype(np.int64), 1)
+    magnitudes = np.log2(1 + counts[:, :word_slots].sum(axis=1)).astype(np.int64)
+    counts[np.arange(len(texts)), word_slots + shape_slots + magnitudes] = 1
+    cells = np.flatnonzero(counts > 0)
+    return TermCounts(*np.divmod(cells, _WIDTH), counts.ravel()[cells])
 
 
 def _tf_idf(terms: TermCounts, idf: np.ndarray, texts: int) -> np.ndarray:
@@ -165,8 +179,8 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHB
     """Add ``score``, from 0 (junk) to 1 (good), which depends on the text alone. No shuffle.
 
     Examples that tie with the last of the ``neighbours`` vote too, each with the eighth power of
-    its cosine. An empty or null text is placed by its length alone. A text like no example gets the
-    examples' share of good labels, and without any example every score is 1.
+    its cosine. A text without a word, as a null one, teaches nothing and scores 0. Another that is
+    like no example gets the examples' share of good labels, or 1 if there is no example at all.
 
     Every row is handled alike, however long, repeated or lacking in id, and an empty table stays
     empty. Input columns with the names of the results are replaced.
@@ -174,6 +188,7 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHB
     shared = share(docs.sparkSession, model)
 
     def scores(texts: pa.Array) -> np.ndarray:
-        return shared.value.vote(shared.value.embed(texts), neighbours)
+        has_words = [bool(text.strip()) for text in as_bytes(texts)]
+        return shared.value.vote(shared.value.embed(texts), neighbours) * has_words
 
     return docs.withColumn("score", map_texts(scores, "double"))

@@ -10,6 +10,7 @@ Within a cell, points are range-joined on the sum of their coordinates, tested b
 and then verified on the fingerprints themselves. No link is missed.
 """
 
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
 from math import comb
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from chartloom.llm.rows import row_key
-from chartloom.llm.tasks import as_bytes, map_texts
+from chartloom.llm.tasks import as_bytes, map_texts, pieces
 from chartloom.operators.graphs import connected_components
 from chartloom.operators.skew import full_width, salted_join, salts, with_salt
 from chartloom.sources.scratch import materialize
@@ -36,12 +37,24 @@ _BITS = 64
 _POINTS_PER_CALL = 20_000
 
 
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """The shingles of each piece of a text, which starts with the last words of the one before."""
+    words, count = [], 0
+    for piece in pieces(text):
+        new = piece.lower().split()
+        words, count = words[max(0, len(words) - shingle_words + 1) :] + new, count + len(new)
+        yield zip(*(words[shift:] for shift in range(shingle_words)))
+    if 0 < count < shingle_words:
+        yield [words]
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = zip(*(words[shift:] for shift in range(min(shingle_words, len(words)))))
-    hashes = np.array([xxh64_intdigest(each, HASH_SEED) for each in map(b" ".join, shingles)], "u8")
-    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0)
-    return np.packbits(2 * ones > len(hashes)).view(np.int64).item()
+    ones, count = 0, 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.array([xxh64_intdigest(s, HASH_SEED) for s in map(b" ".join, shingles)], "u8")
+        ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0)
+        count += len(hashes)
+    return np.packbits(2 * ones > count).view(np.int64).item()
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:

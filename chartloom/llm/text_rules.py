@@ -1,11 +1,14 @@
 """Quality rules that look at one document alone."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from io import BytesIO
+from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.llm.tasks import annotate, as_bytes
+from chartloom.llm.tasks import annotate, as_bytes, pieces
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -14,18 +17,34 @@ _SYMBOLS = b"#*$%&|<>"
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
+def _repeat_words(words: np.ndarray) -> int:
+    """How many of a text's words, given as 32-bit numbers, lie in a run of three that recurs."""
+    if len(words) < 4:
+        return 0
+    windows = np.ndarray(len(words) - 2, "S12", words, strides=words.strides)
+    order = windows.argsort()
+    in_order = windows[order]
+    equal = in_order[1:] == in_order[:-1]
+    recurs = np.zeros(len(windows), bool)
+    recurs[order[1:][equal]] = recurs[order[:-1][equal]] = True
+    return np.count_nonzero(np.convolve(recurs, [True] * 3))
+
+
 def _counts(text: bytes) -> tuple[int, ...]:
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    windows = list(zip(words, words[1:], words[2:]))
-    seen = Counter(windows)
-    repeated = [start for start, window in enumerate(windows) if seen[window] > 1]
+    numbers, parts, word_chars = defaultdict(count().__next__), [], 0
+    for words in map(bytes.split, pieces(text)):
+        parts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+        word_chars += len(b"".join(words).decode(errors="replace"))
+    numbers.clear()
+    lines = Counter(line.removesuffix(b"\n") for line in BytesIO(text) if not line.isspace())
+    repeated_lines = lines.total() - len(lines)
+    lines.clear()
     return (
-        len(words),
-        len(b"".join(words).decode(errors="replace")),
+        sum(map(len, parts)),
+        word_chars,
         len(text) - len(text.translate(None, _SYMBOLS)),
-        len(lines) - len(set(lines)),
-        len({start + shift for start in repeated for shift in range(3)}),
+        repeated_lines,
+        _repeat_words(np.concatenate(parts)),
     )
 
 

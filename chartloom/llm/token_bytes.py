@@ -47,7 +47,7 @@ class SpelledTokenizer(ABC):
     @cached_property
     def spellings(self) -> pa.Array:
         """The bytes of every id."""
-        return pa.array(self._spell(), pa.large_binary())
+        return pa.array(self._spell(), pa.binary())
 
     @cached_property
     def _stays_within_words(self) -> bool:

@@ -28,11 +28,20 @@ class _Held(NamedTuple):
     links: np.ndarray
 
 
-def _held_pairs(part: Alignments) -> _Held:
+def _cells(part: Alignments) -> tuple[np.ndarray, np.ndarray]:
+    """Each id pair of each document as one number, in order, and how many links it has there."""
     a, b = part.pointers()
     pairs = part.a_ids[a].astype(np.int64) << _ID_BITS | part.b_ids[b]
     rows = np.repeat(np.arange(len(part.links), dtype=np.uint16), part.links)
-    cells, links = np.unique(pairs << _ROW_BITS | rows, return_counts=True)
+    return np.unique(pairs << _ROW_BITS | rows, return_counts=True)
+
+
+def _held_pairs(part: Alignments) -> _Held:
+    counted = map(_cells, part.stretches())
+    cells, links = next(counted)
+    for more_cells, more_links in counted:
+        cells, places = np.unique(np.append(cells, more_cells), return_inverse=True)
+        links = np.bincount(places, np.append(links, more_links)).astype(np.int64)
     return _Held(cells >> _ROW_BITS, cells % (1 << _ROW_BITS), links)
 
 

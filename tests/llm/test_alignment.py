@@ -16,7 +16,15 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from chartloom.llm import queries
-from chartloom.llm.alignment import align_tokens, merge_in_lockstep, token_groups, token_links
+from chartloom.llm.alignment import (
+    STRETCH_LINKS,
+    Alignments,
+    align_tokens,
+    merge_in_lockstep,
+    token_groups,
+    token_links,
+    written_groups,
+)
 from chartloom.llm.token_bytes import ByteLevelTokenizer, PieceTokenizer
 from chartloom.llm.token_pairs import pair_counts, score_links
 from chartloom.sources.scratch import materialize
@@ -118,6 +126,21 @@ def test_the_job_reports_on_every_row(spark, stored, output):
     assert tuples(result, "*") == in_any_order(plain_report(ROWS))
 
 
+@pytest.mark.parametrize("links", [100, 5000])
+def test_groups_are_written_alike_in_stretches_of_any_length(aligned, links):
+    (batch,) = aligned.select("a_ids", "b_ids", "moves").toArrow().combine_chunks().to_batches()
+    for part in Alignments.read(*batch.columns):
+        assert written_groups(part, links) == written_groups(part)
+
+
+def test_a_document_of_several_stretches_counts_once_for_each_pair(spark, stored, output):
+    figures = " ".join(map(str, range(10**8, 10**8 + STRETCH_LINKS // 9)))
+    rows = [(1, "100000001 short", "s0"), (2, figures, "s0"), (3, None, "s0")]
+    stored(rows, files=1).write.parquet(f"{output}/documents.parquet")
+    found = tuples(queries.token_alignments(spark, output), "*")
+    assert found == in_any_order(plain_report(rows)) and found[1][4] > STRETCH_LINKS
+
+
 @pytest.mark.parametrize("shared_pairs", [0, 300])
 def test_pairs_beyond_the_shared_ones_are_joined_to_the_same_result(aligned, shared_pairs):
     counts = materialize(pair_counts(aligned))

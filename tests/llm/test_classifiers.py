@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from chartloom.llm.block_max import BlockMaxIndex, Vectors
 from chartloom.llm.examples import labelled_sample, training_labels
 from chartloom.llm.quality import MIN_SCORE, fit_quality_model, score_quality
+from chartloom.llm.terms import Words, mix
 from chartloom.llm.toxicity import STEM_BYTES, TOXIC_SCORE, fit_toxicity_model, score_toxicity
 from tests.compare import rows_of
-from tests.llm.corpus import LABELS, ODD_ROWS, prose, tuples
+from tests.llm.corpus import LABELS, ODD_ROWS, prose, tuples, words_of
 
 INSULTS = ["dimwit", "Numbskull!", "“blockhead”", "oaf"]
 SPOILERS = [
@@ -24,6 +25,10 @@ SPOILERS = [
     lambda words: "?! ".join(words).upper(),
     lambda words: " ".join(words[:6] * 15),
 ]
+BYTE_KINDS = bytes(
+    1 if c.islower() or not c.isascii() else 2 if c.isupper() else 4 if c.isdigit() else 8
+    for c in map(chr, range(256))
+)
 
 
 def insulting(number):
@@ -156,10 +161,56 @@ def test_quality_of_unlabelled_documents_and_its_vote(stored):
         assert share == pytest.approx(np.average(votes, weights=cosines**8), abs=1e-5)
 
 
-def test_without_labels_nothing_is_rejected(stored, odd_docs, no_docs):
+def plain_shape(word, follows_itself, seen_before):
+    kinds = word.translate(BYTE_KINDS)
+    traits = sum(set(kinds)), kinds[0], word[-1] * (kinds[-1] == 8), follows_itself, seen_before
+    return int.from_bytes(bytes(traits))
+
+
+def plain_quality_terms(text):
+    """The counts of a text's words, shapes and length, by slot. Only the hashes are borrowed."""
+    words, seen, shapes = [word.encode() for word in words_of(text)], set(), []
+    for triple in zip([None, None, *words], [None, *words], words):
+        shapes.append(plain_shape(triple[2], triple[1] == triple[2], triple in seen))
+        seen.add(triple)
+    hashes = Words(pa.array(words), np.arange(256) != ord("\n")).hashes()
+    families = hashes % 1504, mix(np.array(shapes, np.uint64)) % 512, [math.log2(1 + len(words))]
+    return [np.bincount(np.array(f, int), minlength=n) for f, n in zip(families, (1504, 512, 32))]
+
+
+def test_quality_scores_are_the_votes_worked_out_from_the_raw_texts(stored):
+    texts = [*(prose(n) if n % 3 else spoilt(n // 3) for n in range(40)), prose("pieces", 90_000)]
+    texts += [text for _, text, _ in ODD_ROWS[40:] if words_of(text)]
+    labels = np.array([n % 3 != 0 and n % 7 != 0 for n in range(24)], int)
+    docs = stored([(number, text, "s") for number, text in enumerate(texts)])
+    model = fit_quality_model(docs, stored(list(enumerate(labels)), LABELS), dimensions=12)
+
+    families = []
+    for counts, weight in zip(zip(*map(plain_quality_terms, texts)), (0.5, 1.0, 0.2)):
+        idf = 1 + np.log((1 + len(texts)) / (1 + np.count_nonzero(counts, axis=0)))
+        vectors = np.sqrt(counts) * idf
+        families.append(weight * vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    matrix = np.hstack(families)
+    latent = matrix @ np.linalg.svd(matrix[: len(labels)], full_matrices=False).Vh[:12].T
+    latent /= np.linalg.norm(latent, axis=1, keepdims=True)
+    for number, score in tuples(score_quality(docs, model, neighbours=5), "doc_id", "score"):
+        cosines, votes = np.array(sorted(zip(latent[: len(labels)] @ latent[number], labels))).T
+        votes, weights = [*votes[-5:], labels.mean()], [*cosines[-5:].clip(0) ** 8, 1e-6]
+        assert score == pytest.approx(np.average(votes, weights=weights), abs=1e-4)
+
+
+def test_examples_that_tie_with_the_last_neighbour_all_vote(stored):
+    docs = stored([(n, prose("tied") + " " * n, "s") for n in range(4)])
+    model = fit_quality_model(docs, stored([(0, 1), (1, 0), (2, 0), (3, 0)], LABELS))
+    scores = tuples(score_quality(docs, model, neighbours=1), F.round("score", 6))
+    assert scores == [(0.25,)] * 4
+
+
+def test_without_labels_only_texts_without_a_word_are_rejected(stored, odd_docs, no_docs):
     no_labels = stored([], LABELS, files=1)
     quality = fit_quality_model(no_docs, no_labels)
     toxicity = fit_toxicity_model(no_docs, no_labels)
-    assert set(tuples(score_quality(odd_docs, quality), "score")) == {(1.0,)}
+    scores = tuples(score_quality(odd_docs, quality), "text", "score")
+    assert {(bool(words_of(text)), score) for text, score in scores} == {(True, 1.0), (False, 0.0)}
     assert set(tuples(score_toxicity(odd_docs, toxicity), "score")) == {(0.0,)}
     assert score_toxicity(score_quality(no_docs, quality), toxicity).isEmpty()

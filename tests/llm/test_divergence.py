@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartloom.llm import queries
-from chartloom.llm.divergence import audit_sources, smoothed_share
+from chartloom.llm.divergence import audit_sources, kept_term_counts, smoothed_share
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, in_any_order, tuples
 
 WITH_LANGUAGE = DOCUMENTS.append(pa.field("lang", pa.string()))
@@ -77,6 +77,12 @@ def test_tied_terms_follow_their_bytes_also_across_cells(stored):
     assert [term for *_, term in by_rank] == [*"zÉéａ", *"abcd"]
 
 
+def test_a_text_that_is_counted_in_pieces_is_still_one_document(stored):
+    rows = [(1, "often " * 300_000 + "shared", "x", "one"), (2, "shared", "y", "one")]
+    found = tuples(kept_term_counts(stored(rows, WITH_LANGUAGE, files=1), 2), "term", "count")
+    assert found == [("shared", 1)] * 2
+
+
 def test_shares_are_exact_for_counts_of_a_huge_corpus(spark):
     count, total, vocabulary = 3 * 10**13 + 1, 9 * 10**13 + 7, 10**9
     shares = spark.range(1).select(smoothed_share(*map(F.lit, (count, total, vocabulary))))

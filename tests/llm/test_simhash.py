@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
-from chartloom.llm.simhash import close_links, grid_masks, near_duplicates
+from chartloom.llm.simhash import close_links, fingerprint, grid_masks, near_duplicates
 from tests.llm.corpus import ODD_ROWS, id_order, in_any_order, prose, tuples, words_of
 
 
@@ -38,6 +38,14 @@ def close_pairs(prints, distance=3):
     return [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
 
 
+def test_shingles_reach_across_the_pieces_of_a_very_long_text(stored):
+    giant = "g" * 600_000
+    texts = [f"{giant} {giant}", f"a {giant} B {giant} {giant} c", prose("pieces", 80_000)]
+    docs = stored([(number, text, "s") for number, text in enumerate(texts)])
+    expected = list(enumerate(map(plain_fingerprint, texts)))
+    assert tuples(docs, "doc_id", fingerprint("text")) == expected
+
+
 def test_odd_rows_and_near_copies(stored):
     words = prose("original", 1500).split(" ")
     edited = (" ".join([*words[:k], "edit", *words[k + 3 :]]) for k in range(0, 1400, 50))
