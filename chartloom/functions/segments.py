@@ -5,6 +5,7 @@ and no window, and applies unchanged to a streaming DataFrame.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import cache, partial
 
 from pyspark.sql import Column
@@ -14,7 +15,16 @@ from chartloom.functions.arrays import bind, runs
 from chartloom.functions.stamps import at_time, is_possible, read_stamp, tokenize
 from chartloom.functions.text import SPACE
 
-Years = Sequence[int] | None
+
+@dataclass(frozen=True)
+class OrRecent:
+    """Some ``years``, and in any other the last ``days`` up to the row's ``filed_at``."""
+
+    years: tuple[int, ...]
+    days: int
+
+
+Years = Sequence[int] | OrRecent | None
 """The years whose dates count as events of a stay; ``None`` accepts every year."""
 
 DEFAULT_YEARS: Years = (2024,)
@@ -22,6 +32,17 @@ DEFAULT_YEARS: Years = (2024,)
 _AGE_FOLLOWS = rf"(?i)^{SPACE}*+Age(?!\p{{L}})"
 
 
+def is_recent(date: Column, days: int) -> Column:
+    """Whether the date is that of the row's ``filed_at``, or at most so many days before."""
+    return F.datediff(F.col("filed_at").cast("date"), date).between(0, days)
+
+
+def _accepted(date: Column, years: Years) -> Column:
+    if isinstance(years, OrRecent):
+        return _accepted(date, years.years) | is_recent(date, years.days)
+    return F.year(date).isin(*years)
+
+
 def _mention(tokens: Column, index: Column, reading: Column, years: Years) -> Column:
     raw, date = tokens[index], reading["date"]
     valid = is_possible(reading)
@@ -29,7 +50,7 @@ def _mention(tokens: Column, index: Column, reading: Column, years: Years) -> Co
     birth = ~reading["has_time"] & raw.rlike("^[0-9]") & following.rlike(_AGE_FOLLOWS)
     verdict = F.when(~valid, "invalid").when(birth, "birth_date")
     if years is not None:
-        verdict = verdict.when(reading["has_date"] & ~F.year(date).isin(*years), "other_year")
+        verdict = verdict.when(reading["has_date"] & ~_accepted(date, years), "other_year")
     return F.struct(
         F.shiftright(index + 1, 1).alias("mention_no"),
         raw.alias("raw"),
@@ -166,4 +187,4 @@ def _built(expression: Callable[[Column, Years], Column], years: Years) -> Colum
 
 def of_text(expression: Callable[[Column, Years], Column], years: Years) -> Column:
     """One of these expressions on the column ``text``. Being large, each is built only once."""
-    return _built(expression, None if years is None else tuple(years))
+    return _built(expression, tuple(years) if isinstance(years, Sequence) else years)

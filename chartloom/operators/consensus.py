@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.operators.documents import filter_encounters, without_encounters
-from chartloom.operators.header import header_values
+from chartloom.operators.header import header_of, header_values
 from chartloom.operators.skew import large_group_rows, large_groups, lookup
 from chartloom.sources.scratch import materialize
 
@@ -108,3 +108,9 @@ def header_consensus(current: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     overrules = (F.col("chosen.value") != F.col("last.value")).alias("overrules")
     chosen = (f"chosen.{name}" for name in ("value", "confidence", "documents"))
     return fields.select(*_FIELD, *chosen, "rivals", "unclear", overrules)
+
+
+def settled_header(consensus: DataFrame, encounters: DataFrame) -> DataFrame:
+    """The ``case_header`` of all ``encounters``, with the values of the consensus."""
+    values = encounters.join(consensus, "encounter_id", "left")
+    return header_of(values.withColumn("filed_at", F.lit(None).cast("timestamp_ntz")))

@@ -12,7 +12,7 @@ from chartloom.functions.arrays import bind
 from chartloom.functions.spans import excerpt, locate, run_fingerprints
 from chartloom.functions.text import SENTENCE, WORD, words
 from chartloom.operators.documents import filter_encounters, with_encounter, without_encounters
-from chartloom.operators.skew import large_group_rows, large_groups, lookup
+from chartloom.operators.skew import first_per_group, large_group_rows, large_groups, lookup
 
 WINDOW_WORDS = 10
 
@@ -138,3 +138,14 @@ def mark_copied_facts(timeline: DataFrame, records: DataFrame, passages: DataFra
     copied = F.col("source_document_id").isNotNull().alias("copied")
     marked = timeline.join(inside, ["document_id", "segment_no", "fact"], "left")
     return marked.select(*timeline.columns, copied, "source_document_id")
+
+
+def without_echoes(mentions: DataFrame) -> DataFrame:
+    """The mentions without those in ``copied`` facts, which add no weight to a diagnosis.
+
+    If nothing else in the stay says the same, the first of them stays, so that no finding is lost.
+    """
+    saying = ["encounter_id", "kind", "term", "assertion"]
+    fresh = mentions.where(~F.col("copied"))
+    unheard = lookup(mentions.where("copied"), fresh.select(saying).distinct(), saying, "left_anti")
+    return fresh.unionByName(first_per_group(unheard, saying, ["place", "word_no"]))

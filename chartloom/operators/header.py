@@ -77,13 +77,18 @@ def header_values(current: DataFrame) -> DataFrame:
 
 def case_header(current: DataFrame) -> DataFrame:
     """One row per encounter. For each field the latest filed value wins, then the greatest."""
+    return header_of(header_values(current))
+
+
+def header_of(values: DataFrame) -> DataFrame:
+    """``case_header`` from rows like those of ``header_values``."""
 
     def latest(field: str) -> Column:
         stated = (F.col("field") == field) & F.col("value").isNotNull()
         value = F.max(F.when(stated, F.struct("filed_at", "value")))["value"]
         return (value.cast("date") if field in DATE_FIELDS else value).alias(field)
 
-    fields = header_values(current).groupBy("encounter_id").agg(*map(latest, HEADER_LABELS))
+    fields = values.groupBy("encounter_id").agg(*map(latest, HEADER_LABELS))
     age = completed_years(F.col("dob"), F.col("admission_date")).alias("age")
     after_dob = fields.columns.index("dob") + 1
     return fields.select(*fields.columns[:after_dob], age, *fields.columns[after_dob:])

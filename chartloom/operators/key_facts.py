@@ -5,12 +5,13 @@ summary sections that it has facts for. Of the facts that cover the same points
 a candidate, so the choice is small however long the stay is.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import collect_ordered, join_ordered
 from chartloom.functions.coverage import covering_indexes
-from chartloom.operators.documents import filter_encounters, without_encounters
 from chartloom.operators.findings import CATEGORIES, category_kind, encounter_findings
 from chartloom.operators.labs import read_results, result_facts
 from chartloom.operators.skew import large_groups, lookup, with_blocks
@@ -21,18 +22,24 @@ from chartloom.sources.scratch import materialize
 BUDGET = 300
 # An encounter with more candidates than this has them compete in heats first.
 HEAT_CANDIDATES = 5000
+# The sections that tell of the whole stay. The others tell how it ended, and need its last facts.
+COVERED_SECTIONS = ("history", "results")
 
 _ENCOUNTER = ["encounter_id"]
+_SECTION_POINT = "Section: "
 
 
 def _heading(headings: dict[str, str], column: str) -> Column:
     return F.create_map(*(F.lit(text) for pair in headings.items() for text in pair))[F.col(column)]
 
 
-def key_points(facts: DataFrame, annotated: DataFrame, budget: int = BUDGET) -> DataFrame:
+def key_points(
+    facts: DataFrame, annotated: DataFrame, budget: int = BUDGET, mentions: DataFrame | None = None
+) -> DataFrame:
     """One row for each key ``point``, by name, and the ``place`` of each fact that covers it.
 
-    ``text`` is the fact, or null if it is too long ever to be chosen.
+    ``text`` is the fact, or null if it is too long ever to be chosen. Findings come from the
+    ``mentions``, by default those of the annotated facts.
     """
 
     def with_text(rows: DataFrame) -> DataFrame:
@@ -42,47 +49,48 @@ def key_points(facts: DataFrame, annotated: DataFrame, budget: int = BUDGET) ->
         point = F.format_string(pattern, *parts).alias("point")
         return rows.select("encounter_id", point, "place", "text")
 
-    mentions = term_mentions(with_text(annotated))
+    mentions = term_mentions(annotated) if mentions is None else mentions
     support = F.when(F.col("category") == "supplemental", "historical").otherwise("affirmed")
     said = {"kind": category_kind(), "assertion": support}
     findings = encounter_findings(mentions).withColumns(said)
-    supporting = lookup(mentions, findings, ["encounter_id", "term", *said], "inner")
+    quoted = with_text(mentions.withColumnRenamed("quote", "fact"))
+    supporting = lookup(quoted, findings, ["encounter_id", "term", *said], "inner")
     abnormal = read_results(result_facts(with_text(facts))).where("outside")
     sections = F.array_intersect("meanings", F.lit(list(FACT_SECTIONS)))
     routed = with_text(annotated).withColumn("section", F.explode(sections))
     return (
         covering(supporting, "%s: %s", _heading(CATEGORIES, "category"), "term")
         .union(covering(abnormal, "Result out of range: %s (%s)", "test", "unit"))
-        .union(covering(routed, "Section: %s", _heading(SUMMARY_HEADINGS, "section")))
+        .union(covering(routed, f"{_SECTION_POINT}%s", _heading(SUMMARY_HEADINGS, "section")))
     )
 
 
-def _candidates(points: DataFrame) -> DataFrame:
+def _candidates(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each set of points that some fact covers, the shortest such fact, then the first."""
     return (
         points.dropna(subset="text")
-        .groupBy("encounter_id", "place", "text")
+        .groupBy(*keys, "place", "text")
         .agg(F.sort_array(F.collect_set("point")).alias("points"))
-        .groupBy("encounter_id", "points")
+        .groupBy(*keys, "points")
         .agg(F.min(F.struct(F.length("text").alias("chars"), "place", "text")).alias("fact"))
-        .select("encounter_id", "fact.place", "fact.chars", "fact.text", "points")
+        .select(*keys, "fact.place", "fact.chars", "fact.text", "points")
     )
 
 
-def _winners(candidates: DataFrame, budget: int, *heat: str) -> DataFrame:
-    """The candidates of the best choice within each encounter, or each of its heats."""
+def _winners(candidates: DataFrame, keys: Sequence[str], budget: int, *heat: str) -> DataFrame:
+    """The candidates of the best choice within each group, or each of its heats."""
     entries = collect_ordered(F.struct("place", "chars", "text", "points"), "place")
     chosen = covering_indexes(F.col("entries.points"), F.col("entries.chars"), budget)
     return (
-        candidates.groupBy("encounter_id", *heat)
+        candidates.groupBy(*keys, *heat)
         .agg(entries.alias("entries"))
         .withColumn("chosen", chosen)
-        .select("encounter_id", F.inline(F.transform("chosen", lambda n: F.col("entries")[n])))
+        .select(*keys, F.inline(F.transform("chosen", lambda n: F.col("entries")[n])))
     )
 
 
-def _unproven(candidates: DataFrame, chosen: DataFrame, budget: int) -> DataFrame:
-    """The encounters whose choice might cover less than two thirds of the best one.
+def _unproven(candidates: DataFrame, chosen: DataFrame, keys: list[str], budget: int) -> DataFrame:
+    """The groups whose choice might cover less than two thirds of the best one.
 
     No choice covers more than the budget would buy if each point could be had alone, at the lowest
     length per point of any fact that covers it.
@@ -90,19 +98,18 @@ def _unproven(candidates: DataFrame, chosen: DataFrame, budget: int) -> DataFram
     prices = (
         candidates.withColumn("price", F.col("chars") / F.size("points"))
         .withColumn("point", F.explode("points"))
-        .groupBy("encounter_id", "point")
+        .groupBy(*keys, "point")
         .agg(F.min("price").alias("price"))
-        .groupBy("encounter_id", "price")
+        .groupBy(*keys, "price")
         .count()
     )
     cost = F.col("price") * F.col("count")
-    room = budget + cost - F.sum(cost).over(Window.partitionBy("encounter_id").orderBy("price"))
+    room = budget + cost - F.sum(cost).over(Window.partitionBy(*keys).orderBy("price"))
     bought = F.greatest(F.least("count", room / F.col("price") + 1e-9), F.lit(0))
-    bound = F.sum("bought").alias("bound")
-    bounds = prices.withColumn("bought", bought).groupBy("encounter_id").agg(bound)
-    covered = chosen.groupBy("encounter_id").agg(F.size(_covered_points()).alias("covered"))
+    bounds = prices.withColumn("bought", bought).groupBy(*keys).agg(F.sum("bought").alias("bound"))
+    covered = chosen.groupBy(*keys).agg(F.size(_covered_points()).alias("covered"))
     enough = F.floor(2 * F.floor("bound") / 3)
-    return bounds.join(covered, "encounter_id").where(F.col("covered") < enough).select(_ENCOUNTER)
+    return bounds.join(covered, keys).where(F.col("covered") < enough).select(keys)
 
 
 def _covered_points() -> Column:
@@ -110,28 +117,70 @@ def _covered_points() -> Column:
 
 
 def choose_facts(
-    points: DataFrame, budget: int = BUDGET, heat_candidates: int = HEAT_CANDIDATES
+    points: DataFrame,
+    budget: int = BUDGET,
+    heat_candidates: int = HEAT_CANDIDATES,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """The facts of at most ``budget`` code points together that cover most of each case's points.
 
+    Each value of the columns ``within`` has a choice and a budget of its own.
+
     The candidates of an encounter with very many compete in heats, spread over tasks, whose winners
     go on. That choice is held against an upper bound, and only if it cannot be shown to reach two
     thirds of the best are all its candidates searched together.
     """
+    keys = [*_ENCOUNTER, *within]
     # A heat has at most one winner per code point, so this size halves the field at least.
     size = max(heat_candidates, 4 * budget)
-    field = candidates = materialize(_candidates(points))
-    crowded = still_crowded = large_groups(field, _ENCOUNTER, size)
+    field = candidates = materialize(_candidates(points, keys))
+    crowded = still_crowded = large_groups(field, keys, size)
     while still_crowded is not None:
-        heats = with_blocks(field, _ENCOUNTER, "place", F.lit(size))
-        field = materialize(_winners(heats, budget, "block"))
-        still_crowded = large_groups(field, _ENCOUNTER, size)
+        heats = with_blocks(field, keys, "place", F.lit(size))
+        field = materialize(_winners(heats, keys, budget, "block"))
+        still_crowded = large_groups(field, keys, size)
     if crowded is None:
-        return _winners(field, budget)
-    chosen = materialize(_winners(field, budget))
-    doubtful = materialize(_unproven(filter_encounters(candidates, crowded), chosen, budget))
-    searched = _winners(filter_encounters(candidates, doubtful), budget)
-    return without_encounters(chosen, doubtful).union(searched)
+        return _winners(field, keys, budget)
+    chosen = materialize(_winners(field, keys, budget))
+    in_heats = lookup(candidates, crowded, keys, "left_semi")
+    doubtful = materialize(_unproven(in_heats, chosen, keys, budget))
+    searched = _winners(lookup(candidates, doubtful, keys, "left_semi"), keys, budget)
+    return lookup(chosen, doubtful, keys, "left_anti").union(searched)
+
+
+def _topped_up(chosen: Column, usual: Column, budget: int) -> Column:
+    """The chosen facts, then those of the usual lines that still fit; all these if none does."""
+
+    def add(shown: Column, fact: Column) -> Column:
+        fits = F.length(F.concat_ws("", shown, fact)) <= budget
+        return F.when(fits, F.array_union(shown, F.array(fact))).otherwise(shown)
+
+    start = F.coalesce(chosen, F.array()).cast("array<string>")
+    lines = F.array_join(F.aggregate(F.split(usual, "\n"), start, add), "\n")
+    return F.coalesce(F.nullif(lines, F.lit("")), usual)
+
+
+def covering_sections(
+    sections: DataFrame, annotated: DataFrame, points: DataFrame, budget: int = BUDGET
+) -> DataFrame:
+    """``summary_sections`` whose history and results each cover most key points in the budget.
+
+    A section first takes those of its facts that cover most findings and abnormal results, and any
+    room that is left goes to the facts that it would show otherwise. It exceeds the budget only if
+    each of those does by itself.
+    """
+    section = F.explode(F.array_intersect("meanings", F.lit(list(COVERED_SECTIONS))))
+    routed = annotated.select("encounter_id", "place", section.alias("section"))
+    own = points.where(~F.col("point").startswith(_SECTION_POINT)).join(routed, routed.columns[:2])
+    chosen = (
+        choose_facts(own, budget, within=["section"])
+        .groupBy("encounter_id", "section")
+        .agg(collect_ordered("text", "place").alias("facts"))
+        .groupBy("encounter_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("section", "facts"))).alias("chosen"))
+    )
+    shown = {n: _topped_up(F.col("chosen")[n], F.col(n), budget) for n in COVERED_SECTIONS}
+    return sections.join(chosen, "encounter_id", "left").withColumns(shown).drop("chosen")
 
 
 def key_fact_summaries(encounters: DataFrame, points: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -3,22 +3,37 @@
 An *atom* is a run of digits or the name of a month, and a *chain* is two or more atoms close
 together on a line. With its atoms masked a chain becomes a *layout*, such as ``N MON YYYY``, and
 the word before it is its *lead*. Their counts show which forms the chronology should learn next.
+
+It can learn them without labels, since a document is filed soon after what it tells. A reading is
+*credible* if it lies shortly before the filing. That nearly always holds for the right order of
+day, month and year in a layout that dates its document, and seldom for another order or a birthday.
 """
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import bind
-from chartloom.functions.segments import DEFAULT_YEARS, Years, of_text, unstamped
+from chartloom.functions.dates import calendar_date
+from chartloom.functions.segments import DEFAULT_YEARS, Years, is_recent, of_text, unstamped
+from chartloom.functions.stamps import at_time
 from chartloom.functions.text import find_all
+from chartloom.operators.skew import lookup
 
 # The months in English. Their first three letters count as well.
 MONTHS = """january february march april may june july august september october november
     december""".split()
 MAX_GAP = 3
-
+FIELD_ORDERS = ("DMY", "MDY", "YMD")
+# A document tells of at most this many days before its filing.
+RECENT_DAYS = 90
+# A layout is trusted if so many documents hold it, and it is credible in this share of them.
+MIN_DOCUMENTS = 5
+MIN_CREDIBLE_PERCENT = 80
+
+_FORM = ["lead", "layout"]
+_CLOCK = "(?<![0-9])([01]?[0-9]|2[0-3]):([0-5][0-9])(?::([0-5][0-9]))?(?![0-9])"
 _NAMES = [*MONTHS, *(month[:3] for month in MONTHS)]
 _YEAR = "(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])"
 # Java looks back by a whole code point only if the pattern holds one beyond the basic plane.
@@ -53,6 +68,17 @@ def layout(chain: Column | str) -> Column:
     return chain
 
 
+def _unknown_chains(texts: DataFrame, years: Years = DEFAULT_YEARS) -> DataFrame:
+    """A row for each chain outside the known stamps, and whether those ``dated`` its document."""
+    return (
+        texts.withColumn("read", of_text(unstamped, years))
+        .select("document_id", "filed_at", "read.dated", F.inline(_chains(F.col("read.rest"))))
+        .withColumns({"chain": F.reverse("chain"), "lead": F.lower(F.reverse("lead"))})
+        .where(F.col("chain").rlike(f"[0-9]:[0-9]|{_YEAR}|{_month(_NAMES)}"))
+        .withColumn("layout", layout("chain"))
+    )
+
+
 def discover_layouts(texts: DataFrame, years: Years = DEFAULT_YEARS) -> DataFrame:
     """Per ``lead`` and ``layout``, however rare, its counts and its least ``example``.
 
@@ -60,16 +86,76 @@ def discover_layouts(texts: DataFrame, years: Years = DEFAULT_YEARS) -> DataFram
     ``undated_documents`` counts those of its documents that have no timestamp so far.
     """
     counted = (
-        texts.withColumn("read", of_text(unstamped, years))
-        .select("document_id", "read.dated", F.inline(_chains(F.col("read.rest"))))
-        .withColumns({"chain": F.reverse("chain"), "lead": F.lower(F.reverse("lead"))})
-        .where(F.col("chain").rlike(f"[0-9]:[0-9]|{_YEAR}|{_month(_NAMES)}"))
-        .groupBy("document_id", "dated", "lead", layout("chain").alias("layout"))
+        _unknown_chains(texts, years)
+        .groupBy("document_id", "dated", *_FORM)
         .agg(F.count("*").alias("occurrences"), F.min("chain").alias("example"))
     )
-    return counted.groupBy("lead", "layout").agg(
+    return counted.groupBy(*_FORM).agg(
         F.sum("occurrences").alias("occurrences"),
         F.count("*").alias("documents"),
         F.count_if(~F.col("dated")).alias("undated_documents"),
         F.min("example").alias("example"),
     )
+
+
+def _date(atoms: Column, order: str) -> Column:
+    """Three atoms as a date in the given order. A year of two digits lies in this century."""
+
+    def number(atom: Column, digits: str) -> Column:
+        return F.regexp_extract(atom, f"^[0-9]{{{digits}}}$", 0).try_cast("int")
+
+    day, month, year = (atoms[order.index(field)] for field in "DMY")
+    named = F.array_position(F.lit([name[:3] for name in MONTHS]), F.lower(month).substr(1, 3))
+    return calendar_date(
+        F.coalesce(number(year, "4"), number(year, "2") + 2000),
+        F.coalesce(number(month, "1,2"), named.cast("int")),
+        number(day, "1,2"),
+    )
+
+
+def layout_readings(texts: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
+    """Per document, form and ``field_order``, the last credible ``timestamp``; null without one.
+
+    A chain is read if it has three atoms besides its times of day, the first of which it takes.
+    """
+    hour, minute, second = (F.regexp_extract("chain", _CLOCK, n).try_cast("int") for n in (1, 2, 3))
+    atoms = find_all(F.regexp_replace("chain", _CLOCK, " "), f"[0-9]+|{_month(_NAMES)}")
+    dates = (F.struct(F.lit(order), _date(F.col("atoms"), order)) for order in FIELD_ORDERS)
+    timestamp = at_time(F.col("date"), hour * 3600 + minute * 60 + F.zeroifnull(second))
+    credible = is_recent(F.col("date"), recent_days) & (timestamp <= F.col("filed_at"))
+    return (
+        _unknown_chains(texts)
+        .withColumn("atoms", atoms)
+        .where(F.size("atoms") == 3)
+        .select("*", F.inline(F.array(*dates)).alias("field_order", "date"))
+        .groupBy("document_id", *_FORM, "field_order")
+        .agg(F.max(F.when(credible, timestamp)).alias("timestamp"))
+    )
+
+
+def learn_layouts(
+    readings: DataFrame, min_documents: int = MIN_DOCUMENTS, min_percent: int = MIN_CREDIBLE_PERCENT
+) -> DataFrame:
+    """Each form's most ``credible`` order among its ``documents``, and if it can be ``trusted``.
+
+    It is not while the ``runner_up`` is credible as often, which leaves the order open.
+    """
+    merit = Window.partitionBy(*_FORM).orderBy(F.desc("credible"), "field_order")
+    documents, credible = F.col("documents"), F.col("credible")
+    convincing = (documents >= min_documents) & (100 * credible >= min_percent * documents)
+    return (
+        readings.groupBy(*_FORM, "field_order")
+        .agg(F.count("*").alias("documents"), F.count("timestamp").alias("credible"))
+        .withColumn("runner_up", F.lead("credible").over(merit))
+        .withColumn("rank", F.row_number().over(merit))
+        .where("rank = 1")
+        .withColumn("trusted", convincing & (credible > F.col("runner_up")))
+        .drop("rank")
+    )
+
+
+def layout_times(readings: DataFrame, learned: DataFrame) -> DataFrame:
+    """The ``timestamp`` of each document that has a credible one in a trusted layout; the last."""
+    known = learned.where("trusted").select(*_FORM, "field_order")
+    read = lookup(readings.dropna(subset="timestamp"), known, known.columns, "left_semi")
+    return read.groupBy("document_id").agg(F.max("timestamp").alias("timestamp"))

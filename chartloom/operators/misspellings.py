@@ -10,14 +10,14 @@ site's spellings are collected first, each once:
 The spellings then join the vocabulary, and facts are matched against both as usual.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import bind
 from chartloom.functions.spans import deletions, excerpt, locate
 from chartloom.functions.text import words
 from chartloom.operators import terms as exact
-from chartloom.operators.skew import lookup
+from chartloom.operators.skew import first_per_group, lookup
 from chartloom.sources.scratch import materialize
 
 MAX_EDITS = 1
@@ -88,11 +88,11 @@ def _spans(fact_words: DataFrame, edges: DataFrame, max_edits: int) -> DataFrame
     )
 
 
-def find_misspellings(facts: DataFrame, terms: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """Each run of words in the facts that is nearly a term: ``phrase``, ``term`` and ``edits``.
+def nearest_terms(facts: DataFrame, terms: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """Each ``phrase`` of the facts that is nearly a term, with every ``term`` at fewest ``edits``.
 
-    Both must have the same digits, as type 1 is no slip for type 2. Of several terms, the one with
-    the fewest edits is meant, then the least. The facts are read twice but never shuffled.
+    Both must have the same digits, as type 1 is no slip for type 2. ``uses`` and ``term_uses`` tell
+    how often the facts hold each of the two. The facts are read twice but never shuffled.
     """
 
     def digits(text: str) -> Column:
@@ -106,28 +106,32 @@ def find_misspellings(facts: DataFrame, terms: DataFrame, max_edits: int = MAX_E
     )
     spoken = fact_words.select("word").where(F.length("word") <= reach).distinct()
     edges = materialize(_edge_words(spoken, tolerant, max_edits))
-    spans = _spans(fact_words, edges, max_edits).where(F.length("found") <= reach).distinct()
+    written = _spans(fact_words, edges, max_edits).where(F.length("found") <= reach)
+    spans = materialize(written.groupBy("found").agg(F.count("*").alias("uses")))
     unlisted = spans.join(listed, F.col("found") == F.col("term"), "left_anti")
     return (
         _near(unlisted, tolerant.toDF("known"), max_edits)
         .where(digits("found") == digits("known"))
-        .groupBy(F.col("found").alias("phrase"))
-        .agg(F.min(F.struct("edits", F.col("known").alias("term"))).alias("meant"))
-        .select("phrase", "meant.term", "meant.edits")
+        .selectExpr("found AS phrase", "known AS term", "edits", "uses")
+        .distinct()
+        .withColumn("fewest", F.min("edits").over(Window.partitionBy("phrase")))
+        .where("edits = fewest")
+        .join(spans.toDF("term", "term_uses"), "term", "left")
+        .select("phrase", "term", "edits", "uses", F.zeroifnull("term_uses").alias("term_uses"))
     )
 
 
+def find_misspellings(facts: DataFrame, terms: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """``nearest_terms`` with one term for each phrase, the least."""
+    return first_per_group(nearest_terms(facts, terms, max_edits), ["phrase"], ["term"])
+
+
 def annotate_tolerantly(facts: DataFrame, lexicon: DataFrame, misspellings: DataFrame) -> DataFrame:
     """``annotate_facts`` where misspellings count as terms. Hits have ``term`` and ``edits``."""
     spelt_right = lexicon.withColumns({"term": F.col("phrase"), "edits": F.lit(0)})
     kinds = spelt_right.dropna(subset="kind").drop("phrase", "edits")
-    return exact.annotate_facts(facts, spelt_right.unionByName(misspellings.join(kinds, "term")))
-
-
-def tolerant_mentions(annotated: DataFrame) -> DataFrame:
-    """``term_mentions`` of such facts, in which a misspelt term stands under its right name."""
-    righted = F.transform("hits", lambda hit: hit.withField("phrase", hit["term"]))
-    return exact.term_mentions(annotated.withColumn("hits", righted))
+    misspelt = misspellings.select("phrase", "term", "edits").join(kinds, "term")
+    return exact.annotate_facts(facts, spelt_right.unionByName(misspelt))
 
 
 def misspelt_mentions(annotated: DataFrame) -> DataFrame:

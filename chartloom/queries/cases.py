@@ -18,12 +18,13 @@ from chartloom.operators import (
     prevalence,
     reports,
     rules,
+    slips,
     stays,
     summary,
     terms,
     timeline,
 )
-from chartloom.plans import case_reports
+from chartloom.plans import case_reports, close_reading
 from chartloom.plans.stages import Stages
 from chartloom.queries import destination, open_store
 from chartloom.session import concurrently
@@ -98,7 +99,7 @@ def misspelt_term_mentions(
     years: Years = DEFAULT_YEARS,
     max_edits: int = misspellings.MAX_EDITS,
 ) -> DataFrame:
-    """Misspelt terms in the facts; stores the site's misspellings and findings that count them."""
+    """Misspelt terms in the facts, with place and edits; stores the site's misspellings too."""
     stages = Stages(spark, source, years).numbered()
     with open_store(spark, output).transaction() as change:
         spellings = change.replace(
@@ -108,13 +109,26 @@ def misspelt_term_mentions(
             misspellings.annotate_tolerantly(stages.copies, stages.lexicon, spellings)
         )
         misspelt = misspellings.misspelt_mentions(annotated).withColumnRenamed("place", "fact_no")
-        found = findings.encounter_findings(misspellings.tolerant_mentions(annotated))
-        stored, _ = concurrently(
-            spark,
-            lambda: change.replace("mentions", misspelt),
-            lambda: change.replace("findings", found),
-        )
-    return stored
+        return change.replace("mentions", misspelt)
+
+
+def tolerant_findings(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    years: Years = DEFAULT_YEARS,
+    max_edits: int = misspellings.MAX_EDITS,
+    min_own_uses: int = slips.MIN_OWN_USES,
+) -> DataFrame:
+    """Each encounter's findings when slips count for the term meant, beside the exact reading."""
+    stages = Stages(spark, source, years).numbered()
+    nearest = misspellings.nearest_terms(stages.copies, stages.terms, max_edits)
+    with open_store(spark, output).transaction() as change:
+        spellings = change.replace("spellings", slips.judge_spellings(nearest, min_own_uses))
+        annotated = materialize(slips.annotate_with_slips(stages.copies, stages.lexicon, spellings))
+        righted = slips.righted_mentions(annotated, spellings, stages.terms)
+        return change.replace("findings", slips.compared_findings(annotated, righted))
 
 
 def conflicting_assertions(
@@ -227,6 +241,24 @@ def key_fact_summary(
     return summaries.drop("uncovered")
 
 
+def succinct_summary(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    years: Years = DEFAULT_YEARS,
+    budget: int = key_facts.BUDGET,
+) -> DataFrame:
+    """Store discharge summaries whose history and results each cover most within the budget."""
+    stages = Stages(spark, source, years).keep("timeline", "header", "coded_terms")
+    annotated = stages.numbered().keep("annotated").annotated
+    points = key_facts.key_points(stages.copies, annotated, budget)
+    usual = summary.summary_sections(annotated)
+    sections = key_facts.covering_sections(usual, annotated, points, budget)
+    summaries = summary.discharge_summary(stages.header, sections, stages.coded)
+    return open_store(spark, output).save("discharge_summaries", summaries)
+
+
 def discharge_packet(
     spark: SparkSession, source: str, output: str | None = None, *, years: Years = DEFAULT_YEARS
 ) -> DataFrame:
@@ -267,6 +299,19 @@ def write_case_reports(
     return reports.report_sizes(write_reports(spark, source, output, years=years))
 
 
+def reviewed_case_reports(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    years: Years = DEFAULT_YEARS,
+    budget: int = key_facts.BUDGET,
+) -> DataFrame:
+    """Run the whole chain reading closely, and tell for each case where it used its judgement."""
+    stages = close_reading.CloseReading(spark, source, years)
+    return close_reading.write_reviewed_reports(stages, open_store(spark, output), budget)
+
+
 def refresh_case_reports(
     spark: SparkSession,
     source: str,

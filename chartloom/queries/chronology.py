@@ -5,9 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.functions.segments import DEFAULT_YEARS, Years
-from chartloom.operators import chronology, patients, placement
+from chartloom.operators import chronology, layouts, patients, placement
 from chartloom.operators.chronology import RECORD_COLUMNS
 from chartloom.plans import chronology as plans
+from chartloom.plans.close_reading import CloseReading
 from chartloom.plans.stages import Stages
 from chartloom.queries import destination, open_store
 from chartloom.sources.scratch import materialize
@@ -93,6 +94,21 @@ def place_undated_records(
     return stored
 
 
+def complete_chronology(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    years: Years = DEFAULT_YEARS,
+    recent_days: int = layouts.RECENT_DAYS,
+) -> DataFrame:
+    """Store a chronology in which every record has a time, from the best evidence there is."""
+    stages = CloseReading(spark, source, years, recent_days).keep("current")
+    with open_store(spark, output).transaction() as change:
+        stages.layouts = change.replace("layouts", stages.layouts)
+        return change.replace("chronology", chronology.positioned(stages.records, stages.current))
+
+
 def timestamp_coverage(
     spark: SparkSession, source: str, *, years: Years = DEFAULT_YEARS
 ) -> DataFrame:

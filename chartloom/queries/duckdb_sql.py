@@ -203,7 +203,9 @@ def _date(numbers: str) -> str:
     return f"if(length({numbers}.a) = 4, try(make_date({a}, {b}, {c})), {year_last})"
 
 
-_CHRONOLOGY = rf"""
+def _chronology(accepted: str) -> str:
+    """The ``texts``, their ``mentions``, those ``timed`` by an accepted date, and ``records``."""
+    return rf"""
 texts AS MATERIALIZED (
     SELECT *, regexp_replace(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -233,8 +235,8 @@ texts AS MATERIALIZED (
     SELECT *, coalesce(last(stated_date IGNORE NULLS) OVER in_text,
                        arg_min(stated_date, mention_no) OVER (PARTITION BY document_id))
               + to_seconds(seconds) AS timestamp
-    FROM mentions
-    WHERE seconds IS NOT NULL AND (numbers.a = '' OR year(stated_date) = 2024)
+    FROM mentions JOIN (SELECT document_id, filed_at FROM texts) USING (document_id)
+    WHERE seconds IS NOT NULL AND (numbers.a = '' OR {accepted})
       AND NOT (h IS NULL AND regexp_matches(raw, '^\d')
                AND regexp_matches(behind, '^{_SPACE}*age(\PL|$)'))
     WINDOW in_text AS (PARTITION BY document_id ORDER BY mention_no)
@@ -252,6 +254,9 @@ texts AS MATERIALIZED (
           FROM cuts JOIN texts USING (document_id))
 )"""
 
+
+_CHRONOLOGY = _chronology("year(stated_date) = 2024")
+
 _TIMELINE = rf"""{_CHRONOLOGY}, sentences AS (
     SELECT * EXCLUDE (content, pieces), generate_subscripts(pieces, 1) AS piece_no,
            unnest(pieces) AS piece
@@ -337,8 +342,31 @@ WITH {_TIMELINE}, {_spans("SELECT fact AS text FROM facts")}, fitting AS MATERIA
 SELECT encounter_id, fact_no, word_no, kind, term, assertion, day FROM ({_ASSERTED})
 """
 
-MISSPELT_TERM_MENTIONS_SQL = rf"""
-WITH {_TIMELINE}, {_spans("SELECT fact AS text FROM facts")}, alike AS (
+
+def _findings(mentions: str) -> str:
+    """The findings that a query's term mentions support."""
+    return f"""
+SELECT encounter_id, kind, term, CASE WHEN kind = 'procedure' THEN kind
+           WHEN assertion = 'historical' THEN 'supplemental'
+           WHEN row_number() OVER (PARTITION BY encounter_id, kind
+                                   ORDER BY assertion, mentions DESC, place) = 1 THEN 'principal'
+           ELSE 'additional' END AS category, mentions, timestamp AS first_seen, fact AS evidence
+FROM (SELECT encounter_id, kind, term, assertion, count(*) AS mentions, min(fact_no) AS fact_no,
+             min((fact_no, word_no)) AS place
+      FROM ({mentions})
+      WHERE assertion = 'affirmed' AND kind = 'procedure'
+         OR assertion IN ('affirmed', 'historical') AND kind = 'diagnosis'
+      GROUP BY 1, 2, 3, 4
+      QUALIFY row_number() OVER (PARTITION BY encounter_id, kind, term ORDER BY assertion) = 1)
+JOIN facts USING (encounter_id, fact_no)"""
+
+
+ENCOUNTER_FINDINGS_SQL = f"""
+WITH {_TIMELINE}, {_spans("SELECT fact AS text FROM facts")}, fitting AS MATERIALIZED ({_EXACT})
+SELECT encounter_id, category, term, mentions, first_seen, evidence FROM ({_findings(_ASSERTED)})
+"""
+
+_SLIPS = rf"""{_TIMELINE}, {_spans("SELECT fact AS text FROM facts")}, alike AS (
     -- One edit leaves the first or the last four code points of a long term as they are.
     SELECT span, term FROM (SELECT DISTINCT span FROM spans) JOIN terms ON span[:4] = term[:4]
     UNION
@@ -349,7 +377,10 @@ WITH {_TIMELINE}, {_spans("SELECT fact AS text FROM facts")}, alike AS (
       AND regexp_replace(span, '\D', '', 'g') = regexp_replace(term, '\D', '', 'g')
       AND list_bool_or([left(span, n) = left(term, n)
           AND right(span, longer - n - 1) = right(term, longer - n - 1) FOR n IN range(longer)])
-), strictly AS (
+)"""
+
+MISSPELT_TERM_MENTIONS_SQL = f"""
+WITH {_SLIPS}, strictly AS (
     WITH fitting AS MATERIALIZED ({_EXACT})
     SELECT DISTINCT encounter_id, kind, term, assertion, false AS is_new FROM ({_ASSERTED})
 ), tolerantly AS (
@@ -361,8 +392,40 @@ SELECT * REPLACE (coalesce(is_new, true) AS is_new)
 FROM tolerantly LEFT JOIN strictly USING (encounter_id, kind, term, assertion)
 """
 
-RESOLVE_STAMP_DATES_SQL = f"""
-WITH RECURSIVE {_CHRONOLOGY}, steps AS MATERIALIZED (
+TOLERANT_FINDINGS_SQL = f"""
+WITH {_SLIPS}, uses AS MATERIALIZED (
+    SELECT span, count(*) AS uses FROM spans JOIN facts ON md5(fact) = text_id
+    WHERE span IN (SELECT unnest([span, term]) FROM slips) GROUP BY span
+), meanings AS MATERIALIZED (
+    SELECT slips.span, term, coalesce(theirs.uses, 0) AS term_uses
+    FROM slips JOIN uses own USING (span) LEFT JOIN uses theirs ON theirs.span = term
+    WHERE slips.span NOT IN (SELECT term FROM terms) AND (own.uses < 3 OR own.uses <= term_uses)
+), with_slips AS (
+    FROM terms UNION SELECT span, 'slip' FROM meanings
+), written AS MATERIALIZED (
+    WITH terms AS (FROM with_slips), fitting AS MATERIALIZED ({_EXACT}) FROM ({_ASSERTED})
+), said AS (
+    SELECT DISTINCT encounter_id, term, count(*) AS own_uses FROM written GROUP BY 1, 2, kind
+), meant AS (
+    FROM (SELECT encounter_id, term AS span FROM said) JOIN meanings USING (span)
+    LEFT JOIN said USING (encounter_id, term)
+    QUALIFY row_number() OVER (
+        PARTITION BY encounter_id, span ORDER BY own_uses DESC, term_uses DESC, term) = 1
+), righted AS (
+    FROM written WHERE kind <> 'slip'
+    UNION ALL BY NAME
+    SELECT written.encounter_id, fact_no, word_no, assertion, terms.*
+    FROM written JOIN meant ON meant.encounter_id = written.encounter_id AND span = written.term
+    JOIN terms ON terms.term = meant.term
+), exact AS (
+    WITH fitting AS MATERIALIZED ({_EXACT})
+    SELECT encounter_id, kind, term, category AS exact_category FROM ({_findings(_ASSERTED)})
+)
+FROM exact FULL JOIN ({_findings("FROM righted")}) USING (encounter_id, kind, term)
+"""
+
+_RESOLVED = """
+WITH RECURSIVE steps AS MATERIALIZED (
     SELECT document_id, mention_no, timestamp, filed_at, own, swap,
            count(*) FILTER (begun) OVER in_text AS step_no, lag(timestamp) OVER in_text AS previous
     FROM (SELECT *, stated_date IS NOT NULL AS own,
@@ -370,7 +433,7 @@ WITH RECURSIVE {_CHRONOLOGY}, steps AS MATERIALIZED (
                  if(length(numbers.c) = 4, try(make_date(
                      year(stated_date), day(stated_date), month(stated_date))) - stated_date,
                     NULL) AS swap
-          FROM timed JOIN (SELECT document_id, filed_at FROM texts) USING (document_id))
+          FROM timed)
     WINDOW in_text AS (PARTITION BY document_id ORDER BY mention_no)
 ), readings AS (
     SELECT DISTINCT document_id, 0::BIGINT AS step_no, []::BIGINT[] AS shifts, 0::BIGINT AS cost
@@ -400,6 +463,8 @@ FROM (SELECT *, shifts[greatest(step_no, 1)]::INT AS days_moved
       FROM steps JOIN cheapest USING (document_id))
 """
 
+RESOLVE_STAMP_DATES_SQL = f"WITH {_CHRONOLOGY} FROM ({_RESOLVED})"
+
 COPIED_PASSAGES_SQL = f"""
 WITH texts AS MATERIALIZED ({FLATTEN_CONTENT_SQL}), windows AS (
     SELECT text_id AS document_id, word_no, start_offset, max(end_offset) OVER ten AS window_end,
@@ -424,8 +489,8 @@ SELECT passages.* EXCLUDE (source_document_id), text[start_offset + 1:end_offset
 FROM passages JOIN texts USING (document_id)
 """
 
-PLACE_UNDATED_RECORDS_SQL = f"""
-WITH {_CHRONOLOGY}, filings AS (
+_PLACED = """
+WITH filings AS (
     SELECT document_id, texts.encounter_id, filed_at, count(timestamp) = 0 AS undated,
            max(timestamp) FILTER (timestamp <= filed_at AND texts.encounter_id <> '') AS time,
            if(time IS NULL, NULL, document_id) AS anchor_id
@@ -444,6 +509,8 @@ WINDOW earlier AS (PARTITION BY encounter_id ORDER BY filed_at, document_id),
 QUALIFY undated
 """
 
+PLACE_UNDATED_RECORDS_SQL = f"WITH {_CHRONOLOGY} FROM ({_PLACED})"
+
 
 def _folded(text: str) -> str:
     return _lower(f"trim(regexp_replace({text}, '{_SPACE}+', ' ', 'g'), ' ')")
@@ -577,8 +644,8 @@ FROM scored WINDOW best AS (PARTITION BY request_id ORDER BY round(score, 6) DES
 QUALIFY rank <= 3
 """
 
-DISCOVER_STAMP_LAYOUTS_SQL = rf"""
-WITH {_CHRONOLOGY}, gaps AS (
+_UNKNOWN_CHAINS = rf"""
+WITH gaps AS (
     SELECT document_id, lag(end_offset, 1, 0) OVER in_text AS gap_start, start_offset AS gap_end
     FROM (SELECT document_id, mention_no, start_offset, end_offset FROM mentions
           UNION ALL SELECT document_id, NULL, length(text), NULL FROM texts)
@@ -609,11 +676,73 @@ WITH {_CHRONOLOGY}, gaps AS (
        AND bool_or(mask <> 'N' OR gap = 1 AND line[run_start] = ':')
 )
 SELECT {_lower(rf"regexp_extract(line[:chain_start], '({_WORD})[^\pL\pN]*$', 1)")} AS lead, layout,
-       count(*) AS occurrences, count(DISTINCT document_id) AS documents,
+       document_id, line[chain_start + 1:chain_end] AS chain
+FROM chains JOIN lines USING (line_id)
+"""
+
+DISCOVER_STAMP_LAYOUTS_SQL = f"""
+WITH {_CHRONOLOGY}
+SELECT lead, layout, count(*) AS occurrences, count(DISTINCT document_id) AS documents,
        count(DISTINCT document_id) FILTER (document_id NOT IN (SELECT document_id FROM timed))
            AS undated_documents,
-       min(line[chain_start + 1:chain_end]) AS example
-FROM chains JOIN lines USING (line_id) GROUP BY 1, 2
+       min(chain) AS example
+FROM ({_UNKNOWN_CHAINS}) GROUP BY 1, 2
+"""
+
+_TIME_OF_DAY = r"(?:^|\D)([01]?\d|2[0-3]):([0-5]\d)(?::([0-5]\d))?(?:\D|$)"
+_LEARNED = rf"""
+fields AS (
+    SELECT *, regexp_extract(chain, '{_TIME_OF_DAY}', ['h', 'm', 's']) AS clock,
+           [lower(monthname(make_date(2000, n, 1))) FOR n IN range(1, 13)] AS names,
+           [atom FOR atom IN regexp_extract_all(
+                lower(regexp_replace(chain, '{_TIME_OF_DAY}', ' ', 'g')), '\d+|\pL+')
+            IF atom SIMILAR TO '\d+' OR atom IN names || [name[:3] FOR name IN names]] AS atoms,
+           atoms[instr(field_order, 'D')] AS d, atoms[instr(field_order, 'M')] AS m,
+           atoms[instr(field_order, 'Y')] AS y
+    FROM ({_UNKNOWN_CHAINS}), unnest(['DMY', 'MDY', 'YMD']) AS orders(field_order)
+), layout_readings AS MATERIALIZED (
+    SELECT document_id, lead, layout, field_order,
+           max(moment) FILTER (moment <= filed_at AND filed_at::DATE - moment::DATE <= 90) AS moment
+    FROM (SELECT *, try(make_date(
+              CASE length(y) WHEN 4 THEN y::INT WHEN 2 THEN y::INT + 2000 END,
+              if(length(m) < 3, m::INT, list_position([name[:3] FOR name IN names], m[:3])),
+              if(length(d) < 3, d::INT, NULL)
+          )) + to_seconds(('0' || clock.h)::INT * 3600 + ('0' || clock.m)::INT * 60
+                          + ('0' || clock.s)::INT) AS moment
+          FROM fields JOIN texts USING (document_id) WHERE len(atoms) = 3)
+    GROUP BY ALL
+), learned AS (
+    SELECT *, lead(credible) OVER merit AS runner_up,
+           documents >= 5 AND 100 * credible >= 80 * documents AND credible > runner_up AS trusted
+    FROM (SELECT lead, layout, field_order, count(*) AS documents, count(moment) AS credible
+          FROM layout_readings GROUP BY ALL)
+    WINDOW merit AS (PARTITION BY lead, layout ORDER BY credible DESC, field_order)
+    QUALIFY row_number() OVER merit = 1
+)"""
+
+LEARN_STAMP_LAYOUTS_SQL = f"WITH {_CHRONOLOGY}, {_LEARNED} FROM learned"
+
+COMPLETE_CHRONOLOGY_SQL = f"""
+WITH {_chronology("year(stated_date) = 2024 OR filed_at::DATE - stated_date BETWEEN 0 AND 90")},
+{_LEARNED}, by_layout AS (
+    SELECT document_id, max(moment) AS moment FROM layout_readings NATURAL JOIN learned
+    WHERE trusted GROUP BY ALL
+), resolved AS (
+    SELECT *, row_number() OVER (PARTITION BY document_id ORDER BY mention_no) AS segment_no
+    FROM ({_RESOLVED})
+), stated AS MATERIALIZED (
+    SELECT document_id, segment_no::INT AS segment_no, mrn, encounter_id,
+           coalesce(resolved.timestamp, moment) AS timestamp, content,
+           coalesce(choice, if(moment IS NULL, 'placed', 'layout')) AS basis
+    FROM records LEFT JOIN resolved USING (document_id, segment_no)
+    LEFT JOIN by_layout USING (document_id)
+), filled AS (
+    SELECT stated.* REPLACE (coalesce(timestamp, placed_at) AS timestamp), earliest, latest
+    FROM stated LEFT JOIN (WITH records AS (FROM stated) FROM ({_PLACED})) USING (document_id)
+)
+SELECT *, row_number() OVER (
+    PARTITION BY encounter_id ORDER BY timestamp, document_id, segment_no) AS position
+FROM filled
 """
 
 EVALUATE_RETRIEVAL_SQL = f"""

@@ -84,6 +84,19 @@ def discover_stamp_layouts(
     return layouts.discover_layouts(Stages(spark, source).texts, years)
 
 
+def learn_stamp_layouts(
+    spark: SparkSession,
+    source: str,
+    *,
+    recent_days: int = layouts.RECENT_DAYS,
+    min_documents: int = layouts.MIN_DOCUMENTS,
+    min_percent: int = layouts.MIN_CREDIBLE_PERCENT,
+) -> DataFrame:
+    """For each unknown date layout its order of fields, and whether it dates its documents."""
+    readings = layouts.layout_readings(Stages(spark, source).texts, recent_days)
+    return layouts.learn_layouts(readings, min_documents, min_percent)
+
+
 def timestamp_form_audit(
     spark: SparkSession, source: str, *, years: Years = DEFAULT_YEARS
 ) -> DataFrame:

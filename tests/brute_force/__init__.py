@@ -5,8 +5,8 @@ whole groups are the point. ``Expected(folder)`` has an attribute for each job,
 """
 
 from tests.brute_force.audits import Audits
-from tests.brute_force.close_reading import CloseReading
+from tests.brute_force.review import Review
 
 
-class Expected(Audits, CloseReading):
+class Expected(Audits, Review):
     """All expected results for the tables in one folder."""

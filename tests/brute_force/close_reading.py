@@ -84,8 +84,13 @@ def chains(line):
 
 
 class CloseReading(Retrieval):
-    def misspelt_mentions(self, max_edits):
-        terms = {" ".join(words): kinds for words, kinds in self.kinds.items() if words}
+    @cached_property
+    def spelt_terms(self):
+        return {" ".join(words): kinds for words, kinds in self.kinds.items() if words}
+
+    def fitting(self, max_edits):
+        """A function from a span to the edits and terms that fit it, best first."""
+        terms = self.spelt_terms
         tolerant = grouped(
             [{"term": t, "length": len(t), "digits": re.sub("[^0-9]", "", t)} for t in terms],
             "length",
@@ -99,8 +104,12 @@ class CloseReading(Retrieval):
             rivals = [t for n in lengths for t in values(tolerant.get((n, digits), ()), "term")]
             near = [t for t in rivals if len(letters.difference(t)) <= max_edits]
             fits = [(text.edit_distance(span, t), t) for t in near] + [(0, span)] * (span in terms)
-            return min((one for one in fits if one[0] <= max_edits), default=None)
+            return sorted(one for one in fits if one[0] <= max_edits)
+
+        return fit
 
+    def misspelt_mentions(self, max_edits):
+        terms, fit = self.spelt_terms, self.fitting(max_edits)
         saying = ("encounter_id", "kind", "term", "assertion")
         known, found = grouped(self.term_mentions, *saying), []
         for fact in self.daily_timeline:
@@ -108,7 +117,7 @@ class CloseReading(Retrieval):
             while at < len(words):
                 ends = range(min(len(words), at + self.longest_term + max_edits), at, -1)
                 end = next((end for end in ends if fit(" ".join(words[at:end]))), at + 1)
-                edits, term = fit(" ".join(words[at:end])) or (0, None)
+                edits, term = min(fit(" ".join(words[at:end])), default=(0, None))
                 for kind in terms[term] if edits else ():
                     before = self.meanings_in(words[:at]) | {"affirmed"}
                     ranked = ("negated", "uncertain", "historical", "affirmed")
@@ -175,6 +184,25 @@ class CloseReading(Retrieval):
     def copied_passages(self):
         return self.passages(10)
 
+    def marked_facts(self, passages):
+        records, within = (grouped(r, "document_id") for r in (self.build_chronology, passages))
+        for fact in self.daily_timeline:
+            own = records[fact["document_id"]]
+            start = sum(len(r["content"]) for r in own if r["segment_no"] < fact["segment_no"])
+            for sentence in text.sentences(fact["content"]):
+                start = fact["text"].index(sentence, start)
+                if sentence == fact["fact"]:
+                    break
+                start += len(sentence)
+            ends = [start + end for span in word_spans(fact["fact"]) for end in span]
+            around = [
+                (passage["end_offset"], passage["source_document_id"])
+                for passage in within.get(fact["document_id"], ())
+                if ends and passage["start_offset"] <= ends[0] and ends[-1] <= passage["end_offset"]
+            ]
+            _, source = max(around, default=(0, None))
+            yield fact | {"copied": bool(around), "source_document_id": source}
+
     @cached_property
     def placements(self):
         """Every document, placed by all anchors but itself."""
@@ -310,8 +338,8 @@ class CloseReading(Retrieval):
         return hits
 
     @cached_property
-    def discover_stamp_layouts(self):
-        undated, found = set(values(self.undated_records, "document_id")), []
+    def unknown_chains(self):
+        found = []
         mentions = grouped(self.extract_mentions, "document_id")
         for document in self.current:
             own = mentions.get(document["document_id"], ())
@@ -324,12 +352,17 @@ class CloseReading(Retrieval):
                         *_, lead = "", *text.words(line[: atoms[0][0]])
                         row = {"lead": lead, "layout": atoms[0][2] + rest, "chain": chain}
                         found.append(document | row)
+        return found
+
+    @cached_property
+    def discover_stamp_layouts(self):
+        undated = set(values(self.undated_records, "document_id"))
         return [
             same[0]
             | {"occurrences": len(same), "documents": len(once(same, "document_id"))}
             | {"undated_documents": len(undated.intersection(values(same, "document_id")))}
             | {"example": min(values(same, "chain"))}
-            for same in grouped(found, "lead", "layout").values()
+            for same in grouped(self.unknown_chains, "lead", "layout").values()
         ]
 
     def ratings(self, vector_of):

@@ -106,7 +106,10 @@ def read_clock(hour, minute, second, half):
 
 
 def mentions(text, years=(2024,)):
-    """Every form is tried at every offset; the leftmost and then longest match wins."""
+    """Every form is tried at every offset; the leftmost and then longest match wins.
+
+    ``years`` may also hold single dates.
+    """
     matches = [(m.start(), -len(m[1]), name) for name, form in FORMS for m in form.finditer(text)]
     found, free = [], 0
     for start, minus_length, form in sorted(matches):
@@ -128,7 +131,7 @@ def _read(text, start, end, form, years):
         verdict, date, seconds = "invalid", None, None
     elif form == "bare" and not clock and after[:3].lower() == "age" and not after[3:4].isalpha():
         verdict = "birth_date"
-    elif date and years and date.year not in years:
+    elif date and years and date.year not in years and date not in years:
         verdict = "other_year"
     else:
         verdict = "event"

@@ -9,9 +9,6 @@ from chartloom.operators.skew import LARGE_GROUP_SETTING
 from chartloom.queries.cases import copied_passages
 from chartloom.sources.store import Store
 from tests.awkward import filed_in_order
-from tests.brute_force import text
-from tests.brute_force.close_reading import word_spans
-from tests.brute_force.documents import grouped
 from tests.compare import assert_rows
 
 
@@ -33,25 +30,6 @@ def test_a_passage_cites_the_first_document_not_the_one_it_was_taken_from(spark,
     assert [fact.source_document_id for fact in facts.collect()] == [None, "E0", "E0", "E1"]
 
 
-def marked_facts(site, passages):
-    records, within = (grouped(rows, "document_id") for rows in (site.build_chronology, passages))
-    for fact in site.daily_timeline:
-        earlier = (r for r in records[fact["document_id"]] if r["segment_no"] < fact["segment_no"])
-        start = sum(len(record["content"]) for record in earlier)
-        for sentence in text.sentences(fact["content"]):
-            start = fact["text"].index(sentence, start)
-            if sentence == fact["fact"]:
-                break
-            start += len(sentence)
-        ends = [start + end for span in word_spans(fact["fact"]) for end in span]
-        around = [
-            (passage["end_offset"], passage["source_document_id"])
-            for passage in within.get(fact["document_id"], ())
-            if ends and passage["start_offset"] <= ends[0] and ends[-1] <= passage["end_offset"]
-        ]
-        yield fact | {"copied": bool(around), "source_document_id": max(around or [(0, None)])[1]}
-
-
 @pytest.mark.parametrize("large_group_rows", [50_000, 40])
 def test_random_notes_equal_brute_force_in_ordinary_and_long_stays(
     spark, site_of, configure, output, large_group_rows
@@ -68,7 +46,7 @@ def test_random_notes_equal_brute_force_in_ordinary_and_long_stays(
     site = site_of(encounter_documents=[document(number) for number in range(200)])
     passages = site.passages(5)
     assert_rows(copied_passages(spark, site.folder, output, window_words=5), passages)
-    facts = list(marked_facts(site, passages))
+    facts = list(site.marked_facts(passages))
     assert 0.1 < sum(fact["copied"] for fact in facts) / len(facts) < 0.9
     assert_rows(Store(spark, output).read("timeline"), facts)
 

@@ -1,7 +1,7 @@
 """Summaries by coverage, against the optimum of an exhaustive search."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from hypothesis import given, settings
@@ -9,11 +9,11 @@ from hypothesis import strategies as st
 
 from chartloom.functions.coverage import best_cover
 from chartloom.operators import key_facts
-from chartloom.queries.cases import key_fact_summary
+from chartloom.queries.cases import key_fact_summary, succinct_summary
 from chartloom.sources.store import Store
 from tests.brute_force import Expected
 from tests.brute_force.documents import grouped
-from tests.compare import assert_columns, rows_of
+from tests.compare import assert_columns, assert_rows, rows_of
 
 OFFERS = st.lists(st.tuples(st.frozensets(st.integers(0, 11)), st.integers(1, 12)), max_size=12)
 
@@ -80,6 +80,29 @@ def test_summaries_cover_what_they_can_and_name_the_rest(
     assert sum(row["covered"] for row in rows) > 1.2 * by_position
 
 
+@pytest.mark.parametrize("scale, budget", [(None, 60), ("sf0.001", 300)])
+def test_the_sections_of_a_succinct_summary_cover_the_most(spark, expected, sample, scale, budget):
+    site = Expected(sample(scale)) if scale else expected
+    result = succinct_summary(spark, site.folder, budget=budget)
+    assert_columns(result, "succinct_summary")
+    assert_rows(result, site.discharge_summary, ignore=["markdown", *key_facts.COVERED_SECTIONS])
+    timelines = grouped(site.daily_timeline, "encounter_id")
+    usual = {summary["encounter_id"]: summary for summary in site.discharge_summary}
+
+    for row, section in product(rows_of(result), key_facts.COVERED_SECTIONS):
+        covers = {}
+        for fact in timelines.get(row["encounter_id"], ()):
+            if (section, "") in (points := site.key_points[row["encounter_id"], fact["fact_no"]]):
+                covers[fact["fact"]] = frozenset(point for point in points if point[1])
+        shown = row[section].split("\n") if covers else []
+        best = optimum([(points, len(fact)) for fact, points in covers.items()], budget)
+        assert all(f"- {fact}" in row["markdown"] for fact in shown)
+        if sum(map(len, shown)) > budget or not covers:
+            assert not best and row[section] == usual[row["encounter_id"]][section]
+        else:
+            assert coverage(map(covers.__getitem__, shown)) == best
+
+
 def covered_in_heats(spark, offers, budget):
     rows = [
         ("E", str(point), place, "x" * cost)
