@@ -91,7 +91,7 @@ def header_consensus(current: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         trusted = _trust_in_place(without_encounters(claims, large), rounds - 1).unionByName(
             _trust_across_tasks(filter_encounters(claims, large), rounds - 1)
         )
-    values = materialize(_confidences(trusted))
+    values = materialize(_confidences(materialize(trusted)))
     greatest = values.groupBy(*_FIELD).agg(F.max("confidence").alias("greatest"))
     leads = F.col("greatest") - F.col("confidence") <= TIE_MARGIN
     standing = F.struct("last_filed_at", "value", "confidence", "documents")
