@@ -24,6 +24,7 @@ MAX_EPOCHS = 3
 SHARPENING_SCHEDULES = ((1.5, 1.0, 0.5), (1.5, 2.5, 1.5), (2.5, 2.5, 4.5))
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_WORDS_PER_PART = 20_000_000
 
 
 def rotating_schedules(
@@ -236,14 +237,27 @@ def plan_curriculum(
     )
 
 
+def _position_order() -> tuple[Column, Column]:
+    return F.asc_nulls_last("position"), F.asc("row_key")
+
+
 def in_position_order(rows: DataFrame) -> DataFrame:
     """Range-sort by ``position``, null last, so that part files follow each other in time."""
-    order = F.asc_nulls_last("position"), F.asc("row_key")
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return rows.repartitionByRange(*_position_order()).sortWithinPartitions(*_position_order())
 
 
 def training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as its ``plan`` takes it, in the order of training."""
-    picks = plan.select("row_key", F.explode("positions").alias("position"))
-    fetched = fetch_documents(keyed_documents(docs, whole_row_key()), picks)
-    return in_position_order(fetched).select("document.*")
+    """The rows of ``docs``, each as often as its ``plan`` takes it, in the order of training.
+
+    The ranges are cut on the narrow plan, as sampling them would read all texts once more.
+    """
+    picks = materialize(plan.select("row_key", "size", F.explode("positions").alias("position")))
+    (words,) = picks.agg(F.sum("size")).first()
+    parts = max(full_width(picks), (words or 0) // _WORDS_PER_PART)
+    ranged = picks.drop("size").repartitionByRange(parts, *_position_order())
+    fetched = fetch_documents(
+        keyed_documents(docs, whole_row_key()),
+        materialize(ranged.withColumn("part", F.spark_partition_id())),
+    )
+    in_parts = fetched.repartitionById(parts, "part")
+    return in_parts.sortWithinPartitions(*_position_order()).select("document.*")

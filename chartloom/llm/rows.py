@@ -4,11 +4,20 @@ Operators decide on narrow rows and leave the texts where they are. ``row_key``
 decision to its document, even where ids are null or repeated.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.operators.skew import first_per_group
+from chartloom.sources.scratch import materialize
+
+# A Bloom filter of at most this many 64-bit words is sent to every task.
+FILTER_WORDS = 1 << 20
 
+# With so many keys in a word, about 0.5% and 17% of all other keys pass the filter.
+_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 16
+_BITS_PER_KEY = 4
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -42,7 +51,37 @@ def fetch_documents(keyed: DataFrame, picks: DataFrame) -> DataFrame:
     return distinct.join(picks, "row_key")
 
 
-def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``decisions`` marks as ``kept``, with all their columns."""
-    picks = decisions.where("kept").select("row_key")
-    return fetch_documents(keyed_documents(docs, row_key()), picks).select("document.*")
+def _filter_place(words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter that stands for the ``row_key``, and the key's bits in it."""
+    hashed, one = F.xxhash64("row_key"), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, p) for p in places))
+    return F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(words)), bits
+
+
+def kept_documents(
+    docs: DataFrame, decisions: DataFrame, filter_words: int = FILTER_WORDS
+) -> DataFrame:
+    """The rows of ``docs`` that ``decisions``, one for each, marks as ``kept``, with all columns.
+
+    A Bloom filter of the dropped keys clears most rows where they lie, and only the texts of the
+    others are shuffled for an exact join. If more keys are dropped than ``filter_words`` can tell
+    apart, all rows take that join. The result is the same.
+    """
+    keyed = keyed_documents(docs, row_key())
+    decisions = materialize(decisions.select("row_key", "kept"))
+    picks, dropped = (decisions.where(side).drop("kept") for side in ("kept", "NOT kept"))
+    count = dropped.count()
+    if count >= filter_words * _MOST_KEYS_PER_WORD:
+        return fetch_documents(keyed, picks).select("document.*")
+
+    word, bits = _filter_place(min(count // _KEYS_PER_WORD + 1, filter_words))
+    bloom = materialize(dropped.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+
+    def sifted(rows: DataFrame, doubtful: bool) -> DataFrame:
+        probed = rows.join(F.broadcast(bloom), word == F.col("word"), "left")
+        passes = F.col("bits").bitwiseAND(bits).eqNullSafe(bits)
+        return probed.where(passes == doubtful).select(rows.columns)
+
+    confirmed = fetch_documents(sifted(keyed, True), sifted(picks, True))
+    return sifted(keyed, False).unionByName(confirmed).select("document.*")
