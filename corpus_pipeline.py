@@ -17,11 +17,13 @@ from chartloom.llm.digest_index import DigestIndex
 from chartloom.llm.examples import training_labels
 from chartloom.llm.packing import file_shard, pack_documents, sequence_pieces
 from chartloom.llm.quality import MIN_SCORE, fit_quality_model, score_quality
-from chartloom.llm.rows import kept_documents
+from chartloom.llm.rows import kept_documents, whole_row_key
 from chartloom.llm.simhash import near_duplicates
 from chartloom.llm.tokens import TextEncoder
+from chartloom.queries import open_store
 from chartloom.session import build_session
-from chartloom.sources.scratch import materialize, scratch_path
+from chartloom.sources.fingerprints import fingerprints
+from chartloom.sources.scratch import scratch_path
 from chartloom.sources.tables import read_table
 
 
@@ -63,12 +65,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, with Parquet in scratch space between them."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, progress: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``, with Parquet between them.
+
+    That lies in scratch space, unless a ``progress`` folder is named. A later run on the same
+    tables then goes on behind the stages that are finished there.
+    """
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    store = open_store(spark, progress)
+    inputs = progress and fingerprints(docs.select(whole_row_key()), labels)
     *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in earlier:
+        if name not in store or store.properties[name] != inputs:
+            with store.transaction(**{name: inputs}) as change:
+                change.replace(name, stage(spark, docs, sf_dir))
+        docs = store.read(name)
     return last(spark, docs, sf_dir)
 
 
@@ -76,5 +87,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the pieces of the sequences")
+    parser.add_argument("--progress", help="folder that keeps finished stages, to resume from")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    run(build_session(), arguments.tables, arguments.progress).write.parquet(arguments.output)
