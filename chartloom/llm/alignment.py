@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from chartloom.llm.tasks import as_bytes, share, slices
-from chartloom.llm.token_bytes import SpelledTokenizer
+from chartloom.llm.tasks import share, slices
+from chartloom.llm.token_bytes import SpelledTokenizer, SplitTexts
 
 A_ENDS, B_ENDS, CUT = 1, 2, 3
 # A longer document is merged in several lanes, or the whole batch would wait for its steps.
@@ -25,6 +25,8 @@ LANE_BYTES = 4096
 # Working arrays take up to a hundred bytes a link, so links are handled this many at a time.
 STRETCH_LINKS = 1 << 19
 
+# The more text is aligned at a time, the more of its words are repeats.
+_BATCH_BYTES = 16 << 20
 _COLUMNS = (
     "a_ids binary, b_ids binary, moves binary, n_a long, n_b long, n_groups long, n_links long"
 )
@@ -82,38 +84,36 @@ def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class _Tokens(NamedTuple):
-    """The tokens of some texts in a row: their ids, their sizes, and how many each text has."""
+    """The ``ids`` of some texts in a row, how many each text has, and if they spell all of it."""
 
     ids: np.ndarray
-    sizes: np.ndarray
     counts: np.ndarray
+    faithful: np.ndarray
 
     def only(self, texts: np.ndarray) -> "_Tokens":
         """Without the tokens of the texts that are not marked."""
-        kept = np.repeat(texts, self.counts)
-        return _Tokens(self.ids[kept], self.sizes[kept], self.counts * texts)
+        return _Tokens(self.ids[np.repeat(texts, self.counts)], self.counts * texts, texts)
 
 
-def _tokenize(tokenizer: SpelledTokenizer, texts: pa.Array) -> tuple[_Tokens, np.ndarray]:
-    """The tokens, and for each text whether they spell a space and the text."""
-    encoded = [tokenizer.encode(text) for text in texts.to_pylist()]
-    ids, counts = np.concatenate(encoded), np.array([len(one) for one in encoded])
-    spelled = tokenizer.spellings.take(ids)
-    sizes = pc.binary_length(spelled).to_numpy().astype(np.int16)
-    joined = packed(np.frombuffer(spelled.buffers()[2], np.uint8), sums(sizes, counts))
-    faithful = [got == b" " + text for got, text in zip(joined.to_pylist(), as_bytes(texts))]
-    return _Tokens(ids, sizes, counts), np.array(faithful)
+def _tokenize(tokenizer: SpelledTokenizer, split: SplitTexts) -> _Tokens:
+    by_word = tokenizer.encode(split.distinct).take(split.words)
+    offsets = by_word.offsets.to_numpy()
+    faithful = np.logical_and.reduceat(offsets[1:] > offsets[:-1], split.firsts[:-1])
+    counts = np.diff(offsets[split.firsts]).astype(np.int64)
+    return _Tokens(by_word.values.to_numpy(), counts, faithful)
 
 
 def _align(texts: pa.Array, tokenizers: Sequence[SpelledTokenizer]) -> list[Sequence]:
-    (a, a_faithful), (b, b_faithful) = (_tokenize(one, texts) for one in tokenizers)
-    usable = a_faithful & b_faithful & (pc.binary_length(texts).to_numpy() > 0)
+    split = SplitTexts.of(texts, all(one.stays_within_words for one in tokenizers))
+    a, b = (_tokenize(one, split) for one in tokenizers)
+    usable = a.faithful & b.faithful & (pc.binary_length(texts).to_numpy() > 0)
     a, b = a.only(usable), b.only(usable)
-    text_ends = np.cumsum(sums(a.sizes, a.counts))
-    moves = merge_in_lockstep(*(side.sizes.cumsum(dtype=np.int32) for side in (a, b)), text_ends)
-    links = np.diff(np.append(0, np.flatnonzero(moves != B_ENDS) + 1)[_offsets(a.counts)])
+    ends = (one.sizes[side.ids].cumsum(dtype=np.int32) for one, side in zip(tokenizers, (a, b)))
+    moves = merge_in_lockstep(*ends, np.cumsum((pc.binary_length(texts).to_numpy() + 1) * usable))
+    links = np.diff(np.flatnonzero(np.append(True, moves != B_ENDS))[_offsets(a.counts)])
     runs = packed(a.ids, a.counts), packed(b.ids, b.counts), packed(moves, links)
-    counts = a.counts, b.counts, sums(moves == CUT, links), links
+    # Every link ends one token, and the last of a group ends two.
+    counts = a.counts, b.counts, a.counts + b.counts - links, links
     return [*(run.cast(pa.binary()) for run in runs), *counts]
 
 
@@ -130,7 +130,7 @@ def align_tokens(docs: DataFrame, a: SpelledTokenizer, b: SpelledTokenizer) -> D
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids = batch["doc_id"]
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], _BATCH_BYTES):
                 aligned = _align(texts, tokenizers.value)
                 yield pa.record_batch([doc_ids[: len(texts)], *aligned], schema.names)
                 doc_ids = doc_ids[len(texts) :]
@@ -180,7 +180,7 @@ class Alignments(NamedTuple):
     def group_sizes(self) -> tuple[np.ndarray, np.ndarray]:
         """For each group, the numbers of its A tokens and its B tokens."""
         return tuple(
-            np.diff(np.flatnonzero(self.moves[self.moves != other] == CUT), prepend=-1)
+            np.diff(np.flatnonzero(self.moves.compress(self.moves != other) == CUT), prepend=-1)
             for other in (B_ENDS, A_ENDS)
         )
 
@@ -230,17 +230,17 @@ def token_links() -> Column:
 
 def _written(part: Alignments) -> list[bytes]:
     runs = np.stack(part.group_sizes(), axis=1).ravel()
-    of_a = np.repeat(np.resize([True, False], len(runs)), runs)
+    of_a = np.repeat(np.tile([True, False], len(runs) // 2), runs)
     ids = np.empty(len(of_a), np.int32)
-    ids[of_a], ids[~of_a] = part.a_ids, part.b_ids
+    ids[np.flatnonzero(of_a)], ids[np.flatnonzero(~of_a)] = part.a_ids, part.b_ids
 
     # Every id becomes eight bytes: its digits, zero bytes that are dropped later, and a separator.
     used = np.flatnonzero(np.bincount(ids))
     digits = np.zeros(ids.max(initial=0) + 1, "S8")
     digits[used] = used
-    cells = digits[ids].view(np.uint8).reshape(-1, 8)
+    cells = digits.take(ids).view(np.uint8).reshape(-1, 8)
     cells[:, -1] = ord(",")
-    cells[np.cumsum(runs) - 1, -1] = np.resize(np.frombuffer(b"|;", np.uint8), len(runs))
+    cells[np.cumsum(runs) - 1, -1] = np.frombuffer(b"|;" * (len(runs) // 2), np.uint8)
     documents = packed(cells.ravel(), 8 * sums(runs, 2 * part.groups()))
     return [text.as_py().translate(None, b"\0")[:-1] for text in documents]
 

@@ -25,10 +25,10 @@ _BLANK = re.compile(rb"\s")
 TextFunction = Callable[[pa.Array], Sequence]
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts, of about half a megabyte; null becomes empty."""
+def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive runs of whole texts, of about ``size`` bytes; null becomes empty."""
     texts = texts.fill_null("")
-    filled = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES) // _SLICE_BYTES
+    filled = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES) // size
     for start, end in pairwise([0, *(np.flatnonzero(np.diff(filled)) + 1), len(texts)]):
         if start < end:
             yield texts[start:end]

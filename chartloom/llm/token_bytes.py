@@ -2,35 +2,66 @@
 
 Both encode a text with one space before it, and read the strings of special tokens as plain text.
 Their files, by default in ``$TOKENIZER_DIR``, are read where the job is submitted.
+
+Encoding costs far more than anything that follows it. As no token of the usual vocabularies reaches
+from one word into the next, each distinct word of a batch of texts is encoded only once.
 """
 
 import os
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
+from chartloom.llm.tasks import as_bytes
 from chartloom.llm.tokens import TextEncoder
 
 DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
 
-# Encoding takes a few hundred bytes of memory per character, so long texts go in parts.
-_PART_CHARACTERS = 1 << 15
-_LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# Words are encoded in runs of about this size; a byte takes a few hundred while that lasts.
+_RUN_BYTES = 1 << 12
+_SPACE = ord(" ")
+# The bytes with which white space can begin in UTF-8, and the other control characters.
+_MAY_BE_BLANK = np.isin(np.arange(256), [*range(_SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
+
+
+def _lone_spaces(text: bytes) -> np.ndarray:
+    """Marks the spaces that surely stand between two words, whose tokens do not mix."""
+    data, marks = np.frombuffer(text, np.uint8), np.zeros(len(text) + 1, bool)
+    marks[1:-2] = (data[1:-1] == _SPACE) & (data[:-2] > _SPACE) & ~_MAY_BE_BLANK[data[2:]]
+    return marks
+
+
+class SplitTexts(NamedTuple):
+    """Texts, each with a space before it, as ``words`` that start with their space.
 
+    A word is an index into the ``distinct`` ones. ``firsts`` holds the place of each text's first
+    word, and then the number of all.
+    """
 
-def _parts(text: str) -> Iterator[str]:
-    """Parts of bounded length, as far as lone spaces allow, that single spaces join to the text."""
-    start = 0
-    while space := _LONE_SPACE.search(text, start + _PART_CHARACTERS):
-        yield text[start : space.start()]
-        start = space.end()
-    yield text[start:]
+    distinct: pa.Array
+    words: pa.Array
+    firsts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, at_spaces: bool = True) -> "SplitTexts":
+        """Split at lone spaces, or else take each text as one word."""
+        joined = b" ".join([b"", *as_bytes(texts)])
+        sizes = pc.binary_length(texts).to_numpy() + 1
+        text_starts = np.cumulative_sum(sizes, dtype=np.int32, include_initial=True)
+        marks = _lone_spaces(joined) & at_spaces
+        marks[text_starts] = True
+        starts = np.flatnonzero(marks).astype(np.int32)
+        buffers = [None, pa.py_buffer(starts), pa.py_buffer(joined)]
+        words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers).dictionary_encode()
+        return cls(words.dictionary, words.indices, np.searchsorted(starts, text_starts))
 
 
 class SpelledTokenizer(ABC):
@@ -45,19 +76,48 @@ class SpelledTokenizer(ABC):
         """The ids of a space and the text."""
 
     @cached_property
-    def spellings(self) -> pa.Array:
-        """The bytes of every id."""
-        return pa.array(self._spell(), pa.binary())
+    def _spellings(self) -> np.ndarray:
+        return np.array(self._spell(), object)
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        """The number of bytes of every id."""
+        return np.array(list(map(len, self._spellings)), np.int16)
 
     @cached_property
-    def _stays_within_words(self) -> bool:
-        return not any(b" " in spelling.lstrip(b" ") for spelling in self.spellings.to_pylist())
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a space and the whole text, as 16-bit numbers if all ids fit, else 32-bit."""
-        parts = _parts(text) if self._stays_within_words else [text]
-        id_type = "<u2" if len(self.spellings) <= 1 << 16 else "<u4"
-        return np.concatenate([self._encode(part).astype(id_type) for part in parts])
+    def stays_within_words(self) -> bool:
+        """Whether no token can reach from a word to the lone space behind it."""
+        return not _lone_spaces(b"x\n".join([*self._spellings, b""])).any()
+
+    def _encode_run(self, run: bytes, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of words in a row that end at these offsets, and how many each word has."""
+        ids = self._encode(run[1:].decode(errors="replace"))
+        if b"".join(self._spellings[ids].tolist()) == run:
+            through_word = np.searchsorted(self.sizes[ids].cumsum(), ends, "right")
+            yield ids, through_word - np.append(0, through_word[:-1])
+        elif len(ends) == 1:
+            yield ids[:0], np.zeros(1, np.int64)
+        else:
+            for start, end in pairwise([0, *ends]):
+                yield from self._encode_run(run[start:end], np.array([end - start]))
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of the distinct words of ``SplitTexts``; none if they misspell it.
+
+        Ids are 16-bit numbers if all of the vocabulary fit, else 32-bit.
+        """
+        offsets = np.cumulative_sum(pc.binary_length(words).to_numpy(), include_initial=True)
+        joined = words.buffers()[2][: offsets[-1]].to_pybytes()
+        goes_on = _lone_spaces(joined)[offsets] & (np.diff(offsets // _RUN_BYTES, prepend=0) == 0)
+        bounds = np.flatnonzero(~(goes_on & self.stays_within_words))
+        encoded = []
+        for first, last in pairwise(bounds):
+            start, ends = offsets[first], offsets[first + 1 : last + 1]
+            encoded += self._encode_run(joined[start : ends[-1]], ends - start)
+        ids, counts = map(np.concatenate, zip(*encoded))
+        id_type = "<u2" if len(self.sizes) <= 1 << 16 else "<u4"
+        starts = np.cumulative_sum(counts, include_initial=True)
+        return pa.ListArray.from_arrays(starts, ids.astype(id_type))
 
 
 class ByteLevelTokenizer(SpelledTokenizer):

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from functools import cache
@@ -25,7 +26,7 @@ from chartloom.llm.alignment import (
     token_links,
     written_groups,
 )
-from chartloom.llm.token_bytes import ByteLevelTokenizer, PieceTokenizer
+from chartloom.llm.token_bytes import ByteLevelTokenizer, PieceTokenizer, SpelledTokenizer
 from chartloom.llm.token_pairs import pair_counts, score_links
 from chartloom.sources.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, in_any_order, tuples
@@ -114,6 +115,31 @@ def test_links_and_groups_are_those_of_the_bytes(aligned):
     assert found == in_any_order(expected(*row) for row in ROWS)
 
 
+def test_words_that_are_encoded_once_give_the_tokens_of_whole_texts(stored):
+    fragments = [*"ab1'.▁éя“ん😀", *"   \n\t\x1c\x85\xa0\u2003\u3000", "'s"]
+    chance = random.Random(2)
+    texts = ["".join(chance.choices(fragments, k=chance.randrange(14))) for _ in range(4000)]
+    docs = stored([(number, text, "s0") for number, text in enumerate(texts)], files=1)
+    tokenizers = ByteLevelTokenizer(), PieceTokenizer()
+    for number, groups in tuples(align_tokens(docs, *tokenizers), "doc_id", token_groups()):
+        assert [(group["a"], group["b"]) for group in groups] == plain_alignment(texts[number])[3]
+    assert all(tokenizer.stays_within_words for tokenizer in tokenizers)
+
+
+def test_a_tokenizer_that_joins_words_is_given_whole_texts(stored):
+    class Phrases(SpelledTokenizer):
+        def _spell(self):
+            return [*(bytes([byte]) for byte in range(256)), b" of the"]
+
+        def _encode(self, text):
+            tokens = re.findall(b"(?s) of the|.", f" {text}".encode())
+            return np.array([token[0] if len(token) == 1 else 256 for token in tokens])
+
+    docs = stored([(1, "of", "s0"), (2, "the", "s0"), (3, "of the", "s0")], files=1)
+    aligned = align_tokens(docs, Phrases(), PieceTokenizer())
+    assert tuples(aligned, "doc_id", "n_a", "n_b") == [(1, 3, 1), (2, 4, 1), (3, 1, 2)]
+
+
 def test_texts_that_are_empty_or_not_given_back_have_no_tokens(aligned):
     without = aligned.where("n_a + n_b + n_groups + n_links + length(a_ids || b_ids || moves) = 0")
     assert {doc_id for (doc_id,) in tuples(without, "doc_id")} == {100, 101, 201, None}
