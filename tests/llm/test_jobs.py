@@ -1,6 +1,7 @@
 """The corpus jobs and the pipeline over whole tables."""
 
 import zlib
+from functools import partial
 
 import duckdb
 import pyarrow.parquet as pq
@@ -106,3 +107,25 @@ def test_every_stage_takes_effect_on_odd_rows(spark, stored, output):
 def test_the_pipeline_on_empty_tables(spark, stored, output):
     write_tables(stored, output, [], [])
     assert corpus_pipeline.run(spark, output).isEmpty()
+
+
+def test_a_stopped_pipeline_resumes_on_the_same_input_only(spark, stored, output, monkeypatch):
+    started = []
+
+    def stage(name):
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            if started == ["a", "b"]:
+                raise InterruptedError
+            return docs
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, "abc")))
+    docs = write_tables(stored, output, ODD_ROWS[:3], [])
+    resume = partial(corpus_pipeline.run, spark, output, f"{output}/progress")
+    with pytest.raises(InterruptedError):
+        resume()
+    assert resume().count() == 3 and started == [*"ab", *"bc"]
+    docs.write.mode("append").parquet(f"{output}/documents.parquet")
+    assert resume().count() == 6 and started[4:] == [*"abc"]
