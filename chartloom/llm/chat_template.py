@@ -65,12 +65,18 @@ class ChatTemplate:
         if any(one.startswith(other) for one, other in permutations(openings, 2)):
             raise ValueError("one role's opening starts with another's")
 
+    @property
+    def _leads(self) -> str:
+        """The first characters of the control strings, for a character class."""
+        return re.escape("".join(sorted({control[0] for control in self.controls})))
+
     def _before_backslashes(self, least: int) -> str:
         """Matches the first character of a control string that has backslashes behind it."""
-        return "|".join(
-            rf"{re.escape(control[0])}(?=\\{{{least},}}+{re.escape(control[1:])})"
+        rests = (
+            rf"(?<={re.escape(control[0])})\\{{{least},}}+{re.escape(control[1:])}"
             for control in self.controls
         )
+        return f"[{self._leads}](?={'|'.join(rests)})"
 
     def escape(self, text: Column) -> Column:
         r"""Break every control string with a backslash, as in ``<\/s>``; all other text stays.
@@ -112,9 +118,10 @@ class ChatTemplate:
     def read_turns(self, formatted: Column) -> Column:
         """The turns of a formatted text as ``struct(role, text)``, from its markers alone."""
         known = _any_of(markup.opening for markup in self.roles.values())
-        named = f"{re.escape(self.unknown.opening)}(.*?){re.escape(self.after_name)}"
+        escaped = f"((?:[^{self._leads}]++|(?!{_any_of(self.controls)})[{self._leads}])*+)"
+        named = f"{re.escape(self.unknown.opening)}{escaped}{re.escape(self.after_name)}"
         closings = _any_of(markup.closing for markup in (*self.roles.values(), self.unknown))
-        turn = f"(?s)(?:({known})|{named})(.*?)(?:{closings})"
+        turn = f"(?:({known})|{named}){escaped}(?:{closings})"
         role_of = F.create_map(
             *(F.lit(part) for role, markup in self.roles.items() for part in (markup.opening, role))
         )

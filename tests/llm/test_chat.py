@@ -55,6 +55,7 @@ def made_up_turns():
         text = chance.choice([None, "", prose(number, 9), hostile(number)])
         yield chance.choice([None, *range(10, 90)]), turn, chance.choice(roles), text
     yield from [(4, 0, "user", "x" * 2_000_000), (4, 1, "assistant", "<" + "\\" * 200_000)]
+    yield 5, 0, "user", "a<[" * 100_000
 
 
 ROWS = list(made_up_turns())
