@@ -57,12 +57,6 @@ class TermCounts(NamedTuple):
     count: np.ndarray
 
 
-def count_terms(rows: np.ndarray, slots: np.ndarray, width: int) -> TermCounts:
-    """Count the pairs of a row and a slot below ``width``."""
-    cells, counts = np.unique(rows * width + slots.astype(np.int64), return_counts=True)
-    return TermCounts(*np.divmod(cells, max(width, 1)), counts)
-
-
 def by_row(values: np.ndarray, rows: np.ndarray, texts: int) -> list[np.ndarray]:
     """The values of each of so many texts, given each value's row in ascending order."""
     return np.split(values, np.searchsorted(rows, np.arange(1, texts + 1)))[:texts]
