@@ -4,6 +4,7 @@ See Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (20
 """
 
 from functools import cached_property
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -25,13 +26,6 @@ class Vectors(NamedTuple):
     weight: np.ndarray
 
 
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of the given ranges, and for each the index of its range."""
-    sizes = ends - starts
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    return np.arange(len(owner)) + (ends - np.cumsum(sizes))[owner], owner
-
-
 def _grained(weights: np.ndarray) -> np.ndarray:
     return np.maximum(np.rint(weights / _GRAIN), 1) * _GRAIN
 
@@ -87,6 +81,20 @@ class BlockMaxIndex:
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_blocks"}
 
+    def _short_products(self, queries: Vectors) -> np.ndarray:
+        """The products over the short lists, read for one query at a time to stay in the cache."""
+        products = np.zeros((queries.count, len(self._vectors)))
+        order = np.argsort(queries.row, kind="stable")
+        slots, weights = queries.slot[order], queries.weight[order]
+        ends = self._starts[slots + 1].astype(np.intp)
+        sizes, (places, posted) = ends - self._starts[slots], self._postings
+        bounds = np.searchsorted(queries.row[order], range(queries.count + 1))
+        for row, own in zip(products, starmap(slice, pairwise(bounds))):
+            entries = (ends[own] - sizes[own].cumsum()).repeat(sizes[own])
+            entries += np.arange(len(entries))
+            np.add.at(row, places.take(entries), weights[own].repeat(sizes[own]) * posted[entries])
+        return products
+
     def nearest(
         self, queries: Vectors, count: int, without: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,12 +102,9 @@ class BlockMaxIndex:
 
         Ties go to the vector with the lesser number. Query ``k`` passes over ``without[k]``.
         """
-        asked, size = queries.count, len(self._vectors)
-        rows, slots, weights = queries.row, queries.slot, _grained(queries.weight)
-        entries, term = _ranges(self._starts[slots], self._starts[slots + 1])
-        places, posted = (part[entries] for part in self._postings)
-        products = np.bincount(rows[term] * size + places, weights[term] * posted, asked * size)
-        products = products.reshape(asked, size).astype(float, copy=False)
+        queries = queries._replace(weight=_grained(queries.weight))
+        asked, rows, slots, weights = queries
+        products = self._short_products(queries)
         if without is not None:
             products[np.arange(asked), self._places[without]] = -np.inf
 
