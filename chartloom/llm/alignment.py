@@ -25,8 +25,8 @@ LANE_BYTES = 4096
 # Working arrays take up to a hundred bytes a link, so links are handled this many at a time.
 STRETCH_LINKS = 1 << 19
 
-# The more text is aligned at a time, the more of its words are repeats.
-_BATCH_BYTES = 16 << 20
+# More text at a time has more repeated words, but takes about fifteen times its size in memory.
+_BATCH_BYTES = 6 << 20
 _COLUMNS = (
     "a_ids binary, b_ids binary, moves binary, n_a long, n_b long, n_groups long, n_links long"
 )
