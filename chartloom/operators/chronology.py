@@ -17,14 +17,12 @@ from chartloom.functions.segments import (
     undated_segment,
 )
 from chartloom.functions.text import is_blank
-from chartloom.operators.documents import decode_content, with_text
-from chartloom.operators.skew import large_group_rows, large_groups, number_after, number_within
+from chartloom.operators.documents import decode_content, large_encounters, with_text
+from chartloom.operators.skew import number_after, number_within
 
 RECORD_COLUMNS = ("document_id", "segment_no", "mrn", "encounter_id", "timestamp", "content")
 PREVIEW_LENGTH = 200
 
-_RECORDS_PER_DOCUMENT = 5
-
 
 def time_order() -> list[Column]:
     """The order of records: by time with the undated last, then by document id as text."""
@@ -69,10 +67,8 @@ def with_positions(records: DataFrame, *tie_breaks: str) -> DataFrame:
 
 
 def positioned(records: DataFrame, documents: DataFrame) -> DataFrame:
-    """``with_positions`` in one shuffle, unless an encounter has too many ``documents`` for it."""
-    encounter = ["encounter_id"]
-    limit = large_group_rows(documents) // _RECORDS_PER_DOCUMENT
-    large = large_groups(documents, encounter, limit)
+    """``with_positions`` in one shuffle, unless an encounter's ``documents`` are too large."""
+    encounter, large = ["encounter_id"], large_encounters(documents)
     return number_after(
         records, lambda rows: rows, encounter, time_order(), "position", large, stored=True
     )

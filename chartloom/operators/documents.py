@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.list_literals import decode_list
 from chartloom.functions.text import join_chunks, or_empty
-from chartloom.operators.skew import first_per_group, lookup
+from chartloom.operators.skew import first_per_group, large_group_rows, large_groups, lookup
 
 # Document rows that agree in these columns are copies.
 VERSION_KEY = ["document_id", "filed_at"]
 
+# When an encounter is weighed, this much text counts as one more row.
+_BYTES_PER_ROW = 128
+
 
 def current_documents(documents: DataFrame) -> DataFrame:
     """Each document's most recently filed version, once."""
@@ -53,6 +56,15 @@ def encounter_ids(rows: DataFrame) -> DataFrame:
     return with_encounter(rows).select("encounter_id").distinct()
 
 
+def large_encounters(rows: DataFrame) -> DataFrame | None:
+    """The encounters with too many rows or too much ``content`` for one task; ``None`` without any.
+
+    The content may be text or chunks. It is scanned, and only a sum per encounter is shuffled.
+    """
+    weight = 1 + F.floor(F.octet_length(F.concat_ws("", "content")) / _BYTES_PER_ROW)
+    return large_groups(rows, ["encounter_id"], large_group_rows(rows), weight)
+
+
 def filter_encounters(rows: DataFrame, wanted: Iterable[str] | DataFrame) -> DataFrame:
     """The rows of some encounters. A list of ids is pushed into the scan; a table is joined."""
     if isinstance(wanted, DataFrame):

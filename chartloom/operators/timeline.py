@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.text import sentences
-from chartloom.operators.documents import with_encounter
-from chartloom.operators.skew import large_group_rows, large_groups, number_after
+from chartloom.operators.documents import large_encounters, with_encounter
+from chartloom.operators.skew import number_after
 
 FACT_KEY = ("encounter_id", "day", "fact")
 TIMELINE_COLUMNS = (
@@ -22,8 +22,6 @@ TIMELINE_COLUMNS = (
     "segment_no",
 )
 
-_FACTS_PER_DOCUMENT = 10
-
 
 def fact_copies(records: DataFrame) -> DataFrame:
     """Every sentence of the records that have an encounter, repeats included. No shuffle."""
@@ -48,11 +46,12 @@ def distinct_facts(copies: DataFrame) -> DataFrame:
     return firsts.select("*", "place.timestamp", "place.document_id", "place.segment_no")
 
 
-def daily_timeline(records: DataFrame, documents: DataFrame, stored: bool = False) -> DataFrame:
+def daily_timeline(records: DataFrame, cut_from: DataFrame | None = None) -> DataFrame:
     """The distinct facts with ``fact_no`` counting through each encounter, undated ones last.
 
     An ordinary encounter's records are shuffled once, and split, deduplicated and numbered where
-    they land. Encounters with too many ``documents`` for that are sorted across tasks.
+    they land. Encounters with too much text for that are sorted across tasks. Records that are
+    not stored are weighed by the table they are ``cut_from``, so that they are cut only once.
     """
     encounter = ["encounter_id"]
     order = ["undated", "timestamp", "document_id", "segment_no", "sentence_no"]
@@ -60,8 +59,8 @@ def daily_timeline(records: DataFrame, documents: DataFrame, stored: bool = Fals
     def facts(rows: DataFrame) -> DataFrame:
         return distinct_facts(fact_copies(rows)).select(*FACT_KEY, "place.*")
 
-    limit = large_group_rows(documents) // _FACTS_PER_DOCUMENT
-    large = large_groups(with_encounter(documents), encounter, limit)
+    stored = cut_from is None
+    large = large_encounters(with_encounter(records if stored else cut_from))
     filed = with_encounter(records)
     numbered = number_after(filed, facts, encounter, order, "fact_no", large, stored)
     return numbered.select(*TIMELINE_COLUMNS)

@@ -81,7 +81,7 @@ class _Run:
 
 
 def _run_stages(
-    run: _Run, current: DataFrame, records: DataFrame, header: DataFrame, knowledge: Knowledge
+    run: _Run, records: DataFrame, header: DataFrame, knowledge: Knowledge
 ) -> tuple[DataFrame, DataFrame]:
     """Store the stages that follow the stored records; return the code sheet and the reports."""
     stage = run.stage
@@ -90,7 +90,7 @@ def _run_stages(
         return concurrently(run.spark, *(partial(stage, *named) for named in builds.items()))
 
     facts, coded_terms = side_by_side(
-        timeline=lambda: timeline.daily_timeline(records, current, stored=True),
+        timeline=lambda: timeline.daily_timeline(records),
         term_codes=lambda: coding.term_codes(knowledge.terms, knowledge.codes),
     )
     lexicon = terms.lexicon(knowledge.terms, knowledge.cues)
@@ -157,7 +157,7 @@ def write_case_reports(
     records = run.stage("chronology", positioned)
     firsts = records.where(F.col("segment_no") == 1).withColumn("content", F.col("fields"))
     header = run.stage("header", lambda: case_header(firsts))
-    return run.stage("reports", lambda: _run_stages(run, firsts, records, header, knowledge)[1])
+    return run.stage("reports", lambda: _run_stages(run, records, header, knowledge)[1])
 
 
 def _batch_identities(batches: Sequence[DataFrame], knowledge: Knowledge) -> list[list[str]]:
@@ -190,7 +190,7 @@ def _apply_batch(
         records = chronology.cut_records(current, years).select(*chronology.RECORD_COLUMNS)
         records, header = materialize_all(records, case_header(current))
         run = _Run(store.spark, scratch_path(store.spark), inputs=[])
-        sheet, rebuilt = _run_stages(run, current, records, header, knowledge)
+        sheet, rebuilt = _run_stages(run, records, header, knowledge)
         written = change.append("reports", rebuilt.withColumn("batch_no", batch_no))
         cases = affected.join(_case_facts(written, sheet), "encounter_id", "left")
         change.append("cases", cases.withColumn("batch_no", batch_no))

@@ -4,6 +4,7 @@ Stamps are read together and undated documents are placed; copied-forward facts
 no weight; misspelt terms count; all documents settle the header; and summaries cover key points.
 """
 
+from collections.abc import Sequence
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +26,26 @@ from chartloom.operators import (
     timeline,
 )
 from chartloom.operators.rules import relevant_rules
+from chartloom.plans.case_reports import Knowledge
 from chartloom.plans.stages import Stages
 from chartloom.session import concurrently
+from chartloom.sources.fingerprints import fingerprints
+from chartloom.sources.schemas import DOCUMENT_COLUMNS, require_columns
 from chartloom.sources.scratch import materialize, materialize_all
 from chartloom.sources.store import Store, Transaction
 
+# The stages that are stored, in order. Those of one step do not depend on each other.
+_STEPS = (
+    ("layouts", "passages", "consensus", "coded_terms"),
+    ("records", "header"),
+    ("timeline",),
+    ("spellings",),
+    ("annotated",),
+    ("mentions",),
+    ("findings",),
+    ("coded",),
+)
+
 
 class CloseReading(Stages):
     """``Stages`` that read closely. Several read their input more than once, so ``keep`` that."""
@@ -78,7 +94,7 @@ class CloseReading(Stages):
     @cached_property
     def timeline(self) -> DataFrame:
         """The facts, with whether they are ``copied`` and a ``basis`` where it needs a note."""
-        facts = timeline.daily_timeline(self.records, self.current, stored=True)
+        facts = timeline.daily_timeline(self.records)
         noted = self.records.where(F.col("basis").isin(*completion.BASIS_NOTES))
         record = ["document_id", "segment_no"]
         marked = copied_text.mark_copied_facts(facts, self.records, self.passages)
@@ -107,11 +123,22 @@ class CloseReading(Stages):
         return copied_text.without_echoes(materialize(righted))
 
 
-def _store_stages(stages: CloseReading, change: Transaction, *names: str) -> None:
-    """Store independent stages side by side, and let the later ones read them from there."""
+def _inputs(stages: CloseReading) -> dict:
+    """What the stages are built from: the settings, and a fingerprint of each table."""
+    require_columns(stages.documents, DOCUMENT_COLUMNS, "documents")
+    documents = stages.documents.select(*DOCUMENT_COLUMNS)
+    return {
+        "years": None if stages.years is None else sorted(stages.years),
+        "recent_days": stages.recent_days,
+        "tables": fingerprints(documents, *Knowledge.of(stages).used_columns()),
+    }
+
+
+def _store_stages(stages: CloseReading, change: Transaction, names: Sequence[str]) -> None:
+    """Store independent stages side by side."""
 
     def store(name: str) -> None:
-        setattr(stages, name, change.replace(name, getattr(stages, name)))
+        change.replace(name, getattr(stages, name))
 
     concurrently(stages.spark, *(partial(store, name) for name in names))
 
@@ -177,16 +204,27 @@ def _judgements(stages: CloseReading) -> DataFrame:
 def write_reviewed_reports(
     stages: CloseReading, store: Store, budget: int = key_facts.BUDGET
 ) -> DataFrame:
-    """Store the stages and seven ``reports`` per encounter in one commit; return ``judgements``."""
-    stages.keep("current", "coded_terms")
-    with store.transaction() as change:
-        _store_stages(stages, change, "layouts", "passages", "consensus")
-        _store_stages(stages, change, "records", "header")
-        for name in ("timeline", "spellings", "annotated", "mentions", "findings", "coded"):
-            _store_stages(stages, change, name)
-        _, judgements = concurrently(
-            stages.spark,
-            lambda: change.replace("reports", _reports(stages, budget)),
-            lambda: change.replace("judgements", _judgements(stages)),
-        )
-    return judgements
+    """Store the stages and seven ``reports`` per encounter; return the ``judgements``.
+
+    Every step is committed, and a later run on the same tables and years goes on behind the last
+    one. Another ``budget`` rewrites only the reports; any other change rebuilds everything. Reports
+    and judgements appear together, and the earlier ones stay readable until then.
+    """
+    inputs = _inputs(stages)
+    done = store.properties["done"] if store.properties.get("inputs") == inputs else []
+    if "records" not in done:
+        stages.keep("current")
+    for names in _STEPS:
+        if not set(names) <= set(done):
+            done = [*done, *names]
+            with store.transaction(inputs=inputs, done=done, budget=None) as change:
+                _store_stages(stages, change, names)
+        vars(stages).update({name: store.read(name) for name in names})
+    if store.properties["budget"] != budget:
+        with store.transaction(budget=budget) as change:
+            concurrently(
+                stages.spark,
+                lambda: change.replace("reports", _reports(stages, budget)),
+                lambda: change.replace("judgements", _judgements(stages)),
+            )
+    return store.read("judgements")

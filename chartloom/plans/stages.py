@@ -108,7 +108,8 @@ class Stages(Tables):
     @cached_property
     def timeline(self) -> DataFrame:
         """The distinct facts of each day, numbered."""
-        return timeline.daily_timeline(self.records, self.current, "records" in self._kept)
+        cut_from = None if "records" in self._kept else self.documents
+        return timeline.daily_timeline(self.records, cut_from)
 
     @cached_property
     def lexicon(self) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import datetime
 
+import pytest
+
+from chartloom.operators import completion, slips
 from chartloom.plans.case_reports import report_pieces
 from chartloom.queries.cases import reviewed_case_reports
 from chartloom.sources.store import Store
@@ -16,15 +19,20 @@ NOTES = [
     f"6/3/2024 9:00\n{ECHO}",
     "Name: Bob Misfiled\nMRN: 2\nA consent form.",
 ]
+TABLES = {
+    "encounter_documents": filed_in_order(NOTES, start=datetime.datetime(2024, 3, 7)),
+    "clinical_terms": [("pneumonia", "diagnosis"), ("cough", "diagnosis")],
+    "cue_phrases": [("brought in", "history")],
+    "code_list": [("J1", "icd", "Pneumonia", None)],
+}
+
+
+def stop(*arguments):
+    raise InterruptedError
 
 
 def test_every_closer_reading_reaches_the_reports(spark, site_of, output):
-    site = site_of(
-        encounter_documents=filed_in_order(NOTES, start=datetime.datetime(2024, 3, 7)),
-        clinical_terms=[("pneumonia", "diagnosis"), ("cough", "diagnosis")],
-        cue_phrases=[("brought in", "history")],
-        code_list=[("J1", "icd", "Pneumonia", None)],
-    )
+    site = site_of(**TABLES)
     (plain,) = site.discharge_summary
     assert (plain["name"], plain["main_problem"]) == ("Bob Misfiled", "cough")
 
@@ -45,6 +53,36 @@ def test_every_closer_reading_reaches_the_reports(spark, site_of, output):
     assert f"- {ECHO}\n- Brought in with pneumonia.\n" in glance
 
 
+def test_a_stopped_run_resumes_on_the_same_input_only(spark, site_of, output, monkeypatch):
+    site, judged = site_of(**TABLES).folder, [("E", "pneumonia", "J1", 2, 1, 2, 1, 2, 0)]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(slips, "judge_spellings", stop)
+        reviewed_case_reports(spark, site, output)
+    assert "timeline" in Store(spark, output) and "reports" not in Store(spark, output)
+
+    # In this block, any run that cuts the documents again is stopped.
+    with monkeypatch.context() as patch:
+        patch.setattr(completion, "complete_records", stop)
+        assert reviewed_case_reports(spark, site, output).collect() == judged
+        commits = Store(spark, output).version
+        assert reviewed_case_reports(spark, site, output).collect() == judged
+        assert Store(spark, output).version == commits
+
+        reviewed_case_reports(spark, site, output, budget=30)
+        store = Store(spark, output)
+        assert store.version == commits + 1
+        assert ECHO not in "".join(report_pieces(store.read("reports"), "E", "key_facts"))
+
+    recoded = site_of(**TABLES | {"code_list": [("J2", "icd", "Pneumonia", None)]}).folder
+    rebuilt = reviewed_case_reports(spark, recoded, output, budget=30).collect()
+    assert [case["principal_code"] for case in rebuilt] == ["J2"]
+
+    monkeypatch.setattr(completion, "complete_records", stop)
+    with pytest.raises(InterruptedError):
+        reviewed_case_reports(spark, recoded, output, years=(2023,), budget=30)
+    assert Store(spark, output).read("judgements").collect() == rebuilt
+
+
 def test_the_stages_of_the_sample_equal_the_plain_reading(spark, sample, output):
     site = Expected(sample("sf0.001"))
     assert_rows(reviewed_case_reports(spark, site.folder, output), site.reviewed_case_reports)

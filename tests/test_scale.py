@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from chartloom.cli import jobs
 from chartloom.operators import corpus, graphs, requests, skew
-from chartloom.operators.documents import filter_encounters
+from chartloom.operators.documents import filter_encounters, large_encounters
 from chartloom.operators.fact_search import search_facts
 from chartloom.operators.statements import verify_statements
 from chartloom.operators.vector_search import search_by_encounter
 from chartloom.plans.stages import Stages
 from chartloom.queries import chronology
+from tests.awkward import filed_in_order
 from tests.compare import assert_rows
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -40,6 +41,26 @@ def test_a_large_group_is_numbered_exactly_by_several_tasks(spark, configure):
     assert shares.agg(F.max("count")).first()[0] < 9000
 
 
+def test_a_stay_of_a_few_huge_documents_is_numbered_by_several_tasks(spark, site_of, configure):
+    configure({skew.LARGE_GROUP_SETTING: "500", **NO_COALESCING})
+    # Made up for the test: two monitor logs of 2,000 lines, beside twenty short notes.
+    logs = ["".join(f"Monitor {m} took reading {n}.\n" for n in range(2000)) for m in "AB"]
+    site = site_of(encounter_documents=filed_in_order(logs) + filed_in_order(["Seen."] * 20, "F"))
+    for stages in (Stages(spark, site.folder), Stages(spark, site.folder).keep("records")):
+        assert_rows(stages.timeline, site.daily_timeline)
+        shares = stages.timeline.groupBy(F.spark_partition_id()).count()
+        assert shares.agg(F.max("count")).first()[0] < 2000
+    assert [row.encounter_id for row in large_encounters(stages.documents).collect()] == ["E"]
+
+
+def test_the_long_stay_is_large_for_small_tasks_only(spark, site, request):
+    documents = Stages(spark, site).documents
+    assert large_encounters(documents) is None
+    request.getfixturevalue("small_tasks")
+    longest = documents.groupBy("encounter_id").count().orderBy(F.desc("count")).first()[0]
+    assert longest in {row.encounter_id for row in large_encounters(documents).collect()}
+
+
 def test_chained_lookups_in_aggregates_are_split_when_skewed(spark, configure, capsys):
     small = {
         "advisoryPartitionSizeInBytes": "10k",
