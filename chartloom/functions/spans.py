@@ -1,5 +1,7 @@
 """Runs of words: where they stand in a text, their fingerprints and their near spellings."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,6 +50,35 @@ def run_fingerprints(words: str, length: Column) -> Column:
     return F.transform(starts, lambda _, index: fingerprint(F.slice(words, index + 1, length)))
 
 
+def winnow(words: str, window_words: int, anchor_words: int) -> Column:
+    """The ``anchor`` of every run of ``window_words`` words, once for neighbours that share it.
+
+    A window's anchor is the least hash of any ``anchor_words`` words in a row within it, so equal
+    windows have equal anchors. An entry stands for so many ``windows`` from a ``word_no`` on.
+    """
+
+    def sliding(values: Column, width: int, summary: Callable[[Column], Column]) -> Column:
+        starts = F.slice(values, 1, F.greatest(F.size(values) - width + 1, F.lit(0)))
+        return F.transform(starts, lambda _, index: summary(F.slice(values, index + 1, width)))
+
+    def merged(anchors: Column) -> Column:
+        def entry(start: Column, following: Column) -> Column:
+            windows = (F.coalesce(following, F.size(anchors)) - start).alias("windows")
+            return F.struct(anchors[start].alias("anchor"), (start + 1).alias("word_no"), windows)
+
+        changes = F.transform(anchors, lambda a, n: F.when(~a.eqNullSafe(F.get(anchors, n - 1)), n))
+        return bind(
+            F.array_compact(changes),
+            lambda starts: F.transform(starts, lambda start, n: entry(start, F.get(starts, n + 1))),
+        )
+
+    if not 0 < anchor_words <= window_words:
+        raise ValueError("an anchor needs at least one word, and at most those of a window")
+    hashes = sliding(F.col(words), anchor_words, F.xxhash64)
+    width = window_words - anchor_words + 1
+    return bind(bind(hashes, lambda values: sliding(values, width, F.array_min)), merged)
+
+
 def deletions(text: Column | str, count: int) -> Column:
     """The text, and all that deleting up to ``count`` of its code points can leave.
 

@@ -35,7 +35,7 @@ def _filing() -> Column:
     return F.struct("filed_at", "document_id")
 
 
-def _chained(windows: DataFrame, window_words: int) -> DataFrame:
+def chain_windows(windows: DataFrame, window_words: int, *aggregates: Column) -> DataFrame:
     """The longest runs of windows that follow each other and have the same other ``source``."""
     run = ["encounter_id", "document_id", "source_document_id"]
     # Within a run, a window's place and its rank grow in step.
@@ -46,7 +46,7 @@ def _chained(windows: DataFrame, window_words: int) -> DataFrame:
         .where(F.col("source_document_id") != F.col("document_id"))
         .withColumn("lead", lead)
         .groupBy(*run, "lead")
-        .agg(F.min("word_no").alias("word_no"), length.alias("words"))
+        .agg(F.min("word_no").alias("word_no"), length.alias("words"), *aggregates)
     )
 
 
@@ -59,7 +59,7 @@ def _passage_bounds(texts: DataFrame, window_words: int) -> DataFrame:
         "source", F.min(_filing()).over(Window.partitionBy(*_WINDOW))
     )
     if large is None:
-        return _chained(local, window_words)
+        return chain_windows(local, window_words)
     spread = _windows(filter_encounters(texts, large), window_words)
     shared = (
         spread.groupBy(*_WINDOW)
@@ -67,15 +67,12 @@ def _passage_bounds(texts: DataFrame, window_words: int) -> DataFrame:
         .where(F.col("source") != F.col("last"))
     )
     sourced = lookup(spread, shared, _WINDOW, "inner")
-    return _chained(local, window_words).union(_chained(sourced, window_words))
+    return chain_windows(local, window_words).union(chain_windows(sourced, window_words))
 
 
-def copied_passages(texts: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Every passage of the stored ``texts`` that stood in an earlier document of its encounter.
-
-    Documents go by ``filed_at``, then by id. Case, punctuation and line breaks do not matter.
-    Passages of different sources may overlap, and a document never copies from itself.
-    """
+def quote_passages(texts: DataFrame, chains: DataFrame, *carried: str) -> DataFrame:
+    """Chained windows with their offsets and ``passage``. Each text is searched for words once."""
+    carried = ("source_document_id", *carried)
 
     def quoted(located: Column, bounds: Column) -> Column:
         *offsets, passage = excerpt(located, bounds["word_no"], bounds["words"])
@@ -85,19 +82,26 @@ def copied_passages(texts: DataFrame, window_words: int = WINDOW_WORDS) -> DataF
             bounds["words"].alias("words"),
             *offsets,
             passage.alias("passage"),
-            bounds["source_document_id"].alias("source_document_id"),
+            *(bounds[name].alias(name) for name in carried),
         )
 
-    texts = with_encounter(texts).select("encounter_id", "filed_at", "document_id", "text")
-    per_document = (
-        _passage_bounds(texts, window_words)
-        .groupBy("document_id")
-        .agg(F.collect_list(F.struct("word_no", "words", "source_document_id")).alias("bounds"))
+    per_document = chains.groupBy("document_id").agg(
+        F.collect_list(F.struct("word_no", "words", *carried)).alias("bounds")
     )
     passages = bind(locate("text"), lambda found: F.transform("bounds", lambda b: quoted(found, b)))
     return texts.join(per_document, "document_id").select("document_id", F.inline(passages))
 
 
+def copied_passages(texts: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """Every passage of the stored ``texts`` that stood in an earlier document of its encounter.
+
+    Documents go by ``filed_at``, then by id. Case, punctuation and line breaks do not matter.
+    Passages of different sources may overlap, and a document never copies from itself.
+    """
+    texts = with_encounter(texts).select("encounter_id", "filed_at", "document_id", "text")
+    return quote_passages(texts, _passage_bounds(texts, window_words))
+
+
 def _sentence_bounds(records: DataFrame) -> DataFrame:
     """For a record's first copy of each ``fact`` with words, where they lie in the document."""
     earlier = Window.partitionBy("document_id").orderBy("segment_no")

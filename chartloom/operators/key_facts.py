@@ -183,21 +183,24 @@ def covering_sections(
     return sections.join(chosen, "encounter_id", "left").withColumns(shown).drop("chosen")
 
 
-def key_fact_summaries(encounters: DataFrame, points: DataFrame, chosen: DataFrame) -> DataFrame:
+def key_fact_summaries(
+    encounters: DataFrame, points: DataFrame, chosen: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
     """For each encounter its chosen facts, how many points they cover, and the ``uncovered``."""
-    named = points.groupBy("encounter_id").agg(F.sort_array(F.collect_set("point")).alias("all"))
-    summaries = chosen.groupBy("encounter_id").agg(
+    keys = [*_ENCOUNTER, *within]
+    named = points.groupBy(keys).agg(F.sort_array(F.collect_set("point")).alias("all"))
+    summaries = chosen.groupBy(keys).agg(
         _covered_points().alias("held"),
         F.sort_array(F.collect_list("place")).alias("fact_nos"),
         join_ordered("text", "\n", "place").alias("summary"),
     )
     everything, held, fact_nos = (F.coalesce(n, F.array()) for n in ("all", "held", "fact_nos"))
     return (
-        encounters.select(_ENCOUNTER)
-        .join(named, "encounter_id", "left")
-        .join(summaries, "encounter_id", "left")
+        encounters.select(keys)
+        .join(named, keys, "left")
+        .join(summaries, keys, "left")
         .select(
-            "encounter_id",
+            *keys,
             F.size(everything).alias("points"),
             F.size(held).alias("covered"),
             fact_nos.alias("fact_nos"),

@@ -32,13 +32,11 @@ def result_facts(facts: DataFrame) -> DataFrame:
 
 
 def read_results(results: DataFrame) -> DataFrame:
-    """Add the ``test``, ``unit`` and ``value`` of such facts, and if it lies ``outside`` range."""
+    """Add such facts' ``test``, ``unit`` and ``value``, and if it is ``outside`` or ``above``."""
     test, value, unit, low, high = (F.regexp_extract("fact", _RESULT, n) for n in range(1, 6))
     value, low, high = (F.nullif(text, F.lit("")).cast("double") for text in (value, low, high))
-    outside = (value < low) | (value > high)
-    return results.withColumns(
-        {"test": F.lower(test), "unit": unit, "value": value, "outside": outside}
-    )
+    placing = {"outside": (value < low) | (value > high), "above": value > high}
+    return results.withColumns({"test": F.lower(test), "unit": unit, "value": value} | placing)
 
 
 def lab_results(texts: DataFrame, years: Years = DEFAULT_YEARS) -> DataFrame:

@@ -204,6 +204,20 @@ def key_fact_reports(summaries: DataFrame, header: DataFrame) -> DataFrame:
     return _report(cases, "key_facts", text)
 
 
+def course_reports(days: DataFrame) -> DataFrame:
+    """Each day's key facts and the developments for which there was no room, a day to a piece."""
+    piece_no = F.row_number().over(Window.partitionBy("encounter_id").orderBy("day"))
+    facts, others = (F.nullif(t, F.lit("")) for t in ("summary", F.array_join("uncovered", "; ")))
+    text = markdown.document(
+        F.when(F.col("piece_no") == 1, markdown.title("Course of the stay")),
+        F.concat(F.lit("## "), markdown.shown("day")),
+        markdown.bullets(facts),
+        F.concat(F.lit("_Also:_ "), others),
+    )
+    pieces = days.withColumns({"piece_no": piece_no, "entries": F.size("fact_nos")})
+    return _report(pieces, "course", F.concat(text, F.lit("\n")), F.col("piece_no"))
+
+
 def summary_reports(summaries: DataFrame) -> DataFrame:
     """The discharge summaries as reports; ``entries`` counts the fields that are known."""
     known = sum(F.col(field).isNotNull().cast("int") for field in SUMMARY_HEADINGS)

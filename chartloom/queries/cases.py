@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from chartloom.functions.dates import moment
 from chartloom.functions.segments import DEFAULT_YEARS, Years
 from chartloom.operators import (
+    cloned_text,
     consensus,
     copied_text,
+    developments,
     findings,
     header,
     key_facts,
@@ -68,6 +70,18 @@ def copied_passages(
     return found
 
 
+def cloned_passages(
+    spark: SparkSession,
+    source: str,
+    *,
+    window_words: int = cloned_text.WINDOW_WORDS,
+    max_encounters: int = cloned_text.MAX_ENCOUNTERS,
+) -> DataFrame:
+    """Text that first stood in another encounter, and whether that was another patient's."""
+    texts = Stages(spark, source).keep("current").texts
+    return cloned_text.cloned_passages(texts, window_words, max_encounters)
+
+
 def case_header(spark: SparkSession, source: str) -> DataFrame:
     """Each encounter's patient and stay details, from the labelled fields of its documents."""
     return Stages(spark, source).header
@@ -241,6 +255,37 @@ def key_fact_summary(
     return summaries.drop("uncovered")
 
 
+def _observations(stages: Stages) -> DataFrame:
+    stages.keep("current").keep("records")
+    passages = materialize(copied_text.copied_passages(stages.texts))
+    marked = copied_text.mark_copied_facts(stages.timeline, stages.records, passages)
+    return developments.observations(timeline.placed(materialize(marked)), stages.lexicon)
+
+
+def daily_developments(
+    spark: SparkSession, source: str, *, years: Years = DEFAULT_YEARS
+) -> DataFrame:
+    """The days on which a diagnosis, procedure or test result changed, with the deciding fact."""
+    return developments.developments(_observations(Stages(spark, source, years)))
+
+
+def daily_key_facts(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    years: Years = DEFAULT_YEARS,
+    budget: int = key_facts.BUDGET,
+) -> DataFrame:
+    """The few facts that tell what is new on each day; stores the developments and Markdown too."""
+    observed = materialize(_observations(Stages(spark, source, years)))
+    with open_store(spark, output).transaction() as change:
+        changes = change.replace("developments", developments.developments(observed))
+        days = change.replace("days", developments.daily_key_facts(observed, changes, budget))
+        change.replace("reports", reports.course_reports(days))
+    return days
+
+
 def succinct_summary(
     spark: SparkSession,
     source: str,

@@ -392,16 +392,20 @@ SELECT * REPLACE (coalesce(is_new, true) AS is_new)
 FROM tolerantly LEFT JOIN strictly USING (encounter_id, kind, term, assertion)
 """
 
-TOLERANT_FINDINGS_SQL = f"""
-WITH {_SLIPS}, uses AS MATERIALIZED (
+_MEANINGS = f"""{_SLIPS}, uses AS MATERIALIZED (
     SELECT span, count(*) AS uses FROM spans JOIN facts ON md5(fact) = text_id
     WHERE span IN (SELECT unnest([span, term]) FROM slips) GROUP BY span
 ), meanings AS MATERIALIZED (
     SELECT slips.span, term, coalesce(theirs.uses, 0) AS term_uses
     FROM slips JOIN uses own USING (span) LEFT JOIN uses theirs ON theirs.span = term
     WHERE slips.span NOT IN (SELECT term FROM terms) AND (own.uses < 3 OR own.uses <= term_uses)
-), with_slips AS (
-    FROM terms UNION SELECT span, 'slip' FROM meanings
+)"""
+
+
+def _compared_findings(known: str) -> str:
+    """The end of a query: the findings by slips and the ``known`` terms, beside the exact ones."""
+    return f"""with_slips AS (
+    {known} UNION SELECT span, 'slip' FROM meanings
 ), written AS MATERIALIZED (
     WITH terms AS (FROM with_slips), fitting AS MATERIALIZED ({_EXACT}) FROM ({_ASSERTED})
 ), said AS (
@@ -421,7 +425,79 @@ WITH {_SLIPS}, uses AS MATERIALIZED (
     WITH fitting AS MATERIALIZED ({_EXACT})
     SELECT encounter_id, kind, term, category AS exact_category FROM ({_findings(_ASSERTED)})
 )
-FROM exact FULL JOIN ({_findings("FROM righted")}) USING (encounter_id, kind, term)
+FROM exact FULL JOIN ({_findings("FROM righted")}) USING (encounter_id, kind, term)"""
+
+
+TOLERANT_FINDINGS_SQL = f"WITH {_MEANINGS}, {_compared_findings('FROM terms')}"
+
+_PROPOSALS = f"""{_MEANINGS}, matched AS MATERIALIZED (
+    WITH RECURSIVE fitting AS MATERIALIZED ({_EXACT}), {_MATCHES} FROM matches
+), units AS (
+    SELECT text_id, word_no, term AS unit, '*' AS shape FROM matched
+    UNION ALL
+    SELECT text_id, word_no, span, regexp_replace(span, '[0-9]+', '#', 'g')
+    FROM spans ANTI JOIN (SELECT text_id, unnest(range(word_no, word_no + size)) AS word_no
+                          FROM matched) USING (text_id, word_no)
+    WHERE size = 1
+), sided AS MATERIALIZED (
+    SELECT *, row_number() OVER fact AS unit_no, lead(shape, 1, '$') OVER fact AS behind,
+           lag(shape, 2, '^') OVER fact || ' ' || lag(shape, 1, '^') OVER fact AS before
+    FROM units WINDOW fact AS (PARTITION BY text_id ORDER BY word_no)
+), framed AS MATERIALIZED (
+    FROM (SELECT text_id, unit_no, size, before, behinds[size] AS behind,
+                 array_to_string(run[:size], ' ') AS term, size = 1 AND shape = '*' AS listed
+          FROM (SELECT *, list(unit) OVER ahead AS run, list(behind) OVER ahead AS behinds
+                FROM sided WINDOW ahead AS (PARTITION BY text_id ORDER BY unit_no
+                                            ROWS BETWEEN CURRENT ROW AND 6 FOLLOWING)),
+               unnest(generate_series(1, len(run))) AS sizes(size))
+    SEMI JOIN (SELECT before, behind FROM sided WHERE shape = '*'
+               GROUP BY ALL HAVING count(DISTINCT unit) >= 5) USING (before, behind)
+), fillers AS MATERIALIZED (
+    FROM framed o WHERE NOT EXISTS (
+        FROM framed i WHERE i.text_id = o.text_id AND i.size < o.size
+                        AND i.unit_no BETWEEN o.unit_no AND o.unit_no + o.size - i.size)
+), reliable AS (
+    SELECT before, behind, kind FROM fillers JOIN terms USING (term)
+    SEMI JOIN (SELECT before, behind FROM fillers GROUP BY ALL
+               HAVING 5 * count(DISTINCT term) FILTER (listed) >= 3 * count(DISTINCT term))
+        USING (before, behind)
+    GROUP BY 1, 2, 3 QUALIFY row_number() OVER (
+        PARTITION BY before, behind ORDER BY count(DISTINCT term) DESC, kind) = 1
+), proposed AS MATERIALIZED (
+    SELECT term, count(DISTINCT (before, behind)) AS frames, count(*) AS mentions,
+           count(DISTINCT encounter_id) AS encounters,
+           min(struct_pack(encounter_id, fact_no)) AS example
+    FROM fillers JOIN reliable USING (before, behind) JOIN facts ON md5(fact) = text_id
+    WHERE NOT listed GROUP BY term
+), voted AS (
+    SELECT term, kind FROM fillers JOIN reliable USING (before, behind) GROUP BY 1, 2
+    QUALIFY row_number() OVER (
+        PARTITION BY term ORDER BY count(DISTINCT (before, behind)) DESC, kind) = 1
+), statements AS (
+    WITH RECURSIVE {_spans("SELECT term AS text FROM proposed")},
+                   fitting AS MATERIALIZED ({_EXACT}), {_MATCHES}
+    SELECT text_id FROM matches GROUP BY text_id HAVING count(*) > 1
+    UNION
+    SELECT text_id FROM spans JOIN cue_phrases ON span = array_to_string({_words("cue")}, ' ')
+    WHERE meaning IN ('negated', 'uncertain', 'historical')
+), proposals AS MATERIALIZED (
+    SELECT term, kind, frames, mentions, encounters, example.*,
+           CASE WHEN slip_for IS NOT NULL THEN 'slip'
+                WHEN (SELECT count(DISTINCT term) >= 10 FROM terms
+                      WHERE starts_with(terms.term, proposed.term || ' ')) THEN 'fragment'
+                WHEN md5(term) IN (FROM statements) THEN 'statement'
+                WHEN frames >= 2 THEN 'accepted' ELSE 'doubtful' END AS verdict, slip_for
+    FROM proposed JOIN voted USING (term)
+    LEFT JOIN (SELECT span, min(term) AS slip_for FROM meanings GROUP BY span) ON span = term
+)"""
+
+UNLISTED_TERMS_SQL = f"WITH {_PROPOSALS} FROM proposals"
+
+_EXTENDED_TERMS = "FROM terms UNION SELECT term, kind FROM proposals WHERE verdict = 'accepted'"
+OPEN_VOCABULARY_FINDINGS_SQL = f"""
+WITH {_PROPOSALS}
+SELECT *, EXISTS (FROM terms WHERE terms.term = found.term AND terms.kind = found.kind) AS listed
+FROM (WITH {_compared_findings(_EXTENDED_TERMS)}) AS found
 """
 
 _RESOLVED = """
@@ -465,14 +541,21 @@ FROM (SELECT *, shifts[greatest(step_no, 1)]::INT AS days_moved
 
 RESOLVE_STAMP_DATES_SQL = f"WITH {_CHRONOLOGY} FROM ({_RESOLVED})"
 
-COPIED_PASSAGES_SQL = f"""
-WITH texts AS MATERIALIZED ({FLATTEN_CONTENT_SQL}), windows AS (
-    SELECT text_id AS document_id, word_no, start_offset, max(end_offset) OVER ten AS window_end,
-           string_agg(word, ' ') OVER ten AS wording
+
+def _windows(size: int) -> str:
+    """The current ``texts``, and their ``windows`` of so many words."""
+    return f"""texts AS MATERIALIZED ({FLATTEN_CONTENT_SQL}), windows AS (
+    SELECT text_id AS document_id, word_no, start_offset, max(end_offset) OVER run AS window_end,
+           string_agg(word, ' ') OVER run AS wording
     FROM ({_placed_words("SELECT document_id AS text_id, text FROM texts")})
-    WINDOW ten AS (PARTITION BY text_id ORDER BY word_no ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
-    QUALIFY count(*) OVER ten = 10
-), copied AS (
+    WINDOW run AS (PARTITION BY text_id ORDER BY word_no
+                   ROWS BETWEEN CURRENT ROW AND {size - 1} FOLLOWING)
+    QUALIFY count(*) OVER run = {size}
+)"""
+
+
+COPIED_PASSAGES_SQL = f"""
+WITH {_windows(10)}, copied AS (
     SELECT windows.*, encounter_id, first(document_id) OVER (
         PARTITION BY encounter_id, wording ORDER BY filed_at, document_id) AS source_document_id
     FROM windows JOIN texts USING (document_id) WHERE encounter_id IS NOT NULL
@@ -489,6 +572,60 @@ SELECT passages.* EXCLUDE (source_document_id), text[start_offset + 1:end_offset
 FROM passages JOIN texts USING (document_id)
 """
 
+CLONED_PASSAGES_SQL = f"""
+WITH {_windows(20)}, cloned AS (
+    SELECT windows.*, count(DISTINCT encounter_id) OVER alike AS encounters,
+           min(struct_pack(filed_at, document_id, encounter_id, mrn)) OVER alike AS source
+    FROM windows JOIN texts USING (document_id) WHERE encounter_id IS NOT NULL
+    WINDOW alike AS (PARTITION BY wording) QUALIFY source['encounter_id'] <> encounter_id
+), passages AS (
+    SELECT document_id, source, min(word_no) AS word_no, (count(*) + 19)::INT AS words,
+           min(start_offset) AS start_offset, max(window_end) AS end_offset,
+           min(encounters) AS encounters
+    FROM (SELECT *, word_no - row_number() OVER (
+              PARTITION BY document_id, source ORDER BY word_no) AS run FROM cloned)
+    GROUP BY document_id, source, run
+)
+SELECT document_id, word_no, encounter_id, words, start_offset, end_offset,
+       text[start_offset + 1:end_offset] AS passage, source.document_id AS source_document_id,
+       source.encounter_id AS source_encounter_id, encounters,
+       CASE WHEN encounters > 5 THEN 'template'
+            WHEN '' IN (coalesce(mrn, ''), coalesce(source.mrn, '')) THEN 'unknown_patient'
+            WHEN mrn = source.mrn THEN 'same_patient' ELSE 'other_patient' END AS origin
+FROM passages JOIN texts USING (document_id)
+"""
+
+_FIGURE = r"([0-9]+(?:\.[0-9]+)?)"
+_RESULT = rf"^([^=]+) = {_FIGURE} ([^\t-\r\x85\pZ]+)(?: \({_FIGURE}-{_FIGURE}\))?$"
+DAILY_DEVELOPMENTS_SQL = rf"""
+WITH {_TIMELINE}, {_spans("SELECT fact AS text FROM facts")}, fitting AS MATERIALIZED ({_EXACT}),
+fresh AS MATERIALIZED (
+    FROM facts WHERE day IS NOT NULL AND NOT EXISTS (
+        FROM ({COPIED_PASSAGES_SQL}) AS copied WHERE copied.document_id = facts.document_id
+         AND start_offset <= piece_end - length(regexp_replace(piece, '^[^\pL\pN]*', ''))
+         AND end_offset >= piece_end - length(regexp_extract(piece, '[^\pL\pN]*$')))
+), observed AS (
+    SELECT encounter_id, fact_no, word_no, kind, term AS subject, assertion AS state
+    FROM ({_ASSERTED}) WHERE assertion <> 'historical'
+    UNION ALL
+    SELECT encounter_id, fact_no, 1, 'result', {_lower("r.test")} || ' (' || r.unit || ')',
+           CASE WHEN r.value::DOUBLE > r.high::DOUBLE THEN 'high'
+                WHEN r.value::DOUBLE < r.low::DOUBLE THEN 'low' ELSE 'normal' END
+    FROM (SELECT *, regexp_extract(fact, '{_RESULT}', ['test', 'value', 'unit', 'low', 'high']) AS r
+          FROM facts)
+    WHERE r.low <> ''
+), days AS (
+    SELECT encounter_id, kind, subject, day, state, fact_no, fact
+    FROM observed JOIN fresh USING (encounter_id, fact_no)
+    QUALIFY row_number() OVER (
+        PARTITION BY encounter_id, kind, subject, day ORDER BY fact_no DESC, word_no DESC) = 1
+)
+SELECT * EXCLUDE (fact_no, fact), lag(state) OVER course AS previous_state,
+       lag(day) OVER course AS previous_day, fact_no, fact
+FROM days WINDOW course AS (PARTITION BY encounter_id, kind, subject ORDER BY day)
+QUALIFY coalesce(state <> previous_state, state NOT IN ('negated', 'normal'))
+"""
+
 _PLACED = """
 WITH filings AS (
     SELECT document_id, texts.encounter_id, filed_at, count(timestamp) = 0 AS undated,

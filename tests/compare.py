@@ -3,8 +3,11 @@
 import math
 import pathlib
 
+import duckdb
 from pyspark.sql import functions as F
 
+from tests.awkward import SCHEMAS
+
 
 def rows_of(frame):
     """The rows as dictionaries. Arrow leaves zoneless timestamps alone, whatever the zone."""
@@ -39,6 +42,17 @@ def assert_rows(frame, expected, ignore=()):
     assert len(got) == len(want), f"got {len(got)} rows, want {len(want)}"
 
 
+def assert_sql_rows(frame, statement, site):
+    """The frame has the columns and rows, at least one, that DuckDB gives on the site's tables."""
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            database.execute(f"CREATE VIEW {table} AS FROM '{site}/{table}.parquet'")
+        relation = database.sql(statement)
+        columns, rows = relation.columns, relation.fetchall()
+    assert rows and frame.columns == list(columns)
+    assert_rows(frame, [dict(zip(columns, row)) for row in rows])
+
+
 def assert_columns(frame, job):
     """The frame has the columns and types that ``result_columns.txt`` lists for the job."""
     lines = pathlib.Path(__file__).with_name("result_columns.txt").read_text().splitlines()

@@ -1,27 +1,26 @@
 """The jobs that have a definition in SQL give the same rows as DuckDB."""
 
-import duckdb
 import pytest
 
 from chartloom.cli import jobs
 from chartloom.queries import duckdb_sql
-from tests.awkward import SCHEMAS
-from tests.compare import assert_rows
+from tests.compare import assert_sql_rows
 
 STATEMENTS = {
     name.removesuffix("_SQL").lower(): statement
     for name, statement in vars(duckdb_sql).items()
     if name.endswith("_SQL")
 }
+# The awkward site has neither stock sentences nor long shared passages for these to find.
+ON_THE_SAMPLE = ("cloned_passages", "unlisted_terms")
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", [name for name in STATEMENTS if name not in ON_THE_SAMPLE])
 def test_awkward_site(spark, site, name):
-    with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.execute(f"CREATE VIEW {table} AS FROM '{site}/{table}.parquet'")
-        relation = database.sql(STATEMENTS[name])
-        columns, rows = relation.columns, relation.fetchall()
-    result = jobs()[name](spark, site)
-    assert rows and result.columns == list(columns)
-    assert_rows(result, [dict(zip(columns, row)) for row in rows])
+    assert_sql_rows(jobs()[name](spark, site), STATEMENTS[name], site)
+
+
+@pytest.mark.parametrize("name", ON_THE_SAMPLE)
+def test_sample_tables(spark, sample, name):
+    site = sample("sf0.001")
+    assert_sql_rows(jobs()[name](spark, site), STATEMENTS[name], site)
