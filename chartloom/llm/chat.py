@@ -2,8 +2,8 @@
 
 The input has one row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. A finite-state machine
 reads the roles in order, and for each turn checks the transition and emits the template's segments.
-Its state is the role that spoke last, so it recovers at once from a turn out of order, and the
-turns of a very long conversation can be run by many tasks.
+It goes on behind a turn that is out of order, and the turns of a very long conversation are run by
+many tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import collect_ordered
 from chartloom.functions.text import or_empty
+from chartloom.llm.chat_states import with_states
 from chartloom.llm.chat_template import INSTRUCTION_TEMPLATE, ChatTemplate
 from chartloom.operators.skew import large_groups, lookup, number_within
 
@@ -21,15 +22,16 @@ _CONVERSATION = ["conv_id"]
 
 def _pieces(numbered: DataFrame, template: ChatTemplate, turns_per_piece: int) -> DataFrame:
     """Run the machine on turns that have their ``turn_no`` and the ``previous_role``."""
-    state, role = F.col("previous_role"), F.col("role")
+    state, role = F.col("state"), F.col("role")
     violation = F.struct("turn_no", state.alias("state"), role)
-    steps = numbered.select(
+    is_final = template.advance(state, role).isin(*template.final)
+    steps = with_states(numbered, template).select(
         "conv_id",
         F.ceil(F.col("turn_no") / turns_per_piece).alias("piece_no"),
         "turn_no",
         template.emit(state, role, F.col("text")).alias("segments"),
         F.when(~template.allows(state, role), violation).alias("violation"),
-        F.when(role.isin(*template.final), F.col("turn_no")).alias("final_turn"),
+        F.when(is_final, F.col("turn_no")).alias("final_turn"),
     )
     return steps.groupBy("conv_id", "piece_no").agg(
         F.flatten(collect_ordered("segments", "turn_no")).alias("segments"),

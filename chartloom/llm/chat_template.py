@@ -1,9 +1,11 @@
 """Chat templates as data: the markup of each role, and a machine for the order of the turns."""
 
+import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import permutations
+from pathlib import Path
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.text import find_all
 
 START = None
-"""The state before a conversation's first turn. After a turn, the state is that turn's role."""
+"""The state before a conversation's first turn."""
 
 
 @dataclass(frozen=True)
@@ -32,16 +34,17 @@ def _any_of(strings: Iterable[str]) -> str:
 class ChatTemplate:
     """How conversations are written out.
 
-    ``transitions`` lists for each state the roles that may speak next, and a conversation is
-    complete in one of the ``final`` states. ``begin`` stands before the first turn. A role without
-    markup is written by name, between the opening of ``unknown`` and ``after_name``.
+    ``transitions`` maps each state to the roles that may speak next and the states that they lead
+    to. A role that is merely listed leads to the state of its own name, and so does a refused one.
+    A conversation is complete in one of the ``final`` states. ``begin`` stands before the first
+    turn. A role without markup is written by name, between ``unknown.opening`` and ``after_name``.
 
     Every marker starts with one of the ``controls``, the strings that a tokenizer would take for
     special tokens. A template whose output could be read in two ways is refused.
     """
 
     roles: Mapping[str, Markup]
-    transitions: Mapping[str | None, Sequence[str]]
+    transitions: Mapping[str | None, Sequence[str] | Mapping[str, str]]
     final: Sequence[str]
     begin: str
     unknown: Markup
@@ -49,9 +52,12 @@ class ChatTemplate:
     controls: Sequence[str]
 
     def __post_init__(self):
-        named = {role for roles in self.transitions.values() for role in roles}
-        if (named | {*self.transitions, *self.final}) - {START, *self.roles}:
+        if {role for _, role in self.moves} - {*self.roles}:
             raise ValueError("the machine names a role that has no markup")
+        if {*self.transitions, *self.final} - {START, *self.roles, *self.moves.values()}:
+            raise ValueError("the machine has a state that no turn leads to")
+        if START in self.moves.values():
+            raise ValueError("no turn can lead back to the start")
         leads = {control[0] for control in self.controls}
         if any(len(c) < 2 or "\\" in c or leads & set(c[1:]) for c in self.controls):
             raise ValueError("a control string is too short, holds a backslash, or can overlap one")
@@ -65,6 +71,32 @@ class ChatTemplate:
         if any(one.startswith(other) for one, other in permutations(openings, 2)):
             raise ValueError("one role's opening starts with another's")
 
+    @classmethod
+    def read(cls, path: str) -> "ChatTemplate":
+        """From a JSON object of the same fields, with the start's transitions under "start"."""
+        fields = json.loads(Path(path).read_text(encoding="utf-8"))
+        fields["transitions"][START] = fields.pop("start")
+        roles = {role: Markup(**markup) for role, markup in fields["roles"].items()}
+        return cls(**fields | {"roles": roles, "unknown": Markup(**fields["unknown"])})
+
+    @property
+    def moves(self) -> dict[tuple[str | None, str], str]:
+        """The next state for each state and each role that it allows."""
+        return {
+            (state, role): roles[role] if isinstance(roles, Mapping) else role
+            for state, roles in self.transitions.items()
+            for role in roles
+        }
+
+    @property
+    def _named_moves(self) -> list[tuple[str | None, str, str]]:
+        return [(state, role, to) for (state, role), to in self.moves.items() if to != role]
+
+    @property
+    def remembers(self) -> bool:
+        """Whether the state can depend on more than the role that spoke last."""
+        return bool(self._named_moves)
+
     @property
     def _leads(self) -> str:
         """The first characters of the control strings, for a character class."""
@@ -96,6 +128,13 @@ class ChatTemplate:
             allowed |= state.eqNullSafe(known) & role.isin(*roles)
         return allowed
 
+    def advance(self, state: Column, role: Column) -> Column:
+        """The state after a turn of the role."""
+        following = role
+        for known, speaker, to in self._named_moves:
+            following = F.when(state.eqNullSafe(known) & (role == speaker), to).otherwise(following)
+        return following
+
     def emit(self, state: Column, role: Column, text: Column) -> Column:
         """The non-empty segments of one turn, as ``struct(text, loss)``."""
 

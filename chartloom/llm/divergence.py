@@ -224,3 +224,24 @@ def audit_sources(
     cells = materialize(_with_share(multiplicities, groups))
     distances = _source_distances(counts, cells, groups)
     return distances.union(_distinctive_terms(counts, cells, top_terms))
+
+
+def contrast_sources(
+    docs: DataFrame, baseline: str, min_documents: int = MIN_DOCUMENTS, top_terms: int = TOP_TERMS
+) -> DataFrame:
+    """The "term" part of ``audit_sources``, against one trusted source instead of the language.
+
+    A source that holds much of a language drags the language's shares towards its own, which hides
+    what is peculiar to it. Languages in which the ``baseline`` has no document give no rows.
+    """
+
+    def against_baseline(rows: DataFrame, keys: list[str], column: str, how: str) -> DataFrame:
+        name = f"lang_{column}"
+        theirs = rows.where(F.col("source") == baseline).select(*keys, F.col(column).alias(name))
+        return lookup(rows.drop(name), theirs, keys, how).fillna({name: 0})
+
+    counts = materialize(kept_term_counts(docs, min_documents))
+    groups = against_baseline(materialize(_group_totals(docs, counts)), ["lang"], "total", "inner")
+    counts = materialize(against_baseline(counts, ["lang", "term"], "count", "left"))
+    multiplicities = counts.groupBy(*_CELL).agg(F.count("*").alias("terms"))
+    return _distinctive_terms(counts, materialize(_with_share(multiplicities, groups)), top_terms)

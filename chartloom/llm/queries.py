@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from chartloom.llm.alignment import Alignments, align_tokens, map_alignments, written_groups
 from chartloom.llm.chat import conversation_verdicts, format_conversations
+from chartloom.llm.chat_template import INSTRUCTION_TEMPLATE, ChatTemplate
 from chartloom.llm.curriculum import in_position_order, plan_curriculum, rotating_schedules
 from chartloom.llm.digest_index import DigestIndex
-from chartloom.llm.divergence import MIN_DOCUMENTS, TOP_TERMS, audit_sources
+from chartloom.llm.divergence import MIN_DOCUMENTS, TOP_TERMS, audit_sources, contrast_sources
 from chartloom.llm.examples import held_out, training_labels
 from chartloom.llm.language import fit_text_model, identify_languages
 from chartloom.llm.licenses import scan_licenses
@@ -213,11 +214,17 @@ def source_divergence(
     return audit_sources(read_table(spark, source, "documents"), min_documents, top_terms)
 
 
-def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
+def source_contrast(spark: SparkSession, source: str, baseline: str = "") -> DataFrame:
+    """Rank the terms that set each source apart from a trusted one of the same language."""
+    return contrast_sources(read_table(spark, source, "documents"), baseline)
+
+
+def formatted_conversations(spark: SparkSession, source: str, template: str = "") -> DataFrame:
     """Write out all conversations for training, as segments with loss flags."""
-    return format_conversations(read_table(spark, source, "conversations"))
+    chosen = ChatTemplate.read(template) if template else INSTRUCTION_TEMPLATE
+    return format_conversations(read_table(spark, source, "conversations"), chosen)
 
 
-def turn_order_verdicts(spark: SparkSession, source: str) -> DataFrame:
+def turn_order_verdicts(spark: SparkSession, source: str, template: str = "") -> DataFrame:
     """Tell which conversations have turns out of order, or end without a reply."""
-    return conversation_verdicts(formatted_conversations(spark, source))
+    return conversation_verdicts(formatted_conversations(spark, source, template))

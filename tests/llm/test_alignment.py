@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -28,6 +29,7 @@ from chartloom.llm.alignment import (
 )
 from chartloom.llm.token_bytes import ByteLevelTokenizer, PieceTokenizer, SpelledTokenizer
 from chartloom.llm.token_pairs import pair_counts, score_links
+from chartloom.llm.token_values import carried_values
 from chartloom.sources.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, in_any_order, tuples
 
@@ -182,6 +184,32 @@ def test_tied_pairs_are_all_best(stored):
     assert tuples(counts, "documents", "best") == [(1, True)] * 4
 
 
+def test_values_are_carried_byte_by_byte(stored):
+    a, b = ByteLevelTokenizer(), PieceTokenizer()
+    figures = " ".join(map(str, range(10**8, 10**8 + STRETCH_LINKS // 9)))
+    texts = dict(enumerate([*(row[1] for row in ROWS), figures]))
+    aligned = align_tokens(stored([(*entry, "s0") for entry in texts.items()]), a, b)
+    values = F.expr("transform(slice(sequence(0, n_a), 1, int(n_a)), n -> n % 7)")
+    carried = (carried_values(values, a, b, additive) for additive in (True, False))
+    rows = aligned.select("doc_id", *carried).collect()
+    assert len(rows) == len(texts)
+    for doc_id, dealt, averaged in rows:
+        a_ids, b_ids, _, _ = plain_alignment(texts[doc_id])
+        by_byte = [(n % 7, size) for n, size in enumerate(a.sizes[a_ids]) for _ in range(size)]
+        ends = accumulate(b.sizes[b_ids].tolist(), initial=0)
+        tokens = [by_byte[start:end] for start, end in pairwise(ends)]
+        np.testing.assert_allclose(dealt, [sum(v / size for v, size in own) for own in tokens])
+        np.testing.assert_allclose(averaged, [sum(v for v, _ in own) / len(own) for own in tokens])
+
+
+def test_values_that_do_not_fit_spoil_only_their_own_row(stored):
+    a, b = ByteLevelTokenizer(), PieceTokenizer()
+    aligned = align_tokens(stored([(n, "the cat", "s0") for n in range(4)], files=1), a, b)
+    values = F.expr("array(array(1), array(2, 3), NULL, array(NULL, 5))[int(doc_id)]")
+    found = dict(aligned.select("doc_id", carried_values(values, a, b)).collect())
+    np.testing.assert_equal(found, {0: None, 1: [2.0, 3.0], 2: None, 3: [np.nan, 5.0]})
+
+
 def test_no_documents(spark, no_docs, output):
     no_docs.write.parquet(f"{output}/documents.parquet")
     assert queries.token_alignments(spark, output).collect() == []

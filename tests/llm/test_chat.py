@@ -1,9 +1,10 @@
 """Chat formatting against a machine that is run turn by turn. All chats are made up."""
 
 import hashlib
+import json
 import random
 import re
-from dataclasses import replace
+from dataclasses import asdict, replace
 from itertools import groupby
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from chartloom.llm import queries
 from chartloom.llm.chat import conversation_verdicts, format_conversations
 from chartloom.llm.chat_digests import conversation_digests
+from chartloom.llm.chat_states import with_states
 from chartloom.llm.chat_template import INSTRUCTION_TEMPLATE, START, ChatTemplate, Markup
 from tests.compare import rows_of
 from tests.llm.corpus import id_order, in_any_order, prose, tuples
@@ -37,6 +39,20 @@ TOOL_TEMPLATE = ChatTemplate(
     after_name="<|says|>",
     controls=["<|start|>", "<|end|>", "<|says|>"],
 )
+# A tool may speak only if the conversation began with a system turn, however long ago.
+GUARDED_TEMPLATE = replace(
+    TOOL_TEMPLATE,
+    roles={**TOOL_TEMPLATE.roles, "system": Markup("<|start|>system\n", "<|end|>")},
+    transitions={
+        START: {"system": "system", "user": "user"},
+        "user": {"assistant": "assistant"},
+        "assistant": {"user": "user"},
+        "system": {"user": "asked with tools"},
+        "asked with tools": {"assistant": "replied with tools"},
+        "replied with tools": {"user": "asked with tools", "tool": "asked with tools"},
+    },
+    final=["assistant", "replied with tools"],
+)
 
 
 def hostile(seed):
@@ -140,9 +156,43 @@ def test_another_template_brings_its_own_machine_and_loss(stored):
     assert row["violations"] == [{"turn_no": 5, "state": "tool", "role": "x\n"}]
 
 
+def test_a_machine_from_a_file_remembers_across_pieces(stored, small_tasks, tmp_path):
+    fields = asdict(GUARDED_TEMPLATE)
+    fields["start"] = fields["transitions"].pop(START)
+    (tmp_path / "template.json").write_text(json.dumps(fields))
+    template = ChatTemplate.read(tmp_path / "template.json")
+    assert template == GUARDED_TEMPLATE
+
+    short, long = ([*["user", "assistant"] * count, "tool", "assistant"] for count in (1, 150))
+    chats = {1: ["system", *short], 2: short, None: ["system", *long], 4: long}
+    rows = [(chat, *turn, "x") for chat, roles in chats.items() for turn in enumerate(roles)]
+    verdicts = conversation_verdicts(format_conversations(stored(rows, TURNS), template, 7))
+    assert tuples(verdicts, "conv_id", "complete", "turn_no") == in_any_order(
+        [(1, True, None), (2, True, 3), (None, True, None), (4, True, 301)]
+    )
+    assert format_conversations(stored([], TURNS, files=1), template).isEmpty()
+
+
+def test_composed_blocks_give_the_states_of_the_machine_run_in_order(spark):
+    chance, moves, rows = random.Random(0), GUARDED_TEMPLATE.transitions, []
+    for conv_id in [None, *range(60)]:
+        state = START
+        for turn_no in range(1, chance.choice([2, 5, 6, 17, 18, 60])):
+            allowed = moves.get(state, {})
+            stray = not allowed or chance.random() < 0.03
+            role = chance.choice(["", "tool", "system", "user"] if stray else list(allowed))
+            rows.append((conv_id, turn_no, role, state))
+            state = allowed.get(role, role)
+    numbered = spark.createDataFrame(rows, "conv_id long, turn_no long, role string, true string")
+    found = with_states(numbered, GUARDED_TEMPLATE, block_steps=4)
+    assert tuples(found, "conv_id", "turn_no", "role", "state") == in_any_order(rows)
+
+
 @pytest.mark.parametrize(
     "change",
     [
+        {"transitions": {START: {"judge": "user"}}},
+        {"transitions": {START: {"user": START}}},
         {"final": ["judge"]},
         {"controls": [*INSTRUCTION_TEMPLATE.controls, "<<SYS>>"]},
         {"after_name": ": "},

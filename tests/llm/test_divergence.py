@@ -10,7 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartloom.llm import queries
-from chartloom.llm.divergence import audit_sources, kept_term_counts, smoothed_share
+from chartloom.llm.divergence import (
+    audit_sources,
+    contrast_sources,
+    kept_term_counts,
+    smoothed_share,
+)
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, in_any_order, tuples
 
 WITH_LANGUAGE = DOCUMENTS.append(pa.field("lang", pa.string()))
@@ -24,7 +29,7 @@ ROWS = [
 ]
 
 
-def plain_audit(rows, min_documents, top):
+def plain_audit(rows, min_documents, top, baseline=None):
     def terms(text):
         lowered = (text or "").encode().lower().decode()
         return re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lowered)
@@ -41,7 +46,7 @@ def plain_audit(rows, min_documents, top):
         docs = [(row[2] or "", terms(row[1])) for row in rows if (row[3] or "") == lang]
         spread = Counter(term for _, text in docs for term in set(text))
         kept = {term for term, documents in spread.items() if documents >= min_documents}
-        _, q = counts_and_shares([text for _, text in docs], kept)
+        _, q = counts_and_shares([text for name, text in docs if baseline in (None, name)], kept)
         groups = {
             source: counts_and_shares([text for name, text in docs if name == source], kept)
             for source, _ in docs
@@ -64,6 +69,14 @@ def test_odd_rows_equal_the_dense_computation(stored, min_documents, top):
     assert min_documents == 1 or ("no terms", "one", "pair", "two", 0, 1) in found
 
 
+def test_terms_are_contrasted_with_a_baseline_in_its_own_languages(stored):
+    languages = {row[3] or "" for row in ROWS if row[2] == "s0"}
+    plain = [row for row in plain_audit(ROWS, 2, 5, "s0") if row[2] == "term"]
+    found = tuples(contrast_sources(stored(ROWS, WITH_LANGUAGE), "s0", 2, 5), "*")
+    assert found and found == in_any_order(row for row in plain if row[0] in languages)
+    assert not set(found) <= set(plain_audit(ROWS, 2, 5))
+
+
 def test_tied_terms_follow_their_bytes_also_across_cells(stored):
     # In UTF-16 the emoji would come before the full-width letter.
     tied = "\U0001f600 ａ É é z"
