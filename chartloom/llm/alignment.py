@@ -96,7 +96,10 @@ class _Tokens(NamedTuple):
 
 
 def _tokenize(tokenizer: SpelledTokenizer, split: SplitTexts) -> _Tokens:
+    # Arrow would keep the room of its hash tables and copies, which NumPy cannot use.
+    pa.default_memory_pool().release_unused()
     by_word = tokenizer.encode(split.distinct).take(split.words)
+    pa.default_memory_pool().release_unused()
     offsets = by_word.offsets.to_numpy()
     faithful = np.logical_and.reduceat(offsets[1:] > offsets[:-1], split.firsts[:-1])
     counts = np.diff(offsets[split.firsts]).astype(np.int64)
