@@ -3,7 +3,8 @@
 All records are clustered into regions, and each region's records into cells. A query is compared
 with the centroids of its nearest regions' cells, and then with the records of its nearest cells.
 Regions grow with the fourth root of the collection, to a megabyte for a trillion vectors, and go to
-every task. Cells are a table like any other, so there is no limit to their number.
+every task. Cells are a table like any other, so there is no limit to their number. However many
+cells a query probes, it is shuffled only once for each region that they lie in.
 
 How widely to probe depends on the data, so it is measured on a sample of queries whose true
 neighbours are found by one scan.
@@ -17,12 +18,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from chartloom.functions.vectors import PASSAGE_DIMENSION, unit, vector_fault
 from chartloom.operators.clusters import mean_directions
-from chartloom.operators.skew import first_per_group, top_per_group
+from chartloom.operators.skew import first_per_group, lookup, top_per_group
 from chartloom.operators.vector_search import (
     nearest_rows,
     shortlists,
@@ -37,6 +39,10 @@ PASSES = 2
 
 _REGION_PASSES = 8
 _STRIP_ROWS = 1024
+# Up to this many centroids go to every task, which is enough for 47 million records.
+_LISTED_CELLS = 32_768
+# A region is searched in tiles of about so many queries by so many records.
+_TILE_SHAPE = (65_536, 131_072)
 
 
 class Effort(NamedTuple):
@@ -129,6 +135,92 @@ def _probe_widths(
     return [int(np.quantile(needed, (1 + recall) / 2, method="higher")) for needed in ranks]
 
 
+def _with_probes(
+    queries: DataFrame, centroids: DataFrame, regions: np.ndarray, region_width: int, width: int
+) -> DataFrame:
+    """Add ``probes``: ``region`` and ``cell`` of the nearest cells in a query's nearest regions."""
+    listed = centroids.limit(_LISTED_CELLS + 1).toArrow().sort_by("cell")
+    if listed.num_rows > _LISTED_CELLS:
+        occupied = np.sort(centroids.select("region").distinct().toArrow()["region"].to_numpy())
+        nearby = _with_regions(queries, regions, occupied, region_width)
+        nearest = lookup(_nearest_cells(nearby, centroids, width), centroids, ["cell"], "inner")
+        probes = F.collect_list(F.struct("region", "cell")).alias("probes")
+        return queries.join(nearest.groupBy("query_id").agg(probes), "query_id")
+
+    axes, cells = unit_rows(listed["embedding"].combine_chunks()), listed["cell"].to_numpy()
+    occupied, homes = np.unique(listed["region"].to_numpy(), return_inverse=True)
+    width = min(width, len(cells))
+
+    def probe_strip(strip: np.ndarray) -> pa.Array:
+        nearby = np.zeros((len(strip), len(occupied)), bool)
+        nearby[nearest_rows(strip, regions[occupied], region_width)[:2]] = True
+        allowed = nearby[:, homes]
+        distances = np.where(allowed, 1 - strip @ axes.T, np.inf)
+        nearest = np.argpartition(distances, width - 1)[:, :width]
+        kept = np.take_along_axis(allowed, nearest, axis=1)
+        chosen, offsets = nearest[kept], np.cumsum([0, *kept.sum(axis=1)], dtype=np.int32)
+        probes = pa.record_batch({"region": occupied[homes[chosen]], "cell": cells[chosen]})
+        return pa.ListArray.from_arrays(offsets, probes.to_struct_array())
+
+    @F.arrow_udf("array<struct<region: long, cell: long>>")
+    def probe(vectors: pa.Array) -> pa.Array:
+        strips = math.ceil(len(vectors) * len(cells) / _STRIP_ROWS**2)
+        return pa.concat_arrays(map(probe_strip, np.array_split(unit_rows(vectors), strips)))
+
+    return queries.dropna(subset="query_id").withColumn("probes", probe("embedding"))
+
+
+def _search_cells(queries: pa.Table, records: pa.Table, count: int) -> pa.Table:
+    """Each query's nearest records among those of its ``cells``."""
+    queries, records = queries.sort_by("query_id"), records.sort_by("record_id")
+    probes, homes = queries["cells"].combine_chunks(), records["cell"].to_numpy()
+    probed, askers = probes.flatten().to_numpy(), probes.value_parent_indices().to_numpy()
+    asking, stored = (side["embedding"].combine_chunks() for side in (queries, records))
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for cell in np.intersect1d(probed, homes):
+        near, members = askers[probed == cell], np.flatnonzero(homes == cell)
+        sides = unit_rows(asking.take(near)), unit_rows(stored.take(members))
+        rows, columns, distances = nearest_rows(*sides, count)
+        found.append((near[rows], members[columns], distances))
+    rows, columns, distances = map(np.concatenate, zip(*found))
+    order = np.lexsort((columns, distances, rows))
+    best = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < count]
+    ids = queries["query_id"].take(rows[best]), records["record_id"].take(columns[best])
+    return pa.table([*ids, distances[best]], ["query_id", "record_id", "distance"])
+
+
+def _search_regions(probing: DataFrame, filed: DataFrame, count: int) -> DataFrame:
+    """The nearest records in the cells that the stored queries probe, in one shuffle of both."""
+    cells = F.filter("probes", lambda probe: probe["region"] == F.col("region"))["cell"]
+    visits = probing.withColumn("region", F.explode(F.array_distinct("probes.region")))
+    sides = {
+        "query": visits.select("region", "query_id", "embedding", cells.alias("cells")),
+        "record": filed.select("region", "record_id", "embedding", "cell"),
+    }
+    query_blocks, record_blocks = (
+        sides[side].groupBy("region").agg(F.ceil(F.count("*") / size).alias(f"{side}_blocks"))
+        for side, size in zip(sides, _TILE_SHAPE)
+    )
+    grid = materialize(query_blocks.join(record_blocks, "region"))
+
+    def in_tiles(side: str, other: str) -> GroupedData:
+        return (
+            sides[side]
+            .join(F.broadcast(grid), "region")
+            .withColumn(f"{side}_block", F.pmod(F.xxhash64(f"{side}_id"), f"{side}_blocks"))
+            .withColumn(f"{other}_block", F.explode(F.expr(f"sequence(0, {other}_blocks - 1)")))
+            .drop("query_blocks", "record_blocks")
+            .groupBy("region", "query_block", "record_block")
+        )
+
+    ids = [probing.schema["query_id"], filed.schema["record_id"]]
+    tiles = in_tiles("query", "record").cogroup(in_tiles("record", "query"))
+    return tiles.applyInArrow(
+        lambda queries, records: _search_cells(queries, records, count),
+        StructType(ids).add("distance", DoubleType()),
+    )
+
+
 def _candidates(queries: DataFrame, records: DataFrame, count: int, effort: Effort) -> DataFrame:
     # No centroid could split the copies of one vector.
     contenders = without_surplus_copies(records, count)
@@ -148,12 +240,8 @@ def _candidates(queries: DataFrame, records: DataFrame, count: int, effort: Effo
     widths = _probe_widths(sample, filed, centroids, regions, count, effort.recall)
     # Probing at least ``count`` occupied regions and cells gives every query all its hits.
     region_width, cell_width = (max(count, width) for width in widths)
-    occupied = np.sort(centroids.select("region").distinct().toArrow()["region"].to_numpy())
-    nearby = _with_regions(queries, regions, occupied, region_width)
-    probes = materialize(_nearest_cells(nearby, centroids, cell_width)).join(queries, "query_id")
-    return shortlists(
-        probes.select("cell", *queries.columns), filed.select("cell", *records.columns), count
-    )
+    probing = materialize(_with_probes(queries, centroids, regions, region_width, cell_width))
+    return _search_regions(probing, filed, count)
 
 
 def _ranked(pairs: DataFrame, count: int) -> DataFrame:
