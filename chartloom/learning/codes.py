@@ -17,7 +17,7 @@ from chartloom.operators.documents import (
     with_encounter,
     without_encounters,
 )
-from chartloom.operators.skew import lookup, top_per_group
+from chartloom.operators.skew import lookup, task_count, top_per_group
 from chartloom.sources.scratch import materialize_all
 from chartloom.sources.store import Store
 
@@ -133,7 +133,7 @@ def learn_principal_code(
 ) -> DataFrame:
     """A principal code for each case, from its text alone; null if nothing could be learned."""
     labels = final_codes(assignments, codes).where(F.col("category") == "principal")
-    evidence = phrase_votes.evidence(_sentences(current))
+    evidence = phrase_votes.evidence(_sentences(current), task_count(current))
     split = _split(evidence, labels, current, assignments, cutoff)
     suggested = _train_and_score(store, split, phrase_votes.fit, split.known, 1)
     return split.scored.join(suggested, "encounter_id", "left").drop("rank", "score")

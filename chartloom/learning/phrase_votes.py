@@ -9,18 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.text import find_all, letter_words
-from chartloom.operators.skew import lookup
+from chartloom.operators.skew import in_tasks, lookup
 
 # A phrase counts as seen in this many more cases without the code, which tempers rare phrases.
 _SHRINKAGE = 2
 _MIN_LIFT = 0.1
 
 
-def evidence(facts: DataFrame) -> DataFrame:
-    """The distinct runs of two and three words within each encounter's sentences."""
+def evidence(facts: DataFrame, tasks: int = 1) -> DataFrame:
+    """The distinct runs of two and three words within each encounter's sentences.
+
+    A sentence has many runs, and a task holds all that it makes, so ``tasks`` share the sentences.
+    """
     runs = (find_all("spelled", f"(?<![^ ])(?=([^ ]++(?: [^ ]++){{{n}}})).", 1) for n in (1, 2))
+    spelled = facts.select("encounter_id", F.array_join(letter_words("fact"), " ").alias("spelled"))
     return (
-        facts.select("encounter_id", F.array_join(letter_words("fact"), " ").alias("spelled"))
+        in_tasks(spelled, tasks, *spelled.columns)
         .distinct()
         .select("encounter_id", F.explode(F.concat(*runs)).alias("phrase"))
         .distinct()
