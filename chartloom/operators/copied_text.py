@@ -3,21 +3,31 @@
 Every *window* of consecutive words has a fingerprint, and a fingerprint's *source* is the least of
 the documents that hold it. That is an aggregate, so documents are never compared in pairs: a footer
 in a million documents costs a million rows. Copied windows are then chained into passages.
+
+Only a very long stay needs those rows. The windows of an ordinary one are compared as arrays, in
+the task that holds its text.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from chartloom.functions.arrays import bind
 from chartloom.functions.spans import excerpt, locate, run_fingerprints
 from chartloom.functions.text import SENTENCE, WORD, words
 from chartloom.operators.documents import filter_encounters, with_encounter, without_encounters
 from chartloom.operators.skew import first_per_group, large_group_rows, large_groups, lookup
+from chartloom.operators.whole_groups import map_whole_groups, numbers_of, subgroups
 
 WINDOW_WORDS = 10
 
 _WINDOW = ["encounter_id", "high", "low"]
-# Windows are narrow rows, so a task can sort several for every row that it is allowed otherwise.
+_BOUNDS = ["document_id", "source_document_id", "word_no", "words"]
+# Windows are narrow, so a task can hold several for every row that it is allowed otherwise.
 _TEXT_BYTES_PER_ROW = 50
 
 
@@ -50,16 +60,56 @@ def chain_windows(windows: DataFrame, window_words: int, *aggregates: Column) ->
     )
 
 
+def _chain_in_place(documents: pa.RecordBatch, window_words: int) -> pa.RecordBatch:
+    """The passages in the ``words`` of whole encounters, whose documents come in filing order.
+
+    An encounter's windows start as one group, which each of their words divides further. A window
+    that is left alone is no copy, and drops out.
+    """
+    spoken = numbers_of(documents["words"].flatten())
+    sizes = documents["words"].value_lengths().to_numpy()
+    ends, owners = np.cumsum(sizes), np.repeat(np.arange(len(sizes)), sizes)
+    starts = np.flatnonzero(np.arange(len(spoken)) + window_words <= ends[owners])
+    groups = numbers_of(documents["encounter_id"])[owners[starts]]
+    for offset in range(window_words):
+        groups = subgroups(groups, spoken[starts + offset])
+        repeated = np.bincount(groups)[groups] > 1
+        starts, groups = starts[repeated], groups[repeated]
+
+    _, firsts, groups = np.unique(groups, return_index=True, return_inverse=True)
+    sources = owners[starts[firsts]][groups]
+    copied = sources != owners[starts]
+    starts, sources = starts[copied], sources[copied]
+    # Within a run, a window's place and its rank grow in step.
+    runs = np.stack([owners[starts], sources, starts - np.arange(len(starts))])
+    heads = np.flatnonzero(np.diff(runs, prepend=-1).any(axis=0))
+    copier, source, _ = runs[:, heads]
+    word_nos = starts[heads] - (ends - sizes)[copier] + 1
+    lengths = np.diff(heads, append=len(starts)) + window_words - 1
+    ids = (documents["document_id"].take(rows) for rows in (copier, source))
+    return pa.record_batch([*ids, word_nos.astype(np.int32), lengths.astype(np.int32)], _BOUNDS)
+
+
+def _ordinary_bounds(texts: DataFrame, window_words: int) -> DataFrame:
+    in_order = (
+        texts.repartition("encounter_id")
+        .sortWithinPartitions("encounter_id", "filed_at", "document_id")
+        .select("encounter_id", "document_id", words("text").alias("words"))
+    )
+    types = [texts.schema["document_id"].dataType] * 2 + [IntegerType()] * 2
+    schema = StructType(list(map(StructField, _BOUNDS, types)))
+    chain = partial(_chain_in_place, window_words=window_words)
+    return map_whole_groups(in_order, "encounter_id", chain, schema)
+
+
 def _passage_bounds(texts: DataFrame, window_words: int) -> DataFrame:
     """Shuffle an ordinary encounter's text, and only a very long one's far bulkier windows."""
     weight = F.octet_length("text") / _TEXT_BYTES_PER_ROW
     large = large_groups(texts, ["encounter_id"], large_group_rows(texts), weight)
     ordinary = texts if large is None else without_encounters(texts, large)
-    local = _windows(ordinary.repartition("encounter_id"), window_words).withColumn(
-        "source", F.min(_filing()).over(Window.partitionBy(*_WINDOW))
-    )
+    local = _ordinary_bounds(ordinary, window_words)
     if large is None:
-        return chain_windows(local, window_words)
+        return local
     spread = _windows(filter_encounters(texts, large), window_words)
     shared = (
         spread.groupBy(*_WINDOW)
@@ -67,7 +117,7 @@ def _passage_bounds(texts: DataFrame, window_words: int) -> DataFrame:
         .where(F.col("source") != F.col("last"))
     )
     sourced = lookup(spread, shared, _WINDOW, "inner")
-    return chain_windows(local, window_words).union(chain_windows(sourced, window_words))
+    return local.union(chain_windows(sourced, window_words).select(_BOUNDS))
 
 
 def quote_passages(texts: DataFrame, chains: DataFrame, *carried: str) -> DataFrame:
