@@ -7,12 +7,15 @@ between the two, a misfiled document, which disagrees on much, loses its say on
 Documents with the very same claims always have the same trust, so they act as one *witness*.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.operators.documents import filter_encounters, without_encounters
 from chartloom.operators.header import header_of, header_values
 from chartloom.operators.skew import large_group_rows, large_groups, lookup
+from chartloom.operators.whole_groups import map_whole_groups, numbers_of, subgroups
 from chartloom.sources.scratch import materialize
 
 ROUNDS = 10
@@ -55,14 +58,22 @@ def _confidences(claims: DataFrame) -> DataFrame:
 
 
 def _trust_in_place(claims: DataFrame, updates: int) -> DataFrame:
-    """Update the trust with windows, so that one shuffle by encounter serves all rounds."""
-    support = F.sum(F.col("documents") * F.col("trust"))
-    share = support.over(Window.partitionBy(*_VALUE)) / support.over(Window.partitionBy(*_FIELD))
-    trust = F.avg("confidence").over(Window.partitionBy(*_WITNESS))
-    claims = claims.repartition("encounter_id")
-    for _ in range(updates):
-        claims = claims.withColumn("confidence", share).withColumn("trust", trust)
-    return claims.drop("confidence")
+    """Update the trust in arrays, so that one shuffle and one sort serve all rounds."""
+
+    def update(batch: pa.RecordBatch) -> pa.RecordBatch:
+        encounter = numbers_of(batch["encounter_id"])
+        field, witness = (subgroups(encounter, numbers_of(batch[n])) for n in ("field", "witness"))
+        value = subgroups(field, numbers_of(batch["value"]))
+        documents, trust = batch["documents"].to_numpy(), batch["trust"].to_numpy()
+        for _ in range(updates):
+            support = documents * trust
+            confidence = np.bincount(value, support)[value] / np.bincount(field, support)[field]
+            trust = (np.bincount(witness, confidence) / np.bincount(witness))[witness]
+        return batch.set_column(batch.schema.get_field_index("trust"), "trust", pa.array(trust))
+
+    # Sums are taken in the order of the rows, so that order is fixed in full.
+    in_order = claims.repartition("encounter_id").sortWithinPartitions(*_VALUE, "witness")
+    return map_whole_groups(in_order, "encounter_id", update, claims.schema)
 
 
 def _trust_across_tasks(claims: DataFrame, updates: int) -> DataFrame:
