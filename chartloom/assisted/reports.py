@@ -112,22 +112,26 @@ def model_timelines(
         return F.struct(fact["fact"].alias("text"), F.array(fact["fact_no"]).alias("fact_nos"))
 
     nothing = F.array().cast("array<long>").alias("omitted")
+    # A marker joins the first piece of each day in the shuffle that gathers its facts.
+    day_starts = timeline.groupBy("encounter_id", "day").agg(F.min("fact_no").alias("fact_no"))
+    markers = day_starts.withColumn("marker", F.lit(True))
+    entry = F.when(F.col("marker").isNull(), F.struct("fact_no", "fact"))
     tasks = (
-        timeline.groupBy("encounter_id", "day", F.ceil(F.col("fact_no") / facts_per_prompt))
-        .agg(collect_ordered(F.struct("fact_no", "fact"), "fact_no").alias("material"))
-        .select("encounter_id", "day", "material")
+        timeline.unionByName(markers, allowMissingColumns=True)
+        .groupBy("encounter_id", "day", F.ceil(F.col("fact_no") / facts_per_prompt))
+        .agg(collect_ordered(entry, "fact_no").alias("material"), F.max("marker").alias("opens"))
+        .select("encounter_id", "day", "material", "opens")
         .withColumn("draft", F.struct(F.transform("material", verbatim).alias("bullets"), nothing))
     )
     first_fact = F.col("material")[0]["fact_no"]
-    day_starts = timeline.groupBy("encounter_id", "day").agg(F.min("fact_no").alias("day_start"))
     heading = F.concat(F.lit("\n## "), markdown.shown("day", "Day unclear"), F.lit("\n\n"))
     written = consult(tasks, TIMELINE_INSTRUCTIONS, grounded, generator, replies_path)
     return _pieces(
-        lookup(written.select("*", "result.omitted"), day_starts, ["encounter_id", "day"]),
+        written.select("*", "result.omitted"),
         "timeline",
         first_fact,
         F.when(first_fact == 1, _title()),
-        F.when(first_fact == F.col("day_start"), heading),
+        F.when(F.col("opens"), heading),
         markdown.document(markdown.bullets(F.array_join("result.bullets.text", "\n"))),
     )
 
