@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.text import sentences
 from chartloom.operators.documents import large_encounters, with_encounter
-from chartloom.operators.skew import number_after
+from chartloom.operators.skew import number_after, task_count
 
 FACT_KEY = ("encounter_id", "day", "fact")
 TIMELINE_COLUMNS = (
@@ -60,9 +60,10 @@ def daily_timeline(records: DataFrame, cut_from: DataFrame | None = None) -> Dat
         return distinct_facts(fact_copies(rows)).select(*FACT_KEY, "place.*")
 
     stored = cut_from is None
-    large = large_encounters(with_encounter(records if stored else cut_from))
+    weighed = records if stored else cut_from
+    large, tasks = large_encounters(with_encounter(weighed)), task_count(weighed)
     filed = with_encounter(records)
-    numbered = number_after(filed, facts, encounter, order, "fact_no", large, stored)
+    numbered = number_after(filed, facts, encounter, order, "fact_no", large, stored, tasks)
     return numbered.select(*TIMELINE_COLUMNS)
 
 
