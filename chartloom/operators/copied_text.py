@@ -20,7 +20,14 @@ from chartloom.functions.arrays import bind
 from chartloom.functions.spans import excerpt, locate, run_fingerprints
 from chartloom.functions.text import SENTENCE, WORD, words
 from chartloom.operators.documents import filter_encounters, with_encounter, without_encounters
-from chartloom.operators.skew import first_per_group, large_group_rows, large_groups, lookup
+from chartloom.operators.skew import (
+    first_per_group,
+    in_tasks,
+    large_group_rows,
+    large_groups,
+    lookup,
+    task_count,
+)
 from chartloom.operators.whole_groups import map_whole_groups, numbers_of, subgroups
 
 WINDOW_WORDS = 10
@@ -152,8 +159,16 @@ def copied_passages(texts: DataFrame, window_words: int = WINDOW_WORDS) -> DataF
     return quote_passages(texts, _passage_bounds(texts, window_words))
 
 
-def _sentence_bounds(records: DataFrame) -> DataFrame:
-    """For a record's first copy of each ``fact`` with words, where they lie in the document."""
+def _sentence_bounds(records: DataFrame, passages: DataFrame) -> DataFrame:
+    """Where the words of a record's first copy of each ``fact`` lie, and the passages beside them.
+
+    Both are shuffled before any sentence is cut. Passages have no ``segment_no`` and so come first,
+    which tells the records of a document without any that they need not be cut.
+    """
+    cited = ["start_offset", "end_offset", "source_document_id"]
+    both = records.select("document_id", "segment_no", "content").unionByName(
+        passages.select("document_id", *cited), allowMissingColumns=True
+    )
     earlier = Window.partitionBy("document_id").orderBy("segment_no")
     record_start = F.sum(F.length("content")).over(earlier) - F.length("content")
     sentences = bind(
@@ -161,14 +176,17 @@ def _sentence_bounds(records: DataFrame) -> DataFrame:
         lambda found: F.arrays_zip(found["matches"].alias("fact"), found["ends"].alias("end")),
     )
     before, behind = (F.length(F.split(way, WORD, 2)[0]) for way in ("fact", F.reverse("fact")))
+    start = F.col("end") - F.length("fact") + before
     return (
-        records.withColumn("record_start", record_start)
-        .select("document_id", "segment_no", "record_start", F.inline(sentences))
-        .where(F.col("fact").rlike(WORD))
-        .groupBy("document_id", "segment_no", "fact")
+        in_tasks(both, task_count(records), "document_id")
+        .withColumns({"record_start": record_start, "copies": F.count("end_offset").over(earlier)})
+        .where(F.col("copies") > 0)
+        .select("document_id", "segment_no", "record_start", *cited, F.inline_outer(sentences))
+        .where(F.col("fact").rlike(WORD) | F.col("end_offset").isNotNull())
+        .groupBy("document_id", "segment_no", "fact", *cited)
         .agg(F.min(F.col("record_start") + F.col("end")).alias("end"))
-        .withColumn("start_offset", F.col("end") - F.length("fact") + before)
-        .withColumn("end_offset", F.col("end") - behind)
+        .withColumn("start_offset", F.coalesce("start_offset", start))
+        .withColumn("end_offset", F.coalesce("end_offset", F.col("end") - behind))
     )
 
 
@@ -177,14 +195,12 @@ def mark_copied_facts(timeline: DataFrame, records: DataFrame, passages: DataFra
 
     Facts and passages are sorted together within their document. A fact lies in a passage if the
     farthest end among those that have begun is not before its own, and that passage is cited.
+    The records should be stored.
     """
-    bounds = passages.select("document_id", "start_offset", "end_offset", "source_document_id")
-    affected = records.join(bounds.select("document_id").distinct(), "document_id", "left_semi")
     begun = Window.partitionBy("document_id").orderBy("start_offset")
     reach = F.when(F.col("fact").isNull(), F.struct("end_offset", "source_document_id"))
     inside = (
-        _sentence_bounds(affected)
-        .unionByName(bounds, allowMissingColumns=True)
+        _sentence_bounds(records, passages)
         .withColumn("reach", F.max(reach).over(begun))
         .where(F.col("fact").isNotNull() & (F.col("reach.end_offset") >= F.col("end_offset")))
         .select("document_id", "segment_no", "fact", "reach.source_document_id")

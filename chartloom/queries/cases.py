@@ -257,7 +257,7 @@ def key_fact_summary(
 
 def _observations(stages: Stages) -> DataFrame:
     stages.keep("current").keep("records")
-    passages = materialize(copied_text.copied_passages(stages.texts))
+    passages = copied_text.copied_passages(stages.texts)
     marked = copied_text.mark_copied_facts(stages.timeline, stages.records, passages)
     return developments.observations(timeline.placed(materialize(marked)), stages.lexicon)
 
