@@ -165,6 +165,15 @@ def event_segments(text: Column, years: Years = DEFAULT_YEARS) -> Column:
     return segments(text, years, ("timestamp", "mention_no", "raw", "date_source"))
 
 
+def _between_stamps(tokens: Column) -> Column:
+    return F.array_join(F.filter(tokens, lambda _, index: index % 2 == 0), "\n")
+
+
+def without_stamps(text: Column) -> Column:
+    """The ``rest`` of ``unstamped`` alone, for which no stamp has to be read."""
+    return _between_stamps(tokenize(text))
+
+
 def unstamped(text: Column, years: Years = DEFAULT_YEARS) -> Column:
     """The ``rest`` of the text, with a line feed for every stamp, and whether any ``dated`` it."""
 
@@ -174,7 +183,7 @@ def unstamped(text: Column, years: Years = DEFAULT_YEARS) -> Column:
     return bind(
         tokenize(text),
         lambda tokens: F.struct(
-            F.array_join(F.filter(tokens, lambda _, index: index % 2 == 0), "\n").alias("rest"),
+            _between_stamps(tokens).alias("rest"),
             F.exists(_mentions(tokens, years), dates).alias("dated"),
         ),
     )

@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import bind
 from chartloom.functions.dates import calendar_date
-from chartloom.functions.segments import DEFAULT_YEARS, Years, is_recent, of_text, unstamped
+from chartloom.functions.segments import (
+    DEFAULT_YEARS,
+    Years,
+    is_recent,
+    of_text,
+    unstamped,
+    without_stamps,
+)
 from chartloom.functions.stamps import at_time
 from chartloom.functions.text import find_all
 from chartloom.operators.skew import lookup
@@ -41,22 +48,34 @@ _NO_LETTER_BEFORE = "(?<![\\p{L}\U00010000])"
 
 
 def _month(names: Iterable[str]) -> str:
-    return rf"{_NO_LETTER_BEFORE}(?i:{'|'.join(names)})(?!\p{{L}})"
+    """Any of the names as a word, behind a cheap test of the first three letters."""
+    names = list(names)
+    guard = "".join(f"[{''.join(sorted({name[n] for name in names}))}]" for n in range(3))
+    return rf"(?=(?i:{guard})){_NO_LETTER_BEFORE}(?i:{'|'.join(names)})(?!\p{{L}})"
+
+
+def _is_dating(chain: Column) -> Column:
+    return chain.rlike(f"[0-9]:[0-9]|{_YEAR}|{_month(_NAMES)}")
 
 
 def _chains(text: Column) -> Column:
     """Each ``chain`` of the text with its ``lead``, both still backwards.
 
     The text is searched from its end, where the word before a chain is a plain look-ahead. That
-    keeps the time linear, also on a line with thousands of chains.
+    keeps the time linear, also on a line with thousands of chains. The leads take a second search,
+    so a text in which no chain could be a date or a time is left out before that.
     """
     atom = f"(?:(?<![0-9])[0-9]++|{_month(name[::-1] for name in _NAMES)})"
     chain = rf"{atom}(?:[^\r\n]{{0,{MAX_GAP}}}?{atom})++"
     pattern = rf"{chain}(?=[^\p{{L}}\p{{N}}\r\n]*+([\p{{L}}\p{{N}}]*+))"
 
     def found(backwards: Column) -> Column:
-        chains, leads = (find_all(backwards, pattern, group) for group in (0, 1))
-        return F.arrays_zip(chains.alias("chain"), leads.alias("lead"))
+        def with_leads(chains: Column) -> Column:
+            leads = find_all(backwards, pattern, 1)
+            both = F.arrays_zip(chains.alias("chain"), leads.alias("lead"))
+            return F.when(_is_dating(F.reverse(F.array_join(chains, "\n"))), both)
+
+        return bind(find_all(backwards, pattern), with_leads)
 
     return bind(F.reverse(text), found)
 
@@ -68,13 +87,12 @@ def layout(chain: Column | str) -> Column:
     return chain
 
 
-def _unknown_chains(texts: DataFrame, years: Years = DEFAULT_YEARS) -> DataFrame:
-    """A row for each chain outside the known stamps, and whether those ``dated`` its document."""
+def _unknown_chains(documents: DataFrame, rest: Column, *carried: str) -> DataFrame:
+    """A row for each chain in the ``rest`` of a document that its known stamps leave."""
     return (
-        texts.withColumn("read", of_text(unstamped, years))
-        .select("document_id", "filed_at", "read.dated", F.inline(_chains(F.col("read.rest"))))
+        documents.select("document_id", *carried, F.inline(_chains(rest)))
         .withColumns({"chain": F.reverse("chain"), "lead": F.lower(F.reverse("lead"))})
-        .where(F.col("chain").rlike(f"[0-9]:[0-9]|{_YEAR}|{_month(_NAMES)}"))
+        .where(_is_dating(F.col("chain")))
         .withColumn("layout", layout("chain"))
     )
 
@@ -85,8 +103,9 @@ def discover_layouts(texts: DataFrame, years: Years = DEFAULT_YEARS) -> DataFram
     Known stamps are taken out first, and a chain needs a month, a year or a colon between digits.
     ``undated_documents`` counts those of its documents that have no timestamp so far.
     """
+    read = texts.withColumn("read", of_text(unstamped, years))
     counted = (
-        _unknown_chains(texts, years)
+        _unknown_chains(read, F.col("read.rest"), "read.dated")
         .groupBy("document_id", "dated", *_FORM)
         .agg(F.count("*").alias("occurrences"), F.min("chain").alias("example"))
     )
@@ -124,7 +143,7 @@ def layout_readings(texts: DataFrame, recent_days: int = RECENT_DAYS) -> DataFra
     timestamp = at_time(F.col("date"), hour * 3600 + minute * 60 + F.zeroifnull(second))
     credible = is_recent(F.col("date"), recent_days) & (timestamp <= F.col("filed_at"))
     return (
-        _unknown_chains(texts)
+        _unknown_chains(texts, without_stamps(F.col("text")), "filed_at")
         .withColumn("atoms", atoms)
         .where(F.size("atoms") == 3)
         .select("*", F.inline(F.array(*dates)).alias("field_order", "date"))

@@ -28,12 +28,16 @@ def judge_spellings(nearest: DataFrame, min_own_uses: int = MIN_OWN_USES) -> Dat
 
 
 def annotate_with_slips(
-    facts: DataFrame, lexicon: DataFrame, spellings: DataFrame, carried: Sequence[str] = ()
+    facts: DataFrame,
+    lexicon: DataFrame,
+    spellings: DataFrame,
+    carried: Sequence[str] = (),
+    distinct: bool = False,
 ) -> DataFrame:
     """``annotate_facts`` in which slips compete with the terms, as yet under their own spelling."""
     slips = spellings.where("is_slip").select("phrase", "is_slip", F.lit("slip").alias("kind"))
     phrases = lexicon.unionByName(slips.distinct(), allowMissingColumns=True)
-    return annotate_facts(facts, phrases, least=("place", "timestamp", *carried))
+    return annotate_facts(facts, phrases, least=("place", "timestamp", *carried), distinct=distinct)
 
 
 def _meanings(mentions: DataFrame, spellings: DataFrame, terms: DataFrame) -> DataFrame:

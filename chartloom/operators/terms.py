@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import bind
 from chartloom.functions.text import phrase, words
+from chartloom.functions.word_arrays import PhraseTree, listed, spelled
 from chartloom.operators.skew import lookup
 from chartloom.operators.timeline import FACT_KEY
 
@@ -17,12 +21,14 @@ _LONG_FACT_BYTES = 500
 # No real word can equal this one.
 _CARRIER = "#"
 _OPENING_SLOTS = 1 << 18
+# A lexicon of up to this many phrases can go to every task; a larger one is always joined.
+_LISTED_PHRASES = 500_000
 
 
 def vocabulary(terms: DataFrame) -> DataFrame:
     """The distinct ``term`` and ``kind`` pairs, each term as its lower-cased words."""
-    spelled = terms.select(phrase("term").alias("term"), "kind")
-    return spelled.where(F.col("term") != "").distinct()
+    written = terms.select(phrase("term").alias("term"), "kind")
+    return written.where(F.col("term") != "").distinct()
 
 
 def lexicon(terms: DataFrame, cues: DataFrame) -> DataFrame:
@@ -45,12 +51,12 @@ def _fact_words(facts: DataFrame) -> DataFrame:
     to each. Such a fact goes by its digest, and only an added last word carries its ``long_text``.
     """
     is_long = F.octet_length("fact") > _LONG_FACT_BYTES
-    spelled = F.when(is_long, F.concat(words("fact"), F.lit([_CARRIER]))).otherwise(words("fact"))
+    spoken = F.when(is_long, F.concat(words("fact"), F.lit([_CARRIER]))).otherwise(words("fact"))
     digest = F.concat(F.lit("\n"), F.sha2("fact", 256))
     return (
         facts.withColumns(
             {
-                "words": spelled,
+                "words": spoken,
                 "long_text": F.when(is_long, F.col("fact")),
                 "fact": F.when(is_long, digest).otherwise(F.col("fact")),
             }
@@ -111,10 +117,59 @@ def longest_matches(hits: Column) -> Column:
         return F.when(same_term | (hit["word_no"] >= last["end"]), take).otherwise(skip)
 
     walked = F.aggregate(hits, walk(F.lit(0), F.lit(0), F.lit("")), step)
-    return bind(
+    taken = bind(
         F.split(walked["notes"], ""),
         lambda notes: F.filter(hits, lambda _, index: notes[index] == "+"),
     )
+    return F.when(F.size(hits) < 2, hits).otherwise(taken)
+
+
+def _annotate_in_place(facts: DataFrame, phrases: DataFrame) -> DataFrame | None:
+    """Annotate each row where it lies; ``None`` if the lexicon is too large for that."""
+    entry = F.when(F.col("kind").isNotNull(), F.struct(*phrases.drop("meaning").columns))
+    grouped = phrases.dropna(subset="phrase").groupBy("phrase")
+    known = grouped.agg(
+        F.sort_array(F.collect_set(entry)).alias("terms"), F.collect_set("meaning").alias("cues")
+    )
+    table = known.limit(_LISTED_PHRASES + 1).toArrow()
+    if table.num_rows > _LISTED_PHRASES:
+        return None
+    written, terms, cues = (column.combine_chunks() for column in table.columns)
+    tree = PhraseTree(written)
+    fields = ", ".join(f"{name}: {kind}" for name, kind in phrases.drop("meaning").dtypes)
+
+    @F.arrow_udf(
+        f"""array<struct<
+            hits: array<struct<word_no: int, longest_first: int, end: int, {fields}>>,
+            meanings: array<string>,
+            applies: struct<{", ".join(f"{name}: int" for name in QUALIFIERS)}>>>"""
+    )
+    def annotation(texts: pa.Array) -> pa.Array:
+        rows, word_nos, lengths, found = tree.find(texts)
+        holding, owners = np.unique(rows, return_inverse=True)
+        ends, entries, meanings = word_nos + lengths, terms.take(found), cues.take(found)
+        hit, cue = (lists.value_parent_indices().to_numpy() for lists in (entries, meanings))
+        entries, meanings = entries.flatten(), meanings.flatten()
+        hits = pa.StructArray.from_arrays(
+            [word_nos[hit], -lengths[hit], ends[hit], *entries.flatten()],
+            ["word_no", "longest_first", "end", *entries.type.names],
+        )
+
+        def start_of(qualifier: str) -> pa.Array:
+            own, never = cue[np.asarray(pc.equal(meanings, qualifier))], np.iinfo(np.int32).max
+            least = np.full(len(holding), never, np.int32)
+            np.minimum.at(least, owners[own], ends[own])
+            return pa.array(least, mask=least == never)
+
+        columns = {
+            "hits": listed(hits, owners[hit], len(holding)),
+            "meanings": listed(meanings, owners[cue], len(holding)),
+            "applies": pa.StructArray.from_arrays(list(map(start_of, QUALIFIERS)), QUALIFIERS),
+        }
+        return listed(pa.record_batch(columns).to_struct_array(), holding, len(texts))
+
+    annotated = facts.select("*", F.inline(annotation(spelled("fact"))))
+    return annotated.withColumn("meanings", F.array_distinct("meanings"))
 
 
 def annotate_facts(
@@ -122,20 +177,25 @@ def annotate_facts(
     phrases: DataFrame,
     by: Sequence[str] = FACT_KEY,
     least: Sequence[str] = ("place", "timestamp"),
+    distinct: bool = False,
 ) -> DataFrame:
     """The facts that hold a phrase of the ``lexicon``, once per value of ``by``.
 
     Each has the ``least`` columns at their minimum over its copies, the ``hits`` of terms, the
     ``meanings`` of its cues, and the word from which each qualifier ``applies``. Matching comes
     before the shuffle, so facts without a phrase are never shuffled, and the copies of a fact
-    yield equal hits that collapse within each task.
+    yield equal hits that collapse within each task. Facts that are ``distinct`` already, as those
+    of a timeline are, need no shuffle at all.
     """
+    facts = facts.select(*by, *least)
+    if distinct and (annotated := _annotate_in_place(facts, phrases)) is not None:
+        return annotated
     end = F.col("word_no") + F.col("length")
     longest_first = (-F.col("length")).alias("longest_first")
     hit = F.struct("word_no", longest_first, end.alias("end"), *phrases.drop("meaning").columns)
     starts = (F.min(F.when(F.col("meaning") == name, end)).alias(name) for name in QUALIFIERS)
     return (
-        _phrase_hits(facts.select(*by, *least), phrases)
+        _phrase_hits(facts, phrases)
         .groupBy(*by)
         .agg(
             *(F.min(column).alias(column) for column in least),

@@ -114,7 +114,9 @@ class CloseReading(Stages):
     def annotated(self) -> DataFrame:
         """The facts that hold a term, a slip or a cue."""
         lexicon = terms.lexicon(self.terms, self.cues)
-        return slips.annotate_with_slips(self.copies, lexicon, self.spellings, ["copied"])
+        return slips.annotate_with_slips(
+            self.copies, lexicon, self.spellings, ["copied"], distinct=True
+        )
 
     @cached_property
     def mentions(self) -> DataFrame:
