@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# An array of up to this many elements is a single block of ``running_totals``.
+_SHORT_ARRAY = 32
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``.
@@ -56,7 +59,12 @@ def running_totals(values: Column) -> Column:
             firsts, lambda first: F.slice(grown(F.slice(numbers, first, width), F.lit(0)), 2, width)
         )
 
-    return bind(bind(values, in_blocks), shifted)
+    def totals(numbers: Column) -> Column:
+        at_once = F.slice(grown(numbers, F.lit(0)), 2, _SHORT_ARRAY)
+        blockwise = bind(in_blocks(numbers), shifted)
+        return F.when(F.size(numbers) <= _SHORT_ARRAY, at_once).otherwise(blockwise)
+
+    return bind(values, totals)
 
 
 def collect_ordered(value: Column | str, *order: Column | str) -> Column:

@@ -2,11 +2,14 @@
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import bind, running_totals
 from chartloom.functions.text import WORD, find_all
+from chartloom.functions.word_arrays import listed, word_bounds
 
 
 def locate(text: Column | str, pattern: str = WORD) -> Column:
@@ -39,6 +42,33 @@ def excerpt(located: Column, first: Column, count: Column) -> tuple[Column, Colu
     return start.alias("start_offset"), end.alias("end_offset"), text
 
 
+def word_excerpts(text: Column | str, firsts: Column, counts: Column) -> Column:
+    """For runs of so many words from some ``firsts`` on, their offsets and their ``passage``.
+
+    This is ``excerpt`` for long texts, whose words are located in arrays and never made strings.
+    """
+
+    @F.arrow_udf("array<struct<start_offset: int, end_offset: int, passage: string>>")
+    def quote(texts: pa.Array, masked: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Array:
+        data, starts, ends, openings = word_bounds(masked)
+        owners = firsts.value_parent_indices().to_numpy()
+        first = openings[owners] + firsts.flatten().to_numpy() - 1
+        last = first + counts.flatten().to_numpy() - 1
+        whole, continuing = texts.to_pylist(), np.flatnonzero(data & 0xC0 == 0x80)
+        before = np.cumsum([0, *(len(one) + 1 for one in whole)])[owners]
+        start, end = (
+            (at - np.searchsorted(continuing, at) - before).astype(np.int32)
+            for at in (starts[first], ends[last])
+        )
+        passages = pa.array([whole[n][a:b] for n, a, b in zip(owners, start, end)], pa.string())
+        found = pa.record_batch({"start_offset": start, "end_offset": end, "passage": passages})
+        return listed(found.to_struct_array(), owners, len(texts))
+
+    text = F.make_valid_utf8(text)
+    masked = F.regexp_replace(text, r"[^\x00-\x7F\p{L}\p{N}]", " ")
+    return quote(text, F.concat(masked, F.lit(" ")), firsts, counts)
+
+
 def fingerprint(words: Column | str) -> Column:
     """128 bits that stand for a run of words; half as many would collide in a very long stay."""
     return F.struct(F.xxhash64(words).alias("high"), F.xxhash64(F.lit(1), words).alias("low"))

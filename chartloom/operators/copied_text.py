@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from chartloom.functions.arrays import bind
-from chartloom.functions.spans import excerpt, locate, run_fingerprints
+from chartloom.functions.spans import locate, run_fingerprints, word_excerpts
 from chartloom.functions.text import SENTENCE, WORD, words
 from chartloom.operators.documents import filter_encounters, with_encounter, without_encounters
 from chartloom.operators.skew import (
@@ -36,6 +36,7 @@ _WINDOW = ["encounter_id", "high", "low"]
 _BOUNDS = ["document_id", "source_document_id", "word_no", "words"]
 # Windows are narrow, so a task can hold several for every row that it is allowed otherwise.
 _TEXT_BYTES_PER_ROW = 50
+_BEFORE_WORDS = r"^[^\p{L}\p{N}]*+"
 
 
 def _windows(texts: DataFrame, window_words: int) -> DataFrame:
@@ -131,22 +132,24 @@ def quote_passages(texts: DataFrame, chains: DataFrame, *carried: str) -> DataFr
     """Chained windows with their offsets and ``passage``. Each text is searched for words once."""
     carried = ("source_document_id", *carried)
 
-    def quoted(located: Column, bounds: Column) -> Column:
-        *offsets, passage = excerpt(located, bounds["word_no"], bounds["words"])
+    def quoted(bounds: Column, excerpt: Column) -> Column:
         return F.struct(
             bounds["word_no"].alias("word_no"),
             "encounter_id",
             bounds["words"].alias("words"),
-            *offsets,
-            passage.alias("passage"),
+            *(excerpt[name].alias(name) for name in ("start_offset", "end_offset", "passage")),
             *(bounds[name].alias(name) for name in carried),
         )
 
     per_document = chains.groupBy("document_id").agg(
         F.collect_list(F.struct("word_no", "words", *carried)).alias("bounds")
     )
-    passages = bind(locate("text"), lambda found: F.transform("bounds", lambda b: quoted(found, b)))
-    return texts.join(per_document, "document_id").select("document_id", F.inline(passages))
+    excerpts = word_excerpts("text", F.col("bounds.word_no"), F.col("bounds.words"))
+    return (
+        texts.join(per_document, "document_id")
+        .withColumn("excerpts", excerpts)
+        .select("document_id", F.inline(F.zip_with("bounds", "excerpts", quoted)))
+    )
 
 
 def copied_passages(texts: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -175,7 +178,8 @@ def _sentence_bounds(records: DataFrame, passages: DataFrame) -> DataFrame:
         locate("content", SENTENCE),
         lambda found: F.arrays_zip(found["matches"].alias("fact"), found["ends"].alias("end")),
     )
-    before, behind = (F.length(F.split(way, WORD, 2)[0]) for way in ("fact", F.reverse("fact")))
+    ways = "fact", F.reverse("fact")
+    before, behind = (F.length(F.regexp_extract(way, _BEFORE_WORDS, 0)) for way in ways)
     start = F.col("end") - F.length("fact") + before
     return (
         in_tasks(both, task_count(records), "document_id")

@@ -23,13 +23,14 @@ _DEVELOPMENT = [*_SUBJECT, "day", "state"]
 
 
 def observations(facts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The ``state`` that each of the stored facts gives a ``subject``, and its ``quote``.
+    """The ``state`` that each fact of a stored timeline gives a ``subject``, and its ``quote``.
 
     Undated facts, recalled terms and results without a range say nothing about a day. Nor do
     ``copied`` facts: an old note, pasted in again, must not revive what has since been ruled out.
     """
     facts = facts.where("day IS NOT NULL AND NOT copied")
-    mentions = term_mentions(annotate_facts(facts, lexicon)).where("assertion != 'historical'")
+    annotated = annotate_facts(facts, lexicon, distinct=True)
+    mentions = term_mentions(annotated).where("assertion != 'historical'")
     said = mentions.withColumnsRenamed({"term": "subject", "assertion": "state"})
     level = F.when(F.col("above"), "high").when(F.col("outside"), "low").otherwise("normal")
     results = read_results(result_facts(facts)).dropna(subset="outside")

@@ -28,7 +28,7 @@ _RESULT = rf"^([^=]+) = ({_NUMBER}) ([^{SPACE}]++)(?: \(({_NUMBER})-({_NUMBER})\
 
 def result_facts(facts: DataFrame) -> DataFrame:
     """The facts that read ``TEST = VALUE UNIT``, with or without ``(LOW-HIGH)`` behind it."""
-    return facts.where(F.col("fact").rlike(_RESULT))
+    return facts.where(F.col("fact").contains(" = ") & F.col("fact").rlike(_RESULT))
 
 
 def read_results(results: DataFrame) -> DataFrame:
