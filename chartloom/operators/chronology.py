@@ -67,11 +67,12 @@ def with_positions(records: DataFrame, *tie_breaks: str) -> DataFrame:
 
 
 def positioned(records: DataFrame, documents: DataFrame) -> DataFrame:
-    """``with_positions`` in one shuffle, unless an encounter's ``documents`` are too large."""
+    """``with_positions`` in one shuffle, unless an encounter's ``documents`` are too large.
+
+    Then the records are written first, so that no text is cut twice.
+    """
     encounter, large = ["encounter_id"], large_encounters(documents)
-    return number_after(
-        records, lambda rows: rows, encounter, time_order(), "position", large, stored=True
-    )
+    return number_after(records, lambda rows: rows, encounter, time_order(), "position", large)
 
 
 def exported_chronology(exports: DataFrame, years: Years = DEFAULT_YEARS) -> DataFrame:

@@ -94,7 +94,8 @@ def _run_stages(
         term_codes=lambda: coding.term_codes(knowledge.terms, knowledge.codes),
     )
     lexicon = terms.lexicon(knowledge.terms, knowledge.cues)
-    annotated = stage("annotated", lambda: terms.annotate_facts(timeline.placed(facts), lexicon))
+    placed = timeline.placed(facts)
+    annotated = stage("annotated", lambda: terms.annotate_facts(placed, lexicon, distinct=True))
     findings, sections = side_by_side(
         representation=lambda: encounter_findings(terms.term_mentions(annotated)),
         sections=lambda: summary.summary_sections(annotated),
