@@ -49,20 +49,20 @@ def _with_units(facts: DataFrame) -> DataFrame:
             return F.array_append(gap(index, match["word_no"]), marked)
 
         rest = gap(F.size(matches), F.size(spoken) + 1)
-        return F.coalesce(F.concat(F.flatten(F.transform(matches, through)), rest), spoken)
+        marked = F.concat(F.flatten(F.transform(matches, through)), rest)
+        return F.when(matches.isNull(), spoken).otherwise(marked)
 
-    def shape(unit: Column) -> Column:
-        masked = F.regexp_replace(unit, "[0-9]+", _NUMBER)
-        return F.when(unit.startswith(_TERM), _TERM).otherwise(masked)
-
-    shapes = F.concat(F.lit([_START, _START]), F.transform("units", shape), F.lit([_END]))
-    listed = facts.select(*_FACT, bind(words("fact"), units).alias("units"))
-    return listed.withColumn("shapes", shapes)
+    # The units of a fact are masked as one line, which is far cheaper than one by one.
+    line = F.concat_ws("\t", F.lit(_START), F.lit(_START), "units", F.lit(_END))
+    bare = F.when(matches.isNull(), line).otherwise(F.regexp_replace(line, r"\*[^\t]*", _TERM))
+    shapes = F.split(F.regexp_replace(bare, "[0-9]+", _NUMBER), "\t")
+    listed = facts.withColumn("units", bind(words("fact"), units))
+    return listed.select(*_FACT, "units", shapes.alias("shapes"))
 
 
 def _openings(facts: DataFrame) -> DataFrame:
     """One row for each ``unit`` of each fact, with its ``index`` and what stands ``before`` it."""
-    before = F.array_join(F.slice("shapes", F.col("index") + 1, 2), " ")
+    before = F.concat_ws(" ", *(F.get("shapes", F.col("index") + n) for n in range(2)))
     places = _with_units(facts).select("*", F.posexplode_outer("units").alias("index", "unit"))
     return places.withColumn("before", before)
 
@@ -106,13 +106,13 @@ def _framed(facts: DataFrame, frames: DataFrame) -> DataFrame:
 def frame_fillers(
     facts: DataFrame, terms: DataFrame, min_terms: int = MIN_FRAME_TERMS
 ) -> DataFrame:
-    """What stands in the frames of the stored facts, as a ``term`` that is ``listed`` or not.
+    """What stands in the frames of a stored timeline, as a ``term`` that is ``listed`` or not.
 
     Only the innermost frame counts, so that "history of gout since 2019" yields "gout", although
     other facts end behind the term. The facts are shuffled once, by a key that is unique.
     """
     phrases = vocabulary(terms).selectExpr("term AS phrase", "'term' AS kind", "'' AS meaning")
-    annotated = annotate_facts(facts, phrases.distinct(), least=["place"])
+    annotated = annotate_facts(facts, phrases.distinct(), least=["place"], distinct=True)
     matched = materialize(
         annotated.where(F.size("hits") > 0).select(
             *_FACT, "fact", longest_matches(F.col("hits")).alias("matches")

@@ -10,12 +10,16 @@ site's spellings are collected first, each once:
 The spellings then join the vocabulary, and facts are matched against both as usual.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import bind
 from chartloom.functions.spans import deletions, excerpt, locate
 from chartloom.functions.text import words
+from chartloom.functions.word_arrays import spelled, split_words
 from chartloom.operators import terms as exact
 from chartloom.operators.skew import first_per_group, lookup
 from chartloom.sources.scratch import materialize
@@ -41,6 +45,17 @@ def _from_both_ends(text: str) -> Column:
     return F.stack(F.lit(2), F.lit(True), forwards, F.lit(False), backwards)
 
 
+def _spoken_words(facts: DataFrame) -> DataFrame:
+    """Each ``word`` of the facts, once for every batch of them that holds it."""
+
+    def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            spoken = split_words(batch["text"]).flatten().unique()
+            yield pa.record_batch({"word": spoken.cast(pa.string())})
+
+    return facts.select(spelled("fact").alias("text")).mapInArrow(different, "word string")
+
+
 def _edge_words(spoken: DataFrame, terms: DataFrame, max_edits: int) -> DataFrame:
     """The fewest ``edits`` with which a word of a ``slot`` opens or closes a span of a ``length``.
 
@@ -104,7 +119,7 @@ def nearest_terms(facts: DataFrame, terms: DataFrame, max_edits: int = MAX_EDITS
     fact_words = facts.select(words("fact").alias("words")).select(
         "words", F.posexplode_outer("words").alias("index", "word")
     )
-    spoken = fact_words.select("word").where(F.length("word") <= reach).distinct()
+    spoken = _spoken_words(facts).where(F.length("word") <= reach).distinct()
     edges = materialize(_edge_words(spoken, tolerant, max_edits))
     written = _spans(fact_words, edges, max_edits).where(F.length("found") <= reach)
     spans = materialize(written.groupBy("found").agg(F.count("*").alias("uses")))

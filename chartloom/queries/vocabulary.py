@@ -60,7 +60,9 @@ def open_vocabulary_findings(
     with open_store(spark, output).transaction() as change:
         proposals, spellings = _store_proposals(stages, change, min_frames)
         lexicon = frames.extended_lexicon(stages.lexicon, proposals)
-        annotated = materialize(slips.annotate_with_slips(stages.copies, lexicon, spellings))
+        annotated = materialize(
+            slips.annotate_with_slips(stages.copies, lexicon, spellings, distinct=True)
+        )
         righted = slips.righted_mentions(annotated, spellings, stages.terms)
         found = lookup(slips.compared_findings(annotated, righted), listed, ["kind", "term"])
         return change.replace("findings", found.fillna({"listed": False}))
