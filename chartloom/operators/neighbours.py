@@ -3,8 +3,11 @@
 All records are clustered into regions, and each region's records into cells. A query is compared
 with the centroids of its nearest regions' cells, and then with the records of its nearest cells.
 Regions grow with the fourth root of the collection, to a megabyte for a trillion vectors, and go to
-every task. Cells are a table like any other, so there is no limit to their number. However many
-cells a query probes, it is shuffled only once for each region that they lie in.
+every task. Cells are a table like any other, so there is no limit to their number.
+
+For the search, regions that are probed together are packed into zones, about one for each core
+unless memory needs more. A task holds a zone's records while its queries stream past. However many
+cells a query probes, it is shuffled only once for each zone, and names its cells by one distance.
 
 How widely to probe depends on the data, so it is measured on a sample of queries whose true
 neighbours are found by one scan.
@@ -12,13 +15,15 @@ neighbours are found by one scan.
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -41,8 +46,12 @@ _REGION_PASSES = 8
 _STRIP_ROWS = 1024
 # Up to this many centroids go to every task, which is enough for 47 million records.
 _LISTED_CELLS = 32_768
-# A region is searched in tiles of about so many queries by so many records.
-_TILE_SHAPE = (65_536, 131_072)
+# A task holds at most about so many records.
+_TILE_RECORDS = 524_288
+# So many queries show which regions are probed together. Results do not depend on them.
+_ZONING_QUERIES = 4096
+# A query's distance from a centroid is computed twice, and may differ by rounding.
+_ROUNDING = 1e-12
 
 
 class Effort(NamedTuple):
@@ -75,25 +84,58 @@ def _with_regions(rows: DataFrame, regions: np.ndarray, among: np.ndarray, count
 
 
 def _nearest_cells(rows: DataFrame, centroids: DataFrame, count: int) -> DataFrame:
-    """For rows of a region, an id and an embedding, each id with its nearest ``cell`` values."""
+    """For rows of a region, an id and an embedding, each id's nearest ``cell`` and ``distance``."""
     nearest = _ranked(shortlists(rows, centroids, count), count)
-    return nearest.select("query_id", "record_id").toDF(rows.columns[1], "cell")
+    return nearest.select(
+        F.col("query_id").alias(rows.columns[1]), F.col("record_id").alias("cell"), "distance"
+    )
+
+
+def _listed(centroids: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """The cells in order, their regions and directions; ``None`` if too many for every task."""
+    listed = centroids.limit(_LISTED_CELLS + 1).toArrow().sort_by("cell")
+    if listed.num_rows > _LISTED_CELLS:
+        return None
+    axes = unit_rows(listed["embedding"].combine_chunks())
+    return listed["cell"].to_numpy(), listed["region"].to_numpy(), axes
+
+
+def _with_cells(regional: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Add the ``cell`` of a record's region whose centroid is nearest to it."""
+    listed = _listed(centroids)
+    if listed is None:
+        return regional.join(_nearest_cells(regional, centroids, 1).drop("distance"), "record_id")
+    cells, homes, axes = listed
+
+    @F.arrow_udf("long")
+    def nearest_cell(regions: pa.Array, vectors: pa.Array) -> pa.Array:
+        regions, points = regions.to_numpy(), unit_rows(vectors)
+        nearest = np.empty(len(points), np.int64)
+        for region in np.unique(regions):
+            inside, own = regions == region, homes == region
+            nearest[inside] = cells[own][nearest_rows(points[inside], axes[own], 1)[1]]
+        return pa.array(nearest)
+
+    named = regional.dropna(subset="record_id")
+    return named.withColumn("cell", nearest_cell("region", "embedding"))
 
 
 def _cells(
     regional: DataFrame, cell_rows: int, dimension: int, passes: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The records with their ``cell``, and each cell's ``region`` and mean ``embedding``."""
+    """The records with their ``cell``, and each cell's ``region``, mean and ``members``."""
     draw = F.xxhash64("record_id")
     seeds = regional.where(F.pmod(draw, F.lit(cell_rows)) == 0)
     seeds = seeds.union(first_per_group(regional, ["region"], [draw]))
     centroids = materialize(seeds.select("region", draw.alias("cell"), "embedding").distinct())
-    for _ in range(max(1, passes)):
-        filed = materialize(regional.join(_nearest_cells(regional, centroids, 1), "record_id"))
+    for remaining in reversed(range(max(1, passes))):
+        filed = _with_cells(regional, centroids)
+        filed = filed if remaining else materialize(filed)
         keyed = filed.withColumn("key", F.struct("region", "cell"))
         means = mean_directions(keyed, "key", dimension)
-        centroids = materialize(means.select("key.*", "embedding"))
-    return filed, centroids
+        sized = materialize(means.select("key.*", "embedding", "members"))
+        centroids = sized.drop("members")
+    return filed, sized
 
 
 def _probe_widths(
@@ -138,86 +180,167 @@ def _probe_widths(
 def _with_probes(
     queries: DataFrame, centroids: DataFrame, regions: np.ndarray, region_width: int, width: int
 ) -> DataFrame:
-    """Add ``probes``: ``region`` and ``cell`` of the nearest cells in a query's nearest regions."""
-    listed = centroids.limit(_LISTED_CELLS + 1).toArrow().sort_by("cell")
-    if listed.num_rows > _LISTED_CELLS:
+    """Add the ``regions`` and the ``reach`` of the nearest cells in a query's nearest regions.
+
+    The cells to probe are those of these regions whose centroids are no further than the reach.
+    """
+    listed = _listed(centroids)
+    if listed is None:
         occupied = np.sort(centroids.select("region").distinct().toArrow()["region"].to_numpy())
         nearby = _with_regions(queries, regions, occupied, region_width)
         nearest = lookup(_nearest_cells(nearby, centroids, width), centroids, ["cell"], "inner")
-        probes = F.collect_list(F.struct("region", "cell")).alias("probes")
-        return queries.join(nearest.groupBy("query_id").agg(probes), "query_id")
+        probes = F.collect_set("region").alias("regions"), F.max("distance").alias("reach")
+        return queries.join(nearest.groupBy("query_id").agg(*probes), "query_id")
 
-    axes, cells = unit_rows(listed["embedding"].combine_chunks()), listed["cell"].to_numpy()
-    occupied, homes = np.unique(listed["region"].to_numpy(), return_inverse=True)
-    width = min(width, len(cells))
+    _, homes, axes = listed
+    occupied, homes = np.unique(homes, return_inverse=True)
+    width = min(width, len(axes))
 
     def probe_strip(strip: np.ndarray) -> pa.Array:
         nearby = np.zeros((len(strip), len(occupied)), bool)
         nearby[nearest_rows(strip, regions[occupied], region_width)[:2]] = True
-        allowed = nearby[:, homes]
-        distances = np.where(allowed, 1 - strip @ axes.T, np.inf)
+        distances = np.where(nearby[:, homes], 1 - strip @ axes.T, np.inf)
         nearest = np.argpartition(distances, width - 1)[:, :width]
-        kept = np.take_along_axis(allowed, nearest, axis=1)
-        chosen, offsets = nearest[kept], np.cumsum([0, *kept.sum(axis=1)], dtype=np.int32)
-        probes = pa.record_batch({"region": occupied[homes[chosen]], "cell": cells[chosen]})
-        return pa.ListArray.from_arrays(offsets, probes.to_struct_array())
-
-    @F.arrow_udf("array<struct<region: long, cell: long>>")
+        distances = np.take_along_axis(distances, nearest, axis=1)
+        kept, probed = np.isfinite(distances), np.zeros_like(nearby)
+        probed[kept.nonzero()[0], homes[nearest[kept]]] = True
+        offsets = np.cumsum([0, *probed.sum(axis=1)], dtype=np.int32)
+        visited = pa.ListArray.from_arrays(offsets, occupied[probed.nonzero()[1]])
+        reach = distances.max(axis=1, where=kept, initial=0)
+        return pa.record_batch({"regions": visited, "reach": reach}).to_struct_array()
+
+    @F.arrow_udf("struct<regions: array<long>, reach: double>")
     def probe(vectors: pa.Array) -> pa.Array:
-        strips = math.ceil(len(vectors) * len(cells) / _STRIP_ROWS**2)
+        strips = math.ceil(len(vectors) * len(axes) / _STRIP_ROWS**2)
         return pa.concat_arrays(map(probe_strip, np.array_split(unit_rows(vectors), strips)))
 
-    return queries.dropna(subset="query_id").withColumn("probes", probe("embedding"))
-
-
-def _search_cells(queries: pa.Table, records: pa.Table, count: int) -> pa.Table:
-    """Each query's nearest records among those of its ``cells``."""
-    queries, records = queries.sort_by("query_id"), records.sort_by("record_id")
-    probes, homes = queries["cells"].combine_chunks(), records["cell"].to_numpy()
-    probed, askers = probes.flatten().to_numpy(), probes.value_parent_indices().to_numpy()
-    asking, stored = (side["embedding"].combine_chunks() for side in (queries, records))
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for cell in np.intersect1d(probed, homes):
-        near, members = askers[probed == cell], np.flatnonzero(homes == cell)
-        sides = unit_rows(asking.take(near)), unit_rows(stored.take(members))
-        rows, columns, distances = nearest_rows(*sides, count)
-        found.append((near[rows], members[columns], distances))
-    rows, columns, distances = map(np.concatenate, zip(*found))
-    order = np.lexsort((columns, distances, rows))
-    best = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < count]
-    ids = queries["query_id"].take(rows[best]), records["record_id"].take(columns[best])
-    return pa.table([*ids, distances[best]], ["query_id", "record_id", "distance"])
-
-
-def _search_regions(probing: DataFrame, filed: DataFrame, count: int) -> DataFrame:
+    probing = queries.dropna(subset="query_id").withColumn("probes", probe("embedding"))
+    return probing.select(*queries.columns, "probes.*")
+
+
+def _zones(probing: DataFrame, centroids: DataFrame) -> tuple[np.ndarray, pa.Table]:
+    """The zone of each region, and each ``zone`` with its blocks of either side and first tile.
+
+    A zone takes in the regions that share most queries with it, up to a core's share of the work.
+    Only a region that is too large or too busy on its own is cut into blocks.
+    """
+    cores = probing.sparkSession.sparkContext.defaultParallelism
+    counted = centroids.groupBy("region").agg(F.sum("members").alias("records")).toArrow()
+    sizes = np.bincount(counted["region"], counted["records"])
+    drawn = probing.select("query_id", "regions").orderBy(F.xxhash64("query_id"))
+    sampled = drawn.limit(_ZONING_QUERIES).toArrow()["regions"].combine_chunks()
+    visits = np.zeros((len(sampled), len(sizes)))
+    visits[sampled.value_parent_indices(), sampled.flatten()] = 1
+    asked = (visits / visits.sum(axis=1, keepdims=True)).sum(axis=0) / max(1, len(visits))
+    shares, together = cores * (asked + sizes / sizes.sum()) / 2, visits.T @ visits
+
+    zones = np.full(len(sizes), -1)
+    while (zones < 0).any():
+        zone, fitting, pull = zones.max() + 1, zones < 0, shares
+        while fitting.any():
+            zones[np.where(fitting, pull, -1).argmax()] = zone
+            inside = zones == zone
+            fitting = (zones < 0) & (shares[inside].sum() + shares <= 1)
+            fitting &= sizes[inside].sum() + sizes <= _TILE_RECORDS
+            pull = together[inside].sum(axis=0) / np.maximum(1, together.diagonal())
+
+    record_blocks = np.ceil(np.bincount(zones, sizes) / _TILE_RECORDS).clip(1).astype(int)
+    query_blocks = np.rint(cores * np.bincount(zones, asked) / record_blocks).clip(1).astype(int)
+    tiles = query_blocks * record_blocks
+    grid = [np.arange(len(tiles)), query_blocks, record_blocks, tiles.cumsum() - tiles]
+    return zones, pa.table(grid, ["zone", "query_blocks", "record_blocks", "first_tile"])
+
+
+def _search_cells(
+    queries: pa.RecordBatch, centroids: pa.Table, records: pa.Table, count: int
+) -> pa.RecordBatch:
+    """Each query's nearest records among those of the cells in its ``regions`` and ``reach``.
+
+    The records are sorted by ``cell`` and id, and have their ``place`` in the order of the ids.
+    """
+    asking, reach = unit_rows(queries["embedding"]), queries["reach"].to_numpy() + _ROUNDING
+    visited = queries["regions"].flatten().to_numpy()
+    askers = queries["regions"].value_parent_indices().to_numpy()
+    axes, homes = unit_rows(centroids["centroid"].combine_chunks()), centroids["region"].to_numpy()
+    filed, places = records["cell"].to_numpy(), records["place"].to_numpy()
+    firsts, ends = (filed.searchsorted(centroids["cell"], side) for side in ("left", "right"))
+    least, hits = np.full((len(asking), count), np.inf), np.zeros((len(asking), count), np.int64)
+    for region in np.unique(visited):
+        visitors = askers[visited == region]
+        own = np.flatnonzero((homes == region) & (firsts < ends))
+        probed = 1 - axes[own] @ asking[visitors].T <= reach[visitors]
+        for first, end, chosen in zip(firsts[own], ends[own], probed):
+            near = visitors[chosen]
+            if not len(near):
+                continue
+            stored = unit_rows(records["embedding"][first:end].combine_chunks())
+            _, columns, distances = nearest_rows(asking[near], stored, count)
+            distances = np.hstack([least[near], distances.reshape(len(near), -1)])
+            rivals = np.hstack([hits[near], first + columns.reshape(len(near), -1)])
+            best = np.lexsort((places[rivals], distances))[:, :count]
+            least[near], hits[near] = (np.take_along_axis(x, best, 1) for x in (distances, rivals))
+    found = np.isfinite(least)
+    record_ids = records["record_id"].take(hits[found]).combine_chunks()
+    pairs = [queries["query_id"].take(found.nonzero()[0]), record_ids, least[found]]
+    return pa.record_batch(pairs, ["query_id", "record_id", "distance"])
+
+
+def _search_tile(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """Hold the centroids and records, which come first, and search a batch of queries at a time."""
+    cells, members, records = [], [], None
+    for batch in batches:
+        queries = batch.filter(batch["query_id"].is_valid())
+        if records is None:
+            cells.append(batch.filter(batch["centroid"].is_valid()))
+            stored = batch.select(["cell", "record_id", "embedding"])
+            members.append(stored.filter(batch["record_id"].is_valid()))
+        if not queries.num_rows:
+            continue
+        if records is None:
+            centroids, records = map(pa.Table.from_batches, (cells, members))
+            records = records.append_column("place", pc.rank(records["record_id"]))
+        if records.num_rows:
+            yield _search_cells(queries, centroids, records, count)
+
+
+def _search_zones(
+    probing: DataFrame, filed: DataFrame, centroids: DataFrame, count: int
+) -> DataFrame:
     """The nearest records in the cells that the stored queries probe, in one shuffle of both."""
-    cells = F.filter("probes", lambda probe: probe["region"] == F.col("region"))["cell"]
-    visits = probing.withColumn("region", F.explode(F.array_distinct("probes.region")))
-    sides = {
-        "query": visits.select("region", "query_id", "embedding", cells.alias("cells")),
-        "record": filed.select("region", "record_id", "embedding", "cell"),
-    }
-    query_blocks, record_blocks = (
-        sides[side].groupBy("region").agg(F.ceil(F.count("*") / size).alias(f"{side}_blocks"))
-        for side, size in zip(sides, _TILE_SHAPE)
+    zones, grid = _zones(probing, centroids)
+    zone_of, blocks = F.lit(zones), F.broadcast(probing.sparkSession.createDataFrame(grid))
+
+    def in_tiles(rows: DataFrame, *columns: str) -> DataFrame:
+        """A row goes to the block of its id, and to all blocks of a side that it has no id on."""
+        rows = rows.join(blocks, "zone")
+        for side in ("query", "record"):
+            if f"{side}_id" in columns:
+                block = F.pmod(F.xxhash64(f"{side}_id"), f"{side}_blocks")
+            else:
+                block = F.explode(F.expr(f"sequence(0, {side}_blocks - 1)"))
+            rows = rows.withColumn(f"{side}_block", block)
+        tile = F.expr("int(first_tile + query_block * record_blocks + record_block)")
+        return rows.select(tile.alias("tile"), *columns)
+
+    visited = F.array_distinct(F.transform("regions", lambda region: zone_of[region]))
+    visits = probing.withColumn("zone", F.explode(visited)).withColumn(
+        "regions", F.filter("regions", lambda region: zone_of[region] == F.col("zone"))
     )
-    grid = materialize(query_blocks.join(record_blocks, "region"))
-
-    def in_tiles(side: str, other: str) -> GroupedData:
-        return (
-            sides[side]
-            .join(F.broadcast(grid), "region")
-            .withColumn(f"{side}_block", F.pmod(F.xxhash64(f"{side}_id"), f"{side}_blocks"))
-            .withColumn(f"{other}_block", F.explode(F.expr(f"sequence(0, {other}_blocks - 1)")))
-            .drop("query_blocks", "record_blocks")
-            .groupBy("region", "query_block", "record_block")
-        )
-
+    records, cells = (
+        rows.withColumn("zone", zone_of[F.col("region")])
+        for rows in (filed, centroids.withColumnRenamed("embedding", "centroid"))
+    )
+    tiles = np.dot(grid["query_blocks"], grid["record_blocks"])
     ids = [probing.schema["query_id"], filed.schema["record_id"]]
-    tiles = in_tiles("query", "record").cogroup(in_tiles("record", "query"))
-    return tiles.applyInArrow(
-        lambda queries, records: _search_cells(queries, records, count),
-        StructType(ids).add("distance", DoubleType()),
+    return (
+        in_tiles(visits, "query_id", "embedding", "regions", "reach")
+        .unionByName(in_tiles(records, "record_id", "embedding", "cell"), allowMissingColumns=True)
+        .unionByName(in_tiles(cells, "region", "cell", "centroid"), allowMissingColumns=True)
+        .repartitionById(int(tiles), "tile")
+        .sortWithinPartitions(F.asc_nulls_first("query_id"), "cell", "record_id")
+        .mapInArrow(
+            partial(_search_tile, count=count), StructType(ids).add("distance", DoubleType())
+        )
     )
 
 
@@ -235,13 +358,14 @@ def _candidates(queries: DataFrame, records: DataFrame, count: int, effort: Effo
     regions = _regions(records, math.ceil(2 * total ** (1 / 4)))
     regional = _with_regions(records, regions, np.arange(len(regions)), 1)
     cell_rows = math.ceil(4 * total ** (1 / 3))
-    filed, centroids = _cells(regional, cell_rows, regions.shape[1], effort.passes)
+    filed, cells = _cells(regional, cell_rows, regions.shape[1], effort.passes)
+    centroids = cells.drop("members")
     sample = unit_rows(sampled["embedding"].combine_chunks())
     widths = _probe_widths(sample, filed, centroids, regions, count, effort.recall)
     # Probing at least ``count`` occupied regions and cells gives every query all its hits.
     region_width, cell_width = (max(count, width) for width in widths)
     probing = materialize(_with_probes(queries, centroids, regions, region_width, cell_width))
-    return _search_regions(probing, filed, count)
+    return _search_zones(probing, filed, cells, count)
 
 
 def _ranked(pairs: DataFrame, count: int) -> DataFrame:
